@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.money import zero_if_null
@@ -21,14 +21,17 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def cumulative_counts(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), sums: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key and distinct ``order`` value, with its exact place in ascending order.
 
     ``copies`` counts the rows that have the value, ``rows_before`` those of the same key with a
     smaller one (nulls first), and ``rows_total`` all rows of the key. Keys must not be null.
+    The columns in ``sums`` are added up over each value's rows.
     """
-    counts = rows.groupBy(*keys, *order).agg(F.count("*").alias("copies"))
+    counts = rows.groupBy(*keys, *order).agg(
+        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in sums)
+    )
     ranged = with_ranges(counts, [*keys, *order])
 
     def before(window):
@@ -48,9 +51,8 @@ def cumulative_counts(
         )
     )
     local = ranged.withColumn("_local", before(Window.partitionBy(*keys, "_range").orderBy(*order)))
-    return local.join(offsets, [*keys, "_range"]).select(
-        *keys, *order, "copies", (F.col("_offset") + F.col("_local")).alias("rows_before"), "rows_total"
-    )
+    rows_before = (F.col("_offset") + F.col("_local")).alias("rows_before")
+    return local.join(offsets, [*keys, "_range"]).select(*counts.columns, rows_before, "rows_total")
 
 
 def number_rows(rows: DataFrame, name: str) -> DataFrame:
@@ -66,17 +68,10 @@ def number_rows(rows: DataFrame, name: str) -> DataFrame:
     return blocks.repartition("_first").select(F.explode(numbers).alias(name), *rows.columns)
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]
-) -> DataFrame:
-    """Per key and ``{output: percent}``, the smallest value that this many rows do not exceed."""
-    reached = (F.col("rows_before") + F.col("copies")) * 100
-    return cumulative_counts(rows, [value], keys).groupBy(*keys).agg(
-        *(
-            F.min(F.when(reached >= F.col("rows_total") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        )
-    )
+def exact_percentile(value: str, percent: int) -> Column:
+    """Over :func:`cumulative_counts`, the smallest value that ``percent`` of rows do not exceed."""
+    reached = F.col("rows_before") + F.col("copies")
+    return F.min(F.when(reached * 100 >= F.col("rows_total") * percent, F.col(value)))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
