@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,16 @@ def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the files are removed when the block ends."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield materialize(rows, folder)
+    finally:
+        folder.remove()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few Python rows, such as a run summary, built without Python workers."""
     if isinstance(schema, str):

@@ -11,8 +11,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perkmart.operators.joins import matching
 from perkmart.operators.latest import latest_per_key
 from perkmart.sources import files
 from perkmart.sources.scratch import small_frame
@@ -90,16 +92,21 @@ class StoredTable(VersionedFolder):
         self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = ()
     ):
         super().__init__(spark, root)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The present rows. ``narrow`` picks keys before the parts are merged, to save work."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The present rows, or only those that agree with some row of ``keys``; null equals null.
+
+        Keys are picked before the parts are merged, so a small batch causes no large shuffle.
+        """
         paths = self.live_paths()
         if not paths:
-            return narrow(small_frame(self.spark, [], self.schema)).select(self.schema.names)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        rows = narrow(reader.parquet(*paths))
+            return small_frame(self.spark, [], self.schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        if keys is not None:
+            key = F.struct(*keys.columns).alias("_key")
+            rows = matching(rows.select("*", key), keys.select(key), "_key").drop("_key")
         if self.keys and len(paths) > 1:
             rows = latest_per_key(rows, self.keys, ["version"])
         return rows.select(self.schema.names)
