@@ -9,6 +9,7 @@ from perkmart.operators.ordering import cumulative_counts
 from perkmart.operators.sequences import with_streak
 from perkmart.plans.journeys import dated_redemptions, redeemer_activity
 from perkmart.plans.staging import Staging
+from perkmart.sources.raw import read_raw
 from perkmart.sources.scratch import materialize
 
 TOP_SCORE = 5
@@ -20,7 +21,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     A score is the exact fifth of all customers that a value starts in. Only the lowest value of
     each fifth is needed to hand the scores out, so no ranking is joined back.
     """
-    customers = materialize(redeemer_activity(spark, data_dir))
+    customers = materialize(redeemer_activity(read_raw(spark, data_dir, "voucher_redemption")))
     measures = {
         "recency_score": F.unix_date("last_date").cast("bigint"),
         "frequency_score": F.col("active_days"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.plans.journeys import redeemer_activity
+from perkmart.sources.raw import read_raw
 from perkmart.sources.scratch import materialize
 
 TRAITS = ["days_since", "active_days", "points"]
@@ -39,7 +40,7 @@ def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataF
 
 def redeemer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Every redeemer's traits and segment, for campaign planning."""
-    activity = materialize(redeemer_activity(spark, data_dir))
+    activity = materialize(redeemer_activity(read_raw(spark, data_dir, "voucher_redemption")))
     today = activity.agg(F.max("last_date")).first()[0]
     customers = activity.select(
         "customer_id",

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perkmart.functions.money import zero_if_null
-from perkmart.operators.joins import lookup
 from perkmart.sources.scratch import materialize
 
 _COPIES_PER_BLOCK = 100_000
@@ -17,7 +16,12 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cuts come from a sample, so they are written down once for all readers to agree on.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged)
+
+
+def _copies_before(window: WindowSpec) -> Column:
+    return zero_if_null(F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def cumulative_counts(
@@ -26,61 +30,48 @@ def cumulative_counts(
     """One row per key and distinct ``order`` value, with its exact place in ascending order.
 
     ``copies`` counts the rows that have the value, ``rows_before`` those of the same key with a
-    smaller one (nulls first), and ``rows_total`` all rows of the key. Keys must not be null.
-    The columns in ``sums`` are added up over each value's rows.
+    smaller one (nulls first), and ``rows_total`` all rows of the key. The columns in ``sums`` are
+    added up over each value's rows. Null keys form one group.
     """
     counts = rows.groupBy(*keys, *order).agg(
         F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in sums)
     )
-    ranged = with_ranges(counts, [*keys, *order])
-
-    def before(window):
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return zero_if_null(F.sum("copies").over(earlier))
+    ranged = with_ranges(counts, [*keys, *order]).withColumn("_slice", F.struct(*keys, "_range"))
 
     # This window sees one subtotal per range, however many rows there are.
-    whole_key = Window.partitionBy(*keys)
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.sum("copies").alias("copies"))
-        .select(
-            *keys,
-            "_range",
-            before(whole_key.orderBy("_range")).alias("_offset"),
-            F.sum("copies").over(whole_key).alias("rows_total"),
-        )
+    whole_key = Window.partitionBy(*(f"_slice.{key}" for key in keys))
+    subtotals = ranged.groupBy("_slice").agg(F.sum("copies").alias("copies"))
+    offsets = subtotals.select(
+        "_slice",
+        _copies_before(whole_key.orderBy("_slice._range")).alias("_offset"),
+        F.sum("copies").over(whole_key).alias("rows_total"),
     )
-    local = ranged.withColumn("_local", before(Window.partitionBy(*keys, "_range").orderBy(*order)))
-    rows_before = (F.col("_offset") + F.col("_local")).alias("rows_before")
-    return local.join(offsets, [*keys, "_range"]).select(*counts.columns, rows_before, "rows_total")
-
-
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Add column ``name``, counting from 1 in ascending order of all columns, nulls first.
-
-    Identical rows travel as one counted row and are expanded again in blocks, on many tasks.
-    """
-    last = F.col("rows_before") + F.col("copies")
-    blocks = cumulative_counts(rows, rows.columns).withColumn(
-        "_first", F.explode(F.sequence(F.col("rows_before") + 1, last, F.lit(_COPIES_PER_BLOCK)))
-    )
-    numbers = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), last))
-    return blocks.repartition("_first").select(F.explode(numbers).alias(name), *rows.columns)
+    within = _copies_before(Window.partitionBy("_slice").orderBy(*order))
+    placed = ranged.withColumn("_within", within).join(offsets, "_slice")
+    rows_before = (F.col("_offset") + F.col("_within")).alias("rows_before")
+    return placed.select(*counts.columns, rows_before, "rows_total")
 
 
 def exact_percentile(value: str, percent: int) -> Column:
-    """Over :func:`cumulative_counts`, the smallest value that ``percent`` of rows do not exceed."""
+    """Over :func:`cumulative_counts`, the least value that ``percent`` of rows do not exceed."""
     reached = F.col("rows_before") + F.col("copies")
     return F.min(F.when(reached * 100 >= F.col("rows_total") * percent, F.col(value)))
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``: each row's rank within its key, from the greatest ``order`` down.
+def number_rows(
+    rows: DataFrame, name: str, keys: Sequence[str] = (), descending: bool = False
+) -> DataFrame:
+    """Add column ``name``, counting each key's rows from 1 in the order of all other columns.
 
-    Nulls rank last and rows equal in ``order`` share a rank. Null keys form one group.
+    Nulls rank lowest. This is ``row_number`` for groups too large for one task: identical rows
+    travel as one counted row and are expanded again in blocks, on many tasks.
     """
-    # Structs are never null and compare null fields as equal, so every row finds its place.
-    packed = rows.withColumns({"_key": F.struct(*keys), "_order": F.struct(*order)})
-    rank = F.col("rows_total") - F.col("rows_before") - F.col("copies") + 1
-    ranks = cumulative_counts(packed, ["_order"], ["_key"]).select("_key", "_order", rank.alias(name))
-    return lookup(packed, ranks, ["_key", "_order"]).select(*rows.columns, name)
+    order = [column for column in rows.columns if column not in keys]
+    before, copies = F.col("rows_before"), F.col("copies")
+    if descending:
+        before = F.col("rows_total") - before - copies
+    block_starts = F.sequence(before + 1, before + copies, F.lit(_COPIES_PER_BLOCK))
+    blocks = cumulative_counts(rows, order, keys).withColumn("_first", F.explode(block_starts))
+    last = F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), before + copies)
+    numbers = F.explode(F.sequence("_first", last)).alias(name)
+    return blocks.repartition(*keys, "_first").select(numbers, *rows.columns)

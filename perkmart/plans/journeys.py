@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
+from perkmart.functions.money import sum_or_zero
 from perkmart.functions.text import trim_key
 from perkmart.operators.joins import lookup
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging, stage
-from perkmart.sources.raw import read_raw
 
 
 def analysis_staging(spark: SparkSession, data_dir: str) -> Staging:
@@ -78,11 +78,11 @@ def transfers(staging: Staging) -> DataFrame:
     return spent_vouchers(staging).where(F.col("redeemer_id") != F.col("spender_id"))
 
 
-def redeemer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def redeemer_activity(raw_redemptions: DataFrame) -> DataFrame:
     """Each customer's ``last_date``, ``active_days`` and ``points``; a resent row counts once."""
-    distinct = read_raw(spark, data_dir, "voucher_redemption").distinct()
-    return dated_redemptions(stage(distinct, "voucher_redemption")).groupBy("customer_id").agg(
+    distinct = stage(raw_redemptions.distinct(), "voucher_redemption")
+    return dated_redemptions(distinct).groupBy("customer_id").agg(
         F.max("payment_date").alias("last_date"),
         F.count_distinct("payment_date").alias("active_days"),
-        F.coalesce(F.sum("point_cost"), F.lit(0)).alias("points"),
+        sum_or_zero("point_cost").alias("points"),
     )

@@ -31,6 +31,7 @@ class RefreshSummary:
     verdict: Verdict
     report_date: datetime.date | None
     report_rows: int | None
+    report_path: str | None
 
 
 def refresh(
@@ -66,6 +67,7 @@ def refresh(
         verdict=verdict,
         report_date=datetime.date.fromisoformat(report.notes["day"]) if report else None,
         report_rows=report.notes["rows"] if report else None,
+        report_path=report.path if report else None,
     )
 
 

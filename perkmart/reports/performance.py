@@ -19,7 +19,7 @@ EARNINGS = {
 }
 
 
-def earning_rows(spark: SparkSession, data_dir: str, used_only: bool = False) -> DataFrame:
+def _earning_rows(spark: SparkSession, data_dir: str, used_only: bool = False) -> DataFrame:
     """The fact's rows with their unrounded :data:`EARNINGS`, which are null without a share."""
     rows = link_vouchers(analysis_staging(spark, data_dir))
     if used_only:
@@ -30,7 +30,7 @@ def earning_rows(spark: SparkSession, data_dir: str, used_only: bool = False) ->
 def campaign_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and month of redemption: usage, discount cost, sales and margin."""
     month = format_month("payment_date").alias("redeem_month")
-    totals = earning_rows(spark, data_dir).groupBy("voucher_id", month).agg(
+    totals = _earning_rows(spark, data_dir).groupBy("voucher_id", month).agg(
         F.count("*").alias("redemptions"),
         F.count("transaction_id").alias("used"),
         (F.count("transaction_id") / F.count("*")).alias("usage_rate"),
@@ -42,7 +42,7 @@ def campaign_monthly_performance(spark: SparkSession, data_dir: str) -> DataFram
 
 def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and month of use: vouchers, spenders and net sales, beside the month before."""
-    rows = with_trimmed_id(earning_rows(spark, data_dir, used_only=True))
+    rows = with_trimmed_id(_earning_rows(spark, data_dir, used_only=True))
     totals = rows.groupBy("store_code", F.trunc("transaction_date", "month").alias("month")).agg(
         F.count("*").alias("vouchers"),
         F.count_distinct("transaction_id").alias("transactions"),
@@ -63,7 +63,7 @@ def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_store_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used vouchers, net sales and cost by brand and store type, with subtotals and a total."""
-    rows = with_trimmed_id(earning_rows(spark, data_dir, used_only=True))
+    rows = with_trimmed_id(_earning_rows(spark, data_dir, used_only=True))
     level = F.get(F.lit(["brand_type", "brand", "type", "total"]), F.grouping_id().cast("int"))
     measures = {
         "vouchers": F.count("*"),
@@ -84,7 +84,7 @@ def brand_store_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how far plain sums of the repeated amounts overstate the allocated sales."""
     month = format_month("payment_date").alias("redeem_month")
-    totals = earning_rows(spark, data_dir).groupBy(month).agg(
+    totals = _earning_rows(spark, data_dir).groupBy(month).agg(
         F.count("*").alias("fact_rows"),
         sum_or_zero(EARNINGS["gross_sales"]).alias("plain_gross"),
         sum_or_zero("gross_sales").alias("allocated_gross"),
@@ -97,7 +97,7 @@ def double_counting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_voucher_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redeemer's lifetime voucher use and earnings, whoever spent the vouchers."""
     by_others = present("transaction_id") & (F.col("spender_id") != F.col("customer_id"))
-    return earning_rows(spark, data_dir).where(present("customer_id")).groupBy("customer_id").agg(
+    return _earning_rows(spark, data_dir).where(present("customer_id")).groupBy("customer_id").agg(
         F.count("*").alias("redemptions"),
         F.count("transaction_id").alias("used"),
         F.count_if(by_others).alias("used_by_others"),
