@@ -1,16 +1,20 @@
-"""Shared helpers: writing small tables, and comparing a job with its SQL definition."""
+"""Shared helpers: a session, small tables, comparisons with SQL, and made-up crashes."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from perkmart.schemas import RAW_SCHEMAS
+from perkmart.session import build_session
+from perkmart.sources import files
 
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in RAW_SCHEMAS.items()} | {
     "inbox_files": pa.schema(
@@ -28,6 +32,74 @@ _SQL_TYPES = {
 }
 
 
+# On small tables a job is mostly planning on one thread, so several are run side by side.
+_WORKERS = 6
+
+
+def start_test_session(folder: Path) -> SparkSession:
+    """A local session that keeps its working files in ``folder`` unless told another place."""
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
+    return spark
+
+
+def in_parallel(function: Callable, arguments: Iterable) -> list:
+    with ThreadPoolExecutor(_WORKERS) as pool:
+        return list(pool.map(function, arguments))
+
+
+def run_side_by_side(request, check: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``check`` for the parameters of every selected test that uses it."""
+    selected = [
+        tuple(item.callspec.params.values())
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(_WORKERS)
+    yield {parameters: pool.submit(check, *parameters) for parameters in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class Crash(Exception):
+    """A made-up death of the application."""
+
+
+_crashing_roots: set[str] = set()
+_write_note = files.write_note
+
+
+def _write_note_or_crash(spark: SparkSession, path: str, text: str) -> None:
+    if path.rpartition("/version=")[0] in _crashing_roots:
+        raise Crash(path)
+    _write_note(spark, path, text)
+
+
+@contextmanager
+def crash_on_publish(root: str) -> Iterator[None]:
+    """Writes to the stored table at ``root`` finish their files and then die before publishing."""
+    files.write_note = _write_note_or_crash
+    _crashing_roots.add(root)
+    try:
+        yield
+    finally:
+        _crashing_roots.remove(root)
+
+
+def plan_text(frame: DataFrame) -> str:
+    """A frame's physical plan; after an action on it, the final adaptive one."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows given as dicts; a column that a row leaves out is null."""
     path.parent.mkdir(parents=True, exist_ok=True)
