@@ -50,18 +50,12 @@ def load_file(
     """
 
     def write(path: str) -> dict:
-        seen = Observation()
-        nulls = sum(F.count_if(F.col(name).isNull()) for name in schema.names)
-        rows = file.rows(schema).observe(
-            seen,
-            F.count("*").alias("rows"),
-            nulls.alias("null_cells"),
-            F.count("defect").alias("broken"),
-        )
-        rows.drop("defect").write.mode("append").parquet(path)
-        if seen.get["broken"]:
-            raise UnusableFile(f"{seen.get['broken']} of {seen.get['rows']} lines are broken")
-        return {"rows": seen.get["rows"], "null_cells": seen.get["null_cells"], "day": str(day)}
+        tally = Observation()
+        file.records(schema, tally).write.mode("append").parquet(path)
+        seen = tally.get
+        if seen["broken"]:
+            raise UnusableFile(f"{seen['broken']} of {seen['lines']} lines are broken")
+        return {"rows": seen["lines"], "null_cells": seen["null_cells"], "day": str(day)}
 
     table.publish(write)
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -63,15 +63,29 @@ class CsvFile:
     columns: list[str] | None
     lines: DataFrame
 
-    def rows(self, schema: StructType) -> DataFrame:
-        """One row per non-empty line: its ``defect``, if any, and the columns of ``schema``."""
+    def records(self, schema: StructType, tally: Observation | None = None) -> DataFrame:
+        """The columns of ``schema``, by header name, from every line that is not empty or broken.
+
+        ``tally`` learns the number of ``lines``, ``broken`` lines and ``null_cells`` on the way.
+        """
         columns = self._usable_columns()
         absent = [name for name in schema.names if name not in columns]
         if absent:
             raise UnusableFile(f"the header lacks {', '.join(absent)}")
-        positions = {name: F.lit(columns.index(name) + 1) for name in schema.names}
+        # Header names can be any text, so the columns go by number until the end.
+        numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(schema)])
+        positions = {f"_{n}": F.lit(columns.index(f.name) + 1) for n, f in enumerate(schema)}
         lines = split_lines(self.lines, F.lit(len(columns)))
-        return typed_cells(lines, schema, positions, keep=["defect"])
+        rows = typed_cells(lines, numbered, positions, keep=["defect"])
+        if tally is not None:
+            filled = sum(F.count(name) for name in numbered.names)
+            rows = rows.observe(
+                tally,
+                F.count("*").alias("lines"),
+                F.count("defect").alias("broken"),
+                (F.count("*") * len(schema) - filled).alias("null_cells"),
+            )
+        return rows.where("defect is null").drop("defect").toDF(*schema.names)
 
     def infer_schema(self) -> StructType:
         """Choose each column's type from all records, for a file without a declared schema."""
@@ -92,7 +106,7 @@ class CsvFile:
     def _usable_columns(self) -> list[str]:
         if self.columns is None:
             raise UnusableFile("the header is missing or misquoted")
-        return self.columns
+        return [name or f"_c{index}" for index, name in enumerate(self.columns)]
 
 
 def open_csv(spark: SparkSession, path: str) -> CsvFile:

@@ -246,7 +246,9 @@ def test_planted_abusers_lead_the_review_list(spark, tmp_path):
         "903": "stacked",
         "904": "spent_again",
     }
-    assert ranked.get_group("store").entity_id.iloc[0] == "lenient"
+    # The transfers and the stacking above all took place in S0.
+    stores = ranked.get_group("store")
+    assert set(stores.entity_id[stores.score > 1]) == {"S0", "lenient"}
     assert scores.set_index("entity_id").score["0"] == 0
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from perkmart.schemas import RAW_SCHEMAS
@@ -99,18 +100,18 @@ def test_csv_files_are_read_by_header_name(session, tmp_path, open_file):
     header = '\N{BYTE ORDER MARK}product_cogs,note,"transaction_id",sales_before_discount'
     lines = [f'{n}.5,"a, ""b""", T{n}\\,NA' for n in range(40)] + ["", "1", "#1,x", "1,2,3,4,5", '"1"x,2']
     (tmp_path / "baskets.csv").write_bytes("\r\n".join([header, *lines]).encode())
+    file, tally = open_file(session, str(tmp_path / "baskets.csv")), Observation()
     assert_same_rows(
-        open_file(session, str(tmp_path / "baskets.csv")).rows(RAW_SCHEMAS["bucket_sales"]),
-        [(None, f" T{n}\\", None, n + 0.5) for n in range(40)]
-        + [(None, None, None, 1.0), (None, None, None, None)]
-        + [("too_many_cells", "3", 4.0, 1.0), ("bad_quoting", None, None, None)],
+        file.records(RAW_SCHEMAS["bucket_sales"], tally),
+        [(f" T{n}\\", None, n + 0.5) for n in range(40)] + [(None, None, 1.0), (None, None, None)],
     )
+    assert (tally.get["lines"], tally.get["broken"]) == (44, 2)
 
 
 def test_quoted_cells_may_span_lines_in_a_small_file(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text('voucher_id,voucher_name,promotion_name_en\n1,"a\nb",5" wide\n2,c,"d"')
     file = open_multiline_csv(spark, str(tmp_path / "catalog.csv"))
-    assert_same_rows(file.rows(RAW_SCHEMAS["voucher_history"]), [(None, 1, "a\nb", '5" wide'), (None, 2, "c", "d")])
+    assert_same_rows(file.records(RAW_SCHEMAS["voucher_history"]), [(1, "a\nb", '5" wide'), (2, "c", "d")])
 
 
 def test_types_are_inferred_from_all_records(spark, tmp_path):
@@ -124,4 +125,4 @@ def test_types_are_inferred_from_all_records(spark, tmp_path):
 def test_a_file_without_a_usable_header_is_refused(spark, tmp_path, text):
     (tmp_path / "branch.csv").write_text(text)
     with pytest.raises(UnusableFile):
-        open_csv(spark, str(tmp_path / "branch.csv")).rows(RAW_SCHEMAS["store_branch"])
+        open_csv(spark, str(tmp_path / "branch.csv")).records(RAW_SCHEMAS["store_branch"])
