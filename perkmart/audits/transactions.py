@@ -7,7 +7,7 @@ from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero, zero_if_null
 from perkmart.operators.checks import repeated_values
 from perkmart.operators.joins import lookup
-from perkmart.plans.fact import allocate_per_transaction
+from perkmart.plans.fact import allocated_rows
 from perkmart.plans.journeys import with_trimmed_id
 from perkmart.plans.links import RECEIPT, link_vouchers, total_promos
 from perkmart.plans.staging import Staging
@@ -83,7 +83,7 @@ def allocation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction's allocated gross sales add back up to its basket."""
     staging = Staging.read(spark, data_dir)
     used = link_vouchers(staging).where(present("transaction_id"))
-    rows = allocate_per_transaction(used, {"allocated": "bucket_sales_before_discount"})
+    rows = allocated_rows(used, [], {"allocated": "bucket_sales_before_discount"}, places=2)
     transactions = with_trimmed_id(rows).groupBy("transaction_id").agg(
         F.count("*").alias("fact_rows"), F.sum("allocated").alias("allocated_gross")
     )

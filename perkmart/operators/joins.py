@@ -14,6 +14,8 @@ CROWDED_KEY_SETTING = "spark.perkmart.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 500_000
 MAX_CROWDED_KEYS = 1_000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 100
+# A table stored in fewer bytes than this per row of a crowded key is too small to be sampled.
+_MIN_BYTES_PER_ROW = 8
 
 
 def lookup(
@@ -23,12 +25,13 @@ def lookup(
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     A side that was just grouped on the join key does not, and the hot key would stay in one task.
-    Joining on the key's hash as well gives that side, by now small, a shuffle of its own.
+    Joining on the key's hash as well gives that side, by now small, a shuffle of its own. The
+    hash comes first, because sorting by it is cheaper than by text with a common prefix.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     digest = F.xxhash64(*keys)
     joined = rows.withColumn("_digest", digest).join(
-        values.withColumn("_digest", digest), [*keys, "_digest"], how
+        values.withColumn("_digest", digest), ["_digest", *keys], how
     )
     return joined.drop("_digest")
 
@@ -51,6 +54,10 @@ def flag_matches(
     return lookup(rows, found, keys).withColumn(name, F.col(name).isNotNull())
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def crowded_keys(rows: DataFrame, key: str) -> list:
     """The most repeated values of ``key``, found from a sample of that one column.
 
@@ -58,6 +65,8 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
     slowly but never wrongly.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
+    if _estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limit)
     counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
     crowded = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))

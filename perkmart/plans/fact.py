@@ -5,7 +5,7 @@ split in proportion to each row's discount, its *weight*. Shares are taken after
 sale that no redemption leads to takes none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,13 @@ from perkmart.operators.allocation import allocate
 from perkmart.operators.ordering import number_rows
 from perkmart.plans.links import link_vouchers, link_weighted_sales
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
+from perkmart.sources.scratch import materialize
 
 FACT_VIEW = "voucher_sales_fact"
 
+# What tells the rows of one transaction apart, above all the unused vouchers, which have none.
+SALT_COLUMNS = ["cart_id", "voucher_code"]
+
 
 def usage_status(transaction_id: ColumnOrName) -> Column:
     """A voucher is used once a till transaction has it; the loyalty system's use date is ignored."""
@@ -31,8 +35,18 @@ def allocate_per_transaction(
     rows: DataFrame, amounts: Mapping[str, str], places: int | None = 2
 ) -> DataFrame:
     """Split ``amounts`` by ``weight`` among the linked rows of each untrimmed transaction id."""
-    spread_by = ["cart_id", "voucher_code"]
-    return allocate(rows, ["transaction_id"], "weight", amounts, spread_by, places)
+    return allocate(rows, ["transaction_id"], "weight", amounts, SALT_COLUMNS, places)
+
+
+def allocated_rows(
+    rows: DataFrame, columns: Sequence[str], amounts: Mapping[str, str], places: int | None = None
+) -> DataFrame:
+    """For reports: ``columns`` of the linked rows with their shares of ``amounts``.
+
+    Splitting reads its input twice. A few columns are cheaper to store than to join again.
+    """
+    needed = dict.fromkeys([*SALT_COLUMNS, "transaction_id", "weight", *columns, *amounts.values()])
+    return allocate_per_transaction(materialize(rows.select(*needed)), amounts, places)
 
 
 def build_fact(staging: Staging) -> DataFrame:

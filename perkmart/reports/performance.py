@@ -6,43 +6,41 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.dates import format_month, month_index
 from perkmart.functions.money import safe_divide, sum_or_zero
-from perkmart.plans.fact import allocate_per_transaction
+from perkmart.plans.fact import allocated_rows
 from perkmart.plans.journeys import analysis_staging, spent_vouchers, with_trimmed_id
 from perkmart.plans.links import link_vouchers
 from perkmart.sources.scratch import small_frame
 
 # Each earned amount with the repeated transaction amount that it is a share of.
-EARNINGS = {
-    "gross_sales": "bucket_sales_before_discount",
-    "net_sales": "sales_after_discount",
-    "cogs": "bucket_product_cogs",
-}
+GROSS = {"gross_sales": "bucket_sales_before_discount"}
+NET = {"net_sales": "sales_after_discount"}
+COGS = {"cogs": "bucket_product_cogs"}
 
 
-def _earning_rows(spark: SparkSession, data_dir: str, used_only: bool = False) -> DataFrame:
-    """The fact's rows with their unrounded :data:`EARNINGS`, which are null without a share."""
-    rows = link_vouchers(analysis_staging(spark, data_dir))
-    if used_only:
-        rows = rows.where(present("transaction_id"))
-    return allocate_per_transaction(rows, EARNINGS, places=None)
+def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return link_vouchers(analysis_staging(spark, data_dir))
 
 
 def campaign_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and month of redemption: usage, discount cost, sales and margin."""
     month = format_month("payment_date").alias("redeem_month")
-    totals = _earning_rows(spark, data_dir).groupBy("voucher_id", month).agg(
+    columns = ["voucher_id", "payment_date", "point_cost", "voucher_discount"]
+    rows = allocated_rows(_fact_rows(spark, data_dir), columns, GROSS | NET | COGS)
+    totals = rows.groupBy("voucher_id", month).agg(
         F.count("*").alias("redemptions"),
         F.count("transaction_id").alias("used"),
         (F.count("transaction_id") / F.count("*")).alias("usage_rate"),
         sum_or_zero("point_cost").alias("points"),
-        *(sum_or_zero(name).alias(name) for name in ("voucher_discount", *EARNINGS)),
+        *(sum_or_zero(name).alias(name) for name in ("voucher_discount", *GROSS, *NET, *COGS)),
     )
     return totals.withColumn("margin", F.col("net_sales") - F.col("cogs"))
 
 
 def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and month of use: vouchers, spenders and net sales, beside the month before."""
-    rows = with_trimmed_id(_earning_rows(spark, data_dir, used_only=True))
+    used = _fact_rows(spark, data_dir).where(present("transaction_id"))
+    columns = ["store_code", "transaction_date", "spender_id"]
+    rows = with_trimmed_id(allocated_rows(used, columns, NET))
     totals = rows.groupBy("store_code", F.trunc("transaction_date", "month").alias("month")).agg(
         F.count("*").alias("vouchers"),
         F.count_distinct("transaction_id").alias("transactions"),
@@ -63,7 +61,8 @@ def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_store_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used vouchers, net sales and cost by brand and store type, with subtotals and a total."""
-    rows = with_trimmed_id(_earning_rows(spark, data_dir, used_only=True))
+    used = _fact_rows(spark, data_dir).where(present("transaction_id"))
+    rows = with_trimmed_id(allocated_rows(used, ["brand", "store_type"], NET | COGS))
     level = F.get(F.lit(["brand_type", "brand", "type", "total"]), F.grouping_id().cast("int"))
     measures = {
         "vouchers": F.count("*"),
@@ -84,11 +83,12 @@ def brand_store_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how far plain sums of the repeated amounts overstate the allocated sales."""
     month = format_month("payment_date").alias("redeem_month")
-    totals = _earning_rows(spark, data_dir).groupBy(month).agg(
+    rows = allocated_rows(_fact_rows(spark, data_dir), ["payment_date"], GROSS | NET)
+    totals = rows.groupBy(month).agg(
         F.count("*").alias("fact_rows"),
-        sum_or_zero(EARNINGS["gross_sales"]).alias("plain_gross"),
+        sum_or_zero("bucket_sales_before_discount").alias("plain_gross"),
         sum_or_zero("gross_sales").alias("allocated_gross"),
-        sum_or_zero(EARNINGS["net_sales"]).alias("plain_net"),
+        sum_or_zero("sales_after_discount").alias("plain_net"),
         sum_or_zero("net_sales").alias("allocated_net"),
     )
     return totals.withColumn("net_overstatement", safe_divide("plain_net", "allocated_net"))
@@ -97,7 +97,9 @@ def double_counting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_voucher_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each redeemer's lifetime voucher use and earnings, whoever spent the vouchers."""
     by_others = present("transaction_id") & (F.col("spender_id") != F.col("customer_id"))
-    return _earning_rows(spark, data_dir).where(present("customer_id")).groupBy("customer_id").agg(
+    columns = ["customer_id", "spender_id", "point_cost"]
+    rows = allocated_rows(_fact_rows(spark, data_dir), columns, NET | COGS)
+    return rows.where(present("customer_id")).groupBy("customer_id").agg(
         F.count("*").alias("redemptions"),
         F.count("transaction_id").alias("used"),
         F.count_if(by_others).alias("used_by_others"),
