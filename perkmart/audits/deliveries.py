@@ -1,23 +1,25 @@
 """Delivered CSV files: their broken lines, their column types and what changed from day to day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from perkmart.functions.cells import inferred_type
 from perkmart.functions.columns import present
-from perkmart.functions.money import sum_or_zero, zero_if_null
 from perkmart.schemas import RAW_SCHEMAS
 from perkmart.sources.csv_lines import cell_counts, typed_cells
-from perkmart.sources.deliveries import Inbox, per_listed_file, position_in_header
-from perkmart.sources.scratch import materialize, output_or_scratch
+from perkmart.sources.deliveries import Inbox, position_in_header
+from perkmart.sources.scratch import materialize, output_or_scratch, small_frame
 from perkmart.sources.stored import StoredTable
 
 
-def csv_broken_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_broken_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the lines that make a file fail in a quarantine table, for the sender to repair."""
     inbox = Inbox.read(spark, data_dir)
-    broken = inbox.split(inbox.files.where(present("columns"))).where(present("defect")).select(
+    lines = inbox.split(inbox.files.where(present("columns")))
+    broken = lines.where(present("defect")).select(
         "line_id",
         "drop_date",
         "file_name",
@@ -26,7 +28,8 @@ def csv_broken_lines(spark: SparkSession, data_dir: str, output_dir: str | None
         "expected_cells",
         F.array_size("cells").alias("found_cells"),
     )
-    quarantine = StoredTable(spark, output_or_scratch(spark, output_dir, "quarantine"), broken.schema)
+    output_dir = output_or_scratch(spark, output_dir, "quarantine")
+    quarantine = StoredTable(spark, output_dir, broken.schema)
     quarantine.replace(broken)
     return quarantine.read()
 
@@ -36,30 +39,35 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Inbox.read(spark, data_dir)
     counts = cell_counts(inbox.split(inbox.files).where(~present("defect")), ["file_id"])
     names = inbox.files.select("file_id", F.posexplode("columns").alias("index", "column_name"))
-    columns = names.withColumn("position", F.col("index") + 1).join(counts, ["file_id", "position"], "left")
-    # Every record has a first cell, so the fullest position counts the file's records.
-    records = zero_if_null(F.max("cells").over(Window.partitionBy("file_id")))
-    filled, integers, numbers = map(zero_if_null, ("filled", "integers", "numbers"))
-    return columns.select(
+    columns = (
+        names.withColumn("position", F.col("index") + 1)
+        .join(counts, ["file_id", "position"], "left")
+        .fillna(0)
+        # Every record has a first cell, so the fullest position counts the file's records.
+        .withColumn("records", F.max("cells").over(Window.partitionBy("file_id")))
+    )
+    return columns.selectExpr(
         "file_id",
         "position",
         "column_name",
-        records.alias("records"),
-        (records - filled).alias("missing_cells"),
-        inferred_type(records, filled, integers, numbers).alias("inferred_type"),
+        "records",
+        "records - filled as missing_cells",
+        f"{inferred_type('records', 'filled', 'integers', 'numbers')} as inferred_type",
     )
 
 
-def _shared_slots() -> tuple[StructType, dict[str, dict[str, str]]]:
-    """A schema wide enough for any raw table, and which column of each table a slot holds."""
-    slots, columns = {}, {table: {} for table in RAW_SCHEMAS}
+def _shared_slots(spark: SparkSession) -> tuple[StructType, DataFrame]:
+    """A schema wide enough for any raw table, and per table the column that each slot holds."""
+    slots, layouts = {}, {table: {} for table in RAW_SCHEMAS}
     for table, schema in RAW_SCHEMAS.items():
         for index, field in enumerate(schema):
             earlier = sum(other.dataType == field.dataType for other in schema.fields[:index])
             slot = f"{field.dataType.typeName()}_{earlier}"
             slots[slot] = StructField(slot, field.dataType)
-            columns[table][slot] = field.name
-    return StructType(list(slots.values())), columns
+            layouts[table][slot] = field.name
+    rows = [(table, *map(layout.get, slots)) for table, layout in layouts.items()]
+    columns = ", ".join(f"{name} string" for name in ("table_name", *slots))
+    return StructType(list(slots.values())), small_frame(spark, rows, columns)
 
 
 def snapshot_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,36 +76,37 @@ def snapshot_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     All tables are parsed into one shared set of columns, so the lines are compared in one pass.
     """
     inbox = Inbox.read(spark, data_dir)
-    slots, columns = _shared_slots()
-
-    def position(slot: str) -> Column:
-        name = per_listed_file(lambda table: F.lit(columns[table].get(slot)).cast("string"))
-        return position_in_header(name)
-
+    slots, layouts = _shared_slots(spark)
+    positions = {slot: f"_at_{slot}" for slot in slots.names}
     history = Window.partitionBy("file_name").orderBy("drop_date")
+    files = inbox.loadable(inbox.files).join(layouts, "table_name")
     files = materialize(
-        inbox.loadable(inbox.files).withColumns(
-            {
-                "previous_date": F.lag("drop_date").over(history),
-                "next_file_id": F.lead("file_id").over(history),
-                **{f"_at_{slot}": position(slot) for slot in slots.names},
-            }
+        files.select(
+            "file_id",
+            "drop_date",
+            "table_name",
+            "expected_cells",
+            F.lag("drop_date").over(history).alias("previous_date"),
+            F.lead("file_id").over(history).alias("next_file_id"),
+            *(F.expr(f"{position_in_header(slot)} as {at}") for slot, at in positions.items()),
         )
     )
-    positions = {slot: F.col(f"_at_{slot}") for slot in slots.names}
     records = typed_cells(inbox.split(files), slots, positions, keep=["file_id", "next_file_id"])
 
     # A record counts as "now" for its own file and as "before" for the next one.
     roles = F.posexplode(F.array("file_id", "next_file_id")).alias("is_before", "file_id")
-    copies = records.select(*slots.names, roles).where(present("file_id")).groupBy("file_id", *slots.names).agg(
-        F.sum(1 - F.col("is_before")).alias("now"), F.sum("is_before").alias("before")
+    copies = (
+        records.select(*slots.names, roles)
+        .where(present("file_id"))
+        .groupBy("file_id", *slots.names)
+        .agg(F.sum(1 - F.col("is_before")).alias("now"), F.sum("is_before").alias("before"))
     )
     kept = F.least("now", "before")
     changes = copies.groupBy("file_id").agg(
-        sum_or_zero(F.col("now") - kept).alias("rows_added"),
-        sum_or_zero(F.col("before") - kept).alias("rows_removed"),
-        sum_or_zero(kept).alias("rows_kept"),
+        F.sum(F.col("now") - kept).alias("rows_added"),
+        F.sum(F.col("before") - kept).alias("rows_removed"),
+        F.sum(kept).alias("rows_kept"),
     )
-    counts = ["rows_added", "rows_removed", "rows_kept"]
+    counts = changes.columns[1:]
     compared = files.join(changes, "file_id", "left").fillna(0, counts)
     return compared.select("drop_date", "table_name", "previous_date", *counts)

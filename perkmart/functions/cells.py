@@ -1,15 +1,22 @@
-"""The strict CSV dialect of deliveries, as column expressions.
+"""The strict CSV dialect of deliveries, and the cell text of reports, as Spark SQL expressions.
 
 Commas separate cells. A cell that starts with a quote must end with its closing quote and
 doubles inner quotes; backslashes and padding are plain text. Spark's own CSV parser repairs bad
 quoting silently, which would load a damaged file instead of rejecting it.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
+These functions take and return SQL text. They are applied to every column of every file, and a
+whole ``selectExpr`` reaches the JVM in one call where column objects would take thousands.
+"""
 
-from perkmart.functions.columns import ColumnOrName, as_column
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # The spellings of a missing value that spreadsheets and data-frame tools export.
 MISSING_TOKENS = (
@@ -18,64 +25,90 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
+QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
+_CELL = rf'{QUOTED_CELL}|[^",][^,]*+|'
 _WELL_QUOTED = rf"^(?>{_CELL})(?:,(?>{_CELL}))*+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def split_cells(line: ColumnOrName) -> Column:
+def split_cells(line: str) -> str:
     """A line's cells with their quotes still on, or null if its quoting is invalid."""
-    line = as_column(line)
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_WELL_QUOTED), quoted_cells
-    )
+    return f"""case
+        when not contains({line}, '"') then split({line}, ',', -1)
+        when {line} rlike r'{_WELL_QUOTED}' then regexp_extract_all({line} || ',', r'({_CELL}),')
+    end"""
 
 
-def unquote(cell: ColumnOrName) -> Column:
+def unquote(cell: str) -> str:
     """The text of a cell from :func:`split_cells`."""
-    cell = as_column(cell)
-    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""if(startswith({cell}, '"'), {inner}, {cell})"""
+
+
+def unquote_all(cells: str) -> str:
+    """The texts of all cells from :func:`split_cells`."""
+    return f"transform({cells}, cell -> {unquote('cell')})"
+
+
+def without_byte_order_mark(text: str) -> str:
+    return rf"regexp_replace({text}, r'^\x{{FEFF}}', '')"
 
 
-def header_names(header: ColumnOrName) -> Column:
+def header_names(header: str) -> str:
     """The column names in a header line, or null if its quoting is invalid."""
-    return F.transform(split_cells(F.regexp_replace(header, "^\N{BYTE ORDER MARK}", "")), unquote)
+    return unquote_all(split_cells(without_byte_order_mark(header)))
 
 
-def line_defect(cells: ColumnOrName, expected_cells: Column) -> Column:
+def line_defect(cells: str, expected_cells: str) -> str:
     """Why a split line is broken, or null if it is a record. A record may stop early."""
-    cells = as_column(cells)
-    return (
-        F.when(expected_cells.isNull(), "bad_header")
-        .when(cells.isNull(), "bad_quoting")
-        .when(F.array_size(cells) > expected_cells, "too_many_cells")
-    )
+    return f"""case
+        when {expected_cells} is null then 'bad_header'
+        when {cells} is null then 'bad_quoting'
+        when array_size({cells}) > {expected_cells} then 'too_many_cells'
+    end"""
 
 
-def cell_value(text: ColumnOrName, data_type: DataType) -> Column:
+def cell_value(text: str, data_type: DataType) -> str:
     """Cell text as a value of ``data_type``; null if it is missing or does not fit."""
-    text = as_column(text)
     if isinstance(data_type, StringType):
-        return F.when(~text.isin(*MISSING_TOKENS), text)
+        return f"if({text} in {MISSING_TOKENS}, null, {text})"
     if isinstance(data_type, LongType):
-        return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+        return f"if({text} rlike r'{_INTEGER}', try_cast({text} as bigint), null)"
     if isinstance(data_type, DoubleType):
-        number = text.try_cast("double")
-        return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+        number = f"try_cast({text} as double)"
+        return f"if({text} rlike r'{_NUMBER}' and abs({number}) < double('inf'), {number}, null)"
     raise TypeError(f"CSV cells are read as string, bigint or double, not {data_type}")
 
 
-def inferred_type(records: Column, filled: Column, integers: Column, numbers: Column) -> Column:
+def inferred_type(records: str, filled: str, integers: str, numbers: str) -> str:
     """A column's type, from how many of its cells are filled, integers and numbers.
 
     One missing cell turns an integer column into a double one, and dates stay strings.
     """
-    return (
-        F.when(records == 0, "string")
-        .when(integers == records, "bigint")
-        .when(numbers == filled, "double")
-        .otherwise("string")
-    )
+    return f"""case
+        when {records} = 0 then 'string'
+        when {integers} = {records} then 'bigint'
+        when {numbers} = {filled} then 'double'
+        else 'string'
+    end"""
+
+
+def _plain_number(number: str) -> str:
+    """A double's shortest exact text, spelled out where Spark would use an exponent."""
+    text = f"string({number})"
+    digits = f"to_char(abs(try_cast({text} as decimal(38, 18))), '{'9' * 19}0.{'0' * 18}')"
+    trimmed = rf"regexp_replace({digits}, r'^ +|(?<=[0-9])0+\z', '')"
+    spelled_out = f"coalesce(if({number} < 0, '-', '') || {trimmed}, {text})"
+    return f"if({number} = 0 or abs({number}) >= 1e-3 and abs({number}) < 1e7, {text}, {spelled_out})"
+
+
+def cell_text(value: str, data_type: DataType) -> str:
+    """A value as a report shows it: dates and times in ISO form, null and NaN as empty text."""
+    if isinstance(data_type, (DoubleType, FloatType)):
+        text = f"if(isnan({value}), null, {_plain_number(value)})"
+    elif isinstance(data_type, (TimestampType, TimestampNTZType)):
+        text = f"date_format({value}, 'yyyy-MM-dd HH:mm:ss')"
+    else:
+        text = f"string({value})"
+    return f"coalesce({text}, '')"

@@ -28,7 +28,7 @@ def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataF
     position = array_to_vector(F.array(scaled)).alias("features")
 
     points = customers.groupBy(*TRAITS).agg(F.count("*").cast("double").alias("weight"))
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=1e-3).fit(
+    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=0.01).fit(
         points.select(position, "weight")
     )
     recency = [center[0] for center in model.clusterCenters()]

@@ -18,7 +18,7 @@ TILL_DATE_FORMATS = (SLASH_DATE,)
 def stage(raw: DataFrame, table: str, extra_date_formats: Sequence[str] = ()) -> DataFrame:
     """The declared columns of a raw table; date text that fits no accepted format becomes null."""
     dates = {name: safe_date(name, extra_date_formats) for name in DATE_COLUMNS.get(table, ())}
-    return raw.select([dates.get(n, F.col(n)).alias(n) for n in RAW_SCHEMAS[table].names])
+    return raw.selectExpr(*RAW_SCHEMAS[table].names).withColumns(dates)
 
 
 def view_name(table: str) -> str:

@@ -3,18 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from perkmart.functions.cells import (
-    cell_value,
-    header_names,
-    inferred_type,
-    line_defect,
-    split_cells,
-    unquote,
-)
+from perkmart.functions import cells
 
 _INFERRED_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
@@ -23,36 +16,34 @@ class UnusableFile(Exception):
     """A file's own contents keep it from loading, so trying again would not help."""
 
 
-def split_lines(lines: DataFrame, expected_cells: Column) -> DataFrame:
-    """Drop empty lines; add ``cells`` and ``defect``, which is null for a sound record."""
-    return (
-        lines.where(F.col("line") != "")
-        .withColumn("cells", split_cells("line"))
-        .withColumn("defect", line_defect("cells", expected_cells))
-    )
+def split_lines(lines: DataFrame, expected_cells: str = "expected_cells") -> DataFrame:
+    """Add each ``line``'s ``cells`` and its ``defect``, which is null for a sound record."""
+    split = lines.selectExpr("*", f"{cells.split_cells('line')} as cells")
+    return split.selectExpr("*", f"{cells.line_defect('cells', expected_cells)} as defect")
 
 
 def typed_cells(
-    lines: DataFrame, schema: StructType, positions: Mapping[str, Column], keep: Sequence[str] = ()
+    lines: DataFrame, schema: StructType, positions: Mapping[str, str | int], keep: Sequence[str]
 ) -> DataFrame:
     """The columns of ``schema`` from the ``cells`` at ``positions``, which count from 1.
 
-    A null position, or one beyond the end of a short record, gives null.
+    A position is a number or the name of a column that holds one. A null position, or one beyond
+    the end of a short record, gives null.
     """
-    texts = [unquote(F.try_element_at("cells", positions[name])).alias(name) for name in schema.names]
-    values = [cell_value(field.name, field.dataType).alias(field.name) for field in schema]
-    return lines.select(*keep, *texts).select(*keep, *values)
+    picked = {name: f"try_element_at(cells, {positions[name]})" for name in schema.names}
+    texts = [f"{cells.unquote(cell)} as {name}" for name, cell in picked.items()]
+    values = [f"{cells.cell_value(field.name, field.dataType)} as {field.name}" for field in schema]
+    return lines.selectExpr(*keep, *texts).selectExpr(*keep, *values)
 
 
 def cell_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key and ``position``, how many records have a cell there, a value, an integer, a number."""
-    cells = records.select(*keys, F.posexplode("cells").alias("index", "cell"))
-    texts = cells.select(*keys, (F.col("index") + 1).alias("position"), unquote("cell").alias("text"))
+    """Per key and ``position``: the records with a cell there, a value, an integer, a number."""
+    exploded = records.selectExpr(*keys, "posexplode(cells) as (index, cell)")
+    texts = exploded.selectExpr(*keys, "index + 1 as position", f"{cells.unquote('cell')} as text")
+    kinds = {"filled": StringType(), "integers": LongType(), "numbers": DoubleType()}
     return texts.groupBy(*keys, "position").agg(
         F.count("*").alias("cells"),
-        F.count(cell_value("text", StringType())).alias("filled"),
-        F.count(cell_value("text", LongType())).alias("integers"),
-        F.count(cell_value("text", DoubleType())).alias("numbers"),
+        *(F.expr(f"count({cells.cell_value('text', kind)}) as {n}") for n, kind in kinds.items()),
     )
 
 
@@ -74,62 +65,61 @@ class CsvFile:
             raise UnusableFile(f"the header lacks {', '.join(absent)}")
         # Header names can be any text, so the columns go by number until the end.
         numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(schema)])
-        positions = {f"_{n}": F.lit(columns.index(f.name) + 1) for n, f in enumerate(schema)}
-        lines = split_lines(self.lines, F.lit(len(columns)))
-        rows = typed_cells(lines, numbered, positions, keep=["defect"])
+        positions = {f"_{n}": columns.index(field.name) + 1 for n, field in enumerate(schema)}
+        rows = typed_cells(self._split(), numbered, positions, keep=["defect"])
         if tally is not None:
-            filled = sum(F.count(name) for name in numbered.names)
-            rows = rows.observe(
-                tally,
-                F.count("*").alias("lines"),
-                F.count("defect").alias("broken"),
-                (F.count("*") * len(schema) - filled).alias("null_cells"),
-            )
+            null_cells = " + ".join(f"count_if({name} is null)" for name in numbered.names)
+            counts = ["count(*) as lines", "count(defect) as broken", f"{null_cells} as null_cells"]
+            rows = rows.observe(tally, *map(F.expr, counts))
         return rows.where("defect is null").drop("defect").toDF(*schema.names)
 
     def infer_schema(self) -> StructType:
         """Choose each column's type from all records, for a file without a declared schema."""
         columns = self._usable_columns()
-        records = split_lines(self.lines, F.lit(len(columns))).where(F.col("defect").isNull())
-        counts = cell_counts(records)
-        record_count = counts.agg(F.max("cells")).scalar()
-        kind = inferred_type(record_count, F.col("filled"), F.col("integers"), F.col("numbers"))
-        kinds = dict(counts.select("position", kind).collect())
-        unseen = "double" if kinds else "string"
+        counts = cell_counts(self._split().where("defect is null"))
+        # There is one row per column, and the first column is in every record.
+        kind = cells.inferred_type("max(cells) over ()", "filled", "integers", "numbers")
+        kinds = dict(counts.selectExpr("position", kind).collect())
+        never_reached = "double" if kinds else "string"
         return StructType(
             [
-                StructField(name, _INFERRED_TYPES[kinds.get(columns.index(name) + 1, unseen)])
+                StructField(name, _INFERRED_TYPES[kinds.get(columns.index(name) + 1, never_reached)])
                 for name in dict.fromkeys(columns)
             ]
         )
 
+    def _split(self) -> DataFrame:
+        return split_lines(self.lines.where("line != ''"), str(len(self.columns)))
+
     def _usable_columns(self) -> list[str]:
         if self.columns is None:
             raise UnusableFile("the header is missing or misquoted")
         return [name or f"_c{index}" for index, name in enumerate(self.columns)]
 
 
+def _first_header(lines: DataFrame) -> list[str] | None:
+    first = lines.selectExpr(cells.header_names("line")).first()
+    return first[0] if first else None
+
+
 def open_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Open a CSV file of any size; its lines are read in parallel splits.
+    """Open a CSV file of any size, or a folder of parts with one header; splits read in parallel.
 
     A quoted cell may span lines only through :func:`open_multiline_csv`.
     """
-    text = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("offset")
-    )
-    header = text.where(F.col("offset") == 0).select(header_names("line")).first()
+    starts = spark.read.text(path).where("_metadata.file_block_start = 0").toDF("line")
     # The CSV reader knows which line is a file's first. With no quote character and a separator
     # that cannot occur inside a line, it passes every later line through untouched.
     lines = spark.read.csv(path, "line string", header=True, quote="", sep="\n\n", nullValue="\n")
-    return CsvFile(header[0] if header else None, lines)
+    return CsvFile(_first_header(starts), lines)
 
 
 def open_multiline_csv(spark: SparkSession, path: str) -> CsvFile:
     """Open a file whose quoted cells may hold line breaks. One task reads it, so keep it small."""
-    record = r'((?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]++|,)++)'
-    text = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
-    records = spark.read.text(path, wholetext=True).select(
-        F.posexplode(F.regexp_extract_all(text, F.lit(record), 1)).alias("number", "line")
+    record = rf"((?:{cells.QUOTED_CELL}(?=[,\r\n]|\z)|[^,\r\n]++|,)++)"
+    all_records = f"regexp_extract_all({cells.without_byte_order_mark('value')}, r'{record}')"
+    records = spark.read.text(path, wholetext=True).selectExpr(
+        f"posexplode({all_records}) as (number, line)"
     )
-    header = records.where(F.col("number") == 0).select(header_names("line")).first()
-    return CsvFile(header[0] if header else None, records.where(F.col("number") > 0).select("line"))
+    header = _first_header(records.where("number = 0"))
+    return CsvFile(header, records.where("number > 0").select("line"))

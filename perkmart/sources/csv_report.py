@@ -1,18 +1,10 @@
 """Spreadsheet-ready CSV reports that replace their predecessor in one step."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    FloatType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import StringType, StructField, StructType
 
+from perkmart.functions.cells import cell_text
 from perkmart.sources.stored import Version, VersionedFolder
 
 # Quotes are doubled as spreadsheets expect, and padding is kept.
@@ -26,32 +18,11 @@ _DIALECT = {
 }
 
 
-def _plain_number(number: Column) -> Column:
-    """A double's shortest exact text, spelled out where Spark would use an exponent."""
-    text = number.cast("string")
-    spelled_out = F.regexp_replace(
-        F.to_char(F.abs(text.try_cast("decimal(38,18)")), F.lit("9" * 19 + "0." + "0" * 18)),
-        r"^ +|(?<=[0-9])0+\z",
-        "",
-    )
-    signed = F.when(number < 0, F.concat(F.lit("-"), spelled_out)).otherwise(spelled_out)
-    return F.when(~text.contains("E"), text).otherwise(F.coalesce(signed, text))
-
-
-def cell_text(value: Column, data_type: DataType) -> Column:
-    """A value as cell text: dates and times in ISO form, null and NaN as empty text."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        text = F.when(~F.isnan(value), _plain_number(value))
-    elif isinstance(data_type, (TimestampType, TimestampNTZType)):
-        text = F.date_format(value, "yyyy-MM-dd HH:mm:ss")
-    else:
-        text = value.cast("string")
-    return F.coalesce(text, F.lit(""))
-
-
 def as_cells(rows: DataFrame) -> DataFrame:
     """Every column as the text that a report shows."""
-    return rows.select([cell_text(rows[f.name], f.dataType).alias(f.name) for f in rows.schema])
+    numbered = rows.toDF(*(f"_{n}" for n in range(len(rows.columns))))
+    texts = (cell_text(f"_{n}", field.dataType) for n, field in enumerate(rows.schema))
+    return numbered.selectExpr(*texts).toDF(*rows.columns)
 
 
 class CsvReport(VersionedFolder):

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perkmart.functions.cells import header_names
-from perkmart.operators.joins import matching, not_matching
+from perkmart.operators.joins import not_matching
 from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources import files
 from perkmart.sources.csv_lines import (
@@ -22,7 +22,7 @@ from perkmart.sources.csv_lines import (
     typed_cells,
 )
 from perkmart.sources.raw import export_path
-from perkmart.sources.scratch import scratch_folder
+from perkmart.sources.scratch import scratch_folder, small_frame
 
 INBOX_FILES_SCHEMA = "file_id bigint, drop_date date, file_name string, header string"
 INBOX_LINES_SCHEMA = "line_id bigint, file_id bigint, line string"
@@ -45,42 +45,40 @@ def folder_delivery(
     """The files of ``manifest`` that lie in ``folder``."""
 
     def open_file(path: str) -> CsvFile:
-        small = files.size(spark, path) <= MULTILINE_MAX_BYTES and path.endswith(".csv")
-        return open_multiline_csv(spark, path) if small else open_csv(spark, path)
+        is_plain_file = path.endswith(".csv") and not files.is_folder(spark, path)
+        if is_plain_file and files.size(spark, path) <= MULTILINE_MAX_BYTES:
+            return open_multiline_csv(spark, path)
+        return open_csv(spark, path)
 
     paths = {name: f"{folder}/{name}" for name in manifest}
-    return Delivery(
-        day, {name: partial(open_file, p) for name, p in paths.items() if files.exists(spark, p)}
-    )
+    delivered = {name: path for name, path in paths.items() if files.exists(spark, path)}
+    return Delivery(day, {name: partial(open_file, path) for name, path in delivered.items()})
 
 
-def position_in_header(name: str | Column) -> Column:
-    """Where a file's ``columns`` first have ``name``, counting from 1; null if nowhere."""
-    return F.nullif(F.array_position("columns", name), F.lit(0)).cast("int")
-
-
-def per_listed_file(value_for: Callable[[str], Column]) -> Column:
-    """For each row, ``value_for`` the table that its ``file_name`` feeds; null if unlisted."""
-    name = F.col("file_name")
-    return F.coalesce(*(F.when(name == file, value_for(table)) for file, table in MANIFEST.items()))
+def position_in_header(name: str) -> str:
+    """SQL for where a file's ``columns`` first have ``name``, from 1; null if they lack it."""
+    return f"int(nullif(array_position(columns, {name}), 0))"
 
 
 class Inbox:
-    """Deliveries kept as two tables: one row per file, and one row per line after the header."""
+    """Deliveries kept as two tables: one row per file, and one row per line after the header.
 
-    def __init__(self, files: DataFrame, lines: DataFrame):
-        def covers(table: str) -> Column:
-            return F.array_size(F.array_except(F.lit(RAW_SCHEMAS[table].names), "columns")) == 0
+    ``files`` gains each header's ``columns`` and, for a listed file, the ``table_name`` it feeds,
+    that table's ``wanted`` columns and whether the header ``has_all_columns``.
+    """
 
+    def __init__(self, files: DataFrame, lines: DataFrame):
+        listed = small_frame(
+            files.sparkSession,
+            [(name, table, RAW_SCHEMAS[table].names) for name, table in MANIFEST.items()],
+            "file_name string, table_name string, wanted array<string>",
+        )
+        headers = files.selectExpr("* except (header)", f"{header_names('header')} as columns")
         self.lines = lines
-        self.files = files.select(
-            "file_id", "drop_date", "file_name", header_names("header").alias("columns")
-        ).withColumns(
-            {
-                "expected_cells": F.array_size("columns"),
-                "table_name": per_listed_file(F.lit),
-                "has_all_columns": F.coalesce(per_listed_file(covers), F.lit(False)),
-            }
+        self.files = headers.join(listed, "file_name", "left").selectExpr(
+            "*",
+            "array_size(columns) as expected_cells",
+            "array_size(array_except(wanted, columns)) <=> 0 as has_all_columns",
         )
 
     @classmethod
@@ -92,20 +90,21 @@ class Inbox:
 
     def split(self, files: DataFrame) -> DataFrame:
         """The non-empty lines of ``files`` with their ``cells``, ``defect`` and file columns."""
-        return split_lines(self.lines.join(files, "file_id"), F.col("expected_cells"))
+        return split_lines(self.lines.where("line != ''").join(files, "file_id"))
 
     def records(self, files: DataFrame, schema: StructType) -> DataFrame:
         """The sound records of ``files`` as ``file_id``, ``drop_date`` and typed columns."""
-        located = files.withColumns({f"_at_{n}": position_in_header(n) for n in schema.names})
-        positions = {name: F.col(f"_at_{name}") for name in schema.names}
-        sound = self.split(located).where(F.col("defect").isNull())
+        positions = {name: f"_at_{name}" for name in schema.names}
+        located = files.selectExpr(
+            "*", *(f"{position_in_header(repr(name))} as {at}" for name, at in positions.items())
+        )
+        sound = self.split(located).where("defect is null")
         return typed_cells(sound, schema, positions, keep=["file_id", "drop_date"])
 
     def loadable(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` that are listed, have all their columns and no broken line."""
         complete = files.where("has_all_columns")
-        broken = self.split(complete).where(F.col("defect").isNotNull())
-        return not_matching(complete, broken, "file_id")
+        return not_matching(complete, self.split(complete).where("defect is not null"), "file_id")
 
     def deliveries(self, manifest: Mapping[str, str] = MANIFEST) -> Iterator[Delivery]:
         """Every day on which something arrived, oldest first, with its files from ``manifest``.
@@ -114,18 +113,20 @@ class Inbox:
         scan all the others.
         """
         spark = self.lines.sparkSession
-        wanted = self.files.where(F.col("file_name").isin(*manifest))
+        # One entry per listed file and day, and one more for each day with unlisted files.
+        listed = F.when(F.col("file_name").isin(*manifest), F.struct("file_name", "file_id", "columns"))
+        entries = self.files.select("drop_date", listed.alias("file")).distinct().collect()
+        entries.sort(key=lambda entry: entry.drop_date)
+
         by_file = scratch_folder(spark, "inbox").path
-        lines = matching(self.lines, wanted, "file_id").select("file_id", "line")
+        wanted = F.col("file_id").isin([entry.file.file_id for entry in entries if entry.file])
+        lines = self.lines.where(wanted).select("line", "file_id")
         lines.write.mode("append").partitionBy("file_id").parquet(by_file)
         lines = spark.read.schema(lines.schema).parquet(by_file)
 
-        def open_file(entry) -> CsvFile:
-            return CsvFile(entry.columns, lines.where(F.col("file_id") == entry.file_id))
+        def open_file(file) -> CsvFile:
+            return CsvFile(file.columns, lines.where(f"file_id = {file.file_id}"))
 
-        days = self.files.select("drop_date").distinct()
-        entries = days.join(wanted, "drop_date", "left").collect()
-        entries.sort(key=lambda entry: entry.drop_date)
         for day, arrived in groupby(entries, lambda entry: entry.drop_date):
-            listed = (entry for entry in arrived if entry.file_name is not None)
-            yield Delivery(day, {entry.file_name: partial(open_file, entry) for entry in listed})
+            delivered = (entry.file for entry in arrived if entry.file)
+            yield Delivery(day, {file.file_name: partial(open_file, file) for file in delivered})

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
@@ -35,7 +35,7 @@ def read_note(spark: SparkSession, path: str) -> str:
     file_system, jvm_path = _open(spark, path)
     stream = file_system.open(jvm_path)
     try:
-        return bytes(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 

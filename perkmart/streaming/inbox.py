@@ -3,53 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmart.functions.cells import line_defect, split_cells, unquote
+from perkmart.functions.cells import unquote_all
 from perkmart.functions.columns import present
+from perkmart.sources.csv_lines import split_lines
 from perkmart.sources.deliveries import INBOX_LINES_SCHEMA, Inbox
 from perkmart.sources.scratch import output_or_scratch
 from perkmart.sources.stored import StoredTable
 from perkmart.streaming.feeds import for_each_batch, read_feed
 
-COUNTS = ["records", "broken_lines", "empty_lines"]
+RECORDS_SCHEMA = "line_id bigint, file_id bigint, cells array<string>"
+QUARANTINE_SCHEMA = "line_id bigint, file_id bigint, line string, defect string"
+TALLIES_SCHEMA = (
+    "file_id bigint, records bigint, broken_lines bigint, empty_lines bigint, last_line_id bigint"
+)
 
 
-def stream_inbox_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_inbox_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append records to one table and broken lines to a quarantine; return the tally per file."""
     output_dir = output_or_scratch(spark, output_dir, "inbox-load")
-    files = Inbox.read(spark, data_dir).files
-    line_ids = "line_id bigint, file_id bigint"
-    records = StoredTable(spark, f"{output_dir}/records", f"{line_ids}, cells array<string>")
-    quarantine = StoredTable(spark, f"{output_dir}/quarantine", f"{line_ids}, line string, defect string")
-    tallies = StoredTable(
-        spark,
-        f"{output_dir}/tallies",
-        "file_id bigint, records bigint, broken_lines bigint, empty_lines bigint, last_line_id bigint",
-    )
+    records = StoredTable(spark, f"{output_dir}/records", RECORDS_SCHEMA)
+    quarantine = StoredTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
+    tallies = StoredTable(spark, f"{output_dir}/tallies", TALLIES_SCHEMA)
 
     is_empty = F.col("line") == ""
-    is_broken = ~is_empty & present("defect")
-    is_record = ~is_empty & ~present("defect")
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        records.add(lines.where(is_record).withColumn("cells", F.transform("cells", unquote)), batch_id)
-        quarantine.add(lines.where(is_broken), batch_id)
-        arrived = lines.select(
-            "file_id", *(kind.cast("bigint") for kind in (is_record, is_broken, is_empty)), "line_id"
-        )
+    kinds = {
+        "records": ~is_empty & ~present("defect"),
+        "broken_lines": ~is_empty & present("defect"),
+        "empty_lines": is_empty,
+    }
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        lines = split_lines(batch)
+        texts = F.expr(unquote_all("cells"))
+        records.add(lines.where(kinds["records"]).withColumn("cells", texts), batch_id)
+        quarantine.add(lines.where(kinds["broken_lines"]), batch_id)
+        arrived = lines.select("file_id", *(is_it.cast("int") for is_it in kinds.values()), "line_id")
         totals = tallies.read().union(arrived).groupBy("file_id").agg(
-            *(F.sum(name).alias(name) for name in COUNTS), F.max("last_line_id").alias("last_line_id")
+            *(F.sum(kind).alias(kind) for kind in kinds),
+            F.max("last_line_id").alias("last_line_id"),
         )
         tallies.replace(totals, batch_id)
 
-    lines = (
-        read_feed(spark, data_dir, "inbox_lines", INBOX_LINES_SCHEMA)
-        .join(files.select("file_id", "expected_cells"), "file_id")
-        .withColumn("cells", split_cells("line"))
-        .withColumn("defect", line_defect("cells", F.col("expected_cells")))
-    )
-    for_each_batch(lines, output_dir, store)
-
-    loadable = F.col("has_all_columns") & (F.col("broken_lines") == 0)
-    return files.join(tallies.read(), "file_id", "left").fillna(0, COUNTS).select(
-        "file_id", "drop_date", "file_name", *COUNTS, "last_line_id", loadable.alias("loadable")
-    )
+    files = Inbox.read(spark, data_dir).files
+    lines = read_feed(spark, data_dir, "inbox_lines", INBOX_LINES_SCHEMA)
+    for_each_batch(lines.join(files.select("file_id", "expected_cells"), "file_id"), output_dir, store)
+
+    tallied = files.join(tallies.read(), "file_id", "left").fillna(0, list(kinds))
+    loadable = (F.col("has_all_columns") & (F.col("broken_lines") == 0)).alias("loadable")
+    return tallied.select("file_id", "drop_date", "file_name", *kinds, "last_line_id", loadable)

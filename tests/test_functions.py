@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from perkmart.functions.cells import cell_value, header_names, split_cells, unquote
+from perkmart.functions.cells import cell_value, header_names, split_cells, unquote_all
 from perkmart.functions.dates import (
     SLASH_DATE,
     format_day,
@@ -29,7 +29,8 @@ few_examples = settings(max_examples=8, deadline=None, database=None, derandomiz
 def evaluate(spark, expression, values, kind="string"):
     """The value of ``expression`` for each of ``values``, which it sees as the column ``x``."""
     frame = small_frame(spark, [(value,) for value in values], f"x {kind}")
-    return [row[0] for row in rows_of(frame.select(expression))]
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [row[0] for row in rows_of(frame.select(column))]
 
 
 def test_only_exact_iso_text_is_a_date(spark):
@@ -105,7 +106,7 @@ def test_missing_discounts_count_as_zero(spark):
 def test_cells_survive_quoting(spark, records):
     lines = [csv_line(record) for record in records]
     assert list(csv.reader(lines)) == records
-    assert evaluate(spark, F.transform(split_cells("x"), unquote), lines) == records
+    assert evaluate(spark, unquote_all(split_cells("x")), lines) == records
 
 
 def test_bad_quoting_is_not_repaired(spark):
@@ -116,7 +117,7 @@ def test_bad_quoting_is_not_repaired(spark):
 
 def test_very_long_cells_do_not_overflow_the_stack(spark):
     line = '"' + 'x""' * 100_000 + '"' + ',"y"' * 50_000
-    assert evaluate(spark, F.array_size(split_cells("x")), [line]) == [50_001]
+    assert evaluate(spark, f"array_size({split_cells('x')})", [line]) == [50_001]
 
 
 def test_cells_that_do_not_fit_their_type_are_null(spark):
@@ -132,6 +133,6 @@ def test_cells_that_do_not_fit_their_type_are_null(spark):
         "3 pcs": (None, None),
         "٣": (None, None),
     }
-    both = F.struct(cell_value("x", LongType()), cell_value("x", DoubleType()))
+    both = f"struct({cell_value('x', LongType())}, {cell_value('x', DoubleType())})"
     assert [tuple(row.values()) for row in evaluate(spark, both, cells)] == list(cells.values())
     assert evaluate(spark, cell_value("x", StringType()), ["NA", " NA", "na", ""]) == [None, " NA", "na", None]
