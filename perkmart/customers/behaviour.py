@@ -71,7 +71,8 @@ def redeemer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def redemption_streaks(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
     """Each customer's runs of closely spaced redemption days, to see binge redeeming."""
     redemptions = dated_redemptions(Staging.read(spark, data_dir).redemptions)
-    numbered = with_streak(redemptions, "customer_id", "payment_date", max_gap_days, "streak_no")
+    carts = redemptions.select("customer_id", "payment_date", "cart_id", "voucher_id").distinct()
+    numbered = with_streak(carts, "customer_id", "payment_date", max_gap_days, "streak_no")
     return numbered.groupBy("customer_id", "streak_no").agg(
         F.min("payment_date").alias("start_date"),
         F.max("payment_date").alias("end_date"),

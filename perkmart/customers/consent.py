@@ -25,8 +25,13 @@ def reminder_audience(spark: SparkSession, data_dir: str, output_dir: str | None
         (fold_label("consent") == "yes") & (fold_label("account_status") == "active")
     )
     open_carts = cart_uses(staging.codes, staging.sales).where(~F.col("used"))
-    holders = lookup(staging.redemptions, open_carts, "cart_id", "left_semi").groupBy("customer_id").agg(
-        F.count_distinct("cart_id").alias("open_carts"), F.min("payment_date").alias("oldest_date")
+    carts = staging.redemptions.groupBy("cart_id", "customer_id").agg(
+        F.min("payment_date").alias("paid")
+    )
+    holders = (
+        lookup(carts, open_carts, "cart_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("open_carts"), F.min("paid").alias("oldest_date"))
     )
     audience = holders.join(reachable.select("customer_id", "consent_date"), "customer_id")
 

@@ -69,6 +69,11 @@ def line_defect(cells: str, expected_cells: str) -> str:
     end"""
 
 
+def is_number(text: str) -> str:
+    """Whether cell text is written as a number, however large."""
+    return f"{text} rlike r'{_NUMBER}'"
+
+
 def cell_value(text: str, data_type: DataType) -> str:
     """Cell text as a value of ``data_type``; null if it is missing or does not fit."""
     if isinstance(data_type, StringType):
@@ -77,7 +82,7 @@ def cell_value(text: str, data_type: DataType) -> str:
         return f"if({text} rlike r'{_INTEGER}', try_cast({text} as bigint), null)"
     if isinstance(data_type, DoubleType):
         number = f"try_cast({text} as double)"
-        return f"if({text} rlike r'{_NUMBER}' and abs({number}) < double('inf'), {number}, null)"
+        return f"if({is_number(text)} and abs({number}) < double('inf'), {number}, null)"
     raise TypeError(f"CSV cells are read as string, bigint or double, not {data_type}")
 
 
@@ -100,7 +105,8 @@ def _plain_number(number: str) -> str:
     digits = f"to_char(abs(try_cast({text} as decimal(38, 18))), '{'9' * 19}0.{'0' * 18}')"
     trimmed = rf"regexp_replace({digits}, r'^ +|(?<=[0-9])0+\z', '')"
     spelled_out = f"coalesce(if({number} < 0, '-', '') || {trimmed}, {text})"
-    return f"if({number} = 0 or abs({number}) >= 1e-3 and abs({number}) < 1e7, {text}, {spelled_out})"
+    has_no_exponent = f"{number} = 0 or abs({number}) >= 1e-3 and abs({number}) < 1e7"
+    return f"if({has_no_exponent}, {text}, {spelled_out})"
 
 
 def cell_text(value: str, data_type: DataType) -> str:

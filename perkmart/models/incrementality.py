@@ -79,14 +79,10 @@ def campaign_incremental_sales(spark: SparkSession, data_dir: str, months: int =
     a campaign found enough comparable customers; the rest is in neither sales figure.
     """
     staging = analysis_staging(spark, data_dir)
-    issued = matching(
-        dated_redemptions(staging.redemptions), staging.codes.where(present("voucher_code")), "cart_id"
-    )
-    exposures = materialize(
-        issued.groupBy("customer_id", month_index("payment_date").alias("month"), "voucher_id").agg(
-            F.count_distinct("cart_id").alias("carts")
-        )
-    )
+    month = month_index("payment_date").alias("month")
+    carts = dated_redemptions(staging.redemptions).select("cart_id", "customer_id", month, "voucher_id")
+    issued = matching(carts.distinct(), staging.codes.where(present("voucher_code")), "cart_id")
+    exposures = materialize(issued.groupBy(*UNIT, "voucher_id").agg(F.count("*").alias("carts")))
     earliest, latest = exposures.agg(zero_if_null(F.min("month")), zero_if_null(F.max("month"))).first()
     last = latest - WINDOW_MONTHS + 1
     first = max(earliest + WINDOW_MONTHS, last - months + 1)

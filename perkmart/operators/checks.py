@@ -1,4 +1,4 @@
-"""Data checks. Each returns the rows that violate it, so an empty result is a pass."""
+"""Data checks. Each returns what violates it, so an empty result is a pass."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.operators.joins import not_matching
+from perkmart.functions.money import sum_or_zero
+
+
+def _value_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(present(column)).groupBy(column).agg(F.count("*").alias("n_records"))
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -18,14 +22,13 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value that stands on several rows, with their number as ``n_records``."""
-    counts = rows.where(present(column)).groupBy(column).agg(F.count("*").alias("n_records"))
-    return counts.where(F.col("n_records") > 1)
+    return _value_counts(rows, column).where(F.col("n_records") > 1)
 
 
-def orphan_rows(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The rows whose non-null ``column`` occurs nowhere in the parent's ``parent_column``."""
-    parent_values = parent.select(F.col(parent_column).alias(column))
-    return not_matching(rows.where(present(column)), parent_values, column).select(rows.columns)
+def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Each non-null value that the parent's column lacks, with its rows as ``n_records``."""
+    known = parent.select(F.col(parent_column).alias(column)).distinct()
+    return _value_counts(rows, column).join(known, column, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -40,10 +43,7 @@ class Verdict:
 
 
 def run_checks(violations: Mapping[str, DataFrame]) -> Verdict:
-    """Count the violations of all checks in one Spark job; one failure never hides another."""
-    counts = (
-        rows.agg(F.lit(name).alias("check"), F.count("*").alias("failures"))
-        for name, rows in violations.items()
-    )
+    """Add up the ``failures`` column of each check in one query; no failure hides another."""
+    counts = (rows.agg(F.lit(name), sum_or_zero("failures")) for name, rows in violations.items())
     found = dict(reduce(DataFrame.union, counts).collect())
     return Verdict({name: found[name] for name in violations})

@@ -27,7 +27,7 @@ SALT_COLUMNS = ["cart_id", "voucher_code"]
 
 
 def usage_status(transaction_id: ColumnOrName) -> Column:
-    """A voucher is used once a till transaction has it; the loyalty system's use date is ignored."""
+    """A voucher is used once a till transaction has it, whatever its recorded use date."""
     return F.when(as_column(transaction_id).isNotNull(), "voucher_used").otherwise("voucher_unused")
 
 
@@ -100,8 +100,9 @@ def build_fact(staging: Staging) -> DataFrame:
 
 
 def in_report_order(fact: DataFrame) -> DataFrame:
-    """Ascending by redemption date, nulls first. The order id lets a busy day span many tasks."""
-    return fact.orderBy(F.asc_nulls_first("redeem_date"), "redeem_order_id")
+    """Ascending by redemption date, nulls first. The further keys spread a busy day over tasks."""
+    ties = ["redeem_order_id", "redeem_voucher_code", "used_transaction_id"]
+    return fact.orderBy(F.asc_nulls_first("redeem_date"), *ties)
 
 
 def voucher_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def voucher_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line number that each fact row has in the report."""
-    rows = link_vouchers(Staging.read(spark, data_dir), weighted=False)
+    rows = link_vouchers(Staging.read(spark, data_dir))
     return number_rows(rows.select("payment_date", "cart_id"), "row_no").select(
         "row_no",
         format_day("payment_date").alias("redeem_date"),

@@ -63,19 +63,21 @@ def cart_journeys(redemptions: DataFrame, codes: DataFrame, sales: DataFrame) ->
     )
 
 
-def spent_vouchers(staging: Staging) -> DataFrame:
-    """Every completed sale of a code with each ``redeemer_id`` and ``voucher_id`` behind it."""
-    carts = staging.redemptions.select(
-        "cart_id", "voucher_id", F.col("customer_id").alias("redeemer_id")
-    )
+def spent_vouchers(staging: Staging, bought_by: str) -> DataFrame:
+    """Every completed sale of a code, with each value of the redemption column ``bought_by``.
+
+    Resent redemptions and codes are dropped before the joins, so that they multiply nothing.
+    """
+    carts = staging.redemptions.select("cart_id", bought_by).dropna().distinct()
+    codes = staging.codes.select("cart_id", "voucher_code").distinct()
     sales = with_trimmed_id(staging.sales).withColumnRenamed("customer_id", "spender_id")
-    issued = carts.join(staging.codes.select("cart_id", "voucher_code"), "cart_id")
-    return issued.drop("cart_id").join(sales, "voucher_code")
+    return carts.join(codes, "cart_id").drop("cart_id").join(sales, "voucher_code")
 
 
 def transfers(staging: Staging) -> DataFrame:
-    """The sales in which a customer spent a voucher that another customer had redeemed."""
-    return spent_vouchers(staging).where(F.col("redeemer_id") != F.col("spender_id"))
+    """The sales in which a ``spender_id`` spent a voucher of a different ``redeemer_id``."""
+    spent = spent_vouchers(staging, "customer_id").withColumnRenamed("customer_id", "redeemer_id")
+    return spent.where(F.col("redeemer_id") != F.col("spender_id"))
 
 
 def redeemer_activity(raw_redemptions: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ All are left joins: null keys never match, and a repeated key multiplies rows. T
 is deliberate, because it is how the quality gate sees duplicates in the sources.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,33 +77,39 @@ def with_basket(sales: DataFrame, basket_lines: DataFrame) -> DataFrame:
     return lookup(sales.select("*", key), totals, "_basket").drop("_basket")
 
 
-def with_sale(coded: DataFrame, sales: DataFrame, enriched: DataFrame | None = None) -> DataFrame:
+def with_sale(
+    coded: DataFrame,
+    sales: DataFrame,
+    enrich: Callable[[DataFrame], DataFrame] = lambda sales: sales,
+) -> DataFrame:
     """Add the sales that spent the code; the buyer in the store becomes ``spender_id``.
 
-    ``enriched`` stands in for ``sales`` when columns were joined to them beforehand.
+    ``enrich`` joins further columns to the sales first. That gives the same rows as joining them
+    afterwards, but keeps unused vouchers and the redemption's columns out of those shuffles.
     """
-    details = (sales if enriched is None else enriched).withColumnRenamed("customer_id", "spender_id")
-    linked = fan_out(coded, details, "voucher_code", crowded_keys(sales, "voucher_code"))
-    return linked.fillna({"weight": 0.0}) if "weight" in linked.columns else linked
+    details = enrich(sales).withColumnRenamed("customer_id", "spender_id")
+    return fan_out(coded, details, "voucher_code", crowded_keys(sales, "voucher_code"))
 
 
-def link_vouchers(staging: Staging, weighted: bool = True, profiled: bool = False) -> DataFrame:
-    """The rows of the voucher fact, under their staging column names.
+def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:
+    """The rows of the voucher fact, under their staging column names and with their ``weight``.
 
-    Receipt, basket and store are joined to the sales first. That gives the same rows as one long
-    chain, but keeps unused vouchers and the redemption's columns out of those shuffles.
-    Promotions (``weighted``) and profiles (``profiled``) never add rows and can be left out.
+    Profiles never add rows, so they are joined only if ``profiled``.
     """
-    sales = with_promo(staging.sales, staging.promo_lines) if weighted else staging.sales
-    sales = with_branch(with_basket(sales, staging.basket_lines), staging.branches)
+
+    def enrich(sales: DataFrame) -> DataFrame:
+        weighted = with_promo(sales, staging.promo_lines)
+        return with_branch(with_basket(weighted, staging.basket_lines), staging.branches)
+
     redemptions = staging.redemptions
     if profiled:
         redemptions = with_profile(redemptions, staging.profile_versions)
     coded = with_code(with_catalog(redemptions, staging.catalog), staging.codes)
-    return with_sale(coded, staging.sales, sales)
+    return with_sale(coded, staging.sales, enrich).fillna({"weight": 0.0})
 
 
 def link_weighted_sales(staging: Staging) -> DataFrame:
     """Redemptions with only their codes and weighted sales: all it takes to split net sales."""
     coded = with_code(staging.redemptions, staging.codes)
-    return with_sale(coded, staging.sales, with_promo(staging.sales, staging.promo_lines))
+    rows = with_sale(coded, staging.sales, lambda sales: with_promo(sales, staging.promo_lines))
+    return rows.fillna({"weight": 0.0})

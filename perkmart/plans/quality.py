@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmart.operators.checks import Verdict, null_rows, orphan_rows, repeated_values, run_checks
+from perkmart.functions.columns import ColumnOrName, as_column
+from perkmart.operators.checks import Verdict, null_rows, orphan_values, repeated_values, run_checks
 from perkmart.plans.fact import build_fact
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize, output_or_scratch, small_frame
@@ -15,16 +16,25 @@ CHECKED_COLUMNS = ["redeem_order_id", "redeem_voucher_code", "used_transaction_i
 
 
 def fact_violations(fact: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
-    """What violates each check. Pass a stored ``fact``: every check reads it again.
+    """Per check, each ``offending_value`` with its ``fact_rows`` and the ``failures`` it counts as.
 
-    The fact's transaction ids are trimmed and those of ``sales`` are not, so an id that only ever
-    arrives padded fails ``transaction_exists``.
+    Every check reads ``fact`` again, so pass a stored one. Its transaction ids are trimmed and
+    those of ``sales`` are not, so an id that only ever arrives padded fails its check.
     """
+
+    def listing(values: DataFrame, failures: ColumnOrName = "fact_rows") -> DataFrame:
+        named = values.toDF("value", "fact_rows").withColumn("failures", as_column(failures))
+        return named.selectExpr("string(value) as offending_value", "fact_rows", "failures")
+
+    def orders_without(column: str) -> DataFrame:
+        return null_rows(fact, column).groupBy("redeem_order_id").count()
+
+    orphans = orphan_values(fact, "used_transaction_id", sales, "transaction_id")
     return {
-        "order_id_not_null": null_rows(fact, "redeem_order_id"),
-        "order_id_unique": repeated_values(fact, "redeem_order_id"),
-        "transaction_exists": orphan_rows(fact, "used_transaction_id", sales, "transaction_id"),
-        "code_not_null": null_rows(fact, "redeem_voucher_code"),
+        "order_id_not_null": listing(orders_without("redeem_order_id")),
+        "order_id_unique": listing(repeated_values(fact, "redeem_order_id"), failures=F.lit(1)),
+        "transaction_exists": listing(orphans),
+        "code_not_null": listing(orders_without("redeem_voucher_code")),
     }
 
 
@@ -33,24 +43,6 @@ def check_fact(fact: DataFrame, sales: DataFrame) -> Verdict:
     return run_checks(fact_violations(fact, sales))
 
 
-def offending_values(fact: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per check, the values to repair at the source and the fact rows that each concerns."""
-    violations = fact_violations(fact, sales)
-
-    def summarize(check: str, value: str, rows: Column) -> DataFrame:
-        grouped = violations[check].groupBy(value).agg(rows.alias("fact_rows"))
-        text = F.col(value).cast("string").alias("offending_value")
-        return grouped.select(F.lit(check).alias("check_name"), text, "fact_rows")
-
-    summaries = [
-        summarize("order_id_not_null", "redeem_order_id", F.count("*")),
-        summarize("order_id_unique", "redeem_order_id", F.sum("n_records")),
-        summarize("transaction_exists", "used_transaction_id", F.count("*")),
-        summarize("code_not_null", "redeem_order_id", F.count("*")),
-    ]
-    return reduce(DataFrame.union, summaries)
-
-
 def _checked_fact(staging: Staging) -> DataFrame:
     return materialize(build_fact(staging).select(CHECKED_COLUMNS))
 
@@ -71,7 +63,11 @@ def fact_check_failures(
 ) -> DataFrame:
     """Store the values behind each failed check in place of the last run's, and return them."""
     staging = Staging.read(spark, data_dir)
-    failures = offending_values(_checked_fact(staging), staging.sales)
+    listings = (
+        values.select(F.lit(check).alias("check_name"), "offending_value", "fact_rows")
+        for check, values in fact_violations(_checked_fact(staging), staging.sales).items()
+    )
+    failures = reduce(DataFrame.union, listings)
     table = StoredTable(spark, output_or_scratch(spark, output_dir, "failures"), failures.schema)
     table.replace(failures)
     return table.read()

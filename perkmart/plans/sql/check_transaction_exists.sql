@@ -1,3 +1,2 @@
-SELECT redeem_order_id, redeem_voucher_code, used_transaction_id
-FROM fact ANTI JOIN voucher_sales ON transaction_id = used_transaction_id
-WHERE used_transaction_id IS NOT NULL
+SELECT offending_value AS used_transaction_id, fact_rows AS n_records
+FROM check_failures WHERE check_name = 'transaction_exists'

@@ -7,7 +7,7 @@ from perkmart.functions.dates import format_day, format_month, format_time, safe
 from perkmart.functions.money import round_money, safe_divide, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import with_group_total
-from perkmart.operators.checks import null_rows, orphan_rows, repeated_values
+from perkmart.operators.checks import null_rows, orphan_values, repeated_values
 from perkmart.operators.ordering import number_rows
 from perkmart.plans import links
 from perkmart.plans.fact import build_fact, usage_status
@@ -179,10 +179,10 @@ def check_order_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_transaction_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows whose trimmed transaction id is spelled that way on no sale."""
+    """The fact's trimmed transaction ids that are spelled that way on no sale."""
     staging = Staging.read(spark, data_dir)
     fact = _checked_columns(staging)
-    return orphan_rows(fact, "used_transaction_id", staging.sales, "transaction_id")
+    return orphan_values(fact, "used_transaction_id", staging.sales, "transaction_id")
 
 
 def check_code_present(spark: SparkSession, data_dir: str) -> DataFrame:

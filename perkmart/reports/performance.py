@@ -111,7 +111,7 @@ def customer_voucher_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stores_per_campaign(spark: SparkSession, data_dir: str, stores: int = 5) -> DataFrame:
     """The stores in which most distinct codes of each campaign were spent."""
-    spent = spent_vouchers(analysis_staging(spark, data_dir)).where(present("voucher_id", "store_code"))
+    spent = spent_vouchers(analysis_staging(spark, data_dir), "voucher_id").dropna(subset="store_code")
     counts = spent.groupBy("voucher_id", "store_code").agg(F.count_distinct("voucher_code").alias("vouchers"))
     campaign = Window.partitionBy("voucher_id")
     ranked = counts.select(

@@ -122,14 +122,17 @@ def unused_voucher_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = analysis_staging(spark, data_dir)
     used = cart_uses(staging.codes, staging.sales).where("used")
     age = F.datediff(latest_payment_date(staging.redemptions), "payment_date")
-    unused = lookup(staging.redemptions, used, "cart_id", "left_anti").withColumn("age", age)
+    carts = staging.redemptions.groupBy("cart_id", "voucher_id", "customer_id", "payment_date").agg(
+        F.count("*").alias("copies"), F.sum("point_cost").alias("points")
+    )
+    unused = lookup(carts, used, "cart_id", "left_anti").withColumn("age", age)
 
     band, first_day = F.when(~present("age"), "undated"), 0
     for last_day in AGE_BAND_ENDS:
         band = band.when(F.col("age") <= last_day, f"{first_day}-{last_day}")
         first_day = last_day + 1
     return unused.groupBy("voucher_id", band.otherwise(f"{first_day}+").alias("age_band")).agg(
-        F.count("*").alias("vouchers"),
+        F.sum("copies").alias("vouchers"),
         F.count_distinct("customer_id").alias("customers"),
-        sum_or_zero("point_cost").alias("points"),
+        sum_or_zero("points").alias("points"),
     )

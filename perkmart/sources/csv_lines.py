@@ -40,10 +40,11 @@ def cell_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key and ``position``: the records with a cell there, a value, an integer, a number."""
     exploded = records.selectExpr(*keys, "posexplode(cells) as (index, cell)")
     texts = exploded.selectExpr(*keys, "index + 1 as position", f"{cells.unquote('cell')} as text")
-    kinds = {"filled": StringType(), "integers": LongType(), "numbers": DoubleType()}
     return texts.groupBy(*keys, "position").agg(
         F.count("*").alias("cells"),
-        *(F.expr(f"count({cells.cell_value('text', kind)}) as {n}") for n, kind in kinds.items()),
+        F.count(F.expr(cells.cell_value("text", StringType()))).alias("filled"),
+        F.count(F.expr(cells.cell_value("text", LongType()))).alias("integers"),
+        F.count_if(F.expr(cells.is_number("text"))).alias("numbers"),
     )
 
 

@@ -49,8 +49,9 @@ loadable AS (
 record_cells AS (
     SELECT *,
            CASE WHEN regexp_full_match(text, ' *[+-]?\d+ *') THEN try_cast(text AS BIGINT) END AS as_integer,
-           CASE WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-                 AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) + 0 END AS as_number
+           regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS is_number,
+           CASE WHEN is_number AND isfinite(try_cast(text AS DOUBLE))
+                THEN try_cast(text AS DOUBLE) + 0 END AS as_number
     FROM (
         SELECT file_id, drop_date, table_name, wanted, line_id, position, names[position] AS name,
                position = list_position(names, names[position]) AS counts,

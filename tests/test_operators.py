@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from perkmart.operators import ordering
 from perkmart.operators.allocation import allocate, with_group_total
-from perkmart.operators.checks import null_rows, orphan_rows, repeated_values, run_checks
+from perkmart.operators.checks import null_rows, orphan_values, repeated_values, run_checks
 from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.operators.graph import connected_components, page_rank
 from perkmart.operators.joins import CROWDED_KEY_SETTING, crowded_keys, fan_out, lookup
@@ -171,12 +171,13 @@ def test_page_rank_equals_the_plain_iteration(spark):
 def test_every_check_is_counted_even_when_another_fails(spark):
     rows = small_frame(spark, [(1,), (1,), (1,), (2,), (None,), (None,)], "k int")
     parent = small_frame(spark, [(2,), (2,), (None,)], "id int")
+    once, per_row = F.lit(1), F.col("n_records")
     verdict = run_checks(
         {
-            "filled": null_rows(rows, "k"),
-            "unique": repeated_values(rows, "k"),
-            "known": orphan_rows(rows, "k", parent, "id"),
-            "fine": orphan_rows(parent, "id", rows, "k"),
+            "filled": null_rows(rows, "k").withColumn("failures", once),
+            "unique": repeated_values(rows, "k").withColumn("failures", once),
+            "known": orphan_values(rows, "k", parent, "id").withColumn("failures", per_row),
+            "fine": orphan_values(parent, "id", rows, "k").withColumn("failures", per_row),
         }
     )
     assert verdict.failures == {"filled": 2, "unique": 1, "known": 3, "fine": 0}
