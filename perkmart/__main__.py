@@ -34,12 +34,13 @@ def _refresh(arguments: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
+    defaults = {name: p.default for name, p in parameters.items() if p.default is not p.empty}
     options = {}
     for setting in arguments.set:
         name, _, text = setting.partition("=")
-        if name not in list(parameters)[2:]:
-            raise SystemExit(f"{arguments.job} takes: {', '.join(list(parameters)[2:]) or 'nothing'}")
-        options[name] = _parse(text, parameters[name].default)
+        if name not in defaults:
+            raise SystemExit(f"{arguments.job} takes: {', '.join(defaults) or 'nothing'}")
+        options[name] = _parse(text, defaults[name])
     result = job(build_session(), arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -12,15 +12,15 @@ from perkmart.plans.staging import Staging
 
 
 def double_spent_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes spent in several transactions, with the discount given beyond the largest single use."""
+    """Codes spent in several transactions, with the discount given beyond the largest use."""
     sales = with_trimmed_id(analysis_staging(spark, data_dir).sales).where(present("voucher_code"))
     uses = sales.groupBy("voucher_code", "transaction_id").agg(
         zero_if_null(F.max("voucher_discount")).alias("value")
     )
-    repeated = uses.groupBy("voucher_code").agg(
-        F.count("*").alias("uses"), (F.sum("value") - F.max("value")).alias("excess_discount")
-    ).where(F.col("uses") > 1)
-    return lookup(sales, repeated, "voucher_code", "inner").groupBy("voucher_code").agg(
+    excess = (F.sum("value") - F.max("value")).alias("excess_discount")
+    codes = uses.groupBy("voucher_code").agg(F.count("*").alias("uses"), excess)
+    repeated = lookup(sales, codes.where(F.col("uses") > 1), "voucher_code", "inner")
+    return repeated.groupBy("voucher_code").agg(
         F.max("uses").alias("uses"),
         F.count_distinct("store_code").alias("stores"),
         F.count_distinct("customer_id").alias("spenders"),
@@ -34,9 +34,8 @@ def sales_without_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voucher sales that the fact leaves out because no redemption leads to them, and why."""
     staging = Staging.read(spark, data_dir)
     codes = staging.codes.where(present("voucher_code"))
-    payment = flag_matches(codes, staging.redemptions, "cart_id", "paid").groupBy("voucher_code").agg(
-        F.bool_or("paid").alias("paid")
-    )
+    issued = flag_matches(codes, staging.redemptions, "cart_id", "paid")
+    payment = issued.groupBy("voucher_code").agg(F.bool_or("paid").alias("paid"))
     lost = lookup(staging.sales, payment, "voucher_code").where(~F.col("paid").eqNullSafe(True))
     folded = fold_label("voucher_code").alias("folded")
     lost = flag_matches(lost.select("*", folded), codes.select(folded), "folded", "resembles")

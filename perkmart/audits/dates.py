@@ -18,12 +18,13 @@ NO_DATE_PLACEHOLDER = "1900-01-00"
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date column and shape of text, its rows and date range. The fact reads only ``iso``."""
     cells = (
-        read_raw(spark, data_dir, table).select(F.lit(f"{table}.{name}").alias("column_name"), F.col(name).alias("text"))
+        read_raw(spark, data_dir, table).select(F.lit(f"{table}.{name}"), name)
         for table, names in DATE_COLUMNS.items()
         for name in names
     )
+    all_cells = reduce(DataFrame.union, cells).toDF("column_name", "text")
     # Few texts are distinct, so each is classified once and not once per row.
-    texts = reduce(DataFrame.union, cells).groupBy("column_name", "text").count()
+    texts = all_cells.groupBy("column_name", "text").count()
     text, iso, slash = F.col("text"), parse_date("text", ISO_DATE), parse_date("text", SLASH_DATE)
     laid_out = text.rlike(layout_pattern(ISO_DATE)) | text.rlike(layout_pattern(SLASH_DATE))
     shape = (
@@ -34,7 +35,8 @@ def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(laid_out, "impossible")
         .otherwise("other")
     )
-    shapes = texts.withColumn("day", F.coalesce(iso, slash)).groupBy("column_name", shape.alias("shape")).agg(
+    classified = texts.withColumns({"shape": shape, "day": F.coalesce(iso, slash)})
+    shapes = classified.groupBy("column_name", "shape").agg(
         F.sum("count").alias("row_count"),
         F.min("day").alias("first_date"),
         F.max("day").alias("last_date"),

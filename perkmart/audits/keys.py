@@ -77,7 +77,9 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             ["transaction_id"],
         ),
     }
-    rows = (link_coverage(*link).select(F.lit(name).alias("link"), "*") for name, link in links.items())
+    rows = (
+        link_coverage(*link).select(F.lit(name).alias("link"), "*") for name, link in links.items()
+    )
     return reduce(DataFrame.union, rows)
 
 
@@ -92,7 +94,8 @@ def transaction_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     padded = F.col("transaction_id") != trim_key("transaction_id")
     in_sales = F.col("sales") > 0
-    transactions = with_trimmed_id(spellings.withColumn("padded", padded)).groupBy("transaction_id").agg(
+    trimmed = with_trimmed_id(spellings.withColumn("padded", padded))
+    transactions = trimmed.groupBy("transaction_id").agg(
         F.sum("sales").alias("sale_rows"),
         F.sum("lines").alias("basket_rows"),
         F.count_if(in_sales).alias("sale_spellings"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero, zero_if_null
 from perkmart.operators.checks import repeated_values
-from perkmart.operators.joins import lookup
+from perkmart.operators.joins import lookup, matching
 from perkmart.plans.fact import allocated_rows
 from perkmart.plans.journeys import with_trimmed_id
 from perkmart.plans.links import RECEIPT, link_vouchers, total_promos
@@ -32,7 +32,7 @@ def transaction_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     sales = with_trimmed_id(read_raw(spark, data_dir, "voucher_sales"))
     variants = sales.groupBy("transaction_id", *TRANSACTION_FIELDS).count()
     # Nearly all transactions have one variant, so only the rest is unpivoted.
-    disputed = lookup(variants, repeated_values(variants, "transaction_id"), "transaction_id", "left_semi")
+    disputed = matching(variants, repeated_values(variants, "transaction_id"), "transaction_id")
     cells = disputed.withColumns({f: F.col(f).cast("string") for f in TRANSACTION_FIELDS}).unpivot(
         ["transaction_id", "count"], TRANSACTION_FIELDS, "field_name", "value"
     )
@@ -60,7 +60,8 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = with_trimmed_id(staging.sales).groupBy("transaction_id", *RECEIPT).agg(
         F.max("sales_after_discount").alias("net"), F.sum("voucher_discount").alias("vouchers")
     )
-    transactions = lookup(receipts, total_promos(staging.promo_lines), RECEIPT).groupBy("transaction_id").agg(
+    promoted = lookup(receipts, total_promos(staging.promo_lines), RECEIPT)
+    transactions = promoted.groupBy("transaction_id").agg(
         F.max("net").alias("net"),
         sum_or_zero("vouchers").alias("voucher_total"),
         sum_or_zero("total_promo_discount").alias("promo_total"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.dates import format_month, month_index
+from perkmart.functions.money import zero_if_null
 from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.operators.ordering import cumulative_counts
 from perkmart.operators.sequences import with_streak
@@ -46,7 +47,8 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def redeemer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month's first-time redeemers, how many redeem again in every later month."""
     redemptions = dated_redemptions(Staging.read(spark, data_dir).redemptions)
-    months = redemptions.select("customer_id", F.trunc("payment_date", "month").alias("month")).distinct()
+    month = F.trunc("payment_date", "month").alias("month")
+    months = redemptions.select("customer_id", month).distinct()
     cohorts = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     since = (month_index("month") - month_index("cohort")).alias("months_since")
     active = cohorts.groupBy("cohort", since).count()
@@ -57,8 +59,10 @@ def redeemer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(month_index("cohort") + F.col("months_since")).alias("last_month"),
     )
     span = F.max("last_month").over(Window.partitionBy()) - month_index("cohort")
-    grid = curves.withColumn("span", span).withColumn("months_since", F.explode(F.sequence(F.lit(0), "span")))
-    size, returned = F.col("active")[0], F.coalesce(F.col("active")[F.col("months_since")], F.lit(0))
+    every_month = F.explode(F.sequence(F.lit(0), "span"))
+    grid = curves.withColumn("span", span).withColumn("months_since", every_month)
+    size = F.col("active")[0]
+    returned = zero_if_null(F.col("active")[F.col("months_since")])
     return grid.select(
         format_month("cohort").alias("cohort_month"),
         "months_since",
@@ -82,26 +86,20 @@ def redemption_streaks(spark: SparkSession, data_dir: str, max_gap_days: int = 7
     )
 
 
-def shared_audiences(histories: DataFrame) -> DataFrame:
-    """For products ``voucher_a <= voucher_b`` with a common customer, both audiences' sizes."""
-    counts = materialize(cooccurrences(histories).toDF("voucher_a", "voucher_b", "customers_both"))
-    own = counts.where(F.col("voucher_a") == F.col("voucher_b")).drop("voucher_b")
-    return counts.join(own.toDF("voucher_a", "customers_a"), "voucher_a").join(
-        own.toDF("voucher_b", "customers_b"), "voucher_b"
-    )
-
-
 def campaign_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two campaigns attract the same customers, by lift and by Jaccard similarity."""
     redemptions = Staging.read(spark, data_dir).redemptions
     histories = materialize(item_sets(redemptions, "customer_id", "voucher_id"))
-    a, b, both = F.col("customers_a"), F.col("customers_b"), F.col("customers_both")
-    return shared_audiences(histories).where(F.col("voucher_a") < F.col("voucher_b")).select(
-        "voucher_a",
-        "voucher_b",
-        a,
-        b,
-        both,
-        (both / a * histories.count() / b).alias("lift"),
-        (both / (a + b - both)).alias("jaccard"),
+    counts = materialize(cooccurrences(histories).toDF("voucher_a", "voucher_b", "customers_both"))
+
+    # A product paired with itself gives the size of its own audience.
+    audiences = counts.where(F.col("voucher_a") == F.col("voucher_b")).drop("voucher_b")
+    pairs = (
+        counts.where(F.col("voucher_a") < F.col("voucher_b"))
+        .join(audiences.toDF("voucher_a", "customers_a"), "voucher_a")
+        .join(audiences.toDF("voucher_b", "customers_b"), "voucher_b")
     )
+    a, b, both = F.col("customers_a"), F.col("customers_b"), F.col("customers_both")
+    lift = (both / a * histories.count() / b).alias("lift")
+    jaccard = (both / (a + b - both)).alias("jaccard")
+    return pairs.select("voucher_a", "voucher_b", a, b, both, lift, jaccard)

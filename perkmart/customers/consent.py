@@ -17,7 +17,9 @@ from perkmart.sources.scratch import output_or_scratch
 PROFILE_STATE = ["account_status", "consent", "consent_date"]
 
 
-def reminder_audience(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def reminder_audience(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the CSV list of active, consenting customers who hold unspent vouchers."""
     staging = Staging.read(spark, data_dir)
     profiles = latest_per_key(staging.profile_versions, ["customer_id"], PROFILE_ORDER)
@@ -56,7 +58,9 @@ def consent_at_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(present(following), "consented_later")
         .otherwise("never_consented")
     )
-    return rows.select("cart_id", "customer_id", "payment_date", prior, following, timing.alias("timing"))
+    return rows.select(
+        "cart_id", "customer_id", "payment_date", prior, following, timing.alias("timing")
+    )
 
 
 def profile_change_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ PAIR = ["redeemer_id", "spender_id"]
 
 
 def voucher_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every redeemer and different spender of their vouchers, and whether the favour is returned."""
+    """Every redeemer and different spender of their vouchers, and whether that is mutual."""
     pairs = transfers(analysis_staging(spark, data_dir)).groupBy(*PAIR).agg(
         F.count_distinct("voucher_code").alias("vouchers"),
         F.count_distinct("transaction_id").alias("transactions"),
@@ -27,13 +27,11 @@ def voucher_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voucher_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households, resellers and rings that any chain of transfers ties together."""
-    ends = transfers(Staging.read(spark, data_dir)).select(
-        F.least(*PAIR).alias("src"), F.greatest(*PAIR).alias("dst")
-    )
-    edges = materialize(ends.distinct())
-    contacts = edges.select(F.explode(F.array("src", "dst")).alias("customer_id")).groupBy("customer_id").agg(
-        F.count("*").alias("contacts")
-    )
+    ends = [F.least(*PAIR).alias("src"), F.greatest(*PAIR).alias("dst")]
+    edges = materialize(transfers(Staging.read(spark, data_dir)).select(ends).distinct())
+    customer = F.explode(F.array("src", "dst")).alias("customer_id")
+    contacts = edges.select(customer).groupBy("customer_id").agg(F.count("*").alias("contacts"))
+
     members = connected_components(edges).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     groups = lookup(members.join(contacts, "customer_id"), sizes, "group_id")
@@ -45,26 +43,28 @@ def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFram
     redemptions = Staging.read(spark, data_dir).redemptions.where(present("customer_id"))
     ties = materialize(redemptions.select("customer_id", "customer_number").distinct())
 
-    # Linking each account to its card's smallest account connects all of them without pairs.
-    owners = ties.where(present("customer_number")).groupBy("customer_number").agg(
-        F.min("customer_id").alias("owner")
-    )
+    # A card's owner is its smallest account. Linking the others to it needs no pairs, and
+    # counting each card at its owner counts it once per person.
+    owners = ties.groupBy("customer_number").agg(F.min("customer_id").alias("owner"))
     linked = lookup(ties, owners, "customer_number")
-    edges = linked.select(F.col("customer_id").alias("src"), F.col("owner").alias("dst"))
-    components = connected_components(edges).toDF("customer_id", "person_id")
+    owns_card = F.col("owner") == F.col("customer_id")
+    owned = linked.groupBy("customer_id").agg(F.count_if(owns_card).alias("owned"))
 
-    owned = linked.groupBy("customer_id").agg(F.count_if(F.col("owner") == F.col("customer_id")).alias("owned"))
-    accounts = materialize(
-        owned.join(components, "customer_id", "left").withColumn("person_id", F.coalesce("person_id", "customer_id"))
+    components = connected_components(linked.select("customer_id", "owner").toDF("src", "dst"))
+    placed = owned.join(components.toDF("customer_id", "person_id"), "customer_id", "left")
+    accounts = materialize(placed.withColumn("person_id", F.coalesce("person_id", "customer_id")))
+    persons = accounts.groupBy("person_id").agg(
+        F.count("*").alias("accounts"), F.sum("owned").alias("cards")
     )
-    persons = accounts.groupBy("person_id").agg(F.count("*").alias("accounts"), F.sum("owned").alias("cards"))
-    return lookup(accounts, persons, "person_id").select("customer_id", "person_id", "accounts", "cards")
+    resolved = lookup(accounts, persons, "person_id")
+    return resolved.select("customer_id", "person_id", "accounts", "cards")
 
 
 def voucher_transfer_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """PageRank along the flow of vouchers, which finds collectors of other people's vouchers."""
-    flows = transfers(Staging.read(spark, data_dir)).groupBy(*PAIR).agg(F.count_distinct("voucher_code"))
+    handed_over = transfers(Staging.read(spark, data_dir))
+    flows = handed_over.groupBy(*PAIR).agg(F.count_distinct("voucher_code"))
     edges = materialize(flows.toDF("src", "dst", "weight"))
-    received = edges.groupBy(F.col("dst").alias("customer_id")).agg(F.sum("weight").alias("vouchers_received"))
-    scores = page_rank(edges, iterations).withColumnRenamed("node", "customer_id")
+    received = edges.groupBy("dst").sum("weight").toDF("customer_id", "vouchers_received")
+    scores = page_rank(edges, iterations).toDF("customer_id", "score")
     return scores.join(received, "customer_id", "left").fillna({"vouchers_received": 0})

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkmart.functions.columns import present
+from perkmart.functions.columns import cube_level, present
 from perkmart.functions.dates import format_month
-from perkmart.plans.journeys import dated_redemptions
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize, output_or_scratch
 from perkmart.sources.stored import StoredTable
@@ -14,21 +13,25 @@ from perkmart.sources.stored import StoredTable
 SKETCH_BITS = 14
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_campaign_reach(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Distinct redeemers by campaign, by month, by both and in total.
 
     One HyperLogLog sketch per campaign and month is stored; every level is a union of those.
     """
-    redemptions = dated_redemptions(Staging.read(spark, data_dir).redemptions).where(present("voucher_id"))
-    sketches = redemptions.groupBy("voucher_id", format_month("payment_date").alias("redeem_month")).agg(
-        F.count("*").alias("redemptions"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")
+    redemptions = Staging.read(spark, data_dir).redemptions
+    counted = redemptions.where(present("customer_id", "voucher_id", "payment_date"))
+    month = format_month("payment_date").alias("redeem_month")
+    sketches = counted.groupBy("voucher_id", month).agg(
+        F.count("*").alias("redemptions"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
     )
     table = StoredTable(spark, output_or_scratch(spark, output_dir, "reach"), sketches.schema)
     table.replace(sketches)
 
-    level = F.get(F.lit(["campaign_month", "campaign", "month", "total"]), F.grouping_id().cast("int"))
     levels = table.read().cube("voucher_id", "redeem_month").agg(
-        level.alias("level"),
+        cube_level("campaign_month", "campaign", "month", "total").alias("level"),
         F.sum("redemptions").alias("redemptions"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
     )
@@ -39,17 +42,22 @@ def approx_brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFra
     """For each two brands, the voucher spenders of either and of both, from theta sketches."""
     staging = Staging.read(spark, data_dir)
     brands = staging.branches.where(present("brand")).select("store_code", "brand").distinct()
-    spenders = staging.sales.where(present("transaction_id", "customer_id")).join(brands, "store_code")
-    audiences = materialize(
-        spenders.groupBy("brand").agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience"))
-    )
+    sales = staging.sales.where(present("transaction_id", "customer_id"))
+    audience = F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("audience")
+    audiences = materialize(sales.join(brands, "store_code").groupBy("brand").agg(audience))
+
     # The branch table bounds the brands, and the result has a row for each two of them.
     earlier = Window.orderBy("brand").rowsBetween(Window.unboundedPreceding, -1)
     pairs = audiences.withColumn("earlier", F.collect_list("brand").over(earlier)).select(
-        F.explode("earlier").alias("brand_a"), F.col("brand").alias("brand_b"), F.col("audience").alias("b")
+        F.explode("earlier").alias("brand_a"),
+        F.col("brand").alias("brand_b"),
+        F.col("audience").alias("b"),
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.join(audiences.toDF("brand_a", "a"), "brand_a").select(
-        "brand_a", "brand_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+        "brand_a",
+        "brand_b",
+        either.alias("approx_either"),
+        F.least(both, either).alias("approx_both"),
     )

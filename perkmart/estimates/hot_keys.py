@@ -28,7 +28,9 @@ def frequent_values(rows: DataFrame, key: str, share: float) -> DataFrame:
     summary = rows.where(present(key)).agg(F.count("*").alias("filled_rows"), sketch.alias("top"))
     values = summary.select("filled_rows", F.inline("top"))
     return values.where(F.col("count") >= F.col("filled_rows") * (0.75 * share)).select(
-        F.col("item").cast("string").alias("key_value"), "filled_rows", F.col("count").alias("approx_rows")
+        F.col("item").cast("string").alias("key_value"),
+        "filled_rows",
+        F.col("count").alias("approx_rows"),
     )
 
 

@@ -24,9 +24,13 @@ def approx_sales_quantiles(
 ) -> DataFrame:
     """Quantiles of the net value of each store's voucher transactions, for minimum-spend rules."""
     sales = _store_sales(spark, data_dir).where(present("sales_after_discount"))
-    values = sales.groupBy("store_code", "transaction_id").agg(F.max("sales_after_discount").alias("net"))
+    values = sales.groupBy("store_code", "transaction_id").agg(
+        F.max("sales_after_discount").alias("net")
+    )
     quantiles = F.percentile_approx("net", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
-    stores = values.groupBy("store_code").agg(F.count("*").alias("transactions"), quantiles.alias("nets"))
+    stores = values.groupBy("store_code").agg(
+        F.count("*").alias("transactions"), quantiles.alias("nets")
+    )
     return stores.select("*", F.posexplode("nets").alias("index", "approx_net_sales")).select(
         "store_code",
         F.get(F.lit(list(percentiles)), "index").alias("percentile"),
@@ -47,9 +51,13 @@ def store_audit_sample(
     lottery = Window.partitionBy("store_code").orderBy(
         F.xxhash64(F.lit(seed), "store_code", "transaction_id"), "transaction_id"
     )
-    drawn = population.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_store)
+    draws = population.withColumn("draw", F.row_number().over(lottery))
+    drawn = draws.where(F.col("draw") <= per_store)
     size = F.col("store_transactions")
     sizes = population.groupBy("store_code").agg(F.count("*").alias("store_transactions"))
     return drawn.join(sizes, "store_code").select(
-        "store_code", "transaction_id", size, (size / F.least(size, F.lit(per_store))).alias("sample_weight")
+        "store_code",
+        "transaction_id",
+        size,
+        (size / F.least(size, F.lit(per_store))).alias("sample_weight"),
     )

@@ -17,3 +17,8 @@ def as_column(value: ColumnOrName) -> Column:
 def present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
     return reduce(and_, (as_column(value).isNotNull() for value in values))
+
+
+def cube_level(both: str, first: str, second: str, neither: str) -> Column:
+    """In a cube of two columns, the name for which of them a row is grouped by."""
+    return F.get(F.lit([both, first, second, neither]), F.grouping_id().cast("int"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import safe_divide, sum_or_zero, zero_if_null
 from perkmart.operators.allocation import with_group_total
-from perkmart.operators.joins import lookup
+from perkmart.operators.joins import lookup, matching
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import analysis_staging
-from perkmart.plans.links import with_promo
+from perkmart.plans.links import RECEIPT, with_promo
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize, output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
@@ -19,6 +19,11 @@ from perkmart.sources.stored import StoredTable
 SHARE_KEY = ["transaction_id", "voucher_code"]
 
 
+def weigh_batch(sales: DataFrame, promo_lines: DataFrame) -> DataFrame:
+    """A batch of sales with their ``weight``, totalling the lines of its own receipts only."""
+    return with_promo(sales, matching(promo_lines, sales, RECEIPT))
+
+
 class TransactionShares:
     """One stored row per untrimmed transaction id and code, with its share of the net sales.
 
@@ -50,9 +55,9 @@ class TransactionShares:
             *(F.sum(name).alias(name) for name in ("sale_rows", "weight", "weighted_net"))
         )
         with temporarily_stored(sums) as sums:
-            totalled = with_group_total(sums, ["transaction_id"], "weight", "total", ["voucher_code"])
+            rows = with_group_total(sums, ["transaction_id"], "weight", "total", ["voucher_code"])
             allocated = safe_divide("weighted_net", "total")
-            self.table.add(totalled.withColumn("allocated_net_sales", allocated), batch_id)
+            self.table.add(rows.withColumn("allocated_net_sales", allocated), batch_id)
 
 
 class VoucherEarnings:
@@ -72,39 +77,45 @@ class VoucherEarnings:
             "cart_id bigint, voucher_code string, voucher_status string, net_sales double",
             keys=["cart_id", "voucher_code"],
         )
-        # Repeated rows multiply in the fact. Here a pair is kept once, with its number of copies.
+        # Repeated rows multiply in the fact. Here a pair is kept once with its number of copies,
+        # and a sale weighs as much as all the fact rows that its code would reach.
         carts = staging.redemptions.groupBy("cart_id").agg(F.count("*").alias("payments"))
         issued = lookup(staging.codes.where(present("voucher_code")), carts, "cart_id", "inner")
         self._vouchers = materialize(
             issued.groupBy("cart_id", "voucher_code").agg(F.sum("payments").alias("copies"))
         )
+        self._reach = materialize(
+            self._vouchers.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
+        )
 
     def merge(self, sales: DataFrame, batch_id: int) -> None:
         """Take in staged sales and update every voucher of the transactions that they touch."""
         if self.table.has_batch(batch_id):
             return
-        reach = self._vouchers.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
-        reached = lookup(with_promo(sales, self._promo_lines), reach, "voucher_code", "inner")
-        weighted = reached.select(
-            *SHARE_KEY, "sales_after_discount", (F.col("weight") * F.col("reach")).alias("weight")
+        reached = weigh_batch(sales, self._promo_lines).join(self._reach, "voucher_code")
+        weight = (F.col("weight") * F.col("reach")).alias("weight")
+        weighted = reached.select(*SHARE_KEY, "sales_after_discount", weight)
+        with temporarily_stored(weighted) as batch:
+            self._shares.merge(batch, batch_id)
+            vouchers = lookup(self._vouchers, self._revised_codes(batch), "voucher_code", "inner")
+            revised = {
+                "voucher_status": usage_status("transaction_id"),
+                "net_sales": zero_if_null("earned") * F.col("copies") / F.col("reach"),
+            }
+            self.table.add(vouchers.withColumns(revised), batch_id)
+
+    def _revised_codes(self, batch: DataFrame) -> DataFrame:
+        """What each code in a touched transaction has ``earned``; at first, every code."""
+        if self.table.current() is None:
+            shares, how = self._shares.table.read(), "left"
+        else:
+            touched = self._shares.table.read(keys=batch.select("transaction_id"))
+            shares, how = self._shares.table.read(keys=touched.select("voucher_code")), "inner"
+        earned = shares.groupBy("voucher_code").agg(
+            F.max("transaction_id").alias("transaction_id"),
+            sum_or_zero("allocated_net_sales").alias("earned"),
         )
-        with temporarily_stored(weighted) as weighted:
-            self._shares.merge(weighted, batch_id)
-            if self.table.current() is None:
-                shares, how = self._shares.table.read(), "left"
-            else:
-                touched = self._shares.table.read(keys=weighted.select("transaction_id"))
-                shares, how = self._shares.table.read(keys=touched.select("voucher_code")), "inner"
-            earned = shares.groupBy("voucher_code").agg(
-                F.max("transaction_id").alias("transaction_id"),
-                sum_or_zero("allocated_net_sales").alias("earned"),
-            )
-            vouchers = lookup(self._vouchers, reach.join(earned, "voucher_code", how), "voucher_code", "inner")
-            net_sales = zero_if_null("earned") * F.col("copies") / F.col("reach")
-            self.table.add(
-                vouchers.withColumns({"voucher_status": usage_status("transaction_id"), "net_sales": net_sales}),
-                batch_id,
-            )
+        return self._reach.join(earned, "voucher_code", how)
 
 
 def late_sales_merge(

@@ -37,7 +37,8 @@ class MonthlyRedemptions:
         rows = arrived = redemptions.withColumn("redeem_month", month)
         touched = [row.redeem_month for row in arrived.select("redeem_month").distinct().collect()]
         if current:
-            rows = arrived.unionByName(self._read(current.notes).where(F.col("redeem_month").isin(touched)))
+            kept = self._read(current.notes).where(F.col("redeem_month").isin(touched))
+            rows = arrived.unionByName(kept)
 
         edition = f"b{batch_id}-{uuid.uuid4().hex}"
         # Rebalancing gives each month few files, yet lets a very large month have many writers.
@@ -52,10 +53,12 @@ class MonthlyRedemptions:
         current = self._log.current()
         if current is None:
             raise FileNotFoundError(f"nothing has been stored in {self.root}")
-        return self._read(current.notes).withColumn("redeem_month", F.nullif("redeem_month", F.lit(UNDATED)))
+        return self._read(current.notes).replace(UNDATED, None, "redeem_month")
 
     def _read(self, notes: dict) -> DataFrame:
-        folders = [f"{self.root}/redeem_month={m}/edition={e}" for m, e in notes["editions"].items()]
+        folders = [
+            f"{self.root}/redeem_month={m}/edition={e}" for m, e in notes["editions"].items()
+        ]
         reader = self.spark.read.schema(notes["columns"]).option("basePath", self.root)
         return reader.parquet(*folders).drop("edition")
 

@@ -23,10 +23,11 @@ class CurrentProfiles:
         )
 
     def changes(self, versions: DataFrame) -> DataFrame:
-        """The customers for whom staged ``versions`` hold something newer, as ``old`` and ``new``."""
+        """The customers for whom staged ``versions`` hold a ``new`` profile, with the ``old``."""
         profile = F.struct(*PROFILE_ORDER)
-        offered = latest_per_key(versions.where(present("customer_id")), ["customer_id"], PROFILE_ORDER)
-        stored = self.table.read(keys=offered.select("customer_id"))
+        versions = versions.where(present("customer_id"))
+        offered = latest_per_key(versions, ["customer_id"], PROFILE_ORDER)
+        stored = self.table.read(keys=versions.select("customer_id"))
         pairs = offered.select("customer_id", profile.alias("new")).join(
             stored.select("customer_id", profile.alias("old"), "writes"), "customer_id", "left"
         )

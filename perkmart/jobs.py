@@ -1,4 +1,4 @@
-"""The catalogue of jobs. A job is a function of a session and a data folder that returns a frame."""
+"""The catalogue of jobs: the functions of a session and a data folder that return a frame."""
 
 import importlib
 import inspect

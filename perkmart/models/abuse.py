@@ -12,33 +12,47 @@ from perkmart.sources.scratch import materialize
 SIGNS = ["bought_in_burst", "transferred", "stacked", "spent_again"]
 BURST_DAYS, BURST_CARTS = 7, 8
 STACKED_CODES = 4
+# A sign counts only when it shows on this many of an entity's vouchers.
+MIN_SIGNS = 3
 # Standard errors by which a rate is marked down before it is compared with the usual one.
 CAUTION = 2.0
 
 
-def _flagged_vouchers(staging: Staging) -> DataFrame:
-    """One row per voucher and use, unused and unpaid vouchers included, with its :data:`SIGNS`."""
-    carts = staging.redemptions.where(present("cart_id")).groupBy("cart_id").agg(
-        F.min("customer_id").alias("redeemer_id"), F.unix_date(F.min("payment_date")).alias("day")
+def _bought_codes(staging: Staging) -> DataFrame:
+    """Each paid code with its ``redeemer_id``, and whether it was ``bought_in_burst``."""
+    carts = materialize(
+        staging.redemptions.where(present("cart_id"))
+        .groupBy("cart_id")
+        .agg(
+            F.min("customer_id").alias("redeemer_id"),
+            F.unix_date(F.min("payment_date")).alias("day"),
+        )
     )
-    carts = materialize(carts)
+    day = ["redeemer_id", "day"]
     week = Window.partitionBy("redeemer_id").orderBy("day").rangeBetween(1 - BURST_DAYS, 0)
-    days = carts.where(present("redeemer_id", "day")).groupBy("redeemer_id", "day").count().select(
-        "redeemer_id", "day", (F.sum("count").over(week) >= BURST_CARTS).alias("bought_in_burst")
-    )
+    in_burst = (F.sum("count").over(week) >= BURST_CARTS).alias("bought_in_burst")
+    bursts = carts.where(present(*day)).groupBy(*day).count().select(*day, in_burst)
+
     codes = staging.codes.where(present("voucher_code")).select("cart_id", "voucher_code")
-    bought = lookup(codes, lookup(carts, days, ["redeemer_id", "day"]), "cart_id", "inner").groupBy("voucher_code").agg(
-        F.min("redeemer_id").alias("redeemer_id"), F.bool_or("bought_in_burst").alias("bought_in_burst")
+    paid = lookup(codes, lookup(carts, bursts, day), "cart_id", "inner")
+    return paid.groupBy("voucher_code").agg(
+        F.min("redeemer_id").alias("redeemer_id"),
+        F.bool_or("bought_in_burst").alias("bought_in_burst"),
     )
 
+
+def _flagged_vouchers(staging: Staging) -> DataFrame:
+    """One row per voucher and use, unused and unpaid vouchers included, with its :data:`SIGNS`."""
     uses = materialize(
-        with_trimmed_id(staging.sales).where(present("voucher_code")).groupBy("voucher_code", "transaction_id").agg(
-            F.min("customer_id").alias("spender_id"), F.min("store_code").alias("store_code")
-        )
+        with_trimmed_id(staging.sales)
+        .where(present("voucher_code"))
+        .groupBy("voucher_code", "transaction_id")
+        .agg(F.min("customer_id").alias("spender_id"), F.min("store_code").alias("store_code"))
     )
     stacks = uses.groupBy("transaction_id").agg((F.count("*") >= STACKED_CODES).alias("stacked"))
     spends = uses.groupBy("voucher_code").agg((F.count("*") > 1).alias("spent_again"))
-    vouchers = bought.join(spends, "voucher_code", "full")
+    vouchers = materialize(_bought_codes(staging).join(spends, "voucher_code", "full"))
+
     used = lookup(lookup(uses, stacks, "transaction_id"), vouchers, "voucher_code")
     rows = used.unionByName(vouchers.where(~present("spent_again")), allowMissingColumns=True)
     return rows.withColumn("transferred", F.col("redeemer_id") != F.col("spender_id"))
@@ -79,12 +93,18 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def doublings(sign: str) -> Column:
-        times_usual = F.try_divide(_cautious_rate(F.col(sign), F.col("vouchers")), F.col(f"usual_{sign}"))
-        return F.when((F.col(sign) > 2) & (times_usual > 1), F.log2(times_usual)).otherwise(0.0)
+        rate = _cautious_rate(F.col(sign), F.col("vouchers"))
+        times_usual = F.try_divide(rate, F.col(f"usual_{sign}"))
+        stands_out = (F.col(sign) >= MIN_SIGNS) & (times_usual > 1)
+        return F.when(stands_out, F.log2(times_usual)).otherwise(0.0)
 
     parts = {sign: doublings(sign) for sign in SIGNS}
     score = sum(parts.values())
-    largest = F.greatest(*(F.struct(part.alias("part"), F.lit(s).alias("sign")) for s, part in parts.items()))
+    largest = F.greatest(
+        *(F.struct(part.alias("part"), F.lit(s).alias("sign")) for s, part in parts.items())
+    )
     return entities.join(usual, "entity_kind").select(
-        *entities.columns, score.alias("score"), F.when(score > 0, largest["sign"]).alias("main_sign")
+        *entities.columns,
+        score.alias("score"),
+        F.when(score > 0, largest["sign"]).alias("main_sign"),
     )

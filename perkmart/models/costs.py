@@ -30,11 +30,15 @@ def estimate_costs(training: DataFrame, lines: DataFrame) -> DataFrame:
     band = F.floor(F.log(PRICE) * BANDS_PER_LOG_UNIT).alias("band")
     prices = materialize(
         training.groupBy(PRICE).agg(
-            F.count("*").alias("lines"), F.sum(PRICE).alias("sales"), F.sum("product_cogs").alias("cost")
+            F.count("*").alias("lines"),
+            F.sum(PRICE).alias("sales"),
+            F.sum("product_cogs").alias("cost"),
         )
     )
     overall = F.lit(prices.agg(F.sum("cost") / F.sum("sales")).first()[0] or 0.0)
-    bands = prices.groupBy(band).agg(*(F.sum(name).alias(name) for name in ("lines", "sales", "cost")))
+    bands = prices.groupBy(band).agg(
+        *(F.sum(name).alias(name) for name in ("lines", "sales", "cost"))
+    )
     band_ratios = bands.select("band", _blend(overall).alias("band_ratio"))
     price_ratios = lookup(prices.select("*", band), band_ratios, "band").select(
         PRICE, _blend(F.col("band_ratio")).alias("price_ratio")
@@ -44,7 +48,9 @@ def estimate_costs(training: DataFrame, lines: DataFrame) -> DataFrame:
     return rated.select(*lines.columns, (F.col(PRICE) * ratio).alias("estimated_cogs"))
 
 
-def missing_cogs_estimates(spark: SparkSession, data_dir: str, holdout_ending: str = "0") -> DataFrame:
+def missing_cogs_estimates(
+    spark: SparkSession, data_dir: str, holdout_ending: str = "0"
+) -> DataFrame:
     """Estimate the cost of every sold line that lacks one, and of held-out lines to show the error.
 
     Whole transactions are held out, namely those whose id ends in ``holdout_ending``.

@@ -23,18 +23,19 @@ WEEKDAY_PRIOR = 50
 
 
 def forecast_usage(daily: DataFrame, start: datetime.date, days: int) -> DataFrame:
-    """Forecast ``days`` days from ``start``, from the earlier rows of store, ``day`` and ``uses``."""
+    """Forecast ``days`` days from ``start``, given earlier ``uses`` per store and ``day``."""
     age = F.datediff(F.lit(start), "day")
 
     def uses_where(condition):
         return sum_or_zero(F.when(condition, F.col("uses")))
 
     long_run = age <= LONG_RUN_DAYS
+    by_weekday = [uses_where(long_run & (F.weekday("day") == weekday)) for weekday in range(7)]
     stores = materialize(
         daily.where(age > 0).groupBy("store_code").agg(
             uses_where(age <= RECENT_DAYS).alias("recent"),
             uses_where(long_run).alias("long_run"),
-            F.array([uses_where(long_run & (F.weekday("day") == n)) for n in range(7)]).alias("week"),
+            F.array(by_weekday).alias("week"),
         )
     )
     chain_recent, *chain_week = stores.agg(
@@ -59,13 +60,19 @@ def forecast_usage(daily: DataFrame, start: datetime.date, days: int) -> DataFra
 
 
 def store_usage_forecast(
-    spark: SparkSession, data_dir: str, start: datetime.date = datetime.date(2025, 12, 4), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime.date = datetime.date(2025, 12, 4),
+    days: int = 28,
 ) -> DataFrame:
     """Each store's daily forecast from ``start`` on, beside what it actually took."""
     sales = analysis_staging(spark, data_dir).sales
     counted = sales.where(present("transaction_id", "store_code", "transaction_date"))
-    daily = materialize(counted.groupBy("store_code", "transaction_date").count().toDF("store_code", "day", "uses"))
+    daily = materialize(
+        counted.groupBy("store_code", "transaction_date").count().toDF("store_code", "day", "uses")
+    )
     actuals = daily.where(F.col("day") >= start).withColumnRenamed("day", "forecast_date")
-    return forecast_usage(daily, start, days).join(actuals, ["store_code", "forecast_date"], "left").select(
+    forecasts = forecast_usage(daily, start, days)
+    return forecasts.join(actuals, ["store_code", "forecast_date"], "left").select(
         "store_code", "forecast_date", zero_if_null("uses").alias("actual"), "forecast"
     )

@@ -45,7 +45,8 @@ def _monthly_spending(staging: Staging) -> DataFrame:
 def _panel(staging: Staging, exposures: DataFrame, first: int, last: int) -> DataFrame:
     """One row per customer and month from ``first`` to ``last``, with their change in spending."""
     consents = staging.profile_versions.select(
-        "customer_id", F.when(fold_label("consent") == "yes", month_index("consent_date")).alias("consent_month")
+        "customer_id",
+        F.when(fold_label("consent") == "yes", month_index("consent_date")).alias("consent_month"),
     )
     customers = consents.unionByName(exposures.select("customer_id"), allowMissingColumns=True)
     months = F.sequence(F.lit(first - WINDOW_MONTHS), F.lit(last + WINDOW_MONTHS - 1))
@@ -71,52 +72,61 @@ def _panel(staging: Staging, exposures: DataFrame, first: int, last: int) -> Dat
     return panel.where(F.col("month").between(first, last))
 
 
+def _exposures(staging: Staging) -> DataFrame:
+    """The ``carts`` for which a code was issued, per customer, month and campaign."""
+    month = month_index("payment_date").alias("month")
+    redemptions = dated_redemptions(staging.redemptions)
+    carts = redemptions.select("cart_id", "customer_id", month, "voucher_id").distinct()
+    issued = matching(carts, staging.codes.where(present("voucher_code")), "cart_id")
+    return issued.groupBy(*UNIT, "voucher_id").agg(F.count("*").alias("carts"))
+
+
+def _effects(exposures: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each exposure's ``share`` of its month, and that month's ``effect`` where it has controls."""
+    controls = panel.where(~F.col("treated")).groupBy(*STRATUM).agg(
+        F.avg("change").alias("usual_change"),
+        (F.var_samp("change") / F.count("*")).alias("usual_variance"),
+        F.count("*").alias("controls"),
+    )
+    share = F.col("carts") / F.sum("carts").over(Window.partitionBy(*UNIT))
+    treated = exposures.withColumn("share", share).join(panel.where("treated"), UNIT)
+    compared = lookup(treated, controls.where(F.col("controls") >= MIN_CONTROLS), STRATUM)
+    return compared.withColumn("effect", F.col("change") - F.col("usual_change"))
+
+
 def campaign_incremental_sales(spark: SparkSession, data_dir: str, months: int = 24) -> DataFrame:
     """Per campaign: sales seen after its redemptions, the part it caused, and that part's error.
 
     The last ``months`` months with full windows on both sides are measured. A customer's month is
     divided among the campaigns of the vouchers issued in it. ``matched_share`` tells how much of
-    a campaign found enough comparable customers; the rest is in neither sales figure.
+    a campaign found enough comparable customers; the rest is in none of the sales figures.
     """
     staging = analysis_staging(spark, data_dir)
-    month = month_index("payment_date").alias("month")
-    carts = dated_redemptions(staging.redemptions).select("cart_id", "customer_id", month, "voucher_id")
-    issued = matching(carts.distinct(), staging.codes.where(present("voucher_code")), "cart_id")
-    exposures = materialize(issued.groupBy(*UNIT, "voucher_id").agg(F.count("*").alias("carts")))
-    earliest, latest = exposures.agg(zero_if_null(F.min("month")), zero_if_null(F.max("month"))).first()
+    exposures = materialize(_exposures(staging))
+    earliest, latest = exposures.agg(F.min("month"), F.max("month")).fillna(0).first()
     last = latest - WINDOW_MONTHS + 1
     first = max(earliest + WINDOW_MONTHS, last - months + 1)
-    panel = materialize(_panel(staging, exposures, first, last))
+    effects = _effects(exposures, materialize(_panel(staging, exposures, first, last)))
 
-    controls = panel.where(~F.col("treated")).groupBy(*STRATUM).agg(
-        F.count("*").alias("controls"),
-        F.avg("change").alias("usual_change"),
-        F.var_samp("change").alias("usual_variance"),
-    )
-    shares = exposures.withColumn("share", F.col("carts") / F.sum("carts").over(Window.partitionBy(*UNIT)))
-    treated = lookup(
-        shares.join(panel.where("treated"), UNIT), controls.where(F.col("controls") >= MIN_CONTROLS), STRATUM
-    )
-    share, effect = F.col("share"), F.col("change") - F.col("usual_change")
-    strata = treated.groupBy("voucher_id", *STRATUM).agg(
+    effect = F.col("effect")
+    share = F.when(present(effect), F.col("share"))
+    strata = effects.groupBy("voucher_id", *STRATUM).agg(
         F.sum("carts").alias("carts"),
-        F.sum(share).alias("weight"),
-        F.sum(F.when(present(effect), share)).alias("matched"),
-        F.sum(F.when(present(effect), share * F.col("after"))).alias("observed"),
+        F.sum("share").alias("weight"),
+        F.sum(share).alias("matched"),
+        F.sum(share * F.col("after")).alias("observed"),
         F.sum(share * effect).alias("effect"),
-        F.sum(share**2 * effect**2).alias("squares"),
-        F.sum(share**2 * effect).alias("products"),
-        F.sum(F.when(present(effect), share**2)).alias("square_weights"),
-        (F.sum(share) ** 2 * F.max(F.col("usual_variance") / F.col("controls"))).alias("control_variance"),
+        *(F.sum(share**2 * effect**power).alias(f"moment_{power}") for power in range(3)),
+        (F.sum(share) ** 2 * F.max("usual_variance")).alias("control_variance"),
     )
-    # The spread of the customers' effects around the campaign's mean, plus that of the control means.
+    # The error has two parts: how effects scatter around their mean, and that of the controls.
     mean = F.sum("effect") / F.sum("matched")
-    spread = F.sum("squares") - 2 * mean * F.sum("products") + mean**2 * F.sum("square_weights")
+    scatter = F.sum("moment_2") - 2 * mean * F.sum("moment_1") + mean**2 * F.sum("moment_0")
     return strata.groupBy("voucher_id").agg(
         F.sum("carts").alias("carts"),
         (sum_or_zero("matched") / F.sum("weight")).alias("matched_share"),
         F.sum("observed").alias("observed_sales"),
         (F.sum("observed") - F.sum("effect")).alias("expected_sales"),
         F.sum("effect").alias("incremental_sales"),
-        F.sqrt(F.abs(spread) + F.sum("control_variance")).alias("standard_error"),
+        F.sqrt(F.abs(scatter) + F.sum("control_variance")).alias("standard_error"),
     )

@@ -71,8 +71,9 @@ def voucher_use_propensity(
     """
     staging = analysis_staging(spark, data_dir)
     journeys = cart_journeys(staging.redemptions, staging.codes, staging.sales)
-    used = F.coalesce(F.col("wait").between(0, USE_WITHIN_DAYS), F.lit(False)).alias("used_in_30_days")
-    carts = materialize(journeys.select("cart_id", "voucher_id", "customer_id", "payment_date", used))
+    used = F.coalesce(F.col("wait").between(0, USE_WITHIN_DAYS), F.lit(False))
+    known = ["cart_id", "voucher_id", "customer_id", "payment_date"]
+    carts = materialize(journeys.select(*known, used.alias("used_in_30_days")))
 
     settled = F.date_add("payment_date", USE_WITHIN_DAYS) < first_day
     model = UsePropensity.fit(carts.where(settled), "used_in_30_days")

@@ -20,36 +20,35 @@ LIFT_PRIOR = 5.0
 TASTE_WEIGHT = 2.0
 
 
-def _fit(histories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every product's popularity and place, and its best companions with the score they gain."""
-    counts = materialize(cooccurrences(histories))
-    both_ways = counts.union(
-        counts.where(F.col("item_a") != F.col("item_b")).select("item_b", "item_a", "holders")
-    ).toDF("held", "voucher_id", "holders")
+def _products(pairs: DataFrame) -> DataFrame:
+    """Each product's ``popularity`` and ``place``, and its part in all pairs of two products."""
     is_own = F.col("held") == F.col("voucher_id")
-    # One row per product, so the catalogue bounds these windows.
-    products = materialize(
-        both_ways.groupBy("voucher_id")
-        .agg(
-            F.sum(F.when(is_own, F.col("holders"))).alias("popularity"),
-            F.sum(F.when(~is_own, F.col("holders"))).alias("pairings"),
-        )
-        .select(
-            "*",
-            F.row_number().over(Window.orderBy(F.desc("popularity"), "voucher_id")).alias("place"),
-            (F.col("pairings") / F.sum("pairings").over(Window.partitionBy())).alias("pair_share"),
-        )
+    products = pairs.groupBy("voucher_id").agg(
+        F.sum(F.when(is_own, F.col("holders"))).alias("popularity"),
+        F.sum(F.when(~is_own, F.col("holders"))).alias("pairings"),
     )
-    pairs = both_ways.where(~is_own).join(products.drop("pairings"), "voucher_id").join(
-        products.select(F.col("voucher_id").alias("held"), "pairings"), "held"
+    # One row per product, so the catalogue bounds these windows.
+    return products.select(
+        "*",
+        F.row_number().over(Window.orderBy(F.desc("popularity"), "voucher_id")).alias("place"),
+        (F.col("pairings") / F.sum("pairings").over(Window.partitionBy())).alias("pair_share"),
     )
-    lift = (F.col("holders") + LIFT_PRIOR) / (F.col("pairings") * F.col("pair_share") + LIFT_PRIOR)
+
+
+def _companions(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """For each ``held`` product its best companions, with the score that they ``gain`` from it."""
+    expected = F.col("pairings") * F.col("pair_share")
     best_first = Window.partitionBy("held").orderBy(F.desc("lift"), "voucher_id")
-    companions = pairs.withColumn("lift", lift).withColumn("rank", F.row_number().over(best_first)).where(
-        (F.col("rank") <= COMPANIONS) & (F.col("lift") > 1)
+    companions = (
+        pairs.where(F.col("held") != F.col("voucher_id"))
+        .join(products.drop("pairings"), "voucher_id")
+        .join(products.select(F.col("voucher_id").alias("held"), "pairings"), "held")
+        .withColumn("lift", (F.col("holders") + LIFT_PRIOR) / (expected + LIFT_PRIOR))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where((F.col("rank") <= COMPANIONS) & (F.col("lift") > 1))
     )
     gain = TASTE_WEIGHT * F.col("popularity") * (F.col("lift") - 1)
-    return products, companions.select("held", "voucher_id", "popularity", gain.alias("gain"))
+    return companions.select("held", "voucher_id", "popularity", gain.alias("gain"))
 
 
 def recommend(redemptions: DataFrame, offers: int) -> DataFrame:
@@ -60,15 +59,22 @@ def recommend(redemptions: DataFrame, offers: int) -> DataFrame:
     and no customer is scored against the whole catalogue.
     """
     histories = materialize(item_sets(redemptions, "customer_id", "voucher_id"))
-    products, companions = _fit(histories)
-    size = F.array_size("items")
+    counts = materialize(cooccurrences(histories)).toDF("held", "voucher_id", "holders")
+    mirrored = counts.where("held != voucher_id").select("voucher_id", "held", "holders")
+    pairs = counts.union(mirrored)
+    products = materialize(_products(pairs))
 
+    size = F.array_size("items")
     held = histories.select("customer_id", size.alias("size"), F.explode("items").alias("held"))
-    by_taste = held.join(companions, "held").select(
+    by_taste = held.join(_companions(pairs, products), "held").select(
         "customer_id", "voucher_id", "popularity", (F.col("gain") / F.sqrt("size")).alias("gain")
     )
-    places = histories.select("customer_id", F.explode(F.sequence(F.lit(1), size + offers)).alias("place"))
-    by_popularity = places.join(products, "place").select("customer_id", "voucher_id", "popularity", F.lit(0.0))
+    place = F.explode(F.sequence(F.lit(1), size + offers)).alias("place")
+    by_popularity = (
+        histories.select("customer_id", place)
+        .join(products, "place")
+        .select("customer_id", "voucher_id", "popularity", F.lit(0.0))
+    )
     already_held = held.select("customer_id", "held", F.lit(None), F.lit(None))
 
     # A customer's rows are bounded by the catalogue, so one shuffle serves both of the next steps.

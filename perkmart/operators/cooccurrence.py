@@ -1,5 +1,7 @@
 """How often two items share a holder, without listing the pairs of each holder."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,8 @@ def cooccurrences(sets: DataFrame, max_cells: int = _MAX_CELLS) -> DataFrame:
     subtotal per pair of items, so the shuffle does not grow with the number of holders' pairs.
     """
 
+    # A nested function is shipped by value, so executors need not have this package installed.
     def block_products(batches):
-        import numpy as np
-        import pyarrow as pa
-
         for batch in batches:
             lists = batch.column("items")
             distinct = max(1, len(lists.flatten().unique()))
@@ -32,10 +32,11 @@ def cooccurrences(sets: DataFrame, max_cells: int = _MAX_CELLS) -> DataFrame:
             for start in range(0, len(lists), step):
                 block = lists.slice(start, step)
                 items, columns = np.unique(block.flatten().to_numpy(), return_inverse=True)
+                holders = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
                 holds = np.zeros((len(block), len(items)), np.float32)
-                holds[np.repeat(np.arange(len(block)), block.value_lengths().to_numpy()), columns] = 1
+                holds[holders, columns] = 1
                 for first in range(0, len(items), step):
-                    counts = np.triu(holds[:, first:first + step].T @ holds[:, first:])
+                    counts = np.triu(holds[:, first : first + step].T @ holds[:, first:])
                     a, b = counts.nonzero()
                     subtotals = [items[first + a], items[first + b], counts[a, b].astype(np.int64)]
                     yield pa.record_batch(subtotals, ["item_a", "item_b", "holders"])

@@ -20,7 +20,11 @@ def with_nearest_days(
     marks = rows.select(key, day, F.lit(False).alias("_is_event")).union(
         events.select(key, day, F.lit(True))
     )
-    days = marks.where(present(key, day)).groupBy(key, day).agg(F.bool_or("_is_event").alias("_is_event"))
+    days = (
+        marks.where(present(key, day))
+        .groupBy(key, day)
+        .agg(F.bool_or("_is_event").alias("_is_event"))
+    )
     event_day = F.when(F.col("_is_event"), F.col(day))
     timeline = Window.partitionBy(key)
     # Running backwards keeps the frame growing; a frame that shrinks is recomputed for each row.
@@ -50,32 +54,17 @@ def collapse_runs(rows: DataFrame, key: str, position: str, state: Sequence[str]
     ``length``, and ``next``, the first position of the run that follows it. Runs are found
     within task-sized ranges, and only those touching a range's edge meet again to be stitched.
     """
-    ranged = with_ranges(rows.select(key, position, F.struct(*state).alias("_state")), [key, position])
-    in_range = Window.partitionBy(key, "_range").orderBy(position)
-    marked = ranged.withColumns(
-        {
-            "_starts": ~F.col("_state").eqNullSafe(F.lag("_state").over(in_range)),
-            "_index": F.row_number().over(in_range),
-            "_size": F.count("*").over(Window.partitionBy(key, "_range")),
-        }
-    )
-    pieces = marked.where("_starts").select(
-        key,
-        "_range",
-        "_state",
-        (F.col("_index") == 1).alias("_opens_range"),
-        F.col(position).alias("first"),
-        F.lead(position).over(in_range).alias("next"),
-        (F.coalesce(F.lead("_index").over(in_range), F.col("_size") + 1) - F.col("_index")).alias("length"),
-    )
+    states = rows.select(key, position, F.struct(*state).alias("_state"))
+    pieces = _runs_within_ranges(with_ranges(states, [key, position]), key, position)
 
     # All edge pieces of a key share lane -1. Inner pieces are final and stay in their range's lane.
     at_edge = F.col("_opens_range") | ~present("next")
     in_lane = Window.partitionBy(key, "_lane").orderBy("first")
     continues = F.col("_opens_range") & F.col("_state").eqNullSafe(F.lag("_state").over(in_lane))
+    following = F.coalesce("next", F.lead("first").over(in_lane))
     stitched = (
         pieces.withColumn("_lane", F.when(at_edge, -1).otherwise(F.col("_range")))
-        .withColumns({"_starts": ~continues, "next": F.coalesce("next", F.lead("first").over(in_lane))})
+        .withColumns({"_starts": ~continues, "next": following})
         .withColumn("_run", F.count_if("_starts").over(in_lane))
     )
     runs = stitched.groupBy(key, "_lane", "_run", "_state").agg(
@@ -84,3 +73,24 @@ def collapse_runs(rows: DataFrame, key: str, position: str, state: Sequence[str]
         F.sum("length").alias("length"),
     )
     return runs.select(key, "first", "next", "length", "_state.*")
+
+
+def _runs_within_ranges(ranged: DataFrame, key: str, position: str) -> DataFrame:
+    in_range = Window.partitionBy(key, "_range").orderBy(position)
+    marked = ranged.withColumns(
+        {
+            "_starts": ~F.col("_state").eqNullSafe(F.lag("_state").over(in_range)),
+            "_index": F.row_number().over(in_range),
+            "_size": F.count("*").over(Window.partitionBy(key, "_range")),
+        }
+    )
+    next_index = F.coalesce(F.lead("_index").over(in_range), F.col("_size") + 1)
+    return marked.where("_starts").select(
+        key,
+        "_range",
+        "_state",
+        (F.col("_index") == 1).alias("_opens_range"),
+        F.col(position).alias("first"),
+        F.lead(position).over(in_range).alias("next"),
+        (next_index - F.col("_index")).alias("length"),
+    )

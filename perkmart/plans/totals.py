@@ -24,9 +24,16 @@ def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest profile, taken whole from one version, and their version count."""
     versions = Staging.read(spark, data_dir).profile_versions
-    latest = latest_per_key(versions, ["customer_id"], PROFILE_ORDER, F.count("*").alias("versions"))
+    latest = latest_per_key(
+        versions, ["customer_id"], PROFILE_ORDER, F.count("*").alias("versions")
+    )
     return latest.select(
-        "customer_id", "customer_history_id", "account_status", "consent", "consent_date", "versions"
+        "customer_id",
+        "customer_history_id",
+        "account_status",
+        "consent",
+        "consent_date",
+        "versions",
     )
 
 

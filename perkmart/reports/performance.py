@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkmart.functions.columns import present
+from perkmart.functions.columns import cube_level, present
 from perkmart.functions.dates import format_month, month_index
 from perkmart.functions.money import safe_divide, sum_or_zero
 from perkmart.plans.fact import allocated_rows
@@ -47,7 +47,8 @@ def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("spender_id").alias("spenders"),
         sum_or_zero("net_sales").alias("net_sales"),
     )
-    month_before = Window.partitionBy("store_code").orderBy(month_index("month")).rangeBetween(-1, -1)
+    by_month = Window.partitionBy("store_code").orderBy(month_index("month"))
+    previous = F.sum("net_sales").over(by_month.rangeBetween(-1, -1))
     return totals.select(
         "store_code",
         format_month("month").alias("used_month"),
@@ -55,7 +56,7 @@ def store_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         "transactions",
         "spenders",
         "net_sales",
-        F.when(present("month"), F.sum("net_sales").over(month_before)).alias("previous_net_sales"),
+        F.when(present("month"), previous).alias("previous_net_sales"),
     )
 
 
@@ -63,7 +64,7 @@ def brand_store_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used vouchers, net sales and cost by brand and store type, with subtotals and a total."""
     used = _fact_rows(spark, data_dir).where(present("transaction_id"))
     rows = with_trimmed_id(allocated_rows(used, ["brand", "store_type"], NET | COGS))
-    level = F.get(F.lit(["brand_type", "brand", "type", "total"]), F.grouping_id().cast("int"))
+    level = cube_level("brand_type", "brand", "type", "total")
     measures = {
         "vouchers": F.count("*"),
         "transactions": F.count_distinct("transaction_id"),
@@ -111,8 +112,10 @@ def customer_voucher_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stores_per_campaign(spark: SparkSession, data_dir: str, stores: int = 5) -> DataFrame:
     """The stores in which most distinct codes of each campaign were spent."""
-    spent = spent_vouchers(analysis_staging(spark, data_dir), "voucher_id").dropna(subset="store_code")
-    counts = spent.groupBy("voucher_id", "store_code").agg(F.count_distinct("voucher_code").alias("vouchers"))
+    spent = spent_vouchers(analysis_staging(spark, data_dir), "voucher_id")
+    counts = spent.where(present("store_code")).groupBy("voucher_id", "store_code").agg(
+        F.count_distinct("voucher_code").alias("vouchers")
+    )
     campaign = Window.partitionBy("voucher_id")
     ranked = counts.select(
         "voucher_id",

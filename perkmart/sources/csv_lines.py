@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from perkmart.functions import cells
 
-_INFERRED_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
+_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
 class UnusableFile(Exception):
@@ -82,12 +82,8 @@ class CsvFile:
         kind = cells.inferred_type("max(cells) over ()", "filled", "integers", "numbers")
         kinds = dict(counts.selectExpr("position", kind).collect())
         never_reached = "double" if kinds else "string"
-        return StructType(
-            [
-                StructField(name, _INFERRED_TYPES[kinds.get(columns.index(name) + 1, never_reached)])
-                for name in dict.fromkeys(columns)
-            ]
-        )
+        found = {name: kinds.get(columns.index(name) + 1, never_reached) for name in columns}
+        return StructType([StructField(name, _TYPES[kind]) for name, kind in found.items()])
 
     def _split(self) -> DataFrame:
         return split_lines(self.lines.where("line != ''"), str(len(self.columns)))

@@ -114,7 +114,9 @@ class Inbox:
         """
         spark = self.lines.sparkSession
         # One entry per listed file and day, and one more for each day with unlisted files.
-        listed = F.when(F.col("file_name").isin(*manifest), F.struct("file_name", "file_id", "columns"))
+        listed = F.when(
+            F.col("file_name").isin(*manifest), F.struct("file_name", "file_id", "columns")
+        )
         entries = self.files.select("drop_date", listed.alias("file")).distinct().collect()
         entries.sort(key=lambda entry: entry.drop_date)
 

@@ -56,7 +56,9 @@ def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few Python rows, such as a run summary, built without Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -92,7 +92,8 @@ class StoredTable(VersionedFolder):
         self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = ()
     ):
         super().__init__(spark, root)
-        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.keys = list(keys)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

@@ -18,7 +18,9 @@ BATCH_BYTES_SETTING = "spark.perkmart.streamBatchBytes"
 DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: str, schema: StructType | str) -> DataFrame:
+def read_feed(
+    spark: SparkSession, data_dir: str, table: str, schema: StructType | str
+) -> DataFrame:
     """The Parquet files of a table as a stream, whenever they were written."""
     path = export_path(data_dir, table)
     if not files.is_folder(spark, path):

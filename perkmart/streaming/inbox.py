@@ -39,7 +39,9 @@ def stream_inbox_load(
         texts = F.expr(unquote_all("cells"))
         records.add(lines.where(kinds["records"]).withColumn("cells", texts), batch_id)
         quarantine.add(lines.where(kinds["broken_lines"]), batch_id)
-        arrived = lines.select("file_id", *(is_it.cast("int") for is_it in kinds.values()), "line_id")
+        arrived = lines.select(
+            "file_id", *(is_it.cast("int") for is_it in kinds.values()), "line_id"
+        )
         totals = tallies.read().union(arrived).groupBy("file_id").agg(
             *(F.sum(kind).alias(kind) for kind in kinds),
             F.max("last_line_id").alias("last_line_id"),
@@ -48,7 +50,8 @@ def stream_inbox_load(
 
     files = Inbox.read(spark, data_dir).files
     lines = read_feed(spark, data_dir, "inbox_lines", INBOX_LINES_SCHEMA)
-    for_each_batch(lines.join(files.select("file_id", "expected_cells"), "file_id"), output_dir, store)
+    of_known_files = lines.join(files.select("file_id", "expected_cells"), "file_id")
+    for_each_batch(of_known_files, output_dir, store)
 
     tallied = files.join(tallies.read(), "file_id", "left").fillna(0, list(kinds))
     loadable = (F.col("has_all_columns") & (F.col("broken_lines") == 0)).alias("loadable")

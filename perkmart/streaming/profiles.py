@@ -39,7 +39,8 @@ def stream_consent_counts(
         with temporarily_stored(profiles.changes(versions)) as changes:
             joined = changes.select(_counted_as(F.col("new"), 1))
             left = changes.where(present("old")).select(_counted_as(F.col("old"), -1))
-            totals = counts.read().union(joined).union(left).groupBy("account_status", "consent").agg(
+            movements = counts.read().union(joined).union(left)
+            totals = movements.groupBy("account_status", "consent").agg(
                 F.sum("customers").alias("customers"),
                 F.sum("with_consent_date").alias("with_consent_date"),
             )

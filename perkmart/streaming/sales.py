@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
 from perkmart.functions.text import trim_key
-from perkmart.incremental.earnings import TransactionShares
+from perkmart.incremental.earnings import TransactionShares, weigh_batch
 from perkmart.operators.joins import lookup
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import with_trimmed_id
-from perkmart.plans.links import with_promo
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
@@ -22,7 +21,8 @@ def stream_sales_deduplication(
 ) -> DataFrame:
     """Append each distinct sale to a stored table once, however far apart its copies arrive."""
     output_dir = output_or_scratch(spark, output_dir, "distinct-sales")
-    sales = staged_feeds(spark, data_dir).sales.withColumn("transaction_id", trim_key("transaction_id"))
+    feed = staged_feeds(spark, data_dir).sales
+    sales = feed.withColumn("transaction_id", trim_key("transaction_id"))
     # The file sink logs the files of each finished batch, and readers follow that log.
     drain(sales.dropDuplicates().writeStream.option("path", f"{output_dir}/table"), output_dir)
     return spark.read.schema(sales.schema).parquet(f"{output_dir}/table")
@@ -32,8 +32,9 @@ def stream_brand_daily_discounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep daily totals of vouchers spent and discount given per brand."""
+    branches = Staging.read(spark, data_dir).branches
     # One brand per store, so that a repeated branch cannot multiply sales.
-    brands = Staging.read(spark, data_dir).branches.groupBy("store_code").agg(F.min("brand").alias("brand"))
+    brands = branches.groupBy("store_code").agg(F.min("brand").alias("brand"))
     sales = staged_feeds(spark, data_dir).sales.where(present("transaction_id", "transaction_date"))
     branded = sales.join(brands, "store_code", "left")
     totals = branded.groupBy(F.col("transaction_date").alias("used_date"), "brand").agg(
@@ -54,7 +55,7 @@ def stream_transaction_allocation(
 
     def merge(sales: DataFrame, batch_id: int) -> None:
         promo_lines = Staging.read(sales.sparkSession, data_dir).promo_lines
-        shares.merge(with_promo(sales, promo_lines), batch_id)
+        shares.merge(weigh_batch(sales, promo_lines), batch_id)
 
     sales = staged_feeds(spark, data_dir).sales.where(present("transaction_id"))
     for_each_batch(sales.drop("customer_id", "transaction_date", "qty"), output_dir, merge)
@@ -72,7 +73,9 @@ def stream_code_usage_matching(
     output_dir = output_or_scratch(spark, output_dir, "code-usage")
     feeds = staged_feeds(spark, data_dir)
     issued = feeds.codes.where(present("cart_id")).select("voucher_code", "cart_id")
-    spent = with_trimmed_id(feeds.sales).select("voucher_code", "transaction_id", "transaction_date")
+    spent = with_trimmed_id(feeds.sales).select(
+        "voucher_code", "transaction_id", "transaction_date"
+    )
     events = issued.unionByName(spent, allowMissingColumns=True).where(present("voucher_code"))
 
     ledger = StoredTable(spark, f"{output_dir}/ledger", events.schema)

@@ -10,8 +10,9 @@ from tests.support import write_tables
 BIG = 2**62
 PADDINGS = [" {}", "{} ", "{}\t", "\N{NO-BREAK SPACE}{}", "\N{IDEOGRAPHIC SPACE}{}\n"]
 NOT_DATES = [
-    None, "", "1900-01-00", "2025-02-30", "2025/03/09", "2025-03", "2025", "0000-01-01", "13/1/2025",
-    "1/1/0000", " 2025-01-05", "2025-01-05\n", "2025-01-05 10:00:00", "２０２５-01-05", "pending",
+    None, "", "1900-01-00", "2025-02-30", "2025/03/09", "2025-03", "2025", "0000-01-01",
+    "13/1/2025", "1/1/0000", " 2025-01-05", "2025-01-05\n", "2025-01-05 10:00:00",
+    "２０２５-01-05", "pending",
 ]
 NAMES = [
     "Plain", "East, wing", 'The "Two"', "back\\slash\\", "two\nlines", "old\r\nlines", " padded ",
@@ -66,12 +67,26 @@ def messy_raw_tables(seed: int = 1) -> dict[str, list[dict]]:
         product = rarely(pick(12), None, 99)
         cart_id = rarely(cart, None, pick(400), BIG)
         points = rarely(100 * pick(1, 9), None, -900)
-        add("voucher_redemption", make.date(paid), cart_id, card, customer, product, points, make.date(written))
+        add(
+            "voucher_redemption",
+            make.date(paid),
+            cart_id,
+            card,
+            customer,
+            product,
+            points,
+            make.date(written),
+        )
 
         code, used = f"Code{cart}", paid + datetime.timedelta(pick(-3, 100))
         if pick(20):
             issued = rarely(code, None, f"Code{pick(400)}", "")
-            add("voucher_codes", rarely(cart, None, pick(450)), issued, rarely(make.date(used), None, chance=0.3))
+            add(
+                "voucher_codes",
+                rarely(cart, None, pick(450)),
+                issued,
+                rarely(make.date(used), None, chance=0.3),
+            )
         for _ in range(rarely(1, 0, 0, 0, 2, chance=0.4)):
             number = rarely(pick(170), 1, 2, chance=0.1)
             add(
@@ -87,26 +102,48 @@ def messy_raw_tables(seed: int = 1) -> dict[str, list[dict]]:
                 make.money(40),
             )
     for _ in range(250):
-        add("promocode_discount", make.padded(f"S{pick(10)}"), rarely(pick(60), None), make.money(20))
+        add(
+            "promocode_discount",
+            make.padded(f"S{pick(10)}"),
+            rarely(pick(60), None),
+            make.money(20),
+        )
     for _ in range(600):
         basket = rarely(f"T{pick(10, 230)}", "STANDING", " ", chance=0.12)
         add("bucket_sales", make.padded(basket), make.money(900), make.money(400))
     for _ in range(350):
-        status = rarely(make.padded("Active"), "Closed", "ACTIVE", "İdle", "\U0001f600", "\N{FULLWIDTH TILDE}")
+        status = rarely(
+            make.padded("Active"), "Closed", "ACTIVE", "İdle", "\U0001f600", "\N{FULLWIDTH TILDE}"
+        )
         consent = rarely(make.padded("Yes"), "No", "YES", chance=0.3)
         given = make.date(rarely(datetime.date(2025, 3, 1), make.day(), chance=0.4))
-        add("customer_history", rarely(pick(-5, 150), None, BIG), make.customer(), status, consent, given)
+        add(
+            "customer_history",
+            rarely(pick(-5, 150), None, BIG),
+            make.customer(),
+            status,
+            consent,
+            given,
+        )
     for product, name in enumerate(NAMES):
         add("voucher_history", rarely(product, None, 3), f"product {product}", name)
         brand = rarely(f"Brand{product % 3}", None, "BRAND0", chance=0.3)
-        add("store_branch", f"S{product % 10}", brand, name, rarely("Mall", "Kiosk", None, chance=0.5))
+        add(
+            "store_branch",
+            f"S{product % 10}",
+            brand,
+            name,
+            rarely("Mall", "Kiosk", None, chance=0.5),
+        )
     return {table: make.with_repeats(rows) for table, rows in tables.items()}
 
 
 def csv_line(values) -> str:
     """Values as one well-formed CSV line."""
     texts = ["" if value is None else str(value) for value in values]
-    return ",".join('"' + t.replace('"', '""') + '"' if set(t) & set(',"\r\n') else t for t in texts)
+    return ",".join(
+        '"' + t.replace('"', '""') + '"' if set(t) & set(',"\r\n') else t for t in texts
+    )
 
 
 def messy_inbox() -> dict[str, list[dict]]:
@@ -116,7 +153,12 @@ def messy_inbox() -> dict[str, list[dict]]:
     def deliver(day: int, name: str, header: str, *texts: str) -> None:
         file_id = len(files)
         files.append(
-            {"file_id": file_id, "drop_date": datetime.date(2025, 5, day), "file_name": name, "header": header}
+            {
+                "file_id": file_id,
+                "drop_date": datetime.date(2025, 5, day),
+                "file_name": name,
+                "header": header,
+            }
         )
         for text in texts:
             lines.append({"line_id": 2 * len(lines), "file_id": file_id, "line": text})
@@ -124,27 +166,81 @@ def messy_inbox() -> dict[str, list[dict]]:
     header = {name: csv_line(RAW_SCHEMAS[table].names) for name, table in MANIFEST.items()}
     carts = [f"2025-04-{n:02},{n},90{n},{n % 3},7,100,2025-04-{n:02}" for n in range(1, 7)]
     codes = [f"{n},C{n}," for n in range(1, 9)]
-    sales = ["T1,1,4/9/2025,S1,5,90.5,2,C1,10", '"T1",NA,2025-04-09,S1, 5 ,9.05e1,3 pcs,"C2",+30', "T2,2,,S2,6,.5,1,C3"]
+    sales = [
+        "T1,1,4/9/2025,S1,5,90.5,2,C1,10",
+        '"T1",NA,2025-04-09,S1, 5 ,9.05e1,3 pcs,"C2",+30',
+        "T2,2,,S2,6,.5,1,C3",
+    ]
 
     deliver(1, "voucher_redemption.csv", header["voucher_redemption.csv"], *carts, "")
     deliver(1, "voucher_code.csv", header["voucher_code.csv"], *codes)
     deliver(1, "voucher_sales.csv", header["voucher_sales.csv"], *sales)
-    deliver(1, "bucket_sales.csv", header["bucket_sales.csv"], "T1 ,100,-0", "T1 ,20.50,N/A", "T2,1e999,3.")
-    deliver(1, "branch.csv", header["branch.csv"], 'S1,a"b,"East, ""Two"" \\",Mall', 'S2," padded ",None,""')
-    deliver(1, "customer.csv", header["customer.csv"], "1,1,Active,Yes,2025-01-01", "1,1,Active,Yes,2025-01-01")
-    deliver(1, "notes.csv", "id,rate,huge,blank,word,id,never", "1,1,9223372036854775808,,a,x", " 2 ,NA,1,null,7,y")
-
-    reordered = "\N{BYTE ORDER MARK}" + csv_line(["extra", *reversed(RAW_SCHEMAS["voucher_redemption"].names), "cart_id"])
+    deliver(
+        1,
+        "bucket_sales.csv",
+        header["bucket_sales.csv"],
+        "T1 ,100,-0",
+        "T1 ,20.50,N/A",
+        "T2,1e999,3.",
+    )
+    deliver(
+        1,
+        "branch.csv",
+        header["branch.csv"],
+        'S1,a"b,"East, ""Two"" \\",Mall',
+        'S2," padded ",None,""',
+    )
+    deliver(
+        1,
+        "customer.csv",
+        header["customer.csv"],
+        "1,1,Active,Yes,2025-01-01",
+        "1,1,Active,Yes,2025-01-01",
+    )
+    deliver(
+        1,
+        "notes.csv",
+        "id,rate,huge,blank,word,id,never",
+        "1,1,9223372036854775808,,a,x",
+        " 2 ,NA,1,null,7,y",
+    )
+
+    reordered = "\N{BYTE ORDER MARK}" + csv_line(
+        ["extra", *reversed(RAW_SCHEMAS["voucher_redemption"].names), "cart_id"]
+    )
     later_carts = [",".join(["x", *reversed(cart.split(",")), "0"]) for cart in carts[1:]]
-    deliver(2, "voucher_redemption.csv", reordered, *later_carts, "x,,500,7,1,901,2", "x,,,,,,4.0", " ")
-    deliver(2, "voucher_code.csv", header["voucher_code.csv"], *codes, '"9,C9', '"9"x,C9', "9,C9,,", "9,C9,,")
+    deliver(
+        2, "voucher_redemption.csv", reordered, *later_carts, "x,,500,7,1,901,2", "x,,,,,,4.0", " "
+    )
+    deliver(
+        2,
+        "voucher_code.csv",
+        header["voucher_code.csv"],
+        *codes,
+        '"9,C9',
+        '"9"x,C9',
+        "9,C9,,",
+        "9,C9,,",
+    )
     deliver(2, "voucher_sales.csv", "voucher_code,qty,transaction_id", "C1,2,T1", '"C2,1')
-    deliver(2, "bucket_sales.csv", '"product_cogs","sales_before_discount",transaction_id', "0,1e2,T1 ", ",20.5,T1 ")
+    deliver(
+        2,
+        "bucket_sales.csv",
+        '"product_cogs","sales_before_discount",transaction_id',
+        "0,1e2,T1 ",
+        ",20.5,T1 ",
+    )
     deliver(2, "branch.csv", '"store_code,brand', "S1,b", "")
     deliver(2, "customer.csv", header["customer.csv"])
     deliver(2, "Branch.csv", header["branch.csv"], "S9,b,c,d")
 
-    deliver(3, "voucher_redemption.csv", header["voucher_redemption.csv"], *carts[:4], "2025-04-08,8,908,,7,50")
+    deliver(
+        3,
+        "voucher_redemption.csv",
+        header["voucher_redemption.csv"],
+        *carts[:4],
+        "2025-04-08,8,908,,7,50",
+    )
     deliver(3, "customer.csv", header["customer.csv"], "1,1,Active,Yes,2025-01-01")
     deliver(4, "empty.csv", "")
     return {"inbox_files": files, "inbox_lines": lines[::-1]}

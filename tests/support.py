@@ -18,7 +18,12 @@ from perkmart.sources import files
 
 SCHEMAS = {name: to_arrow_schema(schema) for name, schema in RAW_SCHEMAS.items()} | {
     "inbox_files": pa.schema(
-        {"file_id": pa.int64(), "drop_date": pa.date32(), "file_name": pa.string(), "header": pa.string()}
+        {
+            "file_id": pa.int64(),
+            "drop_date": pa.date32(),
+            "file_name": pa.string(),
+            "header": pa.string(),
+        }
     ),
     "inbox_lines": pa.schema({"line_id": pa.int64(), "file_id": pa.int64(), "line": pa.string()}),
 }
@@ -153,5 +158,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SQL_TYPES.get(str(kind), str(kind)) for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types)), (frame.dtypes, result.columns, types)
+        assert frame.dtypes == list(zip(result.columns, types)), (
+            frame.dtypes, result.columns, types
+        )
         assert_same_rows(frame, result.fetchall())

@@ -29,7 +29,11 @@ def outcomes(request, spark, messy, empty, test_data):
     "job, tables",
     [(job, "messy") for job in DEFINED]
     + [(job, "sample") for job in CORE]
-    + [(job, "empty") for job, function in JOBS.items() if not function.__module__.endswith("steps")],
+    + [
+        (job, "empty")
+        for job, function in JOBS.items()
+        if not function.__module__.endswith("steps")
+    ],
 )
 def test_job_matches_its_definition(outcomes, job, tables):
     outcomes[job, tables].result()

@@ -22,7 +22,9 @@ def tables():
     for n in range(150_000):
         customer = chance.choices([1000, 1001, 1002, chance.randrange(10**5)], [300, 11, 4, 685])[0]
         day = f"2025-{n % 3 + 1}-1"
-        tables["voucher_redemption"].append({"customer_id": customer, "voucher_id": n % 2, "payment_date": day})
+        tables["voucher_redemption"].append(
+            {"customer_id": customer, "voucher_id": n % 2, "payment_date": day}
+        )
         tables["voucher_sales"].append(
             {
                 "transaction_id": f"X{n}",
@@ -63,12 +65,16 @@ def test_overlap_is_within_five_percent_of_the_joint_audience(spark, data_dir):
     audiences = dict(
         exact(
             data_dir,
-            """SELECT brand, list(DISTINCT customer_id) FROM voucher_sales JOIN store_branch USING (store_code)
-               WHERE brand IS NOT NULL AND customer_id IS NOT NULL AND transaction_id IS NOT NULL GROUP BY brand""",
+            """SELECT brand, list(DISTINCT customer_id)
+               FROM voucher_sales JOIN store_branch USING (store_code)
+               WHERE brand IS NOT NULL AND customer_id IS NOT NULL AND transaction_id IS NOT NULL
+               GROUP BY brand""",
         )
     )
     rows = rows_of(approx_brand_audience_overlap(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == sorted((a, b) for a in audiences for b in audiences if a < b)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (a, b) for a in audiences for b in audiences if a < b
+    )
     for brand_a, brand_b, either, both in rows:
         a, b = set(audiences[brand_a]), set(audiences[brand_b])
         allowed = 0.05 * len(a | b) + 2
@@ -82,7 +88,9 @@ def test_hot_keys_are_all_found_and_cold_ones_left_out(spark, data_dir, tables):
         counts = Counter(str(row[key]) for row in tables[table] if row.get(key) is not None)
         filled = counts.total()
         reported = {value: rest for name, value, *rest in rows if name == f"{table}.{key}"}
-        assert {value for value, count in counts.items() if count >= 0.01 * filled} <= reported.keys()
+        assert {
+            value for value, count in counts.items() if count >= 0.01 * filled
+        } <= reported.keys()
         for value, (filled_rows, approx_rows) in reported.items():
             assert filled_rows == filled and counts[value] >= 0.005 * filled
             assert abs(approx_rows - counts[value]) <= 0.005 * filled
@@ -93,8 +101,10 @@ def test_quantiles_are_values_near_the_right_rank(spark, data_dir):
         exact(
             data_dir,
             """SELECT store_code, list(net ORDER BY net)
-               FROM (SELECT store_code, trimmed_id, max(sales_after_discount) AS net FROM sales GROUP BY ALL)
-               WHERE store_code IS NOT NULL AND trimmed_id IS NOT NULL AND net IS NOT NULL GROUP BY store_code""",
+               FROM (SELECT store_code, trimmed_id, max(sales_after_discount) AS net
+                     FROM sales GROUP BY ALL)
+               WHERE store_code IS NOT NULL AND trimmed_id IS NOT NULL AND net IS NOT NULL
+               GROUP BY store_code""",
         )
     )
     rows = rows_of(approx_sales_quantiles(spark, data_dir))
@@ -122,8 +132,12 @@ def test_the_sample_is_uniform_weighted_and_repeatable(spark, data_dir, tables,
         assert size == len(population[store]) and weight == size / min(size, 20)
         if size > 20:
             ranks.append((population[store].index(transaction) + 0.5) / size)
-    assert {s: len(ids) for s, ids in drawn.items()} == {s: min(len(ids), 20) for s, ids in population.items()}
+    assert {s: len(ids) for s, ids in drawn.items()} == {
+        s: min(len(ids), 20) for s, ids in population.items()
+    }
     assert abs(sum(ranks) / len(ranks) - 0.5) <= 1.5 / math.sqrt(len(ranks))
 
-    resent = write_tables(tmp_path, voucher_sales=tables["voucher_sales"][::-1] + tables["voucher_sales"][:999])
+    resent = write_tables(
+        tmp_path, voucher_sales=tables["voucher_sales"][::-1] + tables["voucher_sales"][:999]
+    )
     assert sorted(rows_of(store_audit_sample(spark, resent))) == sorted(sample)

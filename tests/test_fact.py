@@ -10,11 +10,15 @@ from perkmart.plans.quality import check_fact
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
 from tests.support import plan_text, write_tables
 
-ALLOCATED = ["allocated_sales_before_discount", "allocated_sales_after_discount", "allocated_product_cogs"]
+ALLOCATED = [
+    "allocated_sales_before_discount", "allocated_sales_after_discount", "allocated_product_cogs"
+]
 
 
 def sale(code, transaction, discount, **columns):
-    return {"voucher_code": code, "transaction_id": transaction, "voucher_discount": discount, **columns}
+    return {
+        "voucher_code": code, "transaction_id": transaction, "voucher_discount": discount, **columns
+    }
 
 
 def basket(transaction, gross, cost=None):
@@ -36,7 +40,8 @@ def cases(tmp_path_factory):
         ]
         + [{"cart_id": 16, "payment_date": "2025-02-30"}],
         voucher_codes=[
-            {"cart_id": n, "voucher_code": f"C{n}", "voucher_use_date": "2025-03-01"} for n in range(1, 16)
+            {"cart_id": n, "voucher_code": f"C{n}", "voucher_use_date": "2025-03-01"}
+            for n in range(1, 16)
         ],
         voucher_sales=[
             sale("C1", "unequal", 100, sales_after_discount=600, transaction_date="7/12/2025"),

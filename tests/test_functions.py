@@ -82,7 +82,9 @@ def test_folding_lowers_ascii_letters_only(spark):
 def test_halves_round_away_from_zero(spark):
     amounts = [0.125, -0.125, 1.005, 0.1 + 0.7 + 0.005, -0.001, 123456789.125, None]
     rounded = evaluate(spark, round_money("x"), amounts, "double")
-    assert list(map(repr, rounded)) == ["0.13", "-0.13", "1.01", "0.81", "0.0", "123456789.13", "None"]
+    assert list(map(repr, rounded)) == [
+        "0.13", "-0.13", "1.01", "0.81", "0.0", "123456789.13", "None"
+    ]
 
 
 @few_examples
@@ -94,7 +96,9 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, amounts):
 
 def test_a_divisor_that_cancels_out_gives_null(spark):
     divisors = [4.0, 0.0, 0.1 + 0.2 - 0.3, None]
-    assert evaluate(spark, safe_divide(F.lit(1.0), "x"), divisors, "double") == [0.25, None, None, None]
+    assert evaluate(
+        spark, safe_divide(F.lit(1.0), "x"), divisors, "double"
+    ) == [0.25, None, None, None]
 
 
 def test_missing_discounts_count_as_zero(spark):
@@ -102,7 +106,11 @@ def test_missing_discounts_count_as_zero(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.text('a ,"\\é', max_size=4), min_size=2, max_size=5), min_size=30, max_size=30))
+@given(
+    st.lists(
+        st.lists(st.text('a ,"\\é', max_size=4), min_size=2, max_size=5), min_size=30, max_size=30
+    )
+)
 def test_cells_survive_quoting(spark, records):
     lines = [csv_line(record) for record in records]
     assert list(csv.reader(lines)) == records
@@ -112,7 +120,9 @@ def test_cells_survive_quoting(spark, records):
 def test_bad_quoting_is_not_repaired(spark):
     broken = ['"a', '"a"b', 'x,"a" ,y', '"""', 'a,"b""']
     assert set(evaluate(spark, split_cells("x"), broken)) == {None}
-    assert evaluate(spark, header_names("x"), ['\N{BYTE ORDER MARK}"a",b"c, "d"']) == [["a", 'b"c', ' "d"']]
+    assert evaluate(
+        spark, header_names("x"), ['\N{BYTE ORDER MARK}"a",b"c, "d"']
+    ) == [["a", 'b"c', ' "d"']]
 
 
 def test_very_long_cells_do_not_overflow_the_stack(spark):
@@ -135,4 +145,6 @@ def test_cells_that_do_not_fit_their_type_are_null(spark):
     }
     both = f"struct({cell_value('x', LongType())}, {cell_value('x', DoubleType())})"
     assert [tuple(row.values()) for row in evaluate(spark, both, cells)] == list(cells.values())
-    assert evaluate(spark, cell_value("x", StringType()), ["NA", " NA", "na", ""]) == [None, " NA", "na", None]
+    assert evaluate(
+        spark, cell_value("x", StringType()), ["NA", " NA", "na", ""]
+    ) == [None, " NA", "na", None]

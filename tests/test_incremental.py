@@ -45,7 +45,8 @@ def test_profiles_end_at_the_newest_version_whatever_the_batches(spark, messy, t
     profiles.upsert(versions.where(lot == 1))
     profiles.upsert(versions.where(lot == 0))
 
-    latest = f"SELECT * EXCLUDE (versions) FROM ({plain_sql('latest_customer_profile')}) WHERE customer_id IS NOT NULL"
+    all_at_once = plain_sql("latest_customer_profile")
+    latest = f"SELECT * EXCLUDE (versions) FROM ({all_at_once}) WHERE customer_id IS NOT NULL"
     assert_matches_sql(profiles.table.read().drop("writes"), latest, messy)
     assert profiles.changes(versions).isEmpty()
 
@@ -60,7 +61,8 @@ def test_merged_earnings_equal_a_rebuild_despite_a_crash_and_a_replay(spark, mes
     for batch_id in (1, 2, 2):
         earnings.merge(staging.sales.where(lot == batch_id), batch_id)
 
-    rebuilt = f"SELECT * EXCLUDE (first_status, first_net_sales) FROM ({plain_sql('late_sales_merge')})"
+    both_builds = plain_sql("late_sales_merge")
+    rebuilt = f"SELECT * EXCLUDE (first_status, first_net_sales) FROM ({both_builds})"
     assert_matches_sql(earnings.table.read(), rebuilt, messy)
 
 
@@ -70,7 +72,10 @@ def test_late_rows_rewrite_their_own_months_only(spark, tmp_path):
         return small_frame(spark, rows, "payment_date date, point_cost bigint")
 
     def files(month):
-        return {path: path.stat().st_mtime_ns for path in Path(tmp_path, f"redeem_month={month}").rglob("*")}
+        return {
+            path: path.stat().st_mtime_ns
+            for path in Path(tmp_path, f"redeem_month={month}").rglob("*")
+        }
 
     def counts():
         return table.read().groupBy("redeem_month").count()

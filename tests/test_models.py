@@ -35,7 +35,9 @@ def sample(test_data):
 @pytest.fixture(scope="module")
 def results(spark, sample):
     jobs = all_jobs()
-    return dict(zip(LEARNERS, in_parallel(lambda name: jobs[name](spark, sample).toPandas(), LEARNERS)))
+    return dict(
+        zip(LEARNERS, in_parallel(lambda name: jobs[name](spark, sample).toPandas(), LEARNERS))
+    )
 
 
 def table(data_dir: str, query: str) -> pd.DataFrame:
@@ -45,21 +47,29 @@ def table(data_dir: str, query: str) -> pd.DataFrame:
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (
+        scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    ) / (positives * negatives)
 
 
 def test_propensity_is_calibrated_and_beats_campaign_rates(results, sample):
-    carts = table(sample, "SELECT *, ifnull(used_on - paid_on BETWEEN 0 AND 30, false) AS outcome FROM carts")
+    carts = table(
+        sample, "SELECT *, ifnull(used_on - paid_on BETWEEN 0 AND 30, false) AS outcome FROM carts"
+    )
     training = carts[carts.paid_on < "2025-06-01"]
     period = carts[carts.paid_on.between(JULY, "2025-11-30")]
-    scored = period.merge(results["voucher_use_propensity"], on="cart_id", how="outer", validate="1:1")
+    scored = period.merge(
+        results["voucher_use_propensity"], on="cart_id", how="outer", validate="1:1"
+    )
     assert len(scored) == len(period) and (scored.outcome == scored.used_in_30_days).all()
 
     rates = training.groupby("voucher_id").outcome.mean()
     baseline = scored.voucher_id.map(rates).astype(float).fillna(training.outcome.mean())
     assert scored.probability.between(0, 1).all()
     assert scored.probability.mean() == pytest.approx(scored.outcome.mean(), abs=0.05)
-    assert area_under_curve(scored.outcome, scored.probability) >= area_under_curve(scored.outcome, baseline)
+    assert area_under_curve(
+        scored.outcome, scored.probability
+    ) >= area_under_curve(scored.outcome, baseline)
 
 
 def test_segments_are_tight_and_settled(results):
@@ -70,7 +80,9 @@ def test_segments_are_tight_and_settled(results):
     distances = ((positions.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
 
     assert list(means.index) == [0, 1, 2, 3, 4] and means.days_since.is_monotonic_increasing
-    assert distances[np.arange(len(customers)), customers.segment].sum() <= 0.4 * (positions**2).to_numpy().sum()
+    assert distances[
+        np.arange(len(customers)), customers.segment
+    ].sum() <= 0.4 * (positions**2).to_numpy().sum()
     assert (distances.argmin(axis=1) == customers.segment).mean() >= 0.98
     assert customers.groupby(TRAITS).segment.nunique().max() == 1
 
@@ -79,7 +91,9 @@ def holdings(data_dir: str) -> tuple[pd.Series, pd.Series]:
     """Each customer's products before July and from July on."""
     rows = table(data_dir, "SELECT customer_id, voucher_id, paid_on FROM redemptions").dropna()
     before = rows.paid_on < JULY
-    return tuple(rows[part].groupby("customer_id").voucher_id.agg(set) for part in (before, ~before))
+    return tuple(
+        rows[part].groupby("customer_id").voucher_id.agg(set) for part in (before, ~before)
+    )
 
 
 def assert_valid_offers(offers: pd.DataFrame, history: pd.Series) -> pd.Series:
@@ -108,17 +122,25 @@ def test_offers_beat_the_most_popular_products(results, sample):
 
 
 def test_the_forecast_beats_weekday_means(results, sample):
-    uses = table(sample, "SELECT store_code, sold_on FROM sales WHERE transaction_id IS NOT NULL").dropna()
+    uses = table(
+        sample, "SELECT store_code, sold_on FROM sales WHERE transaction_id IS NOT NULL"
+    ).dropna()
     past = uses[uses.sold_on < "2025-12-04"]
     forecast = results["store_usage_forecast"].assign(day=lambda f: pd.to_datetime(f.forecast_date))
-    assert len(forecast.drop_duplicates(["store_code", "day"])) == len(forecast) == 28 * past.store_code.nunique()
+    assert len(
+        forecast.drop_duplicates(["store_code", "day"])
+    ) == len(forecast) == 28 * past.store_code.nunique()
     actuals = uses.value_counts().reindex(zip(forecast.store_code, forecast.day), fill_value=0)
     assert (actuals.to_numpy() == forecast.actual).all() and (forecast.forecast >= 0).all()
 
     recent = past[past.sold_on >= "2025-10-09"]
     means = recent.groupby(["store_code", recent.sold_on.dt.weekday]).size() / 8
-    baseline = means.reindex(zip(forecast.store_code, forecast.day.dt.weekday), fill_value=0).to_numpy()
-    assert ((forecast.forecast - forecast.actual) ** 2).sum() < ((baseline - forecast.actual) ** 2).sum()
+    baseline = means.reindex(
+        zip(forecast.store_code, forecast.day.dt.weekday), fill_value=0
+    ).to_numpy()
+    assert (
+        (forecast.forecast - forecast.actual) ** 2
+    ).sum() < ((baseline - forecast.actual) ** 2).sum()
     assert forecast.forecast.sum() == pytest.approx(forecast.actual.sum(), rel=0.1)
 
 
@@ -139,10 +161,13 @@ def test_cost_estimates_beat_one_overall_ratio(results, sample):
     held_out = lines.product_cogs.notna() & lines.trimmed_id.fillna("").str.endswith("0")
     training = lines[lines.product_cogs.notna() & ~held_out]
     estimates = results["missing_cogs_estimates"]
-    assert (len(estimates), estimates.held_out.sum()) == (len(lines) - len(training), held_out.sum())
+    assert (len(estimates), estimates.held_out.sum()) == (
+        len(lines) - len(training), held_out.sum()
+    )
 
     checked = estimates[estimates.held_out]
-    baseline = checked.sales_before_discount * training.product_cogs.sum() / training.sales_before_discount.sum()
+    overall_ratio = training.product_cogs.sum() / training.sales_before_discount.sum()
+    baseline = checked.sales_before_discount * overall_ratio
     error = (checked.estimated_cogs - checked.product_cogs).abs().mean()
     assert error <= 0.6 * (baseline - checked.product_cogs).abs().mean()
     assert (estimates.estimated_cogs >= 0).all()
@@ -154,14 +179,20 @@ def test_held_out_data_cannot_influence_a_model(spark, messy, tmp_path):
         return day is not None and day >= JULY
 
     altered = messy_raw_tables()
-    altered["voucher_sales"] = [r for r in altered["voucher_sales"] if not from_july(r.get("transaction_date"))]
+    altered["voucher_sales"] = [
+        r for r in altered["voucher_sales"] if not from_july(r.get("transaction_date"))
+    ]
     for row in altered["voucher_codes"]:
         row["voucher_use_date"] = None
     for row in altered["bucket_sales"]:
-        if (row.get("transaction_id") or "").strip().endswith("0") and row.get("product_cogs") is not None:
+        if (
+            row.get("transaction_id") or ""
+        ).strip().endswith("0") and row.get("product_cogs") is not None:
             row["product_cogs"] = 1e6
     other = write_tables(tmp_path / "sales", **altered)
-    altered["voucher_redemption"] = [r for r in altered["voucher_redemption"] if not from_july(r.get("payment_date"))]
+    altered["voucher_redemption"] = [
+        r for r in altered["voucher_redemption"] if not from_july(r.get("payment_date"))
+    ]
     without_later_carts = write_tables(tmp_path / "carts", **altered)
 
     jobs = all_jobs()
@@ -175,7 +206,9 @@ def test_held_out_data_cannot_influence_a_model(spark, messy, tmp_path):
 
     def compare(run):
         name, data_dir, options, truths = run
-        original, changed = (rows_of(jobs[name](spark, d, **options).drop(*truths)) for d in (messy, data_dir))
+        original, changed = (
+            rows_of(jobs[name](spark, d, **options).drop(*truths)) for d in (messy, data_dir)
+        )
         assert original
         assert_same_rows(changed, original)
 
@@ -184,27 +217,40 @@ def test_held_out_data_cannot_influence_a_model(spark, messy, tmp_path):
 
 def test_offers_and_segments_hold_on_messy_rows(spark, messy):
     jobs = all_jobs()
-    assert_valid_offers(jobs["next_voucher_recommendations"](spark, messy).toPandas(), holdings(messy)[0])
+    assert_valid_offers(
+        jobs["next_voucher_recommendations"](spark, messy).toPandas(), holdings(messy)[0]
+    )
     traits = table(
         messy,
         """SELECT customer_id, max(max(paid_on)) OVER () - max(paid_on), count(DISTINCT paid_on),
                   greatest(sum(point_cost), 0)::BIGINT
-           FROM (SELECT DISTINCT * FROM redemptions WHERE customer_id IS NOT NULL AND paid_on IS NOT NULL)
+           FROM (SELECT DISTINCT * FROM redemptions)
+           WHERE customer_id IS NOT NULL AND paid_on IS NOT NULL
            GROUP BY customer_id""",
     )
-    assert_same_rows(jobs["redeemer_segments"](spark, messy).drop("segment"), traits.itertuples(index=False))
+    assert_same_rows(
+        jobs["redeemer_segments"](spark, messy).drop("segment"), traits.itertuples(index=False)
+    )
 
 
 class Shop:
     """Builds made-up tables one voucher at a time."""
 
     def __init__(self):
-        self.tables = {name: [] for name in ("voucher_redemption", "voucher_codes", "voucher_sales", "customer_history")}
+        self.tables = {
+            name: []
+            for name in ("voucher_redemption", "voucher_codes", "voucher_sales", "customer_history")
+        }
 
     def redeem(self, customer, day, product=1) -> str:
         cart = len(self.tables["voucher_codes"])
         self.tables["voucher_redemption"].append(
-            {"cart_id": cart, "customer_id": customer, "voucher_id": product, "payment_date": str(day)}
+            {
+                "cart_id": cart,
+                "customer_id": customer,
+                "voucher_id": product,
+                "payment_date": str(day),
+            }
         )
         self.tables["voucher_codes"].append({"cart_id": cart, "voucher_code": f"C{cart}"})
         return f"C{cart}"
@@ -266,10 +312,17 @@ def test_a_planted_effect_is_told_apart_from_habit_and_season(spark, tmp_path):
             amount = habit * (1.2 if month > 2 else 1) + chance.gauss(0, 10)
             shop.spend("unrelated", customer, f"2025-{month}-10", amount=amount)
         if product:
-            shop.spend(shop.redeem(customer, "2025-03-02", product), customer, "2025-03-20", amount=caused[product])
+            shop.spend(
+                shop.redeem(customer, "2025-03-02", product),
+                customer,
+                "2025-03-20",
+                amount=caused[product],
+            )
 
     rows = campaign_incremental_sales(spark, write_tables(tmp_path, **shop.tables)).collect()
     assert {row.voucher_id for row in rows} == caused.keys()
     for row in rows:
         assert row.matched_share > 0.99 and row.standard_error < 5 * row.carts
-        assert abs(row.incremental_sales - caused[row.voucher_id] * row.carts) <= 4 * row.standard_error
+        assert abs(
+            row.incremental_sales - caused[row.voucher_id] * row.carts
+        ) <= 4 * row.standard_error

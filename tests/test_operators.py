@@ -39,8 +39,12 @@ def random_pairs(count, keys, values, seed=3):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = [(1, 9, "old"), (1, 10, None), (2, None, "a"), (2, None, "b"), (None, 1, "x"), (None, 2, "y")]
-    latest = latest_per_key(small_frame(spark, rows, "k int, v int, s string"), ["k"], ["v"], F.count("*"))
+    rows = [
+        (1, 9, "old"), (1, 10, None), (2, None, "a"), (2, None, "b"), (None, 1, "x"), (None, 2, "y")
+    ]
+    latest = latest_per_key(
+        small_frame(spark, rows, "k int, v int, s string"), ["k"], ["v"], F.count("*")
+    )
     assert_same_rows(latest, [(1, 10, None, 2), (2, None, "b", 2), (None, 2, "y", 2)])
 
 
@@ -48,9 +52,13 @@ def test_joins_keep_unmatched_rows_and_never_match_nulls(session):
     session.conf.set(CROWDED_KEY_SETTING, "20")
     left = random_pairs(40, [1, 2, 3, 4, None], range(100))
     right = random_pairs(90, [1, 1, 1, 1, 2, 5, None], range(3), seed=4)
-    rows, details = small_frame(session, left, "k int, a int"), small_frame(session, right, "k int, b int")
+    rows, details = small_frame(session, left, "k int, a int"), small_frame(
+        session, right, "k int, b int"
+    )
     expected = [
-        (k, a, b) for k, a in left for b in [b for j, b in right if k is not None and j == k] or [None]
+        (k, a, b)
+        for k, a in left
+        for b in [b for j, b in right if k is not None and j == k] or [None]
     ]
     assert crowded_keys(details, "k") == [1]
     assert_same_rows(fan_out(rows, details, "k", [1]), expected)
@@ -68,7 +76,9 @@ def test_group_totals_pool_null_keys(fine):
 
 
 def test_allocation_rounds_each_part_alone(spark):
-    rows = [("even", 1.0, 100.0)] * 3 + [("zero", 5.0, 9.0), ("zero", -5.0, 9.0), ("missing", 2.0, None)]
+    rows = [("even", 1.0, 100.0)] * 3 + [
+        ("zero", 5.0, 9.0), ("zero", -5.0, 9.0), ("missing", 2.0, None)
+    ]
     frame = small_frame(spark, rows, "k string, w double, x double")
     parts = allocate(frame, ["k"], "w", {"part": "x"}, ["w"]).select("k", "part")
     assert_same_rows(parts, [("even", 33.33)] * 3 + [("zero", None)] * 2 + [("missing", 0.0)])
@@ -80,10 +90,14 @@ def test_rows_are_numbered_within_keys_across_ranges_and_blocks(fine, monkeypatc
     rows = random_pairs(300, [1, 1, 1, 2, None], [None, *range(60)]) + [(1, 30)] * 50
     expected = [
         (number, *row)
-        for _, group in groupby(sorted(rows, key=nulls_first, reverse=descending), lambda row: row[0])
+        for _, group in groupby(
+            sorted(rows, key=nulls_first, reverse=descending), lambda row: row[0]
+        )
         for number, row in enumerate(group, 1)
     ]
-    assert_same_rows(number_rows(small_frame(fine, rows, "k int, v int"), "n", ["k"], descending), expected)
+    assert_same_rows(
+        number_rows(small_frame(fine, rows, "k int, v int"), "n", ["k"], descending), expected
+    )
 
 
 def test_percentiles_are_exact(fine):
@@ -92,7 +106,10 @@ def test_percentiles_are_exact(fine):
     values = {key: sorted(v for k, v in rows if k == key) for key in "ab"}
     assert_same_rows(
         counts.groupBy("k").agg(exact_percentile("v", 50), exact_percentile("v", 90)),
-        [(k, v[-(-len(v) * 50 // 100) - 1], v[-(-len(v) * 90 // 100) - 1]) for k, v in values.items()],
+        [
+            (k, v[-(-len(v) * 50 // 100) - 1], v[-(-len(v) * 90 // 100) - 1])
+            for k, v in values.items()
+        ],
     )
 
 
@@ -104,12 +121,16 @@ def test_runs_are_stitched_across_ranges(fine):
         "phases": [s for s in ("a", None, "a", "b") for _ in range(chance.randrange(20, 60))],
         "single": [None],
     }
-    rows = [(key, 3 * n - 50, state) for key, column in states.items() for n, state in enumerate(column)]
+    rows = [
+        (key, 3 * n - 50, state) for key, column in states.items() for n, state in enumerate(column)
+    ]
     expected = []
     for key in states:
         runs = [list(run) for _, run in groupby((r for r in rows if r[0] == key), lambda r: r[2])]
         following = [run[0][1] for run in runs[1:]] + [None]
-        expected += [(key, run[0][1], after, len(run), run[0][2]) for run, after in zip(runs, following)]
+        expected += [
+            (key, run[0][1], after, len(run), run[0][2]) for run, after in zip(runs, following)
+        ]
     frame = small_frame(fine, rows, "k string, position bigint, s string")
     assert_same_rows(collapse_runs(frame, "k", "position", ["s"]), expected)
 
@@ -119,7 +140,9 @@ def test_nearest_days_and_streaks(spark):
     rows = [(1, day[n]) for n in (1, 5, 5, 12, 20, None)] + [(None, day[5]), (2, day[5])]
     events = [(1, day[5]), (1, day[15]), (1, None), (None, day[1])]
     frame, event_frame = (small_frame(spark, r, "k int, d date") for r in (rows, events))
-    nearest = [(None, 5), (5, 15), (5, 15), (5, 15), (15, None), (None, None), (None, None), (None, None)]
+    nearest = [
+        (None, 5), (5, 15), (5, 15), (5, 15), (15, None), (None, None), (None, None), (None, None)
+    ]
     assert_same_rows(
         with_nearest_days(frame, event_frame, "k", "d", "prior", "following"),
         [(*row, day[prior], day[following]) for row, (prior, following) in zip(rows, nearest)],
@@ -137,15 +160,21 @@ def test_cooccurrences_equal_counted_pairs(spark, max_cells):
     for holder, item in rows:
         if holder is not None and item is not None:
             holdings[holder].add(item)
-    pairs = Counter(p for items in holdings.values() for p in combinations_with_replacement(sorted(items), 2))
+    pairs = Counter(
+        p for items in holdings.values() for p in combinations_with_replacement(sorted(items), 2)
+    )
     sets = item_sets(small_frame(spark, rows, "holder int, item bigint"), "holder", "item")
-    assert_same_rows(cooccurrences(sets, max_cells), [(*pair, count) for pair, count in pairs.items()])
+    assert_same_rows(
+        cooccurrences(sets, max_cells), [(*pair, count) for pair, count in pairs.items()]
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(7).sample(range(-500, 500), 130)
     chain, star, ring = nodes[:80], nodes[80:120], nodes[120:]
-    edges = [*zip(chain, chain[1:]), *((max(star), n) for n in star), *zip(ring, ring[1:] + ring[:1])]
+    edges = [
+        *zip(chain, chain[1:]), *((max(star), n) for n in star), *zip(ring, ring[1:] + ring[:1])
+    ]
     edges += [(900, 900), (901, None), edges[0], edges[0][::-1]]
     assert_same_rows(
         connected_components(small_frame(spark, edges, "src bigint, dst bigint")),
@@ -165,7 +194,9 @@ def test_page_rank_equals_the_plain_iteration(spark):
             node: spread + 0.85 * sum(scores[s] * w / outgoing[s] for s, d, w in edges if d == node)
             for node in scores
         }
-    assert_same_rows(page_rank(small_frame(spark, edges, "src int, dst int, weight int"), 3), scores.items())
+    assert_same_rows(
+        page_rank(small_frame(spark, edges, "src int, dst int, weight int"), 3), scores.items()
+    )
 
 
 def test_every_check_is_counted_even_when_another_fails(spark):

@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -22,16 +23,30 @@ MONDAY, TUESDAY = datetime.date(2025, 3, 3), datetime.date(2025, 3, 4)
 
 # A made-up delivery of three vouchers, two of which were spent together.
 SOUND_FILES = {
-    "voucher_redemption.csv": "payment_date,cart_id,customer_number,customer_id,voucher_id,point_cost,date_create\n"
-    "2025-02-09,1,901,1,7,100,2025-02-09\n2025-02-01,2,902,2,7,100,2025-02-01\n2025-02-05,3,902,2,7,100,\n",
-    "voucher_code.csv": "voucher_code,cart_id,voucher_use_date\nA,1,2025-02-10\nB,2,2025-02-10\nC,3,NA\n",
-    "voucher_sales.csv": "transaction_id,customer_id,transaction_date,store_code,ref_no,"
-    "sales_after_discount,qty,voucher_code,voucher_discount\n"
-    "T1,1,2/10/2025,S1,5,800,2,A,50\nT1,1,2/10/2025,S1,5,800,2,B,150\n",
+    "voucher_redemption.csv": (
+        "payment_date,cart_id,customer_number,customer_id,voucher_id,point_cost,date_create\n"
+        "2025-02-09,1,901,1,7,100,2025-02-09\n"
+        "2025-02-01,2,902,2,7,100,2025-02-01\n"
+        "2025-02-05,3,902,2,7,100,\n"
+    ),
+    "voucher_code.csv": (
+        "voucher_code,cart_id,voucher_use_date\nA,1,2025-02-10\nB,2,2025-02-10\nC,3,NA\n"
+    ),
+    "voucher_sales.csv": (
+        "transaction_id,customer_id,transaction_date,store_code,ref_no,"
+        "sales_after_discount,qty,voucher_code,voucher_discount\n"
+        "T1,1,2/10/2025,S1,5,800,2,A,50\n"
+        "T1,1,2/10/2025,S1,5,800,2,B,150\n"
+    ),
     "promocode_discount.csv": "store_code,ref_no,promotion_code_discount\n",
     "bucket_sales.csv": "transaction_id,sales_before_discount,product_cogs\nT1,1000,400\n",
-    "customer.csv": "customer_history_id,customer_id,account_status,consent,consent_date\n1,1,Active,No,1900-01-00\n",
-    "voucher_history.csv": 'voucher_id,voucher_name,promotion_name_en\n7,spring,"Spring,\nwhile stocks last"\n',
+    "customer.csv": (
+        "customer_history_id,customer_id,account_status,consent,consent_date\n"
+        "1,1,Active,No,1900-01-00\n"
+    ),
+    "voucher_history.csv": (
+        'voucher_id,voucher_name,promotion_name_en\n7,spring,"Spring,\nwhile stocks last"\n'
+    ),
     "branch.csv": "store_code,brand,store_name,store_type\nS1,North,Harbour,Mall\n",
 }
 
@@ -67,7 +82,8 @@ def test_a_sound_day_is_exported_in_order(monday):
 
     rows = report_rows(summary.report_path)
     assert len(rows[0]) == 32
-    assert [(r["redeem_date"], r["allocated_sales_after_discount"], r["voucher_use_date"]) for r in rows] == [
+    cells = itemgetter("redeem_date", "allocated_sales_after_discount", "voucher_use_date")
+    assert list(map(cells, rows)) == [
         ("2025-02-01", "600.0", "2025-02-10"),
         ("2025-02-05", "", ""),
         ("2025-02-09", "200.0", "2025-02-10"),
@@ -112,14 +128,21 @@ def test_bad_files_keep_their_tables_and_a_failed_check_keeps_the_report(spark,
     warehouse, _, _ = monday
     standing = warehouse.report.current()
     files = {
-        "voucher_redemption.csv": SOUND_FILES["voucher_redemption.csv"] + "2025-02-11,3,902,2,7,100,\n",
+        "voucher_redemption.csv": SOUND_FILES[
+            "voucher_redemption.csv"
+        ] + "2025-02-11,3,902,2,7,100,\n",
         "bucket_sales.csv": SOUND_FILES["bucket_sales.csv"] + "T2,1,2,3\n",
         "branch.csv": "store,brand,store_name,store_type\nS2,South,Quay,Mall\n",
         "unlisted.csv": '"never read',
     }
-    summary = refresh(folder_delivery(spark, write_files(tmp_path / "csv", files), TUESDAY), warehouse)
+    summary = refresh(
+        folder_delivery(spark, write_files(tmp_path / "csv", files), TUESDAY), warehouse
+    )
 
-    loads = {load.file_name: (load.status, load.table_rows, load.data_date, load.error) for load in summary.loads}
+    loads = {
+        load.file_name: (load.status, load.table_rows, load.data_date, load.error)
+        for load in summary.loads
+    }
     assert loads["voucher_redemption.csv"] == ("loaded", 4, TUESDAY, None)
     assert loads["bucket_sales.csv"] == ("failed", 1, MONDAY, "1 of 2 lines are broken")
     assert loads["branch.csv"] == ("failed", 1, MONDAY, "the header lacks store_code")
@@ -132,13 +155,17 @@ def test_bad_files_keep_their_tables_and_a_failed_check_keeps_the_report(spark,
 
 def test_a_table_without_a_declared_schema_gets_an_inferred_one(spark, tmp_path):
     manifest = {"points.csv": "points"}
-    folder = write_files(tmp_path / "csv", {"points.csv": "id,earn.rate,rows,defect\n1,0.5,2,a\n2,NA,3,b\n"})
+    folder = write_files(
+        tmp_path / "csv", {"points.csv": "id,earn.rate,rows,defect\n1,0.5,2,a\n2,NA,3,b\n"}
+    )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     (load,) = load_delivery(folder_delivery(spark, folder, MONDAY, manifest), warehouse, manifest)
 
     assert (load.status, load.table_rows, load.null_cells) == ("loaded", 2, 1)
     stored = spark.read.parquet(warehouse.raw_folder("points").current().path)
-    assert stored.dtypes == [("id", "bigint"), ("earn.rate", "double"), ("rows", "bigint"), ("defect", "string")]
+    assert stored.dtypes == [
+        ("id", "bigint"), ("earn.rate", "double"), ("rows", "bigint"), ("defect", "string")
+    ]
     assert_same_rows(stored, [(1, 0.5, 2, "a"), (2, None, 3, "b")])
 
 
@@ -149,5 +176,7 @@ def test_the_command_line_runs_a_day_and_then_a_job(spark, tmp_path, capsys):
     assert [row["used_date"] for row in report_rows(path)] == ["2025-02-10", "", "2025-02-10"]
 
     saved = str(tmp_path / "streaks")
-    assert main(["run", "redemption_streaks", warehouse, "--set", "max_gap_days=3", "--save", saved]) == 0
+    assert main(
+        ["run", "redemption_streaks", warehouse, "--set", "max_gap_days=3", "--save", saved]
+    ) == 0
     assert spark.read.parquet(saved).count() == 3

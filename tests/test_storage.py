@@ -36,7 +36,9 @@ def test_a_failed_write_keeps_the_old_table(spark, tmp_path):
 def test_the_files_of_a_killed_writer_are_never_read(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS)
     table.replace(small_frame(spark, [(1, "first")], PAIRS))
-    small_frame(spark, [(2, "unpublished")], PAIRS).write.parquet(str(tmp_path / "version=000000002"))
+    small_frame(spark, [(2, "unpublished")], PAIRS).write.parquet(
+        str(tmp_path / "version=000000002")
+    )
     assert rows_of(table.read()) == [(1, "first")]
 
     table.add(small_frame(spark, [(3, "added")], PAIRS))
@@ -50,7 +52,9 @@ def test_upserts_skip_replayed_batches_and_are_compacted(spark, tmp_path, monkey
     table.add(small_frame(spark, [(1, "z"), (None, "z"), (2, "z")], PAIRS), batch_id=0)
     table.add(small_frame(spark, [(1, None), (None, "a")], PAIRS), batch_id=1)
     table.add(small_frame(spark, [(1, "replayed")], PAIRS), batch_id=1)
-    assert_same_rows(table.read(keys=small_frame(spark, [(None,), (1,)], "k int")), [(1, None), (None, "a")])
+    assert_same_rows(
+        table.read(keys=small_frame(spark, [(None,), (1,)], "k int")), [(1, None), (None, "a")]
+    )
 
     table.add(small_frame(spark, [(3, "b")], PAIRS), batch_id=2)
     assert len(table.live_paths()) == 1 and table.has_batch(2)
@@ -76,19 +80,30 @@ def test_report_text_survives_spark_and_a_standard_csv_reader(spark, tmp_path):
     texts = [*NAMES, "bare\rreturn", "\ttab", '\\"', "NULL"]
     report = CsvReport(spark, str(tmp_path))
     report.replace(small_frame(spark, [("previous", 0)], "name string, n int"))
-    version = report.replace(small_frame(spark, zip(texts, range(99)), "name string, n int"), single_file=True)
+    version = report.replace(
+        small_frame(spark, zip(texts, range(99)), "name string, n int"), single_file=True
+    )
 
     assert version.notes["rows"] == len(texts)
     assert rows_of(report.read()) == [(text or None, str(n)) for n, text in enumerate(texts)]
     (part,) = Path(version.path).glob("*.csv")
     with part.open(newline="", encoding="utf-8") as file:
-        assert list(csv.reader(file)) == [["name", "n"], *([t or "", str(n)] for n, t in enumerate(texts))]
+        assert list(csv.reader(file)) == [
+            ["name", "n"], *([t or "", str(n)] for n, t in enumerate(texts))
+        ]
 
 
 def test_cells_have_no_exponents_nulls_or_nans(spark):
-    numbers = {12345678.9: "12345678.9", -1e10: "-10000000000.0", 0.0001: "0.0001", 0.1 + 0.2: "0.30000000000000004"}
+    numbers = {
+        12345678.9: "12345678.9",
+        -1e10: "-10000000000.0",
+        0.0001: "0.0001",
+        0.1 + 0.2: "0.30000000000000004",
+    }
     numbers |= {float("nan"): "", None: "", 1e300: "1.0E300"}
-    assert rows_of(as_cells(small_frame(spark, zip(numbers), "x double"))) == list(zip(numbers.values()))
+    assert rows_of(
+        as_cells(small_frame(spark, zip(numbers), "x double"))
+    ) == list(zip(numbers.values()))
     moments = [(datetime.date(2025, 1, 2), datetime.datetime(2025, 1, 2, 3, 4, 5)), (None, None)]
     cells = as_cells(small_frame(spark, moments, "d date, t timestamp_ntz"))
     assert rows_of(cells) == [("2025-01-02", "2025-01-02 03:04:05"), ("", "")]
@@ -98,7 +113,9 @@ def test_cells_have_no_exponents_nulls_or_nans(spark):
 def test_csv_files_are_read_by_header_name(session, tmp_path, open_file):
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     header = '\N{BYTE ORDER MARK}product_cogs,note,"transaction_id",sales_before_discount'
-    lines = [f'{n}.5,"a, ""b""", T{n}\\,NA' for n in range(40)] + ["", "1", "#1,x", "1,2,3,4,5", '"1"x,2']
+    lines = [
+        f'{n}.5,"a, ""b""", T{n}\\,NA' for n in range(40)
+    ] + ["", "1", "#1,x", "1,2,3,4,5", '"1"x,2']
     (tmp_path / "baskets.csv").write_bytes("\r\n".join([header, *lines]).encode())
     file, tally = open_file(session, str(tmp_path / "baskets.csv")), Observation()
     assert_same_rows(
@@ -109,16 +126,20 @@ def test_csv_files_are_read_by_header_name(session, tmp_path, open_file):
 
 
 def test_quoted_cells_may_span_lines_in_a_small_file(spark, tmp_path):
-    (tmp_path / "catalog.csv").write_text('voucher_id,voucher_name,promotion_name_en\n1,"a\nb",5" wide\n2,c,"d"')
+    (tmp_path / "catalog.csv").write_text(
+        'voucher_id,voucher_name,promotion_name_en\n1,"a\nb",5" wide\n2,c,"d"'
+    )
     file = open_multiline_csv(spark, str(tmp_path / "catalog.csv"))
-    assert_same_rows(file.records(RAW_SCHEMAS["voucher_history"]), [(1, "a\nb", '5" wide'), (2, "c", "d")])
+    assert_same_rows(
+        file.records(RAW_SCHEMAS["voucher_history"]), [(1, "a\nb", '5" wide'), (2, "c", "d")]
+    )
 
 
 def test_types_are_inferred_from_all_records(spark, tmp_path):
     lines = ["id,gap,rate,day,never", *(f"{n},{n},{n},2025-01-01" for n in range(500)), "7,,0.5,NA"]
     (tmp_path / "extra.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     schema = open_csv(spark, str(tmp_path / "extra.csv.gz")).infer_schema()
-    assert schema.simpleString() == "struct<id:bigint,gap:double,rate:double,day:string,never:double>"
+    assert schema.toDDL() == "id BIGINT,gap DOUBLE,rate DOUBLE,day STRING,never DOUBLE"
 
 
 @pytest.mark.parametrize("text", ["", '"store_code,brand\nS1,b', "store_code,brand\nS1,b"])
