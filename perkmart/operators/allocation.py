@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import ColumnOrName
 from perkmart.functions.money import round_money, safe_divide, zero_if_null
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks a shuffle of this session can spread over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from perkmart.operators.joins import salt
 
 
 def with_group_total(
@@ -22,9 +18,8 @@ def with_group_total(
     A window would move a whole group into one task. Instead each group is salted by a hash of
     ``spread_by``, only the subtotals of its slices meet, and every slice gets the total back.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(8 * shuffle_partitions(rows))).alias("_salt")
     # Structs with null fields compare equal, which keeps the null group joinable.
-    sliced = rows.withColumn("_slice", F.struct(*keys, salt))
+    sliced = rows.withColumn("_slice", F.struct(salt(rows, spread_by), *keys))
     group = Window.partitionBy(*(F.col("_slice")[key] for key in keys))
     totals = (
         sliced.groupBy("_slice")

@@ -6,7 +6,7 @@ No join carries a broadcast hint: Spark broadcasts a side only after checking it
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is worth splitting over several tasks.
@@ -73,15 +73,31 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in crowded.limit(MAX_CROWDED_KEYS).collect()]
 
 
-def fan_out(rows: DataFrame, details: DataFrame, key: str, crowded: Sequence = ()) -> DataFrame:
+def salt_count(rows: DataFrame) -> int:
+    """Into how many slices a hot key is cut: enough to cover all tasks of a shuffle evenly."""
+    return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A row's slice. It comes from the row's own values, so a repeated task finds the same."""
+    return F.pmod(F.hash(*spread_by), F.lit(salt_count(rows))).alias("_salt")
+
+
+def fan_out(
+    rows: DataFrame, details: DataFrame, key: str, crowded: Sequence, spread_by: Sequence[str]
+) -> DataFrame:
     """Left-join ``rows`` to ``details``, where one key may have any number of detail rows.
 
     Spark cannot split the right side of a left join. The ``crowded`` keys of ``details`` are sure
-    to match, so they go through an inner join, which it can split on both sides.
+    to match, so they go through an inner join instead, salted by the details' ``spread_by``.
     """
     if not crowded:
         return rows.join(details, key, "left")
     is_crowded = F.col(key).isin(*crowded)
     is_calm = F.col(key).isNull() | ~is_crowded
     calm = rows.where(is_calm).join(details.where(~is_crowded), key, "left")
-    return calm.unionByName(rows.where(is_crowded).join(details.where(is_crowded), key))
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(rows) - 1))).alias("_salt")
+    copied = rows.where(is_crowded).select("*", every_salt)
+    sliced = details.where(is_crowded).select("*", salt(details, spread_by))
+    return calm.unionByName(copied.join(sliced, [key, "_salt"]).drop("_salt"))

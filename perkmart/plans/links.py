@@ -53,7 +53,7 @@ def with_profile(redemptions: DataFrame, profile_versions: DataFrame) -> DataFra
 
 def with_code(redemptions: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the codes issued for the cart."""
-    return fan_out(redemptions, codes, "cart_id", crowded_keys(codes, "cart_id"))
+    return fan_out(redemptions, codes, "cart_id", crowded_keys(codes, "cart_id"), ["voucher_code"])
 
 
 def with_promo(sales: DataFrame, promo_lines: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def with_sale(
     afterwards, but keeps unused vouchers and the redemption's columns out of those shuffles.
     """
     details = enrich(sales).withColumnRenamed("customer_id", "spender_id")
-    return fan_out(coded, details, "voucher_code", crowded_keys(sales, "voucher_code"))
+    crowded = crowded_keys(sales, "voucher_code")
+    return fan_out(coded, details, "voucher_code", crowded, ["transaction_id", "ref_no"])
 
 
 def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:

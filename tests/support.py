@@ -41,7 +41,7 @@ _SQL_TYPES = {
 _WORKERS = 6
 
 
-def start_test_session(folder: Path) -> SparkSession:
+def start_test_session(folder: Path, settings: dict[str, str] | None = None) -> SparkSession:
     """A local session that keeps its working files in ``folder`` unless told another place."""
     spark = build_session(
         "local[*]",
@@ -50,6 +50,7 @@ def start_test_session(folder: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
         },
     )
     spark.sparkContext.setLogLevel("OFF")

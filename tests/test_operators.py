@@ -61,8 +61,8 @@ def test_joins_keep_unmatched_rows_and_never_match_nulls(session):
         for b in [b for j, b in right if k is not None and j == k] or [None]
     ]
     assert crowded_keys(details, "k") == [1]
-    assert_same_rows(fan_out(rows, details, "k", [1]), expected)
-    assert_same_rows(fan_out(rows, details, "k"), expected)
+    assert_same_rows(fan_out(rows, details, "k", [1], ["b"]), expected)
+    assert_same_rows(fan_out(rows, details, "k", [], ["b"]), expected)
     assert_same_rows(lookup(rows, details, "k"), expected)
 
 
