@@ -63,10 +63,11 @@ def recommend(redemptions: DataFrame, offers: int) -> DataFrame:
     mirrored = counts.where("held != voucher_id").select("voucher_id", "held", "holders")
     pairs = counts.union(mirrored)
     products = materialize(_products(pairs))
+    companions = materialize(_companions(pairs, products))
 
     size = F.array_size("items")
     held = histories.select("customer_id", size.alias("size"), F.explode("items").alias("held"))
-    by_taste = held.join(_companions(pairs, products), "held").select(
+    by_taste = held.join(companions, "held").select(
         "customer_id", "voucher_id", "popularity", (F.col("gain") / F.sqrt("size")).alias("gain")
     )
     place = F.explode(F.sequence(F.lit(1), size + offers)).alias("place")

@@ -1,6 +1,9 @@
 """Segments of redeemers with similar recency, frequency and points."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +14,20 @@ from perkmart.sources.scratch import materialize
 
 TRAITS = ["days_since", "active_days", "points"]
 
+# K-means can settle badly, for instance around a lone reseller, so the best of a few starts wins.
+SEEDS = (1, 2, 3)
+
+
+def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=0.01).fit(points)
 
-def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataFrame:
+    with ThreadPoolExecutor(len(SEEDS)) as pool:
+        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), SEEDS)
+        return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
     """Add ``segment`` by k-means on the standardised logarithms of the :data:`TRAITS`.
 
     Customers with equal traits are fitted as one weighted point. Segments are numbered from the
@@ -28,9 +43,7 @@ def assign_segments(customers: DataFrame, segments: int, seed: int = 1) -> DataF
     position = array_to_vector(F.array(scaled)).alias("features")
 
     points = customers.groupBy(*TRAITS).agg(F.count("*").cast("double").alias("weight"))
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=60, tol=0.01).fit(
-        points.select(position, "weight")
-    )
+    model = _best_clustering(materialize(points).select(position, "weight"), segments)
     recency = [center[0] for center in model.clusterCenters()]
     by_recency = sorted(range(len(recency)), key=recency.__getitem__)
     numbers = F.lit([by_recency.index(cluster) for cluster in range(len(recency))])

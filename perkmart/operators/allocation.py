@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import ColumnOrName
 from perkmart.functions.money import round_money, safe_divide, zero_if_null
-from perkmart.operators.joins import salt
+from perkmart.operators.joins import lookup, salt
 
 
 def with_group_total(
@@ -26,7 +26,7 @@ def with_group_total(
         .agg(F.sum(amount).alias("_subtotal"))
         .select("_slice", F.sum("_subtotal").over(group).alias(name))
     )
-    return sliced.join(totals, "_slice", "left").drop("_slice")
+    return lookup(sliced, totals, "_slice").drop("_slice")
 
 
 def with_share(

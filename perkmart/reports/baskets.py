@@ -41,13 +41,15 @@ def voucher_vs_plain_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = baskets.join(
         with_voucher.withColumn("basket_kind", F.lit("voucher")), "transaction_id", "left"
     ).fillna({"basket_kind": "plain"})
-    sizes = cumulative_counts(kinds, ["gross"], ["basket_kind"], sums=["lines", "cogs"])
+    # The last bits of a sum can differ when a task is repeated, so they must not steer a shuffle.
+    sized = kinds.withColumn("size", F.round("gross", 8))
+    sizes = cumulative_counts(sized, ["size"], ["basket_kind"], sums=["lines", "gross", "cogs"])
     totals = sizes.groupBy("basket_kind").agg(
         F.sum("copies").alias("baskets"),
         F.sum("lines").alias("basket_lines"),
-        F.sum(F.col("gross") * F.col("copies")).alias("gross_sales"),
+        F.sum("gross").alias("gross_sales"),
         F.sum("cogs").alias("cogs"),
-        exact_percentile("gross", 50).alias("median_gross"),
+        exact_percentile("size", 50).alias("median_gross"),
     )
     margin = F.col("gross_sales") - F.col("cogs")
     return totals.withColumn("margin_rate", safe_divide(margin, "gross_sales"))

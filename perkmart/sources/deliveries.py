@@ -22,7 +22,7 @@ from perkmart.sources.csv_lines import (
     typed_cells,
 )
 from perkmart.sources.raw import export_path
-from perkmart.sources.scratch import scratch_folder, small_frame
+from perkmart.sources.scratch import scratch_folder
 
 INBOX_FILES_SCHEMA = "file_id bigint, drop_date date, file_name string, header string"
 INBOX_LINES_SCHEMA = "line_id bigint, file_id bigint, line string"
@@ -60,25 +60,31 @@ def position_in_header(name: str) -> str:
     return f"int(nullif(array_position(columns, {name}), 0))"
 
 
+def _for_listed_file(value_of_table: Callable[[str], str]) -> str:
+    """SQL for a value that depends on the table that ``file_name`` feeds; null if it is unlisted.
+
+    A join to the manifest would inflate Spark's size estimate and cost the files their broadcast.
+    """
+    cases = (f"when '{name}' then {value_of_table(table)}" for name, table in MANIFEST.items())
+    return f"case file_name {' '.join(cases)} end"
+
+
 class Inbox:
     """Deliveries kept as two tables: one row per file, and one row per line after the header.
 
-    ``files`` gains each header's ``columns`` and, for a listed file, the ``table_name`` it feeds,
-    that table's ``wanted`` columns and whether the header ``has_all_columns``.
+    ``files`` gains each header's ``columns`` and their number, the ``table_name`` that a listed
+    file feeds, and whether the header ``has_all_columns`` of that table.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame):
-        listed = small_frame(
-            files.sparkSession,
-            [(name, table, RAW_SCHEMAS[table].names) for name, table in MANIFEST.items()],
-            "file_name string, table_name string, wanted array<string>",
-        )
+        wanted = _for_listed_file(lambda table: f"array{tuple(RAW_SCHEMAS[table].names)}")
         headers = files.selectExpr("* except (header)", f"{header_names('header')} as columns")
         self.lines = lines
-        self.files = headers.join(listed, "file_name", "left").selectExpr(
+        self.files = headers.selectExpr(
             "*",
             "array_size(columns) as expected_cells",
-            "array_size(array_except(wanted, columns)) <=> 0 as has_all_columns",
+            f"{_for_listed_file(repr)} as table_name",
+            f"array_size(array_except({wanted}, columns)) <=> 0 as has_all_columns",
         )
 
     @classmethod

@@ -19,6 +19,7 @@ def raw_path(warehouse_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table from a folder of Parquet exports, or from a warehouse that the refresh fills."""
-    if files.exists(spark, f"{data_dir}/raw"):
+    export = export_path(data_dir, table)
+    if not files.exists(spark, export) and files.exists(spark, f"{data_dir}/raw"):
         return StoredTable(spark, raw_path(data_dir, table), RAW_SCHEMAS[table]).read()
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(export_path(data_dir, table))
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(export)

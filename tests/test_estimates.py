@@ -12,7 +12,7 @@ from perkmart.estimates.audiences import approx_brand_audience_overlap, approx_c
 from perkmart.estimates.hot_keys import WATCHED_KEYS, approx_hot_keys
 from perkmart.estimates.transactions import approx_sales_quantiles, store_audit_sample
 from tests.messy import messy_raw_tables
-from tests.support import connect, rows_of, write_tables
+from tests.support import SCHEMAS, connect, rows_of, write_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +38,13 @@ def tables():
 
 @pytest.fixture(scope="module")
 def data_dir(tables, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("estimates"), **tables)
+    """The tables in four files each, so that sketches from several tasks have to be merged."""
+    folder = tmp_path_factory.mktemp("estimates")
+    for table in SCHEMAS:
+        for part in range(4):
+            path = folder / f"{table}.parquet" / f"{part}.parquet"
+            write_table(path, table, tables.get(table, [])[part::4])
+    return str(folder)
 
 
 def exact(data_dir: str, query: str) -> list[tuple]:

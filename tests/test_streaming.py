@@ -25,12 +25,21 @@ LAST_WRITTEN = {
 FEEDS = {"voucher_redemption", "voucher_codes", "voucher_sales", "customer_history", "inbox_lines"}
 
 
-def deliver(data_dir: Path, part: int) -> None:
-    """Add a third of each feed's rows as one more file. Other tables are whole from the start."""
+def prepare(data_dir: Path) -> None:
+    """Write the tables that are complete from the start, and an empty folder for each feed."""
     for table, rows in (messy_raw_tables() | messy_inbox()).items():
-        if table in FEEDS or part == 0:
-            arrived = rows[part::3] if table in FEEDS else rows
-            write_table(data_dir / f"{table}.parquet" / f"{part}.parquet", table, arrived)
+        if table in FEEDS:
+            (data_dir / f"{table}.parquet").mkdir(parents=True)
+        else:
+            write_table(data_dir / f"{table}.parquet", table, rows)
+
+
+def deliver(data_dir: Path, part: int) -> None:
+    """Add a third of each feed's rows as one more file."""
+    tables = messy_raw_tables() | messy_inbox()
+    for table in FEEDS:
+        path = data_dir / f"{table}.parquet" / f"{part}.parquet"
+        write_table(path, table, tables[table][part::3])
 
 
 def forget_last_commit(output_dir: Path) -> None:
@@ -53,6 +62,8 @@ def outcomes(request, spark, tmp_path_factory):
         def run():
             return jobs[name](session, str(data_dir), str(output_dir))
 
+        prepare(data_dir)
+        run().collect()
         deliver(data_dir, 0)
         run()
         forget_last_commit(output_dir)
