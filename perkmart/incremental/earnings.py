@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.functions.money import safe_divide, sum_or_zero, zero_if_null
+from perkmart.functions.money import safe_divide, zero_if_null
 from perkmart.operators.allocation import with_group_total
 from perkmart.operators.joins import lookup, matching
 from perkmart.plans.fact import usage_status
@@ -81,41 +81,42 @@ class VoucherEarnings:
         # and a sale weighs as much as all the fact rows that its code would reach.
         carts = staging.redemptions.groupBy("cart_id").agg(F.count("*").alias("payments"))
         issued = lookup(staging.codes.where(present("voucher_code")), carts, "cart_id", "inner")
-        self._vouchers = materialize(
-            issued.groupBy("cart_id", "voucher_code").agg(F.sum("payments").alias("copies"))
-        )
-        self._reach = materialize(
-            self._vouchers.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
-        )
+        pairs = issued.groupBy("cart_id", "voucher_code").agg(F.sum("payments").alias("copies"))
+        with temporarily_stored(pairs) as pairs:
+            reach = pairs.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
+            self._reach = materialize(reach)
+            self._vouchers = materialize(lookup(pairs, self._reach, "voucher_code"))
 
     def merge(self, sales: DataFrame, batch_id: int) -> None:
         """Take in staged sales and update every voucher of the transactions that they touch."""
         if self.table.has_batch(batch_id):
             return
-        reached = weigh_batch(sales, self._promo_lines).join(self._reach, "voucher_code")
+        reach = matching(self._reach, sales, "voucher_code")
+        reached = lookup(weigh_batch(sales, self._promo_lines), reach, "voucher_code", "inner")
         weight = (F.col("weight") * F.col("reach")).alias("weight")
         weighted = reached.select(*SHARE_KEY, "sales_after_discount", weight)
         with temporarily_stored(weighted) as batch:
             self._shares.merge(batch, batch_id)
-            vouchers = lookup(self._vouchers, self._revised_codes(batch), "voucher_code", "inner")
-            revised = {
-                "voucher_status": usage_status("transaction_id"),
-                "net_sales": zero_if_null("earned") * F.col("copies") / F.col("reach"),
-            }
-            self.table.add(vouchers.withColumns(revised), batch_id)
-
-    def _revised_codes(self, batch: DataFrame) -> DataFrame:
-        """What each code in a touched transaction has ``earned``; at first, every code."""
-        if self.table.current() is None:
-            shares, how = self._shares.table.read(), "left"
-        else:
+            if self.table.current() is None:
+                self._revise(self._vouchers, self._shares.table.read(), batch_id)
+                return
             touched = self._shares.table.read(keys=batch.select("transaction_id"))
-            shares, how = self._shares.table.read(keys=touched.select("voucher_code")), "inner"
+            # Once stored, a few touched codes are broadcast, and the large tables are only scanned.
+            with temporarily_stored(touched.select("voucher_code").distinct()) as codes:
+                vouchers = lookup(self._vouchers, codes, "voucher_code", "left_semi")
+                self._revise(vouchers, self._shares.table.read(keys=codes), batch_id)
+
+    def _revise(self, vouchers: DataFrame, shares: DataFrame, batch_id: int) -> None:
+        """Store ``vouchers`` anew from all the ``shares`` of their codes."""
         earned = shares.groupBy("voucher_code").agg(
             F.max("transaction_id").alias("transaction_id"),
-            sum_or_zero("allocated_net_sales").alias("earned"),
+            F.sum("allocated_net_sales").alias("earned"),
         )
-        return self._reach.join(earned, "voucher_code", how)
+        revised = {
+            "voucher_status": usage_status("transaction_id"),
+            "net_sales": zero_if_null("earned") * F.col("copies") / F.col("reach"),
+        }
+        self.table.add(lookup(vouchers, earned, "voucher_code").withColumns(revised), batch_id)
 
 
 def late_sales_merge(

@@ -23,7 +23,8 @@ WITH staged_cells(table_name, column_name, value) AS (
         UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name, count(cell.table_name) AS row_count,
-       count(cell.table_name) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
+       count(cell.table_name) - count(value) AS null_count,
+       count(DISTINCT if(value = '-0.0', '0.0', value)) AS distinct_count,
        (min(value) FILTER (column_name LIKE '%date%'))::DATE AS min_date,
        (max(value) FILTER (column_name LIKE '%date%'))::DATE AS max_date
 FROM (SELECT table_name, unnest(wanted) AS column_name FROM manifest)

@@ -9,6 +9,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from perkmart.functions import cells
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
@@ -56,9 +58,10 @@ class CsvFile:
     lines: DataFrame
 
     def records(self, schema: StructType, tally: Observation | None = None) -> DataFrame:
-        """The columns of ``schema``, by header name, from every line that is not empty or broken.
+        """The columns of ``schema``, by header name. A broken line fails the job that reads it.
 
-        ``tally`` learns the number of ``lines``, ``broken`` lines and ``null_cells`` on the way.
+        With a ``tally``, broken lines are left out instead, and it learns the number of ``lines``,
+        ``broken`` lines and ``null_cells`` on the way.
         """
         columns = self._usable_columns()
         absent = [name for name in schema.names if name not in columns]
@@ -68,11 +71,13 @@ class CsvFile:
         numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(schema)])
         positions = {f"_{n}": columns.index(field.name) + 1 for n, field in enumerate(schema)}
         rows = typed_cells(self._split(), numbered, positions, keep=["defect"])
-        if tally is not None:
+        if tally is None:
+            sound = rows.where("defect is null or raise_error('broken CSV line: ' || defect)")
+        else:
             null_cells = " + ".join(f"count_if({name} is null)" for name in numbered.names)
             counts = ["count(*) as lines", "count(defect) as broken", f"{null_cells} as null_cells"]
-            rows = rows.observe(tally, *map(F.expr, counts))
-        return rows.where("defect is null").drop("defect").toDF(*schema.names)
+            sound = rows.observe(tally, *map(F.expr, counts)).where("defect is null")
+        return sound.drop("defect").toDF(*schema.names)
 
     def infer_schema(self) -> StructType:
         """Choose each column's type from all records, for a file without a declared schema."""
@@ -100,10 +105,19 @@ def _first_header(lines: DataFrame) -> list[str] | None:
 
 
 def open_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Open a CSV file of any size, or a folder of parts with one header; splits read in parallel.
+    """Open a CSV file of any size, or a folder of parts that all start with the same header.
 
-    A quoted cell may span lines only through :func:`open_multiline_csv`.
+    Large and compressed files are read line by line, so that many tasks can share one. Only where
+    every part is small enough to be read whole may a quoted cell hold a line break.
     """
+    parts = spark.read.format("binaryFile").load(path)
+    is_small = f"length <= {WHOLE_FILE_BYTES} and endswith(path, '.csv')"
+    if parts.where(f"not ({is_small})").select("path").isEmpty():
+        return _open_whole(spark, path)
+    return _open_by_line(spark, path)
+
+
+def _open_by_line(spark: SparkSession, path: str) -> CsvFile:
     starts = spark.read.text(path).where("_metadata.file_block_start = 0").toDF("line")
     # The CSV reader knows which line is a file's first. With no quote character and a separator
     # that cannot occur inside a line, it passes every later line through untouched.
@@ -111,8 +125,7 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     return CsvFile(_first_header(starts), lines)
 
 
-def open_multiline_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Open a file whose quoted cells may hold line breaks. One task reads it, so keep it small."""
+def _open_whole(spark: SparkSession, path: str) -> CsvFile:
     record = rf"((?:{cells.QUOTED_CELL}(?=[,\r\n]|\z)|[^,\r\n]++|,)++)"
     all_records = f"regexp_extract_all({cells.without_byte_order_mark('value')}, r'{record}')"
     records = spark.read.text(path, wholetext=True).selectExpr(

@@ -14,22 +14,13 @@ from perkmart.functions.cells import header_names
 from perkmart.operators.joins import not_matching
 from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources import files
-from perkmart.sources.csv_lines import (
-    CsvFile,
-    open_csv,
-    open_multiline_csv,
-    split_lines,
-    typed_cells,
-)
+from perkmart.sources.csv_lines import CsvFile, open_csv, split_lines, typed_cells
 from perkmart.sources.raw import export_path
 from perkmart.sources.scratch import scratch_folder
 
 INBOX_FILES_SCHEMA = "file_id bigint, drop_date date, file_name string, header string"
 INBOX_LINES_SCHEMA = "line_id bigint, file_id bigint, line string"
 
-# Files up to this size are read whole, so that their quoted cells may hold line breaks.
-MULTILINE_MAX_BYTES = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -43,16 +34,9 @@ def folder_delivery(
     spark: SparkSession, folder: str, day: datetime.date, manifest: Mapping[str, str] = MANIFEST
 ) -> Delivery:
     """The files of ``manifest`` that lie in ``folder``."""
-
-    def open_file(path: str) -> CsvFile:
-        is_plain_file = path.endswith(".csv") and not files.is_folder(spark, path)
-        if is_plain_file and files.size(spark, path) <= MULTILINE_MAX_BYTES:
-            return open_multiline_csv(spark, path)
-        return open_csv(spark, path)
-
     paths = {name: f"{folder}/{name}" for name in manifest}
     delivered = {name: path for name, path in paths.items() if files.exists(spark, path)}
-    return Delivery(day, {name: partial(open_file, path) for name, path in delivered.items()})
+    return Delivery(day, {name: partial(open_csv, spark, path) for name, path in delivered.items()})
 
 
 def position_in_header(name: str) -> str:

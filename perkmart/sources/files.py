@@ -18,12 +18,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(jvm_path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
-    file_system, jvm_path = _open(spark, path)
-    return file_system.getContentSummary(jvm_path).getLength()
-
-
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, jvm_path = _open(spark, pattern)

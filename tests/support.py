@@ -154,12 +154,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected), f"{len(actual)} rows are not {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as ``sql`` gives over the tables in ``data_dir``."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns and rows as ``sql`` gives over ``data_dir``; returns the number of rows."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SQL_TYPES.get(str(kind), str(kind)) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types)), (
             frame.dtypes, result.columns, types
         )
-        assert_same_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert_same_rows(frame, expected)
+    return len(expected)

@@ -18,7 +18,8 @@ def outcomes(request, spark, messy, empty, test_data):
     def compare(job: str, tables: str) -> None:
         result = JOBS[job](spark.newSession(), folders[tables])
         if job in DEFINED:
-            assert_matches_sql(result, plain_sql(job), folders[tables])
+            rows = assert_matches_sql(result, plain_sql(job), folders[tables])
+            assert rows or tables == "empty", "two empty results agreeing proves nothing"
         else:
             assert result.count() == 0
 

@@ -9,7 +9,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from perkmart.schemas import RAW_SCHEMAS
-from perkmart.sources.csv_lines import UnusableFile, open_csv, open_multiline_csv
+from perkmart.sources import csv_lines
+from perkmart.sources.csv_lines import UnusableFile, open_csv
 from perkmart.sources.csv_report import CsvReport, as_cells
 from perkmart.sources.files import NewFolder
 from perkmart.sources.scratch import materialize, shared_root, small_frame, temporarily_stored
@@ -109,27 +110,30 @@ def test_cells_have_no_exponents_nulls_or_nans(spark):
     assert rows_of(cells) == [("2025-01-02", "2025-01-02 03:04:05"), ("", "")]
 
 
-@pytest.mark.parametrize("open_file", [open_csv, open_multiline_csv])
-def test_csv_files_are_read_by_header_name(session, tmp_path, open_file):
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_csv_files_are_read_by_header_name(session, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", whole_file_bytes)
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     header = '\N{BYTE ORDER MARK}product_cogs,note,"transaction_id",sales_before_discount'
     lines = [
         f'{n}.5,"a, ""b""", T{n}\\,NA' for n in range(40)
     ] + ["", "1", "#1,x", "1,2,3,4,5", '"1"x,2']
     (tmp_path / "baskets.csv").write_bytes("\r\n".join([header, *lines]).encode())
-    file, tally = open_file(session, str(tmp_path / "baskets.csv")), Observation()
+    file, tally = open_csv(session, str(tmp_path / "baskets.csv")), Observation()
     assert_same_rows(
         file.records(RAW_SCHEMAS["bucket_sales"], tally),
         [(f" T{n}\\", None, n + 0.5) for n in range(40)] + [(None, None, 1.0), (None, None, None)],
     )
     assert (tally.get["lines"], tally.get["broken"]) == (44, 2)
+    with pytest.raises(PySparkException, match="broken CSV line"):
+        file.records(RAW_SCHEMAS["bucket_sales"]).collect()
 
 
 def test_quoted_cells_may_span_lines_in_a_small_file(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text(
         'voucher_id,voucher_name,promotion_name_en\n1,"a\nb",5" wide\n2,c,"d"'
     )
-    file = open_multiline_csv(spark, str(tmp_path / "catalog.csv"))
+    file = open_csv(spark, str(tmp_path / "catalog.csv"))
     assert_same_rows(
         file.records(RAW_SCHEMAS["voucher_history"]), [(1, "a\nb", '5" wide'), (2, "c", "d")]
     )
