@@ -1,4 +1,4 @@
-"""The command line: ``python -m perkmart {refresh,run,list}``."""
+"""The command line: ``python -m perkmart {refresh,sql,run,list}``."""
 
 import argparse
 import datetime
@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from perkmart.jobs import all_jobs
 from perkmart.plans.refresh import refresh
 from perkmart.plans.staging import TILL_DATE_FORMATS
@@ -31,6 +33,12 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 0 if summary.verdict.passed else 1
 
 
+def _sql(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    Warehouse(spark, arguments.warehouse).publish_views()
+    return _show_or_save(spark.sql(arguments.query), arguments.save)
+
+
 def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
@@ -41,9 +49,12 @@ def _run(arguments: argparse.Namespace) -> int:
         if name not in defaults:
             raise SystemExit(f"{arguments.job} takes: {', '.join(defaults) or 'nothing'}")
         options[name] = _parse(text, defaults[name])
-    result = job(build_session(), arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    return _show_or_save(job(build_session(), arguments.data_dir, **options), arguments.save)
+
+
+def _show_or_save(result: DataFrame, folder: str | None) -> int:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
     return 0
@@ -77,11 +88,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     daily.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     daily.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", help="run one job and show or save its result")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", metavar="FOLDER", help="write the result here as new Parquet")
+
+    sql = commands.add_parser("sql", parents=[saving], help="query the fact and staging views")
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+    sql.set_defaults(command=_sql)
+
+    run = commands.add_parser("run", parents=[saving], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet exports")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    run.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)

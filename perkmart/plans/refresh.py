@@ -5,14 +5,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from perkmart.operators.checks import Verdict
-from perkmart.plans.fact import FACT_VIEW, build_fact, in_report_order
+from perkmart.plans.fact import in_report_order
 from perkmart.plans.ingest import LoadOutcome, load_delivery
 from perkmart.plans.quality import check_fact
-from perkmart.plans.staging import Staging
 from perkmart.plans.warehouse import Warehouse
 from perkmart.sources.deliveries import Delivery, Inbox
 from perkmart.sources.scratch import output_or_scratch, small_frame
@@ -46,10 +44,9 @@ def refresh(
     fact views go live even if a check fails; only the report is held back.
     """
     loads = load_delivery(delivery, warehouse)
-    staging = Staging(warehouse.read_raw, sale_date_formats)
-    staging.publish()
-    fact, counts = warehouse.attempt("building the fact", lambda: _store_fact(staging, warehouse))
-    fact.createOrReplaceTempView(FACT_VIEW)
+    staging = warehouse.staging(sale_date_formats)
+    counts = warehouse.attempt("building the fact", lambda: warehouse.rebuild_fact(staging)).notes
+    fact = warehouse.publish_views(staging)
 
     verdict = warehouse.attempt("checking the fact", lambda: check_fact(fact, staging.sales))
     if verdict.passed:
@@ -71,16 +68,6 @@ def refresh(
     )
 
 
-def _store_fact(staging: Staging, warehouse: Warehouse) -> tuple[DataFrame, dict]:
-    counts = Observation()
-    fact = build_fact(staging).observe(
-        counts, F.count("*").alias("rows"), F.count("used_transaction_id").alias("used")
-    )
-    table = warehouse.fact(fact.schema)
-    table.replace(fact)
-    return table.read(), counts.get
-
-
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the daily job for every delivery in the inbox, oldest first; one summary row per day."""
     warehouse = Warehouse(spark, output_or_scratch(spark, output_dir, "warehouse"))

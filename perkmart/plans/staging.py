@@ -30,7 +30,7 @@ class Staging:
 
     def __init__(self, raw: Callable[[str], DataFrame], sale_date_formats: Sequence[str] = ()):
         self._raw = raw
-        self._sale_date_formats = sale_date_formats
+        self.sale_date_formats = list(sale_date_formats)
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
@@ -41,7 +41,7 @@ class Staging:
 
     def model(self, table: str) -> DataFrame:
         if table not in self._models:
-            formats = self._sale_date_formats if table == "voucher_sales" else ()
+            formats = self.sale_date_formats if table == "voucher_sales" else ()
             self._models[table] = stage(self._raw(table), table, formats)
         return self._models[table]
 

@@ -2,17 +2,19 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from perkmart.plans.fact import FACT_VIEW, build_fact
+from perkmart.plans.staging import Staging
 from perkmart.schemas import RAW_SCHEMAS
 from perkmart.sources.csv_lines import UnusableFile
 from perkmart.sources.csv_report import CsvReport
 from perkmart.sources.raw import raw_path
-from perkmart.sources.stored import StoredTable, VersionedFolder
+from perkmart.sources.stored import StoredTable, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
@@ -25,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.retry_delay_seconds = retry_delay_seconds
+        self.fact = VersionedFolder(spark, f"{root}/fact")
         self.report = CsvReport(spark, f"{root}/report")
 
     def raw_folder(self, table: str) -> VersionedFolder:
@@ -34,8 +37,37 @@ class Warehouse:
         """A declared raw table, which is empty until its first load."""
         return StoredTable(self.spark, raw_path(self.root, table), RAW_SCHEMAS[table]).read()
 
-    def fact(self, schema: StructType) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/fact", schema)
+    def rebuild_fact(self, staging: Staging) -> Version:
+        """Store the fact anew. The version's notes count its ``rows`` and the ``used`` ones."""
+
+        def write(path: str) -> dict:
+            fact, counts = build_fact(staging), Observation()
+            used = F.count("used_transaction_id").alias("used")
+            counted = fact.observe(counts, F.count("*").alias("rows"), used)
+            counted.write.mode("append").parquet(path)
+            return {
+                **counts.get,
+                "schema": fact.schema.toDDL(),
+                "sale_date_formats": staging.sale_date_formats,
+            }
+
+        return self.fact.publish(write)
+
+    def staging(self, sale_date_formats: Sequence[str] = ()) -> Staging:
+        return Staging(self.read_raw, sale_date_formats)
+
+    def publish_views(self, staging: Staging | None = None) -> DataFrame:
+        """Make the staging models and the stored fact queryable in this session; return the fact.
+
+        Without ``staging``, sale dates are read as they were when the fact was built.
+        """
+        stored = self.fact.current()
+        if stored is None:
+            raise FileNotFoundError(f"no refresh has built a fact in {self.root} yet")
+        (staging or self.staging(stored.notes["sale_date_formats"])).publish()
+        fact = self.spark.read.schema(stored.notes["schema"]).parquet(stored.path)
+        fact.createOrReplaceTempView(FACT_VIEW)
+        return fact
 
     def attempt(self, name: str, step: Callable[[], Result]) -> Result:
         """Run a step, and once more if it stops. A stopped step has published nothing."""

@@ -12,7 +12,14 @@ from perkmart.functions.columns import present
 from perkmart.functions.dates import format_month, month_index
 from perkmart.functions.money import sum_or_zero
 from perkmart.operators.joins import lookup
-from perkmart.plans.journeys import analysis_staging, cart_journeys, cart_uses, latest_payment_date
+from perkmart.plans.journeys import (
+    analysis_staging,
+    cart_journeys,
+    cart_uses,
+    latest_payment_date,
+    spent_vouchers,
+)
+from perkmart.plans.staging import Staging
 
 HORIZON_DAYS = (7, 14, 30, 60, 90)
 
@@ -70,34 +77,62 @@ def days_to_use_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def voucher_usage_curve(
-    spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZON_DAYS
-) -> DataFrame:
-    """The Kaplan-Meier share of each campaign's vouchers that is used within each horizon.
+def _daily_hazards(staging: Staging) -> DataFrame:
+    """Per campaign and ``day`` after purchase, the share of its waiting carts that was used then.
 
-    An unused voucher counts as at risk only for as long as it has existed, so a young campaign
-    does not look worse than an old one.
+    ``carts`` counts those whose story ends on that day, by ``uses`` or by being that old now. An
+    unused voucher is thus at risk only for as long as it has existed, and a young campaign does
+    not look worse than an old one.
     """
-    staging = analysis_staging(spark, data_dir)
     journeys = cart_journeys(staging.redemptions, staging.codes, staging.sales)
     age = F.datediff(latest_payment_date(staging.redemptions), "payment_date")
-    observed = journeys.where(~F.col("used") | (F.col("wait") >= 0)).withColumn(
-        "day", F.least(F.coalesce("wait", age), F.lit(max(horizons) + 1))
-    )
-    days = observed.groupBy("voucher_id", "day").agg(
-        F.count_if("used").alias("uses"), F.count("*").alias("carts")
+    observed = journeys.where(~F.col("used") | (F.col("wait") >= 0))
+    days = (
+        observed.withColumn("day", F.coalesce("wait", age))
+        .groupBy("voucher_id", "day")
+        .agg(F.count_if("used").alias("uses"), F.count("*").alias("carts"))
     )
     at_risk = F.sum("carts").over(Window.partitionBy("voucher_id").orderBy(F.desc("day")))
-    hazards = days.withColumn("hazard", F.col("uses") / at_risk).withColumn(
-        "horizon_days", F.explode(F.lit(list(horizons)))
-    )
+    return days.withColumn("hazard", F.col("uses") / at_risk)
+
+
+def voucher_usage_curve(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZON_DAYS
+) -> DataFrame:
+    """The Kaplan-Meier share of each campaign's vouchers that is used within each horizon."""
+    hazards = _daily_hazards(analysis_staging(spark, data_dir))
+    per_horizon = hazards.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
     within = F.col("day") <= F.col("horizon_days")
-    return hazards.groupBy("voucher_id", "horizon_days").agg(
+    return per_horizon.groupBy("voucher_id", "horizon_days").agg(
         sum_or_zero(F.when(within, F.col("uses"))).alias("used_carts"),
         (1 - F.product(F.when(within, 1 - F.col("hazard")).otherwise(1))).alias("used_share"),
     )
 
 
+def voucher_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign's unspent vouchers will still cost, and the share that is never spent.
+
+    A voucher's chance of a later use is read off its campaign's usage curve beyond its present
+    age, so old vouchers count for little. A use costs the campaign's mean discount so far.
+    """
+    staging = analysis_staging(spark, data_dir)
+    oldest_first = Window.partitionBy("voucher_id").orderBy(F.desc("day"))
+    later_days = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
+    stays_unused = F.coalesce(F.product(1 - F.col("hazard")).over(later_days), F.lit(1.0))
+    ages = _daily_hazards(staging).withColumn("stays_unused", stays_unused)
+
+    waiting = F.col("carts") - F.col("uses")
+    campaigns = ages.groupBy("voucher_id").agg(
+        F.sum(waiting).alias("open_carts"),
+        F.sum(waiting * (1 - F.col("stays_unused"))).alias("expected_uses"),
+        (F.sum(waiting * F.col("stays_unused")) / F.sum("carts")).alias("breakage_rate"),
+    )
+    spent = spent_vouchers(staging, "voucher_id")
+    discounts = spent.groupBy("voucher_id").agg(F.avg("voucher_discount").alias("discount"))
+    cost = (F.col("expected_uses") * F.col("discount")).alias("expected_discount")
+    return campaigns.join(discounts, "voucher_id", "left").select(*campaigns.columns, cost)
+
+
 def redeem_to_use_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's carts by how many calendar months later they were first spent."""
     staging = analysis_staging(spark, data_dir)

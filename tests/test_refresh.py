@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import re
 from operator import itemgetter
 from pathlib import Path
 
@@ -169,12 +170,19 @@ def test_a_table_without_a_declared_schema_gets_an_inferred_one(spark, tmp_path)
     assert_same_rows(stored, [(1, 0.5, 2, "a"), (2, None, 3, "b")])
 
 
-def test_the_command_line_runs_a_day_and_then_a_job(spark, tmp_path, capsys):
+def test_the_command_line_runs_a_day_a_query_and_a_job(spark, tmp_path, capsys):
     folder, warehouse = write_files(tmp_path / "csv", SOUND_FILES), str(tmp_path / "warehouse")
     assert main(["refresh", folder, warehouse, "--slash-dates", "--single-file"]) == 0
     path = capsys.readouterr().out.splitlines()[-1].removeprefix("standing report: ")
     assert [row["used_date"] for row in report_rows(path)] == ["2025-02-10", "", "2025-02-10"]
 
+    for view in (FACT_VIEW, "staged_voucher_sales"):
+        spark.catalog.dropTempView(view)
+    query = f"""select sum(allocated_product_cogs), max(transaction_date)
+        from {FACT_VIEW} join staged_voucher_sales on voucher_code = redeem_voucher_code"""
+    assert main(["sql", warehouse, query]) == 0
+    assert re.search(r"400\.0\| +2025-02-10", capsys.readouterr().out)
+
     saved = str(tmp_path / "streaks")
     assert main(
         ["run", "redemption_streaks", warehouse, "--set", "max_gap_days=3", "--save", saved]
