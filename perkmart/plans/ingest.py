@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perkmart.plans.warehouse import Warehouse, first_line
+from perkmart.plans.warehouse import Warehouse
+from perkmart.retry import first_line
 from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources.csv_lines import CsvFile, UnusableFile
 from perkmart.sources.deliveries import Delivery, Inbox

@@ -1,24 +1,18 @@
-"""The folder that the daily job maintains, and its rule for retrying a stopped step."""
+"""The folder that the daily job maintains."""
 
-import logging
-import time
 from collections.abc import Callable, Sequence
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.plans.fact import FACT_VIEW, build_fact
 from perkmart.plans.staging import Staging
+from perkmart.retry import Result, with_retry
 from perkmart.schemas import RAW_SCHEMAS
-from perkmart.sources.csv_lines import UnusableFile
 from perkmart.sources.csv_report import CsvReport
 from perkmart.sources.raw import raw_path
 from perkmart.sources.stored import StoredTable, Version, VersionedFolder
 
-log = logging.getLogger(__name__)
-Result = TypeVar("Result")
-
 
 class Warehouse:
     """``raw/<table>``, ``fact`` and ``report`` under one root, each replaced in a single step."""
@@ -71,16 +65,4 @@ class Warehouse:
 
     def attempt(self, name: str, step: Callable[[], Result]) -> Result:
         """Run a step, and once more if it stops. A stopped step has published nothing."""
-        try:
-            return step()
-        except UnusableFile:
-            raise
-        except Exception as error:
-            log.warning("%s stopped and will be retried: %s", name, first_line(error))
-            time.sleep(self.retry_delay_seconds)
-            return step()
-
-
-def first_line(error: Exception) -> str:
-    """An error's message without the JVM stack trace."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__
+        return with_retry(name, step, self.retry_delay_seconds)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from perkmart.functions import cells
+from perkmart.retry import PermanentFailure
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
-class UnusableFile(Exception):
-    """A file's own contents keep it from loading, so trying again would not help."""
+class UnusableFile(PermanentFailure):
+    """A file's own contents keep it from loading."""
 
 
 def split_lines(lines: DataFrame, expected_cells: str = "expected_cells") -> DataFrame:

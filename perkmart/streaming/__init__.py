@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Each job works through whatever has arrived and returns its table. Called again with the same
-``output_dir`` it resumes from its checkpoint, without losing or doubling rows. None uses a
-watermark, because the tills and the loyalty system deliver rows arbitrarily late.
+Each job works through whatever has arrived and returns its table. If it stops on the way it resumes
+once from its checkpoint, and so does any later call with the same ``output_dir``, without losing or
+doubling rows. None uses a watermark, because the tills and the loyalty system deliver rows
+arbitrarily late.
 """

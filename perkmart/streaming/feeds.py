@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
+from perkmart.retry import with_retry
 from perkmart.schemas import RAW_SCHEMAS
 from perkmart.sources import files
 from perkmart.sources.raw import export_path
@@ -39,13 +40,17 @@ def staged_feeds(spark: SparkSession, data_dir: str) -> Staging:
 
 
 def drain(writer: DataStreamWriter, output_dir: str) -> None:
-    """Run a stream until it has processed everything that has arrived."""
+    """Process everything that has arrived. A stream that stops resumes from its checkpoint."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def run() -> None:
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    with_retry(f"the stream into {output_dir}", run)
 
 
 def for_each_batch(

@@ -80,25 +80,28 @@ class Crash(Exception):
     """A made-up death of the application."""
 
 
-_crashing_roots: set[str] = set()
+_crashes_left: dict[str, float] = {}
 _write_note = files.write_note
 
 
 def _write_note_or_crash(spark: SparkSession, path: str, text: str) -> None:
-    if path.rpartition("/version=")[0] in _crashing_roots:
+    root = path.rpartition("/version=")[0]
+    if _crashes_left.get(root):
+        _crashes_left[root] -= 1
         raise Crash(path)
     _write_note(spark, path, text)
 
 
 @contextmanager
-def crash_on_publish(root: str) -> Iterator[None]:
+def crash_on_publish(root: str, times: float = math.inf) -> Iterator[None]:
     """Writes to the stored table at ``root`` finish their files and then die before publishing."""
     files.write_note = _write_note_or_crash
-    _crashing_roots.add(root)
+    _crashes_left[root] = times
     try:
         yield
     finally:
-        _crashing_roots.remove(root)
+        unused = _crashes_left.pop(root)
+    assert unused in (0, math.inf), "fewer writes crashed than planned"
 
 
 def plan_text(frame: DataFrame) -> str:

@@ -175,8 +175,8 @@ def test_cost_estimates_beat_one_overall_ratio(results, sample):
 
 def test_held_out_data_cannot_influence_a_model(spark, messy, tmp_path):
     def from_july(text):
-        day = pd.to_datetime(text, errors="coerce")
-        return day is not None and day >= JULY
+        days = (pd.to_datetime(text, format=f, errors="coerce") for f in ("%Y-%m-%d", "%m/%d/%Y"))
+        return any(day is not None and day >= JULY for day in days)
 
     altered = messy_raw_tables()
     altered["voucher_sales"] = [

@@ -68,12 +68,14 @@ def outcomes(request, spark, tmp_path_factory):
         run()
         forget_last_commit(output_dir)
         deliver(data_dir, 1)
+        last_table = str(output_dir / (LAST_WRITTEN[name] or ""))
         if LAST_WRITTEN[name]:
-            crashing = crash_on_publish(str(output_dir / LAST_WRITTEN[name]))
-            with crashing, pytest.raises(StreamingQueryException):
+            with crash_on_publish(last_table), pytest.raises(StreamingQueryException):
                 run()
         deliver(data_dir, 2)
-        assert_matches_sql(run(), plain_sql(name), str(data_dir))
+        # A single stop is not even noticed by the caller.
+        with crash_on_publish(last_table, times=1 if LAST_WRITTEN[name] else 0):
+            assert_matches_sql(run(), plain_sql(name), str(data_dir))
 
     yield from run_side_by_side(request, feed_in_parts)
 
