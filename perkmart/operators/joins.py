@@ -6,9 +6,12 @@ No join carries a broadcast hint: Spark broadcasts a side only after checking it
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+POSITION = "_position"
+
 # A key with more rows than this is worth splitting over several tasks.
 CROWDED_KEY_SETTING = "spark.perkmart.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 500_000
@@ -73,31 +76,47 @@ def crowded_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in crowded.limit(MAX_CROWDED_KEYS).collect()]
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add :data:`POSITION`, a number to salt by that differs even between identical rows.
+
+    It comes from the row's place in its Parquet file. Unlike a random number that is the same
+    when a lost task is repeated. Rows from any other source make do with a hash of their values.
+    """
+    if POSITION in rows.columns:
+        return rows
+    try:
+        return rows.withColumn(POSITION, F.hash(rows.metadataColumn("_metadata")["row_index"]))
+    except AnalysisException:
+        return rows.withColumn(POSITION, F.hash(*rows.columns))
+
+
 def salt_count(rows: DataFrame) -> int:
     """Into how many slices a hot key is cut: enough to cover all tasks of a shuffle evenly."""
     return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
-    """A row's slice. It comes from the row's own values, so a repeated task finds the same."""
+    """A row's slice, from columns that keep their values when a task is repeated."""
     return F.pmod(F.hash(*spread_by), F.lit(salt_count(rows))).alias("_salt")
 
 
-def fan_out(
-    rows: DataFrame, details: DataFrame, key: str, crowded: Sequence, spread_by: Sequence[str]
-) -> DataFrame:
+def fan_out(rows: DataFrame, details: DataFrame, key: str, crowded: Sequence) -> DataFrame:
     """Left-join ``rows`` to ``details``, where one key may have any number of detail rows.
 
     Spark cannot split the right side of a left join. The ``crowded`` keys of ``details`` are sure
-    to match, so they go through an inner join instead, salted by the details' ``spread_by``.
+    to match, so they go through a salted inner join instead. Each result has a :data:`POSITION`
+    made of those of both sides.
     """
-    if not crowded:
-        return rows.join(details, key, "left")
-    is_crowded = F.col(key).isin(*crowded)
-    is_calm = F.col(key).isNull() | ~is_crowded
-    calm = rows.where(is_calm).join(details.where(~is_crowded), key, "left")
-
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(rows) - 1))).alias("_salt")
-    copied = rows.where(is_crowded).select("*", every_salt)
-    sliced = details.where(is_crowded).select("*", salt(details, spread_by))
-    return calm.unionByName(copied.join(sliced, [key, "_salt"]).drop("_salt"))
+    rows = with_position(rows)
+    details = with_position(details).withColumnRenamed(POSITION, "_detail")
+    if crowded:
+        is_crowded = F.col(key).isin(*crowded)
+        is_calm = F.col(key).isNull() | ~is_crowded
+        calm = rows.where(is_calm).join(details.where(~is_crowded), key, "left")
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(rows) - 1))).alias("_salt")
+        copied = rows.where(is_crowded).select("*", every_salt)
+        sliced = details.where(is_crowded).select("*", salt(details, ["_detail"]))
+        joined = calm.unionByName(copied.join(sliced, [key, "_salt"]).drop("_salt"))
+    else:
+        joined = rows.join(details, key, "left")
+    return joined.withColumn(POSITION, F.hash(POSITION, "_detail")).drop("_detail")

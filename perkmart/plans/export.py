@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmart.plans.fact import build_fact, in_report_order
+from perkmart.plans.fact import build_ordered_fact
 from perkmart.plans.staging import Staging
 from perkmart.sources.csv_report import CsvReport
 from perkmart.sources.scratch import output_or_scratch
@@ -22,7 +22,7 @@ KEY_CELLS = [
 def report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the report without running the checks, and read its key cells back as a proof."""
     report = CsvReport(spark, output_or_scratch(spark, output_dir, "report"))
-    report.replace(in_report_order(build_fact(Staging.read(spark, data_dir))))
+    report.replace(build_ordered_fact(Staging.read(spark, data_dir)))
     cells = report.read()
     net_sales = cells["sales_after_discount"].cast("double")
     return cells.select(*KEY_CELLS, net_sales).fillna("")

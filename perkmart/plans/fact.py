@@ -15,6 +15,7 @@ from perkmart.functions.dates import format_day, format_month, format_time
 from perkmart.functions.money import round_money, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import allocate
+from perkmart.operators.joins import POSITION
 from perkmart.operators.ordering import number_rows
 from perkmart.plans.links import link_vouchers, link_weighted_sales
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
@@ -22,8 +23,8 @@ from perkmart.sources.scratch import materialize
 
 FACT_VIEW = "voucher_sales_fact"
 
-# What tells the rows of one transaction apart, above all the unused vouchers, which have none.
-SALT_COLUMNS = ["cart_id", "voucher_code"]
+# Ascending, with nulls first. The order id lets a busy day span many tasks.
+REPORT_ORDER = ["redeem_date", "redeem_order_id"]
 
 
 def usage_status(transaction_id: ColumnOrName) -> Column:
@@ -35,7 +36,7 @@ def allocate_per_transaction(
     rows: DataFrame, amounts: Mapping[str, str], places: int | None = 2
 ) -> DataFrame:
     """Split ``amounts`` by ``weight`` among the linked rows of each untrimmed transaction id."""
-    return allocate(rows, ["transaction_id"], "weight", amounts, SALT_COLUMNS, places)
+    return allocate(rows, ["transaction_id"], "weight", amounts, [POSITION], places)
 
 
 def allocated_rows(
@@ -45,7 +46,7 @@ def allocated_rows(
 
     Splitting reads its input twice. A few columns are cheaper to store than to join again.
     """
-    needed = dict.fromkeys([*SALT_COLUMNS, "transaction_id", "weight", *columns, *amounts.values()])
+    needed = dict.fromkeys([POSITION, "transaction_id", "weight", *columns, *amounts.values()])
     return allocate_per_transaction(materialize(rows.select(*needed)), amounts, places)
 
 
@@ -54,6 +55,15 @@ def build_fact(staging: Staging) -> DataFrame:
 
     An unused voucher has 0 in the plain amounts and, as a rule, null in the allocated ones.
     """
+    return _fact_with_position(staging).drop(POSITION)
+
+
+def build_ordered_fact(staging: Staging) -> DataFrame:
+    """The fact in report order. The sort stays parallel even if most rows are copies of one."""
+    return _fact_with_position(staging).orderBy(*REPORT_ORDER, POSITION).drop(POSITION)
+
+
+def _fact_with_position(staging: Staging) -> DataFrame:
     rows = allocate_per_transaction(
         link_vouchers(staging, profiled=True),
         {
@@ -96,19 +106,13 @@ def build_fact(staging: Staging) -> DataFrame:
         "bucket_product_cogs": round_money(zero_if_null("bucket_product_cogs")),
         "allocated_product_cogs": "allocated_cogs",
     }
-    return rows.select([as_column(value).alias(name) for name, value in columns.items()])
-
-
-def in_report_order(fact: DataFrame) -> DataFrame:
-    """Ascending by redemption date, nulls first. The further keys spread a busy day over tasks."""
-    ties = ["redeem_order_id", "redeem_voucher_code", "used_transaction_id"]
-    return fact.orderBy(F.asc_nulls_first("redeem_date"), *ties)
+    return rows.select(*(as_column(value).alias(name) for name, value in columns.items()), POSITION)
 
 
 def voucher_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact as the view ``voucher_sales_fact`` and return it in report order."""
-    build_fact(Staging.read(spark, data_dir)).createOrReplaceTempView(FACT_VIEW)
-    return in_report_order(spark.table(FACT_VIEW))
+    build_ordered_fact(Staging.read(spark, data_dir)).createOrReplaceTempView(FACT_VIEW)
+    return spark.table(FACT_VIEW)
 
 
 def fact_with_slash_dates(spark: SparkSession, data_dir: str) -> DataFrame:

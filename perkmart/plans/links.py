@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.money import total_discount
 from perkmart.functions.text import trim_key
-from perkmart.operators.joins import crowded_keys, fan_out, lookup
+from perkmart.operators.joins import crowded_keys, fan_out, lookup, with_position
 from perkmart.operators.latest import latest_per_key
 from perkmart.plans.staging import Staging
 
@@ -53,7 +53,7 @@ def with_profile(redemptions: DataFrame, profile_versions: DataFrame) -> DataFra
 
 def with_code(redemptions: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the codes issued for the cart."""
-    return fan_out(redemptions, codes, "cart_id", crowded_keys(codes, "cart_id"), ["voucher_code"])
+    return fan_out(redemptions, codes, "cart_id", crowded_keys(codes, "cart_id"))
 
 
 def with_promo(sales: DataFrame, promo_lines: DataFrame) -> DataFrame:
@@ -87,9 +87,8 @@ def with_sale(
     ``enrich`` joins further columns to the sales first. That gives the same rows as joining them
     afterwards, but keeps unused vouchers and the redemption's columns out of those shuffles.
     """
-    details = enrich(sales).withColumnRenamed("customer_id", "spender_id")
-    crowded = crowded_keys(sales, "voucher_code")
-    return fan_out(coded, details, "voucher_code", crowded, ["transaction_id", "ref_no"])
+    details = enrich(with_position(sales)).withColumnRenamed("customer_id", "spender_id")
+    return fan_out(coded, details, "voucher_code", crowded_keys(sales, "voucher_code"))
 
 
 def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:
@@ -102,7 +101,7 @@ def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:
         weighted = with_promo(sales, staging.promo_lines)
         return with_branch(with_basket(weighted, staging.basket_lines), staging.branches)
 
-    redemptions = staging.redemptions
+    redemptions = with_position(staging.redemptions)
     if profiled:
         redemptions = with_profile(redemptions, staging.profile_versions)
     coded = with_code(with_catalog(redemptions, staging.catalog), staging.codes)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmart.operators.checks import Verdict
-from perkmart.plans.fact import in_report_order
+from perkmart.plans.fact import REPORT_ORDER
 from perkmart.plans.ingest import LoadOutcome, load_delivery
 from perkmart.plans.quality import check_fact
 from perkmart.plans.warehouse import Warehouse
@@ -50,7 +50,7 @@ def refresh(
 
     verdict = warehouse.attempt("checking the fact", lambda: check_fact(fact, staging.sales))
     if verdict.passed:
-        rows, day = in_report_order(fact), str(delivery.day)
+        rows, day = fact.orderBy(REPORT_ORDER), str(delivery.day)
         warehouse.attempt("exporting", lambda: warehouse.report.replace(rows, single_file, day=day))
     else:
         log.warning("the report of %s is held back: %s", delivery.day, verdict.failures)

@@ -8,6 +8,7 @@ from perkmart.functions.money import round_money, safe_divide, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import with_group_total
 from perkmart.operators.checks import null_rows, orphan_values, repeated_values
+from perkmart.operators.joins import POSITION, with_position
 from perkmart.operators.ordering import number_rows
 from perkmart.plans import links
 from perkmart.plans.fact import build_fact, usage_status
@@ -93,7 +94,8 @@ def join_redemption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_redemption_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redemptions with the codes issued for them."""
     staging = Staging.read(spark, data_dir)
-    return links.with_code(staging.redemptions.select("cart_id", "customer_id"), staging.codes)
+    redemptions = staging.redemptions.select("cart_id", "customer_id")
+    return links.with_code(redemptions, staging.codes).drop(POSITION)
 
 
 def join_code_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +134,8 @@ def join_sale_basket(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's weight, its whole transaction's, and its share as a rounded percentage."""
     staging = Staging.read(spark, data_dir)
-    sales = links.with_promo(staging.sales, staging.promo_lines)
-    totalled = with_group_total(sales, ["transaction_id"], "weight", "total", ["voucher_code"])
+    sales = links.with_promo(with_position(staging.sales), staging.promo_lines)
+    totalled = with_group_total(sales, ["transaction_id"], "weight", "total", [POSITION])
     return totalled.select(
         trim_key("transaction_id").alias("transaction_id"),
         "voucher_code",

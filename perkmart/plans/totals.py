@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import zero_if_null
 from perkmart.operators.allocation import allocate
+from perkmart.operators.joins import POSITION, with_position
 from perkmart.operators.latest import latest_per_key
 from perkmart.plans.links import PROFILE_ORDER, total_baskets, total_promos, with_promo
 from perkmart.plans.staging import Staging
@@ -40,9 +41,10 @@ def latest_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_and_qty_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each receipt's promotions and units over its voucher sales, so both can be summed."""
     staging = Staging.read(spark, data_dir)
-    sales = with_promo(staging.sales.where(present("transaction_id")), staging.promo_lines)
+    completed = with_position(staging.sales).where(present("transaction_id"))
+    sales = with_promo(completed, staging.promo_lines)
     amounts = {"allocated_promo": "total_promo_discount", "allocated_qty": "qty"}
-    return allocate(sales, ["transaction_id"], "weight", amounts, ["voucher_code"], None).select(
+    return allocate(sales, ["transaction_id"], "weight", amounts, [POSITION], None).select(
         "transaction_id",
         "voucher_code",
         zero_if_null("total_promo_discount").alias("promo_total"),

@@ -8,7 +8,9 @@ import pytest
 from perkmart.plans.fact import FACT_VIEW, build_fact, voucher_sales_fact
 from perkmart.plans.quality import check_fact
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
-from tests.support import plan_text, write_tables
+from perkmart.schemas import RAW_SCHEMAS
+from perkmart.sources.raw import read_raw
+from tests.support import assert_same_rows, plan_text, write_tables
 
 ALLOCATED = [
     "allocated_sales_before_discount", "allocated_sales_after_discount", "allocated_product_cogs"
@@ -154,6 +156,12 @@ def test_slash_dates_are_read_only_on_request(spark, cases, cart):
     assert fact.where("redeem_order_id = 1").select("used_date").first()[0] == "2025-07-12"
 
 
+def test_raw_tables_may_come_from_a_catalog(session, cases, ordered_rows):
+    for table in RAW_SCHEMAS:
+        read_raw(session, cases, table).createOrReplaceTempView(table)
+    assert_same_rows(build_fact(Staging(session.table)), map(tuple, ordered_rows))
+
+
 def test_the_checks_find_the_planted_faults(spark, cases):
     staging = Staging.read(spark, cases)
     assert check_fact(build_fact(staging), staging.sales).failures == {

@@ -13,7 +13,7 @@ from perkmart.operators.allocation import allocate, with_group_total
 from perkmart.operators.checks import null_rows, orphan_values, repeated_values, run_checks
 from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.operators.graph import connected_components, page_rank
-from perkmart.operators.joins import CROWDED_KEY_SETTING, crowded_keys, fan_out, lookup
+from perkmart.operators.joins import CROWDED_KEY_SETTING, POSITION, crowded_keys, fan_out, lookup
 from perkmart.operators.latest import latest_per_key
 from perkmart.operators.ordering import cumulative_counts, exact_percentile, number_rows
 from perkmart.operators.sequences import collapse_runs, with_nearest_days, with_streak
@@ -61,8 +61,8 @@ def test_joins_keep_unmatched_rows_and_never_match_nulls(session):
         for b in [b for j, b in right if k is not None and j == k] or [None]
     ]
     assert crowded_keys(details, "k") == [1]
-    assert_same_rows(fan_out(rows, details, "k", [1], ["b"]), expected)
-    assert_same_rows(fan_out(rows, details, "k", [], ["b"]), expected)
+    assert_same_rows(fan_out(rows, details, "k", [1]).drop(POSITION), expected)
+    assert_same_rows(fan_out(rows, details, "k", []).drop(POSITION), expected)
     assert_same_rows(lookup(rows, details, "k"), expected)
 
 

@@ -20,13 +20,16 @@ from tests.support import assert_matches_sql, in_parallel, start_test_session, w
 ROWS, FILES = 36_000, 12
 HOT_ROWS = ROWS // 3
 
-JOBS = [
-    "voucher_sales_fact",
-    "report_row_order",
-    "customer_voucher_value",
-    "consent_at_redemption",
-    "profile_change_periods",
-    "version_rank",
+# Each job with the table, if any, in which every third row is moreover a copy of one row.
+CASES = [
+    ("voucher_sales_fact", None),
+    ("report_row_order", None),
+    ("customer_voucher_value", None),
+    ("consent_at_redemption", None),
+    ("profile_change_periods", None),
+    ("version_rank", None),
+    ("voucher_sales_fact", "voucher_redemption"),
+    ("voucher_sales_fact", "voucher_sales"),
 ]
 
 SMALL_CLUSTER = {
@@ -43,7 +46,7 @@ SMALL_CLUSTER = {
 }
 
 
-def write_skewed_tables(folder: Path) -> str:
+def write_skewed_tables(folder: Path, copied: str | None) -> str:
     """Made-up tables with a hot customer, day, transaction, receipt and, on other sales, code."""
     chance = random.Random(8)
 
@@ -84,8 +87,10 @@ def write_skewed_tables(folder: Path) -> str:
         },
     }
     for table, make in makers.items():
+        original = make(2)
         for part in range(FILES):
-            rows = map(make, range(part * ROWS // FILES, (part + 1) * ROWS // FILES))
+            numbers = range(part * ROWS // FILES, (part + 1) * ROWS // FILES)
+            rows = (original if table == copied and n % 3 == 2 else make(n) for n in numbers)
             write_table(folder / f"{table}.parquet" / f"{part}.parquet", table, rows)
     small_tables = {
         "voucher_history": [{"voucher_id": n, "voucher_name": f"V{n}"} for n in range(50)],
@@ -100,7 +105,8 @@ def write_skewed_tables(folder: Path) -> str:
 
 def run_with_event_log(folder: Path) -> Path:
     """Check every job's result in an application of its own, and return that one's event log."""
-    data_dir, jobs = write_skewed_tables(folder / "tables"), all_jobs()
+    jobs, variants = all_jobs(), {copied for _, copied in CASES}
+    data_dirs = {copied: write_skewed_tables(folder / f"{copied}", copied) for copied in variants}
     (folder / "events").mkdir()
     logging = {
         "spark.eventLog.enabled": "true",
@@ -110,18 +116,19 @@ def run_with_event_log(folder: Path) -> Path:
     }
     spark = start_test_session(folder, SMALL_CLUSTER | logging)
 
-    def run(name: str) -> None:
-        spark.sparkContext.setJobGroup(name, "hot keys")
+    def run(case: tuple) -> None:
+        name, data_dir = case[0], data_dirs[case[1]]
+        spark.sparkContext.setJobGroup(repr(case), "hot keys")
         assert_matches_sql(jobs[name](spark.newSession(), data_dir), plain_sql(name), data_dir)
 
-    in_parallel(run, JOBS)
+    in_parallel(run, CASES)
     spark.stop()
     return next((folder / "events").glob("local-*"))
 
 
 @pytest.fixture(scope="module")
 def largest_shuffle_reads(tmp_path_factory) -> Counter:
-    """Per job, the most shuffled rows that any one of its tasks read."""
+    """Per case, the most shuffled rows that any one of its tasks read."""
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
         log = process.submit(run_with_event_log, tmp_path_factory.mktemp("skew")).result()
     job_of_stage, largest = {}, Counter()
@@ -137,6 +144,6 @@ def largest_shuffle_reads(tmp_path_factory) -> Counter:
     return largest
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_task_receives_a_hot_key_whole(largest_shuffle_reads, name):
-    assert 0 < largest_shuffle_reads[name] < HOT_ROWS * 0.75
+@pytest.mark.parametrize("case", CASES, ids=repr)
+def test_no_task_receives_a_hot_key_whole(largest_shuffle_reads, case):
+    assert 0 < largest_shuffle_reads[repr(case)] < HOT_ROWS * 0.75
