@@ -39,14 +39,17 @@ def add_columns(
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names} | (set() if keep_source else {source})
     kept = [index for index, name in enumerate(rows.columns) if name.lower() not in replaced]
-    result = StructType([*(rows.schema[index] for index in kept), *added])
+    # Spark cannot pass every name to Python, so the other columns go by number.
+    numbered = rows.toDF(*(n if n == source else f"_{i}" for i, n in enumerate(rows.columns)))
+    result = StructType([*(numbered.schema[index] for index in kept), *added])
     names = result.names
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, source):
             yield pa.record_batch([*map(chunk.column, kept), *compute(chunk)], names)
 
-    return rows.mapInArrow(extend, result)
+    extended = numbered.mapInArrow(extend, result)
+    return extended.toDF(*(rows.columns[index] for index in kept), *added.names)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
