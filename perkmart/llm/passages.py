@@ -54,6 +54,11 @@ def _seeds(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lowest = _sliding(_sliding(np.pad(whole, WINNOW - 1), np.minimum), np.maximum)
         chosen = np.flatnonzero((whole == lowest[: len(whole)]) & (whole > 0))
 
+        # In a stutter all k-mers tie. One of them per window is enough.
+        windows = (chosen - words.bounds[owners[chosen]]) // WINNOW
+        alike = np.stack([owners[chosen], windows, whole[chosen].view(np.int64)])
+        chosen = chosen[np.diff(alike, prepend=-1).any(axis=0)]
+
         steps = range(0, CONTEXT_WORDS, SEED_WORDS)
         context = batches.combine(*(kmers[chosen + step] for step in steps)) >> np.uint64(33)
         yield pa.record_batch(
