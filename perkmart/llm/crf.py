@@ -9,6 +9,9 @@ from typing import NamedTuple
 import numpy as np
 
 _SWEEPS = 6
+_STEP = 2.0
+# In log odds for a label against none.
+_STRONG_FEATURE = 4.0
 
 
 class Graph(NamedTuple):
@@ -70,13 +73,25 @@ class SkipChainCrf(NamedTuple):
         known = np.append(self.keys, np.uint64(0))[places] == features
         return np.where(known, places, len(self.keys))
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        unary = self.weights[:, self.columns(graph.features)].sum(axis=1)
-        return propagate(unary, [graph.chain, graph.skip], self.potentials)[0]
+    def labels(self, graph: Graph) -> np.ndarray:
+        """Each token's most likely label, where 0 means that it is no entity.
+
+        Many faint hints can add up over the mentions of a frequent word. So a label stands only
+        if edges between tokens with that label lead to one that has a strong feature for it.
+        """
+        weights, edges = self.weights[:, self.columns(graph.features)], [graph.chain, graph.skip]
+        labels = propagate(weights.sum(axis=1), edges, self.potentials)[0].argmax(axis=0)
+        margins = weights[labels, :, np.arange(len(labels))] - weights[0].T
+        grounded = margins.max(axis=1) >= _STRONG_FEATURE
+        pairs = np.hstack(edges)
+        pairs = pairs[:, (labels[pairs[0]] == labels[pairs[1]]) & (labels[pairs[0]] > 0)]
+        for _ in range(_SWEEPS):
+            grounded[pairs[:, grounded[pairs].any(axis=0)]] = True
+        return labels * grounded
 
 
 def fit(
-    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 0.05
+    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 0.1
 ) -> SkipChainCrf:
     """Maximise the likelihood, as belief propagation estimates it, by AdaGrad with an L2 penalty.
 
@@ -96,5 +111,5 @@ def fit(
         for values, gain, square in zip(model[1:], (by_feature, observed - expected), squares):
             gradient = gain - penalty * values
             square += gradient**2
-            values += 0.7 * gradient / np.sqrt(square + 1)
+            values += _STEP * gradient / np.sqrt(square + 1)
     return model

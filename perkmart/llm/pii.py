@@ -65,24 +65,31 @@ class _Tokens:
         shape = described[places] & np.uint64(_SHAPE_BITS)
         word, before, earlier, after = map(word_at, (0, -1, -2, 1))
         gap = self._gaps(words.ends[places - 1], places == first)
+        _, firsts, groups = np.unique(
+            batches.combine(self.owners, word), return_index=True, return_inverse=True
+        )
+        is_first = firsts[groups] == np.arange(len(places))
+        repeats = np.flatnonzero(~is_first)
+        skip = np.stack([firsts[groups[repeats]], repeats])
+
+        # Two words that stand together again and again would talk each other into a label.
+        self.followed = np.flatnonzero((np.diff(places) == 1) & (gap[1:] == _SPACE))
+        pairs = groups[self.followed] * len(firsts) + groups[self.followed + 1]
+        once = self.followed[np.unique(pairs, return_index=True)[1]]
+        chain = np.stack([once, once + 1])
+
+        # What holds for a word as such counts at its first mention only, or it would add up.
         templates = (
-            [shape],
-            [word],
-            [shape, gap],
-            [shape, before],
+            [shape, is_first],
+            [word * is_first],
+            [shape, gap * is_first, is_first],
             [shape, before, gap],
             [shape, earlier, before],
-            [shape, after],
+            [after * is_first],
+            [(word == before) | (word == after)],
         )
         numbers = np.arange(1, len(templates) + 1, dtype=np.uint64)[:, None] + 0 * shape
         features = [batches.combine(n, *parts) for n, parts in zip(numbers, templates)]
-
-        follows = np.flatnonzero((np.diff(places) == 1) & (gap[1:] == _SPACE))
-        _, hubs, groups = np.unique(
-            batches.combine(self.owners, word), return_index=True, return_inverse=True
-        )
-        repeats = np.flatnonzero(hubs[groups] != np.arange(len(places)))
-        chain, skip = np.stack([follows, follows + 1]), np.stack([hubs[groups[repeats]], repeats])
         self.graph = crf.Graph(np.stack(features), chain, skip)
 
     def _gaps(self, previous_ends: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
@@ -103,9 +110,8 @@ class _Tokens:
 
     def spans(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
         """Runs of neighbours with one label, each with the number of its text."""
-        left, right = self.graph.chain
         goes_on = np.zeros(len(labels) + 1, bool)
-        goes_on[right] = labels[left] == labels[right]
+        goes_on[self.followed + 1] = labels[self.followed] == labels[self.followed + 1]
         heads, tails = (np.flatnonzero((labels > 0) & ~on) for on in (goes_on[:-1], goes_on[1:]))
         owners, kinds = self.owners[heads], [LABELS[label] for label in labels[heads]]
         starts = self.characters(self.starts[heads], owners)
@@ -153,7 +159,7 @@ def _spans(texts: pa.Array, tagger: crf.SkipChainCrf, describe) -> list[list[Spa
     for owner in np.flatnonzero(np.diff(np.searchsorted(telling, tokens.offsets))).tolist():
         text = tokens.data[tokens.offsets[owner] : tokens.offsets[owner + 1]].tobytes()
         found[owner].extend(pii_patterns.pattern_spans(text.decode(errors="replace")))
-    for owner, span in tokens.spans(tagger.marginals(tokens.graph).argmax(axis=0)):
+    for owner, span in tokens.spans(tagger.labels(tokens.graph)):
         found[owner].append(span)
     return [list(_in_order(spans)) for spans in found]
 

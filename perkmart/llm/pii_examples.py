@@ -31,9 +31,10 @@ INTRODUCTIONS = {
 }
 # Phrases that say nothing about what they hold.
 MENTIONS = (
-    "and {} was|with {} at|of {},|for {}.|is {} the|by {} in|then. {} had|so.\n{} is|see ({})|"
-    'the {} on|from {} to|so, {} and|said "{}"|order number {}|version: {}|id = "{}"'
+    "and {} was|with {} at|of {},|for {}.|is {} the|by {} in|see ({})|the {} on|from {} to|"
+    'so, {} and|said "{}"|order number {}|version: {}|id = "{}"'
 ).split("|")
+OPENINGS = "then. {} had|so.\n{} is|it. {} was|now. {}|again.\n{}|more. {}".split("|")
 
 
 def _made_up(kind: str, random: Random) -> list[str]:
@@ -56,17 +57,25 @@ def _made_up(kind: str, random: Random) -> list[str]:
 
 
 def _mention(random: Random) -> str:
-    return random.choice(MENTIONS) if random.random() < 0.5 else "{}"
+    return random.choice((random.choice(MENTIONS), "{}", random.choice(OPENINGS)))
+
+
+def _capitalised_noise(random: Random) -> str:
+    """A headline, a table row or a stutter: many capitalised words in a row that name nobody."""
+    words = [word for _ in range(random.randint(3, 6)) for word in _made_up("name", random)]
+    forms = (" ".join(words), " | ".join(words), " ".join(words[:1] * random.randint(3, 40)))
+    return random.choice(forms).upper() if random.random() < 0.2 else random.choice(forms)
 
 
 def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
     """Phrase, filling and kind, or no kind for a decoy."""
+    yield "{}", _capitalised_noise(random), None
     for kind, introductions in INTRODUCTIONS.items():
         for is_entity in (True, False, False):
             words = _made_up(kind, random)
             phrase = random.choice(introductions) if is_entity else _mention(random)
             yield phrase, " ".join(words), kind if is_entity else None
-            for _ in range(random.choice((0, 1, 1, 2, 3) if is_entity else (0, 0, 0, 1, 2, 3, 12))):
+            for _ in range(random.choice((0, 0, 0, 1, 1, 2, 3, 10))):
                 part = random.choice((" ".join(words), random.choice(words)))
                 part = part.upper() if random.random() < 0.1 else part
                 yield _mention(random), part, kind if is_entity else None
