@@ -153,12 +153,12 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)
         spelled = binary_array(data[inside], offsets_of(self.ends - self.starts))
         encoded = spelled.dictionary_encode()
-        self.vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-        self.codes = encoded.indices.to_numpy()
+        self.vocabulary, self.codes = encoded.dictionary, encoded.indices.to_numpy()
 
     def values(self, function: Callable[[bytes], int]) -> np.ndarray:
         """An unsigned 64-bit value for each word."""
-        return np.fromiter(map(function, self.vocabulary), np.uint64)[self.codes]
+        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(function, distinct), np.uint64)[self.codes]
 
     def owners(self) -> np.ndarray:
         """The number of each word's text."""

@@ -1,24 +1,23 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-The transducer reads characters and writes piece ids. Encoding composes it with a text, lazily, and
-takes the shortest path in the tropical semiring, where weights add along a path and the least wins.
-
-A unigram model weighs a piece by its negative log probability. BPE has no such weights, but a
-sequence is its result exactly if every two neighbours would stay apart when merged alone (Berglund
-et al., "Constructing a BPE Tokenization DFA", 2024). Those steps weigh 0 and all others infinity.
+The transducer reads bytes and writes piece ids. Composing it with a text gives a lattice, and the
+encoding is that lattice's shortest path in the tropical semiring, where weights add along a path
+and the least wins. A unigram model weighs a piece by its negative log probability. BPE has no such
+weights; there a step from piece to piece weighs 0 if BPE can leave the two side by side, and
+infinity if not, so that the one finite path is exactly BPE's result.
 """
 
 import os
-from array import array
-from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from perkmart.llm import batches
+from perkmart.llm.merge_rules import MergeRules
 from perkmart.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel, parse_model
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -27,8 +26,10 @@ _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _FALLBACK_PENALTY = 10.0
-_NO_MERGE = float("-inf")
+# No piece holds this byte, since UTF-8 never does.
+_STOP = b"\xff"
 _ID_BYTES = 4
+_REMEMBERED_BYTES = 4 << 20
 
 
 class Transducer:
@@ -39,10 +40,10 @@ class Transducer:
     """
 
     def __init__(self, model: PieceModel):
-        self.is_bpe, self.end_id, self.size = model.algorithm == BPE, model.end_id, len(model.pieces)
+        self.end_id, self.size = model.end_id, len(model.pieces)
         self.add_dummy_prefix = model.add_dummy_prefix
         self.remove_extra_whitespace = model.remove_extra_whitespace
-        self.ids, self.scores, self.byte_ids, surfaces = {}, {}, {}, []
+        ids, scores, surfaces, self.byte_ids = {}, {}, [], np.zeros(256, np.int32)
         for number, (text, score, kind) in enumerate(model.pieces):
             text = text.replace(_SPACE_MARK, " ")
             if kind == BYTE:
@@ -51,63 +52,93 @@ class Transducer:
             else:
                 surfaces.append({NORMAL: text, UNKNOWN: _UNKNOWN_TEXT}.get(kind, "").encode())
             if kind == NORMAL:
-                self.ids[text], self.scores[text] = number, score
+                ids[text], scores[text] = number, score
         self.surfaces = pa.array(surfaces, pa.binary())
-
-        # The states are the prefixes of pieces. One that is a whole piece has an arc to the start.
-        self.states = {text[:end]: None for text in self.ids for end in range(1, len(text))}
-        self.states |= {text: 0.0 if self.is_bpe else -score for text, score in self.scores.items()}
-        rarest = min(self.scores.values(), default=0.0)
-        self.fallback_weight = 0.0 if self.is_bpe else _FALLBACK_PENALTY - rarest
+        self.lengths = np.array(list(map(len, surfaces)), np.int32)
+        self.is_character = np.array([len(piece.text) == 1 for piece in model.pieces])
+
+        self.weights, self.merge_rules = np.zeros(self.size), None
+        if model.algorithm == BPE:
+            self.merge_rules = MergeRules(ids, scores, self.size)
+        else:
+            self.weights[list(ids.values())] = np.negative(list(scores.values()))
+            first_bytes = np.delete(self.byte_ids, np.s_[0x80:0xC0])
+            self.weights[first_bytes] = self.weights.max() + _FALLBACK_PENALTY
+        self._compile({text.encode(): number for text, number in ids.items()})
+        self._words = self._paths = pa.array([], pa.binary())
+
+    def _compile(self, pieces: dict[bytes, int]) -> None:
+        """The states are the prefixes of pieces. Arc n reads one byte and leads to state n + 1."""
+        prefixes = sorted({piece[:end] for piece in pieces for end in range(1, len(piece) + 1)})
+        states = {prefix: number for number, prefix in enumerate([b"", *prefixes])}
+        self.arcs = pd.Index([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
+        self.outputs = np.array([pieces.get(prefix, -1) for prefix in states], np.int32)
 
         # Between two bytes that stand together in no piece, every path is back at the start.
         self.separable = np.ones((256, 256), bool)
         self.separable[:, 0x80:0xC0] = False
-        pairs = {pair for text in self.ids for pair in pairwise(text.encode())}
-        self.separable[tuple(np.array(list(pairs), int).reshape(-1, 2).T)] = False
-        self._steps = self._paths = None
-
-    def _stay_apart(self, neighbours: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces, best score first, gives those pieces."""
-        symbols = list("".join(neighbours))
-        while len(symbols) > 1:
-            scores = [self.scores.get(left + right, _NO_MERGE) for left, right in pairwise(symbols)]
-            if (best := max(scores)) == _NO_MERGE:
-                break
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == [piece for piece in neighbours if piece]
-
-    def _shortest_path(self, spelling: bytes) -> bytes:
-        """Dijkstra's algorithm on the composition with one stretch of text; its ids as bytes.
-
-        Under BPE just one finite path leads to each place, so in both kinds of model a place is
-        settled by the first piece that reaches it. Of equal weights the furthest goes first.
+        for pair in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self.separable[tuple(pair)] = False
+
+    def _compose(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lattice: where in ``data`` each of its arcs starts, and the id that it writes."""
+        starts, states = np.arange(len(data)), np.zeros(len(data), np.int64)
+        found, falls_back = [], np.ones(len(data), bool)
+        while len(starts):
+            states = self.arcs.get_indexer(states * 256 + data[starts + len(found)]) + 1
+            going = np.flatnonzero(states)
+            starts, states = starts[going], states[going]
+            ids = self.outputs[states]
+            whole = np.flatnonzero(ids >= 0)
+            found.append((starts[whole], ids[whole]))
+        starts, ids = map(np.concatenate, zip(*found))
+        falls_back[starts[self.is_character[ids]]] = False
+        others = np.flatnonzero(falls_back)
+        return np.append(starts, others), np.append(ids, self.byte_ids[data[others]])
+
+    def _shortest_paths(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. All words advance together, place by place.
+
+        Under BPE just one finite path leads to each place, so in both kinds of model a place needs
+        to remember only the last piece of its best path.
         """
-        text, states = spelling.decode(errors="replace"), self.states
-        arrivals, queue, place, weight = {0: ""}, [], 0, 0.0
-        while place < len(text):
-            if text[place] not in self.ids:
-                heappush(queue, (weight + self.fallback_weight, -place - 1, text[place]))
-            end = place + 1
-            while end <= len(text) and (piece := text[place:end]) in states:
-                if states[piece] is not None:
-                    heappush(queue, (weight + states[piece], -end, piece))
-                end += 1
-            while place in arrivals:
-                weight, behind, piece = heappop(queue)
-                if not self.is_bpe or self._steps[arrivals[-behind - len(piece)], piece]:
-                    place = -behind
-            arrivals[place] = piece
-
-        backwards = array("i")
-        while piece := arrivals[place]:
-            if piece in self.ids:
-                backwards.append(self.ids[piece])
-            else:
-                backwards.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-            place -= len(piece)
-        return backwards[::-1].tobytes()
+        data, bounds = batches.flat_bytes(pc.binary_join_element_wise(words, b"", _STOP))
+        places = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+        starts, ids = self._compose(data)
+        depths = places[starts].astype(np.min_scalar_type(places.max()))
+        order = np.argsort(depths, kind="stable")
+        starts, ids = starts[order], ids[order]
+
+        distances, last = np.full(len(data) + 1, np.inf), np.full(len(data) + 1, self.size, np.int32)
+        distances[bounds] = 0
+        for first, behind in pairwise(batches.offsets_of(np.bincount(depths)).tolist()):
+            here, piece = starts[first:behind], ids[first:behind]
+            there, distance = here + self.lengths[piece], distances[here] + self.weights[piece]
+            better = distance < distances[there]
+            if self.merge_rules:
+                better &= self.merge_rules.stay_apart(last[here], piece)
+            better = np.flatnonzero(better)
+            distances[there[better]], last[there[better]] = distance[better], piece[better]
+
+        on_path, ends = np.zeros(len(data) + 1, bool), bounds[1:] - 1
+        while len(ends):
+            on_path[ends] = True
+            ends = ends - self.lengths[last[ends]]
+            ends = ends[places[ends] > 0]
+        steps = np.flatnonzero(on_path)
+        return batches.binary_array(last[steps], np.searchsorted(steps, bounds) * _ID_BYTES)
+
+    def _paths_of(self, words: pa.Array) -> pa.Array:
+        """Recent words are remembered, so that a worker seldom composes a common one again."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words = self._paths = pa.array([], pa.binary())
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._paths = pa.concat_arrays([self._paths, self._shortest_paths(words.take(new))])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._paths.take(places)
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.binary())
@@ -120,14 +151,11 @@ class Transducer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and where each text's ids start and end."""
-        if self._paths is None:
-            self._steps, self._paths = map(batches.Memo, (self._stay_apart, self._shortest_path))
         data, offsets = batches.flat_bytes(self._normalized(texts))
         cuts = np.ones(len(data), bool)
         cuts[1:] = self.separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         words = batches.Words(data, offsets, np.ones(len(data), bool), cuts)
-        paths = pa.array(list(map(self._paths.__getitem__, words.vocabulary)), pa.large_binary())
-        ids, starts = batches.flat_bytes(paths.take(words.codes))
+        ids, starts = batches.flat_bytes(self._paths_of(words.vocabulary).take(words.codes))
         return ids.view(np.int32), starts[words.bounds] // _ID_BYTES
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
