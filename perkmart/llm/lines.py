@@ -59,7 +59,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     docs = one_row_per_id(docs)
     drops = _dropped_positions(docs.select("doc_id", "text"), min_documents, min_length)
     packed = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
-    split = packed.join(drops, "doc_id", "left").withColumn("lines", _lines("row.text"))
+    # The drops grow with the corpus, and are far larger in memory than on disk: no broadcast.
+    joined = packed.join(drops.hint("shuffle_hash"), "doc_id", "left")
+    split = joined.withColumn("lines", _lines("row.text"))
 
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.array_join(F.transform(positions, lambda position: F.col("lines")[position]), "\n")
