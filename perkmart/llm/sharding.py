@@ -104,7 +104,7 @@ def assign_shards(
         points = workspace.store(measured)
         total, *widths = points.agg(F.sum("size"), *(_width(points, axis) for axis in axes)).first()
         shards = shards or -(-(total or 1) // target_bytes)
-        points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+        points = workspace.store(points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
         for _ in range((shards - 1).bit_length() if total else 0):
             points = _split(points, dict(zip(axes, widths)), total / shards, workspace)
         leaves = points.select("doc_id", "size", "text_crc32", "shard")
