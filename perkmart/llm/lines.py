@@ -61,15 +61,18 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     packed = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     # The drops grow with the corpus, and are far larger in memory than on disk: no broadcast.
     joined = packed.join(drops.hint("shuffle_hash"), "doc_id", "left")
-    split = joined.withColumn("lines", _lines("row.text"))
 
-    positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept = F.array_join(F.transform(positions, lambda position: F.col("lines")[position]), "\n")
+    def reassembled(lines: Column) -> Column:
+        positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
+
+    # As a lambda's argument the text is split once, wherever the optimiser moves the expression.
+    kept = F.transform(F.array(_lines("row.text")), reassembled)[0]
     changed = {
         "text": F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept),
-        "n_lines": F.size("lines").cast("long"),
+        "n_lines": F.size(_lines("row.text")).cast("long"),
         "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
     }
     columns = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
     columns |= {name: column.alias(name) for name, column in changed.items()}
-    return split.select(*columns.values())
+    return joined.select(*columns.values())
