@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 _CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,19 +29,42 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` with little memory outside the JVM's heap.
+
+    Unless the session chose a size, batches are cut to 4 MB. A worker serves one operator after
+    another, so it gives its free memory back when a task ends.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def add_columns(
     rows: DataFrame,
     schema: str,
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
     source: str = "text",
     keep_source: bool = True,
+    also_reads: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes for each chunk of ``source``."""
     added = StructType.fromDDL(schema)
     replaced = {name.lower() for name in added.names} | (set() if keep_source else {source})
     kept = [index for index, name in enumerate(rows.columns) if name.lower() not in replaced]
     # Spark cannot pass every name to Python, so the other columns go by number.
-    numbered = rows.toDF(*(n if n == source else f"_{i}" for i, n in enumerate(rows.columns)))
+    read = {source, *also_reads}
+    numbered = rows.toDF(*(n if n in read else f"_{i}" for i, n in enumerate(rows.columns)))
     result = StructType([*(numbered.schema[index] for index in kept), *added])
     names = result.names
 
@@ -48,7 +72,7 @@ def add_columns(
         for chunk in chunks(batches, source):
             yield pa.record_batch([*map(chunk.column, kept), *compute(chunk)], names)
 
-    extended = numbered.mapInArrow(extend, result)
+    extended = map_batches(numbered, extend, result)
     return extended.toDF(*(rows.columns[index] for index in kept), *added.names)
 
 
@@ -65,7 +89,7 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 class Memo(dict):
     """Results of a function by argument. It starts afresh when full, and skips long arguments."""
 
-    def __init__(self, function: Callable, capacity: int = 400_000):
+    def __init__(self, function: Callable, capacity: int = 200_000):
         super().__init__()
         self.function, self.capacity = function, capacity
 

@@ -110,7 +110,7 @@ def _windows(texts: DataFrame, lengths: Sequence[int], wanted: _Wanted) -> DataF
         for chunk in batches.chunks(rows):
             yield from of_chunk(chunk)
 
-    return texts.mapInArrow(of_batches, _WINDOW_SCHEMA)
+    return batches.map_batches(texts, of_batches, _WINDOW_SCHEMA)
 
 
 def _item_windows(items: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def pack_sequences(
             yield _pack(pool, length, model.end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").isNotNull())
-    packed = texts.mapInArrow(pack, _SCHEMA)
+    packed = batches.map_batches(texts, pack, _SCHEMA)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

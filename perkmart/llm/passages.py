@@ -75,7 +75,7 @@ def _shared_seeds(texts: DataFrame, work: Workspace) -> DataFrame:
     """The occurrences of the seeds that stand in several documents."""
     with Workspace() as brief:
         schema = "doc_id long, position int, seed long, context int"
-        seeds = brief.store(texts.mapInArrow(_seeds, schema))
+        seeds = brief.store(batches.map_batches(texts, _seeds, schema))
         holders = seeds.groupBy("seed").agg((F.min("doc_id") != F.max("doc_id")).alias("shared"))
         shared = brief.store(holders.where("shared").select("seed"))
         return work.store(seeds.join(shared, "seed", "left_semi"))
@@ -143,7 +143,7 @@ def _aligned(chains: DataFrame, words: DataFrame, min_words: int, identity: floa
             table = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS))
             yield pa.record_batch(list(table.T), _PASSAGE_COLUMNS)
 
-    return both.mapInArrow(align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
+    return batches.map_batches(both, align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
 
 
 def find_repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
@@ -158,7 +158,8 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50, identity: float
     texts = texts_by_id(docs)
     with Workspace() as work:
         schema = "doc_id long, source_id long, xs array<int>, ys array<int>"
-        chains = work.store(_anchors(_shared_seeds(texts, work)).mapInArrow(_chain, schema))
+        anchors = _anchors(_shared_seeds(texts, work))
+        chains = work.store(batches.map_batches(anchors, _chain, schema))
         involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         needed = texts.join(involved.distinct(), "doc_id", "left_semi")
         words = batches.add_columns(needed, "words binary", _word_hashes, keep_source=False)
@@ -199,4 +200,5 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
     listed = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
-    return batches.add_columns(texts_by_id(docs).join(listed, "doc_id", "left"), "text string", _cut)
+    joined = texts_by_id(docs).join(listed.hint("shuffle_hash"), "doc_id", "left")
+    return batches.add_columns(joined, "text string", _cut, also_reads=["passages"])
