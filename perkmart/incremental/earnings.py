@@ -38,6 +38,7 @@ class TransactionShares:
             "transaction_id string, voucher_code string, sale_rows bigint, weight double, "
             "weighted_net double, allocated_net_sales double",
             keys=SHARE_KEY,
+            found_by="transaction_id",
         )
 
     def merge(self, sales: DataFrame, batch_id: int) -> None:
@@ -128,6 +129,7 @@ def late_sales_merge(
     on_time = F.coalesce(F.col("transaction_date") < cutoff, F.lit(False))
 
     earnings.merge(staging.sales.where(on_time), batch_id=0)
+    # This reads the first batch's files, which stay in place when the second is added to them.
     first = earnings.table.read().toDF("cart_id", "voucher_code", "first_status", "first_net_sales")
     earnings.merge(staging.sales.where(~on_time), batch_id=1)
     return first.join(earnings.table.read(), ["cart_id", "voucher_code"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from perkmart.functions.dates import format_month
 from perkmart.functions.money import sum_or_zero
 from perkmart.plans.staging import Staging
-from perkmart.sources.scratch import output_or_scratch
+from perkmart.sources import files
+from perkmart.sources.scratch import materialize, output_or_scratch
 from perkmart.sources.stored import VersionedFolder
 
 UNDATED = "undated"
@@ -20,7 +21,8 @@ class MonthlyRedemptions:
 
     Spark's dynamic partition overwrite swaps months one by one and deletes before it moves, so a
     crash can lose a month. Here the rewritten months get a new edition, and a single published
-    note then says which edition of each month counts.
+    note then says which edition of each month counts. The others are retired after that, so a
+    plain Parquet read of the folder gives each row once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,6 +43,8 @@ class MonthlyRedemptions:
             rows = arrived.unionByName(kept)
 
         edition = f"b{batch_id}-{uuid.uuid4().hex}"
+        for touched_month in touched:
+            files.NewFolder(self.spark, f"{self.root}/redeem_month={touched_month}/edition={edition}")
         # Rebalancing gives each month few files, yet lets a very large month have many writers.
         writer = rows.hint("rebalance", "redeem_month").withColumn("edition", F.lit(edition)).write
         writer.mode("append").partitionBy("redeem_month", "edition").parquet(self.root)
@@ -48,6 +52,11 @@ class MonthlyRedemptions:
         notes = {"batch_id": batch_id, "editions": editions, "columns": arrived.schema.toDDL()}
         self._log.publish(lambda _: notes)
 
+        live = tuple(f"/redeem_month={m}/edition={e}" for m, e in editions.items())
+        for path in files.find(self.spark, f"{self.root}/redeem_month=*/edition=*"):
+            if not path.endswith(live):
+                files.retire(self.spark, path, f"{self.root}/{files.ARCHIVE}/{uuid.uuid4()}")
+
     def read(self) -> DataFrame:
         """The stored rows with their ``redeem_month``, which is null for undated ones."""
         current = self._log.current()
@@ -71,15 +80,19 @@ def late_month_rewrite(
     table = MonthlyRedemptions(spark, output_or_scratch(spark, None, "months"))
     is_late = F.coalesce(F.col("date_create") >= cutoff, F.lit(False))
 
+    def totals(after: bool) -> DataFrame:
+        return table.read().groupBy("redeem_month", F.lit(after).alias("after")).agg(
+            F.count("*").alias("rows"), F.sum("point_cost").alias("points")
+        )
+
     table.take_in(redemptions.where(~is_late), batch_id=0)
-    before = table.read().withColumn("after", F.lit(False))
+    before = materialize(totals(after=False))
     table.take_in(redemptions.where(is_late), batch_id=1)
-    rows = before.union(table.read().withColumn("after", F.lit(True)))
 
     after = F.col("after")
-    months = rows.groupBy("redeem_month").agg(
-        F.count_if(~after).alias("rows_before"),
-        F.count_if(after).alias("rows_after"),
-        sum_or_zero(F.when(after, F.col("point_cost"))).alias("points_after"),
+    months = before.union(totals(after=True)).groupBy("redeem_month").agg(
+        sum_or_zero(F.when(~after, F.col("rows"))).alias("rows_before"),
+        sum_or_zero(F.when(after, F.col("rows"))).alias("rows_after"),
+        sum_or_zero(F.when(after, F.col("points"))).alias("points_after"),
     )
     return months.withColumn("rewritten", F.col("rows_after") > F.col("rows_before"))

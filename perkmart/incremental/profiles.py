@@ -20,6 +20,7 @@ class CurrentProfiles:
             "customer_id bigint, customer_history_id bigint, account_status string, "
             "consent string, consent_date date, writes int",
             keys=["customer_id"],
+            found_by="customer_id",
         )
 
     def changes(self, versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from perkmart.functions.cells import cell_text
-from perkmart.sources.stored import Version, VersionedFolder
+from perkmart.sources.stored import FixedFolder, Version
 
 # Quotes are doubled as spreadsheets expect, and padding is kept.
 _DIALECT = {
@@ -25,7 +25,7 @@ def as_cells(rows: DataFrame) -> DataFrame:
     return numbered.selectExpr(*texts).toDF(*rows.columns)
 
 
-class CsvReport(VersionedFolder):
+class CsvReport(FixedFolder):
     """A report made of CSV part files, each with the header, whose names follow the row order."""
 
     def replace(self, rows: DataFrame, single_file: bool = False, **notes) -> Version:

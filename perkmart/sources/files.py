@@ -2,10 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+ARCHIVE = "_superseded"
+
+# The folders that this process created. They are the only paths that the library ever removes.
+_made_here: set[str] = set()
+
 
 def _open(spark: SparkSession, path: str):
     jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+    file_system = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(jvm_path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,8 +53,34 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    file_system, old = _open(spark, source)
+    _, new = _open(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+    if old.toString() in _made_here:
+        _made_here.remove(old.toString())
+        _made_here.add(new.toString())
+
+
+def retire(spark: SparkSession, path: str, archived_as: str) -> None:
+    """Take a superseded folder out of its readers' way.
+
+    One that this process created is removed. Any other may hold more than the library put there,
+    so it is kept under ``archived_as`` for its owner to decide.
+    """
+    file_system, jvm_path = _open(spark, path)
+    if jvm_path.toString() in _made_here:
+        _made_here.remove(jvm_path.toString())
+        file_system.delete(jvm_path, True)
+    else:
+        move(spark, path, archived_as)
+
+
 class NewFolder:
-    """A folder that this process created. These are the only paths the library ever removes."""
+    """A folder that this process created, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -56,8 +88,10 @@ class NewFolder:
         if self._file_system.exists(self._jvm_path):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._jvm_path)
+        _made_here.add(self._jvm_path.toString())
 
     def remove(self) -> None:
+        _made_here.discard(self._jvm_path.toString())
         self._file_system.delete(self._jvm_path, True)
 
     def remove_at_exit(self) -> None:

@@ -1,18 +1,19 @@
 """Outputs that change all at once or not at all.
 
 ``mode("overwrite")`` deletes the old data before the new data exists, so a failed write leaves
-nothing. Here every write goes to a new ``version=N`` folder, which readers ignore until a small
-marker file appears in it. That needs no folder rename and so holds on object stores too.
+nothing. Here every write goes to a new folder, which counts once a small marker file appears in
+it. Only then is its predecessor retired, so that a plain read of the output sees each row once.
 Each output has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from perkmart.operators.joins import matching
 from perkmart.operators.latest import latest_per_key
@@ -20,6 +21,7 @@ from perkmart.sources import files
 from perkmart.sources.scratch import small_frame
 
 MARKER = "_PUBLISHED"
+_BUCKET, _BUCKETS = "_bucket", 4096
 
 
 @dataclass(frozen=True)
@@ -30,8 +32,55 @@ class Version:
     notes: dict
 
 
+def _fill(spark: SparkSession, path: str, write: Callable[[str], dict]) -> dict:
+    """Let ``write`` fill a new folder, and mark that with the notes that it returns."""
+    folder = files.NewFolder(spark, path)
+    try:
+        notes = write(folder.path)
+    except Exception:
+        folder.remove()
+        raise
+    files.write_note(spark, f"{path}/{MARKER}", json.dumps(notes))
+    return notes
+
+
+def _version(spark: SparkSession, path: str) -> Version:
+    return Version(path, json.loads(files.read_note(spark, f"{path}/{MARKER}")))
+
+
+class FixedFolder:
+    """An output for other programs, which always find it in ``<root>/current``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.path, self._previous = f"{root}/current", f"{root}/_previous"
+
+    def current(self) -> Version | None:
+        """What was last published, even if its writer was killed while swapping folders."""
+        for path in (self.path, self._previous):
+            if files.exists(self.spark, f"{path}/{MARKER}"):
+                return _version(self.spark, path)
+        return None
+
+    def publish(self, write: Callable[[str], dict]) -> Version:
+        """Let ``write`` fill a new folder and return its notes; if it raises, nothing changes."""
+        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
+        notes = _fill(self.spark, draft, write)
+        if files.exists(self.spark, self.path):
+            self._retire_previous()
+            files.move(self.spark, self.path, self._previous)
+        files.move(self.spark, draft, self.path)
+        self._retire_previous()
+        return Version(self.path, notes)
+
+    def _retire_previous(self) -> None:
+        if files.exists(self.spark, self._previous):
+            files.retire(self.spark, self._previous, f"{self.root}/{files.ARCHIVE}/{uuid.uuid4()}")
+
+
 class VersionedFolder:
-    """A series of folders of which only the fully written ones count."""
+    """A series of ``version=N`` folders of which only the fully written ones count."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -40,23 +89,20 @@ class VersionedFolder:
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
         published = self._published()
-        if not published:
-            return None
-        notes = files.read_note(self.spark, f"{published[-1]}/{MARKER}")
-        return Version(published[-1], json.loads(notes))
+        return _version(self.spark, published[-1]) if published else None
 
     def publish(self, write: Callable[[str], dict]) -> Version:
         """Let ``write`` fill a new folder and return its notes; if it raises, nothing changes."""
         taken = files.find(self.spark, f"{self.root}/version=*")
         number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
-        folder = files.NewFolder(self.spark, f"{self.root}/version={number:09d}")
-        try:
-            notes = write(folder.path)
-        except Exception:
-            folder.remove()
-            raise
-        files.write_note(self.spark, f"{folder.path}/{MARKER}", json.dumps(notes))
-        return Version(folder.path, notes)
+        path = f"{self.root}/version={number:09d}"
+        notes = _fill(self.spark, path, write)
+        live = self.live_paths() if notes.get("parts", 1) > 1 else []
+        for old in taken:
+            if old not in live:
+                name = old.rpartition("/")[2]
+                files.retire(self.spark, old, f"{self.root}/{files.ARCHIVE}/{name}")
+        return Version(path, notes)
 
     def live_paths(self) -> list[str]:
         """The folders that make up the present contents, oldest first."""
@@ -67,10 +113,8 @@ class VersionedFolder:
         return published[-current.notes.get("parts", 1):]
 
     def superseded_paths(self) -> list[str]:
-        """Old versions and abandoned writes, for a retention policy to remove."""
-        live = self.live_paths()
-        folders = files.find(self.spark, f"{self.root}/version=*")
-        return [path for path in folders if live and path < live[-1] and path not in live]
+        """Versions that earlier runs wrote and later ones replaced, for a retention policy."""
+        return files.find(self.spark, f"{self.root}/{files.ARCHIVE}/*")
 
     def _published(self) -> list[str]:
         markers = files.find(self.spark, f"{self.root}/version=*/{MARKER}")
@@ -82,19 +126,30 @@ class StoredTable(VersionedFolder):
 
     With ``keys``, a row hides earlier rows with the same key, so an upsert writes only the rows
     that changed. A write whose ``batch_id`` is not above the last one is skipped, which makes a
-    replayed batch harmless.
+    replayed batch harmless. With ``found_by``, files are sorted by a hash bucket of that column,
+    so that reading a few of its values skips most of their pages.
     """
 
-    # A keyed table is rewritten as one part once reading it would have to merge more than this.
+    # A table is rewritten as one part once reading it would have to open more than this.
     MAX_PARTS = 16
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        found_by: str | None = None,
     ):
         super().__init__(spark, root)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
         self.keys = list(keys)
+        self.found_by = found_by
+
+    def _bucket(self) -> Column:
+        value = F.col(self.found_by).cast(self.schema[self.found_by].dataType)
+        return F.pmod(F.hash(value), F.lit(_BUCKETS))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The present rows, or only those that agree with some row of ``keys``; null equals null.
@@ -104,7 +159,12 @@ class StoredTable(VersionedFolder):
         paths = self.live_paths()
         if not paths:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        stored = StructType([*self.schema, StructField(_BUCKET, IntegerType())])
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
+        if keys is not None and self.found_by in keys.columns:
+            touched = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"{_BUCKET} is null or {_BUCKET} in ({', '.join(touched) or -1})")
+        rows = rows.drop(_BUCKET)
         if keys is not None:
             key = F.struct(*keys.columns).alias("_key")
             rows = matching(rows.select("*", key), keys.select(key), "_key").drop("_key")
@@ -129,12 +189,15 @@ class StoredTable(VersionedFolder):
             return
         parts = len(self.live_paths()) + 1
         self._write(rows, parts=parts, batch_id=batch_id)
-        if self.keys and parts > self.MAX_PARTS:
+        if parts > self.MAX_PARTS:
             self._write(self.read(), parts=1, batch_id=batch_id)
 
     def _write(self, rows: DataFrame, **notes) -> None:
         def write(path: str) -> dict:
-            rows.to(self.schema).write.mode("append").parquet(path)
+            stored = rows.to(self.schema)
+            if self.found_by:
+                stored = stored.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+            stored.write.mode("append").parquet(path)
             return notes
 
         self.publish(write)
