@@ -25,8 +25,8 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
-_CELL = rf'{QUOTED_CELL}|[^",][^,]*+|'
+_OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'{_OPEN_CELL}"|[^",][^,]*+|'
 _WELL_QUOTED = rf"^(?>{_CELL})(?:,(?>{_CELL}))*+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -40,6 +40,11 @@ def split_cells(line: str) -> str:
     end"""
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that begins a record stops in the middle of a quoted cell."""
+    return rf"({line}) rlike r'^(?:(?>{_CELL}),)*+{_OPEN_CELL}\z'"
+
+
 def unquote(cell: str) -> str:
     """The text of a cell from :func:`split_cells`."""
     inner = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""

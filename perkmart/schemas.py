@@ -3,7 +3,16 @@
 No column is a key and every cell may be null. Dates stay text until staging.
 """
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 TEXT, INTEGER, MONEY = StringType(), LongType(), DoubleType()
 
@@ -47,6 +56,14 @@ RAW_SCHEMAS = {
     "store_branch": _schema(store_code=TEXT, brand=TEXT, store_name=TEXT, store_type=TEXT),
 }
 
+# Exports that are no part of the daily delivery.
+SIDE_SCHEMAS = {
+    "campaign_audience": _schema(
+        voucher_id=INTEGER, customer_id=INTEGER, start_date=DateType(), mailed=BooleanType()
+    ),
+    "basket_headers": _schema(transaction_id=TEXT, customer_id=INTEGER, basket_date=TEXT),
+}
+
 # The raw text columns that hold dates.
 DATE_COLUMNS = {
     "voucher_redemption": ("payment_date", "date_create"),
@@ -66,3 +83,6 @@ MANIFEST = {
     "voucher_history.csv": "voucher_history",
     "branch.csv": "store_branch",
 }
+
+# The files with free text, whose quoted cells may hold line breaks.
+MULTI_LINE_FILES = ("voucher_history.csv", "branch.csv")

@@ -1,4 +1,4 @@
-"""CSV files held as a header and a frame of text lines, turned into typed rows by header name."""
+"""CSV files held as headers and a frame of text lines, turned into typed rows by header name."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from perkmart.functions import cells
-from perkmart.retry import PermanentFailure
-
-WHOLE_FILE_BYTES = 16 * 2**20
+from perkmart.sources.csv_records import UnusableFile, multi_line_records, single_line_records
+from perkmart.sources.scratch import materialize, small_frame
 
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
-class UnusableFile(PermanentFailure):
-    """A file's own contents keep it from loading."""
-
-
 def split_lines(lines: DataFrame, expected_cells: str = "expected_cells") -> DataFrame:
     """Add each ``line``'s ``cells`` and its ``defect``, which is null for a sound record."""
     split = lines.selectExpr("*", f"{cells.split_cells('line')} as cells")
@@ -30,7 +25,7 @@ def typed_cells(
 ) -> DataFrame:
     """The columns of ``schema`` from the ``cells`` at ``positions``, which count from 1.
 
-    A position is a number or the name of a column that holds one. A null position, or one beyond
+    A position is a number or SQL that gives one. A null position, or one beyond
     the end of a short record, gives null.
     """
     picked = {name: f"try_element_at(cells, {positions[name]})" for name in schema.names}
@@ -53,9 +48,12 @@ def cell_counts(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFile:
-    """One file: its column names (None if the header is misquoted) and its later lines."""
+    """One file or folder of parts: its distinct headers (None if misquoted) and its later lines.
+
+    If the parts differ, each line has the number of its own ``header``.
+    """
 
-    columns: list[str] | None
+    headers: list[list[str] | None]
     lines: DataFrame
 
     def records(self, schema: StructType, tally: Observation | None = None) -> DataFrame:
@@ -64,13 +62,16 @@ class CsvFile:
         With a ``tally``, broken lines are left out instead, and it learns the number of ``lines``,
         ``broken`` lines and ``null_cells`` on the way.
         """
-        columns = self._usable_columns()
-        absent = [name for name in schema.names if name not in columns]
+        headers = self._usable_headers()
+        absent = [name for name in schema.names if any(name not in own for own in headers)]
         if absent:
             raise UnusableFile(f"the header lacks {', '.join(absent)}")
         # Header names can be any text, so the columns go by number until the end.
         numbered = StructType([StructField(f"_{n}", f.dataType) for n, f in enumerate(schema)])
-        positions = {f"_{n}": columns.index(field.name) + 1 for n, field in enumerate(schema)}
+        positions = {
+            f"_{n}": self._by_header([own.index(name) + 1 for own in headers])
+            for n, name in enumerate(schema.names)
+        }
         rows = typed_cells(self._split(), numbered, positions, keep=["defect"])
         if tally is None:
             sound = rows.where("defect is null or raise_error('broken CSV line: ' || defect)")
@@ -82,55 +83,44 @@ class CsvFile:
 
     def infer_schema(self) -> StructType:
         """Choose each column's type from all records, for a file without a declared schema."""
-        columns = self._usable_columns()
-        counts = cell_counts(self._split().where("defect is null"))
-        # There is one row per column, and the first column is in every record.
-        kind = cells.inferred_type("max(cells) over ()", "filled", "integers", "numbers")
-        kinds = dict(counts.selectExpr("position", kind).collect())
-        never_reached = "double" if kinds else "string"
-        found = {name: kinds.get(columns.index(name) + 1, never_reached) for name in columns}
-        return StructType([StructField(name, _TYPES[kind]) for name, kind in found.items()])
+        headers = self._usable_headers()
+        names = list(dict.fromkeys(headers[0]))
+        if any(set(own) != set(names) for own in headers):
+            raise UnusableFile("the parts have different columns")
+        places = (self._by_header([own.index(name) + 1 for own in headers]) for name in names)
+        picked = ", ".join(f"coalesce(try_element_at(cells, {place}), '')" for place in places)
+        records = self._split().where("defect is null").selectExpr(f"array({picked}) as cells")
+        kind = cells.inferred_type("cells", "filled", "integers", "numbers")
+        kinds = dict(cell_counts(records).selectExpr("position", kind).collect())
+        types = (_TYPES[kinds.get(position, "string")] for position in range(1, len(names) + 1))
+        return StructType(list(map(StructField, names, types)))
+
+    def _by_header(self, values: list[int]) -> str:
+        """SQL for the one of ``values`` that belongs to a line's header."""
+        return str(values[0]) if len(set(values)) == 1 else f"array{tuple(values)}[header]"
 
     def _split(self) -> DataFrame:
-        return split_lines(self.lines.where("line != ''"), str(len(self.columns)))
+        widths = self._by_header([len(own) for own in self.headers])
+        return split_lines(self.lines.where("line != ''"), widths)
 
-    def _usable_columns(self) -> list[str]:
-        if self.columns is None:
+    def _usable_headers(self) -> list[list[str]]:
+        if not self.headers or None in self.headers:
             raise UnusableFile("the header is missing or misquoted")
-        return [name or f"_c{index}" for index, name in enumerate(self.columns)]
-
+        return [[name or f"_c{index}" for index, name in enumerate(own)] for own in self.headers]
 
-def _first_header(lines: DataFrame) -> list[str] | None:
-    first = lines.selectExpr(cells.header_names("line")).first()
-    return first[0] if first else None
 
+def open_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFile:
+    """Open a CSV file, or a folder of parts, each of which is read by its own header.
 
-def open_csv(spark: SparkSession, path: str) -> CsvFile:
-    """Open a CSV file of any size, or a folder of parts that all start with the same header.
-
-    Large and compressed files are read line by line, so that many tasks can share one. Only where
-    every part is small enough to be read whole may a quoted cell hold a line break.
+    Size, name and compression never change the result. A quoted cell may hold line breaks only
+    with ``multi_line``, which costs a shuffle; otherwise such a line is broken.
     """
-    parts = spark.read.format("binaryFile").load(path)
-    is_small = f"length <= {WHOLE_FILE_BYTES} and endswith(path, '.csv')"
-    if parts.where(f"not ({is_small})").select("path").isEmpty():
-        return _open_whole(spark, path)
-    return _open_by_line(spark, path)
-
-
-def _open_by_line(spark: SparkSession, path: str) -> CsvFile:
-    starts = spark.read.text(path).where("_metadata.file_block_start = 0").toDF("line")
-    # The CSV reader knows which line is a file's first. With no quote character and a separator
-    # that cannot occur inside a line, it passes every later line through untouched.
-    lines = spark.read.csv(path, "line string", header=True, quote="", sep="\n\n", nullValue="\n")
-    return CsvFile(_first_header(starts), lines)
-
-
-def _open_whole(spark: SparkSession, path: str) -> CsvFile:
-    record = rf"((?:{cells.QUOTED_CELL}(?=[,\r\n]|\z)|[^,\r\n]++|,)++)"
-    all_records = f"regexp_extract_all({cells.without_byte_order_mark('value')}, r'{record}')"
-    records = spark.read.text(path, wholetext=True).selectExpr(
-        f"posexplode({all_records}) as (number, line)"
-    )
-    header = _first_header(records.where("number = 0"))
-    return CsvFile(header, records.where("number > 0").select("line"))
+    records = (multi_line_records if multi_line else single_line_records)(spark, path)
+    firsts = records.where("is_header").selectExpr("file", f"{cells.header_names('line')} as names")
+    headers = [row.names for row in firsts.select("names").distinct().orderBy("names").collect()]
+    lines = records.where("not is_header")
+    if len(headers) < 2:
+        return CsvFile(headers, lines.select("line"))
+    numbers = small_frame(spark, enumerate(headers), "header int, names array<string>")
+    by_file = materialize(firsts.join(numbers, "names").drop("names"))
+    return CsvFile(headers, lines.join(by_file, "file").select("line", "header"))

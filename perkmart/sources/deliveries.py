@@ -1,7 +1,7 @@
 """Where a day's CSV files come from: a folder, or an inbox that keeps every delivery as tables."""
 
 import datetime
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from perkmart.functions.cells import header_names
 from perkmart.operators.joins import not_matching
-from perkmart.schemas import MANIFEST, RAW_SCHEMAS
+from perkmart.schemas import MANIFEST, MULTI_LINE_FILES, RAW_SCHEMAS
 from perkmart.sources import files
 from perkmart.sources.csv_lines import CsvFile, open_csv, split_lines, typed_cells
 from perkmart.sources.raw import export_path
@@ -31,12 +31,17 @@ class Delivery:
 
 
 def folder_delivery(
-    spark: SparkSession, folder: str, day: datetime.date, manifest: Mapping[str, str] = MANIFEST
+    spark: SparkSession,
+    folder: str,
+    day: datetime.date,
+    manifest: Mapping[str, str] = MANIFEST,
+    multi_line: Collection[str] = MULTI_LINE_FILES,
 ) -> Delivery:
-    """The files of ``manifest`` that lie in ``folder``."""
-    paths = {name: f"{folder}/{name}" for name in manifest}
-    delivered = {name: path for name, path in paths.items() if files.exists(spark, path)}
-    return Delivery(day, {name: partial(open_csv, spark, path) for name, path in delivered.items()})
+    """The files of ``manifest`` in ``folder``. Those in ``multi_line`` may break lines in cells."""
+    delivered = (name for name in manifest if files.exists(spark, f"{folder}/{name}"))
+    return Delivery(
+        day, {n: partial(open_csv, spark, f"{folder}/{n}", n in multi_line) for n in delivered}
+    )
 
 
 def position_in_header(name: str) -> str:
@@ -96,8 +101,10 @@ class Inbox:
         complete = files.where("has_all_columns")
         return not_matching(complete, self.split(complete).where("defect is not null"), "file_id")
 
-    def deliveries(self, manifest: Mapping[str, str] = MANIFEST) -> Iterator[Delivery]:
-        """Every day on which something arrived, oldest first, with its files from ``manifest``.
+    def deliveries(
+        self, manifest: Mapping[str, str] = MANIFEST, since: datetime.date = datetime.date.min
+    ) -> Iterator[Delivery]:
+        """Every day from ``since`` on which something arrived, with its files from ``manifest``.
 
         The lines are first regrouped into a folder per file, so that loading one file does not
         scan all the others.
@@ -107,8 +114,11 @@ class Inbox:
         listed = F.when(
             F.col("file_name").isin(*manifest), F.struct("file_name", "file_id", "columns")
         )
-        entries = self.files.select("drop_date", listed.alias("file")).distinct().collect()
+        due = self.files.where(f"drop_date >= date'{since}'")
+        entries = due.select("drop_date", listed.alias("file")).distinct().collect()
         entries.sort(key=lambda entry: entry.drop_date)
+        if not entries:
+            return
 
         by_file = scratch_folder(spark, "inbox").path
         wanted = F.col("file_id").isin([entry.file.file_id for entry in entries if entry.file])
@@ -117,7 +127,7 @@ class Inbox:
         lines = spark.read.schema(lines.schema).parquet(by_file)
 
         def open_file(file) -> CsvFile:
-            return CsvFile(file.columns, lines.where(f"file_id = {file.file_id}"))
+            return CsvFile([file.columns], lines.where(f"file_id = {file.file_id}"))
 
         for day, arrived in groupby(entries, lambda entry: entry.drop_date):
             delivered = (entry.file for entry in arrived if entry.file)

@@ -1,6 +1,8 @@
 import csv
 import datetime
 import gzip
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -9,14 +11,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from perkmart.schemas import RAW_SCHEMAS
-from perkmart.sources import csv_lines
 from perkmart.sources.csv_lines import UnusableFile, open_csv
 from perkmart.sources.csv_report import CsvReport, as_cells
 from perkmart.sources.files import NewFolder
 from perkmart.sources.scratch import materialize, shared_root, small_frame, temporarily_stored
 from perkmart.sources.stored import StoredTable
 from tests.messy import NAMES
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_text, rows_of
 
 PAIRS = "k int, v string"
 
@@ -47,6 +48,40 @@ def test_the_files_of_a_killed_writer_are_never_read(spark, tmp_path):
     assert [Path(path).name for path in table.superseded_paths()] == ["version=000000002"]
 
 
+def test_a_plain_read_of_a_replaced_output_gives_each_row_once(spark, tmp_path):
+    table, report = StoredTable(spark, f"{tmp_path}/t", PAIRS), CsvReport(spark, f"{tmp_path}/r")
+    for value in ("old", "new"):
+        table.replace(small_frame(spark, [(1, value)], PAIRS))
+        assert report.replace(small_frame(spark, [(1, value)], PAIRS)).path == f"{tmp_path}/r/current"
+    with pytest.raises(PySparkException):
+        report.replace(spark.range(1).select(F.raise_error("made-up failure").cast("string")))
+    assert rows_of(spark.read.parquet(table.root).select("k", "v")) == [(1, "new")]
+    assert rows_of(spark.read.csv(report.path, header=True)) == [("1", "new")]
+    assert [path.name for path in (tmp_path / "r").iterdir()] == ["current"]
+    assert len(list((tmp_path / "t").iterdir())) == 1
+
+
+def test_what_another_run_wrote_is_set_aside_and_never_removed(spark, tmp_path):
+    for folder in ("t/version=000000001", "r/current"):
+        small_frame(spark, [(1, "earlier")], PAIRS).write.parquet(str(tmp_path / folder))
+        (tmp_path / folder / "_PUBLISHED").write_text("{}")
+    table, report = StoredTable(spark, f"{tmp_path}/t", PAIRS), CsvReport(spark, f"{tmp_path}/r")
+    for output in (table, report):
+        output.replace(small_frame(spark, [(1, "new")], PAIRS))
+        (kept,) = Path(output.root, "_superseded").iterdir()
+        assert rows_of(spark.read.parquet(str(kept))) == [(1, "earlier")]
+    assert rows_of(spark.read.parquet(table.root).select("v")) == [("new",)]
+
+
+def test_a_few_keys_are_found_through_their_buckets(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=["k"], found_by="k")
+    table.add(spark.range(5_000).selectExpr("nullif(int(id), 0) as k", "string(id) as v"))
+    found = table.read(keys=small_frame(spark, [(7,), (None,)], "k int"))
+    assert re.search(r"PushedFilters: \[Or\(IsNull\(_bucket\),In\(_bucket", plan_text(found))
+    assert_same_rows(found, [(7, "7"), (None, "0")])
+    assert rows_of(table.read(keys=small_frame(spark, [], "k int"))) == []
+
+
 def test_upserts_skip_replayed_batches_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(StoredTable, "MAX_PARTS", 2)
     table = StoredTable(spark, str(tmp_path), PAIRS, keys=["k"])
@@ -110,16 +145,15 @@ def test_cells_have_no_exponents_nulls_or_nans(spark):
     assert rows_of(cells) == [("2025-01-02", "2025-01-02 03:04:05"), ("", "")]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
-def test_csv_files_are_read_by_header_name(session, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_csv_files_are_read_by_header_name(session, tmp_path, multi_line):
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     header = '\N{BYTE ORDER MARK}product_cogs,note,"transaction_id",sales_before_discount'
     lines = [
         f'{n}.5,"a, ""b""", T{n}\\,NA' for n in range(40)
     ] + ["", "1", "#1,x", "1,2,3,4,5", '"1"x,2']
     (tmp_path / "baskets.csv").write_bytes("\r\n".join([header, *lines]).encode())
-    file, tally = open_csv(session, str(tmp_path / "baskets.csv")), Observation()
+    file, tally = open_csv(session, str(tmp_path / "baskets.csv"), multi_line), Observation()
     assert_same_rows(
         file.records(RAW_SCHEMAS["bucket_sales"], tally),
         [(f" T{n}\\", None, n + 0.5) for n in range(40)] + [(None, None, 1.0), (None, None, None)],
@@ -129,11 +163,43 @@ def test_csv_files_are_read_by_header_name(session, tmp_path, monkeypatch, whole
         file.records(RAW_SCHEMAS["bucket_sales"]).collect()
 
 
-def test_quoted_cells_may_span_lines_in_a_small_file(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_part_is_read_by_its_own_header(spark, tmp_path, multi_line):
+    for name, text in {"1.csv": "a,b\n1,x", "2.txt": "b,a\ny,2\nw", "3 ü": "a,b\n3,z"}.items():
+        (tmp_path / name).write_text(text)
+    file = open_csv(spark, str(tmp_path), multi_line)
+    assert file.infer_schema().toDDL() == "a DOUBLE,b STRING"
+    assert_same_rows(file.records(file.infer_schema()), [(1, "x"), (2, "y"), (None, "w"), (3, "z")])
+
+
+@pytest.mark.parametrize("name, block_bytes", [("a.csv", "128m"), ("a.dat", "61"), ("a.gz", "61")])
+def test_size_and_name_never_change_what_is_read(session, tmp_path, name, block_bytes):
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    chance, parts = random.Random(2), ["\n", "\r\n", '"', ",", '",', "x", "y\n" * 40]
+    texts = ["".join(["t", *chance.choices(parts, k=chance.randrange(7))]) for _ in range(60)]
+    doubled = [text.replace('"', '""') for text in texts]
+    lines = [f'{n},"{text}",size {n}"\r\n' for n, text in enumerate(doubled)]
+    content = "".join(['"voucher_id",voucher_name,promotion_name_en\r\n', *lines]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name == "a.gz" else content)
+
+    file = open_csv(session, str(tmp_path / name), multi_line=True)
+    expected = [(n, text, f'size {n}"') for n, text in enumerate(texts)]
+    assert_same_rows(file.records(RAW_SCHEMAS["voucher_history"]), expected)
+    with pytest.raises(PySparkException, match="broken CSV line"):
+        open_csv(session, str(tmp_path / name)).records(RAW_SCHEMAS["voucher_history"]).collect()
+
+
+def test_a_file_that_ends_inside_a_cell_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"open\n2,x\n')
+    with pytest.raises(UnusableFile, match="ends inside a quoted cell"):
+        open_csv(spark, str(tmp_path / "cut.csv"), multi_line=True)
+
+
+def test_quoted_cells_may_span_lines(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text(
         'voucher_id,voucher_name,promotion_name_en\n1,"a\nb",5" wide\n2,c,"d"'
     )
-    file = open_csv(spark, str(tmp_path / "catalog.csv"))
+    file = open_csv(spark, str(tmp_path / "catalog.csv"), multi_line=True)
     assert_same_rows(
         file.records(RAW_SCHEMAS["voucher_history"]), [(1, "a\nb", '5" wide'), (2, "c", "d")]
     )
