@@ -7,6 +7,8 @@ from perkmart.functions.columns import ColumnOrName, as_column
 
 # Sums of doubles depend on row order in their last bits. Anything this small is such noise.
 NOISE = 1e-9
+# So is a result this small beside the amounts that it was added up from.
+RELATIVE_NOISE = 1e-12
 
 
 def zero_if_null(amount: ColumnOrName) -> Column:
@@ -19,15 +21,25 @@ def sum_or_zero(amount: ColumnOrName) -> Column:
     return zero_if_null(F.sum(amount))
 
 
+def _unless_noise(total: Column, magnitude: Column) -> Column:
+    return F.when(F.abs(total) <= RELATIVE_NOISE * magnitude, 0).otherwise(total)
+
+
+def net_sum(amount: ColumnOrName) -> Column:
+    """An aggregate sum that is exactly 0 where the amounts cancel out, in whatever order."""
+    return _unless_noise(F.sum(amount), F.sum(F.abs(as_column(amount))))
+
+
 def total_discount(voucher_discount: ColumnOrName, promo_discount: ColumnOrName) -> Column:
     """A voucher's own discount plus its receipt's promotions: its weight in a transaction."""
-    return zero_if_null(voucher_discount) + zero_if_null(promo_discount)
+    own = zero_if_null(voucher_discount)
+    return _unless_noise(own + zero_if_null(promo_discount), F.abs(own))
 
 
 def safe_divide(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """The quotient, or null where the divisor is missing or cancels out to 0."""
-    divisor = as_column(divisor)
-    return F.when(F.abs(divisor) > NOISE, F.try_divide(as_column(amount), divisor))
+    """The quotient, or null where the divisor is missing or only noise beside the amount."""
+    amount = as_column(amount)
+    return F.try_divide(amount, _unless_noise(as_column(divisor), F.abs(amount)))
 
 
 def round_money(amount: ColumnOrName, places: int = 2) -> Column:
@@ -38,4 +50,5 @@ def round_money(amount: ColumnOrName, places: int = 2) -> Column:
     """
     amount, unit = as_column(amount), 10.0**places
     magnitude = F.floor((F.abs(amount) + NOISE) * unit + 0.5) / unit
-    return F.signum(amount) * magnitude + 0.0
+    # A double this large has no digits left to round, and ``floor`` would overflow on it.
+    return F.when(F.abs(amount) * unit < 2.0**52, F.signum(amount) * magnitude + 0.0).otherwise(amount)

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import ColumnOrName
-from perkmart.functions.money import round_money, safe_divide, zero_if_null
-from perkmart.operators.joins import lookup, salt
+from perkmart.functions.money import net_sum, round_money, safe_divide, zero_if_null
+from perkmart.operators.joins import salted_lookup
 
 
 def with_group_total(
@@ -15,18 +15,14 @@ def with_group_total(
 ) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over the rows with equal keys, nulls together.
 
-    A window would move a whole group into one task. Instead each group is salted by a hash of
-    ``spread_by``, only the subtotals of its slices meet, and every slice gets the total back.
+    A window would move a whole group into one task. Here each task adds up its own rows first, and
+    only a crowded group is salted, by ``spread_by``, to get its total back. ``rows`` is read several
+    times, so pass a stored table.
     """
     # Structs with null fields compare equal, which keeps the null group joinable.
-    sliced = rows.withColumn("_slice", F.struct(salt(rows, spread_by), *keys))
-    group = Window.partitionBy(*(F.col("_slice")[key] for key in keys))
-    totals = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select("_slice", F.sum("_subtotal").over(group).alias(name))
-    )
-    return lookup(sliced, totals, "_slice").drop("_slice")
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    totals = grouped.groupBy("_group").agg(net_sum(amount).alias(name))
+    return salted_lookup(grouped, totals, "_group", spread_by).drop("_group")
 
 
 def with_share(

@@ -1,6 +1,6 @@
 """Data checks. Each returns what violates it, so an empty result is a pass."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
+from perkmart.operators.ordering import row_count
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(present(column)).groupBy(column).agg(F.count("*").alias("n_records"))
+    return rows.where(present(column)).groupBy(column).agg(row_count(rows).alias("n_records"))
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -31,6 +32,34 @@ def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_column
     return _value_counts(rows, column).join(known, column, "left_anti")
 
 
+@dataclass(frozen=True)
+class Check:
+    """A rule for one column: ``not_null``, ``unique``, or a ``relationship`` to a parent column."""
+
+    name: str
+    kind: str
+    table: str
+    column: str
+    parent_table: str | None = None
+    parent_column: str | None = None
+
+    def __post_init__(self):
+        if self.kind not in ("not_null", "unique", "relationship"):
+            raise ValueError(f"check {self.name} is of the unknown kind {self.kind!r}")
+        if (self.kind == "relationship") != bool(self.parent_table and self.parent_column):
+            raise ValueError(f"check {self.name}: a relationship, and nothing else, has a parent")
+
+    def violations(self, tables: Callable[[str], DataFrame]) -> DataFrame:
+        """A ``failures`` column. A repeated value fails once, and any other offending row does."""
+        rows = tables(self.table)
+        if self.kind == "not_null":
+            return null_rows(rows, self.column).agg(row_count(rows).alias("failures"))
+        if self.kind == "unique":
+            return repeated_values(rows, self.column).select(F.lit(1).alias("failures"))
+        orphans = orphan_values(rows, self.column, tables(self.parent_table), self.parent_column)
+        return orphans.select(F.col("n_records").alias("failures"))
+
+
 @dataclass(frozen=True)
 class Verdict:
     """The number of violations that each check found."""
@@ -45,5 +74,5 @@ class Verdict:
 def run_checks(violations: Mapping[str, DataFrame]) -> Verdict:
     """Add up the ``failures`` column of each check in one query; no failure hides another."""
     counts = (rows.agg(F.lit(name), sum_or_zero("failures")) for name, rows in violations.items())
-    found = dict(reduce(DataFrame.union, counts).collect())
+    found = dict(reduce(DataFrame.union, counts).collect()) if violations else {}
     return Verdict({name: found[name] for name in violations})

@@ -10,15 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perkmart.sources.scratch import materialize
+
 POSITION = "_position"
 
 # A key with more rows than this is worth splitting over several tasks.
 CROWDED_KEY_SETTING = "spark.perkmart.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 500_000
-MAX_CROWDED_KEYS = 1_000
 _SAMPLED_ROWS_PER_CROWDED_KEY = 100
-# A table stored in fewer bytes than this per row of a crowded key is too small to be sampled.
-_MIN_BYTES_PER_ROW = 8
 
 
 def lookup(
@@ -57,35 +56,30 @@ def flag_matches(
     return lookup(rows, found, keys).withColumn(name, F.col(name).isNotNull())
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """A stored table of all the much repeated values of ``key``, or None if there are none.
 
-def crowded_keys(rows: DataFrame, key: str) -> list:
-    """The most repeated values of ``key``, found from a sample of that one column.
-
-    The list only chooses between two exact ways of joining, so a key it misses is joined more
-    slowly but never wrongly.
+    They are found from a sample of that one column. That only chooses between two exact ways of
+    joining, and a key has to be close to the limit to be missed.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
-    if _estimated_bytes(rows) < limit * _MIN_BYTES_PER_ROW:
-        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWDED_KEY / limit)
     counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
-    crowded = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in crowded.limit(MAX_CROWDED_KEYS).collect()]
+    crowded = counts.where(F.col("count") >= limit * fraction).select(key)
+    return None if crowded.isEmpty() else materialize(crowded)
 
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add :data:`POSITION`, a number to salt by that differs even between identical rows.
 
-    It comes from the row's place in its Parquet file. Unlike a random number that is the same
-    when a lost task is repeated. Rows from any other source make do with a hash of their values.
+    It comes from the row's Parquet file and its place there. Unlike a random number that is the
+    same when a lost task is repeated. Rows from other sources make do with a hash of their values.
     """
     if POSITION in rows.columns:
         return rows
     try:
-        return rows.withColumn(POSITION, F.hash(rows.metadataColumn("_metadata")["row_index"]))
+        origin = rows.metadataColumn("_metadata")
+        return rows.withColumn(POSITION, F.hash(origin["file_name"], origin["row_index"]))
     except AnalysisException:
         return rows.withColumn(POSITION, F.hash(*rows.columns))
 
@@ -97,26 +91,52 @@ def salt_count(rows: DataFrame) -> int:
 
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A row's slice, from columns that keep their values when a task is repeated."""
-    return F.pmod(F.hash(*spread_by), F.lit(salt_count(rows))).alias("_salt")
+    return F.pmod(F.hash(*spread_by), F.lit(salt_count(rows)))
+
+
+def _flagged(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    return lookup(rows, crowded.withColumn("_crowded", F.lit(True)), crowded.columns)
+
+
+def _sliced(rows: DataFrame, crowded: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, which deals the rows of a crowded key into slices."""
+    own = F.when(F.col("_crowded"), salt(rows, spread_by)).otherwise(0)
+    return _flagged(rows, crowded).withColumn("_salt", own).drop("_crowded")
+
 
+def _copied(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add ``_salt``, with a copy of a crowded key's rows for every slice."""
+    last = F.when(F.col("_crowded"), salt_count(rows) - 1).otherwise(0)
+    return _flagged(rows, crowded).withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
-def fan_out(rows: DataFrame, details: DataFrame, key: str, crowded: Sequence) -> DataFrame:
+
+def salted_lookup(
+    rows: DataFrame, values: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like :func:`lookup`, but also splits a key whose rows are too alike to look large in bytes.
+
+    ``rows`` is read once more to find such keys, so pass a stored table.
+    """
+    crowded = crowded_keys(rows, key)
+    if crowded is None:
+        return lookup(rows, values, key)
+    joined = lookup(_sliced(rows, crowded, spread_by), _copied(values, crowded), [key, "_salt"])
+    return joined.drop("_salt", "_crowded")
+
+
+def fan_out(rows: DataFrame, details: DataFrame, key: str, crowded: DataFrame | None) -> DataFrame:
     """Left-join ``rows`` to ``details``, where one key may have any number of detail rows.
 
-    Spark cannot split the right side of a left join. The ``crowded`` keys of ``details`` are sure
-    to match, so they go through a salted inner join instead. Each result has a :data:`POSITION`
-    made of those of both sides.
+    Spark cannot split the right side of a left join, so the ``crowded`` keys of ``details`` are
+    salted. Each result has a :data:`POSITION` made of those of both sides.
     """
     rows = with_position(rows)
     details = with_position(details).withColumnRenamed(POSITION, "_detail")
-    if crowded:
-        is_crowded = F.col(key).isin(*crowded)
-        is_calm = F.col(key).isNull() | ~is_crowded
-        calm = rows.where(is_calm).join(details.where(~is_crowded), key, "left")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salt_count(rows) - 1))).alias("_salt")
-        copied = rows.where(is_crowded).select("*", every_salt)
-        sliced = details.where(is_crowded).select("*", salt(details, ["_detail"]))
-        joined = calm.unionByName(copied.join(sliced, [key, "_salt"]).drop("_salt"))
-    else:
+    if crowded is None:
         joined = rows.join(details, key, "left")
+    else:
+        sliced = _sliced(details, crowded, ["_detail"])
+        joined = _copied(rows, crowded).join(sliced, [key, "_salt"], "left")
+        # A crowded key is sure to match, so a copy that met an empty slice is just left over.
+        joined = joined.where("_crowded is null or _detail is not null").drop("_salt", "_crowded")
     return joined.withColumn(POSITION, F.hash(POSITION, "_detail")).drop("_detail")

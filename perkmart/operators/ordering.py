@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from perkmart.functions.money import zero_if_null
 from perkmart.sources.scratch import materialize
 
+# The column that says for how many identical rows a row stands.
+COPIES = "copies"
 _COPIES_PER_BLOCK = 100_000
 
 
@@ -20,6 +22,25 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged)
 
 
+def row_count(rows: DataFrame) -> Column:
+    """An aggregate count, in which a row with a :data:`COPIES` column counts that many times."""
+    return F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+
+
+def _spread_out(rows: DataFrame, first: Column, name: str, keys: Sequence[str]) -> DataFrame:
+    """Each row once per copy, numbered on from ``first``. Many copies are made by many tasks."""
+    last = first + F.col(COPIES) - 1
+    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_BLOCK))))
+    numbers = F.sequence("_block", F.least(F.col("_block") + (_COPIES_PER_BLOCK - 1), last))
+    return blocks.repartition(*keys, "_block").withColumn(name, F.explode(numbers))
+
+
+def with_every_copy(counted: DataFrame) -> DataFrame:
+    """The rows that ``counted`` stands for, without its :data:`COPIES` column."""
+    columns = [name for name in counted.columns if name != COPIES]
+    return _spread_out(counted, F.lit(1).cast("long"), "_copy", columns).select(*columns)
+
+
 def _copies_before(window: WindowSpec) -> Column:
     return zero_if_null(F.sum("copies").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
@@ -31,25 +52,33 @@ def cumulative_counts(
 
     ``copies`` counts the rows that have the value, ``rows_before`` those of the same key with a
     smaller one (nulls first), and ``rows_total`` all rows of the key. The columns in ``sums`` are
-    added up over each value's rows. Null keys form one group.
+    added up over each value's rows. Null keys form one group. Rows may come counted already.
     """
     counts = rows.groupBy(*keys, *order).agg(
-        F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in sums)
+        row_count(rows).alias("copies"), *(F.sum(name).alias(name) for name in sums)
     )
     ranged = with_ranges(counts, [*keys, *order]).withColumn("_slice", F.struct(*keys, "_range"))
 
-    # This window sees one subtotal per range, however many rows there are.
+    # Only a range's first and last key can go on in another range, so only they need an offset.
+    ends = ranged.groupBy("_range").agg(F.array(F.min("_slice"), F.max("_slice")).alias("_ends"))
+    ends = materialize(ends.select(F.explode(F.array_distinct("_ends")).alias("_slice")))
+    subtotals = ranged.join(ends, "_slice").groupBy("_slice").agg(F.sum("copies").alias("copies"))
     whole_key = Window.partitionBy(*(f"_slice.{key}" for key in keys))
-    subtotals = ranged.groupBy("_slice").agg(F.sum("copies").alias("copies"))
     offsets = subtotals.select(
         "_slice",
         _copies_before(whole_key.orderBy("_slice._range")).alias("_offset"),
-        F.sum("copies").over(whole_key).alias("rows_total"),
+        F.sum("copies").over(whole_key).alias("_total"),
+    )
+    in_slice = Window.partitionBy("_slice")
+    within = {
+        "_within": _copies_before(in_slice.orderBy(*order)),
+        "_in_slice": F.sum("copies").over(in_slice),
+    }
+    return ranged.withColumns(within).join(offsets, "_slice", "left").select(
+        *counts.columns,
+        (zero_if_null("_offset") + F.col("_within")).alias("rows_before"),
+        F.coalesce("_total", "_in_slice").alias("rows_total"),
     )
-    within = _copies_before(Window.partitionBy("_slice").orderBy(*order))
-    placed = ranged.withColumn("_within", within).join(offsets, "_slice")
-    rows_before = (F.col("_offset") + F.col("_within")).alias("rows_before")
-    return placed.select(*counts.columns, rows_before, "rows_total")
 
 
 def exact_percentile(value: str, percent: int) -> Column:
@@ -66,12 +95,9 @@ def number_rows(
     Nulls rank lowest. This is ``row_number`` for groups too large for one task: identical rows
     travel as one counted row and are expanded again in blocks, on many tasks.
     """
-    order = [column for column in rows.columns if column not in keys]
-    before, copies = F.col("rows_before"), F.col("copies")
+    columns = [column for column in rows.columns if column != COPIES]
+    counts = cumulative_counts(rows, [column for column in columns if column not in keys], keys)
+    before = F.col("rows_before")
     if descending:
-        before = F.col("rows_total") - before - copies
-    block_starts = F.sequence(before + 1, before + copies, F.lit(_COPIES_PER_BLOCK))
-    blocks = cumulative_counts(rows, order, keys).withColumn("_first", F.explode(block_starts))
-    last = F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), before + copies)
-    numbers = F.explode(F.sequence("_first", last)).alias(name)
-    return blocks.repartition(*keys, "_first").select(numbers, *rows.columns)
+        before = F.col("rows_total") - before - F.col(COPIES)
+    return _spread_out(counts, before + 1, name, keys).select(name, *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.operators.joins import lookup
+from perkmart.operators.joins import POSITION, lookup, salted_lookup, with_position
 from perkmart.operators.ordering import with_ranges
 
 
@@ -29,13 +29,15 @@ def with_nearest_days(
     timeline = Window.partitionBy(key)
     # Running backwards keeps the frame growing; a frame that shrinks is recomputed for each row.
     later = timeline.orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
+    moment = F.struct(key, day).alias("_moment")
     nearest = days.select(
-        key,
-        day,
+        moment,
         F.max(event_day).over(timeline.orderBy(day)).alias(prior),
         F.min(event_day).over(later).alias(following),
     )
-    return lookup(rows, nearest, [key, day])
+    placed = with_position(rows).select("*", moment)
+    joined = salted_lookup(placed, nearest, "_moment", [POSITION])
+    return joined.select(*dict.fromkeys([key, day, *rows.columns]), prior, following)
 
 
 def with_streak(rows: DataFrame, key: str, day: str, max_gap_days: int, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ split in proportion to each row's discount, its *weight*. Shares are taken after
 sale that no redemption leads to takes none.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from perkmart.functions.money import round_money, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import allocate
 from perkmart.operators.joins import POSITION
-from perkmart.operators.ordering import number_rows
-from perkmart.plans.links import link_vouchers, link_weighted_sales
+from perkmart.operators.ordering import COPIES, number_rows, with_every_copy
+from perkmart.plans.links import count_links, link_vouchers, link_weighted_sales
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
 from perkmart.sources.scratch import materialize
 
@@ -26,52 +26,58 @@ FACT_VIEW = "voucher_sales_fact"
 # Ascending, with nulls first. The order id lets a busy day span many tasks.
 REPORT_ORDER = ["redeem_date", "redeem_order_id"]
 
+# The fact's first columns describe the purchase, and the others the sale.
+REDEMPTION_COLUMNS = 13
+
+ALLOCATED = {
+    "allocated_gross": "bucket_sales_before_discount",
+    "allocated_net": "sales_after_discount",
+    "allocated_cogs": "bucket_product_cogs",
+}
+
 
 def usage_status(transaction_id: ColumnOrName) -> Column:
     """A voucher is used once a till transaction has it, whatever its recorded use date."""
     return F.when(as_column(transaction_id).isNotNull(), "voucher_used").otherwise("voucher_unused")
 
 
-def allocate_per_transaction(
-    rows: DataFrame, amounts: Mapping[str, str], places: int | None = 2
-) -> DataFrame:
-    """Split ``amounts`` by ``weight`` among the linked rows of each untrimmed transaction id."""
-    return allocate(rows, ["transaction_id"], "weight", amounts, [POSITION], places)
-
-
 def allocated_rows(
-    rows: DataFrame, columns: Sequence[str], amounts: Mapping[str, str], places: int | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    amounts: Mapping[str, str],
+    places: int | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """For reports: ``columns`` of the linked rows with their shares of ``amounts``.
+    """``columns`` of the linked rows, with ``amounts`` split within each untrimmed transaction id.
 
-    Splitting reads its input twice. A few columns are cheaper to store than to join again.
+    Splitting reads its input twice, so that is stored and the joins behind it run once.
     """
     needed = dict.fromkeys([POSITION, "transaction_id", "weight", *columns, *amounts.values()])
-    return allocate_per_transaction(materialize(rows.select(*needed)), amounts, places)
+    stored = store(rows.select(*needed))
+    return allocate(stored, ["transaction_id"], "weight", amounts, [POSITION], places)
 
 
-def build_fact(staging: Staging) -> DataFrame:
+def build_fact(staging: Staging, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The 32 fact columns, unsorted. Sale dates are read in the formats that ``staging`` accepts.
 
     An unused voucher has 0 in the plain amounts and, as a rule, null in the allocated ones.
     """
-    return _fact_with_position(staging).drop(POSITION)
+    return _allocated(staging, store).select(fact_columns())
 
 
 def build_ordered_fact(staging: Staging) -> DataFrame:
     """The fact in report order. The sort stays parallel even if most rows are copies of one."""
-    return _fact_with_position(staging).orderBy(*REPORT_ORDER, POSITION).drop(POSITION)
+    rows = _allocated(staging, materialize).orderBy("payment_date", "cart_id", POSITION)
+    return rows.select(fact_columns())
 
 
-def _fact_with_position(staging: Staging) -> DataFrame:
-    rows = allocate_per_transaction(
-        link_vouchers(staging, profiled=True),
-        {
-            "allocated_gross": "bucket_sales_before_discount",
-            "allocated_net": "sales_after_discount",
-            "allocated_cogs": "bucket_product_cogs",
-        },
-    )
+def _allocated(staging: Staging, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rows = link_vouchers(staging, profiled=True).drop("date_create", "ref_no")
+    return allocated_rows(rows, rows.columns, ALLOCATED, 2, store)
+
+
+def fact_columns(*names: str) -> list[Column]:
+    """The named fact columns, or else all, as expressions over the linked and allocated rows."""
     columns = {
         "redeem_month": format_month("payment_date"),
         "redeem_date": format_day("payment_date"),
@@ -106,7 +112,7 @@ def _fact_with_position(staging: Staging) -> DataFrame:
         "bucket_product_cogs": round_money(zero_if_null("bucket_product_cogs")),
         "allocated_product_cogs": "allocated_cogs",
     }
-    return rows.select(*(as_column(value).alias(name) for name, value in columns.items()), POSITION)
+    return [as_column(columns[name]).alias(name) for name in names or columns]
 
 
 def voucher_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,21 +123,19 @@ def voucher_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_with_slash_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's usage dates with month/day/year sale dates accepted, and the days until use."""
-    return build_fact(Staging.read(spark, data_dir, TILL_DATE_FORMATS)).select(
-        "redeem_order_id",
-        "redeem_voucher_code",
-        "used_transaction_id",
-        "redeem_date",
-        "used_date",
-        "used_month",
-        F.datediff("used_date", "redeem_date").alias("days_to_use"),
-    )
+    staging = Staging.read(spark, data_dir, TILL_DATE_FORMATS)
+    rows = with_every_copy(count_links(staging, ["payment_date"], ["transaction_date"]))
+    keys = fact_columns("redeem_order_id", "redeem_voucher_code", "used_transaction_id")
+    dates = fact_columns("redeem_date", "used_date", "used_month")
+    days = F.datediff("transaction_date", "payment_date").alias("days_to_use")
+    return rows.select(*keys, *dates, days)
 
 
 def voucher_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which redeemed vouchers were spent, and the net sales each earned, from four tables only."""
     rows = link_weighted_sales(Staging.read(spark, data_dir))
-    return allocate_per_transaction(rows, {"allocated_net_sales": "sales_after_discount"}).select(
+    amounts = {"allocated_net_sales": "sales_after_discount"}
+    return allocated_rows(rows, ["cart_id", "voucher_code"], amounts, places=2).select(
         F.col("cart_id").alias("redeem_order_id"),
         F.col("voucher_code").alias("redeem_voucher_code"),
         usage_status("transaction_id").alias("voucher_status"),
@@ -143,8 +147,8 @@ def voucher_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_row_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line number that each fact row has in the report."""
-    rows = link_vouchers(Staging.read(spark, data_dir))
-    return number_rows(rows.select("payment_date", "cart_id"), "row_no").select(
+    rows = count_links(Staging.read(spark, data_dir), ["payment_date"])
+    return number_rows(rows.select("payment_date", "cart_id", COPIES), "row_no").select(
         "row_no",
         format_day("payment_date").alias("redeem_date"),
         F.col("cart_id").alias("redeem_order_id"),

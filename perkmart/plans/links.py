@@ -4,15 +4,16 @@ All are left joins: null keys never match, and a repeated key multiplies rows. T
 is deliberate, because it is how the quality gate sees duplicates in the sources.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmart.functions.money import total_discount
+from perkmart.functions.money import net_sum, total_discount
 from perkmart.functions.text import trim_key
 from perkmart.operators.joins import crowded_keys, fan_out, lookup, with_position
 from perkmart.operators.latest import latest_per_key
+from perkmart.operators.ordering import COPIES
 from perkmart.plans.staging import Staging
 
 RECEIPT = ["store_code", "ref_no"]
@@ -24,7 +25,7 @@ PROFILE_ORDER = ["customer_history_id", "consent_date", "consent", "account_stat
 def total_promos(promo_lines: DataFrame) -> DataFrame:
     """The promotion discount of every receipt. Identical lines are real and all count."""
     return promo_lines.groupBy(*RECEIPT).agg(
-        F.sum("promotion_code_discount").alias("total_promo_discount"),
+        net_sum("promotion_code_discount").alias("total_promo_discount"),
         F.count("*").alias("promo_lines"),
     )
 
@@ -108,6 +109,43 @@ def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:
     return with_sale(coded, staging.sales, enrich).fillna({"weight": 0.0})
 
 
+def _counted(rows: DataFrame, columns: Sequence[str], name: str = COPIES) -> DataFrame:
+    return rows.groupBy(*dict.fromkeys(columns)).agg(F.count("*").alias(name))
+
+
+def _multiplied(rows: DataFrame, name: str, factor: str = "_factor") -> DataFrame:
+    """Count each row ``factor`` times over, or once if its link found nothing."""
+    return rows.withColumn(name, F.col(name) * F.coalesce(factor, F.lit(1))).drop(factor)
+
+
+def count_links(
+    staging: Staging, of_redemption: Sequence[str] = (), of_sale: Sequence[str] = ()
+) -> DataFrame:
+    """The fact's ``cart_id``, ``voucher_code``, ``transaction_id`` and further named columns.
+
+    Identical rows are counted before every join, and the counts multiplied into ``copies``. So a
+    redemption that was sent a billion times passes through the joins once.
+    """
+    redemptions = _counted(staging.redemptions, ["cart_id", "voucher_id", *of_redemption])
+    products = _counted(staging.catalog, ["voucher_id"], "_factor")
+    redemptions = _multiplied(lookup(redemptions, products, "voucher_id"), COPIES)
+
+    sales = _counted(staging.sales, ["voucher_code", "transaction_id", "store_code", *of_sale], "_n")
+    branches = _counted(staging.branches, ["store_code"], "_factor")
+    sales = _multiplied(lookup(sales, branches, "store_code"), "_n")
+    key = trim_key("transaction_id").alias("_basket")
+    spellings = staging.basket_lines.select("transaction_id").distinct().select(key)
+    baskets = _counted(spellings, ["_basket"], "_factor")
+    sales = _multiplied(lookup(sales.select("*", key), baskets, "_basket"), "_n")
+
+    codes = _counted(staging.codes, ["cart_id", "voucher_code"], "_n")
+    rows = fan_out(redemptions, codes, "cart_id", crowded_keys(staging.codes, "cart_id"))
+    crowded_codes = crowded_keys(staging.sales, "voucher_code")
+    rows = fan_out(_multiplied(rows, COPIES, "_n"), sales, "voucher_code", crowded_codes)
+    wanted = ["cart_id", "voucher_code", "transaction_id", *of_redemption, *of_sale, COPIES]
+    return _multiplied(rows, COPIES, "_n").select(*wanted)
+
+
 def link_weighted_sales(staging: Staging) -> DataFrame:
     """Redemptions with only their codes and weighted sales: all it takes to split net sales."""
     coded = with_code(staging.redemptions, staging.codes)

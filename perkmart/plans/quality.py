@@ -5,52 +5,69 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmart.functions.columns import ColumnOrName, as_column
-from perkmart.operators.checks import Verdict, null_rows, orphan_values, repeated_values, run_checks
-from perkmart.plans.fact import build_fact
+from perkmart.operators.checks import (
+    Check,
+    Verdict,
+    null_rows,
+    orphan_values,
+    repeated_values,
+    run_checks,
+)
+from perkmart.operators.ordering import COPIES, row_count
+from perkmart.plans.fact import FACT_VIEW, fact_columns
+from perkmart.plans.links import count_links
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize, output_or_scratch, small_frame
 from perkmart.sources.stored import StoredTable
 
 CHECKED_COLUMNS = ["redeem_order_id", "redeem_voucher_code", "used_transaction_id"]
 
+# The fact's transaction ids are trimmed and those of the sales are not, so an id that only ever
+# arrives padded fails its check.
+FACT_CHECKS = (
+    Check("order_id_not_null", "not_null", FACT_VIEW, "redeem_order_id"),
+    Check("order_id_unique", "unique", FACT_VIEW, "redeem_order_id"),
+    Check(
+        "transaction_exists",
+        "relationship",
+        FACT_VIEW,
+        "used_transaction_id",
+        "voucher_sales",
+        "transaction_id",
+    ),
+    Check("code_not_null", "not_null", FACT_VIEW, "redeem_voucher_code"),
+)
 
-def fact_violations(fact: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
-    """Per check, each ``offending_value`` with its ``fact_rows`` and the ``failures`` it counts as.
 
-    Every check reads ``fact`` again, so pass a stored one. Its transaction ids are trimmed and
-    those of ``sales`` are not, so an id that only ever arrives padded fails its check.
-    """
+def counted_fact(staging: Staging) -> DataFrame:
+    """The checked columns of the fact, where a row stands for its number of ``copies``."""
+    return count_links(staging).select(*fact_columns(*CHECKED_COLUMNS), COPIES)
+
 
-    def listing(values: DataFrame, failures: ColumnOrName = "fact_rows") -> DataFrame:
-        named = values.toDF("value", "fact_rows").withColumn("failures", as_column(failures))
-        return named.selectExpr("string(value) as offending_value", "fact_rows", "failures")
+def fact_violations(fact: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
+    """Per check, each offending value and its fact rows. Pass a stored ``fact``."""
 
     def orders_without(column: str) -> DataFrame:
-        return null_rows(fact, column).groupBy("redeem_order_id").count()
+        return null_rows(fact, column).groupBy("redeem_order_id").agg(row_count(fact))
 
-    orphans = orphan_values(fact, "used_transaction_id", sales, "transaction_id")
     return {
-        "order_id_not_null": listing(orders_without("redeem_order_id")),
-        "order_id_unique": listing(repeated_values(fact, "redeem_order_id"), failures=F.lit(1)),
-        "transaction_exists": listing(orphans),
-        "code_not_null": listing(orders_without("redeem_voucher_code")),
+        "order_id_not_null": orders_without("redeem_order_id"),
+        "order_id_unique": repeated_values(fact, "redeem_order_id"),
+        "transaction_exists": orphan_values(fact, "used_transaction_id", sales, "transaction_id"),
+        "code_not_null": orders_without("redeem_voucher_code"),
     }
 
 
 def check_fact(fact: DataFrame, sales: DataFrame) -> Verdict:
-    """Run all four checks. The report may be exported only if the verdict has ``passed``."""
-    return run_checks(fact_violations(fact, sales))
-
-
-def _checked_fact(staging: Staging) -> DataFrame:
-    return materialize(build_fact(staging).select(CHECKED_COLUMNS))
+    """Run all four checks on a stored fact. Its report may go out if the verdict has ``passed``."""
+    tables = {FACT_VIEW: fact, "voucher_sales": sales}
+    return run_checks({check.name: check.violations(tables.get) for check in FACT_CHECKS})
 
 
 def fact_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check's failure count, and whether the report may be exported."""
     staging = Staging.read(spark, data_dir)
-    verdict = check_fact(_checked_fact(staging), staging.sales)
+    verdict = check_fact(materialize(counted_fact(staging)), staging.sales)
     return small_frame(
         spark,
         [(name, count, count == 0, verdict.passed) for name, count in verdict.failures.items()],
@@ -63,9 +80,11 @@ def fact_check_failures(
 ) -> DataFrame:
     """Store the values behind each failed check in place of the last run's, and return them."""
     staging = Staging.read(spark, data_dir)
+    violations = fact_violations(materialize(counted_fact(staging)), staging.sales)
+    value = F.col("value").cast("string").alias("offending_value")
     listings = (
-        values.select(F.lit(check).alias("check_name"), "offending_value", "fact_rows")
-        for check, values in fact_violations(_checked_fact(staging), staging.sales).items()
+        found.toDF("value", "fact_rows").select(F.lit(check).alias("check_name"), value, "fact_rows")
+        for check, found in violations.items()
     )
     failures = reduce(DataFrame.union, listings)
     table = StoredTable(spark, output_or_scratch(spark, output_dir, "failures"), failures.schema)

@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perkmart.functions.columns import present
 from perkmart.functions.dates import format_day, format_month, format_time, safe_date
 from perkmart.functions.money import round_money, safe_divide, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import with_group_total
 from perkmart.operators.checks import null_rows, orphan_values, repeated_values
 from perkmart.operators.joins import POSITION, with_position
-from perkmart.operators.ordering import number_rows
+from perkmart.operators.ordering import number_rows, with_every_copy
 from perkmart.plans import links
-from perkmart.plans.fact import build_fact, usage_status
-from perkmart.plans.quality import CHECKED_COLUMNS
+from perkmart.plans.fact import (
+    ALLOCATED,
+    REDEMPTION_COLUMNS,
+    allocated_rows,
+    fact_columns,
+    usage_status,
+)
+from perkmart.plans.quality import CHECKED_COLUMNS, counted_fact
 from perkmart.plans.staging import Staging
 from perkmart.sources.csv_report import as_cells
+from perkmart.sources.scratch import materialize
 from perkmart.sources.raw import read_raw
 
 
@@ -135,6 +143,7 @@ def transaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's weight, its whole transaction's, and its share as a rounded percentage."""
     staging = Staging.read(spark, data_dir)
     sales = links.with_promo(with_position(staging.sales), staging.promo_lines)
+    sales = materialize(sales.select("transaction_id", "voucher_code", "weight", POSITION))
     totalled = with_group_total(sales, ["transaction_id"], "weight", "total", [POSITION])
     return totalled.select(
         trim_key("transaction_id").alias("transaction_id"),
@@ -147,49 +156,48 @@ def transaction_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each used voucher's repeated gross sales, net sales and cost, beside its share of them."""
-    fact = build_fact(Staging.read(spark, data_dir))
-    return fact.where(F.col("voucher_status") == "voucher_used").select(
-        *CHECKED_COLUMNS,
-        "sales_before_discount",
-        "allocated_sales_before_discount",
-        "sales_after_discount",
-        "allocated_sales_after_discount",
-        "bucket_product_cogs",
-        "allocated_product_cogs",
+    used = links.link_vouchers(Staging.read(spark, data_dir)).where(present("transaction_id"))
+    return allocated_rows(used, ["cart_id", "voucher_code"], ALLOCATED, places=2).select(
+        fact_columns(
+            *CHECKED_COLUMNS,
+            "sales_before_discount",
+            "allocated_sales_before_discount",
+            "sales_after_discount",
+            "allocated_sales_after_discount",
+            "bucket_product_cogs",
+            "allocated_product_cogs",
+        )
     )
 
 
 def unused_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that no transaction has spent, without the columns that describe a sale."""
-    fact = build_fact(Staging.read(spark, data_dir))
-    about_the_sale = fact.columns[fact.columns.index("voucher_status") :]
-    return fact.where(F.col("voucher_status") == "voucher_unused").drop(*about_the_sale)
-
-
-def _checked_columns(staging: Staging) -> DataFrame:
-    return build_fact(staging).select(CHECKED_COLUMNS)
+    rows = links.link_vouchers(Staging.read(spark, data_dir), profiled=True)
+    return rows.where(~present("transaction_id")).select(fact_columns()[:REDEMPTION_COLUMNS])
 
 
 def check_order_id_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows without an order id."""
-    return null_rows(_checked_columns(Staging.read(spark, data_dir)), "redeem_order_id")
+    fact = counted_fact(Staging.read(spark, data_dir))
+    return with_every_copy(null_rows(fact, "redeem_order_id"))
 
 
 def check_order_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids on several fact rows: a resent redemption, or a join that multiplied it."""
-    return repeated_values(_checked_columns(Staging.read(spark, data_dir)), "redeem_order_id")
+    return repeated_values(counted_fact(Staging.read(spark, data_dir)), "redeem_order_id")
 
 
 def check_transaction_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's trimmed transaction ids that are spelled that way on no sale."""
     staging = Staging.read(spark, data_dir)
-    fact = _checked_columns(staging)
+    fact = counted_fact(staging)
     return orphan_values(fact, "used_transaction_id", staging.sales, "transaction_id")
 
 
 def check_code_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows without an issued code."""
-    return null_rows(_checked_columns(Staging.read(spark, data_dir)), "redeem_voucher_code")
+    fact = counted_fact(Staging.read(spark, data_dir))
+    return with_every_copy(null_rows(fact, "redeem_voucher_code"))
 
 
 def sales_as_cells(spark: SparkSession, data_dir: str) -> DataFrame:

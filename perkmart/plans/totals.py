@@ -10,6 +10,7 @@ from perkmart.operators.joins import POSITION, with_position
 from perkmart.operators.latest import latest_per_key
 from perkmart.plans.links import PROFILE_ORDER, total_baskets, total_promos, with_promo
 from perkmart.plans.staging import Staging
+from perkmart.sources.scratch import materialize
 
 
 def receipt_promo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def promo_and_qty_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each receipt's promotions and units over its voucher sales, so both can be summed."""
     staging = Staging.read(spark, data_dir)
     completed = with_position(staging.sales).where(present("transaction_id"))
-    sales = with_promo(completed, staging.promo_lines)
+    columns = ["transaction_id", "voucher_code", "total_promo_discount", "qty", "weight", POSITION]
+    sales = materialize(with_promo(completed, staging.promo_lines).select(*columns))
     amounts = {"allocated_promo": "total_promo_discount", "allocated_qty": "qty"}
     return allocate(sales, ["transaction_id"], "weight", amounts, [POSITION], None).select(
         "transaction_id",

@@ -101,6 +101,11 @@ def test_a_divisor_that_cancels_out_gives_null(spark):
     ) == [0.25, None, None, None]
 
 
+def test_tiny_and_huge_amounts_are_not_mistaken_for_noise(spark):
+    assert evaluate(spark, safe_divide(F.lit(1e-10), "x"), [4e-10], "double") == [0.25]
+    assert evaluate(spark, round_money("x"), [1e18, -1e300], "double") == [1e18, -1e300]
+
+
 def test_missing_discounts_count_as_zero(spark):
     assert evaluate(spark, total_discount("x", "x"), [1.5, None], "double") == [3.0, 0.0]
 

@@ -13,7 +13,14 @@ from perkmart.operators.allocation import allocate, with_group_total
 from perkmart.operators.checks import null_rows, orphan_values, repeated_values, run_checks
 from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.operators.graph import connected_components, page_rank
-from perkmart.operators.joins import CROWDED_KEY_SETTING, POSITION, crowded_keys, fan_out, lookup
+from perkmart.operators.joins import (
+    CROWDED_KEY_SETTING,
+    POSITION,
+    crowded_keys,
+    fan_out,
+    lookup,
+    salted_lookup,
+)
 from perkmart.operators.latest import latest_per_key
 from perkmart.operators.ordering import cumulative_counts, exact_percentile, number_rows
 from perkmart.operators.sequences import collapse_runs, with_nearest_days, with_streak
@@ -60,12 +67,25 @@ def test_joins_keep_unmatched_rows_and_never_match_nulls(session):
         for k, a in left
         for b in [b for j, b in right if k is not None and j == k] or [None]
     ]
-    assert crowded_keys(details, "k") == [1]
-    assert_same_rows(fan_out(rows, details, "k", [1]).drop(POSITION), expected)
-    assert_same_rows(fan_out(rows, details, "k", []).drop(POSITION), expected)
+    crowded = crowded_keys(details, "k")
+    assert_same_rows(crowded, [(1,)])
+    assert_same_rows(fan_out(rows, details, "k", crowded).drop(POSITION), expected)
+    assert_same_rows(fan_out(rows, details, "k", None).drop(POSITION), expected)
+    session.conf.set(CROWDED_KEY_SETTING, "5")
+    assert_same_rows(salted_lookup(rows, details, "k", ["a"]), expected)
     assert_same_rows(lookup(rows, details, "k"), expected)
 
 
+def test_every_hot_key_is_found_however_small_its_file(session, tmp_path):
+    copies = session.range(1_000_000).selectExpr("if(id < 900000, 7, id % 3) as k")
+    copies.write.parquet(str(tmp_path / "copies"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
+    assert_same_rows(crowded_keys(session.read.parquet(str(tmp_path / "copies")), "k"), [(7,)])
+
+    session.conf.set(CROWDED_KEY_SETTING, "3")
+    assert crowded_keys(session.range(6_000).selectExpr("id % 2000 as k"), "k").count() == 2_000
+
+
 def test_group_totals_pool_null_keys(fine):
     rows = random_pairs(200, [1, 1, 2, None], [None, *range(50)])
     totals = Counter()

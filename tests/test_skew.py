@@ -30,6 +30,15 @@ CASES = [
     ("version_rank", None),
     ("voucher_sales_fact", "voucher_redemption"),
     ("voucher_sales_fact", "voucher_sales"),
+    ("fact_quality_gate", "voucher_redemption"),
+    ("fact_check_failures", "voucher_sales"),
+    ("check_order_id_present", "voucher_redemption"),
+    ("check_order_id_unique", "voucher_redemption"),
+    ("check_transaction_exists", "voucher_sales"),
+    ("check_code_present", "voucher_redemption"),
+    ("report_row_order", "voucher_redemption"),
+    ("fact_with_slash_dates", "voucher_redemption"),
+    ("consent_at_redemption", "voucher_redemption"),
 ]
 
 SMALL_CLUSTER = {
