@@ -3,28 +3,46 @@
 import argparse
 import datetime
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from perkmart.jobs import all_jobs
-from perkmart.plans.refresh import refresh
+from perkmart.operators.checks import Check
+from perkmart.plans.catalog import Catalog
+from perkmart.plans.quality import FACT_CHECKS
+from perkmart.plans.refresh import StaleDelivery, refresh
 from perkmart.plans.staging import TILL_DATE_FORMATS
 from perkmart.plans.warehouse import Warehouse
+from perkmart.schemas import MANIFEST, MULTI_LINE_FILES
 from perkmart.session import build_session
 from perkmart.sources.deliveries import folder_delivery
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    summary = refresh(
-        folder_delivery(spark, arguments.csv_dir, arguments.day),
-        Warehouse(spark, arguments.warehouse, arguments.retry_delay),
-        TILL_DATE_FORMATS if arguments.slash_dates else (),
-        arguments.single_file,
-    )
+    declared = json.loads(Path(arguments.declare).read_text()) if arguments.declare else {}
+    manifest = MANIFEST | declared.get("files", {})
+    multi_line = [*MULTI_LINE_FILES, *declared.get("multi_line", ())]
+    try:
+        summary = refresh(
+            folder_delivery(spark, arguments.csv_dir, arguments.day, manifest, multi_line),
+            Warehouse(spark, arguments.warehouse, arguments.retry_delay),
+            TILL_DATE_FORMATS if arguments.slash_dates else (),
+            arguments.single_file,
+            manifest,
+            [*FACT_CHECKS, *(Check(**check) for check in declared.get("checks", ()))],
+        )
+    except StaleDelivery as refusal:
+        print(f"nothing changed: {refusal}")
+        return 0
+    finally:
+        if arguments.database:
+            Catalog(spark, arguments.database, arguments.warehouse).publish()
     for load in summary.loads:
         print(f"{load.file_name:24}{load.status:9}{load.table_rows:>12} rows  {load.error or ''}")
     for check, failures in summary.verdict.failures.items():
@@ -85,6 +103,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     daily.add_argument("--day", type=datetime.date.fromisoformat, default=datetime.date.today())
     daily.add_argument("--slash-dates", action="store_true", help="accept M/D/YYYY sale dates")
     daily.add_argument("--single-file", action="store_true", help="export one CSV file, not parts")
+    daily.add_argument("--declare", metavar="JSON", help="a file of further files and checks")
+    daily.add_argument("--database", help="keep tables and views under this name in the catalog")
     daily.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     daily.set_defaults(command=_refresh)
 

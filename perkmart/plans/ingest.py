@@ -56,7 +56,8 @@ def load_file(
         seen = tally.get
         if seen["broken"]:
             raise UnusableFile(f"{seen['broken']} of {seen['lines']} lines are broken")
-        return {"rows": seen["lines"], "null_cells": seen["null_cells"], "day": str(day)}
+        counts = {"rows": seen["lines"], "null_cells": seen["null_cells"]}
+        return {**counts, "day": str(day), "schema": schema.toDDL()}
 
     table.publish(write)
 
@@ -66,7 +67,8 @@ def load_delivery(
 ) -> list[LoadOutcome]:
     """Load the files of ``manifest`` side by side. One that is missing or fails keeps its table.
 
-    A table without a declared schema gets one inferred from its file.
+    A table without a declared schema gets one inferred from its file. A file older than what its
+    table holds is skipped.
     """
 
     def load(file_name: str) -> LoadOutcome:
@@ -77,8 +79,10 @@ def load_delivery(
             file = delivery.files[file_name]()
             load_file(file, RAW_SCHEMAS.get(table_name) or file.infer_schema(), table, delivery.day)
 
-        status, error = "missing", None
-        if file_name in delivery.files:
+        status, error, standing = "missing", None, table.current()
+        if standing and standing.notes.get("day", "") > str(delivery.day):
+            status = "skipped"
+        elif file_name in delivery.files:
             try:
                 warehouse.attempt(f"loading {file_name}", replace_table)
                 status = "loaded"
@@ -86,8 +90,8 @@ def load_delivery(
                 status, error = "failed", first_line(failure)
         log.info("%s of %s: %s %s", file_name, delivery.day, status, error or "")
         current = table.current()
-        notes = current.notes if current else {"rows": 0, "null_cells": 0}
-        data_date = datetime.date.fromisoformat(notes["day"]) if current else None
+        notes = {"rows": 0, "null_cells": 0} | (current.notes if current else {})
+        data_date = datetime.date.fromisoformat(notes["day"]) if "day" in notes else None
         return LoadOutcome(
             delivery.day, file_name, table_name, status, notes["rows"], notes["null_cells"],
             data_date, error,

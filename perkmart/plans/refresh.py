@@ -2,22 +2,29 @@
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from perkmart.operators.checks import Verdict
-from perkmart.plans.fact import REPORT_ORDER
+from perkmart.operators.checks import Check, Verdict, run_checks
+from perkmart.plans.fact import FACT_VIEW, REPORT_ORDER
 from perkmart.plans.ingest import LoadOutcome, load_delivery
-from perkmart.plans.quality import check_fact
+from perkmart.plans.quality import FACT_CHECKS
 from perkmart.plans.warehouse import Warehouse
+from perkmart.retry import PermanentFailure
+from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources.deliveries import Delivery, Inbox
 from perkmart.sources.scratch import output_or_scratch, small_frame
 
 log = logging.getLogger(__name__)
 
 
+class StaleDelivery(PermanentFailure):
+    """The warehouse has moved on to a later day, and never goes back."""
+
+
 @dataclass(frozen=True)
 class RefreshSummary:
     """What one day's run did, and which report stands after it."""
@@ -32,23 +39,43 @@ class RefreshSummary:
     report_path: str | None
 
 
+def _date(text: str | None) -> datetime.date | None:
+    return datetime.date.fromisoformat(text) if text else None
+
+
 def refresh(
     delivery: Delivery,
     warehouse: Warehouse,
     sale_date_formats: Sequence[str] = (),
     single_file: bool = False,
+    manifest: Mapping[str, str] = MANIFEST,
+    checks: Sequence[Check] = FACT_CHECKS,
 ) -> RefreshSummary:
     """Run one day. Running it again, also after a crash at any point, ends in the same state.
 
-    The fact is stored once and both the checks and the export read that copy. The staging and
-    fact views go live even if a check fails; only the report is held back.
+    ``manifest`` names the files and their raw tables. ``checks`` may concern the fact or any of
+    those tables, and every one must pass for the report to be replaced. The fact is stored once
+    and both the checks and the export read that copy. The views go live even if a check fails.
+    A day before the warehouse's latest is refused before anything changes.
     """
-    loads = load_delivery(delivery, warehouse)
+    days = warehouse.days()
+    if days and delivery.day < days[-1]:
+        raise StaleDelivery(f"{delivery.day} is before {days[-1]}, which has already run")
+    journal = warehouse.journal(delivery.day)
+    journal.publish(lambda _: {})
+
+    loads = load_delivery(delivery, warehouse, manifest)
     staging = warehouse.staging(sale_date_formats)
     counts = warehouse.attempt("building the fact", lambda: warehouse.rebuild_fact(staging)).notes
     fact = warehouse.publish_views(staging)
 
-    verdict = warehouse.attempt("checking the fact", lambda: check_fact(fact, staging.sales))
+    def table(name: str) -> DataFrame:
+        if name == FACT_VIEW:
+            return fact
+        return staging.model(name) if name in RAW_SCHEMAS else warehouse.read_raw(name)
+
+    violations = {check.name: check.violations(table) for check in checks}
+    verdict = warehouse.attempt("checking the fact", lambda: run_checks(violations))
     if verdict.passed:
         rows, day = fact.orderBy(REPORT_ORDER), str(delivery.day)
         warehouse.attempt("exporting", lambda: warehouse.report.replace(rows, single_file, day=day))
@@ -56,42 +83,94 @@ def refresh(
         log.warning("the report of %s is held back: %s", delivery.day, verdict.failures)
 
     report = warehouse.report.current()
+    inferred = (warehouse.raw_folder(name) for name in manifest.values() if name not in RAW_SCHEMAS)
+    record = {
+        "tables_loaded": sum(load.status == "loaded" for load in loads),
+        "fact_rows": counts["rows"],
+        "used_rows": counts["used"],
+        **verdict.failures,
+        "exported": verdict.passed,
+        "report_date": report and report.notes["day"],
+        "report_rows": report and warehouse.report.read().count(),
+        "inferred": [loaded and loaded.notes for loaded in (t.current() for t in inferred)],
+    }
+    journal.publish(lambda _: record)
     return RefreshSummary(
         day=delivery.day,
         loads=loads,
         fact_rows=counts["rows"],
         used_rows=counts["used"],
         verdict=verdict,
-        report_date=datetime.date.fromisoformat(report.notes["day"]) if report else None,
-        report_rows=report.notes["rows"] if report else None,
-        report_path=report.path if report else None,
+        report_date=_date(record["report_date"]),
+        report_rows=record["report_rows"],
+        report_path=report and report.path,
     )
 
 
+def catch_up(
+    inbox: Inbox,
+    warehouse: Warehouse,
+    manifest: Mapping[str, str] = MANIFEST,
+    checks: Sequence[Check] = FACT_CHECKS,
+) -> list[dict]:
+    """Run the inbox's days that the warehouse has not finished; return all its days' records."""
+
+    def records() -> dict[datetime.date, dict]:
+        entries = {day: warehouse.journal(day).current() for day in warehouse.days()}
+        return {day: entry.notes if entry else {} for day, entry in entries.items()}
+
+    since = datetime.date.min
+    for day, record in records().items():
+        since = day + datetime.timedelta(1 if record else 0)
+    for delivery in inbox.deliveries(manifest, since):
+        refresh(delivery, warehouse, manifest=manifest, checks=checks)
+    return [
+        {**record, "drop_date": day, "report_date": _date(record["report_date"])}
+        for day, record in records().items()
+        if record
+    ]
+
+
+def _table_of(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """The columns of ``schema``, where the four standing checks go by what they count."""
+    checks = {
+        "null_order_ids": "order_id_not_null",
+        "repeated_order_ids": "order_id_unique",
+        "orphan_transactions": "transaction_exists",
+        "missing_codes": "code_not_null",
+    }
+    names = [checks.get(name, name) for name in StructType.fromDDL(schema).names]
+    return small_frame(spark, ([record.get(name) for name in names] for record in records), schema)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the daily job for every delivery in the inbox, oldest first; one summary row per day."""
+    """Run the daily job for every new delivery in the inbox; one summary row per day so far."""
     warehouse = Warehouse(spark, output_or_scratch(spark, output_dir, "warehouse"))
-    days = [refresh(delivery, warehouse) for delivery in Inbox.read(spark, data_dir).deliveries()]
-    rows = [
-        (
-            day.day,
-            sum(load.status == "loaded" for load in day.loads),
-            day.fact_rows,
-            day.used_rows,
-            day.verdict.failures["order_id_not_null"],
-            day.verdict.failures["order_id_unique"],
-            day.verdict.failures["transaction_exists"],
-            day.verdict.failures["code_not_null"],
-            day.verdict.passed,
-            day.report_date,
-            day.report_rows,
-        )
-        for day in days
-    ]
-    return small_frame(
+    return _table_of(
         spark,
-        rows,
+        catch_up(Inbox.read(spark, data_dir), warehouse),
         "drop_date date, tables_loaded bigint, fact_rows bigint, used_rows bigint, "
         "null_order_ids bigint, repeated_order_ids bigint, orphan_transactions bigint, "
         "missing_codes bigint, exported boolean, report_date date, report_rows bigint",
     )
+
+
+def declared_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily job with the point balances as a ninth file, and a check that codes were paid for."""
+    manifest = MANIFEST | {"points_balance.csv": "points_balance"}
+    paid_for = Check(
+        "unpaid_codes", "relationship", "voucher_codes", "cart_id", "voucher_redemption", "cart_id"
+    )
+    warehouse = Warehouse(spark, output_or_scratch(spark, output_dir, "warehouse"))
+    days = catch_up(Inbox.read(spark, data_dir), warehouse, manifest, (*FACT_CHECKS, paid_for))
+    for day in days:
+        for balances in filter(None, day["inferred"]):
+            types = (field.dataType.simpleString() for field in StructType.fromDDL(balances["schema"]))
+            day |= {"balance_rows": balances["rows"], "balance_types": ",".join(types)}
+    return _table_of(
+        spark,
+        days,
+        "drop_date date, null_order_ids bigint, repeated_order_ids bigint, "
+        "orphan_transactions bigint, missing_codes bigint, unpaid_codes bigint, exported boolean, "
+        "report_date date, report_rows bigint, balance_rows bigint, balance_types string",
+    )

@@ -1,6 +1,8 @@
 """The folder that the daily job maintains."""
 
+import datetime
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from perkmart.plans.fact import FACT_VIEW, build_fact
 from perkmart.plans.staging import Staging
 from perkmart.retry import Result, with_retry
 from perkmart.schemas import RAW_SCHEMAS
+from perkmart.sources import files
 from perkmart.sources.csv_report import CsvReport
 from perkmart.sources.raw import raw_path
+from perkmart.sources.scratch import temporarily_stored
 from perkmart.sources.stored import StoredTable, Version, VersionedFolder
 
 
@@ -28,14 +32,32 @@ class Warehouse:
         return VersionedFolder(self.spark, raw_path(self.root, table))
 
     def read_raw(self, table: str) -> DataFrame:
-        """A declared raw table, which is empty until its first load."""
-        return StoredTable(self.spark, raw_path(self.root, table), RAW_SCHEMAS[table]).read()
+        """A raw table. A declared one is empty until its first load; any other needs that load."""
+        schema = RAW_SCHEMAS.get(table)
+        if schema is None:
+            loaded = self.raw_folder(table).current()
+            if loaded is None:
+                raise FileNotFoundError(f"{table} has no declared schema and was never loaded")
+            schema = loaded.notes["schema"]
+        return StoredTable(self.spark, raw_path(self.root, table), schema).read()
+
+    def journal(self, day: datetime.date) -> VersionedFolder:
+        """Where the runs of one day leave word that they began, and how they ended."""
+        return VersionedFolder(self.spark, f"{self.root}/_days/{day}")
+
+    def days(self) -> list[datetime.date]:
+        """The days for which a run has begun, oldest first."""
+        paths = files.find(self.spark, f"{self.root}/_days/*")
+        return [datetime.date.fromisoformat(path.rpartition("/")[2]) for path in paths]
 
     def rebuild_fact(self, staging: Staging) -> Version:
         """Store the fact anew. The version's notes count its ``rows`` and the ``used`` ones."""
 
+        def store(rows: DataFrame) -> DataFrame:
+            return working_files.enter_context(temporarily_stored(rows))
+
         def write(path: str) -> dict:
-            fact, counts = build_fact(staging), Observation()
+            fact, counts = build_fact(staging, store), Observation()
             used = F.count("used_transaction_id").alias("used")
             counted = fact.observe(counts, F.count("*").alias("rows"), used)
             counted.write.mode("append").parquet(path)
@@ -45,7 +67,8 @@ class Warehouse:
                 "sale_date_formats": staging.sale_date_formats,
             }
 
-        return self.fact.publish(write)
+        with ExitStack() as working_files:
+            return self.fact.publish(write)
 
     def staging(self, sale_date_formats: Sequence[str] = ()) -> Staging:
         return Staging(self.read_raw, sale_date_formats)

@@ -5,12 +5,15 @@ from collections import defaultdict
 
 import pytest
 
+from perkmart.definitions import plain_sql
+from perkmart.plans.catalog import Catalog
 from perkmart.plans.fact import FACT_VIEW, build_fact, voucher_sales_fact
-from perkmart.plans.quality import check_fact
+from perkmart.plans.quality import check_fact, counted_fact
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
 from perkmart.schemas import RAW_SCHEMAS
 from perkmart.sources.raw import read_raw
-from tests.support import assert_same_rows, plan_text, write_tables
+from perkmart.sources.scratch import materialize
+from tests.support import assert_matches_sql, assert_same_rows, plan_text, write_tables
 
 ALLOCATED = [
     "allocated_sales_before_discount", "allocated_sales_after_discount", "allocated_product_cogs"
@@ -172,13 +175,31 @@ def test_the_checks_find_the_planted_faults(spark, cases):
     }
 
 
-def test_the_plan_stays_in_the_jvm_and_spread_over_tasks(session, cases):
+def test_each_link_is_joined_once_in_the_jvm_and_spread_over_tasks(session, cases):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_text(voucher_sales_fact(session, cases))
-    assert not re.search("Python|Broadcast|CartesianProduct|SinglePartition", plan)
-    assert "date_create" not in plan
+    plans = []
 
+    def store(rows):
+        plans.append(plan_text(rows))
+        return materialize(rows)
 
-def test_columns_that_nobody_reads_cost_no_join(session, cases):
-    plan = plan_text(build_fact(Staging.read(session, cases)).select("redeem_order_id"))
+    plans.append(plan_text(build_fact(Staging.read(session, cases), store)))
+    assert [plan.count("Join") for plan in plans] == [7, 1]
+    assert [plan.count("FileScan") for plan in plans] == [8, 2]
+    plans.append(plan_text(voucher_sales_fact(session, cases)))
+    assert not re.search("Python|Broadcast|CartesianProduct|SinglePartition", "".join(plans))
+    assert "date_create" not in "".join(plans)
+
+
+def test_columns_that_the_checks_do_not_read_cost_no_join(session, cases):
+    plan = plan_text(counted_fact(Staging.read(session, cases)))
     assert not re.search("customer_history_id|promotion_code_discount|Window", plan)
+
+
+def test_the_catalog_view_is_the_same_fact(spark, messy, tmp_path):
+    catalog = Catalog(spark, "same_fact", str(tmp_path))
+    catalog.publish()
+    for table in RAW_SCHEMAS:
+        catalog.replace(table, read_raw(spark, messy, table))
+    view = spark.newSession().table("same_fact.voucher_sales_fact")
+    assert_matches_sql(view, plain_sql("voucher_sales_fact"), messy)

@@ -2,6 +2,7 @@
 
 import csv
 import datetime
+import json
 import re
 from operator import itemgetter
 from pathlib import Path
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from perkmart.__main__ import main
 from perkmart.plans.fact import FACT_VIEW
 from perkmart.plans.ingest import load_delivery
-from perkmart.plans.refresh import refresh
+from perkmart.plans.refresh import StaleDelivery, daily_refresh, declared_refresh, refresh
 from perkmart.plans.totals import basket_totals
 from perkmart.plans.warehouse import Warehouse
 from perkmart.sources.csv_lines import CsvFile
 from perkmart.sources.csv_report import CsvReport
 from perkmart.sources.deliveries import Delivery, folder_delivery
-from tests.support import assert_same_rows, rows_of
+from perkmart.sources.scratch import shared_root
+from tests.support import assert_same_rows, rows_of, write_tables
 
 MONDAY, TUESDAY = datetime.date(2025, 3, 3), datetime.date(2025, 3, 4)
 
@@ -110,7 +112,7 @@ def test_stopped_writes_are_retried_and_a_rerun_changes_nothing(spark, monday, m
 
     def open_codes():
         file = delivery.files["voucher_code.csv"]()
-        return CsvFile(file.columns, stop_once("load", file.lines, codes.current))
+        return CsvFile(file.headers, stop_once("load", file.lines, codes.current))
 
     def export(report, rows, *arguments, **notes):
         return replace(report, stop_once("export", rows, report.current), *arguments, **notes)
@@ -154,6 +156,58 @@ def test_bad_files_keep_their_tables_and_a_failed_check_keeps_the_report(spark,
     assert spark.table(FACT_VIEW).count() == spark.table("staged_voucher_redemption").count() == 4
 
 
+def files_under(root: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*")}
+
+
+def test_an_earlier_day_is_refused_and_changes_nothing(spark, monday):
+    warehouse, delivery, _ = monday
+    before = files_under(warehouse.root)
+    with pytest.raises(StaleDelivery):
+        refresh(Delivery(MONDAY - datetime.timedelta(1), delivery.files), warehouse)
+    earlier = load_delivery(Delivery(datetime.date.min, delivery.files), warehouse)
+    assert {load.status for load in earlier} == {"skipped"}
+    assert files_under(warehouse.root) == before
+
+
+def test_a_ninth_file_is_inferred_and_a_fifth_check_blocks_the_export(spark, tmp_path):
+    monday = {name: text.replace(",\nwhile", " while") for name, text in SOUND_FILES.items()}
+    unpaid = monday["voucher_code.csv"] + "D,4,\nE,4,\nF,,\n"
+    tuesday = {"voucher_code.csv": unpaid, "points_balance.csv": "id,points,tier\n1,NA,a\n2,5,b"}
+    days = {MONDAY: monday, TUESDAY: tuesday}
+    delivered = [(day, *file) for day, own in days.items() for file in own.items()]
+    files, lines = [], []
+    for file_id, (day, name, text) in enumerate(delivered):
+        header, *rest = text.splitlines()
+        files.append({"file_id": file_id, "drop_date": day, "file_name": name, "header": header})
+        for line in rest:
+            lines.append({"line_id": len(lines), "file_id": file_id, "line": line})
+    inbox = write_tables(tmp_path / "in", inbox_files=files, inbox_lines=lines)
+    output, scratch = f"{tmp_path}/out", shared_root(spark).removeprefix("file:")
+
+    expected = [
+        (MONDAY, 0, 0, 0, 0, 0, True, MONDAY, 3, None, None),
+        (TUESDAY, 0, 0, 0, 0, 2, False, MONDAY, 3, 2, "bigint,double,string"),
+    ]
+    assert rows_of(declared_refresh(spark, inbox, output)) == expected
+    before = files_under(output), files_under(scratch).keys()
+    assert rows_of(declared_refresh(spark, inbox, output)) == expected
+    assert daily_refresh(spark, inbox, output).count() == 2
+    assert before == (files_under(output), files_under(scratch).keys())
+    assert len(report_rows(f"{output}/report/current")) == 3
+
+
+def test_the_command_line_takes_declarations_and_keeps_catalog_views(spark, tmp_path, capsys):
+    folder = write_files(tmp_path / "csv", SOUND_FILES | {"tiers.csv": 'tier\n"a\nb"\n"a\nb"\n'})
+    check = {"name": "tier_unique", "kind": "unique", "table": "tiers", "column": "tier"}
+    declared = {"files": {"tiers.csv": "tiers"}, "multi_line": ["tiers.csv"], "checks": [check]}
+    (tmp_path / "job.json").write_text(json.dumps(declared))
+    options = ["--declare", str(tmp_path / "job.json"), "--database", "declared"]
+    assert main(["refresh", folder, str(tmp_path / "warehouse"), *options]) == 1
+    assert re.search(r"tier_unique +failed +1 ", capsys.readouterr().out)
+    assert spark.newSession().table(f"declared.{FACT_VIEW}").count() == 3
+
+
 def test_a_table_without_a_declared_schema_gets_an_inferred_one(spark, tmp_path):
     manifest = {"points.csv": "points"}
     folder = write_files(
