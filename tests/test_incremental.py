@@ -3,17 +3,28 @@
 import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from perkmart.customers.erasure import closed_account_erasure
 from perkmart.definitions import plain_sql
 from perkmart.incremental.earnings import VoucherEarnings
 from perkmart.incremental.months import MonthlyRedemptions
 from perkmart.incremental.profiles import CurrentProfiles
 from perkmart.incremental.snapshots import CartHistory
 from perkmart.plans.staging import Staging
+from perkmart.schemas import RAW_SCHEMAS
+from perkmart.sources.raw import read_raw
 from perkmart.sources.scratch import small_frame
-from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_on_publish
+from perkmart.sources.stored import StoredTable
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_publish,
+    write_tables,
+)
 
 
 def test_snapshots_insert_update_withdraw_and_restore(spark, tmp_path):
@@ -93,3 +104,37 @@ def test_late_rows_rewrite_their_own_months_only(spark, tmp_path):
     table.take_in(late, batch_id=1)
     assert_same_rows(counts(), [("2025-01", 2), ("2025-02", 3), ("2025-03", 1), (None, 2)])
     assert january and files("2025-01") == january
+    assert spark.read.parquet(str(tmp_path)).count() == 8
+
+
+def test_an_erasure_that_stops_is_completed_and_leaves_no_copy(spark, tmp_path):
+    statuses = [(1, 1, "Active"), (1, 2, " CLOSED"), (2, 3, "Closed"), (2, 3, None)]
+    statuses.append((3, None, "closed"))
+    names = ("customer_id", "customer_history_id", "account_status")
+    data_dir = write_tables(
+        tmp_path / "in",
+        customer_history=[dict(zip(names, row)) for row in statuses],
+        voucher_redemption=[
+            {"customer_id": n, "customer_number": 900 + n, "point_cost": 10 * n} for n in (1, 1, 2, 4)
+        ],
+        voucher_sales=[{"customer_id": n, "voucher_discount": 2.5} for n in (3, None)],
+    )
+    store = tmp_path / "store"
+    StoredTable(spark, f"{store}/raw/voucher_sales", RAW_SCHEMAS["voucher_sales"]).replace(
+        read_raw(spark, data_dir, "voucher_sales")
+    )
+    with crash_on_publish(f"{store}/raw/voucher_sales"), pytest.raises(Crash):
+        closed_account_erasure(spark, data_dir, str(store))
+    for _ in range(2):
+        assert_same_rows(
+            closed_account_erasure(spark, data_dir, str(store)),
+            [
+                ("customer_history", 2, 2, None, None),
+                ("voucher_redemption", None, 2, 0, 20.0),
+                ("voucher_redemption", 2, 1, 1, 20.0),
+                ("voucher_redemption", 4, 1, 1, 40.0),
+                ("voucher_sales", None, 2, None, 5.0),
+            ],
+        )
+    stored = (pq.read_table(path)["customer_id"].to_pylist() for path in store.rglob("*.parquet"))
+    assert set().union(*stored) == {None, 2, 4}
