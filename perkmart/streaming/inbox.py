@@ -27,17 +27,15 @@ def stream_inbox_load(
     quarantine = StoredTable(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA)
     tallies = StoredTable(spark, f"{output_dir}/tallies", TALLIES_SCHEMA)
 
-    is_empty = F.col("line") == ""
+    is_empty = F.col("is_empty")
     kinds = {
         "records": ~is_empty & ~present("defect"),
         "broken_lines": ~is_empty & present("defect"),
         "empty_lines": is_empty,
     }
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        lines = split_lines(batch)
-        texts = F.expr(unquote_all("cells"))
-        records.add(lines.where(kinds["records"]).withColumn("cells", texts), batch_id)
+    def store(lines: DataFrame, batch_id: int) -> None:
+        records.add(lines.where(kinds["records"]), batch_id)
         quarantine.add(lines.where(kinds["broken_lines"]), batch_id)
         arrived = lines.select(
             "file_id", *(is_it.cast("int") for is_it in kinds.values()), "line_id"
@@ -50,8 +48,16 @@ def stream_inbox_load(
 
     files = Inbox.read(spark, data_dir).files
     lines = read_feed(spark, data_dir, "inbox_lines", INBOX_LINES_SCHEMA)
-    of_known_files = lines.join(files.select("file_id", "expected_cells"), "file_id")
-    for_each_batch(of_known_files, output_dir, store)
+    split = split_lines(lines.join(files.select("file_id", "expected_cells"), "file_id"))
+    # Each batch is stored once it is parsed. Only broken lines still need their text then.
+    parsed = split.withColumns(
+        {
+            "is_empty": F.col("line") == "",
+            "cells": F.expr(unquote_all("cells")),
+            "line": F.when(present("defect"), F.col("line")),
+        }
+    )
+    for_each_batch(parsed, output_dir, store)
 
     tallied = files.join(tallies.read(), "file_id", "left").fillna(0, list(kinds))
     loadable = (F.col("has_all_columns") & (F.col("broken_lines") == 0)).alias("loadable")

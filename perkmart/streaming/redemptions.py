@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
+from perkmart.operators.joins import matching
 from perkmart.sources.scratch import output_or_scratch
-from perkmart.streaming.feeds import keep_current, staged_feeds
+from perkmart.sources.stored import StoredTable
+from perkmart.streaming.feeds import for_each_batch, keep_current, staged_feeds
 
 
 def stream_daily_redemptions(
@@ -32,19 +34,32 @@ def stream_redemption_velocity_alerts(
 ) -> DataFrame:
     """Keep an alert for every customer and sliding period with at least ``min_carts`` carts.
 
-    Counts only grow, so an alert is updated but never has to be taken back.
+    Counts only grow, so an alert is updated but never has to be taken back. The stream keeps no
+    state of its own: a stored table has one row per cart and day, and each batch counts anew only
+    the periods that it touches.
     """
-    redemptions = staged_feeds(spark, data_dir).redemptions
-    starts = F.sequence(F.date_sub("payment_date", period_days - 1), "payment_date")
-    in_period = redemptions.where(present("customer_id", "cart_id", "payment_date")).select(
-        "customer_id", "cart_id", F.explode(starts).alias("period_start")
-    )
-    counts = in_period.dropDuplicates().groupBy("customer_id", "period_start").count()
-    alerts = counts.where(F.col("count") >= min_carts).select(
-        "customer_id",
-        "period_start",
-        F.date_add("period_start", period_days - 1).alias("period_end"),
-        F.col("count").alias("carts"),
-    )
     output_dir = output_or_scratch(spark, output_dir, "velocity-alerts")
-    return keep_current(alerts, ["customer_id", "period_start"], output_dir)
+    columns = ["customer_id", "cart_id", "payment_date"]
+    feed = staged_feeds(spark, data_dir).redemptions.where(present(*columns)).select(*columns)
+    carts = StoredTable(spark, f"{output_dir}/carts", feed.schema, found_by="customer_id")
+    period = ["customer_id", "period_start"]
+    schema = "customer_id bigint, period_start date, period_end date, carts bigint"
+    alerts = StoredTable(spark, f"{output_dir}/table", schema, keys=period)
+    starts = F.sequence(F.date_sub("payment_date", period_days - 1), "payment_date")
+
+    def in_periods(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period_start", F.explode(starts))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        customers = batch.select("customer_id")
+        carts.add(batch.subtract(carts.read(keys=customers)), batch_id)
+        known = carts.read(keys=customers)
+        busy = known.groupBy("customer_id").count().where(F.col("count") >= min_carts)
+        touched = in_periods(batch.drop("cart_id").distinct())
+        due = matching(in_periods(matching(known, busy, "customer_id")), touched, period)
+        counts = due.groupBy(*period).agg(F.count_distinct("cart_id").alias("carts"))
+        end = F.date_add("period_start", period_days - 1)
+        alerts.add(counts.where(F.col("carts") >= min_carts).withColumn("period_end", end), batch_id)
+
+    for_each_batch(feed, output_dir, merge)
+    return alerts.read()

@@ -78,7 +78,7 @@ def stream_code_usage_matching(
     )
     events = issued.unionByName(spent, allowMissingColumns=True).where(present("voucher_code"))
 
-    ledger = StoredTable(spark, f"{output_dir}/ledger", events.schema)
+    ledger = StoredTable(spark, f"{output_dir}/ledger", events.schema, found_by="voucher_code")
     statuses = StoredTable(
         spark,
         f"{output_dir}/table",
