@@ -88,13 +88,12 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # An average of rates, in which one large reseller does not get to define what is usual.
-    usual = entities.groupBy("entity_kind").agg(
-        *(F.avg(F.col(sign) / F.col("vouchers")).alias(f"usual_{sign}") for sign in SIGNS)
-    )
+    averages = (F.avg(F.col(sign) / F.col("vouchers")).alias(sign) for sign in SIGNS)
+    kinds = entities.groupBy("entity_kind").agg(*averages).collect()
 
     def doublings(sign: str) -> Column:
-        rate = _cautious_rate(F.col(sign), F.col("vouchers"))
-        times_usual = F.try_divide(rate, F.col(f"usual_{sign}"))
+        usual = sum(F.when(F.col("entity_kind") == k.entity_kind, k[sign]).otherwise(0) for k in kinds)
+        times_usual = F.try_divide(_cautious_rate(F.col(sign), F.col("vouchers")), F.lit(usual))
         stands_out = (F.col(sign) >= MIN_SIGNS) & (times_usual > 1)
         return F.when(stands_out, F.log2(times_usual)).otherwise(0.0)
 
@@ -103,7 +102,7 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     largest = F.greatest(
         *(F.struct(part.alias("part"), F.lit(s).alias("sign")) for s, part in parts.items())
     )
-    return entities.join(usual, "entity_kind").select(
+    return entities.select(
         *entities.columns,
         score.alias("score"),
         F.when(score > 0, largest["sign"]).alias("main_sign"),

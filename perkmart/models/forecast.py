@@ -17,7 +17,8 @@ from perkmart.sources.scratch import materialize
 
 # Whole weeks, so that every weekday is seen equally often.
 RECENT_DAYS = 6 * 7
-LONG_RUN_DAYS = 52 * 7
+# All history counts in the long run, and a week half as much as the one this many weeks later.
+HALF_LIFE_WEEKS = 39
 # Uses added to each weekday of the chain, which flattens a rhythm seen in few sales.
 WEEKDAY_PRIOR = 50
 
@@ -25,16 +26,12 @@ WEEKDAY_PRIOR = 50
 def forecast_usage(daily: DataFrame, start: datetime.date, days: int) -> DataFrame:
     """Forecast ``days`` days from ``start``, given earlier ``uses`` per store and ``day``."""
     age = F.datediff(F.lit(start), "day")
-
-    def uses_where(condition):
-        return sum_or_zero(F.when(condition, F.col("uses")))
-
-    long_run = age <= LONG_RUN_DAYS
-    by_weekday = [uses_where(long_run & (F.weekday("day") == weekday)) for weekday in range(7)]
+    faded = F.col("uses") * F.pow(0.5, F.floor((age - 1) / 7) / HALF_LIFE_WEEKS)
+    by_weekday = [sum_or_zero(F.when(F.weekday("day") == weekday, faded)) for weekday in range(7)]
     stores = materialize(
         daily.where(age > 0).groupBy("store_code").agg(
-            uses_where(age <= RECENT_DAYS).alias("recent"),
-            uses_where(long_run).alias("long_run"),
+            sum_or_zero(F.when(age <= RECENT_DAYS, F.col("uses"))).alias("recent"),
+            F.sum(faded).alias("long_run"),
             F.array(by_weekday).alias("week"),
         )
     )

@@ -1,23 +1,24 @@
 """The sales that a campaign caused, beyond what its customers would have bought anyway.
 
-A customer who redeems in a month is compared with those who redeem nothing in that month but are
-otherwise alike: same month, similar spending in the months before, same marketing consent. The
-difference of their changes in spending is the effect (matched difference in differences).
-
-Two limits come with the data. Only voucher transactions name their customer, so spending means
-baskets paid with a voucher, and plain baskets that a voucher displaced are not subtracted. And
-customers choose when to redeem, so this is an observational estimate and not an experiment.
+Customers who redeem a campaign's voucher are compared with others who are alike: same month,
+similar spending in the months before, same marketing consent. The difference of their changes in
+spending is the effect (matched difference in differences).
+
+These tables name the customer of voucher transactions only, so whoever redeems anything seems to
+spend more than those who do not. The comparison is therefore with the redeemers of other campaigns,
+and tells what a campaign adds to an ordinary voucher. Customers choose what to redeem, so it is an
+observational estimate; ``campaign_holdout_lift`` is the experiment, where a mailing held some out.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
 from perkmart.functions.dates import month_index
 from perkmart.functions.money import sum_or_zero, zero_if_null
 from perkmart.functions.text import fold_label
-from perkmart.operators.joins import lookup, matching
-from perkmart.plans.journeys import analysis_staging, dated_redemptions, with_trimmed_id
+from perkmart.operators.joins import matching
+from perkmart.plans.journeys import analysis_staging, with_trimmed_id
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize
 
@@ -73,60 +74,73 @@ def _panel(staging: Staging, exposures: DataFrame, first: int, last: int) -> Dat
 
 
 def _exposures(staging: Staging) -> DataFrame:
-    """The ``carts`` for which a code was issued, per customer, month and campaign."""
+    """The ``carts`` for which a code was issued, per customer, month and campaign; null if unknown."""
     month = month_index("payment_date").alias("month")
-    redemptions = dated_redemptions(staging.redemptions)
-    carts = redemptions.select("cart_id", "customer_id", month, "voucher_id").distinct()
+    carts = staging.redemptions.select("cart_id", "customer_id", month, "voucher_id").distinct()
     issued = matching(carts, staging.codes.where(present("voucher_code")), "cart_id")
     return issued.groupBy(*UNIT, "voucher_id").agg(F.count("*").alias("carts"))
 
 
-def _effects(exposures: DataFrame, panel: DataFrame) -> DataFrame:
-    """Each exposure's ``share`` of its month, and that month's ``effect`` where it has controls."""
-    controls = panel.where(~F.col("treated")).groupBy(*STRATUM).agg(
-        F.avg("change").alias("usual_change"),
-        (F.var_samp("change") / F.count("*")).alias("usual_variance"),
-        F.count("*").alias("controls"),
+def _moments(prefix: str) -> list[Column]:
+    """Aggregates from which the mean and variance of ``change`` follow, and which subtract."""
+    return [F.sum(F.col("change") ** power).alias(f"{prefix}_{power}") for power in range(3)]
+
+
+def _strata(exposures: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per campaign and stratum: weighted sums over its own months, and plain ones over the others'."""
+    months = exposures.groupBy(*UNIT).agg(F.sum("carts").alias("all_carts"))
+    treated = exposures.join(months, UNIT, "left").join(panel, UNIT, "left")
+    share, change = F.col("carts") / F.col("all_carts"), F.col("change")
+    own = treated.groupBy("voucher_id", *STRATUM).agg(
+        F.sum("carts").alias("carts"),
+        F.sum(share).alias("weight"),
+        F.sum(share * F.col("after")).alias("observed"),
+        F.sum(share * change).alias("gained"),
+        *(F.sum(share**2 * change**power).alias(f"weighted_{power}") for power in range(3)),
+        *_moments("own"),
     )
-    share = F.col("carts") / F.sum("carts").over(Window.partitionBy(*UNIT))
-    treated = exposures.withColumn("share", share).join(panel.where("treated"), UNIT)
-    compared = lookup(treated, controls.where(F.col("controls") >= MIN_CONTROLS), STRATUM)
-    return compared.withColumn("effect", F.col("change") - F.col("usual_change"))
+    redeemers = panel.where("treated").groupBy(*STRATUM).agg(*_moments("all"))
+    abstainers = panel.where(~F.col("treated")).groupBy(*STRATUM).agg(F.avg("change").alias("idle"))
+    return own.join(redeemers, STRATUM, "left").join(abstainers, STRATUM, "left")
 
 
-def campaign_incremental_sales(spark: SparkSession, data_dir: str, months: int = 24) -> DataFrame:
-    """Per campaign: sales seen after its redemptions, the part it caused, and that part's error.
+def campaign_incremental_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: sales seen after its redemptions, what it added to them, and the error of that.
 
-    The last ``months`` months with full windows on both sides are measured. A customer's month is
-    divided among the campaigns of the vouchers issued in it. ``matched_share`` tells how much of
-    a campaign found enough comparable customers; the rest is in none of the sales figures.
+    A customer's month is divided among the campaigns of the vouchers issued in it. Every issued
+    cart is in ``carts``. The ``unmeasured_carts`` are in no sales figure: they lack a customer or a
+    date, a full window on either side of their month, or enough comparable customers.
+    ``sales_over_non_redeemers`` counts the voucher's own basket in full, so it is an upper bound.
     """
     staging = analysis_staging(spark, data_dir)
     exposures = materialize(_exposures(staging))
     earliest, latest = exposures.agg(F.min("month"), F.max("month")).fillna(0).first()
-    last = latest - WINDOW_MONTHS + 1
-    first = max(earliest + WINDOW_MONTHS, last - months + 1)
-    effects = _effects(exposures, materialize(_panel(staging, exposures, first, last)))
+    first, last = earliest + WINDOW_MONTHS, latest - WINDOW_MONTHS + 1
+    strata = _strata(exposures, materialize(_panel(staging, exposures, first, last)))
+
+    controls, total, squares = (F.col(f"all_{n}") - F.col(f"own_{n}") for n in range(3))
+    is_measured = F.coalesce(controls >= MIN_CONTROLS, F.lit(False))
+    usual = F.try_divide(total, controls)
+    usual_variance = F.try_divide(squares - total * usual, controls * (controls - 1))
+
+    def measured(amount: Column) -> Column:
+        return F.sum(F.when(is_measured, amount))
 
-    effect = F.col("effect")
-    share = F.when(present(effect), F.col("share"))
-    strata = effects.groupBy("voucher_id", *STRATUM).agg(
-        F.sum("carts").alias("carts"),
-        F.sum("share").alias("weight"),
-        F.sum(share).alias("matched"),
-        F.sum(share * F.col("after")).alias("observed"),
-        F.sum(share * effect).alias("effect"),
-        *(F.sum(share**2 * effect**power).alias(f"moment_{power}") for power in range(3)),
-        (F.sum(share) ** 2 * F.max("usual_variance")).alias("control_variance"),
-    )
     # The error has two parts: how effects scatter around their mean, and that of the controls.
-    mean = F.sum("effect") / F.sum("matched")
-    scatter = F.sum("moment_2") - 2 * mean * F.sum("moment_1") + mean**2 * F.sum("moment_0")
+    weight, (w0, w1, w2) = F.col("weight"), (F.col(f"weighted_{n}") for n in range(3))
+    effect = measured(F.col("gained") - weight * usual)
+    mean = F.try_divide(effect, measured(weight))
+    scatter = (
+        measured(w2 - 2 * usual * w1 + usual**2 * w0)
+        - 2 * mean * measured(w1 - usual * w0)
+        + mean**2 * measured(w0)
+    )
     return strata.groupBy("voucher_id").agg(
         F.sum("carts").alias("carts"),
-        (sum_or_zero("matched") / F.sum("weight")).alias("matched_share"),
-        F.sum("observed").alias("observed_sales"),
-        (F.sum("observed") - F.sum("effect")).alias("expected_sales"),
-        F.sum("effect").alias("incremental_sales"),
-        F.sqrt(F.abs(scatter) + F.sum("control_variance")).alias("standard_error"),
+        sum_or_zero(F.when(~is_measured, F.col("carts"))).alias("unmeasured_carts"),
+        measured(F.col("observed")).alias("observed_sales"),
+        (measured(F.col("observed")) - effect).alias("expected_sales"),
+        effect.alias("incremental_sales"),
+        F.sqrt(F.abs(scatter + measured(weight**2 * usual_variance))).alias("standard_error"),
+        measured(F.col("gained") - weight * F.col("idle")).alias("sales_over_non_redeemers"),
     )

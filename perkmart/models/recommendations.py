@@ -13,8 +13,6 @@ from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.plans.staging import Staging
 from perkmart.sources.scratch import materialize
 
-# The model keeps this many companions per product; any other product scores its popularity.
-COMPANIONS = 10
 # Added to observed and expected common customers alike, so that a rare pair has a lift near 1.
 LIFT_PRIOR = 5.0
 TASTE_WEIGHT = 2.0
@@ -36,16 +34,14 @@ def _products(pairs: DataFrame) -> DataFrame:
 
 
 def _companions(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """For each ``held`` product its best companions, with the score that they ``gain`` from it."""
+    """For each ``held`` product all that go with it, and the score that they ``gain`` from it."""
     expected = F.col("pairings") * F.col("pair_share")
-    best_first = Window.partitionBy("held").orderBy(F.desc("lift"), "voucher_id")
     companions = (
         pairs.where(F.col("held") != F.col("voucher_id"))
         .join(products.drop("pairings"), "voucher_id")
         .join(products.select(F.col("voucher_id").alias("held"), "pairings"), "held")
         .withColumn("lift", (F.col("holders") + LIFT_PRIOR) / (expected + LIFT_PRIOR))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where((F.col("rank") <= COMPANIONS) & (F.col("lift") > 1))
+        .where(F.col("lift") > 1)
     )
     gain = TASTE_WEIGHT * F.col("popularity") * (F.col("lift") - 1)
     return companions.select("held", "voucher_id", "popularity", gain.alias("gain"))
@@ -55,8 +51,7 @@ def recommend(redemptions: DataFrame, offers: int) -> DataFrame:
     """Each customer's best-scoring products among those they have not redeemed.
 
     Only companions can score above their popularity. So the best offers are always among the
-    companions of a customer's products and as many of the most popular ones as could be needed,
-    and no customer is scored against the whole catalogue.
+    companions of a customer's products and as many of the most popular ones as could be needed.
     """
     histories = materialize(item_sets(redemptions, "customer_id", "voucher_id"))
     counts = materialize(cooccurrences(histories)).toDF("held", "voucher_id", "holders")

@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from perkmart.schemas import RAW_SCHEMAS
+from perkmart.schemas import RAW_SCHEMAS, SIDE_SCHEMAS
 from perkmart.session import build_session
 from perkmart.sources import files
 
-SCHEMAS = {name: to_arrow_schema(schema) for name, schema in RAW_SCHEMAS.items()} | {
+_DECLARED = RAW_SCHEMAS | SIDE_SCHEMAS
+SCHEMAS = {name: to_arrow_schema(schema) for name, schema in _DECLARED.items()} | {
     "inbox_files": pa.schema(
         {
             "file_id": pa.int64(),
@@ -116,7 +117,7 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all ten tables, the unnamed ones empty, and return the folder's path."""
+    """Write all tables, the unnamed ones empty, and return the folder's path."""
     for table in SCHEMAS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, ()))
     return str(folder)
@@ -127,6 +128,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
+        if table in SIDE_SCHEMAS and not path.exists():
+            continue
         source = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(source)).create_view(table)
     return connection

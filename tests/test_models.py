@@ -11,6 +11,7 @@ from perkmart.definitions import with_shared_subqueries
 from perkmart.jobs import all_jobs
 from perkmart.models.abuse import voucher_abuse_scores
 from perkmart.models.forecast import forecast_usage
+from perkmart.models.experiments import campaign_holdout_lift
 from perkmart.models.incrementality import campaign_incremental_sales
 from perkmart.models.segments import TRAITS
 from perkmart.sources.scratch import small_frame
@@ -320,9 +321,48 @@ def test_a_planted_effect_is_told_apart_from_habit_and_season(spark, tmp_path):
             )
 
     rows = campaign_incremental_sales(spark, write_tables(tmp_path, **shop.tables)).collect()
-    assert {row.voucher_id for row in rows} == caused.keys()
-    for row in rows:
-        assert row.matched_share > 0.99 and row.standard_error < 5 * row.carts
-        assert abs(
-            row.incremental_sales - caused[row.voucher_id] * row.carts
-        ) <= 4 * row.standard_error
+    assert sum(row.carts for row in rows) == len(shop.tables["voucher_redemption"])
+    assert sum(row.unmeasured_carts for row in rows) == 2
+    measured = [row for row in rows if row.observed_sales is not None]
+    assert {row.voucher_id for row in measured} == caused.keys()
+    for row in measured:
+        carts, own = row.carts - row.unmeasured_carts, caused[row.voucher_id]
+        assert row.standard_error < 5 * carts
+        assert abs(row.sales_over_non_redeemers - own * carts) <= 4 * row.standard_error
+        other = caused[3 - row.voucher_id]
+        assert abs(row.incremental_sales - (own - other) * carts) <= 4 * row.standard_error
+
+
+def test_a_placebo_campaign_adds_nothing_where_customers_buy_only_with_vouchers(spark, tmp_path):
+    shop, chance = Shop(), random.Random(6)
+    for customer in range(1500):
+        for month in chance.sample(range(1, 9), 3):
+            code = shop.redeem(customer, f"2025-{month}-03", chance.randrange(1, 6))
+            shop.spend(code, customer, f"2025-{month}-15", amount=chance.gauss(500, 100))
+
+    for row in campaign_incremental_sales(spark, write_tables(tmp_path, **shop.tables)).collect():
+        assert abs(row.incremental_sales) <= min(3.5 * row.standard_error, 0.1 * row.observed_sales)
+        assert row.sales_over_non_redeemers > 0.3 * row.observed_sales
+
+
+def test_a_holdout_recovers_a_planted_lift_and_none_for_a_placebo(spark, tmp_path):
+    chance, audience, headers, lines = random.Random(7), [], [], []
+    for customer in range(4000):
+        product, mailed = customer % 3, customer % 3 == 0 or chance.random() < 0.8
+        draw = {"voucher_id": product, "customer_id": customer}
+        for start, is_mailed in ((1, mailed), (1, mailed), (8, True)):
+            audience.append({**draw, "start_date": datetime.date(2025, 3, start), "mailed": is_mailed})
+        habit, caused = chance.uniform(100, 2000), 40 * (mailed and product == 1)
+        visits = {"2/10/2025": habit, "2025-03-20": habit + caused, "2025-09-01": 9999.0 * mailed}
+        for day, amount in visits.items():
+            basket = f"T{len(lines)}"
+            lines.append({"transaction_id": basket, "sales_before_discount": chance.gauss(amount, 20)})
+            headers += [{"transaction_id": f" {basket}", "customer_id": customer, "basket_date": day}] * 2
+    tables = {"campaign_audience": audience, "basket_headers": headers, "bucket_sales": lines}
+
+    rows = campaign_holdout_lift(spark, write_tables(tmp_path, **tables)).orderBy("voucher_id")
+    without_holdout, effective, placebo = rows.collect()
+    assert (without_holdout.mailed, without_holdout.held_out) == (1334, 0)
+    assert without_holdout.lift_per_mailed is None
+    for row, caused in ((effective, 40), (placebo, 0)):
+        assert row.standard_error < 3 and abs(row.lift_per_mailed - caused) < 3 * row.standard_error
