@@ -15,18 +15,24 @@ WATCHED_KEYS = [
     ("voucher_redemption", "customer_id"),
     ("voucher_sales", "customer_id"),
 ]
+_LOTS = 256
 
 
 def frequent_values(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every value on at least ``share`` of the filled rows, and none on under half of that.
 
     One pass feeds a frequent-items sketch whose counts are off by under a fifth of ``share``.
-    Only sketches are shuffled, however many distinct values there are.
+    Only sketches are shuffled, however many distinct values there are, and they are merged in two
+    steps, so that no task receives one from every input split.
     """
     reported, tracked = round(2 / share), round(20 / share)
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(reported), F.lit(tracked))
-    summary = rows.where(present(key)).agg(F.count("*").alias("filled_rows"), sketch.alias("top"))
-    values = summary.select("filled_rows", F.inline("top"))
+    lots = rows.where(present(key)).select(key, (F.spark_partition_id() % _LOTS).alias("lot"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
+    sketches = lots.groupBy("lot").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    # Spark cannot combine no sketches at all, and with a grouping it never has to.
+    summary = sketches.groupBy(F.col("lot") >= 0).agg(F.sum("rows").alias("filled_rows"), merged)
+    values = summary.selectExpr("filled_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
     return values.where(F.col("count") >= F.col("filled_rows") * (0.75 * share)).select(
         F.col("item").cast("string").alias("key_value"),
         "filled_rows",

@@ -15,11 +15,11 @@ outlook AS (
 ),
 discounts AS (
     SELECT voucher_id, avg(voucher_discount) AS discount
-    FROM (SELECT DISTINCT cart_id, voucher_id, voucher_code FROM voucher_redemption JOIN voucher_codes USING (cart_id))
-    JOIN voucher_sales USING (voucher_code)
-    WHERE transaction_id IS NOT NULL GROUP BY voucher_id
+    FROM (SELECT DISTINCT voucher_id, voucher_code, trimmed_id, voucher_discount
+          FROM voucher_redemption JOIN voucher_codes USING (cart_id) JOIN sales USING (voucher_code))
+    WHERE trimmed_id IS NOT NULL GROUP BY voucher_id
 )
-SELECT voucher_id, count(*) FILTER (NOT used) AS open_carts, open_carts - sum(stays_unused) AS expected_uses,
+SELECT o.voucher_id, count(*) FILTER (NOT used) AS open_carts, open_carts - sum(stays_unused) AS expected_uses,
        avg(stays_unused) AS breakage_rate, expected_uses * max(discount) AS expected_discount
-FROM outlook LEFT JOIN discounts USING (voucher_id)
-GROUP BY voucher_id
+FROM outlook o LEFT JOIN discounts d ON d.voucher_id IS NOT DISTINCT FROM o.voucher_id
+GROUP BY o.voucher_id

@@ -17,7 +17,7 @@ from perkmart.plans.journeys import (
     cart_journeys,
     cart_uses,
     latest_payment_date,
-    spent_vouchers,
+    with_trimmed_id,
 )
 from perkmart.plans.staging import Staging
 
@@ -113,7 +113,8 @@ def voucher_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each campaign's unspent vouchers will still cost, and the share that is never spent.
 
     A voucher's chance of a later use is read off its campaign's usage curve beyond its present
-    age, so old vouchers count for little. A use costs the campaign's mean discount so far.
+    age, so old vouchers count for little. A use costs the campaign's mean discount so far, in
+    which a resent sale counts once. Redemptions without a campaign form one of their own.
     """
     staging = analysis_staging(spark, data_dir)
     oldest_first = Window.partitionBy("voucher_id").orderBy(F.desc("day"))
@@ -127,10 +128,14 @@ def voucher_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(waiting * (1 - F.col("stays_unused"))).alias("expected_uses"),
         (F.sum(waiting * F.col("stays_unused")) / F.sum("carts")).alias("breakage_rate"),
     )
-    spent = spent_vouchers(staging, "voucher_id")
-    discounts = spent.groupBy("voucher_id").agg(F.avg("voucher_discount").alias("discount"))
+    carts = staging.redemptions.select("cart_id", F.struct("voucher_id").alias("campaign")).distinct()
+    codes = carts.join(staging.codes.select("cart_id", "voucher_code").distinct(), "cart_id")
+    sales = with_trimmed_id(staging.sales).select("voucher_code", "transaction_id", "voucher_discount")
+    spent = codes.drop("cart_id").distinct().join(sales.distinct(), "voucher_code")
+    discounts = spent.groupBy("campaign").agg(F.avg("voucher_discount").alias("discount"))
     cost = (F.col("expected_uses") * F.col("discount")).alias("expected_discount")
-    return campaigns.join(discounts, "voucher_id", "left").select(*campaigns.columns, cost)
+    keyed = campaigns.withColumn("campaign", F.struct("voucher_id"))
+    return keyed.join(discounts, "campaign", "left").select(*campaigns.columns, cost)
 
 
 def redeem_to_use_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
