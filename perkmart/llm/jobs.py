@@ -30,7 +30,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
     WHERE q.vec_id % 20 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= 20
 """

@@ -220,11 +220,13 @@ def find_near_duplicates(
     with Workspace() as work:
         minhash = CirculantMinHash(bands, rows_per_band, seed)
         sketches = work.store(_sketches(texts, minhash, shingle_words))
-        firsts = sketches.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+        worded = sketches.where("size > 0")
+        firsts = worded.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
         copies = lookup(sketches.drop("buckets"), firsts, "fingerprint").drop("fingerprint")
         copies = work.store(copies)
 
-        members = work.store(_shared_buckets(sketches, copies.where("node = doc_id").select("node")))
+        nodes = copies.where("node = doc_id").select("node")
+        members = work.store(_shared_buckets(sketches, nodes))
         suspects = texts.toDF("node", "text").join(members.select("node").distinct(), "node")
         sets = work.store(_sets(suspects, shingle_words))
 

@@ -124,7 +124,7 @@ def pack_sequences(
     ``input_ids`` and ``position_ids`` are rows of matrices; see :func:`as_matrix`. Positions start
     again at 0 with each segment, and ``cu_seqlens`` holds the segments' cumulative lengths from 0
     to ``n_tokens``. Behind that, ids are the end token and positions are 0. ``doc_ids`` and
-    ``doc_offsets`` say which tokens each segment holds, so every document can be put together again.
+    ``doc_offsets`` say which tokens each segment holds, so every document can be restored.
 
     Each document is followed by the end token, which is all that an empty one has. Rows with a null
     text are left out. All others are packed, also if they repeat or have no id.

@@ -146,7 +146,9 @@ def _aligned(chains: DataFrame, words: DataFrame, min_words: int, identity: floa
     return batches.map_batches(both, align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
 
 
-def find_repeated_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = 50, identity: float = 0.8
+) -> DataFrame:
     """One row per passage of ``min_words`` or more that a document with a smaller id holds too.
 
     Words are runs without ASCII white space, with A-Z in lower case. ``start`` and ``end`` count

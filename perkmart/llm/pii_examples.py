@@ -82,7 +82,7 @@ def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
 
 
 def plant(carriers: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """``count`` texts with their spans, made by scattering phrases over the ``carriers`` in turn."""
+    """``count`` texts with their spans, made by scattering phrases over the ``carriers``."""
     random, examples = Random(seed), []
     for number in range(count):
         words = carriers[number % len(carriers)].split(" ") if carriers else []

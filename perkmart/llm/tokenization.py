@@ -109,7 +109,8 @@ class Transducer:
         order = np.argsort(depths, kind="stable")
         starts, ids = starts[order], ids[order]
 
-        distances, last = np.full(len(data) + 1, np.inf), np.full(len(data) + 1, self.size, np.int32)
+        distances = np.full(len(data) + 1, np.inf)
+        last = np.full(len(data) + 1, self.size, np.int32)
         distances[bounds] = 0
         for first, behind in pairwise(batches.offsets_of(np.bincount(depths)).tolist()):
             here, piece = starts[first:behind], ids[first:behind]
@@ -162,13 +163,13 @@ class Transducer:
         """Run the transducer backwards, where every id has one path."""
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self.size))
-        spelled = self.surfaces.take(pc.if_else(known, flat, None)).fill_null(_UNKNOWN_TEXT.encode())
-        data, starts = batches.flat_bytes(spelled)
+        spelled = self.surfaces.take(pc.if_else(known, flat, None))
+        data, starts = batches.flat_bytes(spelled.fill_null(_UNKNOWN_TEXT.encode()))
         bounds = starts[batches.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
         prefix, whole = b" " * self.add_dummy_prefix, data.tobytes()
         texts = [whole[start:end].removeprefix(prefix) for start, end in pairwise(bounds.tolist())]
-        missing = ids.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string(), mask=missing)
+        decoded = [text.decode(errors="replace") for text in texts]
+        return pa.array(decoded, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
 def load_transducer(spark: SparkSession, model_path: str | None = None) -> Transducer:

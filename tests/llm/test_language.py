@@ -40,7 +40,7 @@ def test_odd_rows(spark):
     model = language.fit_languages(with_clashing_columns(training))
     assert model.languages == ["en", "ru"]
 
-    rows = [(1, None), (2, ""), (3, "12 ?"), (None, "ДЕТИ В САДУ"), (4, "they were"), (4, "they were")]
+    rows = [(1, None), (2, ""), (3, "12 ?"), (None, "ДЕТИ В САДУ"), *[(4, "they were")] * 2]
     rows += [(5, "1 " * 500_000 + RUSSIAN), (6, "天气很好")]
     docs = with_clashing_columns(documents(spark, rows))
     predicted = language.predict_languages(docs, model)

@@ -56,5 +56,5 @@ def test_an_empty_table(spark, transducer, tmp_path):
 def test_the_job_wastes_little_room(spark, sample):
     table = jobs.packed_sequences(spark, sample).toArrow()
     tokens = sum(table["n_tokens"].to_pylist())
-    assert tokens == jobs.tokenized_documents(spark, sample).groupBy().sum("n_tokens").first()[0] + 1000
+    assert tokens == sum(row[1] + 1 for row in rows_of(jobs.tokenized_documents(spark, sample)))
     assert len(segments_by_document(table, 2048)) == 1000 and tokens > 0.99 * 2048 * len(table)

@@ -6,7 +6,14 @@ import pytest
 
 import corpus_pipeline
 from perkmart.llm.corpus import read_table
-from tests.llm.support import DOCUMENTS, edited, prose, with_clashing_columns, words, write_documents
+from tests.llm.support import (
+    DOCUMENTS,
+    edited,
+    prose,
+    with_clashing_columns,
+    words,
+    write_documents,
+)
 from tests.support import rows_of
 
 FOOTER, ITEM = "subscribe to our newsletter today", prose(500, 30)
@@ -39,7 +46,8 @@ def test_each_stage_rejects_its_own_cases_and_keeps_all_columns(spark, corpus, t
         stage(spark, docs, corpus).write.parquet(str(tmp_path / name))
         kept = spark.read.parquet(str(tmp_path / name))
         assert kept.dtypes == docs.dtypes
-        rejected[name] = {row.doc_id for row in docs.select("doc_id").subtract(kept[["doc_id"]]).collect()}
+        gone = docs.select("doc_id").subtract(kept.select("doc_id"))
+        rejected[name] = {row.doc_id for row in gone.collect()}
         docs = kept
     assert rejected == {
         "language_id": {20, 21, 22},
