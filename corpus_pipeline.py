@@ -5,7 +5,7 @@ All but the last return the columns that they were given. Stages that compare do
 rows without a ``doc_id`` and treat rows that share one as one document. An empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.llm import language
@@ -19,14 +19,14 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def _with_others_packed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, and the whole row as ``row``, where no added column can replace it."""
+    """``doc_id``, ``text``, and all other columns in ``row``, where no added one can clash."""
     others = [name for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("row"))
 
 
-def _unpacked(rows: DataFrame, like: DataFrame, **changed) -> DataFrame:
+def _unpacked(rows: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
     changed["text"] = F.col("text")
-    return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in like.columns))
+    return rows.select([changed.get(name, F.col("row")[name]).alias(name) for name in like.columns])
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
