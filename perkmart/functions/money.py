@@ -50,5 +50,6 @@ def round_money(amount: ColumnOrName, places: int = 2) -> Column:
     """
     amount, unit = as_column(amount), 10.0**places
     magnitude = F.floor((F.abs(amount) + NOISE) * unit + 0.5) / unit
-    # A double this large has no digits left to round, and ``floor`` would overflow on it.
-    return F.when(F.abs(amount) * unit < 2.0**52, F.signum(amount) * magnitude + 0.0).otherwise(amount)
+    # A very large double has no digits left to round, and ``floor`` would overflow on it.
+    has_fraction = F.abs(amount) * unit < 2.0**52
+    return F.when(has_fraction, F.signum(amount) * magnitude + 0.0).otherwise(amount)

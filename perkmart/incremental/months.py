@@ -43,8 +43,8 @@ class MonthlyRedemptions:
             rows = arrived.unionByName(kept)
 
         edition = f"b{batch_id}-{uuid.uuid4().hex}"
-        for touched_month in touched:
-            files.NewFolder(self.spark, f"{self.root}/redeem_month={touched_month}/edition={edition}")
+        for name in touched:
+            files.NewFolder(self.spark, f"{self.root}/redeem_month={name}/edition={edition}")
         # Rebalancing gives each month few files, yet lets a very large month have many writers.
         writer = rows.hint("rebalance", "redeem_month").withColumn("edition", F.lit(edition)).write
         writer.mode("append").partitionBy("redeem_month", "edition").parquet(self.root)

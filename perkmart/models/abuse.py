@@ -92,7 +92,8 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = entities.groupBy("entity_kind").agg(*averages).collect()
 
     def doublings(sign: str) -> Column:
-        usual = sum(F.when(F.col("entity_kind") == k.entity_kind, k[sign]).otherwise(0) for k in kinds)
+        kind = F.col("entity_kind")
+        usual = sum(F.when(kind == row.entity_kind, row[sign]).otherwise(0) for row in kinds)
         times_usual = F.try_divide(_cautious_rate(F.col(sign), F.col("vouchers")), F.lit(usual))
         stands_out = (F.col(sign) >= MIN_SIGNS) & (times_usual > 1)
         return F.when(stands_out, F.log2(times_usual)).otherwise(0.0)

@@ -19,10 +19,11 @@ def _side_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def daily_spending(headers: DataFrame, basket_lines: DataFrame) -> DataFrame:
-    """Gross sales per customer and ``day``. A basket that was booked twice counts where it was first."""
+    """Gross sales per customer and ``day``. Of a basket's bookings, the first counts."""
     day = safe_date("basket_date", TILL_DATE_FORMATS).alias("day")
     booked = with_trimmed_id(headers).select("transaction_id", day, "customer_id").dropna()
-    firsts = booked.groupBy("transaction_id").agg(F.min(F.struct("day", "customer_id")).alias("first"))
+    first = F.min(F.struct("day", "customer_id")).alias("first")
+    firsts = booked.groupBy("transaction_id").agg(first)
     gross = with_trimmed_id(basket_lines).groupBy("transaction_id").agg(
         F.sum("sales_before_discount").alias("gross")
     )
@@ -47,7 +48,8 @@ def _participants(audience: DataFrame, spending: DataFrame, days: int) -> DataFr
     def spent(first: int) -> Column:
         def add(total: Column, visit: Column) -> Column:
             age = F.datediff(visit["day"], "draw.start_date")
-            return total + zero_if_null(F.when(age.between(first, first + days - 1), visit["gross"]))
+            counts = age.between(first, first + days - 1)
+            return total + zero_if_null(F.when(counts, visit["gross"]))
 
         return zero_if_null(F.aggregate("timeline", F.lit(0.0), add))
 
@@ -74,7 +76,7 @@ def holdout_lift(audience: DataFrame, spending: DataFrame, days: int = 56) -> Da
     moments = F.struct("n", "x", "y", "xx", "yy", "xy")
     slope = F.try_divide(*(sum_or_zero((F.col("n") - 1) * F.col(name)) for name in ("xy", "xx")))
     campaigns = arms.groupBy("voucher_id").agg(
-        *(F.max(F.when(F.col("mailed") == is_it, moments)).alias(arm) for arm, is_it in _ARMS.items()),
+        *(F.max(F.when(F.col("mailed") == was, moments)).alias(arm) for arm, was in _ARMS.items()),
         zero_if_null(slope).alias("slope"),
     )
     mailed, held_out, slope = map(F.col, [*_ARMS, "slope"])
@@ -94,7 +96,7 @@ def holdout_lift(audience: DataFrame, spending: DataFrame, days: int = 56) -> Da
 
 
 def campaign_holdout_lift(spark: SparkSession, data_dir: str, days: int = 56) -> DataFrame:
-    """The gross sales that each campaign's mailing caused, in all baskets, with or without voucher."""
+    """The gross sales that each campaign's mailing caused, in baskets with or without a voucher."""
     headers = _side_table(spark, data_dir, "basket_headers")
     spending = daily_spending(headers, read_raw(spark, data_dir, "bucket_sales"))
     return holdout_lift(_side_table(spark, data_dir, "campaign_audience"), spending, days)

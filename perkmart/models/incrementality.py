@@ -74,7 +74,7 @@ def _panel(staging: Staging, exposures: DataFrame, first: int, last: int) -> Dat
 
 
 def _exposures(staging: Staging) -> DataFrame:
-    """The ``carts`` for which a code was issued, per customer, month and campaign; null if unknown."""
+    """The ``carts`` for which a code was issued, per customer, month and campaign."""
     month = month_index("payment_date").alias("month")
     carts = staging.redemptions.select("cart_id", "customer_id", month, "voucher_id").distinct()
     issued = matching(carts, staging.codes.where(present("voucher_code")), "cart_id")
@@ -87,7 +87,7 @@ def _moments(prefix: str) -> list[Column]:
 
 
 def _strata(exposures: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per campaign and stratum: weighted sums over its own months, and plain ones over the others'."""
+    """Per campaign and stratum: sums over its own redeemers, and over those to compare with."""
     months = exposures.groupBy(*UNIT).agg(F.sum("carts").alias("all_carts"))
     treated = exposures.join(months, UNIT, "left").join(panel, UNIT, "left")
     share, change = F.col("carts") / F.col("all_carts"), F.col("change")

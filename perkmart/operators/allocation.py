@@ -16,8 +16,8 @@ def with_group_total(
     """Add column ``name``: the sum of ``amount`` over the rows with equal keys, nulls together.
 
     A window would move a whole group into one task. Here each task adds up its own rows first, and
-    only a crowded group is salted, by ``spread_by``, to get its total back. ``rows`` is read several
-    times, so pass a stored table.
+    only a crowded group is salted, by ``spread_by``, to get its total back. ``rows`` is read
+    several times, so pass a stored table.
     """
     # Structs with null fields compare equal, which keeps the null group joinable.
     grouped = rows.withColumn("_group", F.struct(*keys))

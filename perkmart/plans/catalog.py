@@ -85,7 +85,7 @@ class Catalog:
 
 
 def view_figures(spark: SparkSession, database: str) -> DataFrame:
-    """Rows and dates of each staging view, and the fact's rows, uses and discounts, by name only."""
+    """Rows and dates of each staging view, and the fact's rows, uses and discounts."""
 
     def figures(view: str, dates: str, used: str, discount: Column) -> DataFrame:
         return spark.table(f"{database}.{view}").agg(
@@ -99,7 +99,7 @@ def view_figures(spark: SparkSession, database: str) -> DataFrame:
     def dates_in(table: str) -> str:
         return " + ".join(f"count({name})" for name in DATE_COLUMNS.get(table, ())) or "0"
 
-    staged = (figures(f"stg_{table}", dates_in(table), "null", F.lit(None)) for table in RAW_SCHEMAS)
+    staged = (figures(f"stg_{name}", dates_in(name), "null", F.lit(None)) for name in RAW_SCHEMAS)
     fact = figures(FACT_VIEW, "null", "count(used_transaction_id)", sum_or_zero("voucher_discount"))
     return reduce(DataFrame.union, staged, fact)
 

@@ -57,7 +57,9 @@ def allocated_rows(
     return allocate(stored, ["transaction_id"], "weight", amounts, [POSITION], places)
 
 
-def build_fact(staging: Staging, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+def build_fact(
+    staging: Staging, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """The 32 fact columns, unsorted. Sale dates are read in the formats that ``staging`` accepts.
 
     An unused voucher has 0 in the plain amounts and, as a rule, null in the allocated ones.

@@ -130,7 +130,8 @@ def count_links(
     products = _counted(staging.catalog, ["voucher_id"], "_factor")
     redemptions = _multiplied(lookup(redemptions, products, "voucher_id"), COPIES)
 
-    sales = _counted(staging.sales, ["voucher_code", "transaction_id", "store_code", *of_sale], "_n")
+    sale_columns = ["voucher_code", "transaction_id", "store_code", *of_sale]
+    sales = _counted(staging.sales, sale_columns, "_n")
     branches = _counted(staging.branches, ["store_code"], "_factor")
     sales = _multiplied(lookup(sales, branches, "store_code"), "_n")
     key = trim_key("transaction_id").alias("_basket")

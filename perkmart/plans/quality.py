@@ -83,8 +83,8 @@ def fact_check_failures(
     violations = fact_violations(materialize(counted_fact(staging)), staging.sales)
     value = F.col("value").cast("string").alias("offending_value")
     listings = (
-        found.toDF("value", "fact_rows").select(F.lit(check).alias("check_name"), value, "fact_rows")
-        for check, found in violations.items()
+        rows.toDF("value", "fact_rows").select(F.lit(name).alias("check_name"), value, "fact_rows")
+        for name, rows in violations.items()
     )
     failures = reduce(DataFrame.union, listings)
     table = StoredTable(spark, output_or_scratch(spark, output_dir, "failures"), failures.schema)

@@ -155,8 +155,10 @@ def daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def declared_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The daily job with the point balances as a ninth file, and a check that codes were paid for."""
+def declared_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The daily job with point balances as a ninth file, and a check that codes were paid for."""
     manifest = MANIFEST | {"points_balance.csv": "points_balance"}
     paid_for = Check(
         "unpaid_codes", "relationship", "voucher_codes", "cart_id", "voucher_redemption", "cart_id"
@@ -165,7 +167,8 @@ def declared_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     days = catch_up(Inbox.read(spark, data_dir), warehouse, manifest, (*FACT_CHECKS, paid_for))
     for day in days:
         for balances in filter(None, day["inferred"]):
-            types = (field.dataType.simpleString() for field in StructType.fromDDL(balances["schema"]))
+            fields = StructType.fromDDL(balances["schema"])
+            types = (field.dataType.simpleString() for field in fields)
             day |= {"balance_rows": balances["rows"], "balance_types": ",".join(types)}
     return _table_of(
         spark,

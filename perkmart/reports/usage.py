@@ -128,13 +128,14 @@ def voucher_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(waiting * (1 - F.col("stays_unused"))).alias("expected_uses"),
         (F.sum(waiting * F.col("stays_unused")) / F.sum("carts")).alias("breakage_rate"),
     )
-    carts = staging.redemptions.select("cart_id", F.struct("voucher_id").alias("campaign")).distinct()
+    campaign = F.struct("voucher_id").alias("campaign")
+    carts = staging.redemptions.select("cart_id", campaign).distinct()
     codes = carts.join(staging.codes.select("cart_id", "voucher_code").distinct(), "cart_id")
-    sales = with_trimmed_id(staging.sales).select("voucher_code", "transaction_id", "voucher_discount")
-    spent = codes.drop("cart_id").distinct().join(sales.distinct(), "voucher_code")
+    sales = staging.sales.select("voucher_code", "transaction_id", "voucher_discount")
+    spent = codes.drop("cart_id").distinct().join(with_trimmed_id(sales).distinct(), "voucher_code")
     discounts = spent.groupBy("campaign").agg(F.avg("voucher_discount").alias("discount"))
     cost = (F.col("expected_uses") * F.col("discount")).alias("expected_discount")
-    keyed = campaigns.withColumn("campaign", F.struct("voucher_id"))
+    keyed = campaigns.select("*", campaign)
     return keyed.join(discounts, "campaign", "left").select(*campaigns.columns, cost)
 
 

@@ -63,11 +63,12 @@ def multi_line_records(spark: SparkSession, path: str) -> DataFrame:
     in_block = Window.partitionBy(*_BLOCK).orderBy("place")
     in_file = Window.partitionBy("file").orderBy("block")
     opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    text = F.when(opens_file, F.expr(cells.without_byte_order_mark("line"))).otherwise(F.col("line"))
+    unmarked = F.expr(cells.without_byte_order_mark("line"))
+    text = F.when(opens_file, unmarked).otherwise(F.col("line"))
     lines = _lines(spark, path, lineSep="\n").withColumn("line", text)
     opens, stays_open = (F.expr(cells.ends_in_quotes(line)) for line in ("line", """'"' || line"""))
-    steps = lines.withColumns({"sets": F.when(opens == stays_open, opens), "flips": opens > stays_open})
-    lines = materialize(_accumulated(steps, in_block))
+    step = {"sets": F.when(opens == stays_open, opens), "flips": opens & ~stays_open}
+    lines = materialize(_accumulated(lines.withColumns(step), in_block))
 
     # The lines that end a record are counted for both cases as well.
     blocks = lines.groupBy(*_BLOCK).agg(

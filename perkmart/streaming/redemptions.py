@@ -58,8 +58,8 @@ def stream_redemption_velocity_alerts(
         touched = in_periods(batch.drop("cart_id").distinct())
         due = matching(in_periods(matching(known, busy, "customer_id")), touched, period)
         counts = due.groupBy(*period).agg(F.count_distinct("cart_id").alias("carts"))
-        end = F.date_add("period_start", period_days - 1)
-        alerts.add(counts.where(F.col("carts") >= min_carts).withColumn("period_end", end), batch_id)
+        end = F.date_add("period_start", period_days - 1).alias("period_end")
+        alerts.add(counts.where(F.col("carts") >= min_carts).select("*", end), batch_id)
 
     for_each_batch(feed, output_dir, merge)
     return alerts.read()
