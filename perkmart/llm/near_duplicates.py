@@ -6,8 +6,9 @@ The signatures follow Li and Li, "C-MinHash: Improving Minwise Hashing with Circ
 1. Documents with the same shingle set become one node.
 2. Every node is verified against the hub of each of its buckets. That links a group of near
    copies of any size with a few comparisons per member.
-3. What a bucket still holds of different components is settled exactly. A node meets another
-   only if it shares enough shingles with other components to reach the threshold at all.
+3. What a bucket still holds of different components is settled exactly. Only nodes that share
+   enough shingles with other components to reach the threshold take part. They meet in tiles of
+   bounded size, as one matrix product each, and a tile returns just the merges that it found.
 """
 
 from collections.abc import Iterator
@@ -15,9 +16,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmart.llm import batches
@@ -27,7 +29,9 @@ from perkmart.operators.joins import lookup, matching
 
 _UNIVERSE_BITS = 21
 _SHINGLES_AT_ONCE = 256
-_NODES_PER_SLICE = 500
+# One side of a tile holds about this many shingles, with an allowance for each node.
+_SHINGLES_PER_SLICE, _SHINGLES_PER_NODE = 100_000, 100
+_COLUMNS_AT_ONCE = 2048
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -116,10 +120,6 @@ def _spokes(members: DataFrame) -> DataFrame:
     return lookup(members, hubs.select("bucket", "best.*"), "bucket", "inner").where("node != hub")
 
 
-def _sizes_allow(one: str, other: str, percent: int) -> Column:
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``src`` and ``dst`` whose whole sets are similar enough."""
     both = lookup(pairs.distinct(), sets.toDF("src", "ours"), "src", "inner")
@@ -158,40 +158,81 @@ def _reaches(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("foreign") >= percent * F.col("size")).select("node", reach)
 
 
-def _remaining_pairs(viable: DataFrame, percent: int) -> DataFrame:
-    """Nodes of one bucket and different components that are within each other's reach.
-
-    The hub's component stands on one side only, so its members never meet one another. A large
-    bucket is cut into slices for many tasks.
-    """
+def _contenders(viable: DataFrame) -> DataFrame:
+    """The nodes that can reach another component in some bucket, by that bucket's ``home``."""
     bounds = viable.groupBy("bucket").agg(
-        F.min("size").alias("smallest"), F.ceil(F.count("*") / _NODES_PER_SLICE).alias("slices")
+        F.min("size").alias("smallest"), (F.min("component") != F.max("component")).alias("open")
+    )
+    still_open = lookup(viable, bounds.where("open"), "bucket", "inner")
+    return still_open.where("reach >= smallest").select("home", "node", "size", "component").distinct()
+
+
+def _common_shingles(sides: tuple[pa.Table, pa.Table]) -> np.ndarray:
+    """The size of the intersection of every set on one side with every set on the other."""
+    shingles = [pc.list_flatten(side["shingles"]).to_numpy() for side in sides]
+    owners = [np.repeat(np.arange(len(side)), side["size"].to_numpy()) for side in sides]
+    shared, common = np.intersect1d(*shingles), np.zeros(tuple(map(len, sides)), np.int64)
+    columns = [pc.index_in(own, pa.array(shared)).fill_null(-1).to_numpy() for own in shingles]
+    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
+        width = min(_COLUMNS_AT_ONCE, len(shared) - start)
+        ours, theirs = (np.zeros((len(side), width), np.float32) for side in sides)
+        for matrix, rows, places in zip((ours, theirs), owners, columns):
+            inside = (places >= start) & (places < start + width)
+            matrix[rows[inside], places[inside] - start] = 1
+        common += (ours @ theirs.T).astype(np.int64)
+    return common
+
+
+def _merges(ours: pa.Table, theirs: pa.Table, percent: int) -> pa.Table:
+    """For each component of a tile that its links merge with smaller ones, the smallest."""
+    sizes = ours["size"].to_numpy()[:, None] + theirs["size"].to_numpy()
+    linked = np.nonzero((100 + percent) * _common_shingles((ours, theirs)) >= percent * sizes)
+    ends = np.stack([side["component"].to_numpy()[at] for side, at in zip((ours, theirs), linked)])
+    components, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(components))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        roots = roots[roots]
+    merged = components != components[roots]
+    return pa.table({"src": components[merged], "dst": components[roots][merged]})
+
+
+def _remaining_links(contenders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components, from the whole sets of the contenders that have one ``home``.
+
+    That component stands on one side only, so its members, however many, never meet one another.
+    """
+    is_outsider, weight = F.col("component") != F.col("home"), F.col("size") + _SHINGLES_PER_NODE
+    slices = contenders.groupBy("home").agg(
+        F.ceil(F.sum(F.when(is_outsider, weight)) / _SHINGLES_PER_SLICE).alias("outer"),
+        F.ceil(F.sum(weight) / _SHINGLES_PER_SLICE).alias("inner"),
     )
-    viable = lookup(viable, bounds, "bucket", "inner").where("reach >= smallest")
-    node = F.struct("node", "size", "reach", "component")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    own_slice = F.pmod(F.xxhash64("node"), "slices").alias("slice")
-    outsiders = viable.where("component != home").select("bucket", every_slice, node.alias("a"))
-    others = viable.select("bucket", own_slice, "home", node.alias("b"))
-    met = outsiders.join(others, ["bucket", "slice"]).where(
-        F.expr("(b.component = home or a.component < b.component)")
-        & F.expr("a.size <= b.reach and b.size <= a.reach")
-        & _sizes_allow("a.size", "b.size", percent)
+    rows = lookup(contenders, slices.dropna(), "home", "inner").join(sets, "node")
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.select(
+            F.pmod(F.xxhash64("node"), own).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+            *(F.col(name).alias(name) for name in ("home", "component", "size", "shingles")),
+        ).groupBy("home", "outer", "inner")
+
+    tiles = tiled(rows.where(is_outsider), "outer", "inner").cogroup(tiled(rows, "inner", "outer"))
+    return tiles.applyInArrow(
+        lambda ours, theirs: _merges(ours, theirs, percent), "src long, dst long"
     )
-    ends = ("a.node", "b.node")
-    return met.select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
 
 
 def _components(members: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     spokes = work.store(_spokes(members))
-    to_hubs = spokes.where(_sizes_allow("size", "hub_size", percent)).select("node", "hub")
+    sizes_allow = f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)"
+    to_hubs = spokes.where(sizes_allow).select("node", "hub")
     links = work.store(_verified(to_hubs.toDF("src", "dst"), sets, percent))
     components = work.store(connected_components(links))
 
     unsettled = work.store(_unsettled(spokes, components))
     viable = unsettled.join(_reaches(unsettled, sets, percent), "node")
     viable = work.store(_labelled(viable, components, "hub", "home"))
-    more_links = work.store(_verified(_remaining_pairs(viable, percent), sets, percent))
+    more_links = work.store(_remaining_links(work.store(_contenders(viable)), sets, percent))
     if more_links.isEmpty():
         return components
     return connected_components(more_links.union(components))

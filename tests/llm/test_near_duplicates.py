@@ -27,7 +27,8 @@ def test_signatures_are_shifts_of_one_permutation_and_estimate_similarity():
 
 def test_links_that_pass_no_hub_are_found(spark, tmp_path, monkeypatch):
     """Families of copies that drift apart, and short texts around one common passage."""
-    monkeypatch.setattr(near_duplicates, "_NODES_PER_SLICE", 7)
+    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SLICE", 1500)
+    monkeypatch.setattr(near_duplicates, "_COLUMNS_AT_ONCE", 50)
     random, family = Random(5), [words(1, 100)]
     for seed in range(120):
         family.append(edited(random.choice(family), random.sample(range(100), seed % 4), seed))
