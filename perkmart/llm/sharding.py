@@ -87,17 +87,17 @@ def assign_shards(
     document's size of the mean. Slots count from 0 in order of ``doc_id``.
 
     Ties are cut by ``doc_id``, so a source that holds much of the corpus fills several shards.
-    Null metadata sorts first. A null text has only the row overhead as its size, and no checksum.
+    Null metadata sorts first. A null text has no bytes, like an empty one.
     Shards stay empty if there are too few documents.
     """
     if not dimensions or (shards is not None and shards < 1) or target_bytes < 1:
         raise ValueError("sharding needs a dimension and a positive number or size of shards")
     axes = {f"axis_{number}": name for number, name in enumerate(dimensions)}
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
+    content = F.coalesce("text", F.lit("")).cast("binary")
     measured = one_row_per_id(docs).select(
         "doc_id",
-        size.alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         *(quoted(name).alias(axis) for axis, name in axes.items()),
     )
     with Workspace() as workspace:

@@ -49,7 +49,7 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assignment = assign_shards(docs, shards=2)
     assert_same_rows(
         assignment.select("doc_id", "size", "text_crc32"),
-        [(1, 16, None), (2, 16, 0), (3, len(long) + 16, zlib.crc32(long.encode()))],
+        [(1, 16, 0), (2, 16, 0), (3, len(long) + 16, zlib.crc32(long.encode()))],
     )
     write_shards(docs, assignment, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard", "slot")
