@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
+from perkmart.functions.text import trim_key
 from perkmart.operators.joins import lookup
 from perkmart.plans.journeys import analysis_staging, with_trimmed_id
 from perkmart.plans.staging import Staging
+from perkmart.sources.raw import read_side_table
 from perkmart.sources.scratch import materialize
 
 SIGNS = ["bought_in_burst", "transferred", "stacked", "spent_again"]
@@ -41,21 +43,27 @@ def _bought_codes(staging: Staging) -> DataFrame:
     )
 
 
-def _flagged_vouchers(staging: Staging) -> DataFrame:
-    """One row per voucher and use, unused and unpaid vouchers included, with its :data:`SIGNS`."""
-    uses = materialize(
-        with_trimmed_id(staging.sales)
+def _uses(sales: DataFrame) -> DataFrame:
+    """One row per code and transaction, however often it was sent."""
+    return (
+        with_trimmed_id(sales)
         .where(present("voucher_code"))
         .groupBy("voucher_code", "transaction_id")
         .agg(F.min("customer_id").alias("spender_id"), F.min("store_code").alias("store_code"))
     )
-    stacks = uses.groupBy("transaction_id").agg((F.count("*") >= STACKED_CODES).alias("stacked"))
-    spends = uses.groupBy("voucher_code").agg((F.count("*") > 1).alias("spent_again"))
-    vouchers = materialize(_bought_codes(staging).join(spends, "voucher_code", "full"))
 
+
+def _vouchers(staging: Staging, all_uses: DataFrame) -> DataFrame:
+    """One row per paid or spent code; ``spent_again`` is null for an unspent one."""
+    spends = all_uses.groupBy("voucher_code").agg((F.count("*") > 1).alias("spent_again"))
+    return materialize(_bought_codes(staging).join(spends, "voucher_code", "full"))
+
+
+def _flagged(uses: DataFrame, vouchers: DataFrame) -> DataFrame:
+    """The uses with their :data:`SIGNS`."""
+    stacks = uses.groupBy("transaction_id").agg((F.count("*") >= STACKED_CODES).alias("stacked"))
     used = lookup(lookup(uses, stacks, "transaction_id"), vouchers, "voucher_code")
-    rows = used.unionByName(vouchers.where(~present("spent_again")), allowMissingColumns=True)
-    return rows.withColumn("transferred", F.col("redeemer_id") != F.col("spender_id"))
+    return used.withColumn("transferred", F.col("redeemer_id") != F.col("spender_id"))
 
 
 def _cautious_rate(events: Column, trials: Column) -> Column:
@@ -64,13 +72,12 @@ def _cautious_rate(events: Column, trials: Column) -> Column:
     return (events + CAUTION**2 / 2 - margin) / (trials + CAUTION**2)
 
 
-def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer and store from how often their vouchers show each sign of abuse.
+def _scores(flagged: DataFrame) -> DataFrame:
+    """Score the customers and stores of ``flagged`` rows.
 
-    A voucher counts for its redeemer, its spender and its store. Each sign adds the number of
-    doublings by which a cautious estimate of its rate exceeds the average among entities of the
-    same kind. So size alone earns nothing, nor do one or two odd vouchers. A score of 0 is
-    unremarkable, and ``main_sign`` names the largest contribution.
+    Each sign adds the number of doublings by which a cautious estimate of its rate exceeds the
+    average among entities of the same kind. So size alone earns nothing, nor do one or two odd
+    vouchers. A score of 0 is unremarkable, and ``main_sign`` names the largest contribution.
     """
 
     def entity(kind: str, column: Column) -> Column:
@@ -81,7 +88,7 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         entity("customer", F.nullif("spender_id", "redeemer_id")),
         entity("store", F.col("store_code")),
     )
-    rows = _flagged_vouchers(analysis_staging(spark, data_dir)).select(*SIGNS, F.inline(involved))
+    rows = flagged.select(*SIGNS, F.inline(involved))
     entities = materialize(
         rows.where(present("entity_id")).groupBy("entity_kind", "entity_id").agg(
             F.count("*").alias("vouchers"), *(F.count_if(sign).alias(sign) for sign in SIGNS)
@@ -108,3 +115,28 @@ def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         score.alias("score"),
         F.when(score > 0, largest["sign"]).alias("main_sign"),
     )
+
+
+def voucher_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer and store from how often their vouchers show each sign of abuse.
+
+    A voucher counts for its redeemer, its spender and its store, and also while it is unused.
+    """
+    staging = analysis_staging(spark, data_dir)
+    uses = materialize(_uses(staging.sales))
+    vouchers = _vouchers(staging, uses)
+    unused = vouchers.where(~present("spent_again"))
+    return _scores(_flagged(uses, vouchers).unionByName(unused, allowMissingColumns=True))
+
+
+def keyed_sale_abuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the customers and stores that key codes in by hand, on those sales alone.
+
+    Typed codes and stores are trimmed and put in capitals first. A code was spent again if any
+    other transaction has it, scanned or keyed. The spender answers for a sale, not the redeemer.
+    """
+    staging = analysis_staging(spark, data_dir)
+    typed = {name: F.upper(trim_key(name)) for name in ("voucher_code", "store_code")}
+    uses = materialize(_uses(read_side_table(spark, data_dir, "keyed_sales").withColumns(typed)))
+    vouchers = _vouchers(staging, uses.unionByName(_uses(staging.sales)))
+    return _scores(_flagged(uses, vouchers).withColumn("redeemer_id", F.col("spender_id")))

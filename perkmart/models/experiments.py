@@ -8,16 +8,11 @@ from perkmart.functions.dates import safe_date
 from perkmart.functions.money import sum_or_zero, zero_if_null
 from perkmart.plans.journeys import with_trimmed_id
 from perkmart.plans.staging import TILL_DATE_FORMATS
-from perkmart.schemas import SIDE_SCHEMAS
-from perkmart.sources.raw import export_path, read_raw
+from perkmart.sources.raw import read_raw, read_side_table
 
 _ARMS = {"mailed": True, "held_out": False}
 
 
-def _side_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SIDE_SCHEMAS[table]).parquet(export_path(data_dir, table))
-
-
 def daily_spending(headers: DataFrame, basket_lines: DataFrame) -> DataFrame:
     """Gross sales per customer and ``day``. Of a basket's bookings, the first counts."""
     day = safe_date("basket_date", TILL_DATE_FORMATS).alias("day")
@@ -97,6 +92,6 @@ def holdout_lift(audience: DataFrame, spending: DataFrame, days: int = 56) -> Da
 
 def campaign_holdout_lift(spark: SparkSession, data_dir: str, days: int = 56) -> DataFrame:
     """The gross sales that each campaign's mailing caused, in baskets with or without a voucher."""
-    headers = _side_table(spark, data_dir, "basket_headers")
+    headers = read_side_table(spark, data_dir, "basket_headers")
     spending = daily_spending(headers, read_raw(spark, data_dir, "bucket_sales"))
-    return holdout_lift(_side_table(spark, data_dir, "campaign_audience"), spending, days)
+    return holdout_lift(read_side_table(spark, data_dir, "campaign_audience"), spending, days)

@@ -62,6 +62,7 @@ SIDE_SCHEMAS = {
         voucher_id=INTEGER, customer_id=INTEGER, start_date=DateType(), mailed=BooleanType()
     ),
     "basket_headers": _schema(transaction_id=TEXT, customer_id=INTEGER, basket_date=TEXT),
+    "keyed_sales": RAW_SCHEMAS["voucher_sales"],
 }
 
 # The raw text columns that hold dates.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmart.schemas import RAW_SCHEMAS
+from perkmart.schemas import RAW_SCHEMAS, SIDE_SCHEMAS
 from perkmart.sources import files
 from perkmart.sources.stored import StoredTable
 
@@ -23,3 +23,8 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if not files.exists(spark, export) and files.exists(spark, f"{data_dir}/raw"):
         return StoredTable(spark, raw_path(data_dir, table), RAW_SCHEMAS[table]).read()
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(export)
+
+
+def read_side_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An export that is no part of the daily delivery."""
+    return spark.read.schema(SIDE_SCHEMAS[table]).parquet(export_path(data_dir, table))

@@ -9,7 +9,7 @@ import pytest
 
 from perkmart.definitions import with_shared_subqueries
 from perkmart.jobs import all_jobs
-from perkmart.models.abuse import voucher_abuse_scores
+from perkmart.models.abuse import keyed_sale_abuse_scores, voucher_abuse_scores
 from perkmart.models.forecast import forecast_usage
 from perkmart.models.experiments import campaign_holdout_lift
 from perkmart.models.incrementality import campaign_incremental_sales
@@ -299,6 +299,24 @@ def test_planted_abusers_lead_the_review_list(spark, tmp_path):
     assert scores.set_index("entity_id").score["0"] == 0
 
 
+def test_typing_in_codes_that_were_already_scanned_stands_out(spark, tmp_path):
+    shop = Shop()
+    for customer in range(200):
+        shop.spend(shop.redeem(customer, "2025-01-01").lower(), customer, "2025-01-09", " s1")
+    scanned = [shop.redeem(customer, "2025-02-01") for customer in range(12)]
+    for code in scanned:
+        shop.spend(f" {code}", 900, "2025-02-20", "S2")
+    keyed, shop.tables["voucher_sales"] = shop.tables["voucher_sales"], []
+    for customer, code in enumerate(scanned):
+        shop.spend(code, customer, "2025-02-09", transaction=f"scanned {code}")
+
+    data_dir = write_tables(tmp_path, keyed_sales=keyed * 2, **shop.tables)
+    scores = keyed_sale_abuse_scores(spark, data_dir)
+    suspects = scores.where("score > 0").select("entity_id", "vouchers", "transferred", "spent_again")
+    assert_same_rows(suspects, [("900", 12, 12, 12), ("S2", 12, 12, 12)])
+    assert scores.count() == 203
+
+
 def test_a_planted_effect_is_told_apart_from_habit_and_season(spark, tmp_path):
     shop, chance = Shop(), random.Random(4)
     caused = {1: 300.0, 2: 0.0}
