@@ -268,8 +268,9 @@ def find_near_duplicates(
 
         nodes = copies.where("node = doc_id").select("node")
         members = work.store(_shared_buckets(sketches, nodes))
-        suspects = texts.toDF("node", "text").join(members.select("node").distinct(), "node")
-        sets = work.store(_sets(suspects, shingle_words))
+        # The suspects grow with the corpus, so they meet their texts by shuffle at every size.
+        suspects = members.select("node").distinct().hint("shuffle_hash")
+        sets = work.store(_sets(texts.toDF("node", "text").join(suspects, "node"), shingle_words))
 
         copies = copies.withColumn("node", F.coalesce("node", "doc_id"))
         grouped = _labelled(copies, _components(members, sets, percent, work), "node", "group")
