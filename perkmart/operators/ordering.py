@@ -60,9 +60,10 @@ def cumulative_counts(
     ranged = with_ranges(counts, [*keys, *order]).withColumn("_slice", F.struct(*keys, "_range"))
 
     # Only a range's first and last key can go on in another range, so only they need an offset.
-    ends = ranged.groupBy("_range").agg(F.array(F.min("_slice"), F.max("_slice")).alias("_ends"))
-    ends = materialize(ends.select(F.explode(F.array_distinct("_ends")).alias("_slice")))
-    subtotals = ranged.join(ends, "_slice").groupBy("_slice").agg(F.sum("copies").alias("copies"))
+    slices = ranged.groupBy("_slice").agg(F.sum("copies").alias("copies"))
+    subtotal = F.struct("_slice", "copies")
+    ends = F.array_distinct(F.array(F.min(subtotal), F.max(subtotal))).alias("_ends")
+    subtotals = slices.groupBy("_slice._range").agg(ends).select(F.inline("_ends"))
     whole_key = Window.partitionBy(*(f"_slice.{key}" for key in keys))
     offsets = subtotals.select(
         "_slice",
