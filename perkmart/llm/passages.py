@@ -3,6 +3,9 @@
 Seeds are word k-mers chosen by winnowing (Schleimer et al., 2003). Each is joined only to its
 first occurrence, so a passage that a third of the corpus shares costs one match per occurrence.
 The matches of two documents are chained, and the words around each chain are aligned.
+
+A first occurrence can be a mere excerpt, and hide a later document that has the whole passage.
+Where a match led to no passage, a second round therefore takes whole passages as its seeds.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from perkmart.llm import batches, chaining
 from perkmart.llm.corpus import Workspace, texts_by_id
-from perkmart.operators.joins import lookup
+from perkmart.operators.joins import lookup, matching
 
 SEED_WORDS = 8
 # Of so many consecutive k-mers one is a seed, so any shared run of 23 words shares a seed.
@@ -81,12 +84,66 @@ def _shared_seeds(texts: DataFrame, work: Workspace) -> DataFrame:
         return work.store(seeds.join(shared, "seed", "left_semi"))
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Per document and earlier source, the places at which they share a seed."""
+def _seed_keys(seeds: DataFrame) -> DataFrame:
+    """A ``key`` for each seed alone and one with its context. All of them seek a source."""
     keys = F.array_distinct(F.array(F.xxhash64("seed"), F.xxhash64("seed", "context")))
     keyed = seeds.select("doc_id", "position", F.explode(keys).alias("key"))
+    return keyed.withColumn("seeks", F.lit(True))
+
+
+def _open_contexts(seeds: DataFrame, passages: DataFrame, work: Workspace) -> DataFrame:
+    """Per document, its ``places`` of the contexts that some document repeats outside a passage.
+
+    Such a repeat still ``seeks`` a source, and any occurrence but the first may be it.
+    """
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    position = F.col("position")
+    inside = F.exists("spans", lambda s: position.between(s["start"], s["end"] - CONTEXT_WORDS))
+    contexts = seeds.dropna().join(spans.hint("shuffle_hash"), "doc_id", "left").select(
+        "doc_id",
+        "position",
+        F.xxhash64("seed", "context").alias("key"),
+        F.coalesce(~inside, F.lit(True)).alias("seeks"),
+    )
+    contexts = work.store(contexts)
+    last_seeker = F.max(F.when(F.col("seeks"), F.col("doc_id")))
+    is_open = (last_seeker > F.min("doc_id")) & (F.count("*") > 2)
+    keys = contexts.groupBy("key").agg(is_open.alias("open")).where("open")
+    places = F.collect_list(F.struct("position", "seeks")).alias("places")
+    return matching(contexts, keys, "key").groupBy("doc_id").agg(places)
+
+
+def _passage_keys(contexts: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+    """A ``key`` for every run of ``min_words`` that holds one of the contexts."""
+    leads = np.arange(max(min_words - CONTEXT_WORDS, 0) + 1, dtype=np.int32)
+
+    def runs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batches.chunks(rows, "words"):
+            data, offsets = batches.flat_bytes(chunk["words"])
+            bounds, places = offsets // _WORD_BYTES, chunk["places"].flatten()
+            counts = pc.list_value_length(chunk["places"]).to_numpy()
+            owners = np.repeat(np.arange(len(chunk)), counts)
+            starts = places.field("position").to_numpy()[:, None] - leads
+            fits = (starts >= 0) & (starts + min_words <= np.diff(bounds)[owners, None])
+            place, starts = np.nonzero(fits)[0], starts[fits]
+            keys = batches.window_hashes(data.view(np.uint32), min_words)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"].take(owners[place]),
+                    "position": starts,
+                    "key": keys[bounds[owners[place]] + starts].view(np.int64),
+                    "seeks": places.field("seeks").take(place),
+                }
+            )
+
+    placed = words.join(contexts.hint("shuffle_hash"), "doc_id")
+    return batches.map_batches(placed, runs, "doc_id long, position int, key long, seeks boolean")
+
+
+def _anchors(keyed: DataFrame) -> DataFrame:
+    """Per document and earlier source, the places at which they share a key."""
     firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    matches = lookup(keyed, firsts, "key", "inner").where("doc_id != first.doc_id")
+    matches = lookup(keyed.where("seeks"), firsts, "key", "inner").where("doc_id != first.doc_id")
     anchor = F.struct(F.col("position").alias("x"), F.col("first.position").alias("y"))
     pairs = matches.groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
     return pairs.agg(F.collect_set(anchor).alias("anchors"))
@@ -108,6 +165,11 @@ def _chain(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*ids, *places], ["doc_id", "source_id", "xs", "ys"])
 
 
+def _chains(keyed: DataFrame) -> DataFrame:
+    schema = "doc_id long, source_id long, xs array<int>, ys array<int>"
+    return batches.map_batches(_anchors(keyed), _chain, schema)
+
+
 def _word_hashes(chunk: pa.RecordBatch) -> list[pa.Array]:
     words = _words(chunk["text"])
     hashes = words.values(xxhash.xxh3_64_intdigest).astype(np.uint32)
@@ -156,16 +218,25 @@ def find_repeated_passages(
     At most ``edits`` changed, added or missing words lie between the two, which leaves at least
     ``identity`` of them alike. Passages with different sources may overlap. Repeats within one
     document do not count, and null, empty and short texts have no passages.
+
+    With ``min_words`` of 47 or more, every run of that length which an earlier document holds word
+    for word overlaps a passage. Texts of any length are searched whole. Rows without an id are left
+    out, rows that share one are one document, other columns are ignored, and an empty table has no
+    passages.
     """
     texts = texts_by_id(docs)
     with Workspace() as work:
-        schema = "doc_id long, source_id long, xs array<int>, ys array<int>"
-        anchors = _anchors(_shared_seeds(texts, work))
-        chains = work.store(batches.map_batches(anchors, _chain, schema))
+        seeds = _shared_seeds(texts, work)
+        chains = work.store(_chains(_seed_keys(seeds)))
         involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         needed = texts.join(involved.distinct(), "doc_id", "left_semi")
         words = batches.add_columns(needed, "words binary", _word_hashes, keep_source=False)
-        return work.result(_aligned(chains, work.store(words), min_words, identity).distinct())
+        words = work.store(words)
+        passages = work.store(_aligned(chains, words, min_words, identity))
+
+        keys = work.store(_passage_keys(_open_contexts(seeds, passages, work), words, min_words))
+        hidden = _aligned(work.store(_chains(keys)), words, min_words, identity)
+        return work.result(passages.union(hidden).distinct())
 
 
 def _without(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
