@@ -9,6 +9,8 @@ from perkmart.functions.columns import present
 
 # The most matrix cells that a task holds at once, 64 MB of single-precision floats.
 _MAX_CELLS = 2**24
+# A product costs the square of a block's distinct items, so a block with more is halved.
+_MAX_BLOCK_ITEMS = 1024
 
 
 def item_sets(rows: DataFrame, holder: str, item: str) -> DataFrame:
@@ -21,17 +23,23 @@ def cooccurrences(sets: DataFrame, max_cells: int = _MAX_CELLS) -> DataFrame:
 
     Each task multiplies blocks of its holder-by-item matrix with their transpose and emits one
     subtotal per pair of items, so the shuffle does not grow with the number of holders' pairs.
+    A block has columns only for its own items, so rare items cost no more than their entries.
     """
 
-    # A nested function is shipped by value, so executors need not have this package installed.
+    # Nested functions are shipped by value, so executors need not have this package installed.
+    def blocks(lists):
+        distinct = len(lists.flatten().unique())
+        if len(lists) > 1 and (distinct > _MAX_BLOCK_ITEMS or distinct * len(lists) > max_cells):
+            yield from blocks(lists[: len(lists) // 2])
+            yield from blocks(lists[len(lists) // 2 :])
+        elif distinct:
+            yield lists
+
     def block_products(batches):
         for batch in batches:
-            lists = batch.column("items")
-            distinct = max(1, len(lists.flatten().unique()))
-            step = max(1, max_cells // distinct)
-            for start in range(0, len(lists), step):
-                block = lists.slice(start, step)
+            for block in blocks(batch.column("items")):
                 items, columns = np.unique(block.flatten().to_numpy(), return_inverse=True)
+                step = max(1, max_cells // len(items))
                 holders = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
                 holds = np.zeros((len(block), len(items)), np.float32)
                 holds[holders, columns] = 1
