@@ -184,6 +184,9 @@ def find_leaks(
     ``doc_id``, ``item_id``, ``matched_words``, ``verbatim_words`` (matched without changing a slot)
     and ``coverage``. Null and empty texts match nothing, nor do items of under five words.
     Repeated items count once; an item without an id is found and reported with a null id.
+
+    Texts of any length are searched whole. Documents without an id are left out, and rows that
+    share one are one document. Other columns are ignored, and an empty table has no leaks.
     """
     texts = texts_by_id(docs).withColumnRenamed("doc_id", "id")
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()

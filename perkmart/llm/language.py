@@ -137,6 +137,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep_text: bool = T
     Scores are clipped to 0 to 1, and are low for text unlike any that was learnt. Ties go to the
     language that sorts first. A null text, one without a letter, or a model without languages gives
     ``und`` and 0. Only the text matters, and all of it.
+
+    Repeated rows get equal results, and an empty table stays empty. Other columns pass through
+    with their nulls, unless an added one has their name and replaces them.
     """
     shared = batches.share(docs.sparkSession, model)
 

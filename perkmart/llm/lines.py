@@ -55,6 +55,10 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     a document count once. A null or empty text is one empty line and stays as it is.
 
     Only hashes are shuffled to count, and the texts once, to meet their dropped positions.
+
+    Texts of any length count whole. Rows without an id are left out, and rows that share one are
+    one document. An empty table stays empty. Other columns pass through with their nulls, unless
+    an added one has their name and replaces them.
     """
     docs = one_row_per_id(docs)
     drops = _dropped_positions(docs.select("doc_id", "text"), min_documents, min_length)

@@ -256,6 +256,9 @@ def find_near_duplicates(
 
     The default bands miss a pair right at the threshold about once in a million times, and one at
     80 percent twice in a billion. Choose more or shorter bands for a lower threshold.
+
+    Texts of any length count whole. Rows without an id are left out, and rows that share one are
+    one document. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_by_id(docs)
     with Workspace() as work:

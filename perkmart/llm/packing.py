@@ -128,6 +128,9 @@ def pack_sequences(
 
     Each document is followed by the end token, which is all that an empty one has. Rows with a null
     text are left out. All others are packed, also if they repeat or have no id.
+
+    Segments of equal length are placed in the order of their rows. Other columns are ignored, and
+    an empty table gives no sequences.
     """
     if length < 1:
         raise ValueError("a sequence needs room for at least one token")

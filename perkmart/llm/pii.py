@@ -172,6 +172,9 @@ def find_personal_data(
     Places count code points, and ends are exclusive. Spans are sorted by start, then in the order
     of :data:`KINDS`; those of different kinds may overlap. The tagger only ever adds to what the
     patterns find. Every row is treated alone and whole. A null or empty text has no spans.
+
+    Repeated rows get equal spans, and an empty table stays empty. Other columns pass through with
+    their nulls, except that one named ``spans`` is replaced.
     """
     shared = batches.share(docs.sparkSession, (tagger, batches.Memo(_describe)))
 

@@ -89,6 +89,9 @@ def assign_shards(
     Ties are cut by ``doc_id``, so a source that holds much of the corpus fills several shards.
     Null metadata sorts first. A null text has no bytes, like an empty one.
     Shards stay empty if there are too few documents.
+
+    A text is never split, however long. Rows without an id are left out, and rows that share one
+    are one document. Columns that are no dimension are ignored, and an empty table gives no rows.
     """
     if not dimensions or (shards is not None and shards < 1) or target_bytes < 1:
         raise ValueError("sharding needs a dimension and a positive number or size of shards")

@@ -186,6 +186,10 @@ def encode(docs: DataFrame, transducer: Transducer, keep_text: bool = True) -> D
 
     Every row is encoded alone and whole, without start or end tokens. A null text has null ids and
     an empty one has none; both survive the round trip.
+
+    Of equally short paths the one with the longest last piece wins. Repeated rows get equal ids,
+    and an empty table stays empty. Other columns pass through with their nulls, unless an added
+    one has their name and replaces them.
     """
     shared = batches.share(docs.sparkSession, transducer)
 

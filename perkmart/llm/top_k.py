@@ -114,6 +114,9 @@ def search(
     go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
     Shorter vectors count as padded with zeros. A tile emits at most ``k`` rows per query, however
     many copies of one vector it holds.
+
+    Rows without an id take no part, and rows that share one are one row. Other columns are
+    ignored, and there are no results if either frame is empty.
     """
     with Workspace() as workspace:
         vectors = workspace.store(vectors.select("vec_id", "vector"))
