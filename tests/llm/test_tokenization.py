@@ -45,13 +45,22 @@ def test_ids_equal_those_of_sentencepiece_and_decode_to_the_text(compiled, libra
     assert all(own == library.encode(text) for own, text in zip(ids, texts) if "▁" not in text)
 
 
-def test_a_unigram_model_takes_the_most_likely_split():
-    scores = {"▁": -1.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -2.5, "bab": -9.0}
+def unigram_split(scores: dict[str, float], text: str) -> list[str]:
     pieces = [Piece(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256)]
-    pieces += [Piece(text, score, piece_model.NORMAL) for text, score in scores.items()]
+    pieces += [Piece(piece, score, piece_model.NORMAL) for piece, score in scores.items()]
     model = PieceModel(pieces, piece_model.UNIGRAM, remove_extra_whitespace=True)
-    (ids,) = encoded(tokenization.Transducer(model), ["  abab   aa c "])
-    assert [pieces[n].text for n in ids] == ["▁", "ab", "ab", "▁a", "a", "▁", "<0x63>"]
+    (ids,) = encoded(tokenization.Transducer(model), [text])
+    return [pieces[n].text for n in ids]
+
+
+def test_a_unigram_model_takes_the_most_likely_split():
+    scores = {"▁": -1.0, "a": -3.0, "b": -3.0, "ab": -4.0, "▁a": -2.5, "bab": -9.0}
+    assert unigram_split(scores, "  abab   aa c ") == ["▁", "ab", "ab", "▁a", "a", "▁", "<0x63>"]
+
+
+def test_of_equally_likely_splits_the_longest_last_piece_wins():
+    scores = {"▁": -1.0, "a": -1.0, "b": -1.0, "c": -1.0, "ab": -2.0, "bc": -2.0}
+    assert unigram_split(scores, "abc") == ["▁", "a", "bc"]
 
 
 def test_a_model_without_byte_fallback_is_refused():
