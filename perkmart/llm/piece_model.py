@@ -21,6 +21,7 @@ class PieceModel(NamedTuple):
     add_dummy_prefix: bool = True
     remove_extra_whitespace: bool = False
     end_id: int = 2
+    rules: bytes = b""
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -47,12 +48,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback.
+    """Read a unigram or BPE model.
 
-    A model that needs what the transducer does not compile is refused: character rewrite rules,
-    user-defined or unused pieces, or white space as a suffix.
+    A model that needs what the transducer does not compile is refused: unused pieces, white space
+    as a suffix, or rules for decoding.
     """
-    pieces, specs = [], {2: {}, 3: {}}
+    pieces, specs = [], {2: {}, 3: {}, 5: {}}
     for number, value in _fields(content):
         if number == 1:
             piece = dict(_fields(value))
@@ -60,17 +61,18 @@ def parse_model(content: bytes) -> PieceModel:
             pieces.append(Piece(piece[1].decode(), score, piece.get(3, NORMAL)))
         elif number in specs:
             specs[number] = dict(_fields(value))
-    trainer, normalizer = specs[2], specs[3]
+    trainer, normalizer, denormalizer = specs.values()
     algorithm, kinds = trainer.get(3, UNIGRAM), [piece.kind for piece in pieces]
     refusals = {
         "is neither unigram nor BPE": algorithm not in (UNIGRAM, BPE),
-        "has no byte fallback": kinds.count(BYTE) != 256,
-        "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
-        "rewrites characters": normalizer.get(2),
+        "has no piece for unknown text": UNKNOWN not in kinds,
+        "has pieces for only some bytes": kinds.count(BYTE) not in (0, 256),
+        "has unused pieces": UNUSED in kinds,
+        "rewrites decoded text": denormalizer.get(2),
         "does not mark white space as a prefix": trainer.get(24) or not normalizer.get(5, True),
     }
     for reason, applies in refusals.items():
         if applies:
             raise ValueError(f"this SentencePiece model {reason}")
     flags = bool(normalizer.get(3, True)), bool(normalizer.get(4, True))
-    return PieceModel(pieces, algorithm, *flags, end_id=trainer.get(42, 2))
+    return PieceModel(pieces, algorithm, *flags, trainer.get(42, 2), normalizer.get(2, b""))

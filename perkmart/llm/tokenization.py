@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from perkmart.llm import batches
+from perkmart.llm import batches, piece_model
 from perkmart.llm.merge_rules import MergeRules
-from perkmart.llm.piece_model import BPE, BYTE, NORMAL, UNKNOWN, PieceModel, parse_model
+from perkmart.llm.normalization import Normalizer, Symbols, leftmost
+from perkmart.llm.piece_model import BYTE, NORMAL, UNKNOWN, USER_DEFINED, Piece, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -35,37 +36,50 @@ _REMEMBERED_BYTES = 4 << 20
 class Transducer:
     """A model's normaliser, pieces and byte fallback, compiled into one machine.
 
-    The normaliser's rewriting of spaces is composed into the pieces, which therefore read spaces.
-    A literal U+2581 in a text falls back to bytes, and so survives decoding.
+    The normaliser is deterministic, so a text has one path through it, and only that path is
+    composed with the pieces. Its marking of spaces is folded into the pieces, which therefore read
+    spaces. A literal U+2581 in a text falls back to bytes, and so survives decoding.
+
+    User-defined pieces always stay whole. A model without byte fallback gets byte arcs all the
+    same, and each run of them writes its one id for unknown text.
     """
 
     def __init__(self, model: PieceModel):
         self.end_id, self.size = model.end_id, len(model.pieces)
-        self.add_dummy_prefix = model.add_dummy_prefix
-        self.remove_extra_whitespace = model.remove_extra_whitespace
-        ids, scores, surfaces, self.byte_ids = {}, {}, [], np.zeros(256, np.int32)
-        for number, (text, score, kind) in enumerate(model.pieces):
+        self.normalizer, self.unknown_id = Normalizer(model), None
+        pieces, kinds = list(model.pieces), [piece.kind for piece in model.pieces]
+        if BYTE not in kinds:
+            self.unknown_id = kinds.index(UNKNOWN)
+            pieces += [Piece(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256)]
+
+        ids, scores, symbols, surfaces, self.byte_ids = {}, {}, {}, [], np.zeros(256, np.int32)
+        for number, (text, score, kind) in enumerate(pieces):
             text = text.replace(_SPACE_MARK, " ")
             if kind == BYTE:
                 self.byte_ids[int(text[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(text[3:-1]))
             else:
-                surfaces.append({NORMAL: text, UNKNOWN: _UNKNOWN_TEXT}.get(kind, "").encode())
+                spellings = {NORMAL: text, USER_DEFINED: text, UNKNOWN: _UNKNOWN_TEXT}
+                surfaces.append(spellings.get(kind, "").encode())
             if kind == NORMAL:
                 ids[text], scores[text] = number, score
+            elif kind == USER_DEFINED:
+                symbols[text.encode()] = np.int32(number).tobytes()
         self.surfaces = pa.array(surfaces, pa.binary())
         self.lengths = np.array(list(map(len, surfaces)), np.int32)
-        self.is_character = np.array([len(piece.text) == 1 for piece in model.pieces])
+        self.is_character = np.array([len(piece.text) == 1 for piece in pieces])
 
-        self.weights, self.merge_rules = np.zeros(self.size), None
-        if model.algorithm == BPE:
-            self.merge_rules = MergeRules(ids, scores, self.size)
+        self.weights, self.merge_rules = np.zeros(len(pieces)), None
+        if model.algorithm == piece_model.BPE:
+            self.merge_rules = MergeRules(ids, scores, len(pieces))
         else:
             self.weights[list(ids.values())] = np.negative(list(scores.values()))
             first_bytes = np.delete(self.byte_ids, np.s_[0x80:0xC0])
             self.weights[first_bytes] = self.weights.max() + _FALLBACK_PENALTY
         self._compile({text.encode(): number for text, number in ids.items()})
-        self._words = self._paths = pa.array([], pa.binary())
+        self.symbols = Symbols(symbols)
+        self._fixed = [pa.array(list(side), pa.binary()) for side in (symbols, symbols.values())]
+        self._words, self._paths = self._fixed
 
     def _compile(self, pieces: dict[bytes, int]) -> None:
         """The states are the prefixes of pieces. Arc n reads one byte and leads to state n + 1."""
@@ -110,7 +124,7 @@ class Transducer:
         starts, ids = starts[order], ids[order]
 
         distances = np.full(len(data) + 1, np.inf)
-        last = np.full(len(data) + 1, self.size, np.int32)
+        last = np.full(len(data) + 1, len(self.lengths), np.int32)
         distances[bounds] = 0
         for first, behind in pairwise(batches.offsets_of(np.bincount(depths)).tolist()):
             here, piece = starts[first:behind], ids[first:behind]
@@ -132,7 +146,7 @@ class Transducer:
     def _paths_of(self, words: pa.Array) -> pa.Array:
         """Recent words are remembered, so that a worker seldom composes a common one again."""
         if self._words.nbytes > _REMEMBERED_BYTES:
-            self._words = self._paths = pa.array([], pa.binary())
+            self._words, self._paths = self._fixed
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         if len(new):
@@ -141,23 +155,30 @@ class Transducer:
             self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._paths.take(places)
 
-    def _normalized(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.binary())
-        if self.remove_extra_whitespace:
-            texts = pc.replace_substring_regex(texts, "^ +| +$|( ) +", r"\1")
-        if self.add_dummy_prefix:
-            prefixed = pc.binary_join_element_wise(b" ", texts, b"")
-            texts = pc.if_else(pc.equal(texts, b""), texts, prefixed)
-        return texts
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The places that every path passes through. A user-defined piece lies between two."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = self.separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        spans = self.symbols.find(data, offsets)
+        for start, end in spans.T[leftmost(*spans)].tolist():
+            cuts[start:end] = False
+            cuts[start] = cuts[end] = True
+        return cuts[:-1]
+
+    def _without_bytes(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_byte = ids >= self.size
+        follows_byte = np.append(False, is_byte)
+        follows_byte[offsets] = False
+        kept = ~(is_byte & follows_byte[:-1])
+        return np.where(is_byte, self.unknown_id, ids)[kept], batches.offsets_of(kept)[offsets]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and where each text's ids start and end."""
-        data, offsets = batches.flat_bytes(self._normalized(texts))
-        cuts = np.ones(len(data), bool)
-        cuts[1:] = self.separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        words = batches.Words(data, offsets, np.ones(len(data), bool), cuts)
+        data, offsets = batches.flat_bytes(self.normalizer(texts))
+        words = batches.Words(data, offsets, np.ones(len(data), bool), self._cuts(data, offsets))
         ids, starts = batches.flat_bytes(self._paths_of(words.vocabulary).take(words.codes))
-        return ids.view(np.int32), starts[words.bounds] // _ID_BYTES
+        encoded = ids.view(np.int32), starts[words.bounds] // _ID_BYTES
+        return encoded if self.unknown_id is None else self._without_bytes(*encoded)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Run the transducer backwards, where every id has one path."""
@@ -166,7 +187,7 @@ class Transducer:
         spelled = self.surfaces.take(pc.if_else(known, flat, None))
         data, starts = batches.flat_bytes(spelled.fill_null(_UNKNOWN_TEXT.encode()))
         bounds = starts[batches.offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
-        prefix, whole = b" " * self.add_dummy_prefix, data.tobytes()
+        prefix, whole = self.normalizer.prefix, data.tobytes()
         texts = [whole[start:end].removeprefix(prefix) for start, end in pairwise(bounds.tolist())]
         decoded = [text.decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
@@ -176,16 +197,17 @@ def load_transducer(spark: SparkSession, model_path: str | None = None) -> Trans
     """Compile the model at any path that Spark can read; by default the one in TOKENIZER_DIR."""
     if model_path is None:
         with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE), "rb") as file:
-            return Transducer(parse_model(file.read()))
+            return Transducer(piece_model.parse_model(file.read()))
     content = spark.read.format("binaryFile").load(model_path).first().content
-    return Transducer(parse_model(bytes(content)))
+    return Transducer(piece_model.parse_model(bytes(content)))
 
 
 def encode(docs: DataFrame, transducer: Transducer, keep_text: bool = True) -> DataFrame:
     """Add ``token_ids``, and ``round_trip``: whether decoding them gives ``text`` back.
 
     Every row is encoded alone and whole, without start or end tokens. A null text has null ids and
-    an empty one has none; both survive the round trip.
+    an empty one has none; both survive the round trip. A text fails it only if the model rewrites
+    it, or has neither a piece nor bytes for one of its characters.
 
     Of equally short paths the one with the longest last piece wins. Repeated rows get equal ids,
     and an empty table stays empty. Other columns pass through with their nulls, unless an added

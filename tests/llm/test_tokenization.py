@@ -63,11 +63,6 @@ def test_of_equally_likely_splits_the_longest_last_piece_wins():
     assert unigram_split(scores, "abc") == ["▁", "a", "bc"]
 
 
-def test_a_model_without_byte_fallback_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        piece_model.parse_model(b"\n\x03\n\x01a")
-
-
 def test_odd_rows(spark, transducer, library):
     long = "ab" * 100_000 + prose(1, 50_000)
     rows = [(1, None), (None, ""), (2, " "), (2, " "), (3, long), (4, "a▁b\x00😀")]
