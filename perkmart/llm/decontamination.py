@@ -3,9 +3,14 @@
 Numbers, names and units are *slots*. In a text's template each is replaced by a placeholder for
 its kind. Windows of the template, and of the plain words, are hash-joined with the benchmark's.
 A template match counts only if the slots were filled in consistently.
+
+A slot may change its length, as from "Tom" to "Mary Ann". A second template therefore has one
+placeholder for each run of like slots. The first is kept, since a run can swallow a neighbour.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +46,28 @@ OPENERS = frozenset(
 
 _PLAIN, _NUMBER, _NAME, _UNIT = range(4)
 _KIND_BITS = 3
+_PLACEHOLDERS = np.array(
+    [xxhash.xxh3_64_intdigest(kind) for kind in (b"plain", b"number", b"name", b"unit")], np.uint64
+)
+_READINGS = _VERBATIM, _BY_WORDS, _BY_RUNS = range(3)
 # The filter has 2^20 words of 64 bits, whatever the size of the benchmark.
 _WORD_SHIFT, _BIT_SHIFT = 44, 38
-_WINDOW_SCHEMA = "id long, words int, position int, length int, key long, slots array<long>"
+_WINDOW_SCHEMA = (
+    "id long, words int, reading int, position int, length int, first_word int, last_word int, "
+    "key long, slots array<long>"
+)
 _Wanted = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
+class _Tokens(NamedTuple):
+    """One reading of a chunk. Token ``i`` has the words from ``edges[i]`` to ``edges[i + 1]``."""
+
+    hashes: np.ndarray
+    is_slot: np.ndarray
+    values: np.ndarray
+    edges: np.ndarray
+
+
 def _describe(spelling: bytes) -> int:
     """The hash of a word without its case, and the word's kind in the lowest bits."""
     word = spelling.decode(errors="replace")
@@ -60,51 +81,80 @@ def _describe(spelling: bytes) -> int:
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~_KIND_BITS | kind
 
 
-def _words(texts: pa.Array) -> batches.Words:
+def _words(data: np.ndarray, offsets: np.ndarray) -> batches.Words:
     """Runs of letters and digits. ``1,000.5`` is one word, and ``5kg`` is two."""
-    data, offsets = batches.flat_bytes(texts)
     digit = batches.digits(data)
     separator = ((data == ord(".")) | (data == ord(","))) & batches.between(digit, offsets)
     after_number = np.append(False, digit)[:-1] & ~digit & ~separator
     return batches.Words(data, offsets, batches.letters_and_digits(data) | separator, after_number)
 
 
-def _windows(texts: DataFrame, lengths: Sequence[int], wanted: _Wanted) -> DataFrame:
-    """The windows of ``id`` and ``text`` that ``wanted(keys, words of their text, length)`` picks.
+def _readings(data: np.ndarray, words: batches.Words, described: np.ndarray) -> list[_Tokens]:
+    """The words as they are, their template, and the template with one slot for each run.
 
-    Every window is offered as plain words, with no ``slots``. One with slots is offered again as a
-    template, unless it is mostly slots and would match any table of figures.
+    The words of a run are one blank or hyphen apart. A name is known by its first word, so that
+    "Mary Ann" may come back as "Mary"; a number or unit by all of them.
+    """
+    kind, edges = described & np.uint64(_KIND_BITS), np.arange(len(described) + 1)
+    plain, is_slot = described | np.uint64(_KIND_BITS), kind > 0
+    template = np.where(is_slot, _PLACEHOLDERS[kind], plain)
+
+    later = np.flatnonzero(is_slot[1:] & (kind[1:] == kind[:-1])) + 1
+    gap = data[words.starts[later] - 1]
+    is_close = words.starts[later] - words.ends[later - 1] == 1
+    opens = np.ones(len(edges), bool)
+    opens[later[is_close & (~batches.not_blank(gap) | (gap == ord("-")))]] = False
+    opens[words.bounds] = True
+    runs = np.flatnonzero(opens)
+    counted = np.where(opens[:-1] | (kind != _NAME), described - kind, np.uint64(0))
+    values = np.add.reduceat(counted, runs[:-1]) | kind[runs[:-1]]
+    return [
+        _Tokens(plain, np.zeros_like(is_slot), described, edges),
+        _Tokens(template, is_slot, described, edges),
+        _Tokens(template[runs[:-1]], is_slot[runs[:-1]], values, runs),
+    ]
+
+
+def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wanted) -> DataFrame:
+    """The windows of ``id`` and ``text`` that ``wanted(keys, tokens of their text, length)`` picks.
+
+    ``shapes`` lists readings with window lengths. A template's window needs a slot, and is left out
+    if it is mostly slots and would match any table of figures.
     """
     memo = batches.share(texts.sparkSession, batches.Memo(_describe))
-    kinds = (b"plain", b"number", b"name", b"unit")
-    placeholders = np.array([xxhash.xxh3_64_intdigest(kind) for kind in kinds], np.uint64)
 
     def of_chunk(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = _words(chunk["text"])
-        described, owners = words.values(memo.value.__getitem__), words.owners()
-        kind, totals = (described & np.uint64(_KIND_BITS)).astype(np.int8), np.diff(words.bounds)
-        plain = described | np.uint64(_KIND_BITS)
-        for is_template, hashes in enumerate([plain, np.where(kind, placeholders[kind], plain)]):
-            for length in lengths:
-                keys = batches.window_hashes(hashes, length)
-                starts = np.flatnonzero(wanted(keys, totals[owners[: len(keys)]], length))
-                starts = starts[owners[starts] == owners[starts + length - 1]]
-                places = starts[:, None] + np.arange(length)
-                is_slot = (kind[places] > 0) & bool(is_template)
-                slots = is_slot.sum(axis=1)
-                kept = (slots >= is_template) & (2 * slots <= length)
-                starts, owner = starts[kept], owners[starts[kept]]
-                values = described[places[kept][is_slot[kept]]].view(np.int64)
-                yield pa.record_batch(
-                    {
-                        "id": chunk["id"].take(owner),
-                        "words": totals[owner].astype(np.int32),
-                        "position": (starts - words.bounds[owner]).astype(np.int32),
-                        "length": np.full(len(starts), length, np.int32),
-                        "key": keys[starts].view(np.int64),
-                        "slots": batches.list_array(values, batches.offsets_of(slots[kept])),
-                    }
-                )
+        data, offsets = batches.flat_bytes(chunk["text"])
+        words = _words(data, offsets)
+        readings = _readings(data, words, words.values(memo.value.__getitem__))
+        for reading, length in shapes:
+            tokens = readings[reading]
+            bounds = tokens.edges.searchsorted(words.bounds)
+            keys, totals = batches.window_hashes(tokens.hashes, length), np.diff(bounds)
+            starts = np.flatnonzero(wanted(keys, np.repeat(totals, totals)[: len(keys)], length))
+            owners = bounds.searchsorted(starts, "right") - 1
+            places = starts[:, None] + np.arange(length)
+            slots = tokens.is_slot[places].sum(axis=1)
+            fits = starts + length <= bounds[owners + 1]
+            kept = fits & (slots >= (reading != _VERBATIM)) & (2 * slots <= length)
+            starts, owners, places = starts[kept], owners[kept], places[kept]
+            numbers = {
+                "words": np.diff(words.bounds)[owners],
+                "reading": np.full(len(starts), reading),
+                "position": starts - bounds[owners],
+                "length": np.full(len(starts), length),
+                "first_word": tokens.edges[starts] - words.bounds[owners],
+                "last_word": tokens.edges[starts + length] - words.bounds[owners] - 1,
+            }
+            values = tokens.values[places[tokens.is_slot[places]]].view(np.int64)
+            yield pa.record_batch(
+                {
+                    "id": chunk["id"].take(owners),
+                    **{name: column.astype(np.int32) for name, column in numbers.items()},
+                    "key": keys[starts].view(np.int64),
+                    "slots": batches.list_array(values, batches.offsets_of(slots[kept])),
+                }
+            )
 
     def of_batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.chunks(rows):
@@ -117,8 +167,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
     """All windows of the items. One that is shorter than a window is matched as a whole."""
     return _windows(
         items.select("id", "text"),
-        range(MIN_ITEM_WORDS, WINDOW_WORDS + 1),
-        lambda keys, words, length: np.minimum(words, WINDOW_WORDS) == length,
+        list(product(_READINGS, range(MIN_ITEM_WORDS, WINDOW_WORDS + 1))),
+        lambda keys, tokens, length: np.minimum(tokens, WINDOW_WORDS) == length,
     )
 
 
@@ -134,7 +184,7 @@ def _key_filter(item_windows: DataFrame) -> _Wanted:
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     shared = item_windows.sparkSession.sparkContext.broadcast(bitmap)
 
-    def passes(keys: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    def passes(keys: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarray:
         bits = shared.value[(keys >> np.uint64(_WORD_SHIFT)).view(np.int64)]
         return bits >> (keys >> np.uint64(_BIT_SHIFT) & np.uint64(63)) & np.uint64(1)
 
@@ -155,21 +205,21 @@ def _united(arrays: Column) -> Column:
 
 def _matches(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Per document and item, how many of the item's words were matched, and how many verbatim."""
-    ours = doc_windows.selectExpr("key", "id as doc_id", "position as place", "slots as now")
-    hits = ours.join(item_windows.withColumnRenamed("slots", "was"), "key")
-    covered = F.sequence("position", F.col("position") + F.col("length") - 1)
+    keys = ["key", "reading"]
+    ours = doc_windows.selectExpr(*keys, "id as doc_id", "position as place", "slots as now")
+    hits = ours.join(item_windows.withColumnRenamed("slots", "was"), keys)
+    covered, is_verbatim = F.sequence("first_word", "last_word"), F.col("reading") == _VERBATIM
     # Windows with the same shift belong to one occurrence, and must agree about its slots.
     shift = (F.col("place") - F.col("position")).alias("shift")
-    occurrences = hits.groupBy("doc_id", "id", "words", shift, (F.size("was") == 0).alias("plain"))
-    runs = occurrences.agg(
+    occurrences = hits.groupBy("doc_id", "id", "words", "reading", shift).agg(
         _united(covered).alias("covered"), _united(F.arrays_zip("was", "now")).alias("bindings")
     )
     return (
-        runs.where(_consistent(F.col("bindings")))
+        occurrences.where(_consistent(F.col("bindings")))
         .groupBy("doc_id", "id", "words")
         .agg(
             F.size(_united(F.col("covered"))).alias("matched_words"),
-            F.size(_united(F.when(F.col("plain"), F.col("covered")))).alias("verbatim_words"),
+            F.size(_united(F.when(is_verbatim, F.col("covered")))).alias("verbatim_words"),
         )
     )
 
@@ -180,9 +230,10 @@ def find_leaks(
     """One row per document and leaked item of ``benchmark`` (``item_id``, ``text``).
 
     An item has leaked if windows of eight words match ``min_words`` of its words, or the share
-    ``min_coverage`` of them. Case, punctuation and spacing never matter. The columns are
-    ``doc_id``, ``item_id``, ``matched_words``, ``verbatim_words`` (matched without changing a slot)
-    and ``coverage``. Null and empty texts match nothing, nor do items of under five words.
+    ``min_coverage`` of them. Case, punctuation and spacing never hide a copy, and a changed slot
+    may have more or fewer words than before. The columns are ``doc_id``, ``item_id``,
+    ``matched_words``, ``verbatim_words`` (matched without changing a slot) and ``coverage``, all
+    in the item's words. Null and empty texts match nothing, nor do items of under five words.
     Repeated items count once; an item without an id is found and reported with a null id.
 
     Texts of any length are searched whole. Documents without an id are left out, and rows that
@@ -193,8 +244,8 @@ def find_leaks(
     items = items.withColumn("id", F.xxhash64("item_id", "text"))
     with Workspace() as work:
         item_windows = work.store(_item_windows(items))
-        lengths = [row.length for row in item_windows.select("length").distinct().collect()]
-        doc_windows = _windows(texts, lengths, _key_filter(item_windows))
+        shapes = list(map(tuple, item_windows.select("reading", "length").distinct().collect()))
+        doc_windows = _windows(texts, shapes, _key_filter(item_windows))
         coverage = F.col("matched_words") / F.col("words")
         matches = _matches(doc_windows, item_windows).withColumn("coverage", coverage)
         leaks = matches.where((F.col("matched_words") >= min_words) | (coverage >= min_coverage))

@@ -33,6 +33,23 @@ def test_changed_slots_are_caught_only_if_consistent(spark):
     assert_same_rows(leaks, [(1, 70, 25, 25, 1.0), (2, 70, 25, 25, 1.0), (3, 70, 25, 8, 1.0)])
 
 
+def test_a_slot_may_change_its_number_of_words(spark):
+    # Another made-up question, with slots of several words.
+    longer = "If Mary Ann Lee saves twenty five dollars and spends twenty six, what has Mary left?"
+    variants = {
+        1: TEMPLATE.format("Jean-Luc Roy", "Zoe Li", "two hundred", "Jean", "km", "twenty-one"),
+        2: TEMPLATE.format("Jean-Luc Roy", "Zoe Li", "two hundred", "Carl", "km", "twenty-one"),
+        3: "If Bob saves 40 euros and spends 12, what has Bob left?",
+        4: "If Bob saves 40 euros and spends 12, what has Carl left?",
+        5: "Exercise " + TEMPLATE.format("Bob", "Zoe", "7", "Bob", "km", "12"),
+    }
+    docs = {n: f"{prose(n, 30)} {text} {prose(-n - 9, 30)}" for n, text in variants.items()}
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(70, QUESTION), (71, longer)]))
+    # In 2 the whole is inconsistent. Only the stretches of 8 and 10 words around "Carl" count.
+    expected = [(1, 70, 25, 1.0), (2, 70, 18, 0.72), (3, 71, 16, 1.0), (5, 70, 25, 1.0)]
+    assert_same_rows(leaks.drop("verbatim_words"), expected)
+
+
 def test_odd_rows_and_items(spark):
     short, long = "name the seventh planet from here", prose(1, 300_000)
     items = [(1, None), (2, ""), (3, "yes it is"), (4, short), (4, short), (None, QUESTION)]
@@ -42,6 +59,7 @@ def test_odd_rows_and_items(spark):
     leaks = find_leaks(docs, with_clashing_columns(benchmark(spark, items)))
     assert_same_rows(leaks.select("doc_id", "item_id"), [(4, None), (5, 4)])
     assert rows_of(find_leaks(docs, benchmark(spark, []))) == []
+    assert rows_of(find_leaks(documents(spark, rows[:2]), benchmark(spark, items))) == []
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, items))) == []
 
 
