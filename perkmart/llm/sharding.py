@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from perkmart.llm.corpus import Workspace, one_row_per_id, quoted
-from perkmart.sources.scratch import small_frame
 
 # What a row costs beyond its text: its id and its length.
 ROW_OVERHEAD_BYTES = 16
 
 
-def _summary(rows: DataFrame) -> DataFrame:
-    """Compute a table with a row per node or range now, so that its joins know how small it is."""
-    return small_frame(rows.sparkSession, rows.collect(), rows.schema)
-
-
 def _with_weight_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, workspace: Workspace
 ) -> DataFrame:
@@ -32,7 +26,7 @@ def _with_weight_before(
     ranged = workspace.store(ranged)
     totals = ranged.groupBy(*keys, "range").agg(F.sum(weight).alias("total"))
     earlier = F.sum("total").over(Window.partitionBy(*keys).orderBy("range")) - F.col("total")
-    offsets = _summary(totals.select(*keys, "range", earlier.alias("offset")))
+    offsets = workspace.store(totals.select(*keys, "range", earlier.alias("offset")))
     in_range = Window.partitionBy(*keys, "range").orderBy(*order)
     running = F.sum(weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     placed = ranged.withColumn("within", running - weight).join(offsets, [*keys, "range"])
@@ -59,7 +53,8 @@ def _split(
         f"{axis}_key": F.when(F.col("widest") == number, F.col(axis))
         for number, axis in enumerate(root_widths, 1)
     }
-    keyed = points.join(_summary(nodes.select("shard", widest)), "shard").withColumns(keys)
+    # Stored, the table of nodes has a known size, by which Spark chooses how to join it.
+    keyed = points.join(workspace.store(nodes.select("shard", widest)), "shard").withColumns(keys)
     placed = _with_weight_before(keyed, [], ["shard", *keys, "doc_id"], F.col("size"), workspace)
 
     # Cuts are measured from the start of all bytes, so that rounding to whole rows never adds up.
