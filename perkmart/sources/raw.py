@@ -1,6 +1,7 @@
 """Raw tables by logical name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perkmart.schemas import RAW_SCHEMAS, SIDE_SCHEMAS
 from perkmart.sources import files
@@ -17,12 +18,23 @@ def raw_path(warehouse_dir: str, table: str) -> str:
     return f"{warehouse_dir}/raw/{table}"
 
 
+def _is_in_warehouse(spark: SparkSession, data_dir: str, table: str) -> bool:
+    exported = files.exists(spark, export_path(data_dir, table))
+    return not exported and files.exists(spark, f"{data_dir}/raw")
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table from a folder of Parquet exports, or from a warehouse that the refresh fills."""
-    export = export_path(data_dir, table)
-    if not files.exists(spark, export) and files.exists(spark, f"{data_dir}/raw"):
+    if _is_in_warehouse(spark, data_dir, table):
         return StoredTable(spark, raw_path(data_dir, table), RAW_SCHEMAS[table]).read()
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(export)
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(export_path(data_dir, table))
+
+
+def raw_edition(spark: SparkSession, data_dir: str, table: str) -> int:
+    """A number that changes whenever the files of a raw table do. They are listed, not opened."""
+    locate = raw_path if _is_in_warehouse(spark, data_dir, table) else export_path
+    listing = spark.read.load(locate(data_dir, table), "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def read_side_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -183,6 +183,12 @@ class StoredTable(VersionedFolder):
         if batch_id is None or not self.has_batch(batch_id):
             self._write(rows, parts=1, batch_id=batch_id)
 
+    def derive(self, rows: DataFrame, edition: int) -> None:
+        """Make ``rows`` the whole table, unless it stems from this ``edition`` of their source."""
+        current = self.current()
+        if current is None or current.notes.get("edition") != edition:
+            self._write(rows, parts=1, edition=edition)
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``; in a keyed table they must have distinct keys and act as an upsert."""
         if batch_id is not None and self.has_batch(batch_id):

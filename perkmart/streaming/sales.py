@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
 from perkmart.functions.text import trim_key
-from perkmart.incremental.earnings import TransactionShares, weigh_batch
+from perkmart.incremental.earnings import TransactionShares
 from perkmart.operators.joins import lookup
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import with_trimmed_id
+from perkmart.plans.links import RECEIPT, total_promos, with_promo
 from perkmart.plans.staging import Staging
+from perkmart.sources.raw import raw_edition
 from perkmart.sources.scratch import output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
 from perkmart.streaming.feeds import drain, for_each_batch, keep_current, staged_feeds
@@ -46,16 +48,30 @@ def stream_brand_daily_discounts(
     return keep_current(totals, ["used_date", "brand"], output_dir)
 
 
+def _receipt_totals(spark: SparkSession, data_dir: str, root: str) -> StoredTable:
+    """The promotion lines as one line per receipt, added up anew only if their files changed."""
+    edition = raw_edition(spark, data_dir, "promocode_discount")
+    totals = total_promos(Staging.read(spark, data_dir).promo_lines.dropna(subset=RECEIPT))
+    lines = totals.select(*RECEIPT, F.col("total_promo_discount").alias("promotion_code_discount"))
+    table = StoredTable(spark, root, lines.schema, found_by="ref_no")
+    table.derive(lines, edition)
+    return table
+
+
 def stream_transaction_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each voucher's share of net sales current while its transaction's rows trickle in."""
+    """Keep each voucher's share of net sales current while its transaction's rows trickle in.
+
+    A batch looks up the stored promotion totals of its own receipts, as they were when the run
+    began, and never reads the promotion lines.
+    """
     output_dir = output_or_scratch(spark, output_dir, "transaction-shares")
     shares = TransactionShares(spark, f"{output_dir}/table")
+    receipts = _receipt_totals(spark, data_dir, f"{output_dir}/receipts")
 
     def merge(sales: DataFrame, batch_id: int) -> None:
-        promo_lines = Staging.read(sales.sparkSession, data_dir).promo_lines
-        shares.merge(weigh_batch(sales, promo_lines), batch_id)
+        shares.merge(with_promo(sales, receipts.read(keys=sales.select(*RECEIPT))), batch_id)
 
     sales = staged_feeds(spark, data_dir).sales.where(present("transaction_id"))
     for_each_batch(sales.drop("customer_id", "transaction_date", "qty"), output_dir, merge)

@@ -8,8 +8,15 @@ from pyspark.errors import StreamingQueryException
 from perkmart.definitions import plain_sql
 from perkmart.jobs import all_jobs
 from perkmart.streaming.feeds import BATCH_BYTES_SETTING
+from perkmart.streaming.sales import stream_transaction_allocation
 from tests.messy import messy_inbox, messy_raw_tables
-from tests.support import assert_matches_sql, crash_on_publish, run_side_by_side, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    crash_on_publish,
+    run_side_by_side,
+    write_table,
+)
 
 # Each stream with the last table that it writes in a batch; None for Spark's own file sink.
 LAST_WRITTEN = {
@@ -83,3 +90,32 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", LAST_WRITTEN)
 def test_stream_resumes_without_losing_or_doubling_rows(outcomes, name):
     outcomes[(name,)].result()
+
+
+def test_promotion_lines_are_added_up_again_only_after_they_changed(spark, tmp_path):
+    def add_file(table: str, *rows: dict) -> None:
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, list(rows))
+
+    def promotion(ref_no: int, discount: float) -> dict:
+        return {"store_code": "S", "ref_no": ref_no, "promotion_code_discount": discount}
+
+    def spend(code: str, ref_no: int):
+        sale = {"transaction_id": "T", "store_code": "S", "ref_no": ref_no, "voucher_code": code}
+        add_file("voucher_sales", sale | {"voucher_discount": 1.0, "sales_after_discount": 100.0})
+        shares = stream_transaction_allocation(spark, str(tmp_path), str(tmp_path / "out"))
+        return shares.select("voucher_code", "weight", "allocated_net_sales")
+
+    def stored_totals() -> list[str]:
+        return [path.name for path in (tmp_path / "out" / "receipts").glob("version=*")]
+
+    add_file("promocode_discount", promotion(1, 1.0), promotion(1, 1.0))
+    spend("a", 1)
+    first = stored_totals()
+    assert_same_rows(spend("b", 2), [("a", 3.0, 75.0), ("b", 1.0, 25.0)])
+    assert stored_totals() == first
+
+    add_file("promocode_discount", promotion(3, 5.0))
+    assert_same_rows(spend("c", 3), [("a", 3.0, 30.0), ("b", 1.0, 10.0), ("c", 6.0, 60.0)])
+    assert len(stored_totals()) == 1 and stored_totals() != first
