@@ -2,7 +2,8 @@
 
 Numbers, names and units are *slots*. In a text's template each is replaced by a placeholder for
 its kind. Windows of the template, and of the plain words, are hash-joined with the benchmark's.
-A template match counts only if the slots were filled in consistently.
+A template match counts only if the slots were filled in consistently, and if the whole occurrence
+has a few plain words, since slots alone would match any table of figures.
 
 A slot may change its length, as from "Tom" to "Mary Ann". A second template therefore has one
 placeholder for each run of like slots. The first is kept, since a run can swallow a neighbour.
@@ -23,6 +24,7 @@ from perkmart.llm.corpus import Workspace, texts_by_id
 
 WINDOW_WORDS = 8
 MIN_ITEM_WORDS = 5
+MIN_PLAIN_WORDS = 3
 
 # English number words.
 NUMBER_WORDS = frozenset(
@@ -54,7 +56,7 @@ _READINGS = _VERBATIM, _BY_WORDS, _BY_RUNS = range(3)
 _WORD_SHIFT, _BIT_SHIFT = 44, 38
 _WINDOW_SCHEMA = (
     "id long, words int, reading int, position int, length int, first_word int, last_word int, "
-    "key long, slots array<long>"
+    "slot_bits int, key long, slots array<long>"
 )
 _Wanted = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -118,8 +120,8 @@ def _readings(data: np.ndarray, words: batches.Words, described: np.ndarray) ->
 def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wanted) -> DataFrame:
     """The windows of ``id`` and ``text`` that ``wanted(keys, tokens of their text, length)`` picks.
 
-    ``shapes`` lists readings with window lengths. A template's window needs a slot, and is left out
-    if it is mostly slots and would match any table of figures.
+    ``shapes`` lists readings with window lengths. A template's window needs a slot. Bit ``i`` of
+    ``slot_bits`` says whether its token ``i`` is one.
     """
     memo = batches.share(texts.sparkSession, batches.Memo(_describe))
 
@@ -136,7 +138,9 @@ def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wante
             places = starts[:, None] + np.arange(length)
             slots = tokens.is_slot[places].sum(axis=1)
             fits = starts + length <= bounds[owners + 1]
-            kept = fits & (slots >= (reading != _VERBATIM)) & (2 * slots <= length)
+            # Without any plain word in its windows, a text has no occurrence that counts.
+            worded = np.isin(owners, owners[fits & (slots < length)])
+            kept = fits & worded & (slots >= (reading != _VERBATIM))
             starts, owners, places = starts[kept], owners[kept], places[kept]
             numbers = {
                 "words": np.diff(words.bounds)[owners],
@@ -145,6 +149,7 @@ def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wante
                 "length": np.full(len(starts), length),
                 "first_word": tokens.edges[starts] - words.bounds[owners],
                 "last_word": tokens.edges[starts + length] - words.bounds[owners] - 1,
+                "slot_bits": tokens.is_slot[places] @ (1 << np.arange(length)),
             }
             values = tokens.values[places[tokens.is_slot[places]]].view(np.int64)
             yield pa.record_batch(
@@ -211,11 +216,15 @@ def _matches(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     covered, is_verbatim = F.sequence("first_word", "last_word"), F.col("reading") == _VERBATIM
     # Windows with the same shift belong to one occurrence, and must agree about its slots.
     shift = (F.col("place") - F.col("position")).alias("shift")
+    tokens = F.sequence("position", F.col("position") + F.col("length") - 1)
+    plain = F.filter(tokens, lambda _, index: F.getbit("slot_bits", index) == 0)
     occurrences = hits.groupBy("doc_id", "id", "words", "reading", shift).agg(
-        _united(covered).alias("covered"), _united(F.arrays_zip("was", "now")).alias("bindings")
+        _united(covered).alias("covered"),
+        _united(F.arrays_zip("was", "now")).alias("bindings"),
+        F.size(_united(plain)).alias("plain_words"),
     )
     return (
-        occurrences.where(_consistent(F.col("bindings")))
+        occurrences.where(_consistent(F.col("bindings")) & (F.col("plain_words") >= MIN_PLAIN_WORDS))
         .groupBy("doc_id", "id", "words")
         .agg(
             F.size(_united(F.col("covered"))).alias("matched_words"),
@@ -234,7 +243,8 @@ def find_leaks(
     may have more or fewer words than before. The columns are ``doc_id``, ``item_id``,
     ``matched_words``, ``verbatim_words`` (matched without changing a slot) and ``coverage``, all
     in the item's words. Null and empty texts match nothing, nor do items of under five words.
-    Repeated items count once; an item without an id is found and reported with a null id.
+    Repeated items count once; an item without an id is found and reported with a null id. An
+    occurrence with changed slots needs three words that are no slots, anywhere in it.
 
     Texts of any length are searched whole. Documents without an id are left out, and rows that
     share one are one document. Other columns are ignored, and an empty table has no leaks.

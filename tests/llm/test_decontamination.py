@@ -50,6 +50,26 @@ def test_a_slot_may_change_its_number_of_words(spark):
     assert_same_rows(leaks.drop("verbatim_words"), expected)
 
 
+def test_items_that_are_mostly_slots_are_found_but_tables_of_figures_are_not(spark):
+    # Made-up questions.
+    race = "{} drives {} km in {} hours and {} drives {} km in {} hours."
+    ours, theirs = race.format("Tom", 60, 2, "Ann", 90, 3), race.format("Bob", 75, 4, "Eve", 80, 5)
+
+    def figures(start: int) -> str:
+        return ", ".join(map(str, range(start, start + 20)))
+
+    items = [(1, f"{ours} Who is faster?"), (2, ours), (3, f"What is the mean of {figures(1)}?")]
+    variants = {
+        1: f"{theirs} Who is faster?",
+        2: f"What is the mean of {figures(40)}?",
+        3: figures(70),
+        4: f"a list of {figures(70)}",
+    }
+    docs = {n: f"{prose(n, 30)} {text} {prose(-n - 9, 30)}" for n, text in variants.items()}
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(leaks, [(1, 1, 18, 0, 1.0), (1, 2, 15, 0, 1.0), (2, 3, 25, 0, 1.0)])
+
+
 def test_odd_rows_and_items(spark):
     short, long = "name the seventh planet from here", prose(1, 300_000)
     items = [(1, None), (2, ""), (3, "yes it is"), (4, short), (4, short), (None, QUESTION)]
