@@ -9,6 +9,7 @@ A slot may change its length, as from "Tom" to "Mary Ann". A second template the
 placeholder for each run of like slots. The first is kept, since a run can swallow a neighbour.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -46,7 +47,22 @@ OPENERS = frozenset(
     then there these they this to was we what when where which who why with you""".split()
 )
 
+# The scripts written without spaces, with their punctuation, as ranges of code points.
+UNSPACED = (
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x1AAF),  # Tai scripts, Buginese
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x3000, 0xA4CF),  # Kana, Bopomofo, Han, Yi
+    (0xA980, 0xA9FF),  # Javanese
+    (0xF900, 0xFAFF),  # Han
+    (0xFE10, 0xFE6F),  # Vertical and small punctuation
+    (0xFF00, 0xFFEF),  # Full-width and half-width forms
+    (0x20000, 0x3FFFF),  # Han
+)
+
 _PLAIN, _NUMBER, _NAME, _UNIT = range(4)
+_JOINS, _STANDS_ALONE, _SEPARATES = range(3)
 _KIND_BITS = 3
 _PLACEHOLDERS = np.array(
     [xxhash.xxh3_64_intdigest(kind) for kind in (b"plain", b"number", b"name", b"unit")], np.uint64
@@ -83,12 +99,41 @@ def _describe(spelling: bytes) -> int:
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~_KIND_BITS | kind
 
 
+def _role(spelling: int) -> int:
+    """What a character, given as the number that its bytes make, does to the words around it."""
+    character = spelling.to_bytes(4, "big").lstrip(b"\0").decode(errors="replace")[0]
+    if not any(low <= ord(character) <= high for low, high in UNSPACED):
+        return _JOINS
+    if unicodedata.category(character)[0] in "PSZ":
+        return _SEPARATES
+    is_latin = unicodedata.normalize("NFKC", character).isascii()
+    return _JOINS if is_latin or character.isdecimal() else _STANDS_ALONE
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, end and role of each character of three or four bytes."""
+    starts = np.flatnonzero(data >= 0xE0)
+    widths = 3 + (data[starts] >= 0xF0)
+    four = data.take(starts[:, None] + np.arange(4), mode="clip").view(">u4")[:, 0]
+    spellings, codes = np.unique(four >> 8 * (4 - widths), return_inverse=True)
+    roles = np.fromiter(map(_role, spellings.tolist()), np.uint8)
+    return starts, np.minimum(starts + widths, len(data)), roles[codes]
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> batches.Words:
-    """Runs of letters and digits. ``1,000.5`` is one word, and ``5kg`` is two."""
+    """Runs of letters and digits. ``1,000.5`` is one word, and ``5kg`` is two.
+
+    In a script written without spaces, each character is a word.
+    """
     digit = batches.digits(data)
     separator = ((data == ord(".")) | (data == ord(","))) & batches.between(digit, offsets)
     after_number = np.append(False, digit)[:-1] & ~digit & ~separator
-    return batches.Words(data, offsets, batches.letters_and_digits(data) | separator, after_number)
+    inside, cuts = batches.letters_and_digits(data) | separator, np.append(after_number, False)
+    starts, ends, roles = _wide_characters(data)
+    cuts[starts[roles == _STANDS_ALONE]] = cuts[ends[roles == _STANDS_ALONE]] = True
+    for step in range(4):
+        inside[np.minimum(starts + step, ends - 1)[roles == _SEPARATES]] = False
+    return batches.Words(data, offsets, inside, cuts[:-1])
 
 
 def _readings(data: np.ndarray, words: batches.Words, described: np.ndarray) -> list[_Tokens]:
@@ -244,7 +289,8 @@ def find_leaks(
     ``matched_words``, ``verbatim_words`` (matched without changing a slot) and ``coverage``, all
     in the item's words. Null and empty texts match nothing, nor do items of under five words.
     Repeated items count once; an item without an id is found and reported with a null id. An
-    occurrence with changed slots needs three words that are no slots, anywhere in it.
+    occurrence with changed slots needs three words that are no slots, anywhere in it. In Chinese,
+    Japanese, Thai and other scripts without spaces, each character counts as a word.
 
     Texts of any length are searched whole. Documents without an id are left out, and rows that
     share one are one document. Other columns are ignored, and an empty table has no leaks.

@@ -70,6 +70,19 @@ def test_items_that_are_mostly_slots_are_found_but_tables_of_figures_are_not(spa
     assert_same_rows(leaks, [(1, 1, 18, 0, 1.0), (1, 2, 15, 0, 1.0), (2, 3, 25, 0, 1.0)])
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up questions.
+    chinese, japanese = "小明有3个苹果，他又买了5个。他现在有几个苹果？", "𠮷田さんは毎朝パンを何枚食べますか。"
+    docs = {
+        1: f"请看下面的题目{chinese}答案在后面",
+        2: "练习：小明有１２个苹果 他又买了40个, 他现在有几个苹果",
+        3: f"abc{japanese[:-1]}def",
+        4: "小明有很多朋友，他们都喜欢苹果。",
+    }
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(1, chinese), (2, japanese)]))
+    assert_same_rows(leaks, [(1, 1, 21, 21, 1.0), (2, 1, 21, 9, 1.0), (3, 2, 17, 17, 1.0)])
+
+
 def test_odd_rows_and_items(spark):
     short, long = "name the seventh planet from here", prose(1, 300_000)
     items = [(1, None), (2, ""), (3, "yes it is"), (4, short), (4, short), (None, QUESTION)]
