@@ -4,14 +4,18 @@ An anchor (x, y) says that the same seed starts at word x of one document and wo
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from math import ceil
 from typing import NamedTuple
 
+import numpy as np
+
 Anchor = tuple[int, int]
 
 # An anchor pays for a gap of this many words in each document.
 _ANCHOR_WORTH = 64
 # An extension gives up once this many edits have not been made good by matches.
 _MAX_UNPAID_EDITS = 6
+_RUN_WORDS = 3
 
 
 class Alignment(NamedTuple):
@@ -78,6 +82,26 @@ def chains(anchors: Iterable[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
+def _shared_runs(ours: list, theirs: list, length: int) -> list[Anchor]:
+    """An anchor at the start of every run of ``length`` or more words that both sides hold."""
+    places: dict[tuple, dict] = {}
+    our_runs, their_runs = (
+        list(zip(*(side[step:] for step in range(length)))) for side in (ours, theirs)
+    )
+    shared = set(our_runs).intersection(their_runs)
+    for y, run in enumerate(their_runs):
+        if run in shared:
+            places.setdefault(run, {}).setdefault(theirs[y - 1] if y else None, []).append(y)
+    return [
+        (x, y)
+        for x, run in enumerate(our_runs)
+        if run in shared
+        for before, ys in places[run].items()
+        if not x or before != ours[x - 1]
+        for y in ys
+    ]
+
+
 def _extend(ours: list, theirs: list, x: int, y: int, penalty: float) -> tuple[int, int, int]:
     """The best end (x, y, edits) of an alignment that begins at (x, y).
 
@@ -131,3 +155,21 @@ def align(ours: list, theirs: list, chain: Iterable[Anchor], identity: float) ->
         found.append(stretch)
         floor_x, floor_y = end_x, end_y
     return found
+
+
+def search(ours: np.ndarray, theirs: np.ndarray, min_words: int, identity: float) -> list[Alignment]:
+    """The alignments of ``min_words`` or more between two texts that come without anchors."""
+    # Most pairs have no stretch of which the other side holds enough words, in whatever order.
+    held = np.fromiter(map(set(theirs.tolist()).__contains__, ours.tolist()), bool)
+    surplus = np.append(0, np.cumsum(held - identity))
+    if not (surplus[min_words:] - np.minimum.accumulate(surplus)[:-min_words] > -1e-6).any():
+        return []
+    certain_run = ceil(identity * min_words / ((1 - identity) * min_words + 1) - 1e-9)
+    sides, found, covered = (ours.tolist(), theirs.tolist()), [], np.zeros(len(ours), bool)
+    for chain in chains(_shared_runs(*sides, min(certain_run, _RUN_WORDS))):
+        for stretch in align(*sides, [(x, y) for x, y in chain if not covered[x]], identity):
+            if stretch.end - stretch.start >= min_words:
+                if not covered[stretch.start : stretch.end].all():
+                    found.append(stretch)
+                covered[stretch.start : stretch.end] = True
+    return found

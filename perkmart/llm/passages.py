@@ -6,6 +6,9 @@ The matches of two documents are chained, and the words around each chain are al
 
 A first occurrence can be a mere excerpt, and hide a later document that has the whole passage.
 Where a match led to no passage, a second round therefore takes whole passages as its seeds.
+
+These two passes settle copies cheaply, but edits can spoil all their seeds. The text that is left
+is searched with :mod:`perkmart.llm.probes`, which depend neither on long runs nor on first holders.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perkmart.llm import batches, chaining
+from perkmart.llm import batches, chaining, probes
 from perkmart.llm.corpus import Workspace, texts_by_id
 from perkmart.operators.joins import lookup, matching
 
@@ -27,7 +30,7 @@ WINNOW = 16
 # A seed is also matched together with the words after it, in case its first occurrence is only a
 # stock phrase. Any shared run of 47 words shares such a context.
 CONTEXT_WORDS = 32
-_WORD_BYTES = 4
+_WORD_BYTES = probes.WORD_BYTES
 _PASSAGE_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end", "edits")
 
 
@@ -184,17 +187,24 @@ def _around(places: str, margin: int, name: str) -> dict[str, Column]:
     return {name: words, f"{name}_start": start}
 
 
-def _aligned(chains: DataFrame, words: DataFrame, min_words: int, identity: float) -> DataFrame:
-    margin = min_words + WINNOW
+def _aligned(
+    chains: DataFrame, words: DataFrame, min_words: int, identity: float, regions: bool = False
+) -> DataFrame:
+    """The passages along the chains. ``regions`` have only two corners, and are searched anew."""
+    margin = min_words + (max(2 * min_words, WINNOW) if regions else WINNOW)
     ours = chains.join(words, "doc_id").withColumns(_around("xs", margin, "ours")).drop("words")
     both = ours.join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
     both = both.withColumns(_around("ys", margin, "theirs")).drop("words")
 
     def passages_of(row: dict) -> Iterator[tuple]:
         x, y = row["ours_start"], row["theirs_start"]
-        sides = (np.frombuffer(row[side], np.uint32).tolist() for side in ("ours", "theirs"))
-        chain = [(our - x, their - y) for our, their in zip(row["xs"], row["ys"])]
-        for found in chaining.align(*sides, chain, identity):
+        sides = [np.frombuffer(row[side], np.uint32) for side in ("ours", "theirs")]
+        if regions:
+            stretches = chaining.search(*sides, min_words, identity)
+        else:
+            chain = [(our - x, their - y) for our, their in zip(row["xs"], row["ys"])]
+            stretches = chaining.align(*(side.tolist() for side in sides), chain, identity)
+        for found in stretches:
             if found.end - found.start >= min_words:
                 spans = found.start + x, found.end + x, found.source_start + y, found.source_end + y
                 yield row["doc_id"], row["source_id"], *spans, found.edits
@@ -208,6 +218,17 @@ def _aligned(chains: DataFrame, words: DataFrame, min_words: int, identity: floa
     return batches.map_batches(both, align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
 
 
+def _edited(
+    words: DataFrame, known: DataFrame, min_words: int, identity: float, work: Workspace
+) -> DataFrame:
+    """The passages outside the ``known`` ones, each with the earliest of its sources."""
+    regions = work.store(probes.regions(words, known, min_words, identity, work))
+    found = _aligned(regions, words, min_words, identity, regions=True)
+    source = F.min(F.struct("source_id", "edits", "source_start", "source_end")).alias("source")
+    earliest = found.groupBy("doc_id", "start", "end").agg(source)
+    return earliest.select("*", "source.*").select(*_PASSAGE_COLUMNS)
+
+
 def find_repeated_passages(
     docs: DataFrame, min_words: int = 50, identity: float = 0.8
 ) -> DataFrame:
@@ -219,24 +240,24 @@ def find_repeated_passages(
     ``identity`` of them alike. Passages with different sources may overlap. Repeats within one
     document do not count, and null, empty and short texts have no passages.
 
-    With ``min_words`` of 47 or more, every run of that length which an earlier document holds word
-    for word overlaps a passage. Texts of any length are searched whole. Rows without an id are left
-    out, rows that share one are one document, other columns are ignored, and an empty table has no
-    passages.
+    Every stretch of ``min_words`` that an earlier document holds at that identity overlaps a passage
+    or is aligned with that document. An alignment leaves out ends whose matches do not make up for
+    their edits, and what remains must be long enough. Texts of any length are searched whole. Rows
+    without an id are left out, rows that share one are one document, other columns are ignored, and
+    an empty table has no passages.
     """
     texts = texts_by_id(docs)
     with Workspace() as work:
         seeds = _shared_seeds(texts, work)
         chains = work.store(_chains(_seed_keys(seeds)))
-        involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        needed = texts.join(involved.distinct(), "doc_id", "left_semi")
-        words = batches.add_columns(needed, "words binary", _word_hashes, keep_source=False)
+        words = batches.add_columns(texts, "words binary", _word_hashes, keep_source=False)
         words = work.store(words)
         passages = work.store(_aligned(chains, words, min_words, identity))
 
         keys = work.store(_passage_keys(_open_contexts(seeds, passages, work), words, min_words))
         hidden = _aligned(work.store(_chains(keys)), words, min_words, identity)
-        return work.result(passages.union(hidden).distinct())
+        known = work.store(passages.union(hidden).distinct())
+        return work.result(known.union(_edited(words, known, min_words, identity, work)).distinct())
 
 
 def _without(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:

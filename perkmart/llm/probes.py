@@ -1,0 +1,155 @@
+"""Matches that no edited passage can escape, by the pigeonhole principle.
+
+A text is cut into pieces of two words. An edit spoils one piece at most, so of any ``edits + 2``
+pieces of a passage, two stand unchanged in its source. Each stretch of text probes with those of
+its pieces that the corpus holds least often, and a probe meets every earlier holder.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from perkmart.llm import batches
+from perkmart.llm.corpus import Workspace
+from perkmart.operators.joins import lookup
+
+WORD_BYTES = 4
+_HITS = 2
+_STRETCHES_AT_ONCE = 1 << 14
+_SCHEMA = "doc_id long, position int, key long"
+
+
+def plan(min_words: int, identity: float) -> tuple[int, dict[int, int]]:
+    """The words in a piece, and for each number of edits the fewest pieces that may have it.
+
+    A passage of twice ``min_words`` has a part that is edited no more densely than the whole.
+    Words that only the source has count towards its length, and so allow further edits.
+    """
+    lengths = range(2 * min_words - 1, min_words - 1, -1)
+    shortest = {int(length * (1 - identity) / identity + 1e-9): length for length in lengths}
+    pairs = {edits: (length - 1) // 2 for edits, length in shortest.items()}
+    return (2, pairs) if all(edits + _HITS <= n for edits, n in pairs.items()) else (1, shortest)
+
+
+def rarest(holders: np.ndarray, closed: np.ndarray, stretches: dict[int, int]) -> np.ndarray:
+    """The pieces with holders that are among the rarest of a stretch without ``closed`` pieces."""
+    chosen = np.zeros(len(holders), bool)
+    unheld, barred = batches.offsets_of(holders == 0), batches.offsets_of(closed)
+    for edits, count in stretches.items():
+        # Each piece that no earlier document holds costs an edit, which rules out most stretches.
+        possible = (unheld[count:] - unheld[:-count] <= edits) & (barred[count:] == barred[:-count])
+        starts, needed = np.flatnonzero(possible), min(edits + _HITS, count)
+        for first in range(0, len(starts), _STRETCHES_AT_ONCE):
+            some = starts[first : first + _STRETCHES_AT_ONCE]
+            ranks = sliding_window_view(holders, count)[some] * count + np.arange(count)
+            chosen[some[:, None] + np.partition(ranks, needed - 1)[:, :needed] % count] = True
+    return np.flatnonzero(chosen & (holders > 0))
+
+
+def _keys(chunk: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the piece that starts at each word, and where the words of each text begin."""
+    data, offsets = batches.flat_bytes(chunk["words"])
+    return batches.window_hashes(data.view(np.uint32), size).view(np.int64), offsets // WORD_BYTES
+
+
+def _keyed(chunk: pa.RecordBatch, owners: np.ndarray, positions: np.ndarray, keys: np.ndarray):
+    columns = chunk["doc_id"].take(owners), positions.astype(np.int32), keys
+    return pa.record_batch(list(columns), ["doc_id", "position", "key"])
+
+
+def _pieces(words: DataFrame, size: int) -> DataFrame:
+    def pieces(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batches.chunks(rows, "words"):
+            keys, bounds = _keys(chunk, size)
+            owners = np.repeat(np.arange(len(chunk)), np.diff(bounds))
+            starts = np.flatnonzero(np.arange(len(owners)) + size <= bounds[owners + 1])
+            yield _keyed(chunk, owners[starts], starts - bounds[owners[starts]], keys[starts])
+
+    return batches.map_batches(words, pieces, _SCHEMA)
+
+
+def _probes(texts: DataFrame, size: int, stretches: dict[int, int]) -> DataFrame:
+    """The probes of ``words``, given their ``held`` pieces and the ``spans`` already found."""
+
+    def flat(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0))
+        return owners, [field.to_numpy() for field in lists.flatten().flatten()]
+
+    def probes(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batches.chunks(rows, "words"):
+            keys, bounds = _keys(chunk, size)
+            # A closed piece after each text keeps the stretches within it.
+            firsts = batches.offsets_of(np.diff(bounds) // size + 1)
+            holders, closed = np.zeros(firsts[-1], np.int64), np.zeros(firsts[-1], bool)
+            closed[firsts[1:] - 1] = True
+            owners, (positions, counts) = flat(chunk["held"])
+            holders[firsts[owners] + positions // size] = counts
+            owners, (starts, ends) = flat(chunk["spans"])
+            for first, start, end in zip(firsts[owners], starts, ends):
+                closed[first + start // size : first + (end - 1) // size + 1] = True
+            chosen = rarest(holders, closed, stretches)
+            owners = firsts.searchsorted(chosen, "right") - 1
+            positions = (chosen - firsts[owners]) * size
+            yield _keyed(chunk, owners, positions, keys[bounds[owners] + positions])
+
+    return batches.map_batches(texts, probes, _SCHEMA)
+
+
+def _regions(rows: Iterable[pa.RecordBatch], reach: int, hits: int) -> Iterator[pa.RecordBatch]:
+    """The corners of each cluster of ``hits`` or more matches, with gaps of ``reach`` at most."""
+    for chunk in batches.chunks(rows, "matches"):
+        flat = chunk["matches"].flatten()
+        owners = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["matches"]))
+        x, y, clusters = flat.field("x").to_numpy(), flat.field("y").to_numpy(), owners
+        for side in range(2):
+            order = np.lexsort(((x, y)[side], clusters))
+            owners, x, y, clusters = owners[order], x[order], y[order], clusters[order]
+            opens = np.append(True, (np.diff(clusters) > 0) | (np.diff((x, y)[side]) > reach))
+            clusters = np.cumsum(opens)
+        heads = np.flatnonzero(opens)
+        kept = np.diff(heads, append=len(flat)) >= hits
+        ids = [chunk[name].take(owners[heads[kept]]) for name in ("doc_id", "source_id")]
+        ends = [[end.reduceat(side, heads) for end in (np.minimum, np.maximum)] for side in (x, y)]
+        offsets = 2 * np.arange(kept.sum() + 1)
+        corners = [batches.list_array(np.stack(side, 1)[kept].ravel(), offsets) for side in ends]
+        yield pa.record_batch([*ids, *corners], ["doc_id", "source_id", "xs", "ys"])
+
+
+def regions(
+    words: DataFrame, passages: DataFrame, min_words: int, identity: float, work: Workspace
+) -> DataFrame:
+    """Per document and earlier source, the regions in which the source holds its probes.
+
+    Every passage that lies outside the known ``passages`` meets such a region of its source.
+    """
+    size, stretches = plan(min_words, identity)
+    pieces = _pieces(words, size)
+    with Workspace() as brief:
+        counts = pieces.groupBy("key").agg(
+            F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+        )
+        shared = brief.store(counts.where("first < last").drop("last"))
+        ours = pieces.where(F.col("position") % size == 0).join(shared.hint("shuffle_hash"), "key")
+        held = F.collect_list(F.struct("position", "holders")).alias("held")
+        held = ours.where("first < doc_id").groupBy("doc_id").agg(held)
+        spans = F.collect_list(F.struct("start", "end")).alias("spans")
+        texts = words.join(held, "doc_id").join(passages.groupBy("doc_id").agg(spans), "doc_id", "left")
+        probes = work.store(_probes(texts, size, stretches))
+
+    theirs = pieces.selectExpr("key", "doc_id as source_id", "position as y")
+    matches = lookup(theirs, probes.hint("shuffle_hash"), "key", "inner").where("source_id < doc_id")
+    match = F.struct(F.col("position").alias("x"), "y")
+    # Nearly every pair meets once, by chance, so combining rows before the shuffle gains nothing.
+    pairs = matches.drop("key").repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
+    hits = min(_HITS, ceil(min_words * identity))
+    found = pairs.agg(F.collect_list(match).alias("matches")).where(F.size("matches") >= hits)
+    clustered = partial(_regions, reach=2 * min_words + max(stretches), hits=hits)
+    schema = "doc_id long, source_id long, xs array<int>, ys array<int>"
+    return batches.map_batches(found, clustered, schema)
