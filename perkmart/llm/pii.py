@@ -5,10 +5,12 @@ account numbers. Its skip edges tie together the mentions of one word in a docum
 that is introduced once ("Dr. Okafor") is also found where nothing else points to it.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +43,24 @@ def _describe(spelling: bytes) -> int:
     return xxhash.xxh3_64_intdigest(bare.casefold().encode()) & ~_SHAPE_BITS | shape
 
 
+def _follow_cues(kind: str, described: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Which words stand right after the last words and the punctuation of an introduction."""
+    words, cued = np.pad(described | np.uint64(_SHAPE_BITS), (2, 0)), np.zeros(len(gaps), bool)
+    for phrase in pii_examples.INTRODUCTIONS[kind]:
+        lead = phrase.split("{}")[0]
+        gap = _ASSIGNMENT if re.search("[:=]", lead) else _SENTENCE if "." in lead else _SPACE
+        fits = gaps == gap
+        for back, word in enumerate(re.findall(r"\w+", lead)[:-3:-1], 1):
+            fits &= words[2 - back : -back] == np.uint64(_describe(word.encode()) | _SHAPE_BITS)
+        cued |= fits
+    return cued
+
+
 class _Tokens:
     """The words of a chunk of texts that could be part of an entity, and their graph.
 
-    Lower-case words and short numbers are never entities, and only serve as context.
+    Lower-case words and short codes take part if a cue for a secret or an account precedes them,
+    or if they repeat another token of their text in any case. The rest only serve as context.
     """
 
     def __init__(self, texts: pa.Array, describe):
@@ -53,7 +69,14 @@ class _Tokens:
         inside |= ((data == ord("-")) | (data == ord("_"))) & batches.between(inside, offsets)
         words = batches.Words(data, offsets, inside)
         described, all_owners = words.values(describe), words.owners()
-        places = np.flatnonzero(described & np.uint64(_SHAPE_BITS))
+        self.starts, is_plain = words.starts, described & np.uint64(_SHAPE_BITS) == _PLAIN
+        opens_text = np.diff(all_owners, prepend=-1) > 0
+        gaps = self._gaps(np.roll(words.ends, 1), opens_text)
+        is_account = _follow_cues("account", described, gaps) & batches.digits(data[words.starts])
+        cues = (_follow_cues("secret", described, gaps) + 2 * is_account) * (is_plain & ~opens_text)
+        mentions = batches.combine(all_owners, described | np.uint64(_SHAPE_BITS))
+        admitted = pa.array(mentions[~is_plain | (cues > 0)])
+        places = np.flatnonzero(pc.is_in(mentions, admitted).to_numpy(zero_copy_only=False))
         self.starts, self.ends = words.starts[places], words.ends[places]
         self.owners = all_owners[places]
         first, last = words.bounds[self.owners], words.bounds[self.owners + 1] - 1
@@ -64,7 +87,7 @@ class _Tokens:
 
         shape = described[places] & np.uint64(_SHAPE_BITS)
         word, before, earlier, after = map(word_at, (0, -1, -2, 1))
-        gap = self._gaps(words.ends[places - 1], places == first)
+        gap, cue = gaps[places], cues[places].astype(np.uint64)
         _, firsts, groups = np.unique(
             batches.combine(self.owners, word), return_index=True, return_inverse=True
         )
@@ -87,6 +110,7 @@ class _Tokens:
             [shape, earlier, before],
             [after * is_first],
             [(word == before) | (word == after)],
+            [cue],
         )
         numbers = np.arange(1, len(templates) + 1, dtype=np.uint64)[:, None] + 0 * shape
         features = [batches.combine(n, *parts) for n, parts in zip(numbers, templates)]

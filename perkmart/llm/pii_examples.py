@@ -46,10 +46,12 @@ def _made_up(kind: str, random: Random) -> list[str]:
     if kind == "name":
         return [some(ascii_lowercase, 3, 9).title() for _ in range(random.choice((1, 2, 2)))]
     if kind == "secret":
+        if random.random() < 0.3:
+            return [some(ascii_lowercase, 4, 12)]
         alphabet = random.choice((digits + "abcdef", digits + ascii_letters))
         return [some(alphabet, *random.choice(((6, 12), (20, 48)))) + some(digits, 1, 1)]
     forms = (
-        some(digits, 6, 16),
+        some(digits, 4, 16),
         "-".join(some(digits, 2, 4) for _ in range(3)),
         some(ascii_uppercase, 1, 2) + some(digits, 7, 20),
     )
@@ -78,6 +80,7 @@ def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
             for _ in range(random.choice((0, 0, 0, 1, 1, 2, 3, 10))):
                 part = random.choice((" ".join(words), random.choice(words)))
                 part = part.upper() if random.random() < 0.1 else part
+                part = part.lower() if random.random() < 0.15 else part
                 yield _mention(random), part, kind if is_entity else None
 
 

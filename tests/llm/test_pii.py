@@ -77,6 +77,17 @@ def test_a_name_that_is_introduced_once_is_found_at_every_mention(spark, tagger)
     }
 
 
+def test_lower_case_words_are_found_after_a_cue_or_as_a_repeat(spark, tagger):
+    docs = {1: "use the password: swordfish and then type swordfish again"}
+    docs[2] = "then Dr. Okafor came and we walked with okafor at noon"
+    docs[3] = "we saw a swordfish in the secret garden with okafor at noon"
+    assert dict(rows_of(redact(documents(spark, docs), tagger))) == {
+        1: "use the password: [SECRET] and then type [SECRET] again",
+        2: "then Dr. [NAME] came and we walked with [NAME] at noon",
+        3: docs[3],
+    }
+
+
 def test_skip_edges_raise_the_recall_on_held_out_texts(spark, tagger):
     examples = pii_examples.plant([prose(n, 150) for n in range(50)], 200, seed=99)
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
