@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -124,6 +125,34 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between each two ``bounds`` as one binary value, which Spark moves cheaply."""
+    return binary_array(np.ascontiguousarray(values), bounds * values.itemsize)
+
+
+def unpacked(values: pa.Array, kind: type) -> np.ndarray:
+    """All numbers of a column made by :func:`packed`."""
+    return flat_bytes(values)[0].view(kind)
+
+
+def grouped(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of numbers from 0 on, their distinct values, and the bounds of each."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    ordered = numbers[order].astype(np.int64)
+    heads = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return order, ordered[heads], np.append(heads, len(order))
+
+
+def row_bytes(matrix: np.ndarray) -> np.ndarray:
+    """Each row as one string of bytes, to move, compare or sort it in a single step."""
+    return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case."""
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def not_blank(data: np.ndarray) -> np.ndarray:
     """Which bytes are not ASCII white space."""
     return (data != 32) & (data - np.uint8(9) > 4)
@@ -198,12 +227,43 @@ def combine(*hashes: np.ndarray) -> np.ndarray:
     return combined
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """The same hashes, mixed so that any of their bits may serve as a shorter hash."""
+    mixed = (hashes ^ hashes >> 32) * _ODD
+    return mixed ^ mixed >> 32
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of every run of ``length`` consecutive words."""
     count = max(len(hashes) - length + 1, 0)
     return combine(*(hashes[step : step + count] for step in range(length)))
 
 
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles, as sorted 64-bit hashes."""
+    data, offsets = flat_bytes(texts)
+    words = Words(lowered(data), offsets, not_blank(data))
+    hashes = words.values(xxhash.xxh3_64_intdigest)
+    windows = window_hashes(hashes, length)
+    for start, end in pairwise(words.bounds.tolist()):
+        if end - start < length:
+            yield window_hashes(hashes[start:end], max(end - start, 1))
+        else:
+            ordered = np.sort(windows[start : end - length + 1])
+            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Links that connect the same ids as these pairs: from each ``src`` to the smallest ``dst``."""
+    ids, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    roots = np.arange(len(ids))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        roots = roots[roots]
+    merged = ids != ids[roots]
+    return pa.table({"src": ids[merged], "dst": ids[roots][merged]})
+
+
 def character_places(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Places in UTF-8 bytes, counted in code points instead."""
     return places - np.searchsorted(np.flatnonzero(data >> 6 == 2), places)

@@ -11,6 +11,7 @@ from perkmart.sources.scratch import materialize, temporarily_stored
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAW_RANGE = 1 << 53
+_ROW_BYTES = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,6 +42,16 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with an allowance for each row, to cut work into bounded parts."""
+    sizes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    return docs.agg(F.sum(sizes)).first()[0] or 0
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def draw(*columns: str) -> Column:
     """A number from 0 to 1 that looks random but is the same whenever a task is repeated."""
     return F.pmod(F.xxhash64(*columns), F.lit(_DRAW_RANGE)) / _DRAW_RANGE

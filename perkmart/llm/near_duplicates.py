@@ -11,9 +11,6 @@ The signatures follow Li and Li, "C-MinHash: Improving Minwise Hashing with Circ
    bounded size, as one matrix product each, and a tile returns just the merges that it found.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,21 +31,6 @@ _SHINGLES_PER_SLICE, _SHINGLES_PER_NODE = 100_000, 100
 _COLUMNS_AT_ONCE = 2048
 
 
-def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles, as sorted 64-bit hashes."""
-    data, offsets = batches.flat_bytes(texts)
-    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-    words = batches.Words(lowered, offsets, batches.not_blank(data))
-    hashes = words.values(xxhash.xxh3_64_intdigest)
-    windows = batches.window_hashes(hashes, length)
-    for start, end in pairwise(words.bounds.tolist()):
-        if end - start < length:
-            yield batches.window_hashes(hashes[start:end], max(end - start, 1))
-        else:
-            ordered = np.sort(windows[start : end - length + 1])
-            yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
-
-
 class CirculantMinHash:
     """One permutation scatters the shingles; the shifts of a second give all the coordinates."""
 
@@ -82,7 +64,7 @@ def _sketches(texts: DataFrame, minhash: CirculantMinHash, shingle_words: int) -
     shared = batches.share(texts.sparkSession, minhash)
 
     def sketch(chunk: pa.RecordBatch) -> list[pa.Array]:
-        sets = list(shingle_sets(chunk["text"], shingle_words))
+        sets = list(batches.shingle_sets(chunk["text"], shingle_words))
         buckets = shared.value.buckets(sets)
         return [
             pa.array(map(len, sets), pa.int64()),
@@ -96,7 +78,7 @@ def _sketches(texts: DataFrame, minhash: CirculantMinHash, shingle_words: int) -
 
 def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def collect(chunk: pa.RecordBatch) -> list[pa.Array]:
-        sets = list(shingle_sets(chunk["text"], shingle_words))
+        sets = list(batches.shingle_sets(chunk["text"], shingle_words))
         offsets = batches.offsets_of([len(shingles) for shingles in sets])
         return [batches.list_array(np.concatenate(sets).view(np.int64), offsets)]
 
@@ -187,14 +169,8 @@ def _merges(ours: pa.Table, theirs: pa.Table, percent: int) -> pa.Table:
     """For each component of a tile that its links merge with smaller ones, the smallest."""
     sizes = ours["size"].to_numpy()[:, None] + theirs["size"].to_numpy()
     linked = np.nonzero((100 + percent) * _common_shingles((ours, theirs)) >= percent * sizes)
-    ends = np.stack([side["component"].to_numpy()[at] for side, at in zip((ours, theirs), linked)])
-    components, ends = np.unique(ends, return_inverse=True)
-    roots = np.arange(len(components))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        roots = roots[roots]
-    merged = components != components[roots]
-    return pa.table({"src": components[merged], "dst": components[roots][merged]})
+    ends = (side["component"].to_numpy()[at] for side, at in zip((ours, theirs), linked))
+    return batches.spanning_stars(*ends)
 
 
 def _remaining_links(contenders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

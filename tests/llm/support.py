@@ -1,6 +1,7 @@
 """Made-up corpora, and the comparison of a job with its SQL."""
 
 from collections.abc import Iterable
+from itertools import combinations
 from pathlib import Path
 from random import Random
 from string import ascii_lowercase
@@ -25,7 +26,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own working and result columns.
 CLASHING = (
     "row lines dropped position key high size shard slot range before score spans node bucket "
-    "n_lines token_ids lang_pred passages words id _digest a.b"
+    "n_lines token_ids lang_pred passages words id _digest a.b block columns form count phrase"
 ).split()
 
 
@@ -45,6 +46,44 @@ def edited(original: list[str], places: Iterable[int], seed: int) -> list[str]:
     return [changes.get(place, word) for place, word in enumerate(original)]
 
 
+def drifting_family(seed: int, size: int, length: int = 100) -> list[str]:
+    """Copies of copies, each with up to three more words changed."""
+    random, family = Random(seed), [words(seed, length)]
+    for number in range(size - 1):
+        places = random.sample(range(length), number % 4)
+        family.append(edited(random.choice(family), places, 1000 * seed + number))
+    return [" ".join(member) for member in family]
+
+
+def ascii_words(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def shingles(text: str | None) -> set[tuple]:
+    own = ascii_words(text)
+    return {tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1))} if own else set()
+
+
+def all_links(texts: dict[int, str | None], percent: int) -> dict[tuple[int, int], int]:
+    """The overlap of every pair of texts that is similar enough, by comparing all of them."""
+    sets = sorted((doc_id, shingles(text)) for doc_id, text in texts.items())
+    return {
+        (low, high): len(ours & theirs)
+        for (low, ours), (high, theirs) in combinations(sets, 2)
+        if ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
+    }
+
+
+def all_components(texts: dict[int, str | None], percent: int) -> list[tuple[int, int, int]]:
+    """Each id with its number of shingles and the smallest id that its links lead to."""
+    groups = {doc_id: {doc_id} for doc_id in texts}
+    for low, high in all_links(texts, percent):
+        if groups[low] is not groups[high]:
+            merged = groups[low] | groups[high]
+            groups |= dict.fromkeys(merged, merged)
+    return [(doc_id, len(shingles(text)), min(groups[doc_id])) for doc_id, text in texts.items()]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple] | dict) -> DataFrame:
     rows = rows.items() if isinstance(rows, dict) else rows
     return small_frame(spark, rows, "doc_id long, text string")
