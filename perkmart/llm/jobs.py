@@ -6,9 +6,11 @@ The ``*_SQL`` constants state results plainly, in DuckDB's dialect, for the test
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkmart.llm import language, packing, pii, pii_patterns, tokenization, top_k
+from perkmart.llm import fill_in_middle, language, packing, pii, pii_patterns, tokenization, top_k
+from perkmart.llm.collocations import find_collocations
 from perkmart.llm.corpus import read_table, texts_by_id
 from perkmart.llm.decontamination import find_leaks
+from perkmart.llm.jaccard_join import link_components
 from perkmart.llm.lines import drop_repeated_lines
 from perkmart.llm.near_duplicates import find_near_duplicates
 from perkmart.llm.passages import find_repeated_passages, remove_passages
@@ -129,7 +131,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict_languages(texts, model, keep_text=False)
 
 
-NEAR_DUPLICATE_GROUPS_SQL = r"""
+_REACHED_BY_LINKS_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
@@ -147,11 +149,14 @@ WITH RECURSIVE words AS (
         SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS common
         FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
     ) JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
-    WHERE 100 * common >= 75 * (a.n_shingles + b.n_shingles - common)
+    WHERE 100 * common >= {percent} * (a.n_shingles + b.n_shingles - common)
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION SELECT doc_id, dst FROM reached JOIN links ON src = other
 )
+"""
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""{_REACHED_BY_LINKS_SQL.format(percent=75)}
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
@@ -202,3 +207,101 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     cleaned = drop_repeated_lines(_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(translate(coalesce(text, ''),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), sized AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS size
+    FROM pieces
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest(list_transform(range(1, len(words) - size + 2),
+            lambda i: words[i:i + size - 1])) AS words
+        FROM sized
+    ) GROUP BY ALL
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10
+), scored AS (
+    SELECT c.*, head.f AS l, tail.f AS r, (1000000::HUGEINT * a * a // l // r)::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), nested AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, f
+    FROM counts WHERE len(words) = 3 AND f >= 10
+), standing AS (
+    SELECT *, array_to_string(words, ' ') AS phrase
+    FROM scored s
+    WHERE NOT EXISTS (
+        FROM nested WHERE lang = s.lang AND words = s.words AND 100 * f >= 50 * s.a
+    )
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM standing
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words that occur ten times."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens, len(tokens) AS n,
+           list_transform(range(4),
+               lambda i: ('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT) AS h
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(tokens[:cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(tokens[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(tokens[cuts[2] + 1:], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN whole
+           WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+           ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it is cut for infilling, and digests of the example and its restoration."""
+    examples = fill_in_middle.transform(_texts(spark, data_dir).fillna({"text": ""}))
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+JACCARD_COMPONENTS_SQL = f"""{_REACHED_BY_LINKS_SQL.format(percent=80)}
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under all links of 80 percent Jaccard similarity or more."""
+    return link_components(_texts(spark, data_dir))
