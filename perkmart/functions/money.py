@@ -37,9 +37,8 @@ def total_discount(voucher_discount: ColumnOrName, promo_discount: ColumnOrName)
 
 
 def safe_divide(amount: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """The quotient, or null where the divisor is missing or only noise beside the amount."""
-    amount = as_column(amount)
-    return F.try_divide(amount, _unless_noise(as_column(divisor), F.abs(amount)))
+    """The quotient, or null for a missing or zero divisor. Add divisors up with :func:`net_sum`."""
+    return F.try_divide(amount, divisor)
 
 
 def round_money(amount: ColumnOrName, places: int = 2) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.functions.money import safe_divide, zero_if_null
+from perkmart.functions.money import net_sum, safe_divide, zero_if_null
 from perkmart.operators.allocation import with_group_total
 from perkmart.operators.joins import lookup, matching
 from perkmart.plans.fact import usage_status
@@ -53,7 +53,8 @@ class TransactionShares:
         )
         earlier = self.table.read(keys=sales.select("transaction_id")).drop("allocated_net_sales")
         sums = arrived.unionByName(earlier).groupBy(*SHARE_KEY).agg(
-            *(F.sum(name).alias(name) for name in ("sale_rows", "weight", "weighted_net"))
+            F.sum("sale_rows").alias("sale_rows"),
+            *(net_sum(name).alias(name) for name in ("weight", "weighted_net")),
         )
         with temporarily_stored(sums) as sums:
             rows = with_group_total(sums, ["transaction_id"], "weight", "total", ["voucher_code"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.functions.money import safe_divide, sum_or_zero, zero_if_null
+from perkmart.functions.money import net_sum, safe_divide, sum_or_zero, zero_if_null
 from perkmart.operators.ordering import cumulative_counts, exact_percentile
 from perkmart.plans.journeys import with_trimmed_id
 from perkmart.plans.staging import Staging
@@ -47,7 +47,7 @@ def voucher_vs_plain_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = sizes.groupBy("basket_kind").agg(
         F.sum("copies").alias("baskets"),
         F.sum("lines").alias("basket_lines"),
-        F.sum("gross").alias("gross_sales"),
+        net_sum("gross").alias("gross_sales"),
         F.sum("cogs").alias("cogs"),
         exact_percentile("size", 50).alias("median_gross"),
     )

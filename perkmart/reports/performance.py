@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import cube_level, present
 from perkmart.functions.dates import format_month, month_index
-from perkmart.functions.money import safe_divide, sum_or_zero
+from perkmart.functions.money import net_sum, safe_divide, sum_or_zero, zero_if_null
 from perkmart.plans.fact import allocated_rows
 from perkmart.plans.journeys import analysis_staging, spent_vouchers, with_trimmed_id
 from perkmart.plans.links import link_vouchers
@@ -90,7 +90,7 @@ def double_counting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_or_zero("bucket_sales_before_discount").alias("plain_gross"),
         sum_or_zero("gross_sales").alias("allocated_gross"),
         sum_or_zero("sales_after_discount").alias("plain_net"),
-        sum_or_zero("net_sales").alias("allocated_net"),
+        zero_if_null(net_sum("net_sales")).alias("allocated_net"),
     )
     return totals.withColumn("net_overstatement", safe_divide("plain_net", "allocated_net"))
 

@@ -17,7 +17,7 @@ from perkmart.functions.dates import (
     layout_pattern,
     safe_date,
 )
-from perkmart.functions.money import round_money, safe_divide, total_discount
+from perkmart.functions.money import net_sum, round_money, safe_divide, total_discount
 from perkmart.functions.text import fold_label, trim_key
 from perkmart.sources.scratch import small_frame
 from tests.messy import NOT_DATES, csv_line
@@ -95,10 +95,14 @@ def test_rounding_agrees_with_decimal_arithmetic(spark, amounts):
 
 
 def test_a_divisor_that_cancels_out_gives_null(spark):
-    divisors = [4.0, 0.0, 0.1 + 0.2 - 0.3, None]
-    assert evaluate(
-        spark, safe_divide(F.lit(1.0), "x"), divisors, "double"
-    ) == [0.25, None, None, None]
+    quotient = safe_divide(F.lit(1.0), net_sum("x"))
+    amounts = [[3.0, 1.0], [0.0], [0.1, 0.2, -0.3], [None]]
+    assert [evaluate(spark, quotient, own, "double") for own in amounts] == [[0.25], *[[None]] * 3]
+
+
+def test_only_a_zero_or_missing_divisor_gives_null(spark):
+    quotients = evaluate(spark, safe_divide(F.lit(2e12), "x"), [1.0, 0.01, 0.0, -0.0, None], "double")
+    assert quotients == [2e12, 2e14, None, None, None]
 
 
 def test_tiny_and_huge_amounts_are_not_mistaken_for_noise(spark):
