@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perkmart.functions.money import zero_if_null
+from perkmart.operators.joins import crowded_keys, lookup
 from perkmart.sources.scratch import materialize
 
 # The column that says for how many identical rows a row stands.
@@ -93,9 +94,28 @@ def number_rows(
 ) -> DataFrame:
     """Add column ``name``, counting each key's rows from 1 in the order of all other columns.
 
-    Nulls rank lowest. This is ``row_number`` for groups too large for one task: identical rows
-    travel as one counted row and are expanded again in blocks, on many tasks.
+    Nulls rank lowest, and null keys form one group. Ordinary keys take one window and one shuffle.
+    Crowded keys, counted rows and a table without keys are numbered range by range instead.
     """
+    if not keys or COPIES in rows.columns:
+        return _numbered_in_ranges(rows, name, keys, descending)
+    direction = F.desc_nulls_last if descending else F.asc_nulls_first
+    order = [direction(column) for column in rows.columns if column not in keys]
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order or keys))
+    numbered = [number.cast("long").alias(name), *rows.columns]
+
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    crowded = crowded_keys(keyed, "_key")
+    if crowded is None:
+        return rows.select(numbered)
+    few, many = (lookup(keyed, crowded, "_key", how).drop("_key") for how in ("anti", "semi"))
+    return few.select(numbered).union(_numbered_in_ranges(many, name, keys, descending))
+
+
+def _numbered_in_ranges(
+    rows: DataFrame, name: str, keys: Sequence[str], descending: bool
+) -> DataFrame:
+    """Identical rows travel as one counted row, and are expanded again in blocks, on many tasks."""
     columns = [column for column in rows.columns if column != COPIES]
     counts = cumulative_counts(rows, [column for column in columns if column not in keys], keys)
     before = F.col("rows_before")

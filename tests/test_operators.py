@@ -25,7 +25,7 @@ from perkmart.operators.latest import latest_per_key
 from perkmart.operators.ordering import cumulative_counts, exact_percentile, number_rows
 from perkmart.operators.sequences import collapse_runs, with_nearest_days, with_streak
 from perkmart.sources.scratch import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_text
 
 
 @pytest.fixture
@@ -105,7 +105,11 @@ def test_allocation_rounds_each_part_alone(spark):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_rows_are_numbered_within_keys_across_ranges_and_blocks(fine, monkeypatch, descending):
+@pytest.mark.parametrize("crowded_rows", [1, 100, 1000])
+def test_rows_are_numbered_within_keys_across_ranges_and_blocks(
+    fine, monkeypatch, descending, crowded_rows
+):
+    fine.conf.set(CROWDED_KEY_SETTING, str(crowded_rows))
     monkeypatch.setattr(ordering, "_COPIES_PER_BLOCK", 7)
     rows = random_pairs(300, [1, 1, 1, 2, None], [None, *range(60)]) + [(1, 30)] * 50
     expected = [
@@ -120,6 +124,11 @@ def test_rows_are_numbered_within_keys_across_ranges_and_blocks(fine, monkeypatc
     )
 
 
+def test_ordinary_keys_are_numbered_with_one_window_and_one_shuffle(session):
+    plan = plan_text(number_rows(session.range(900).selectExpr("id % 70 as k", "id"), "n", ["k"]))
+    assert (plan.count("Exchange"), plan.count("Window ")) == (1, 1) and "parquet" not in plan
+
+
 def test_percentiles_are_exact(fine):
     rows = random_pairs(330, "aab", range(200))
     counts = cumulative_counts(small_frame(fine, rows, "k string, v int"), ["v"], ["k"])
