@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
     return reduce(and_, (as_column(value).isNotNull() for value in values))

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perkmart.functions.columns import present
+from perkmart.functions.columns import named, present
 from perkmart.functions.money import sum_or_zero
-from perkmart.operators.ordering import row_count
+from perkmart.operators.ordering import COPIES, row_count
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
@@ -28,8 +28,19 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Each non-null value that the parent's column lacks, with its rows as ``n_records``."""
-    known = parent.select(F.col(parent_column).alias(column)).distinct()
-    return _value_counts(rows, column).join(known, column, "left_anti")
+    values, known = _value_counts(rows, column), parent.select(parent_column).toDF("_known")
+    # Text that is no number or date matches none, where a plain comparison would raise.
+    kinds = {values.dtypes[0][1], known.dtypes[0][1]}
+    ours, theirs = F.col(column), F.col("_known")
+    if "string" in kinds and (other := kinds - {"string", "void"}):
+        ours, theirs = (side.try_cast(min(other)) for side in (ours, theirs))
+    return values.join(known.distinct(), ours == theirs, "left_anti")
+
+
+def _values(table: DataFrame, column: str) -> DataFrame:
+    """The column of exactly this name as ``value``, or nulls if the table has none."""
+    value = named(column) if column in table.columns else F.lit(None)
+    return table.select(value.alias("value"), *({COPIES} & set(table.columns)))
 
 
 @dataclass(frozen=True)
@@ -50,14 +61,19 @@ class Check:
             raise ValueError(f"check {self.name}: a relationship, and nothing else, has a parent")
 
     def violations(self, tables: Callable[[str], DataFrame]) -> DataFrame:
-        """A ``failures`` column. A repeated value fails once, and any other offending row does."""
-        rows = tables(self.table)
-        if self.kind == "not_null":
-            return null_rows(rows, self.column).agg(row_count(rows).alias("failures"))
+        """A ``failures`` column. A repeated value fails once, and any other offending row does.
+
+        Tables with inferred schemas change from day to day, and still get a verdict: every row fails
+        if the column is missing, and a missing parent column holds no value.
+        """
+        table = tables(self.table)
+        rows = _values(table, self.column)
+        if self.kind == "not_null" or self.column not in table.columns:
+            return null_rows(rows, "value").agg(row_count(rows).alias("failures"))
         if self.kind == "unique":
-            return repeated_values(rows, self.column).select(F.lit(1).alias("failures"))
-        orphans = orphan_values(rows, self.column, tables(self.parent_table), self.parent_column)
-        return orphans.select(F.col("n_records").alias("failures"))
+            return repeated_values(rows, "value").select(F.lit(1).alias("failures"))
+        parent = _values(tables(self.parent_table), self.parent_column)
+        return orphan_values(rows, "value", parent, "value").selectExpr("n_records as failures")
 
 
 @dataclass(frozen=True)
