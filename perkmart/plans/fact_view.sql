@@ -19,7 +19,8 @@ profiles as (
 ),
 sales as (
     select s.* except (customer_id), s.customer_id as spender_id, r.promo, k.gross, k.cogs,
-           b.brand, b.store_name, b.store_type
+           b.brand, b.store_name, b.store_type,
+           coalesce(voucher_discount, 0) + coalesce(promo, 0) as weight
     from {database}.stg_voucher_sales s
     left join receipts r on r.store_code = s.store_code and r.ref_no = s.ref_no
     left join baskets k on k.trimmed_id = btrim(s.transaction_id, '{blanks}')
@@ -27,22 +28,32 @@ sales as (
 ),
 linked as (
     select r.*, p.consent_date, h.voucher_name, h.promotion_name_en, c.voucher_code,
-           c.voucher_use_date, s.* except (voucher_code, gross, cogs),
+           c.voucher_use_date, s.* except (voucher_code, gross, cogs, weight),
            coalesce(gross, 0) as gross, coalesce(cogs, 0) as cogs,
-           coalesce(sales_after_discount, 0) as net,
-           coalesce(voucher_discount, 0) + coalesce(promo, 0) as weight
+           coalesce(sales_after_discount, 0) as net, coalesce(weight, 0) as weight
     from {database}.stg_voucher_redemption r
     left join profiles p on p.customer_id = r.customer_id
     left join {database}.stg_voucher_history h on h.voucher_id = r.voucher_id
     left join {database}.stg_voucher_codes c on c.cart_id = r.cart_id
     left join sales s on s.voucher_code = c.voucher_code
 ),
+-- How many fact rows each sale of a code makes. Rows are counted before they are joined.
+reach as (
+    select voucher_code, sum(r.copies * coalesce(h.copies, 1) * c.copies) as copies
+    from (select cart_id, voucher_id, count(*) as copies
+          from {database}.stg_voucher_redemption group by cart_id, voucher_id) r
+    left join (select voucher_id, count(*) as copies
+               from {database}.stg_voucher_history group by voucher_id) h using (voucher_id)
+    join (select cart_id, voucher_code, count(*) as copies
+          from {database}.stg_voucher_codes group by cart_id, voucher_code) c using (cart_id)
+    group by voucher_code
+),
 -- An aggregate and a join, because a window would put all unused vouchers into one task.
 transactions as (
-    select xxhash64(transaction_id) as digest, transaction_id, sum(weight) as total
-    from linked
+    select xxhash64(transaction_id) as digest, transaction_id, sum(weight * copies) as total
+    from sales join reach using (voucher_code)
     group by transaction_id
-    having abs(sum(weight)) > {noise} * sum(abs(weight))
+    having abs(total) > {noise} * sum(abs(weight) * copies)
 ),
 shares as (
     select l.*, l.weight / t.total as share
