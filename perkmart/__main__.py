@@ -1,4 +1,4 @@
-"""The command line: ``python -m perkmart {refresh,sql,run,list}``."""
+"""The command line: ``python -m perkmart {refresh,leftovers,sql,run,list}``."""
 
 import argparse
 import datetime
@@ -21,6 +21,11 @@ from perkmart.plans.warehouse import Warehouse
 from perkmart.schemas import MANIFEST, MULTI_LINE_FILES
 from perkmart.session import build_session
 from perkmart.sources.deliveries import folder_delivery
+from perkmart.sources.lock import Busy
+from perkmart.sources.stored import CopiesLeft
+
+# Exit codes, besides 0 for success and 2 for wrong arguments.
+CHECK_FAILED, INCOMPLETE, BUSY = 1, 3, 4
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
@@ -28,6 +33,8 @@ def _refresh(arguments: argparse.Namespace) -> int:
     declared = json.loads(Path(arguments.declare).read_text()) if arguments.declare else {}
     manifest = MANIFEST | declared.get("files", {})
     multi_line = [*MULTI_LINE_FILES, *declared.get("multi_line", ())]
+    if arguments.database:
+        Catalog(spark, arguments.database, arguments.warehouse).publish()
     try:
         summary = refresh(
             folder_delivery(spark, arguments.csv_dir, arguments.day, manifest, multi_line),
@@ -40,15 +47,24 @@ def _refresh(arguments: argparse.Namespace) -> int:
     except StaleDelivery as refusal:
         print(f"nothing changed: {refusal}")
         return 0
-    finally:
-        if arguments.database:
-            Catalog(spark, arguments.database, arguments.warehouse).publish()
     for load in summary.loads:
         print(f"{load.file_name:24}{load.status:9}{load.table_rows:>12} rows  {load.error or ''}")
     for check, failures in summary.verdict.failures.items():
         print(f"{check:24}{'failed' if failures else 'passed':9}{failures:>12} violations")
     print(f"standing report: {summary.report_path or 'none'}")
-    return 0 if summary.verdict.passed else 1
+    if summary.leftovers:
+        print(CopiesLeft("the refresh", summary.leftovers), file=sys.stderr)
+    if not summary.verdict.passed:
+        return CHECK_FAILED
+    return INCOMPLETE if summary.leftovers else 0
+
+
+def _leftovers(arguments: argparse.Namespace) -> int:
+    with Warehouse(build_session(), arguments.warehouse).writing() as warehouse:
+        for output in warehouse.outputs().values():
+            for path in output.superseded_paths():
+                print(path)
+    return 0
 
 
 def _sql(arguments: argparse.Namespace) -> int:
@@ -108,6 +124,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     daily.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     daily.set_defaults(command=_refresh)
 
+    leftovers = commands.add_parser("leftovers", help="list the superseded copies of a warehouse")
+    leftovers.add_argument("warehouse")
+    leftovers.set_defaults(command=_leftovers)
+
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--save", metavar="FOLDER", help="write the result here as new Parquet")
 
@@ -125,7 +145,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands.add_parser("list", help="name and describe every job").set_defaults(command=_list)
 
     arguments = parser.parse_args(argv)
-    return arguments.command(arguments)
+    try:
+        return arguments.command(arguments)
+    except (Busy, CopiesLeft) as failure:
+        print(failure, file=sys.stderr)
+        return BUSY if isinstance(failure, Busy) else INCOMPLETE
 
 
 if __name__ == "__main__":

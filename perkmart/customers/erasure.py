@@ -1,6 +1,5 @@
 """Forget the customers who closed their accounts, while their amounts stay in every report."""
 
-import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -12,11 +11,10 @@ from perkmart.functions.money import sum_or_zero
 from perkmart.functions.text import fold_label
 from perkmart.operators.joins import flag_matches, not_matching
 from perkmart.schemas import RAW_SCHEMAS
+from perkmart.sources.lock import WriterLock
 from perkmart.sources.raw import raw_path, read_raw
 from perkmart.sources.scratch import output_or_scratch, temporarily_stored
-from perkmart.sources.stored import StoredTable
-
-log = logging.getLogger(__name__)
+from perkmart.sources.stored import CopiesLeft, StoredTable
 
 HISTORY = "customer_history"
 # The tables whose rows stay, with the columns that identify a customer and their amount.
@@ -35,12 +33,12 @@ def closed_accounts(history: DataFrame) -> DataFrame:
     return customers.where("not newest.is_open").select("customer_id")
 
 
-def erase_closed_accounts(tables: Mapping[str, StoredTable]) -> list[str]:
+def erase_closed_accounts(tables: Mapping[str, StoredTable]) -> None:
     """Drop closed customers' profiles, and blank their ids on redemptions and sales.
 
     The profiles go last: until then they still name the customers, so a run that stops is
-    completed by the next. Returns the superseded copies that earlier runs wrote. These may still
-    hold erased values, and only their owner may remove them.
+    completed by the next. Superseded copies that another process wrote may still hold erased values,
+    and only their owner may remove them. Until then every run raises :class:`CopiesLeft`.
     """
     with temporarily_stored(closed_accounts(tables[HISTORY].read())) as closed:
         if not closed.isEmpty():
@@ -49,7 +47,8 @@ def erase_closed_accounts(tables: Mapping[str, StoredTable]) -> list[str]:
                 blanked = {column: F.when(~F.col("_closed"), F.col(column)) for column in columns}
                 tables[name].replace(rows.withColumns(blanked))
             tables[HISTORY].replace(not_matching(tables[HISTORY].read(), closed, "customer_id"))
-    return [path for table in tables.values() for path in table.superseded_paths()]
+    if left := [path for table in tables.values() for path in table.reclaim().left]:
+        raise CopiesLeft("the erasure", left)
 
 
 def _left_in(name: str, rows: DataFrame) -> DataFrame:
@@ -69,9 +68,9 @@ def closed_account_erasure(
     root = output_or_scratch(spark, output_dir, "erasure")
     names = [*IDENTIFYING, HISTORY]
     tables = {name: StoredTable(spark, raw_path(root, name), RAW_SCHEMAS[name]) for name in names}
-    for name, table in tables.items():
-        if table.current() is None:
-            table.replace(read_raw(spark, data_dir, name))
-    for path in erase_closed_accounts(tables):
-        log.warning("%s was written by an earlier run and may still hold erased values", path)
+    with WriterLock(spark, root):
+        for name, table in tables.items():
+            if table.current() is None:
+                table.replace(read_raw(spark, data_dir, name))
+        erase_closed_accounts(tables)
     return reduce(DataFrame.union, (_left_in(name, table.read()) for name, table in tables.items()))

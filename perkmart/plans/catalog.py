@@ -1,7 +1,7 @@
 """The raw tables, the staging models and the fact under names in the session's catalog.
 
 Unlike temporary views these are seen by every session that shares the catalog. The views store no
-rows, so they follow each reload of a raw table.
+rows, so they follow each reload of a raw table, which they show wholly old or wholly new.
 """
 
 import uuid
@@ -16,6 +16,9 @@ from perkmart.functions.money import NOISE, RELATIVE_NOISE, sum_or_zero
 from perkmart.functions.text import WHITE_SPACE
 from perkmart.plans.fact import FACT_VIEW
 from perkmart.schemas import DATE_COLUMNS, RAW_SCHEMAS
+from perkmart.sources import files
+from perkmart.sources.lock import WriterLock
+from perkmart.sources.names import PARTITION, sql_text
 from perkmart.sources.raw import raw_path, read_raw
 from perkmart.sources.scratch import materialize, output_or_scratch
 from perkmart.sources.stored import StoredTable
@@ -24,10 +27,6 @@ _FACT_SQL = Path(__file__).with_name("fact_view.sql")
 _AMOUNTS = {"gross": "share * gross", "net": "share * net", "cogs": "share * cogs", "cost": "cogs"}
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _iso_date(column: str) -> str:
     is_iso = f"{column} rlike r'{layout_pattern(ISO_DATE)}' and not startswith({column}, '0000')"
     return f"if({is_iso}, try_cast({column} as date), null) as {column}"
@@ -49,39 +48,38 @@ class Catalog:
         return StoredTable(self.spark, raw_path(self.root, table), RAW_SCHEMAS[table])
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Reload a raw table. Sessions that have read it before must ``REFRESH TABLE``."""
-        self._stored(table).replace(rows)
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            self._point(table)
-
-    def _point(self, table: str) -> None:
-        """Give a table's name to its current version, which is empty before the first load."""
-        stored, name = self._stored(table), f"{self.database}.{table}"
-        if stored.current() is None:
-            stored.replace(stored.read())
-        path = stored.current().path
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"alter table {name} set location {_text(path)}")
-        else:
-            self.spark.catalog.createTable(name, path, "parquet", stored.schema)
+        """Reload a raw table. So does every other writer of its folder, such as the daily job."""
+        with WriterLock(self.spark, self.root):
+            self._stored(table).replace(rows)
+
+    def _define(self, view: str, query: str) -> None:
+        # "Create or replace" would drop the view first, and a reader could miss it.
+        name = f"{self.database}.{view}"
+        verb = "alter" if self.spark.catalog.tableExists(name) else "create"
+        self.spark.sql(f"{verb} view {name} as {query}")
 
     def publish(self) -> None:
-        """Name the raw tables and define the nine views, in place of any earlier definitions."""
+        """Name the raw tables and define the nine views, in place of any earlier definitions.
+
+        Once is enough, even before the first load: a table is empty until then.
+        """
         spark, database = self.spark, self.database
-        spark.sql(f"create database if not exists {database} location {_text(self.root + '/_db')}")
+        with WriterLock(spark, self.root):
+            location = sql_text(files.qualified(spark, f"{self.root}/_db"))
+            spark.sql(f"create database if not exists {database} location {location}")
+            for table in RAW_SCHEMAS:
+                self._stored(table).register(f"{database}.{table}")
         for table, schema in RAW_SCHEMAS.items():
-            self._point(table)
             dates = DATE_COLUMNS.get(table, ())
             columns = ", ".join(_iso_date(n) if n in dates else n for n in schema.names)
-            query = f"select {columns} from {database}.{table}"
-            spark.sql(f"create or replace view {database}.stg_{table} as {query}")
+            self._define(f"stg_{table}", f"select {columns} from {database}.{table} where {PARTITION}")
         fact = _FACT_SQL.read_text().format(
             database=database,
             blanks="".join(f"\\u{ord(blank):04x}" for blank in WHITE_SPACE),
             noise=RELATIVE_NOISE,
             **{name: _in_cents(amount) for name, amount in _AMOUNTS.items()},
         )
-        spark.sql(f"create or replace view {database}.{FACT_VIEW} as {fact}")
+        self._define(FACT_VIEW, fact)
 
 
 def view_figures(spark: SparkSession, database: str) -> DataFrame:

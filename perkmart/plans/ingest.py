@@ -16,6 +16,7 @@ from perkmart.retry import first_line
 from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources.csv_lines import CsvFile, UnusableFile
 from perkmart.sources.deliveries import Delivery, Inbox
+from perkmart.sources.lock import Busy
 from perkmart.sources.scratch import output_or_scratch, small_frame
 from perkmart.sources.stored import VersionedFolder
 
@@ -62,13 +63,13 @@ def load_file(
     table.publish(write)
 
 
-def load_delivery(
+def load_files(
     delivery: Delivery, warehouse: Warehouse, manifest: Mapping[str, str] = MANIFEST
 ) -> list[LoadOutcome]:
     """Load the files of ``manifest`` side by side. One that is missing or fails keeps its table.
 
     A table without a declared schema gets one inferred from its file. A file older than what its
-    table holds is skipped.
+    table holds is skipped. This is one step of a run: see :meth:`Warehouse.writing`.
     """
 
     def load(file_name: str) -> LoadOutcome:
@@ -86,6 +87,8 @@ def load_delivery(
             try:
                 warehouse.attempt(f"loading {file_name}", replace_table)
                 status = "loaded"
+            except Busy:
+                raise
             except Exception as failure:
                 status, error = "failed", first_line(failure)
         log.info("%s of %s: %s %s", file_name, delivery.day, status, error or "")
@@ -98,7 +101,18 @@ def load_delivery(
         )
 
     with ThreadPoolExecutor(len(MANIFEST)) as pool:
-        return list(pool.map(inheritable_thread_target(warehouse.spark)(load), manifest))
+        loads = [pool.submit(inheritable_thread_target(warehouse.spark)(load), n) for n in manifest]
+    return [finished.result() for finished in loads]
+
+
+def load_delivery(
+    delivery: Delivery, warehouse: Warehouse, manifest: Mapping[str, str] = MANIFEST
+) -> list[LoadOutcome]:
+    """A run that only loads."""
+    with warehouse.writing() as run:
+        loads = load_files(delivery, run, manifest)
+        run.reclaim()
+    return loads
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

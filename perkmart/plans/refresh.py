@@ -2,7 +2,7 @@
 
 import datetime
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from perkmart.operators.checks import Check, Verdict, run_checks
 from perkmart.plans.fact import FACT_VIEW, REPORT_ORDER
-from perkmart.plans.ingest import LoadOutcome, load_delivery
+from perkmart.plans.ingest import LoadOutcome, load_files
 from perkmart.plans.quality import FACT_CHECKS
 from perkmart.plans.warehouse import Warehouse
 from perkmart.retry import PermanentFailure
 from perkmart.schemas import MANIFEST, RAW_SCHEMAS
 from perkmart.sources.deliveries import Delivery, Inbox
 from perkmart.sources.scratch import output_or_scratch, small_frame
+from perkmart.sources.stored import Reclaimed
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,12 @@ class RefreshSummary:
     report_date: datetime.date | None
     report_rows: int | None
     report_path: str | None
+    reclaimed: dict[str, Reclaimed]
+
+    @property
+    def leftovers(self) -> list[str]:
+        """The superseded copies that the run could not free. With any, it is incomplete."""
+        return [path for output in self.reclaimed.values() for path in output.left]
 
 
 def _date(text: str | None) -> datetime.date | None:
@@ -56,15 +63,31 @@ def refresh(
     ``manifest`` names the files and their raw tables. ``checks`` may concern the fact or any of
     those tables, and every one must pass for the report to be replaced. The fact is stored once
     and both the checks and the export read that copy. The views go live even if a check fails.
-    A day before the warehouse's latest is refused before anything changes.
+    What the day replaced is reclaimed last. A second writer, a day before the warehouse's latest
+    and a check on an unknown table are refused before anything changes.
     """
-    days = warehouse.days()
-    if days and delivery.day < days[-1]:
-        raise StaleDelivery(f"{delivery.day} is before {days[-1]}, which has already run")
+    known = {None, FACT_VIEW, *RAW_SCHEMAS, *manifest.values()}
+    if unknown := {name for check in checks for name in (check.table, check.parent_table)} - known:
+        raise ValueError(f"no file feeds {', '.join(sorted(unknown))}, so it cannot be checked")
+    with warehouse.writing() as run:
+        days = run.days()
+        if days and delivery.day < days[-1]:
+            raise StaleDelivery(f"{delivery.day} is before {days[-1]}, which has already run")
+        return _run_day(delivery, run, sale_date_formats, single_file, manifest, checks)
+
+
+def _run_day(
+    delivery: Delivery,
+    warehouse: Warehouse,
+    sale_date_formats: Sequence[str],
+    single_file: bool,
+    manifest: Mapping[str, str],
+    checks: Sequence[Check],
+) -> RefreshSummary:
     journal = warehouse.journal(delivery.day)
     journal.publish(lambda _: {})
 
-    loads = load_delivery(delivery, warehouse, manifest)
+    loads = load_files(delivery, warehouse, manifest)
     staging = warehouse.staging(sale_date_formats)
     counts = warehouse.attempt("building the fact", lambda: warehouse.rebuild_fact(staging)).notes
     fact = warehouse.publish_views(staging)
@@ -94,6 +117,7 @@ def refresh(
         "report_rows": report and warehouse.report.read().count(),
         "inferred": [loaded and loaded.notes for loaded in (t.current() for t in inferred)],
     }
+    reclaimed = warehouse.reclaim()
     journal.publish(lambda _: record)
     return RefreshSummary(
         day=delivery.day,
@@ -104,9 +128,26 @@ def refresh(
         report_date=_date(record["report_date"]),
         report_rows=record["report_rows"],
         report_path=report and report.path,
+        reclaimed=reclaimed,
     )
 
 
+def _records(warehouse: Warehouse) -> dict[datetime.date, dict]:
+    """What each begun day recorded at its end, which is nothing if it has not finished."""
+    entries = {day: warehouse.journal(day).current() for day in warehouse.days()}
+    return {day: entry.notes if entry else {} for day, entry in entries.items()}
+
+
+def due_deliveries(
+    inbox: Inbox, warehouse: Warehouse, manifest: Mapping[str, str] = MANIFEST
+) -> Iterator[Delivery]:
+    """The inbox's days that the warehouse has not finished."""
+    since = datetime.date.min
+    for day, record in _records(warehouse).items():
+        since = day + datetime.timedelta(1 if record else 0)
+    return inbox.deliveries(manifest, since)
+
+
 def catch_up(
     inbox: Inbox,
     warehouse: Warehouse,
@@ -114,19 +155,11 @@ def catch_up(
     checks: Sequence[Check] = FACT_CHECKS,
 ) -> list[dict]:
     """Run the inbox's days that the warehouse has not finished; return all its days' records."""
-
-    def records() -> dict[datetime.date, dict]:
-        entries = {day: warehouse.journal(day).current() for day in warehouse.days()}
-        return {day: entry.notes if entry else {} for day, entry in entries.items()}
-
-    since = datetime.date.min
-    for day, record in records().items():
-        since = day + datetime.timedelta(1 if record else 0)
-    for delivery in inbox.deliveries(manifest, since):
+    for delivery in due_deliveries(inbox, warehouse, manifest):
         refresh(delivery, warehouse, manifest=manifest, checks=checks)
     return [
         {**record, "drop_date": day, "report_date": _date(record["report_date"])}
-        for day, record in records().items()
+        for day, record in _records(warehouse).items()
         if record
     ]
 

@@ -1,8 +1,10 @@
 """The folder that the daily job maintains."""
 
+import copy
 import datetime
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,12 @@ from perkmart.retry import Result, with_retry
 from perkmart.schemas import RAW_SCHEMAS
 from perkmart.sources import files
 from perkmart.sources.csv_report import CsvReport
+from perkmart.sources.lock import WriterLock
 from perkmart.sources.raw import raw_path
 from perkmart.sources.scratch import temporarily_stored
-from perkmart.sources.stored import StoredTable, Version, VersionedFolder
+from perkmart.sources.stored import Output, Reclaimed, StoredTable, Version, VersionedFolder
+
+log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -27,17 +32,43 @@ class Warehouse:
         self.retry_delay_seconds = retry_delay_seconds
         self.fact = VersionedFolder(spark, f"{root}/fact")
         self.report = CsvReport(spark, f"{root}/report")
+        self._lock: WriterLock | None = None
+
+    @contextmanager
+    def writing(self) -> Iterator["Warehouse"]:
+        """This warehouse for one run, during which any other writer is refused.
+
+        What the run replaces stays readable for the queries that are under way, until it calls
+        :meth:`reclaim`. If it stops before that, the next run finds those copies.
+        """
+        with WriterLock(self.spark, self.root) as lock:
+            run = copy.copy(self)
+            run._lock, run.fact, run.report = lock, self.fact.within(lock), self.report.within(lock)
+            yield run
+
+    def outputs(self) -> dict[str, Output]:
+        """All that holds rows, by its path below the root."""
+        tables = (path.rpartition("/")[2] for path in files.find(self.spark, raw_path(self.root, "*")))
+        raw = {f"raw/{table}": self.raw_folder(table) for table in tables}
+        return raw | {"fact": self.fact, "report": self.report}
+
+    def reclaim(self) -> dict[str, Reclaimed]:
+        """Retire the superseded and half-written copies of all :meth:`outputs`."""
+        reclaimed = {name: output.reclaim() for name, output in self.outputs().items()}
+        for path in (path for output in reclaimed.values() for path in output.left):
+            log.warning("%s is superseded, and only its owner may remove it", path)
+        return reclaimed
 
     def raw_folder(self, table: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, raw_path(self.root, table))
+        return VersionedFolder(self.spark, raw_path(self.root, table)).within(self._lock)
 
     def read_raw(self, table: str) -> DataFrame:
-        """A raw table. A declared one is empty until its first load; any other needs that load."""
+        """A raw table. It is empty until its first load, and without columns unless declared."""
         schema = RAW_SCHEMAS.get(table)
         if schema is None:
             loaded = self.raw_folder(table).current()
             if loaded is None:
-                raise FileNotFoundError(f"{table} has no declared schema and was never loaded")
+                return self.spark.range(0).select()
             schema = loaded.notes["schema"]
         return StoredTable(self.spark, raw_path(self.root, table), schema).read()
 

@@ -1,8 +1,14 @@
 """File operations through Hadoop's file system API, so that any Spark path works."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 ARCHIVE = "_superseded"
+_PIECE_BYTES = 1 << 14
 
 # The folders that this process created. They are the only paths that the library ever removes.
 _made_here: set[str] = set()
@@ -14,6 +20,15 @@ def _open(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(jvm_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, with its file system."""
+    return _open(spark, path)[1].toString()
+
+
+def made_here(spark: SparkSession, path: str) -> bool:
+    return qualified(spark, path) in _made_here
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, jvm_path = _open(spark, path)
     return file_system.exists(jvm_path)
@@ -30,31 +45,60 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(jvm_path) or ())
 
 
+def modified(spark: SparkSession, path: str) -> float | None:
+    """When a file was last written, in seconds by its file system's clock; None if it is gone."""
+    file_system, jvm_path = _open(spark, path)
+    try:
+        return file_system.getFileStatus(jvm_path).getModificationTime() / 1000
+    except Py4JJavaError:
+        if file_system.exists(jvm_path):
+            raise
+        return None
+
+
+def contents(spark: SparkSession, path: str) -> list[int]:
+    """How many files a folder holds at any depth, and their bytes."""
+    file_system, jvm_path = _open(spark, path)
+    summary = file_system.getContentSummary(jvm_path)
+    return [summary.getFileCount(), summary.getLength()]
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     file_system, jvm_path = _open(spark, path)
-    stream = file_system.open(jvm_path)
-    try:
+    with closing(file_system.open(jvm_path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def read_start(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's bytes in small pieces, unpacked if its name says so, for as long as they are taken."""
+    file_system, jvm_path = _open(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stored = codecs(file_system.getConf()).getCodec(jvm_path), file_system.open(jvm_path)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        while piece := stream.readNBytes(_PIECE_BYTES):
+            yield bytes(piece)
+
+
+def update_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file or write it anew. A reader may find it empty meanwhile."""
+    file_system, jvm_path = _open(spark, path)
+    with closing(file_system.create(jvm_path, True)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     file_system, target = _open(spark, path)
     draft = target.suffix(".draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {path}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that is still free."""
+    """Rename a file or folder to a path that is still free."""
     file_system, old = _open(spark, source)
     _, new = _open(spark, target)
     file_system.mkdirs(new.getParent())
@@ -65,25 +109,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         _made_here.add(new.toString())
 
 
-def retire(spark: SparkSession, path: str, archived_as: str) -> None:
-    """Take a superseded folder out of its readers' way.
+def retire(spark: SparkSession, path: str, archived_as: str) -> bool:
+    """Take a superseded folder out of its readers' way, and say whether its space is free.
 
     One that this process created is removed. Any other may hold more than the library put there,
     so it is kept under ``archived_as`` for its owner to decide.
     """
     file_system, jvm_path = _open(spark, path)
-    if jvm_path.toString() in _made_here:
+    if jvm_path.toString() in _made_here and file_system.delete(jvm_path, True):
         _made_here.remove(jvm_path.toString())
-        file_system.delete(jvm_path, True)
-    else:
-        move(spark, path, archived_as)
+        return True
+    move(spark, path, archived_as)
+    return False
 
 
 class NewFolder:
     """A folder that this process created, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.spark, self.path = spark, path
         self._file_system, self._jvm_path = _open(spark, path)
         if self._file_system.exists(self._jvm_path):
             raise FileExistsError(path)
@@ -91,8 +135,37 @@ class NewFolder:
         _made_here.add(self._jvm_path.toString())
 
     def remove(self) -> None:
-        _made_here.discard(self._jvm_path.toString())
         self._file_system.delete(self._jvm_path, True)
+        _made_here.discard(self._jvm_path.toString())
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._jvm_path)
+
+    def join_parts(self, target: str, head: str = "", tail: str = "") -> None:
+        """Turn this folder into one file: ``head``, Spark's part files in order, and ``tail``."""
+        listed = self._file_system.listStatus(self._jvm_path)
+        names = (status.getPath().getName() for status in listed if status.getLen())
+        parts = sorted((int(n.split("-")[1]), n) for n in names if n.startswith("part-"))
+        update_note(self.spark, f"{self.path}/head", head)
+        update_note(self.spark, f"{self.path}/tail", tail)
+        ordered = ["head", *(name for _, name in parts), *["tail"] * bool(tail)]
+        joined = self._concatenate([self._jvm_path.suffix(f"/{name}") for name in ordered])
+        move(self.spark, joined.toString(), target)
+        self.remove()
+
+    def _concatenate(self, paths: list):
+        """One file of several. HDFS only relinks their blocks; elsewhere their bytes are streamed."""
+        gateway, (first, *others) = self.spark.sparkContext._gateway, paths
+        appended = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(others))
+        appended[:] = others
+        try:
+            if others:
+                self._file_system.concat(first, appended)
+            return first
+        except UnsupportedOperationException:
+            joined = first.suffix("-joined")
+            with closing(self._file_system.create(joined, False)) as output:
+                for path in paths:
+                    with closing(self._file_system.open(path)) as part:
+                        part.transferTo(output)
+            return joined

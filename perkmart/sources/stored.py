@@ -3,24 +3,35 @@
 ``mode("overwrite")`` deletes the old data before the new data exists, so a failed write leaves
 nothing. Here every write goes to a new folder, which counts once a small marker file appears in
 it. Only then is its predecessor retired, so that a plain read of the output sees each row once.
-Each output has one writer at a time.
+
+Which copies are superseded or half-written is read from the folders alone, so any run can tidy up
+after any other. It frees the copies that its own process wrote. The others it sets aside and
+reports, for their owner to remove. A second writer is refused.
 """
 
+import copy
 import json
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from perkmart.functions.columns import named
 from perkmart.operators.joins import matching
 from perkmart.operators.latest import latest_per_key
+from perkmart.retry import PermanentFailure
 from perkmart.sources import files
+from perkmart.sources.lock import WriterLock
+from perkmart.sources.names import CatalogNames
 from perkmart.sources.scratch import small_frame
 
 MARKER = "_PUBLISHED"
+_CONTENTS = "_contents"
 _BUCKET, _BUCKETS = "_bucket", 4096
 
 
@@ -32,94 +43,180 @@ class Version:
     notes: dict
 
 
-def _fill(spark: SparkSession, path: str, write: Callable[[str], dict]) -> dict:
-    """Let ``write`` fill a new folder, and mark that with the notes that it returns."""
-    folder = files.NewFolder(spark, path)
-    try:
-        notes = write(folder.path)
-    except Exception:
-        folder.remove()
-        raise
-    files.write_note(spark, f"{path}/{MARKER}", json.dumps(notes))
-    return notes
+class Reclaimed(NamedTuple):
+    """The copies that were ``freed``, without notes if half-written, and the paths of those ``left``."""
 
+    freed: list[Version]
+    left: list[str]
 
-def _version(spark: SparkSession, path: str) -> Version:
-    return Version(path, json.loads(files.read_note(spark, f"{path}/{MARKER}")))
 
+class CopiesLeft(PermanentFailure):
+    """The work is done, except that superseded copies remain for their owner to remove."""
+
+    def __init__(self, work: str, paths: Sequence[str]):
+        super().__init__("\n".join([f"{work} is incomplete until these are removed:", *paths]))
+        self.paths = list(paths)
 
-class FixedFolder:
-    """An output for other programs, which always find it in ``<root>/current``."""
+
+class Output(ABC):
+    """The folders under ``root`` that are, were or were meant to be the contents of one output."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._run: WriterLock | None = None
+
+    def within(self, run: WriterLock | None) -> Self:
+        """This output as part of a longer run, which calls :meth:`reclaim` once at its end."""
+        part = copy.copy(self)
+        part._run = run
+        return part
+
+    @abstractmethod
+    def current(self) -> Version | None:
+        """What was last published, if anything."""
+
+    def publish(self, write: Callable[[str], dict]) -> Version:
+        """Let ``write`` fill a new folder and return its notes; if it raises, nothing changes."""
+        with WriterLock(self.spark, self.root) as lock:
+            folder = files.NewFolder(self.spark, self._new_path())
+            try:
+                notes = write(folder.path)
+                for held in filter(None, (lock, self._run)):
+                    held.confirm()
+            except Exception:
+                folder.remove()
+                raise
+            marker = {**notes, _CONTENTS: files.contents(self.spark, folder.path)}
+            files.write_note(self.spark, f"{folder.path}/{MARKER}", json.dumps(marker))
+            version = Version(self._go_live(folder.path), notes)
+            if self._run is None:
+                self._retire(self._stale_paths())
+            return version
+
+    def reclaim(self) -> Reclaimed:
+        """Retire every superseded or half-written copy, whichever run left it."""
+        freed = []
+        if self._stale_paths():
+            with WriterLock(self.spark, self.root):
+                freed = self._retire(self._stale_paths())
+        return Reclaimed(freed, self.superseded_paths())
+
+    def superseded_paths(self) -> list[str]:
+        """Every copy that takes space without being part of the present contents."""
+        return files.find(self.spark, f"{self.root}/{files.ARCHIVE}/*") + self._stale_paths()
+
+    @abstractmethod
+    def _new_path(self) -> str:
+        """Where the next copy is written."""
+
+    @abstractmethod
+    def _go_live(self, path: str) -> str:
+        """Lead readers to a marked folder, and return where they find it."""
+
+    @abstractmethod
+    def _stale_paths(self) -> list[str]:
+        """The copies that do not count and have not been retired yet."""
+
+    def _retire(self, paths: Sequence[str]) -> list[Version]:
+        freed = []
+        for path in paths:
+            aside = f"{self.root}/{files.ARCHIVE}/{path.rpartition('/')[2].lstrip('_')}"
+            if files.exists(self.spark, aside):
+                aside += f"-{uuid.uuid4().hex}"
+            version, is_untouched = self._inspect(path)
+            if not is_untouched:
+                files.move(self.spark, path, aside)
+            elif files.retire(self.spark, path, aside):
+                freed.append(version)
+        return freed
+
+    def _inspect(self, path: str) -> tuple[Version, bool]:
+        """A copy, and whether it holds nothing but what its writer put there."""
+        if not files.exists(self.spark, f"{path}/{MARKER}"):
+            return Version(path, {}), True
+        marker = files.read_note(self.spark, f"{path}/{MARKER}")
+        notes, (count, size) = json.loads(marker), files.contents(self.spark, path)
+        return Version(path, notes), notes.pop(_CONTENTS, None) == [count - 1, size - len(marker)]
+
+    def _version(self, path: str) -> Version:
+        notes = json.loads(files.read_note(self.spark, f"{path}/{MARKER}"))
+        notes.pop(_CONTENTS, None)
+        return Version(path, notes)
+
+
+class FixedFolder(Output):
+    """An output for other programs, which always find it in ``<root>/current``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self.path, self._previous = f"{root}/current", f"{root}/_previous"
 
     def current(self) -> Version | None:
         """What was last published, even if its writer was killed while swapping folders."""
         for path in (self.path, self._previous):
             if files.exists(self.spark, f"{path}/{MARKER}"):
-                return _version(self.spark, path)
+                return self._version(path)
         return None
 
-    def publish(self, write: Callable[[str], dict]) -> Version:
-        """Let ``write`` fill a new folder and return its notes; if it raises, nothing changes."""
-        draft = f"{self.root}/_draft-{uuid.uuid4().hex}"
-        notes = _fill(self.spark, draft, write)
+    def _new_path(self) -> str:
+        return f"{self.root}/_draft-{uuid.uuid4().hex}"
+
+    def _go_live(self, path: str) -> str:
         if files.exists(self.spark, self.path):
-            self._retire_previous()
+            self._retire(files.find(self.spark, self._previous))
             files.move(self.spark, self.path, self._previous)
-        files.move(self.spark, draft, self.path)
-        self._retire_previous()
-        return Version(self.path, notes)
+        files.move(self.spark, path, self.path)
+        return self.path
 
-    def _retire_previous(self) -> None:
-        if files.exists(self.spark, self._previous):
-            files.retire(self.spark, self._previous, f"{self.root}/{files.ARCHIVE}/{uuid.uuid4()}")
+    def _stale_paths(self) -> list[str]:
+        replaced = files.exists(self.spark, self.path) and files.find(self.spark, self._previous)
+        return files.find(self.spark, f"{self.root}/_draft-*") + (replaced or [])
 
 
-class VersionedFolder:
+class VersionedFolder(Output):
     """A series of ``version=N`` folders of which only the fully written ones count."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
+        self.names = CatalogNames(spark, root)
+        self._pattern = f"{root}/version={'[0-9]' * 9}"
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""
         published = self._published()
-        return _version(self.spark, published[-1]) if published else None
-
-    def publish(self, write: Callable[[str], dict]) -> Version:
-        """Let ``write`` fill a new folder and return its notes; if it raises, nothing changes."""
-        taken = files.find(self.spark, f"{self.root}/version=*")
-        number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
-        path = f"{self.root}/version={number:09d}"
-        notes = _fill(self.spark, path, write)
-        live = self.live_paths() if notes.get("parts", 1) > 1 else []
-        for old in taken:
-            if old not in live:
-                name = old.rpartition("/")[2]
-                files.retire(self.spark, old, f"{self.root}/{files.ARCHIVE}/{name}")
-        return Version(path, notes)
+        return self._version(published[-1]) if published else None
 
     def live_paths(self) -> list[str]:
         """The folders that make up the present contents, oldest first."""
-        current = self.current()
-        if current is None:
-            return []
-        published = [path for path in self._published() if path <= current.path]
-        return published[-current.notes.get("parts", 1):]
-
-    def superseded_paths(self) -> list[str]:
-        """Versions that earlier runs wrote and later ones replaced, for a retention policy."""
-        return files.find(self.spark, f"{self.root}/{files.ARCHIVE}/*")
+        published = self._published()
+        return published and published[-self._version(published[-1]).notes.get("parts", 1):]
 
     def _published(self) -> list[str]:
-        markers = files.find(self.spark, f"{self.root}/version=*/{MARKER}")
+        markers = files.find(self.spark, f"{self._pattern}/{MARKER}")
         return [marker.removesuffix(f"/{MARKER}") for marker in markers]
 
+    def _new_path(self) -> str:
+        taken = files.find(self.spark, self._pattern)
+        number = int(taken[-1].rpartition("=")[2]) + 1 if taken else 1
+        return f"{self.root}/version={number:09d}"
+
+    def _go_live(self, path: str) -> str:
+        self.names.switch(path)
+        return path
+
+    def _stale_paths(self) -> list[str]:
+        return sorted(set(files.find(self.spark, self._pattern)).difference(self.live_paths()))
+
+    def _retire(self, paths: Sequence[str]) -> list[Version]:
+        if paths and self.names.recorded():
+            # A writer may have been killed between its marker and the switch.
+            if current := self.current():
+                self.names.switch(current.path)
+            paths = [path for path in paths if not self.names.hold(path)]
+            self.names.let_readers_finish()
+        return super()._retire(paths)
+
 
 class StoredTable(VersionedFolder):
     """A Parquet table that starts empty and is replaced whole or extended batch by batch.
@@ -170,7 +267,13 @@ class StoredTable(VersionedFolder):
             rows = matching(rows.select("*", key), keys.select(key), "_key").drop("_key")
         if self.keys and len(paths) > 1:
             rows = latest_per_key(rows, self.keys, ["version"])
-        return rows.select(self.schema.names)
+        return rows.select(*map(named, self.schema.names))
+
+    def register(self, name: str) -> None:
+        """Make the table readable as ``name`` by all who share the catalog, through every reload."""
+        with WriterLock(self.spark, self.root):
+            current = self.current()
+            self.names.register(name, self.schema, current and current.path)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, is already stored."""
@@ -193,6 +296,8 @@ class StoredTable(VersionedFolder):
         """Append ``rows``; in a keyed table they must have distinct keys and act as an upsert."""
         if batch_id is not None and self.has_batch(batch_id):
             return
+        if self.names.recorded():
+            raise ValueError(f"{self.root} has a name in a catalog, so it can only be replaced")
         parts = len(self.live_paths()) + 1
         self._write(rows, parts=parts, batch_id=batch_id)
         if parts > self.MAX_PARTS:
