@@ -1,15 +1,17 @@
 """Spreadsheet-ready CSV reports that replace their predecessor in one step."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from perkmart.functions.cells import cell_text
+from perkmart.sources.files import NewFolder
 from perkmart.sources.stored import FixedFolder, Version
 
+SINGLE_FILE = "report.csv"
+
 # Quotes are doubled as spreadsheets expect, and padding is kept.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
@@ -25,17 +27,35 @@ def as_cells(rows: DataFrame) -> DataFrame:
     return numbered.selectExpr(*texts).toDF(*rows.columns)
 
 
+def read_cells(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """The cells of report files as text, with null for an empty cell."""
+    texts = StructType([StructField(name, StringType()) for name in columns])
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
+    return reader.csv(paths, texts).replace("", None)
+
+
+def _write_as_one_file(cells: DataFrame, path: str) -> None:
+    """All tasks write their rows side by side, and the parts are then joined behind one header."""
+    spark, names = cells.sparkSession, F.struct(*map(F.lit, cells.columns))
+    parts = NewFolder(spark, f"{path}/_parts")
+    cells.write.mode("append").options(**_DIALECT).csv(parts.path)
+    header = spark.sql("values (0)").select(F.to_csv(names, _DIALECT)).first()[0]
+    parts.join_parts(f"{path}/{SINGLE_FILE}", head=f"{header}\n")
+
+
 class CsvReport(FixedFolder):
     """A report made of CSV part files, each with the header, whose names follow the row order."""
 
     def replace(self, rows: DataFrame, single_file: bool = False, **notes) -> Version:
-        """Write ``rows`` in their order. ``single_file`` passes them through one task."""
+        """Write ``rows`` in their order: as parts, or with ``single_file`` as ``report.csv``."""
 
         def write(path: str) -> dict:
             written = Observation()
-            cells = as_cells(rows.coalesce(1) if single_file else rows)
-            counted = cells.observe(written, F.count("*").alias("rows"))
-            counted.write.mode("append").options(**_DIALECT).csv(path)
+            cells = as_cells(rows).observe(written, F.count("*").alias("rows"))
+            if single_file:
+                _write_as_one_file(cells, path)
+            else:
+                cells.write.mode("append").options(**_DIALECT, header=True).csv(path)
             return {**notes, **written.get, "columns": rows.columns}
 
         return self.publish(write)
@@ -45,6 +65,4 @@ class CsvReport(FixedFolder):
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"no report has been published in {self.root}")
-        texts = StructType([StructField(name, StringType()) for name in current.notes["columns"]])
-        reader = self.spark.read.options(**_DIALECT, multiLine=True)
-        return reader.csv(current.path, texts).replace("", None)
+        return read_cells(self.spark, [current.path], current.notes["columns"])
