@@ -27,6 +27,8 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'{_OPEN_CELL}"|[^",][^,]*+|'
+# The whole text of a record that stops inside a quoted cell.
+UNFINISHED_RECORD = rf"(?:(?>{_CELL}),)*+{_OPEN_CELL}"
 _WELL_QUOTED = rf"^(?>{_CELL})(?:,(?>{_CELL}))*+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -42,7 +44,7 @@ def split_cells(line: str) -> str:
 
 def ends_in_quotes(line: str) -> str:
     """Whether a line that begins a record stops in the middle of a quoted cell."""
-    return rf"({line}) rlike r'^(?:(?>{_CELL}),)*+{_OPEN_CELL}\z'"
+    return rf"({line}) rlike r'^{UNFINISHED_RECORD}\z'"
 
 
 def unquote(cell: str) -> str:

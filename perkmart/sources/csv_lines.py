@@ -1,6 +1,7 @@
 """CSV files held as headers and a frame of text lines, turned into typed rows by header name."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,10 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from perkmart.functions import cells
-from perkmart.sources.csv_records import UnusableFile, multi_line_records, single_line_records
-from perkmart.sources.scratch import materialize, small_frame
+from perkmart.sources.csv_records import (
+    UnusableFile,
+    find_header,
+    joined_records,
+    without_carriage_return,
+)
+from perkmart.sources.scratch import small_frame
+from perkmart.sources.text_files import TextFiles
 
 _TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
+_FILES_AT_ONCE = 16
 
 
 def split_lines(lines: DataFrame, expected_cells: str = "expected_cells") -> DataFrame:
@@ -112,15 +120,27 @@ class CsvFile:
 def open_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFile:
     """Open a CSV file, or a folder of parts, each of which is read by its own header.
 
-    Size, name and compression never change the result. A quoted cell may hold line breaks only
-    with ``multi_line``, which costs a shuffle; otherwise such a line is broken.
+    Size, name, compression, line endings and blank lines before a header never change the result.
+    A quoted cell may hold line breaks only with ``multi_line``, which costs two shuffles; otherwise
+    such a line is broken.
     """
-    records = (multi_line_records if multi_line else single_line_records)(spark, path)
-    firsts = records.where("is_header").selectExpr("file", f"{cells.header_names('line')} as names")
-    headers = [row.names for row in firsts.select("names").distinct().orderBy("names").collect()]
-    lines = records.where("not is_header")
-    if len(headers) < 2:
-        return CsvFile(headers, lines.select("line"))
-    numbers = small_frame(spark, enumerate(headers), "header int, names array<string>")
-    by_file = materialize(firsts.join(numbers, "names").drop("names"))
-    return CsvFile(headers, lines.join(by_file, "file").select("line", "header"))
+    source = TextFiles(spark, path)
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        found = [*filter(None, pool.map(lambda p: find_header(spark, p, multi_line), source.paths()))]
+    numbers = {line: n for n, line in enumerate(sorted({header.line for header in found}))}
+    spelled = small_frame(spark, zip(numbers), "line string")
+    headers = [row[0] for row in spelled.selectExpr(cells.header_names("line")).collect()]
+
+    def with_value(lines: DataFrame, name: str, values: list[int]) -> DataFrame:
+        """Add each file's own value, which takes a join only if the files differ in it."""
+        if len(set(values)) < 2:
+            return lines.withColumn(name, F.lit(max(values, default=0)))
+        by_file = zip((header.file for header in found), values)
+        return lines.join(small_frame(spark, by_file, f"file string, {name} long"), "file")
+
+    lines = source.lines([header.file for header in found])
+    lines = with_value(lines, "header_end", [header.end for header in found])
+    lines = lines.where("offset >= header_end").drop("header_end")
+    records = without_carriage_return(joined_records(lines) if multi_line else lines)
+    records = with_value(records, "header", [numbers[header.line] for header in found])
+    return CsvFile(headers, records.selectExpr("line", "int(header) as header"))

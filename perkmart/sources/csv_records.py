@@ -1,40 +1,73 @@
-"""The records of CSV files of any size, read by many tasks at once.
+"""The headers and records of CSV files of any size, read by many tasks at once.
 
-Both readers give ``file``, ``line`` (a whole record) and ``is_header``.
+A file's header is its first line with more than blanks, tabs and byte-order marks. Lines end with LF
+or CRLF, and the last one needs neither.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from perkmart.functions import cells
 from perkmart.retry import PermanentFailure
-from perkmart.sources.scratch import materialize
+from perkmart.sources import files
+from perkmart.sources.scratch import materialize, temporarily_stored
 
+MAX_HEADER_BYTES = 1 << 22
 _BLOCK = ["file", "block"]
+_BLANK = " \t\N{BYTE ORDER MARK}"
 
 
 class UnusableFile(PermanentFailure):
     """A file's own contents keep it from loading."""
 
 
-def _lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Each line with its ``file``, the ``block`` that one task reads, and its ``place`` there."""
-    return spark.read.text(path, **options).selectExpr(
-        "_metadata.file_path as file",
-        "_metadata.file_block_start as block",
-        "monotonically_increasing_id() as place",
-        "value as line",
-    )
+class Header(NamedTuple):
+    """A file's header ``line``, and the byte offset from which its records follow."""
+
+    file: str
+    line: str
+    end: int
+
+
+def _first_lines(spark: SparkSession, path: str) -> Iterator[bytes]:
+    rest = b""
+    with closing(files.read_start(spark, path)) as pieces:
+        for piece in pieces:
+            *lines, rest = (rest + piece).split(b"\n")
+            yield from lines
+            if len(rest) > MAX_HEADER_BYTES:
+                break
+    yield rest
 
 
-def single_line_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every line is a record, so nothing is shuffled."""
-    firsts = _lines(spark, path).where("block = 0").groupBy("file")
-    headers = firsts.agg(F.min_by("line", "place").alias("line"), F.lit(True).alias("is_header"))
-    # The CSV reader knows which line is a file's first. With no quote character and a separator
-    # that cannot occur inside a line, it passes every later line through untouched.
-    others = spark.read.csv(path, "line string", header=True, quote="", sep="\n\n", nullValue="\n")
-    return headers.union(others.select("_metadata.file_path", "line", F.lit(False)))
+def find_header(spark: SparkSession, path: str, multi_line: bool) -> Header | None:
+    """Read a file just as far as its header goes. A blank file has none."""
+    parts, end, size, is_open = [], 0, 0, False
+    with closing(_first_lines(spark, path)) as lines:
+        for line in lines:
+            text, end = line.decode(errors="replace"), end + len(line) + 1
+            if size + len(line) > MAX_HEADER_BYTES:
+                raise UnusableFile(f"the header of {path} does not end")
+            if not parts and not text.removesuffix("\r").strip(_BLANK):
+                continue
+            parts.append(text)
+            size += len(line) + 1
+            record = f'"{text}' if is_open else text.removeprefix("\N{BYTE ORDER MARK}")
+            is_open = multi_line and re.fullmatch(cells.UNFINISHED_RECORD, record)
+            if not is_open:
+                break
+    return Header(path, "\n".join(parts).removesuffix("\r"), end) if parts else None
+
+
+def without_carriage_return(records: DataFrame) -> DataFrame:
+    """Each ``line`` without what is left of a CRLF at its end."""
+    ending = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return records.withColumn("line", F.expr(ending))
 
 
 def _accumulated(rows: DataFrame, order: WindowSpec) -> DataFrame:
@@ -54,40 +87,34 @@ def _state(before: Column) -> Column:
     return F.coalesce("sets", before) != F.col("flips")
 
 
-def multi_line_records(spark: SparkSession, path: str) -> DataFrame:
-    """Quoted cells may hold line breaks. A file that ends inside one is refused.
+def joined_records(lines: DataFrame) -> DataFrame:
+    """``file`` and ``line``, where the lines of a quoted cell have become one record.
 
     A task cannot know whether its block starts inside a cell. So each block is worked out for both
-    cases, and the blocks' summaries, one row each, then tell which case holds.
+    cases, and the blocks' summaries, one row each, then tell which case holds. A file that ends
+    inside a cell is refused.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
-    in_file = Window.partitionBy("file").orderBy("block")
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    unmarked = F.expr(cells.without_byte_order_mark("line"))
-    text = F.when(opens_file, unmarked).otherwise(F.col("line"))
-    lines = _lines(spark, path, lineSep="\n").withColumn("line", text)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("offset")
     opens, stays_open = (F.expr(cells.ends_in_quotes(line)) for line in ("line", """'"' || line"""))
     step = {"sets": F.when(opens == stays_open, opens), "flips": opens & ~stays_open}
-    lines = materialize(_accumulated(lines.withColumns(step), in_block))
-
+    stepped = _accumulated(lines.withColumns(step), in_block)
     # The lines that end a record are counted for both cases as well.
-    blocks = lines.groupBy(*_BLOCK).agg(
-        *(F.max_by(name, "place").alias(name) for name in ("sets", "flips")),
-        *(F.count_if(~_state(F.lit(case))).alias(f"ends_if_{case}") for case in (False, True)),
-    )
-    blocks = _accumulated(blocks, in_file).withColumn("left_open", _state(F.lit(False)))
-    blocks = blocks.withColumn("starts_open", F.lag("left_open", default=False).over(in_file))
-    ends = F.when(F.col("starts_open"), F.col("ends_if_True")).otherwise(F.col("ends_if_False"))
-    blocks = materialize(blocks.withColumn("records_before", F.sum(ends).over(in_file) - ends))
-    endings = blocks.groupBy("file").agg(F.max_by("left_open", "block").alias("left_open"))
-    if unfinished := endings.where("left_open").first():
-        raise UnusableFile(f"{unfinished.file} ends inside a quoted cell")
-
-    known = lines.join(blocks.select(*_BLOCK, "starts_open", "records_before"), _BLOCK)
-    is_last = (~_state(F.col("starts_open"))).cast("long")
-    number = F.col("records_before") + F.sum(is_last).over(in_block) - is_last
-    parts = F.array_sort(F.collect_list(F.struct("block", "place", "line")))
-    joined = known.withColumn("number", number).groupBy("file", "number").agg(
-        F.regexp_replace(F.array_join(parts["line"], "\n"), r"\r\z", "").alias("line")
-    )
-    return materialize(joined.select("file", "line", (F.col("number") == 0).alias("is_header")))
+    ends = {f"ends_if_{case}": F.count_if(~_state(F.lit(case))).over(in_block) for case in (False, True)}
+    ends_so_far = F.expr("if(starts_open, ends_if_True, ends_if_False)")
+
+    with temporarily_stored(stepped.withColumns(ends)) as lines:
+        in_file = Window.partitionBy("file").orderBy("block")
+        blocks = lines.groupBy(*_BLOCK).agg(*(F.max_by(n, "offset").alias(n) for n in [*step, *ends]))
+        blocks = _accumulated(blocks, in_file).withColumn("left_open", _state(F.lit(False)))
+        blocks = blocks.withColumn("starts_open", F.lag("left_open", default=False).over(in_file))
+        before = F.sum(ends_so_far).over(in_file) - ends_so_far
+        blocks = materialize(blocks.withColumn("records_before", before))
+        endings = blocks.groupBy("file").agg(F.max_by("left_open", "block").alias("left_open"))
+        if unfinished := endings.where("left_open").first():
+            raise UnusableFile(f"{unfinished.file} ends inside a quoted cell")
+
+        known = lines.join(blocks.select(*_BLOCK, "starts_open", "records_before"), _BLOCK)
+        number = F.col("records_before") + ends_so_far + _state(F.col("starts_open")).cast("long")
+        parts = F.array_sort(F.collect_list(F.struct("block", "offset", "line")))
+        records = known.groupBy("file", number).agg(F.array_join(parts["line"], "\n").alias("line"))
+        return materialize(records.select("file", "line"))
