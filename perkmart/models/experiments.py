@@ -4,28 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.functions.dates import safe_date
 from perkmart.functions.money import sum_or_zero, zero_if_null
-from perkmart.plans.journeys import with_trimmed_id
-from perkmart.plans.staging import TILL_DATE_FORMATS
-from perkmart.sources.raw import read_raw, read_side_table
+from perkmart.plans.purchases import read_spending
+from perkmart.sources.raw import read_side_table
 
 _ARMS = {"mailed": True, "held_out": False}
 
 
-def daily_spending(headers: DataFrame, basket_lines: DataFrame) -> DataFrame:
-    """Gross sales per customer and ``day``. Of a basket's bookings, the first counts."""
-    day = safe_date("basket_date", TILL_DATE_FORMATS).alias("day")
-    booked = with_trimmed_id(headers).select("transaction_id", day, "customer_id").dropna()
-    first = F.min(F.struct("day", "customer_id")).alias("first")
-    firsts = booked.groupBy("transaction_id").agg(first)
-    gross = with_trimmed_id(basket_lines).groupBy("transaction_id").agg(
-        F.sum("sales_before_discount").alias("gross")
-    )
-    baskets = firsts.join(gross, "transaction_id").select("first.*", "gross")
-    return baskets.groupBy("customer_id", "day").agg(F.sum("gross").alias("gross"))
-
-
 def _participants(audience: DataFrame, spending: DataFrame, days: int) -> DataFrame:
     """Each customer's first draw per campaign, and their spending ``before`` and ``after`` it.
 
@@ -92,6 +77,5 @@ def holdout_lift(audience: DataFrame, spending: DataFrame, days: int = 56) -> Da
 
 def campaign_holdout_lift(spark: SparkSession, data_dir: str, days: int = 56) -> DataFrame:
     """The gross sales that each campaign's mailing caused, in baskets with or without a voucher."""
-    headers = read_side_table(spark, data_dir, "basket_headers")
-    spending = daily_spending(headers, read_raw(spark, data_dir, "bucket_sales"))
-    return holdout_lift(read_side_table(spark, data_dir, "campaign_audience"), spending, days)
+    audience = read_side_table(spark, data_dir, "campaign_audience")
+    return holdout_lift(audience, read_spending(spark, data_dir), days)

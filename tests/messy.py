@@ -4,7 +4,7 @@ import datetime
 import random
 from pathlib import Path
 
-from perkmart.schemas import MANIFEST, RAW_SCHEMAS
+from perkmart.schemas import MANIFEST, RAW_SCHEMAS, SIDE_SCHEMAS
 from tests.support import write_tables
 
 BIG = 2**62
@@ -246,5 +246,25 @@ def messy_inbox() -> dict[str, list[dict]]:
     return {"inbox_files": files, "inbox_lines": lines[::-1]}
 
 
+def messy_mailings(seed: int = 1) -> dict[str, list[dict]]:
+    """Overlapping mailings, and the buyers of the messy baskets, many of them booked twice."""
+    make = _Maker(seed)
+    pick, rarely = make.random.randrange, make.rarely
+    tables = {
+        "campaign_audience": [
+            (rarely(pick(6), None), make.customer(), rarely(make.day(), None), rarely(True, False, None))
+            for _ in range(500)
+        ],
+        "basket_headers": [
+            (make.padded(f"T{pick(260)}"), make.customer(), make.date(make.day(), slash_chance=0.5))
+            for _ in range(400)
+        ],
+    }
+    return {
+        table: make.with_repeats([dict(zip(SIDE_SCHEMAS[table].names, row)) for row in rows])
+        for table, rows in tables.items()
+    }
+
+
 def write_messy_tables(folder: Path, seed: int = 1) -> str:
-    return write_tables(folder, **messy_raw_tables(seed), **messy_inbox())
+    return write_tables(folder, **messy_raw_tables(seed), **messy_inbox(), **messy_mailings(seed))
