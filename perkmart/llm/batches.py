@@ -16,6 +16,8 @@ _CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_LONG_WORD_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -182,6 +184,18 @@ def between(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return enclosed[:-1]
 
 
+def word_edges(
+    offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of ``inside`` bytes in each text, also split before ``cuts``."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[offsets] = False
+    if cuts is not None:
+        joined[:-1] &= ~cuts
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 class Words:
     """The words of a chunk of texts: the runs of ``inside`` bytes, also split before ``cuts``.
 
@@ -196,13 +210,7 @@ class Words:
         inside: np.ndarray,
         cuts: np.ndarray | None = None,
     ):
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[offsets] = False
-        if cuts is not None:
-            joined[:-1] &= ~cuts
-        self.starts = np.flatnonzero(inside & ~joined[:-1])
-        self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        self.starts, self.ends = word_edges(offsets, inside, cuts)
         self.bounds = np.searchsorted(self.starts, offsets)
         spelled = binary_array(data[inside], offsets_of(self.ends - self.starts))
         encoded = spelled.dictionary_encode()
@@ -239,13 +247,29 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return combine(*(hashes[step : step + count] for step in range(length)))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word between white space, with A-Z in lower case, and each text's bounds.
+
+    All words are hashed at once, eight bytes at a time. Only very long ones are taken one by one.
+    """
+    data, offsets = flat_bytes(texts)
+    (starts, ends), spelled = word_edges(offsets, not_blank(data)), data.tobytes().lower() + bytes(8)
+    eights, lengths = np.ndarray(len(data), "<u8", spelled, strides=(1,)), ends - starts
+    hashes, unfinished = lengths.astype(np.uint64) * _ODD, slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        part = eights[starts[unfinished] + done] & _LOW_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = scrambled(scrambled(hashes[unfinished] ^ part) * _ODD)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(spelled[starts[word] : ends[word]])
+    return hashes, starts.searchsorted(offsets)
+
+
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, as sorted 64-bit hashes."""
-    data, offsets = flat_bytes(texts)
-    words = Words(lowered(data), offsets, not_blank(data))
-    hashes = words.values(xxhash.xxh3_64_intdigest)
+    hashes, bounds = word_hashes(texts)
     windows = window_hashes(hashes, length)
-    for start, end in pairwise(words.bounds.tolist()):
+    for start, end in pairwise(bounds.tolist()):
         if end - start < length:
             yield window_hashes(hashes[start:end], max(end - start, 1))
         else:

@@ -4,18 +4,20 @@ An anchor (x, y) says that the same seed starts at word x of one document and wo
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from math import ceil
+from math import ceil, inf
 from typing import NamedTuple
 
 import numpy as np
 
 Anchor = tuple[int, int]
+# How far an alignment gets from its anchor: our words, their words and edits.
+Reach = tuple[int, int, int]
 
 # An anchor pays for a gap of this many words in each document.
 _ANCHOR_WORTH = 64
-# An extension gives up once this many edits have not been made good by matches.
-_MAX_UNPAID_EDITS = 6
-_RUN_WORDS = 3
+# A first, quick extension turns back after so many edits that no matches make good. If that gives no
+# passage, an exact one follows.
+_QUICK_PATIENCE = 6
 
 
 class Alignment(NamedTuple):
@@ -82,94 +84,161 @@ def chains(anchors: Iterable[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
-def _shared_runs(ours: list, theirs: list, length: int) -> list[Anchor]:
-    """An anchor at the start of every run of ``length`` or more words that both sides hold."""
-    places: dict[tuple, dict] = {}
-    our_runs, their_runs = (
-        list(zip(*(side[step:] for step in range(length)))) for side in (ours, theirs)
-    )
-    shared = set(our_runs).intersection(their_runs)
-    for y, run in enumerate(their_runs):
-        if run in shared:
-            places.setdefault(run, {}).setdefault(theirs[y - 1] if y else None, []).append(y)
-    return [
-        (x, y)
-        for x, run in enumerate(our_runs)
-        if run in shared
-        for before, ys in places[run].items()
-        if not x or before != ours[x - 1]
-        for y in ys
-    ]
-
-
-def _extend(ours: list, theirs: list, x: int, y: int, penalty: float) -> tuple[int, int, int]:
-    """The best end (x, y, edits) of an alignment that begins at (x, y).
-
-    Per number of edits, only the furthest point of each diagonal is kept (Zhang et al., "A Greedy
-    Algorithm for Aligning DNA Sequences", 2000).
-    """
-    best, best_score, front, edits = (x, y, 0), (x + y) / 2, {y - x: x}, 0
-    our_end, their_end = len(ours), len(theirs)
-    while front:
-        following = {}
-        for shift, x in front.items():
-            while x < our_end and x + shift < their_end and ours[x] == theirs[x + shift]:
-                x += 1
-            score = x + shift / 2 - edits * penalty
-            if score > best_score:
-                best, best_score = (x, x + shift, edits), score
-            if score > best_score - _MAX_UNPAID_EDITS * penalty:
-                for moved, reached in ((shift, x + 1), (shift - 1, x + 1), (shift + 1, x)):
-                    inside = reached <= our_end and reached + moved <= their_end
-                    if inside and following.get(moved, -1) < reached:
-                        following[moved] = reached
-        front, edits = following, edits + 1
-    return best
-
-
-def align(ours: list, theirs: list, chain: Iterable[Anchor], identity: float) -> list[Alignment]:
-    """The stretches along ``chain`` in which at least ``identity`` of the words need no edit.
-
-    Each anchor beyond the last stretch is extended both ways. Neighbouring stretches are joined
-    if the whole stays similar enough even when all words between them count as edits.
-    """
-    penalty, found = 1 / max(1 - identity, 1e-9), []
-    floor_x = floor_y = 0
-    for x, y in chain:
-        if x < floor_x:
-            continue
-        continues = bool(found) and y >= floor_y
-        behind = ours[floor_x:x][::-1], theirs[floor_y if continues else 0 : y][::-1]
-        back_x, back_y, back_edits = _extend(*behind, 0, 0, penalty)
-        end_x, end_y, edits = _extend(ours, theirs, x, y, penalty)
-        if end_x == x:
-            continue
-        stretch = Alignment(x - back_x, end_x, y - back_y, end_y, back_edits + edits)
-        if continues:
-            last, gap = found[-1], max(stretch.start - floor_x, stretch.source_start - floor_y)
-            total = last.edits + gap + stretch.edits
-            joined = last._replace(end=end_x, source_end=end_y, edits=total)
-            if joined.identity() >= identity:
-                stretch = joined
-                found.pop()
-        found.append(stretch)
-        floor_x, floor_y = end_x, end_y
-    return found
-
-
-def search(ours: np.ndarray, theirs: np.ndarray, min_words: int, identity: float) -> list[Alignment]:
-    """The alignments of ``min_words`` or more between two texts that come without anchors."""
-    # Most pairs have no stretch of which the other side holds enough words, in whatever order.
-    held = np.fromiter(map(set(theirs.tolist()).__contains__, ours.tolist()), bool)
+def _could_align(ours: list, theirs: list, min_words: int, identity: float) -> bool:
+    """Whether the other side holds enough words of any stretch of ours, in whatever order."""
+    held = np.fromiter(map(set(theirs).__contains__, ours), bool)
     surplus = np.append(0, np.cumsum(held - identity))
-    if not (surplus[min_words:] - np.minimum.accumulate(surplus)[:-min_words] > -1e-6).any():
+    return (surplus[min_words:] - np.minimum.accumulate(surplus)[:-min_words] > -1e-6).any()
+
+
+def _score(reach: Reach) -> float:
+    """Matches less edits, which rises along a passage and falls beyond its ends."""
+    return (reach[0] + reach[1]) / 2 - 2 * reach[2]
+
+
+class _Aligner:
+    """Extends anchors of two texts into passages."""
+
+    def __init__(self, ours: list, theirs: list, min_words: int, identity: float):
+        self.forward, self.backward = (ours, theirs), (ours[::-1], theirs[::-1])
+        self.sizes, self.min_words, self.identity = (len(ours), len(theirs)), min_words, identity
+        self.penalty = 1 / max(1 - identity, 1e-9)
+        # A passage that makes up for a greater lack of matches has another on one side of it.
+        self.slack = 2 * min_words
+
+    def _reaches(
+        self, sides: tuple, start: Anchor, end: Anchor, patience: float = inf, most_edits: float = inf
+    ) -> list[Reach]:
+        """For each number of edits that leads to a further match, the furthest such match.
+
+        Per number of edits, only the furthest point of each diagonal is kept (Ukkonen, "Algorithms
+        for Approximate String Matching", 1985), unless its score lags by ``patience``.
+        """
+        (ours, theirs), (first_x, first_y), (end_x, end_y) = sides, start, end
+        front, passed, reaches = {first_y - first_x: first_x}, {}, [(0, 0, 0)]
+        edits = best_score = best_surplus = 0
+        while front and edits <= most_edits + 1e-9:
+            following, matched, furthest = {}, first_x + reaches[-1][0], None
+            for shift, x in front.items():
+                while x < end_x and x + shift < end_y and ours[x] == theirs[x + shift]:
+                    x += 1
+                last, seen = x, passed.get(shift, first_y - shift)
+                while last > matched and last > seen:
+                    if ours[last - 1] == theirs[last - 1 + shift]:
+                        matched, furthest = last, (last - first_x, last + shift - first_y, edits)
+                    last -= 1
+                passed[shift], our_words, their_words = x, x - first_x, x + shift - first_y
+                score = _score((our_words, their_words, edits))
+                surplus = max(our_words, their_words) - edits * self.penalty
+                if score > best_score:
+                    best_score = score
+                if surplus > best_surplus:
+                    best_surplus = surplus
+                if score > best_score - patience and surplus >= best_surplus - self.slack:
+                    for moved, reached in ((shift, x + 1), (shift - 1, x + 1), (shift + 1, x)):
+                        if following.get(moved, -1) < reached <= end_x and reached + moved <= end_y:
+                            following[moved] = reached
+            if furthest:
+                reaches.append(furthest)
+            front, edits = following, edits + 1
+        return reaches
+
+    def _both_ways(self, anchor: Anchor, low: Anchor, high: Anchor, **limits: float) -> list:
+        mirrored = ((self.sizes[0] - x, self.sizes[1] - y) for x, y in (anchor, low))
+        return [
+            self._reaches(self.backward, *mirrored, **limits),
+            self._reaches(self.forward, anchor, high, **limits),
+        ]
+
+    def _exact(self, anchor: Anchor) -> Alignment | None:
+        """The best passage through ``anchor`` of all that are too short to hold two others."""
+        (x, y), longest = anchor, ceil(2 * self.min_words / self.identity)
+        rows, columns = (
+            np.arange(max(place - longest, 0), min(place + longest, size))
+            for place, size in zip(anchor, self.sizes)
+        )
+        ours, theirs = (side[own[0] : own[-1] + 1] for side, own in zip(self.forward, (rows, columns)))
+        equal = np.nonzero(np.array(ours)[:, None] == np.array(theirs))
+        rows, columns = rows[equal[0]], columns[equal[1]]
+
+        # Only words with an equal one near the anchor's diagonal can match. That bounds the search.
+        held = np.unique(rows[abs(columns - rows - y + x) <= longest / self.penalty])
+        spans = held[held >= x] - held[held <= x, None] + 1
+        matches = np.flatnonzero(held >= x) - np.flatnonzero(held <= x)[:, None] + 1
+        possible = self._accepts(spans, spans, spans - matches)
+        if not possible.any():
+            return None
+        low, high = held[possible.any(axis=1).argmax()], held[held >= x][possible.any(axis=0)][-1] + 1
+        most_edits = matches[possible].max() / self.identity / self.penalty
+        corners = (int(low), 0), (int(high), self.sizes[1])
+        return self._best(anchor, *self._both_ways(anchor, *corners, most_edits=most_edits))
+
+    def _accepts(self, ours, theirs, edits):
+        """Whether stretches of these lengths and edits are passages, for numbers or arrays."""
+        similar = edits <= (1 - self.identity) * np.maximum(ours, theirs) + 1e-9
+        return similar & (ours >= self.min_words)
+
+    def _best(self, anchor: Anchor, behind: list[Reach], ahead: list[Reach]) -> Alignment | None:
+        """Of all passages between a reach behind and one ahead, the highest-scoring and longest."""
+        back, on = (max(reversed(side), key=_score) for side in (behind, ahead))
+        if not self._accepts(*map(sum, zip(back, on))):
+            onward, best = np.array(ahead[::-1]).T, -inf
+            for earlier in behind:
+                totals = onward + np.array(earlier)[:, None]
+                scores = np.where(self._accepts(*totals), _score(totals), -inf)
+                if scores.max() >= best:
+                    best, back, on = scores.max(), earlier, ahead[-1 - scores.argmax()]
+            if best == -inf:
+                return None
+        x, y = anchor
+        return Alignment(x - back[0], x + on[0], y - back[1], y + on[1], back[2] + on[2])
+
+    def _continued(self, last: Alignment, anchor: Anchor, back: Reach, on: Reach) -> Alignment | None:
+        """``last`` carried on across a short gap, all of whose words count as edits."""
+        x, y = anchor
+        gap = max(x - back[0] - last.end, y - back[1] - last.source_end)
+        edits = last.edits + gap + back[2] + on[2]
+        joined = last._replace(end=x + on[0], source_end=y + on[1], edits=edits)
+        is_short = gap * (self.penalty - 1) <= self.slack
+        return joined if is_short and joined.identity() >= self.identity else None
+
+    def along(self, chain: Iterable[Anchor]) -> list[Alignment]:
+        found, failed = [], None
+        (ours, theirs), floor = self.forward, (0, 0)
+        for anchor in chain:
+            x, y = anchor
+            in_failed_run = failed and ours[failed[0] : x] == theirs[failed[1] : y]
+            if x < floor[0] or in_failed_run or ours[x] != theirs[y]:
+                continue
+            follows = bool(found) and y >= floor[1]
+            low = floor if follows else (0, 0)
+            sides = self._both_ways(anchor, low, self.sizes, patience=_QUICK_PATIENCE)
+            natural = (max(reversed(side), key=_score) for side in sides)
+            if passage := follows and self._continued(found[-1], anchor, *natural):
+                found.pop()
+            passage = passage or self._best(anchor, *sides) or self._exact(anchor)
+            failed = None if passage else anchor
+            if passage:
+                found.append(passage)
+                floor = passage.end, passage.source_end
+        return found
+
+
+def align(
+    ours: list, theirs: list, anchors: Iterable[Anchor], identity: float, min_words: int = 1
+) -> list[Alignment]:
+    """The passages along the chains of ``anchors``, the best chain first.
+
+    A passage begins and ends with a matching word, has ``min_words`` of ours, and needs no edit for
+    at least ``identity`` of its longer side. Each anchor outside the passages so far is extended
+    both ways, as far as a passage through it can reach.
+    """
+    if not _could_align(ours, theirs, min_words, identity):
         return []
-    certain_run = ceil(identity * min_words / ((1 - identity) * min_words + 1) - 1e-9)
-    sides, found, covered = (ours.tolist(), theirs.tolist()), [], np.zeros(len(ours), bool)
-    for chain in chains(_shared_runs(*sides, min(certain_run, _RUN_WORDS))):
-        for stretch in align(*sides, [(x, y) for x, y in chain if not covered[x]], identity):
-            if stretch.end - stretch.start >= min_words:
-                if not covered[stretch.start : stretch.end].all():
-                    found.append(stretch)
-                covered[stretch.start : stretch.end] = True
+    aligner, found = _Aligner(ours, theirs, min_words, identity), []
+    covered = np.zeros(len(ours), bool)
+    for chain in chains(anchors):
+        for passage in aligner.along([anchor for anchor in chain if not covered[anchor[0]]]):
+            found.append(passage)
+            covered[passage.start : passage.end] = True
     return found

@@ -1,14 +1,7 @@
-"""Find and remove long passages that repeat across documents, even with small edits.
+"""Find and remove long passages that repeat across documents, even with edits.
 
-Seeds are word k-mers chosen by winnowing (Schleimer et al., 2003). Each is joined only to its
-first occurrence, so a passage that a third of the corpus shares costs one match per occurrence.
-The matches of two documents are chained, and the words around each chain are aligned.
-
-A first occurrence can be a mere excerpt, and hide a later document that has the whole passage.
-Where a match led to no passage, a second round therefore takes whole passages as its seeds.
-
-These two passes settle copies cheaply, but edits can spoil all their seeds. The text that is left
-is searched with :mod:`perkmart.llm.probes`, which depend neither on long runs nor on first holders.
+:mod:`perkmart.llm.seeds` joins the k-mers that documents share. Where two documents share enough of
+them, :mod:`perkmart.llm.chaining` chains the matches and aligns the words along each chain.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,217 +9,39 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmart.llm import batches, chaining, probes
+from perkmart.llm import batches, chaining, seeds
 from perkmart.llm.corpus import Workspace, texts_by_id
-from perkmart.operators.joins import lookup, matching
 
-SEED_WORDS = 8
-# Of so many consecutive k-mers one is a seed, so any shared run of 23 words shares a seed.
-WINNOW = 16
-# A seed is also matched together with the words after it, in case its first occurrence is only a
-# stock phrase. Any shared run of 47 words shares such a context.
-CONTEXT_WORDS = 32
-_WORD_BYTES = probes.WORD_BYTES
 _PASSAGE_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end", "edits")
 
 
-def _words(texts: pa.Array) -> batches.Words:
-    data, offsets = batches.flat_bytes(texts)
-    lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
-    return batches.Words(lowered, offsets, batches.not_blank(data))
-
-
-def _sliding(values: np.ndarray, reduce: np.ufunc) -> np.ndarray:
-    """``reduce`` over every run of ``WINNOW`` values, by doubling."""
-    for power in range(WINNOW.bit_length() - 1):
-        values = reduce(values[: -(1 << power)], values[1 << power :])
-    return values
-
-
-def _seeds(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batches.chunks(rows):
-        words = _words(chunk["text"])
-        owners = words.owners()
-        left = words.bounds[1:][owners] - np.arange(len(owners))
-        hashes = np.pad(words.values(xxhash.xxh3_64_intdigest), (0, CONTEXT_WORDS + SEED_WORDS))
-        kmers = batches.window_hashes(hashes, SEED_WORDS)
-
-        # Zeros surround each text, so a run that leaves the text chooses nothing.
-        whole = np.where(left >= SEED_WORDS, kmers[: len(left)], np.uint64(0))
-        lowest = _sliding(_sliding(np.pad(whole, WINNOW - 1), np.minimum), np.maximum)
-        chosen = np.flatnonzero((whole == lowest[: len(whole)]) & (whole > 0))
-
-        # In a stutter all k-mers tie. One of them per window is enough.
-        windows = (chosen - words.bounds[owners[chosen]]) // WINNOW
-        alike = np.stack([owners[chosen], windows, whole[chosen].view(np.int64)])
-        chosen = chosen[np.diff(alike, prepend=-1).any(axis=0)]
-
-        steps = range(0, CONTEXT_WORDS, SEED_WORDS)
-        context = batches.combine(*(kmers[chosen + step] for step in steps)) >> np.uint64(33)
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(owners[chosen]),
-                "position": (chosen - words.bounds[owners[chosen]]).astype(np.int32),
-                "seed": kmers[chosen].view(np.int64),
-                "context": pa.array(context.astype(np.int32), mask=left[chosen] < CONTEXT_WORDS),
-            }
-        )
-
-
-def _shared_seeds(texts: DataFrame, work: Workspace) -> DataFrame:
-    """The occurrences of the seeds that stand in several documents."""
-    with Workspace() as brief:
-        schema = "doc_id long, position int, seed long, context int"
-        seeds = brief.store(batches.map_batches(texts, _seeds, schema))
-        holders = seeds.groupBy("seed").agg((F.min("doc_id") != F.max("doc_id")).alias("shared"))
-        shared = brief.store(holders.where("shared").select("seed"))
-        return work.store(seeds.join(shared, "seed", "left_semi"))
-
-
-def _seed_keys(seeds: DataFrame) -> DataFrame:
-    """A ``key`` for each seed alone and one with its context. All of them seek a source."""
-    keys = F.array_distinct(F.array(F.xxhash64("seed"), F.xxhash64("seed", "context")))
-    keyed = seeds.select("doc_id", "position", F.explode(keys).alias("key"))
-    return keyed.withColumn("seeks", F.lit(True))
-
-
-def _open_contexts(seeds: DataFrame, passages: DataFrame, work: Workspace) -> DataFrame:
-    """Per document, its ``places`` of the contexts that some document repeats outside a passage.
-
-    Such a repeat still ``seeks`` a source, and any occurrence but the first may be it.
-    """
-    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    position = F.col("position")
-    inside = F.exists("spans", lambda s: position.between(s["start"], s["end"] - CONTEXT_WORDS))
-    contexts = seeds.dropna().join(spans.hint("shuffle_hash"), "doc_id", "left").select(
-        "doc_id",
-        "position",
-        F.xxhash64("seed", "context").alias("key"),
-        F.coalesce(~inside, F.lit(True)).alias("seeks"),
-    )
-    contexts = work.store(contexts)
-    last_seeker = F.max(F.when(F.col("seeks"), F.col("doc_id")))
-    is_open = (last_seeker > F.min("doc_id")) & (F.count("*") > 2)
-    keys = contexts.groupBy("key").agg(is_open.alias("open")).where("open")
-    places = F.collect_list(F.struct("position", "seeks")).alias("places")
-    return matching(contexts, keys, "key").groupBy("doc_id").agg(places)
-
-
-def _passage_keys(contexts: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
-    """A ``key`` for every run of ``min_words`` that holds one of the contexts."""
-    leads = np.arange(max(min_words - CONTEXT_WORDS, 0) + 1, dtype=np.int32)
-
-    def runs(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batches.chunks(rows, "words"):
-            data, offsets = batches.flat_bytes(chunk["words"])
-            bounds, places = offsets // _WORD_BYTES, chunk["places"].flatten()
-            counts = pc.list_value_length(chunk["places"]).to_numpy()
-            owners = np.repeat(np.arange(len(chunk)), counts)
-            starts = places.field("position").to_numpy()[:, None] - leads
-            fits = (starts >= 0) & (starts + min_words <= np.diff(bounds)[owners, None])
-            place, starts = np.nonzero(fits)[0], starts[fits]
-            keys = batches.window_hashes(data.view(np.uint32), min_words)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(owners[place]),
-                    "position": starts,
-                    "key": keys[bounds[owners[place]] + starts].view(np.int64),
-                    "seeks": places.field("seeks").take(place),
-                }
-            )
-
-    placed = words.join(contexts.hint("shuffle_hash"), "doc_id")
-    return batches.map_batches(placed, runs, "doc_id long, position int, key long, seeks boolean")
-
-
-def _anchors(keyed: DataFrame) -> DataFrame:
-    """Per document and earlier source, the places at which they share a key."""
-    firsts = keyed.groupBy("key").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    matches = lookup(keyed.where("seeks"), firsts, "key", "inner").where("doc_id != first.doc_id")
-    anchor = F.struct(F.col("position").alias("x"), F.col("first.position").alias("y"))
-    pairs = matches.groupBy("doc_id", F.col("first.doc_id").alias("source_id"))
-    return pairs.agg(F.collect_set(anchor).alias("anchors"))
-
-
-def _chain(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batches.chunks(rows, "anchors"):
-        flat = chunk["anchors"].flatten()
-        anchors = list(zip(*(flat.field(side).to_numpy().tolist() for side in "xy")))
-        bounds = batches.offsets_of(pc.list_value_length(chunk["anchors"]).to_numpy()).tolist()
-        found = [
-            (pair, *zip(*chain))
-            for pair in range(len(chunk))
-            for chain in chaining.chains(anchors[bounds[pair] : bounds[pair + 1]])
-        ]
-        pairs, xs, ys = map(list, zip(*found))
-        ids = [chunk[name].take(pairs) for name in ("doc_id", "source_id")]
-        places = [pa.array(side, pa.list_(pa.int32())) for side in (xs, ys)]
-        yield pa.record_batch([*ids, *places], ["doc_id", "source_id", "xs", "ys"])
-
-
-def _chains(keyed: DataFrame) -> DataFrame:
-    schema = "doc_id long, source_id long, xs array<int>, ys array<int>"
-    return batches.map_batches(_anchors(keyed), _chain, schema)
-
-
-def _word_hashes(chunk: pa.RecordBatch) -> list[pa.Array]:
-    words = _words(chunk["text"])
-    hashes = words.values(xxhash.xxh3_64_intdigest).astype(np.uint32)
-    return [batches.binary_array(hashes, words.bounds * _WORD_BYTES)]
-
-
-def _around(places: str, margin: int, name: str) -> dict[str, Column]:
-    """The word hashes from ``margin`` before a chain to as far behind it, and where they begin."""
-    start = F.greatest(F.array_min(places) - margin, F.lit(0))
-    length = F.array_max(places) + SEED_WORDS + margin - start
-    words = F.substring("words", start * _WORD_BYTES + 1, length * _WORD_BYTES)
-    return {name: words, f"{name}_start": start}
-
-
-def _aligned(
-    chains: DataFrame, words: DataFrame, min_words: int, identity: float, regions: bool = False
-) -> DataFrame:
-    """The passages along the chains. ``regions`` have only two corners, and are searched anew."""
-    margin = min_words + (max(2 * min_words, WINNOW) if regions else WINNOW)
-    ours = chains.join(words, "doc_id").withColumns(_around("xs", margin, "ours")).drop("words")
-    both = ours.join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
-    both = both.withColumns(_around("ys", margin, "theirs")).drop("words")
-
-    def passages_of(row: dict) -> Iterator[tuple]:
-        x, y = row["ours_start"], row["theirs_start"]
-        sides = [np.frombuffer(row[side], np.uint32) for side in ("ours", "theirs")]
-        if regions:
-            stretches = chaining.search(*sides, min_words, identity)
-        else:
-            chain = [(our - x, their - y) for our, their in zip(row["xs"], row["ys"])]
-            stretches = chaining.align(*(side.tolist() for side in sides), chain, identity)
-        for found in stretches:
-            if found.end - found.start >= min_words:
-                spans = found.start + x, found.end + x, found.source_start + y, found.source_end + y
-                yield row["doc_id"], row["source_id"], *spans, found.edits
+def _aligned(regions: DataFrame, min_words: int, identity: float) -> DataFrame:
+    def passages_of(region: dict) -> Iterator[tuple]:
+        names, x, y = ("ours", "theirs", "xs", "ys"), region["start"], region["source_start"]
+        ours, theirs, xs, ys = (np.frombuffer(region[name], np.int32).tolist() for name in names)
+        # In a stutter all our seeds match one of theirs. The first of each stretch is enough.
+        ordered = sorted(zip(xs, ys), reverse=True)
+        anchors = {(2 * our // min_words, their): (our, their) for our, their in ordered}
+        for found in chaining.align(ours, theirs, anchors.values(), identity, min_words):
+            spans = found.start + x, found.end + x, found.source_start + y, found.source_end + y
+            yield region["doc_id"], region["source_id"], *spans, found.edits
 
     def align(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.chunks(rows, "ours"):
-            found = [passage for row in chunk.to_pylist() for passage in passages_of(row)]
+            found = [passage for region in chunk.to_pylist() for passage in passages_of(region)]
             table = np.array(found, np.int64).reshape(-1, len(_PASSAGE_COLUMNS))
             yield pa.record_batch(list(table.T), _PASSAGE_COLUMNS)
 
-    return batches.map_batches(both, align, ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS))
+    return batches.map_batches(regions, align, ", ".join(f"{n} long" for n in _PASSAGE_COLUMNS))
 
 
-def _edited(
-    words: DataFrame, known: DataFrame, min_words: int, identity: float, work: Workspace
-) -> DataFrame:
-    """The passages outside the ``known`` ones, each with the earliest of its sources."""
-    regions = work.store(probes.regions(words, known, min_words, identity, work))
-    found = _aligned(regions, words, min_words, identity, regions=True)
-    source = F.min(F.struct("source_id", "edits", "source_start", "source_end")).alias("source")
-    earliest = found.groupBy("doc_id", "start", "end").agg(source)
-    return earliest.select("*", "source.*").select(*_PASSAGE_COLUMNS)
+def _outermost(passages: DataFrame) -> DataFrame:
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *_PASSAGE_COLUMNS)
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("end > ifnull(reached, 0)").drop("reached")
 
 
 def find_repeated_passages(
@@ -236,28 +51,23 @@ def find_repeated_passages(
 
     Words are runs without ASCII white space, with A-Z in lower case. ``start`` and ``end`` count
     words in ``doc_id``, ends exclusive; ``source_start`` and ``source_end`` do so in ``source_id``.
-    At most ``edits`` changed, added or missing words lie between the two, which leaves at least
-    ``identity`` of them alike. Passages with different sources may overlap. Repeats within one
-    document do not count, and null, empty and short texts have no passages.
+    Both begin and end with the same word. At most ``edits`` changed, added or missing words lie
+    between the two, which leaves at least ``identity`` of the longer one alike. Passages may
+    overlap, but none lies inside another; of sources found for the same words, the smallest id is
+    reported. Repeats within one document do not count.
 
-    Every stretch of ``min_words`` that an earlier document holds at that identity overlaps a passage
-    or is aligned with that document. An alignment leaves out ends whose matches do not make up for
-    their edits, and what remains must be long enough. Texts of any length are searched whole. Rows
+    A passage is found if its seeds occur nowhere before its source. Behind earlier excerpts a verbatim
+    one is still found, and an edited one if it shares a class of a seed with its source.
+
+    Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, rows that share one are one document, other columns are ignored, and
     an empty table has no passages.
     """
-    texts = texts_by_id(docs)
+    if min_words < 1 or not 0.5 < identity <= 1:
+        raise ValueError("a passage needs a word, and an identity above 0.5 and up to 1")
     with Workspace() as work:
-        seeds = _shared_seeds(texts, work)
-        chains = work.store(_chains(_seed_keys(seeds)))
-        words = batches.add_columns(texts, "words binary", _word_hashes, keep_source=False)
-        words = work.store(words)
-        passages = work.store(_aligned(chains, words, min_words, identity))
-
-        keys = work.store(_passage_keys(_open_contexts(seeds, passages, work), words, min_words))
-        hidden = _aligned(work.store(_chains(keys)), words, min_words, identity)
-        known = work.store(passages.union(hidden).distinct())
-        return work.result(known.union(_edited(words, known, min_words, identity, work)).distinct())
+        regions = seeds.find_regions(texts_by_id(docs), min_words, identity, work)
+        return work.result(_outermost(_aligned(regions, min_words, identity)))
 
 
 def _without(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
@@ -274,13 +84,10 @@ def _cut(chunk: pa.RecordBatch) -> list[pa.Array]:
     if not len(texts):
         return [chunk["text"]]
     data, offsets = batches.flat_bytes(texts)
-    words, remainders = _words(texts), []
+    (starts, ends), remainders = batches.word_edges(offsets, batches.not_blank(data)), []
     for index, found in enumerate(passages.to_pylist()):
-        first, base = words.bounds[index], offsets[index]
-        spans = (
-            (words.starts[first + p["start"]] - base, words.ends[first + p["end"] - 1] - base)
-            for p in found
-        )
+        first, base = starts.searchsorted(offsets[index]), offsets[index]
+        spans = ((starts[first + p["start"]] - base, ends[first + p["end"] - 1] - base) for p in found)
         remainder = _without(data[base : offsets[index + 1]].tobytes(), spans)
         remainders.append(remainder.decode(errors="replace"))
     return [pc.replace_with_mask(chunk["text"], touched, pa.array(remainders, texts.type))]
