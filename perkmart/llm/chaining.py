@@ -17,7 +17,7 @@ Reach = tuple[int, int, int]
 _ANCHOR_WORTH = 64
 # A first, quick extension turns back after so many edits that no matches make good. If that gives no
 # passage, an exact one follows.
-_QUICK_PATIENCE = 6
+_QUICK_PATIENCE = 4
 
 
 class Alignment(NamedTuple):
@@ -117,29 +117,29 @@ class _Aligner:
         (ours, theirs), (first_x, first_y), (end_x, end_y) = sides, start, end
         front, passed, reaches = {first_y - first_x: first_x}, {}, [(0, 0, 0)]
         edits = best_score = best_surplus = 0
+        slack = self.slack if patience < inf else inf
         while front and edits <= most_edits + 1e-9:
-            following, matched, furthest = {}, first_x + reaches[-1][0], None
+            matched, furthest = first_x + reaches[-1][0], None
             for shift, x in front.items():
                 while x < end_x and x + shift < end_y and ours[x] == theirs[x + shift]:
                     x += 1
-                last, seen = x, passed.get(shift, first_y - shift)
-                while last > matched and last > seen:
-                    if ours[last - 1] == theirs[last - 1 + shift]:
-                        matched, furthest = last, (last - first_x, last + shift - first_y, edits)
-                    last -= 1
-                passed[shift], our_words, their_words = x, x - first_x, x + shift - first_y
-                score = _score((our_words, their_words, edits))
-                surplus = max(our_words, their_words) - edits * self.penalty
-                if score > best_score:
-                    best_score = score
-                if surplus > best_surplus:
-                    best_surplus = surplus
-                if score > best_score - patience and surplus >= best_surplus - self.slack:
+                seen, front[shift], passed[shift] = passed.get(shift, first_y - shift), x, x
+                while x > seen and x > matched:
+                    if ours[x - 1] == theirs[x - 1 + shift]:
+                        matched, furthest = x, (x - first_x, x + shift - first_y, edits)
+                    x -= 1
+            if furthest:
+                reaches.append(furthest)
+                best_score = max(best_score, _score(furthest))
+                best_surplus = max(best_surplus, sum(furthest[:2]) / 2 - edits * self.penalty)
+
+            lag = max(best_score - patience + 2 * edits, best_surplus - slack + edits * self.penalty)
+            behind, following = 2 * lag + first_x + first_y, {}
+            for shift, x in front.items():
+                if 2 * x + shift > behind:
                     for moved, reached in ((shift, x + 1), (shift - 1, x + 1), (shift + 1, x)):
                         if following.get(moved, -1) < reached <= end_x and reached + moved <= end_y:
                             following[moved] = reached
-            if furthest:
-                reaches.append(furthest)
             front, edits = following, edits + 1
         return reaches
 
