@@ -60,10 +60,8 @@ def _refresh(arguments: argparse.Namespace) -> int:
 
 
 def _leftovers(arguments: argparse.Namespace) -> int:
-    with Warehouse(build_session(), arguments.warehouse).writing() as warehouse:
-        for output in warehouse.outputs().values():
-            for path in output.superseded_paths():
-                print(path)
+    for path in Warehouse(build_session(), arguments.warehouse).leftovers():
+        print(path)
     return 0
 
 

@@ -39,6 +39,7 @@ def reminder_audience(
 
     mailing_list = CsvReport(spark, output_or_scratch(spark, output_dir, "audience"))
     mailing_list.replace(audience)
+    mailing_list.require_one_copy()
     return mailing_list.read().select([F.col(name).cast(kind) for name, kind in audience.dtypes])
 
 

@@ -37,8 +37,8 @@ def erase_closed_accounts(tables: Mapping[str, StoredTable]) -> None:
     """Drop closed customers' profiles, and blank their ids on redemptions and sales.
 
     The profiles go last: until then they still name the customers, so a run that stops is
-    completed by the next. Superseded copies that another process wrote may still hold erased values,
-    and only their owner may remove them. Until then every run raises :class:`CopiesLeft`.
+    completed by the next. Superseded copies that another process wrote may still hold erased
+    values, and only their owner may remove them. Until then every run raises :class:`CopiesLeft`.
     """
     with temporarily_stored(closed_accounts(tables[HISTORY].read())) as closed:
         if not closed.isEmpty():

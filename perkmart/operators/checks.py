@@ -63,8 +63,8 @@ class Check:
     def violations(self, tables: Callable[[str], DataFrame]) -> DataFrame:
         """A ``failures`` column. A repeated value fails once, and any other offending row does.
 
-        Tables with inferred schemas change from day to day, and still get a verdict: every row fails
-        if the column is missing, and a missing parent column holds no value.
+        Tables with inferred schemas change from day to day, and still get a verdict: every row
+        fails if the column is missing, and a missing parent column holds no value.
         """
         table = tables(self.table)
         rows = _values(table, self.column)

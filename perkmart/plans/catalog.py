@@ -72,7 +72,9 @@ class Catalog:
         for table, schema in RAW_SCHEMAS.items():
             dates = DATE_COLUMNS.get(table, ())
             columns = ", ".join(_iso_date(n) if n in dates else n for n in schema.names)
-            self._define(f"stg_{table}", f"select {columns} from {database}.{table} where {PARTITION}")
+            self._define(
+                f"stg_{table}", f"select {columns} from {database}.{table} where {PARTITION}"
+            )
         fact = _FACT_SQL.read_text().format(
             database=database,
             blanks="".join(f"\\u{ord(blank):04x}" for blank in WHITE_SPACE),

@@ -23,6 +23,7 @@ def report_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Replace the report without running the checks, and read its key cells back as a proof."""
     report = CsvReport(spark, output_or_scratch(spark, output_dir, "report"))
     report.replace(build_ordered_fact(Staging.read(spark, data_dir)))
+    report.require_one_copy()
     cells = report.read()
     net_sales = cells["sales_after_discount"].cast("double")
     return cells.select(*KEY_CELLS, net_sales).fillna("")

@@ -42,7 +42,9 @@ def row_counts(warehouse: Warehouse) -> dict[str, tuple[int, int]]:
             live = warehouse.report.read() if warehouse.report.current() else spark.range(0)
         stored = _rows_in_files(spark, f"{warehouse.root}/{path}", name not in RAW_SCHEMAS)
         for rows in (live, stored):
-            tagged.append(rows.select(F.lit(name).alias("name"), F.lit(rows is live).alias("is_live")))
+            tagged.append(
+                rows.select(F.lit(name).alias("name"), F.lit(rows is live).alias("is_live"))
+            )
     totals = reduce(DataFrame.union, tagged).groupBy("name").agg(
         F.count_if("is_live"), F.count_if(~F.col("is_live"))
     )
@@ -57,17 +59,16 @@ def refresh_space_reclaim(
     Each day finds what to reclaim in the warehouse alone. If copies from another process remain
     after the last one, the job ends with :class:`CopiesLeft`.
     """
-    root, rows, leftovers = output_or_scratch(spark, output_dir, "warehouse"), [], []
+    root, rows = output_or_scratch(spark, output_dir, "warehouse"), []
     for delivery in due_deliveries(Inbox.read(spark, data_dir), Warehouse(spark, root)):
         summary = refresh(delivery, Warehouse(spark, root))
-        leftovers = summary.leftovers
         freed = {
             path: sum(version.notes.get("rows", 0) for version in output.freed)
             for path, output in summary.reclaimed.items()
         }
         for name, (live, stored) in row_counts(Warehouse(spark, root)).items():
             rows.append((delivery.day, name, live, freed.get(DATASETS[name], 0), stored))
-    if leftovers:
+    if leftovers := Warehouse(spark, root).leftovers():
         raise CopiesLeft("the refresh", leftovers)
-    schema = "drop_date date, dataset string, live_rows bigint, freed_rows bigint, stored_rows bigint"
+    schema = "drop_date date, dataset string, live_rows long, freed_rows long, stored_rows long"
     return small_frame(spark, rows, schema)

@@ -48,7 +48,7 @@ class Warehouse:
 
     def outputs(self) -> dict[str, Output]:
         """All that holds rows, by its path below the root."""
-        tables = (path.rpartition("/")[2] for path in files.find(self.spark, raw_path(self.root, "*")))
+        tables = map(files.name_of, files.find(self.spark, raw_path(self.root, "*")))
         raw = {f"raw/{table}": self.raw_folder(table) for table in tables}
         return raw | {"fact": self.fact, "report": self.report}
 
@@ -59,6 +59,13 @@ class Warehouse:
             log.warning("%s is superseded, and only its owner may remove it", path)
         return reclaimed
 
+    def leftovers(self) -> list[str]:
+        """All copies that no reader needs. A run that is under way would still be using some."""
+        with self.writing():
+            return [
+                path for output in self.outputs().values() for path in output.superseded_paths()
+            ]
+
     def raw_folder(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, raw_path(self.root, table)).within(self._lock)
 
@@ -79,7 +86,7 @@ class Warehouse:
     def days(self) -> list[datetime.date]:
         """The days for which a run has begun, oldest first."""
         paths = files.find(self.spark, f"{self.root}/_days/*")
-        return [datetime.date.fromisoformat(path.rpartition("/")[2]) for path in paths]
+        return [datetime.date.fromisoformat(files.name_of(path)) for path in paths]
 
     def rebuild_fact(self, staging: Staging) -> Version:
         """Store the fact anew. The version's notes count its ``rows`` and the ``used`` ones."""

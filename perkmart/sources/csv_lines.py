@@ -126,7 +126,9 @@ def open_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFil
     """
     source = TextFiles(spark, path)
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
-        found = [*filter(None, pool.map(lambda p: find_header(spark, p, multi_line), source.paths()))]
+        found = [
+            *filter(None, pool.map(lambda p: find_header(spark, p, multi_line), source.paths()))
+        ]
     numbers = {line: n for n, line in enumerate(sorted({header.line for header in found}))}
     spelled = small_frame(spark, zip(numbers), "line string")
     headers = [row[0] for row in spelled.selectExpr(cells.header_names("line")).collect()]

@@ -1,7 +1,7 @@
 """The headers and records of CSV files of any size, read by many tasks at once.
 
-A file's header is its first line with more than blanks, tabs and byte-order marks. Lines end with LF
-or CRLF, and the last one needs neither.
+A file's header is its first line with more than blanks, tabs and byte-order marks. Lines end with
+LF or CRLF, and the last one needs neither.
 """
 
 import re
@@ -99,12 +99,16 @@ def joined_records(lines: DataFrame) -> DataFrame:
     step = {"sets": F.when(opens == stays_open, opens), "flips": opens & ~stays_open}
     stepped = _accumulated(lines.withColumns(step), in_block)
     # The lines that end a record are counted for both cases as well.
-    ends = {f"ends_if_{case}": F.count_if(~_state(F.lit(case))).over(in_block) for case in (False, True)}
+    ends = {
+        f"ends_if_{case}": F.count_if(~_state(F.lit(case))).over(in_block) for case in (False, True)
+    }
     ends_so_far = F.expr("if(starts_open, ends_if_True, ends_if_False)")
 
     with temporarily_stored(stepped.withColumns(ends)) as lines:
         in_file = Window.partitionBy("file").orderBy("block")
-        blocks = lines.groupBy(*_BLOCK).agg(*(F.max_by(n, "offset").alias(n) for n in [*step, *ends]))
+        blocks = lines.groupBy(*_BLOCK).agg(
+            *(F.max_by(n, "offset").alias(n) for n in [*step, *ends])
+        )
         blocks = _accumulated(blocks, in_file).withColumn("left_open", _state(F.lit(False)))
         blocks = blocks.withColumn("starts_open", F.lag("left_open", default=False).over(in_file))
         before = F.sum(ends_so_far).over(in_file) - ends_so_far

@@ -25,8 +25,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _open(spark, path)[1].toString()
 
 
-def made_here(spark: SparkSession, path: str) -> bool:
-    return qualified(spark, path) in _made_here
+def name_of(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -71,7 +71,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def read_start(spark: SparkSession, path: str) -> Iterator[bytes]:
-    """A file's bytes in small pieces, unpacked if its name says so, for as long as they are taken."""
+    """A file's bytes, unpacked if its name says so. Only the pieces that are taken are read."""
     file_system, jvm_path = _open(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec, stored = codecs(file_system.getConf()).getCodec(jvm_path), file_system.open(jvm_path)
@@ -154,7 +154,7 @@ class NewFolder:
         self.remove()
 
     def _concatenate(self, paths: list):
-        """One file of several. HDFS only relinks their blocks; elsewhere their bytes are streamed."""
+        """One file of several. HDFS only relinks their blocks; elsewhere they are copied."""
         gateway, (first, *others) = self.spark.sparkContext._gateway, paths
         appended = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(others))
         appended[:] = others

@@ -1,9 +1,9 @@
 """One writer at a time for a folder, on any file system that lists what was just written.
 
-A writer leaves a claim in the folder and then looks for others. Of two that arrive together, at least
-one sees the other and gives up, so no atomic operation is needed. A claim is renewed while its writer
-lives. One that has gone a whole lease without that is revoked, so a killed writer blocks nobody for
-long, and one that was merely stalled can no longer publish.
+A writer leaves a claim in the folder and then looks for others. Of two that arrive together, at
+least one sees the other and gives up, so no atomic operation is needed. A claim is renewed while
+its writer lives. One that has gone a whole lease without that is revoked, so a killed writer blocks
+nobody for long, and one that was merely stalled can no longer publish.
 """
 
 import logging
@@ -22,13 +22,16 @@ log = logging.getLogger(__name__)
 LEASE_SETTING, DEFAULT_LEASE_SECONDS = "spark.perkmart.writerLeaseSeconds", 30
 _RENEWALS_PER_LEASE = 15
 
+# The claims that this process holds. They are known to be alive without watching them.
+_held: set[str] = set()
+
 
 class Busy(PermanentFailure):
     """Another writer has the folder."""
 
 
 class WriterLock:
-    """Held within a ``with`` block. Entering raises :class:`Busy` while another writer is at work."""
+    """Held within a ``with`` block. Entering raises :class:`Busy` if another writer has it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -40,13 +43,14 @@ class WriterLock:
 
     def __enter__(self) -> "WriterLock":
         self._claim = files.NewFolder(self.spark, f"{self.root}/{self._name}")
+        _held.add(self._name)
         try:
             self._renew()
             for sign in files.find(self.spark, f"{self.root}/_writer-*/alive"):
                 if self._name not in sign:
                     self._outlast(sign.removesuffix("/alive"))
         except BaseException:
-            self._claim.remove()
+            self._withdraw()
             raise
         self._renewer.start()
         return self
@@ -54,13 +58,17 @@ class WriterLock:
     def __exit__(self, *_) -> None:
         self._released.set()
         self._renewer.join()
-        self._claim.remove()
+        self._withdraw()
 
     def confirm(self) -> None:
         """Raise unless the lock is still held. Call this right before a change takes effect."""
         if self._released.is_set() or files.exists(self.spark, f"{self._claim.path}/revoked"):
             raise Busy(f"this writer no longer holds {self.root}")
 
+    def _withdraw(self) -> None:
+        _held.discard(self._name)
+        self._claim.remove()
+
     def _renew(self) -> None:
         files.update_note(self.spark, f"{self._claim.path}/alive")
 
@@ -79,7 +87,7 @@ class WriterLock:
             renewed = files.modified(self.spark, f"{rival}/alive")
             if renewed is None:
                 return
-            if renewed != seen or files.made_here(self.spark, rival):
+            if renewed != seen or files.name_of(rival) in _held:
                 raise Busy(f"another writer is at work in {self.root}")
             # Both times come from the file system, so the machines' clocks need not agree.
             self._renew()

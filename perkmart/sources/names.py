@@ -1,13 +1,13 @@
 """Names in a catalog for a table whose contents move from one version's folder to the next.
 
-A named table has a single partition, and a new version becomes that partition's location. Spark asks
-the catalog for partitions in every query, so even a session that has read the table before sees the
-switch at once. The names are recorded beside the versions. Every writer therefore switches them,
-whether or not it asked for a catalog, and none retires a version that a name may still lead to.
+A named table has a single partition, and a new version becomes that partition's location. Spark
+asks the catalog for partitions in every query, so even a session that has read the table before
+sees the switch at once. The names are recorded beside the versions. Every writer therefore switches
+them, whether or not it asked for a catalog, and none retires a version that a name may still lead
+to.
 """
 
 import json
-import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from perkmart.sources import files
 
 PARTITION = "edition = 'current'"
-GRACE_SETTING = "spark.perkmart.readerGraceSeconds"
 _ROOT_PROPERTY = "perkmart.root"
 
 
@@ -30,7 +29,7 @@ class CatalogNames:
         self.spark, self.root = spark, root
 
     def recorded(self) -> list[str]:
-        return [path.rpartition("/")[2] for path in files.find(self.spark, self._note("*"))]
+        return list(map(files.name_of, files.find(self.spark, self._note("*"))))
 
     def register(self, name: str, schema: StructType, version: str | None) -> None:
         """Give the table this name. It reads as empty until there is a ``version``."""
@@ -42,7 +41,8 @@ class CatalogNames:
                 spark.sql(f"drop table {name}")
             spark.sql(
                 f"""create table {name} ({schema.toDDL()}, edition string) using parquet
-                partitioned by (edition) location {root} tblproperties ('{_ROOT_PROPERTY}' = {root})"""
+                partitioned by (edition) location {root}
+                tblproperties ('{_ROOT_PROPERTY}' = {root})"""
             )
         if version:
             self._point(name, version)
@@ -50,27 +50,21 @@ class CatalogNames:
             files.update_note(spark, self._note(name), "[]")
 
     def switch(self, version: str) -> None:
-        """Point all names at ``version``. Those of a catalog that this session lacks stay behind."""
+        """Point all names at ``version``. Those of another catalog stay behind."""
         for name in self.recorded():
-            if self._targets(name) != [_folder(version)] and self._leads_here(name):
+            if self._targets(name) != [files.name_of(version)] and self._leads_here(name):
                 self._point(name, version)
 
     def hold(self, version: str) -> bool:
         """Whether a name may still lead to ``version``."""
         targets = map(self._targets, self.recorded())
-        return any(own is None or _folder(version) in own for own in targets)
-
-    def let_readers_finish(self) -> None:
-        """Wait out the time that queries begun before the last switch are given to end."""
-        if grace := float(self.spark.conf.get(GRACE_SETTING, "0")):
-            switches = (files.modified(self.spark, self._note(name)) for name in self.recorded())
-            time.sleep(min(max(max(switches, default=0) + grace - time.time(), 0), grace))
+        return any(own is None or files.name_of(version) in own for own in targets)
 
     def _note(self, name: str) -> str:
         return f"{self.root}/_names/{name}"
 
     def _targets(self, name: str) -> list[str] | None:
-        """The folders to which a name may lead, or None if its writer was killed while noting them."""
+        """The folders to which a name may lead, or None if a switch was cut short."""
         return json.loads(files.read_note(self.spark, self._note(name)) or "null")
 
     def _leads_here(self, name: str) -> bool:
@@ -87,8 +81,4 @@ class CatalogNames:
             spark.sql(f"alter table {name} partition ({PARTITION}) set location {location}")
         else:
             spark.sql(f"alter table {name} add partition ({PARTITION}) location {location}")
-        files.update_note(spark, self._note(name), json.dumps([_folder(version)]))
-
-
-def _folder(path: str) -> str:
-    return path.rpartition("/")[2]
+        files.update_note(spark, self._note(name), json.dumps([files.name_of(version)]))

@@ -11,6 +11,7 @@ reports, for their owner to remove. A second writer is refused.
 
 import copy
 import json
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -31,6 +32,7 @@ from perkmart.sources.names import CatalogNames
 from perkmart.sources.scratch import small_frame
 
 MARKER = "_PUBLISHED"
+GRACE_SETTING = "spark.perkmart.readerGraceSeconds"
 _CONTENTS = "_contents"
 _BUCKET, _BUCKETS = "_bucket", 4096
 
@@ -44,7 +46,7 @@ class Version:
 
 
 class Reclaimed(NamedTuple):
-    """The copies that were ``freed``, without notes if half-written, and the paths of those ``left``."""
+    """The ``freed`` copies, without notes if half-written, and the paths of those ``left``."""
 
     freed: list[Version]
     left: list[str]
@@ -106,6 +108,11 @@ class Output(ABC):
         """Every copy that takes space without being part of the present contents."""
         return files.find(self.spark, f"{self.root}/{files.ARCHIVE}/*") + self._stale_paths()
 
+    def require_one_copy(self) -> None:
+        """Raise :class:`CopiesLeft` unless the present contents are all that is stored."""
+        if left := self.superseded_paths():
+            raise CopiesLeft(f"replacing {self.root}", left)
+
     @abstractmethod
     def _new_path(self) -> str:
         """Where the next copy is written."""
@@ -121,7 +128,8 @@ class Output(ABC):
     def _retire(self, paths: Sequence[str]) -> list[Version]:
         freed = []
         for path in paths:
-            aside = f"{self.root}/{files.ARCHIVE}/{path.rpartition('/')[2].lstrip('_')}"
+            self._let_readers_finish()
+            aside = f"{self.root}/{files.ARCHIVE}/{files.name_of(path).lstrip('_')}"
             if files.exists(self.spark, aside):
                 aside += f"-{uuid.uuid4().hex}"
             version, is_untouched = self._inspect(path)
@@ -131,6 +139,13 @@ class Output(ABC):
                 freed.append(version)
         return freed
 
+    def _let_readers_finish(self) -> None:
+        """Wait out the time that is given to queries begun before the last publication."""
+        grace = float(self.spark.conf.get(GRACE_SETTING, "0"))
+        if grace and (current := self.current()):
+            published = files.modified(self.spark, f"{current.path}/{MARKER}")
+            time.sleep(min(max(published + grace - time.time(), 0), grace))
+
     def _inspect(self, path: str) -> tuple[Version, bool]:
         """A copy, and whether it holds nothing but what its writer put there."""
         if not files.exists(self.spark, f"{path}/{MARKER}"):
@@ -190,7 +205,11 @@ class VersionedFolder(Output):
     def live_paths(self) -> list[str]:
         """The folders that make up the present contents, oldest first."""
         published = self._published()
-        return published and published[-self._version(published[-1]).notes.get("parts", 1):]
+        notes = self._version(published[-1]).notes if published else {}
+        if "earlier" not in notes:
+            return published[-notes.get("parts", 1):]
+        parent = published[-1].rpartition("/")[0]
+        return [*(f"{parent}/{name}" for name in notes["earlier"]), published[-1]]
 
     def _published(self) -> list[str]:
         markers = files.find(self.spark, f"{self._pattern}/{MARKER}")
@@ -214,7 +233,6 @@ class VersionedFolder(Output):
             if current := self.current():
                 self.names.switch(current.path)
             paths = [path for path in paths if not self.names.hold(path)]
-            self.names.let_readers_finish()
         return super()._retire(paths)
 
 
@@ -227,7 +245,7 @@ class StoredTable(VersionedFolder):
     so that reading a few of its values skips most of their pages.
     """
 
-    # A table is rewritten as one part once reading it would have to open more than this.
+    # The newest parts are merged once reading the table would have to open more than this.
     MAX_PARTS = 16
 
     def __init__(
@@ -253,14 +271,18 @@ class StoredTable(VersionedFolder):
 
         Keys are picked before the parts are merged, so a small batch causes no large shuffle.
         """
-        paths = self.live_paths()
+        return self._read_parts(self.live_paths(), keys)
+
+    def _read_parts(self, paths: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], self.schema)
         stored = StructType([*self.schema, StructField(_BUCKET, IntegerType())])
         rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
         if keys is not None and self.found_by in keys.columns:
             touched = [str(row[0]) for row in keys.select(self._bucket()).distinct().collect()]
-            rows = rows.where(f"{_BUCKET} is null or {_BUCKET} in ({', '.join(touched) or -1})")
+            # With more buckets than this, every page holds one of them.
+            if len(touched) < _BUCKETS // 2:
+                rows = rows.where(f"{_BUCKET} is null or {_BUCKET} in ({', '.join(touched) or -1})")
         rows = rows.drop(_BUCKET)
         if keys is not None:
             key = F.struct(*keys.columns).alias("_key")
@@ -270,7 +292,7 @@ class StoredTable(VersionedFolder):
         return rows.select(*map(named, self.schema.names))
 
     def register(self, name: str) -> None:
-        """Make the table readable as ``name`` by all who share the catalog, through every reload."""
+        """Let all who share the catalog read the table as ``name``, through every reload."""
         with WriterLock(self.spark, self.root):
             current = self.current()
             self.names.register(name, self.schema, current and current.path)
@@ -284,13 +306,13 @@ class StoredTable(VersionedFolder):
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         if batch_id is None or not self.has_batch(batch_id):
-            self._write(rows, parts=1, batch_id=batch_id)
+            self._write(rows, batch_id=batch_id)
 
     def derive(self, rows: DataFrame, edition: int) -> None:
         """Make ``rows`` the whole table, unless it stems from this ``edition`` of their source."""
         current = self.current()
         if current is None or current.notes.get("edition") != edition:
-            self._write(rows, parts=1, edition=edition)
+            self._write(rows, edition=edition)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``; in a keyed table they must have distinct keys and act as an upsert."""
@@ -298,12 +320,27 @@ class StoredTable(VersionedFolder):
             return
         if self.names.recorded():
             raise ValueError(f"{self.root} has a name in a catalog, so it can only be replaced")
-        parts = len(self.live_paths()) + 1
-        self._write(rows, parts=parts, batch_id=batch_id)
-        if parts > self.MAX_PARTS:
-            self._write(self.read(), parts=1, batch_id=batch_id)
+        earlier = self.live_paths()
+        self._write(rows, earlier, batch_id=batch_id)
+        if len(earlier) >= self.MAX_PARTS:
+            self._merge_small_parts(batch_id)
+
+    def _merge_small_parts(self, batch_id: int | None) -> None:
+        """A part stays as it is while it is larger than all later ones together.
+
+        So a row is written again only into a part of twice the size, and the bulk of a table
+        rarely.
+        """
+        paths, kept = self.live_paths(), 0
+        sizes = [files.contents(self.spark, path)[1] for path in paths]
+        while kept < len(paths) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        self._write(self._read_parts(paths[kept:]), paths[:kept], batch_id=batch_id)
+
+    def _write(self, rows: DataFrame, earlier: Sequence[str] = (), **notes) -> None:
+        """Publish the table that consists of the ``earlier`` parts and then ``rows``."""
+        notes["earlier"] = list(map(files.name_of, earlier))
 
-    def _write(self, rows: DataFrame, **notes) -> None:
         def write(path: str) -> dict:
             stored = rows.to(self.schema)
             if self.found_by:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perkmart.sources.scratch import small_frame
 
-_INPUT = "org.apache.hadoop.mapreduce.lib.input"
+_INPUT, _IO = "org.apache.hadoop.mapreduce.lib.input", "org.apache.hadoop.io"
 _SCHEMA = "file string, block long, offset long, line string"
 
 
@@ -33,7 +33,7 @@ class TextFiles:
             return small_frame(self.spark, [], _SCHEMA)
         literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         job = self._job(literal, self._block_bytes(sum(map(self._sizes.get, paths))))
-        kinds = f"{_INPUT}.TextInputFormat", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
+        kinds = f"{_INPUT}.TextInputFormat", f"{_IO}.LongWritable", f"{_IO}.Text"
         classes = (self._java(kind)._java_lang_class for kind in kinds)
         pairs = self.spark._jsc.newAPIHadoopRDD(job.getConfiguration(), *classes).rdd()
         # These are the steps of PySpark's own newAPIHadoopRDD, short of sending the rows to Python.
@@ -45,7 +45,10 @@ class TextFiles:
             encoders.tuple(encoders.LONG(), encoders.STRING()),
         )
         return DataFrame(rows.toDF(), self.spark).selectExpr(
-            "input_file_name() as file", "input_file_block_start() as block", "_1 as offset", "_2 as line"
+            "input_file_name() as file",
+            "input_file_block_start() as block",
+            "_1 as offset",
+            "_2 as line",
         )
 
     def _java(self, name: str):
@@ -55,13 +58,16 @@ class TextFiles:
         """The size of splits that Spark's own file sources would choose."""
         settings = self.spark._jsparkSession.sessionState().conf()
         per_core = total // self.spark.sparkContext.defaultParallelism
-        return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+        return min(
+            settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core)
+        )
 
     def _job(self, patterns: Sequence[str], block_bytes: int):
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         settings.set("textinputformat.record.delimiter", "\n")
         job = self._java("org.apache.hadoop.mapreduce.Job").getInstance(settings)
-        inputs, path = self._java(f"{_INPUT}.FileInputFormat"), self._java("org.apache.hadoop.fs.Path")
+        inputs = self._java(f"{_INPUT}.FileInputFormat")
+        path = self._java("org.apache.hadoop.fs.Path")
         paths = self.spark.sparkContext._gateway.new_array(path, len(patterns))
         paths[:] = list(map(path, patterns))
         inputs.setInputPaths(job, paths)

@@ -16,19 +16,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from perkmart.__main__ import BUSY, INCOMPLETE, main
+from perkmart.customers.consent import reminder_audience
 from perkmart.customers.erasure import closed_account_erasure
 from perkmart.operators.checks import Check
 from perkmart.plans.catalog import Catalog
+from perkmart.plans.export import report_export
 from perkmart.plans.ingest import load_delivery
 from perkmart.plans.refresh import refresh
 from perkmart.plans.space import row_counts
 from perkmart.plans.warehouse import Warehouse
-from perkmart.sources import files
+from perkmart.sources import files, lock
 from perkmart.sources.deliveries import Delivery, folder_delivery
 from perkmart.sources.lock import LEASE_SETTING, Busy, WriterLock
-from perkmart.sources.names import GRACE_SETTING
 from perkmart.sources.scratch import small_frame
-from perkmart.sources.stored import CopiesLeft, StoredTable
+from perkmart.sources.stored import GRACE_SETTING, CopiesLeft, StoredTable
 from tests.support import rows_of
 from tests.test_refresh import MONDAY, SOUND_FILES, TUESDAY, files_under, write_files
 
@@ -195,9 +196,9 @@ def test_a_stalled_writer_is_overtaken_and_can_no_longer_publish(session, tmp_pa
     session.conf.set(LEASE_SETTING, "0.5")
     table = StoredTable(session, str(tmp_path), "n int")
     monkeypatch.setattr(WriterLock, "_keep_alive", lambda _: None)
-    monkeypatch.setattr(files, "made_here", lambda *_: False)
 
     def stall(_: str) -> dict:
+        monkeypatch.setattr(lock, "_held", set())
         table.replace(small_frame(session, [(2,)], "n int"))
         return {}
 
@@ -218,6 +219,15 @@ def test_files_that_others_put_into_a_store_survive(session, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("export", [report_export, reminder_audience])
+def test_an_export_over_that_of_another_process_ends_as_incomplete(spark, empty, tmp_path, export):
+    write_files(tmp_path / "current", {"_PUBLISHED": "{}", "part-00000.csv": "earlier\n"})
+    with pytest.raises(CopiesLeft) as incomplete:
+        export(spark, empty, str(tmp_path))
+    assert incomplete.value.paths == [f"file:{tmp_path}/_superseded/previous"]
+    assert not (tmp_path / "current" / "part-00000.csv").exists()
+
+
 def test_checks_on_missing_tables_and_columns_give_verdicts(session, tmp_path):
     warehouse = Warehouse(session, str(tmp_path / "w"))
     manifest = {"points.csv": "points", "voucher_code.csv": "voucher_codes"}
@@ -230,7 +240,9 @@ def test_checks_on_missing_tables_and_columns_give_verdicts(session, tmp_path):
 
     def failures(day: datetime.date, texts: dict[str, str]) -> list[int]:
         delivery = deliver(session, tmp_path, day, texts, manifest=manifest)
-        return list(refresh(delivery, warehouse, manifest=manifest, checks=checks).verdict.failures.values())
+        return list(
+            refresh(delivery, warehouse, manifest=manifest, checks=checks).verdict.failures.values()
+        )
 
     assert failures(MONDAY, SOUND_FILES) == [0, 0, 0, 3]
     assert failures(TUESDAY, {"points.csv": "cart.id,level\n1,a\nnone,b\n,c\n"}) == [1, 3, 1, 2]
@@ -238,12 +250,16 @@ def test_checks_on_missing_tables_and_columns_give_verdicts(session, tmp_path):
         refresh(Delivery(TUESDAY, {}), warehouse, checks=checks)
 
 
-def test_after_another_process_is_killed_the_next_run_lists_all_that_it_left(spark, tmp_path, capsys):
+def test_after_another_process_is_killed_the_next_run_lists_all_that_it_left(
+    spark, tmp_path, capsys
+):
     monday, root = write_files(tmp_path / "monday", SOUND_FILES), tmp_path / "w"
     tuesday = ["refresh", write_files(tmp_path / "tuesday", NEXT_FILES), str(root)]
     command = [sys.executable, "-c", HANGING_RUN, monday, str(root)]
     options = {"cwd": Path(__file__).parents[1], "env": os.environ | {"TMPDIR": str(tmp_path)}}
-    with subprocess.Popen(command, stdout=subprocess.PIPE, start_new_session=True, **options) as other:
+    with subprocess.Popen(
+        command, stdout=subprocess.PIPE, start_new_session=True, **options
+    ) as other:
         try:
             assert b"hanging\n" in iter(other.stdout.readline, b"")
             assert main(tuesday) == BUSY
@@ -256,7 +272,9 @@ def test_after_another_process_is_killed_the_next_run_lists_all_that_it_left(spa
     assert main(tuesday) == INCOMPLETE
     listed = {line for line in capsys.readouterr().err.splitlines() if line.startswith("file:")}
     warehouse = Warehouse(spark, str(root))
-    live = {files.qualified(spark, output.current().path) for output in warehouse.outputs().values()}
+    live = {
+        files.qualified(spark, output.current().path) for output in warehouse.outputs().values()
+    }
     assert listed == holders() - live and len(listed) == 8 + 2 + 1
     assert main(["leftovers", str(root)]) == 0
     assert set(capsys.readouterr().out.splitlines()) == listed
@@ -266,7 +284,9 @@ def test_after_another_process_is_killed_the_next_run_lists_all_that_it_left(spa
     with pytest.raises(CopiesLeft) as incomplete:
         closed_account_erasure(spark, str(root), str(root))
     tables = {part: pq.read_table(part).to_pydict() for part in root.glob("raw/**/part-*")}
-    telling = {f"file:{part.parent}" for part, own in tables.items() if 1 in own.get("customer_id", ())}
+    telling = {
+        f"file:{part.parent}" for part, own in tables.items() if 1 in own.get("customer_id", ())
+    }
     assert len(telling) == 4 and telling == set(incomplete.value.paths)
     # Here the owner takes those copies out of the store.
     for number, path in enumerate(incomplete.value.paths):

@@ -52,7 +52,9 @@ def test_a_plain_read_of_a_replaced_output_gives_each_row_once(spark, tmp_path):
     table, report = StoredTable(spark, f"{tmp_path}/t", PAIRS), CsvReport(spark, f"{tmp_path}/r")
     for value in ("old", "new"):
         table.replace(small_frame(spark, [(1, value)], PAIRS))
-        assert report.replace(small_frame(spark, [(1, value)], PAIRS)).path == f"{tmp_path}/r/current"
+        assert report.replace(
+            small_frame(spark, [(1, value)], PAIRS)
+        ).path == f"{tmp_path}/r/current"
     with pytest.raises(PySparkException):
         report.replace(spark.range(1).select(F.raise_error("made-up failure").cast("string")))
     assert rows_of(spark.read.parquet(table.root).select("k", "v")) == [(1, "new")]
@@ -97,6 +99,19 @@ def test_upserts_skip_replayed_batches_and_are_compacted(spark, tmp_path, monkey
     assert_same_rows(table.read(), [(1, None), (None, "a"), (2, "z"), (3, "b")])
 
 
+def test_merging_leaves_a_large_part_alone_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "MAX_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path), PAIRS, keys=["k"])
+    table.add(spark.range(20_000).selectExpr("int(id) as k", "sha(string(id)) as v"))
+    large = table.live_paths()
+    # As if every writer were killed before it could retire the parts that it had merged.
+    monkeypatch.setattr(table, "_retire", lambda _: [])
+    for value in "abcde":
+        table.add(small_frame(spark, [(1, value), (-ord(value), value)], PAIRS))
+    assert table.live_paths()[:-1] == large and len(table.superseded_paths()) == 6
+    assert table.read().count() == 20_005 and rows_of(table.read().where("k = 1")) == [(1, "e")]
+
+
 def test_working_files_go_to_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert root == spark.conf.get("spark.checkpoint.dir", root)

@@ -61,7 +61,9 @@ def test_blank_lines_marks_and_endings_change_nothing(session, tmp_path, multi_l
     assert_same_rows(file.records(file.infer_schema()), list(RECORDS.values()) * len(variants))
 
 
-def test_a_header_is_found_in_the_first_bytes_and_records_need_no_shuffle(spark, tmp_path, monkeypatch):
+def test_a_header_is_found_in_the_first_bytes_and_records_need_no_shuffle(
+    spark, tmp_path, monkeypatch
+):
     (tmp_path / "large.csv").write_text("\n\na,b\n" + "1,2\n" * 500_000)
     read_start, pieces = files.read_start, []
 
@@ -91,13 +93,17 @@ def test_a_header_may_span_lines_but_has_to_end(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("count", [0, 500])
 def test_a_single_file_has_the_bytes_that_one_task_would_write(spark, tmp_path, count):
     name = F.get(F.lit(NAMES), (F.col("id") % len(NAMES)).cast("int")).alias('the "name", padded ')
-    rows = spark.range(count, numPartitions=12).select("id", name, F.spark_partition_id().alias("task"))
+    rows = spark.range(count, numPartitions=12).select(
+        "id", name, F.spark_partition_id().alias("task")
+    )
     rows = rows.where("task != 3")
     report = CsvReport(spark, str(tmp_path / "joined"))
     assert report.replace(rows, single_file=True).notes["rows"] == rows.count()
 
     cells = spark.createDataFrame(as_cells(rows).toArrow()).coalesce(1)
     (expected,) = Path(CsvReport(spark, str(tmp_path / "whole")).replace(cells).path).glob("*.csv")
-    assert sorted(path.name for path in Path(report.path).glob("[!.]*")) == ["_PUBLISHED", "report.csv"]
+    assert sorted(
+        path.name for path in Path(report.path).glob("[!.]*")
+    ) == ["_PUBLISHED", "report.csv"]
     assert Path(report.path, "report.csv").read_bytes() == expected.read_bytes()
     assert len(set(rows_of(report.read().select("task")))) == (11 if count else 0)
