@@ -30,10 +30,15 @@ def net_sum(amount: ColumnOrName) -> Column:
     return _unless_noise(F.sum(amount), F.sum(F.abs(as_column(amount))))
 
 
+def net_total(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The sum of two amounts, exactly 0 where they cancel out. A missing one counts as 0."""
+    first = zero_if_null(first)
+    return _unless_noise(first + zero_if_null(second), F.abs(first))
+
+
 def total_discount(voucher_discount: ColumnOrName, promo_discount: ColumnOrName) -> Column:
     """A voucher's own discount plus its receipt's promotions: its weight in a transaction."""
-    own = zero_if_null(voucher_discount)
-    return _unless_noise(own + zero_if_null(promo_discount), F.abs(own))
+    return net_total(voucher_discount, promo_discount)
 
 
 def safe_divide(amount: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -6,29 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
-from perkmart.functions.money import net_sum, safe_divide, zero_if_null
+from perkmart.functions.money import net_sum, net_total, safe_divide, zero_if_null
 from perkmart.operators.allocation import with_group_total
-from perkmart.operators.joins import lookup, matching
+from perkmart.operators.joins import lookup
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import analysis_staging
-from perkmart.plans.links import RECEIPT, with_promo
+from perkmart.plans.links import RECEIPT, total_promos, with_promo
 from perkmart.plans.staging import Staging
-from perkmart.sources.scratch import materialize, output_or_scratch, temporarily_stored
+from perkmart.schemas import RAW_SCHEMAS
+from perkmart.sources.scratch import output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
 
 SHARE_KEY = ["transaction_id", "voucher_code"]
 
 
-def weigh_batch(sales: DataFrame, promo_lines: DataFrame) -> DataFrame:
-    """A batch of sales with their ``weight``, totalling the lines of its own receipts only."""
-    return with_promo(sales, matching(promo_lines, sales, RECEIPT))
+class ReceiptTotals:
+    """The promotion total of every receipt, stored so that no batch has to read the lines."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = StoredTable(spark, root, RAW_SCHEMAS["promocode_discount"], found_by="ref_no")
+
+    def derive(self, promo_lines: DataFrame, edition: int) -> None:
+        """Add the lines up, unless the totals stem from this ``edition`` of them."""
+        totals = total_promos(promo_lines.dropna(subset=RECEIPT))
+        lines = totals.selectExpr(*RECEIPT, "total_promo_discount as promotion_code_discount")
+        self.table.derive(lines, edition)
+
+    def weigh(self, sales: DataFrame) -> DataFrame:
+        """Add the ``weight`` of each sale of a batch."""
+        return with_promo(sales, self.table.read(keys=sales.select(*RECEIPT)))
 
 
 class TransactionShares:
     """One stored row per untrimmed transaction id and code, with its share of the net sales.
 
     Each row keeps the sums that its share is made of, so a late sale is merged without the
-    earlier sales, and only the transactions that it touches are written again.
+    earlier sales, and only the transactions that it touches are written again. ``change`` is by how
+    much a row's share moved when it was last written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,7 +50,7 @@ class TransactionShares:
             spark,
             root,
             "transaction_id string, voucher_code string, sale_rows bigint, weight double, "
-            "weighted_net double, allocated_net_sales double",
+            "weighted_net double, allocated_net_sales double, change double",
             keys=SHARE_KEY,
             found_by="transaction_id",
         )
@@ -51,74 +65,98 @@ class TransactionShares:
             "weight",
             (F.col("weight") * zero_if_null("sales_after_discount")).alias("weighted_net"),
         )
-        earlier = self.table.read(keys=sales.select("transaction_id")).drop("allocated_net_sales")
-        sums = arrived.unionByName(earlier).groupBy(*SHARE_KEY).agg(
+        earlier = self.table.read(keys=sales.select("transaction_id"))
+        sums = arrived.unionByName(earlier, allowMissingColumns=True).groupBy(*SHARE_KEY).agg(
             F.sum("sale_rows").alias("sale_rows"),
             *(net_sum(name).alias(name) for name in ("weight", "weighted_net")),
+            F.sum("allocated_net_sales").alias("before"),
         )
         with temporarily_stored(sums) as sums:
             rows = with_group_total(sums, ["transaction_id"], "weight", "total", ["voucher_code"])
             allocated = safe_divide("weighted_net", "total")
-            self.table.add(rows.withColumn("allocated_net_sales", allocated), batch_id)
+            shares = {
+                "allocated_net_sales": allocated, "change": net_total(allocated, -F.col("before"))
+            }
+            self.table.add(rows.withColumns(shares), batch_id)
 
 
 class VoucherEarnings:
     """One stored row per cart and issued code, with its status and the net sales it earned.
 
-    ``staging`` supplies the redemptions, codes and promotions, which must be complete; only the
-    sales arrive in batches. After any batch the table equals a rebuild from all sales so far.
+    ``staging`` supplies the redemptions, codes and promotions, which must be complete. Only the
+    first batch of sales reads them. Later ones look up their own receipts, transactions and codes
+    in the stored tables. After any batch the table equals a rebuild from all sales so far.
     """
 
     def __init__(self, staging: Staging, root: str):
-        spark = staging.codes.sparkSession
-        self._promo_lines = staging.promo_lines
+        spark, self._staging = staging.codes.sparkSession, staging
+        self._receipts = ReceiptTotals(spark, f"{root}/receipts")
         self._shares = TransactionShares(spark, f"{root}/shares")
+        # Repeated rows multiply in the fact. Here a pair is kept once with its number of copies,
+        # and a sale weighs as much as all the fact rows that its code would reach.
         self.table = StoredTable(
             spark,
             f"{root}/vouchers",
-            "cart_id bigint, voucher_code string, voucher_status string, net_sales double",
+            "cart_id bigint, voucher_code string, voucher_status string, net_sales double, "
+            "copies bigint, reach bigint",
             keys=["cart_id", "voucher_code"],
+            found_by="voucher_code",
         )
-        # Repeated rows multiply in the fact. Here a pair is kept once with its number of copies,
-        # and a sale weighs as much as all the fact rows that its code would reach.
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("copies", "reach")
+
+    def merge(self, sales: DataFrame, batch_id: int) -> None:
+        """Take in staged sales and update every voucher of the transactions that they touch."""
+        if self.table.current() is None:
+            self._build(sales, batch_id)
+        elif not self.table.has_batch(batch_id):
+            self._update(sales, batch_id)
+
+    def _build(self, sales: DataFrame, batch_id: int) -> None:
+        staging = self._staging
+        self._receipts.derive(staging.promo_lines, edition=batch_id)
         carts = staging.redemptions.groupBy("cart_id").agg(F.count("*").alias("payments"))
         issued = lookup(staging.codes.where(present("voucher_code")), carts, "cart_id", "inner")
         pairs = issued.groupBy("cart_id", "voucher_code").agg(F.sum("payments").alias("copies"))
         with temporarily_stored(pairs) as pairs:
             reach = pairs.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
-            self._reach = materialize(reach)
-            self._vouchers = materialize(lookup(pairs, self._reach, "voucher_code"))
-
-    def merge(self, sales: DataFrame, batch_id: int) -> None:
-        """Take in staged sales and update every voucher of the transactions that they touch."""
-        if self.table.has_batch(batch_id):
-            return
-        reach = matching(self._reach, sales, "voucher_code")
-        reached = lookup(weigh_batch(sales, self._promo_lines), reach, "voucher_code", "inner")
-        weight = (F.col("weight") * F.col("reach")).alias("weight")
-        weighted = reached.select(*SHARE_KEY, "sales_after_discount", weight)
-        with temporarily_stored(weighted) as batch:
+            weighted = with_promo(sales, self._receipts.table.read())
+            self._shares.merge(_reaching(weighted, reach), batch_id)
+            unsold = {"voucher_status": usage_status(F.lit(None)), "net_sales": F.lit(0.0)}
+            vouchers = lookup(pairs, reach, "voucher_code").withColumns(unsold)
+            self._revise(vouchers, _changes_by_code(self._shares.table.read()), batch_id)
+
+    def _update(self, sales: DataFrame, batch_id: int) -> None:
+        sold = self.table.read(keys=sales.select("voucher_code"))
+        reach = sold.select("voucher_code", "reach").distinct()
+        with temporarily_stored(_reaching(self._receipts.weigh(sales), reach)) as batch:
             self._shares.merge(batch, batch_id)
-            if self.table.current() is None:
-                self._revise(self._vouchers, self._shares.table.read(), batch_id)
-                return
             touched = self._shares.table.read(keys=batch.select("transaction_id"))
-            # Once stored, a few touched codes are broadcast, and the large tables are only scanned.
-            with temporarily_stored(touched.select("voucher_code").distinct()) as codes:
-                vouchers = lookup(self._vouchers, codes, "voucher_code", "left_semi")
-                self._revise(vouchers, self._shares.table.read(keys=codes), batch_id)
-
-    def _revise(self, vouchers: DataFrame, shares: DataFrame, batch_id: int) -> None:
-        """Store ``vouchers`` anew from all the ``shares`` of their codes."""
-        earned = shares.groupBy("voucher_code").agg(
-            F.max("transaction_id").alias("transaction_id"),
-            F.sum("allocated_net_sales").alias("earned"),
-        )
+            with temporarily_stored(_changes_by_code(touched)) as changes:
+                vouchers = self.table.read(keys=changes.select("voucher_code"))
+                self._revise(vouchers, changes, batch_id)
+
+    def _revise(self, vouchers: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        status = F.when(present("transaction_id"), usage_status("transaction_id"))
         revised = {
-            "voucher_status": usage_status("transaction_id"),
-            "net_sales": zero_if_null("earned") * F.col("copies") / F.col("reach"),
+            "voucher_status": status.otherwise(F.col("voucher_status")),
+            "net_sales": net_total("net_sales", F.col("change") * F.col("copies") / F.col("reach")),
         }
-        self.table.add(lookup(vouchers, earned, "voucher_code").withColumns(revised), batch_id)
+        self.table.add(lookup(vouchers, changes, "voucher_code").withColumns(revised), batch_id)
+
+
+def _reaching(weighted_sales: DataFrame, reach: DataFrame) -> DataFrame:
+    """The sales that lead to fact rows, each with the weight of all those rows."""
+    weight = (F.col("weight") * F.col("reach")).alias("weight")
+    reached = lookup(weighted_sales, reach, "voucher_code", "inner")
+    return reached.select(*SHARE_KEY, "sales_after_discount", weight)
+
+
+def _changes_by_code(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("voucher_code").agg(
+        F.max("transaction_id").alias("transaction_id"), F.sum("change").alias("change")
+    )
 
 
 def late_sales_merge(
@@ -131,6 +169,6 @@ def late_sales_merge(
 
     earnings.merge(staging.sales.where(on_time), batch_id=0)
     # This reads the first batch's files, which stay in place when the second is added to them.
-    first = earnings.table.read().toDF("cart_id", "voucher_code", "first_status", "first_net_sales")
+    first = earnings.read().toDF("cart_id", "voucher_code", "first_status", "first_net_sales")
     earnings.merge(staging.sales.where(~on_time), batch_id=1)
-    return first.join(earnings.table.read(), ["cart_id", "voucher_code"])
+    return first.join(earnings.read(), ["cart_id", "voucher_code"])

@@ -65,16 +65,23 @@ def for_each_batch(
     drain(stream.writeStream.foreachBatch(store_and_merge), output_dir)
 
 
-def keep_current(aggregate: DataFrame, keys: list[str], output_dir: str) -> DataFrame:
-    """Upsert the groups of a streaming aggregate as they change, and return the stored table."""
-    table = StoredTable(aggregate.sparkSession, f"{output_dir}/table", aggregate.schema, keys)
+def store_changes(
+    aggregate: DataFrame, table: StoredTable, output_dir: str, wanted: str = "true"
+) -> DataFrame:
+    """Add the ``wanted`` groups of a streaming aggregate to ``table`` as they change."""
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def add(changed: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             # Spark commits the state of a batch only if the batch is computed, replayed or not.
             changed.write.format("noop").mode("append").save()
         else:
-            table.add(changed, batch_id)
+            table.add(changed.where(wanted), batch_id)
 
-    drain(aggregate.writeStream.outputMode("update").foreachBatch(upsert), output_dir)
+    drain(aggregate.writeStream.outputMode("update").foreachBatch(add), output_dir)
     return table.read()
+
+
+def keep_current(aggregate: DataFrame, keys: list[str], output_dir: str) -> DataFrame:
+    """Upsert the groups of a streaming aggregate as they change, and return the stored table."""
+    table = StoredTable(aggregate.sparkSession, f"{output_dir}/table", aggregate.schema, keys)
+    return store_changes(aggregate, table, output_dir)

@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
 from perkmart.functions.text import trim_key
-from perkmart.incremental.earnings import TransactionShares
+from perkmart.incremental.earnings import ReceiptTotals, TransactionShares
 from perkmart.operators.joins import lookup
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import with_trimmed_id
-from perkmart.plans.links import RECEIPT, total_promos, with_promo
 from perkmart.plans.staging import Staging
 from perkmart.sources.raw import raw_edition
 from perkmart.sources.scratch import output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
-from perkmart.streaming.feeds import drain, for_each_batch, keep_current, staged_feeds
+from perkmart.streaming.feeds import for_each_batch, keep_current, staged_feeds, store_changes
 
 
 def stream_sales_deduplication(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each distinct sale to a stored table once, however far apart its copies arrive."""
+    """Append each distinct sale to a stored table once, however far apart its copies arrive.
+
+    This is an aggregate and not ``dropDuplicates``, so each task reduces its own copies of a sale
+    before they travel to the state. A sale is new while one batch alone has had it.
+    """
     output_dir = output_or_scratch(spark, output_dir, "distinct-sales")
     feed = staged_feeds(spark, data_dir).sales
     sales = feed.withColumn("transaction_id", trim_key("transaction_id"))
-    # The file sink logs the files of each finished batch, and readers follow that log.
-    drain(sales.dropDuplicates().writeStream.option("path", f"{output_dir}/table"), output_dir)
-    return spark.read.schema(sales.schema).parquet(f"{output_dir}/table")
+    # In a stream, the current time is that of the batch, and stays the same when it is replayed.
+    arrivals = sales.withColumn("batch", F.current_timestamp()).groupBy(sales.columns)
+    distinct = arrivals.agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    table = StoredTable(spark, f"{output_dir}/table", sales.schema)
+    return store_changes(distinct, table, output_dir, wanted="is_new")
 
 
 def stream_brand_daily_discounts(
@@ -48,16 +53,6 @@ def stream_brand_daily_discounts(
     return keep_current(totals, ["used_date", "brand"], output_dir)
 
 
-def _receipt_totals(spark: SparkSession, data_dir: str, root: str) -> StoredTable:
-    """The promotion lines as one line per receipt, added up anew only if their files changed."""
-    edition = raw_edition(spark, data_dir, "promocode_discount")
-    totals = total_promos(Staging.read(spark, data_dir).promo_lines.dropna(subset=RECEIPT))
-    lines = totals.select(*RECEIPT, F.col("total_promo_discount").alias("promotion_code_discount"))
-    table = StoredTable(spark, root, lines.schema, found_by="ref_no")
-    table.derive(lines, edition)
-    return table
-
-
 def stream_transaction_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,14 +63,16 @@ def stream_transaction_allocation(
     """
     output_dir = output_or_scratch(spark, output_dir, "transaction-shares")
     shares = TransactionShares(spark, f"{output_dir}/table")
-    receipts = _receipt_totals(spark, data_dir, f"{output_dir}/receipts")
+    receipts = ReceiptTotals(spark, f"{output_dir}/receipts")
+    edition = raw_edition(spark, data_dir, "promocode_discount")
+    receipts.derive(Staging.read(spark, data_dir).promo_lines, edition)
 
     def merge(sales: DataFrame, batch_id: int) -> None:
-        shares.merge(with_promo(sales, receipts.read(keys=sales.select(*RECEIPT))), batch_id)
+        shares.merge(receipts.weigh(sales), batch_id)
 
     sales = staged_feeds(spark, data_dir).sales.where(present("transaction_id"))
     for_each_batch(sales.drop("customer_id", "transaction_date", "qty"), output_dir, merge)
-    return shares.table.read().drop("weighted_net")
+    return shares.table.read().drop("weighted_net", "change")
 
 
 def stream_code_usage_matching(

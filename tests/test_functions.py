@@ -101,7 +101,9 @@ def test_a_divisor_that_cancels_out_gives_null(spark):
 
 
 def test_only_a_zero_or_missing_divisor_gives_null(spark):
-    quotients = evaluate(spark, safe_divide(F.lit(2e12), "x"), [1.0, 0.01, 0.0, -0.0, None], "double")
+    quotients = evaluate(
+        spark, safe_divide(F.lit(2e12), "x"), [1.0, 0.01, 0.0, -0.0, None], "double"
+    )
     assert quotients == [2e12, 2e14, None, None, None]
 
 

@@ -62,11 +62,29 @@ def test_profiles_end_at_the_newest_version_whatever_the_batches(spark, messy, t
     assert profiles.changes(versions).isEmpty()
 
 
-def test_merged_earnings_equal_a_rebuild_despite_a_crash_and_a_replay(spark, messy, tmp_path):
+def test_profile_upserts_worked_by_hand(spark, tmp_path):
+    day, profiles = datetime.date(2025, 1, 1), CurrentProfiles(spark, str(tmp_path))
+    batches = [
+        [(1, 2, "Active", "No", None), (2, 5, "Active", "No", None), (None, 9, None, "No", None)],
+        [(1, 3, "Active", "Yes", day), (2, 3, "Closed", "No", None), (3, None, None, None, None)],
+        [(1, 3, "Dormant", "Yes", day), (1, 1, "Closed", "No", None), (2, 5, "Active", "No", None)],
+    ]
+    for rows in (*batches, batches[1]):
+        profiles.upsert(small_frame(spark, rows, profiles.table.schema[:5]))
+    assert_same_rows(
+        profiles.table.read(),
+        [(1, 3, "Dormant", "Yes", day, 3), (2, 5, "Active", "No", None, 1), (3, *[None] * 4, 1)],
+    )
+
+
+def test_merged_earnings_equal_a_rebuild_despite_a_crash_and_a_replay(
+    spark, messy, empty, tmp_path
+):
     staging = Staging.read(spark, messy)
     lot = F.pmod(F.xxhash64(*staging.sales.columns), F.lit(3))
-    earnings = VoucherEarnings(staging, str(tmp_path))
-    earnings.merge(staging.sales.where(lot == 0), batch_id=0)
+    VoucherEarnings(staging, str(tmp_path)).merge(staging.sales.where(lot == 0), batch_id=0)
+    # Later batches need nothing but the stored tables.
+    earnings = VoucherEarnings(Staging.read(spark, empty), str(tmp_path))
     with crash_on_publish(earnings.table.root), pytest.raises(Crash):
         earnings.merge(staging.sales.where(lot == 1), batch_id=1)
     for batch_id in (1, 2, 2):
@@ -74,7 +92,7 @@ def test_merged_earnings_equal_a_rebuild_despite_a_crash_and_a_replay(spark, mes
 
     both_builds = plain_sql("late_sales_merge")
     rebuilt = f"SELECT * EXCLUDE (first_status, first_net_sales) FROM ({both_builds})"
-    assert_matches_sql(earnings.table.read(), rebuilt, messy)
+    assert_matches_sql(earnings.read(), rebuilt, messy)
 
 
 def test_late_rows_rewrite_their_own_months_only(spark, tmp_path):
@@ -115,7 +133,8 @@ def test_an_erasure_that_stops_is_completed_and_leaves_no_copy(spark, tmp_path):
         tmp_path / "in",
         customer_history=[dict(zip(names, row)) for row in statuses],
         voucher_redemption=[
-            {"customer_id": n, "customer_number": 900 + n, "point_cost": 10 * n} for n in (1, 1, 2, 4)
+            {"customer_id": n, "customer_number": 900 + n, "point_cost": 10 * n}
+            for n in (1, 1, 2, 4)
         ],
         voucher_sales=[{"customer_id": n, "voucher_discount": 2.5} for n in (3, None)],
     )

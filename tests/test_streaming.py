@@ -18,11 +18,11 @@ from tests.support import (
     write_table,
 )
 
-# Each stream with the last table that it writes in a batch; None for Spark's own file sink.
+# Each stream with the last table that it writes in a batch.
 LAST_WRITTEN = {
     "stream_daily_redemptions": "table",
     "stream_redemption_velocity_alerts": "table",
-    "stream_sales_deduplication": None,
+    "stream_sales_deduplication": "table",
     "stream_brand_daily_discounts": "table",
     "stream_transaction_allocation": "table",
     "stream_code_usage_matching": "table",
@@ -75,13 +75,12 @@ def outcomes(request, spark, tmp_path_factory):
         run()
         forget_last_commit(output_dir)
         deliver(data_dir, 1)
-        last_table = str(output_dir / (LAST_WRITTEN[name] or ""))
-        if LAST_WRITTEN[name]:
-            with crash_on_publish(last_table), pytest.raises(StreamingQueryException):
-                run()
+        last_table = str(output_dir / LAST_WRITTEN[name])
+        with crash_on_publish(last_table), pytest.raises(StreamingQueryException):
+            run()
         deliver(data_dir, 2)
         # A single stop is not even noticed by the caller.
-        with crash_on_publish(last_table, times=1 if LAST_WRITTEN[name] else 0):
+        with crash_on_publish(last_table, times=1):
             assert_matches_sql(run(), plain_sql(name), str(data_dir))
 
     yield from run_side_by_side(request, feed_in_parts)
