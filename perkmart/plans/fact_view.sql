@@ -18,14 +18,32 @@ profiles as (
     group by customer_id
 ),
 sales as (
-    select s.* except (customer_id), s.customer_id as spender_id, r.promo, k.gross, k.cogs,
-           b.brand, b.store_name, b.store_type,
+    select s.voucher_code, s.* except (voucher_code, customer_id), s.customer_id as spender_id,
+           r.promo, k.gross, k.cogs, b.brand, b.store_name, b.store_type,
            coalesce(voucher_discount, 0) + coalesce(promo, 0) as weight
     from {database}.stg_voucher_sales s
     left join receipts r on r.store_code = s.store_code and r.ref_no = s.ref_no
     left join baskets k on k.trimmed_id = btrim(s.transaction_id, '{blanks}')
     left join {database}.stg_store_branch b on b.store_code = s.store_code
 ),
+-- Spark splits a crowded key on the right of an inner join, but not of a left join. So the codes and
+-- the sales get an empty row for each key that they lack, which makes both joins the same.
+codes_of_carts as (
+    select cart_id, voucher_code, voucher_use_date
+    from {database}.stg_voucher_codes where cart_id is not null
+    union all
+    select cart_id, null, null
+    from (select distinct cart_id from {database}.stg_voucher_redemption)
+    anti join (select distinct cart_id from {database}.stg_voucher_codes) using (cart_id)
+),
+sales_of_codes as (
+    select * from sales where voucher_code is not null
+    union all
+    select *
+    from (select voucher_code from {database}.stg_voucher_codes union select null)
+    anti join (select distinct voucher_code from {database}.stg_voucher_sales) using (voucher_code)
+    left join (select * from sales where false) using (voucher_code)
+),
 linked as (
     select r.*, p.consent_date, h.voucher_name, h.promotion_name_en, c.voucher_code,
            c.voucher_use_date, s.* except (voucher_code, gross, cogs, weight),
@@ -34,8 +52,8 @@ linked as (
     from {database}.stg_voucher_redemption r
     left join profiles p on p.customer_id = r.customer_id
     left join {database}.stg_voucher_history h on h.voucher_id = r.voucher_id
-    left join {database}.stg_voucher_codes c on c.cart_id = r.cart_id
-    left join sales s on s.voucher_code = c.voucher_code
+    join codes_of_carts c on c.cart_id <=> r.cart_id
+    join sales_of_codes s on s.voucher_code <=> c.voucher_code
 ),
 -- How many fact rows each sale of a code makes. Rows are counted before they are joined.
 reach as (

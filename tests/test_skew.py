@@ -3,6 +3,7 @@
 The limits of adaptive execution are scaled down with the data, and nothing is broadcast.
 """
 
+import datetime
 import json
 import multiprocessing
 import random
@@ -28,6 +29,8 @@ CASES = [
     ("consent_at_redemption", None),
     ("profile_change_periods", None),
     ("version_rank", None),
+    ("catalog_views", None),
+    ("mailing_sales_attribution", None),
     ("voucher_sales_fact", "voucher_redemption"),
     ("voucher_sales_fact", "voucher_sales"),
     ("fact_quality_gate", "voucher_redemption"),
@@ -88,6 +91,15 @@ def write_skewed_tables(folder: Path, copied: str | None) -> str:
             "promotion_code_discount": 1,
         },
         "bucket_sales": lambda n: {"transaction_id": f"T{key(n)}", "sales_before_discount": n},
+        "basket_headers": lambda n: {
+            "transaction_id": f"T{n}", "customer_id": key(n), "basket_date": day(n)
+        },
+        "campaign_audience": lambda n: {
+            "voucher_id": key(n, residue=1) % 5,
+            "customer_id": key(n),
+            "start_date": datetime.date(2025, n % 11 + 1, 1),
+            "mailed": True,
+        },
         "customer_history": lambda n: {
             "customer_history_id": n,
             "customer_id": key(n),
