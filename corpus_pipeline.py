@@ -1,8 +1,7 @@
 """From raw documents to token ids: language, repeated lines, near duplicates, benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Stages that compare documents leave out
-rows without a ``doc_id`` and treat rows that share one as one document. An empty table stays empty.
+All but the last return the columns that they were given.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +38,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in a language learnt from the corpus's labels, and set ``lang`` to it.
 
-    Null texts, texts without a letter and texts unlike any labelled language go.
+    Null and empty texts, texts without a letter and texts unlike any labelled language go. A text
+    of any length is judged whole, and a tie goes to the language that sorts first. Repeated rows
+    and rows without an id stay. Other columns keep their values and nulls, whatever their names. An
+    empty table stays empty.
     """
     predicted = language.predict_languages(_with_others_packed(docs), language.fit_languages(docs))
     accepted = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -47,24 +49,45 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each repeated line in its first document only. A document left blank by that goes."""
+    """Keep each repeated line in its first document only. A document left blank by that goes.
+
+    The first is the one with the smallest id. Null and empty texts stay, and texts of any length
+    are split whole. Rows without an id go, and rows that share one become one. Other columns keep
+    their values and nulls, whatever their names, except that ``n_chars`` follows the text. An empty
+    table stays empty.
+    """
     cleaned = drop_repeated_lines(_with_others_packed(docs))
     remaining = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return _unpacked(remaining, docs, n_chars=F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group. Texts without words all stay."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and empty texts all stay, and texts of any length are compared whole. Rows without an id
+    go, and rows that share one become one. Other columns keep their values and nulls, whatever
+    their names. An empty table stays empty.
+    """
     return _without(docs, find_near_duplicates(docs).where(~F.col("kept")))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null texts hold none."""
+    """Drop the documents that hold an item of the ``benchmark`` table, or several.
+
+    Null and empty texts hold none, and texts of any length are searched whole. Rows without an id
+    go, and rows that share one become one. Other columns keep their values and nulls, whatever
+    their names. An empty table stays empty, and an empty benchmark drops nothing.
+    """
     return _without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, null for a null text, and whether they decode to its text."""
+    """Each row's SentencePiece ids, and whether they decode to its text.
+
+    A null text has null ids and an empty one none. Texts of any length are encoded whole. Repeated
+    rows and rows without an id are all encoded. Other columns are dropped, whatever their names. An
+    empty table stays empty.
+    """
     return tokenize(docs)
 
 
