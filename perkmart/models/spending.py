@@ -1,4 +1,4 @@
-"""What each customer will spend in the coming period, learnt from how earlier periods turned out."""
+"""What each customer will spend in the coming period, learnt from the earlier ones."""
 
 import datetime
 from dataclasses import dataclass
@@ -18,7 +18,9 @@ MEMORIES = (60, 240, 960)
 _PRIOR_DAYS = 180
 # In the history, a day's baskets count as at most so many standard deviations above the usual one.
 _OUTLIER_DEVIATIONS = 3
-_FEATURES = ["one", *(f"{kind}_{days}" for days in MEMORIES for kind in ("gross", "baskets", "new"))]
+_FEATURES = [
+    "one", *(f"{kind}_{days}" for days in MEMORIES for kind in ("gross", "baskets", "new"))
+]
 
 
 def non_negative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -47,7 +49,7 @@ def non_negative_least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarr
 
 
 def _habits(spending: DataFrame, starts: list[datetime.date], days: int, cap: float) -> DataFrame:
-    """Per start, and customer with an earlier basket: their pace then, and what they ``spent`` next."""
+    """Per start, and customer with an earlier basket: their paces, and what they ``spent``."""
     rows = spending.select("*", F.explode(F.lit(starts)).alias("start"))
     age = F.datediff("start", "day")
     usual = F.least(F.greatest("gross", F.lit(0.0)), F.col("baskets") * cap)
@@ -80,7 +82,9 @@ class SpendModel:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, spending: DataFrame, start: datetime.date, days: int, periods: int = 4) -> "SpendModel":
+    def fit(
+        cls, spending: DataFrame, start: datetime.date, days: int, periods: int = 4
+    ) -> "SpendModel":
         """Replay the last ``periods`` before ``start`` for all customers. Later days play no part.
 
         Only the sums of products of the features reach the driver.
@@ -94,7 +98,8 @@ class SpendModel:
         pairs = combinations_with_replacement([*_FEATURES, "spent"], 2)
         products = (sum_or_zero(weight * F.col(one) * F.col(other)) for one, other in pairs)
         moments = np.zeros((len(_FEATURES) + 1,) * 2)
-        moments[np.triu_indices_from(moments)] = _habits(history, starts, days, cap).agg(*products).first()
+        replayed = _habits(history, starts, days, cap)
+        moments[np.triu_indices_from(moments)] = replayed.agg(*products).first()
         moments += np.triu(moments, 1).T
         weights = non_negative_least_squares(moments[:-1, :-1], moments[:-1, -1])
         return cls(start, days, cap, dict(zip(_FEATURES, weights.tolist())))
@@ -116,6 +121,6 @@ def customer_spend_forecast(
     start: datetime.date = datetime.date(2025, 10, 1),
     days: int = 92,
 ) -> DataFrame:
-    """Each known customer's predicted gross sales in the ``days`` from ``start``, and the outcome."""
+    """Each known customer's predicted gross sales in a coming period, and the outcome."""
     spending = materialize(read_spending(spark, data_dir))
     return SpendModel.fit(spending, start, days).predict(spending)

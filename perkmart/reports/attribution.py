@@ -42,8 +42,8 @@ def attribute_sales(spending: DataFrame, audience: DataFrame, days: int = 56) ->
     """Per campaign: the baskets that it touched, their sales, and its part of them by two rules.
 
     ``shared_sales`` splits a basket equally among its campaigns. ``last_touch_sales`` gives it to
-    the one that mailed last, or equally to those that tie. Both add up to all sales, because the row
-    with a null ``voucher_id`` takes the baskets that no mailing touched.
+    the one that mailed last, or equally to those that tie. Both add up to all sales, because the
+    row with a null ``voucher_id`` takes the baskets that no mailing touched.
     """
     visit = Window.partitionBy(*_VISIT)
     is_last = F.col("mailed_on").eqNullSafe(F.max("mailed_on").over(visit))

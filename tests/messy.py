@@ -252,7 +252,12 @@ def messy_mailings(seed: int = 1) -> dict[str, list[dict]]:
     pick, rarely = make.random.randrange, make.rarely
     tables = {
         "campaign_audience": [
-            (rarely(pick(6), None), make.customer(), rarely(make.day(), None), rarely(True, False, None))
+            (
+                rarely(pick(6), None),
+                make.customer(),
+                rarely(make.day(), None),
+                rarely(True, False, None),
+            )
             for _ in range(500)
         ],
         "basket_headers": [

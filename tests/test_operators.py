@@ -200,7 +200,9 @@ def test_cooccurrences_equal_counted_pairs(spark, max_cells):
 
 def test_cooccurrences_of_very_many_rare_items(spark):
     holders = 50_000
-    sets = spark.range(holders, numPartitions=2).selectExpr("array(-1, 2 * id, 2 * id + 1) as items")
+    sets = spark.range(holders, numPartitions=2).selectExpr(
+        "array(-1, 2 * id, 2 * id + 1) as items"
+    )
     counts = cooccurrences(sets).groupBy("holders").count()
     assert_same_rows(counts, [(holders, 1), (1, 5 * holders)])
 

@@ -30,7 +30,9 @@ def side_rows(table: str, *rows: tuple) -> list[dict]:
 
 def test_attribution_worked_by_hand(spark, tmp_path):
     march, april = datetime.date(2025, 3, 1), datetime.date(2025, 4, 1)
-    lines = [("A", 40), ("A ", 20), ("B", 90), ("C", 30), ("C", 30), ("D", 7), ("E", 11), ("X", 999)]
+    lines = [
+        ("A", 40), ("A ", 20), ("B", 90), ("C", 30), ("C", 30), ("D", 7), ("E", 11), ("X", 999)
+    ]
     data_dir = write_tables(
         tmp_path,
         campaign_audience=side_rows(
@@ -55,7 +57,9 @@ def test_attribution_worked_by_hand(spark, tmp_path):
             ("X", None, "2025-03-05"),
             ("X", 5, "soon"),
         ),
-        bucket_sales=[{"transaction_id": key, "sales_before_discount": gross} for key, gross in lines],
+        bucket_sales=[
+            {"transaction_id": key, "sales_before_discount": gross} for key, gross in lines
+        ],
     )
     # B is on the 55th day after the first mailings, and C on the 56th. F has no lines.
     assert_same_rows(
@@ -72,9 +76,13 @@ def test_attribution_worked_by_hand(spark, tmp_path):
 @pytest.mark.parametrize("seed", range(20))
 def test_least_squares_find_the_best_of_all_sets_of_non_negative_weights(seed):
     random = np.random.default_rng(seed)
-    features = (random.normal(size=(30, 5)) + random.normal(size=(30, 1)) * 2) * [1, 1e3, 1, 0, 1e-2]
+    features = (
+        random.normal(size=(30, 5)) + random.normal(size=(30, 1)) * 2
+    ) * [1, 1e3, 1, 0, 1e-2]
     outcome = features @ (random.normal(size=5) / [1, 1e3, 1, 1, 1e-2]) + random.normal(size=30)
-    fits = (np.linalg.lstsq(features * used, outcome)[0] * used for used in product([0, 1], repeat=5))
+    fits = (
+        np.linalg.lstsq(features * used, outcome)[0] * used for used in product([0, 1], repeat=5)
+    )
     best = min(np.linalg.norm(features @ fit - outcome) for fit in fits if fit.min() >= 0)
     found = non_negative_least_squares(features.T @ features, features.T @ outcome)
     assert found.min() >= 0 and np.linalg.norm(features @ found - outcome) == pytest.approx(best)

@@ -8,8 +8,9 @@ from datetime import date
 
 import pytest
 
+from perkmart.customers.network import voucher_transfer_rank
 from perkmart.jobs import all_jobs
-from tests.support import SCHEMAS, assert_same_rows, run_side_by_side, write_tables
+from tests.support import SCHEMAS, assert_same_rows, rows_of, run_side_by_side, write_tables
 
 
 def day(month: int, number: int) -> date:
@@ -151,12 +152,17 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, tmp_path_factory):
+def data_dir(tmp_path_factory) -> str:
     tables = {
         table: [dict(zip(SCHEMAS[table].names, row)) for row in rows]
         for table, rows in TABLES.items()
     }
-    data_dir, jobs = write_tables(tmp_path_factory.mktemp("customers"), **tables), all_jobs()
+    return write_tables(tmp_path_factory.mktemp("customers"), **tables)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    jobs = all_jobs()
 
     def compare(name: str) -> None:
         assert_same_rows(jobs[name](spark.newSession(), data_dir), EXPECTED[name])
@@ -167,3 +173,16 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_returns_the_rows_worked_out_by_hand(outcomes, name):
     outcomes[(name,)].result()
+
+
+def test_transfer_ranks_after_one_step_and_near_their_limit(spark, data_dir):
+    base = (0.15 + 0.85 / 4) / 4
+    received = base + 0.85 / 4
+    assert_same_rows(
+        voucher_transfer_rank(spark, data_dir, iterations=1),
+        [(1, received, 1), (2, received, 2), (4, base, 0), (5, received, 1)],
+    )
+    # In the limit, customer 4 has only the base, and customer 5 has 1.85 times as much to spread.
+    base = 0.15 / (4 - 0.85 * 1.85)
+    scores = [row[1] for row in sorted(rows_of(voucher_transfer_rank(spark, data_dir)))]
+    assert scores == pytest.approx([base / 0.15, base / 0.15, base, 1.85 * base], abs=1e-5)
