@@ -187,7 +187,7 @@ def between(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def word_edges(
     offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the runs of ``inside`` bytes in each text, also split before ``cuts``."""
+    """The starts and ends of each text's runs of ``inside`` bytes, also split before ``cuts``."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
@@ -253,11 +253,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     All words are hashed at once, eight bytes at a time. Only very long ones are taken one by one.
     """
     data, offsets = flat_bytes(texts)
-    (starts, ends), spelled = word_edges(offsets, not_blank(data)), data.tobytes().lower() + bytes(8)
+    starts, ends = word_edges(offsets, not_blank(data))
+    spelled = data.tobytes().lower() + bytes(8)
     eights, lengths = np.ndarray(len(data), "<u8", spelled, strides=(1,)), ends - starts
     hashes, unfinished = lengths.astype(np.uint64) * _ODD, slice(None)
     for done in range(0, _LONG_WORD_BYTES, 8):
-        part = eights[starts[unfinished] + done] & _LOW_BYTES.take(lengths[unfinished] - done, mode="clip")
+        part = eights[starts[unfinished] + done] & _LOW_BYTES.take(
+            lengths[unfinished] - done, mode="clip"
+        )
         hashes[unfinished] = scrambled(scrambled(hashes[unfinished] ^ part) * _ODD)
         unfinished = np.flatnonzero(lengths > done + 8)
     for word in unfinished:
@@ -277,17 +280,6 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
             yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Links that connect the same ids as these pairs: from each ``src`` to the smallest ``dst``."""
-    ids, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    roots = np.arange(len(ids))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        roots = roots[roots]
-    merged = ids != ids[roots]
-    return pa.table({"src": ids[merged], "dst": ids[roots][merged]})
-
-
 def character_places(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Places in UTF-8 bytes, counted in code points instead."""
     return places - np.searchsorted(np.flatnonzero(data >> 6 == 2), places)

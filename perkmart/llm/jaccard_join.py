@@ -10,28 +10,21 @@ al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only thos
 4. A block is multiplied in tiles of bounded size, and overlaps below the sizes' bound are dropped.
 """
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perkmart.llm import batches, blocks
 from perkmart.llm.corpus import Workspace, texts_by_id
+from perkmart.llm.set_products import is_link, linked_pairs, spanning_links
 from perkmart.operators.graph import connected_components
 from perkmart.operators.joins import lookup
 
-# One side of a tile holds about this many entries, with an allowance for each row.
-_ENTRIES_PER_SLICE, _ENTRIES_PER_ROW = 100_000, 100
-# A column that adds to more than one in so many cells of a tile is multiplied in dense form.
-_CELLS_PER_SPARSE_PRODUCT = 256
-_PANEL_CELLS = 1 << 21
-_GROWTH = 8
 _ROW_SCHEMA = "doc_id long, size long, columns array<long>, typicality double, likeness binary"
 
 
@@ -49,8 +42,8 @@ class JaccardJoin(NamedTuple):
 class _RowBlock(blocks.Block):
     """Some rows of the incidence matrix, which learn how many entries each of their columns has."""
 
-    def __init__(self, docs: pa.Table, shingle_words: int, percent: int):
-        sets = list(batches.shingle_sets(docs["text"].combine_chunks(), shingle_words))
+    def __init__(self, docs: pa.Table, length: int, percent: int):
+        sets = list(batches.shingle_sets(docs["text"].combine_chunks(), length))
         self.ids, self.percent = docs["doc_id"].to_numpy(), percent
         self.bounds = batches.offsets_of([len(shingles) for shingles in sets])
         self.keys = np.concatenate(sets)
@@ -64,7 +57,7 @@ class _RowBlock(blocks.Block):
             own = slice(*self.bounds[row : row + 2])
             columns.append(self.keys[own][np.argsort(holders[own], kind="stable")[-shared[row] :]])
             typicality[row] = holders[own].mean()
-            if _is_link(shared[row], 2 * sizes[row], self.percent):
+            if is_link(shared[row], 2 * sizes[row], self.percent):
                 likeness[row] = xxhash.xxh3_128_digest(columns[-1], seed=int(sizes[row]))
         entries = np.concatenate(columns).view(np.int64)
         return pa.table(
@@ -78,171 +71,55 @@ class _RowBlock(blocks.Block):
         )
 
 
-def _is_link(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
-    return (100 + percent) * overlap >= percent * both_sizes
-
-
-def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The product of two sparse matrices of zeros and ones, given as the columns of each row."""
-    shape = len(left), len(right)
-    numbered = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
-    rows = [np.repeat(np.arange(len(side)), pc.list_value_length(side)) for side in (left, right)]
-    columns = np.split(numbered.indices.to_numpy(), [len(rows[0])])
-    heights = [np.bincount(own, minlength=len(numbered.dictionary)) for own in columns]
-    is_dense = heights[0] * heights[1] * _CELLS_PER_SPARSE_PRODUCT > shape[0] * shape[1]
-
-    # Every left entry of a sparse column meets that column's right entries.
-    meetings = np.where(is_dense, 0, heights[1])[columns[0]]
-    skips = batches.offsets_of(heights[1])[columns[0]] - batches.offsets_of(meetings)[:-1]
-    partners = rows[1][np.argsort(columns[1])][np.arange(meetings.sum()) + skips.repeat(meetings)]
-    cells = rows[0].repeat(meetings) * shape[1] + partners
-    product = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape)
-
-    places, width = np.where(is_dense, np.cumsum(is_dense) - 1, -1), _PANEL_CELLS // max(shape)
-    for start in range(0, is_dense.sum(), width):
-        panels = [np.zeros((n, min(width, is_dense.sum() - start)), np.float32) for n in shape]
-        for panel, own_rows, own_columns in zip(panels, rows, columns):
-            place = places[own_columns] - start
-            inside = (place >= 0) & (place < width)
-            panel[own_rows[inside], place[inside]] = 1
-        product += (panels[0] @ panels[1].T).astype(np.int64)
-    return product
-
-
-def _links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile at both ends of each link, and their overlaps."""
-    left, right = (np.flatnonzero(tile[side]) for side in ("is_left", "is_right"))
-    if not len(left) or not len(right):
-        return left[:0], left[:0], left[:0]
-    columns, sizes = tile["columns"].combine_chunks(), tile["size"].to_numpy()
-    product = overlaps(columns.take(left), columns.take(right))
-    linked = np.nonzero(_is_link(product, sizes[left, None] + sizes[right], percent))
-    return left[linked[0]], right[linked[1]], product[linked]
-
-
-def _pairs(tile: pa.Table, percent: int) -> pa.Table:
-    left, right, overlap = _links(tile, percent)
-    nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
-    found = [nodes[left], nodes[right], overlap, overlap / (sizes[left] + sizes[right] - overlap)]
-    pairs = pa.table(found, ["class_id", "other_id", "overlap", "similarity"])
-    return pairs.filter(nodes[left] < nodes[right])
-
-
-def _forest(tile: pa.Table, percent: int) -> pa.Table:
-    left, right, _ = _links(tile, percent)
-    components = tile["component"].to_numpy()
-    return batches.spanning_stars(components[left], components[right])
-
-
-class _Matrix:
-    """The stored rows of the classes that may have links, and the blocks that they belong to."""
-
-    def __init__(self, docs: DataFrame, percent: int, shingle_words: int, work: Workspace):
-        if not 0 < percent <= 100:
-            raise ValueError("the similarity must be above 0 and at most 100 percent")
-        texts, self.percent = texts_by_id(docs), percent
-        row_block = partial(_RowBlock, shingle_words=shingle_words, percent=percent)
-        count = blocks.block_count(texts)
-        rows = work.store(blocks.with_corpus_values(texts, count, row_block, blocks.COUNT, _ROW_SCHEMA))
-        firsts = rows.dropna(subset="likeness").groupBy("likeness").agg(F.min("doc_id").alias("node"))
-        classes = lookup(rows.select("doc_id", "size", "likeness"), firsts, "likeness")
-        self.members = work.store(
-            classes.selectExpr("doc_id", "size as n_shingles", "coalesce(node, doc_id) as node")
-        )
-        nodes = self.members.where("doc_id = node").select("node")
-        self.rows = rows.where("size(columns) > 0").withColumnRenamed("doc_id", "node")
-        self.rows = work.store(self.rows.drop("likeness").join(nodes, "node", "left_semi"))
-        self.blocks = self._sliced(work.store(self._block_rows()))
-
-    def _block_rows(self) -> DataFrame:
-        """Each ``node`` with its ``weight`` in a tile, for every ``block`` that it belongs to."""
-        percent, remaining = self.percent, "size(columns) - place"
-        early = f"slice(columns, 1, int(size(columns) + 1 - ({percent} * size + 99) div 100))"
-        entries = self.rows.selectExpr("*", f"posexplode({early}) as (place, column)").selectExpr(
-            "column",
-            "node",
-            "size",
-            "typicality",
-            f"size(columns) + {_ENTRIES_PER_ROW} as weight",
-            # The largest set that the row can link with, if they meet in no earlier column.
-            f"bigint({remaining}) * {100 + percent} div {percent} - size as reach",
-        )
-        # The smaller row of a link can reach its own size.
-        can_be_smaller = F.col("reach") >= F.col("size")
-        bounds = entries.groupBy("column").agg(
-            F.count("*").alias("height"),
-            F.max("reach").alias("largest"),
-            F.min(F.when(can_be_smaller, F.col("size"))).alias("smallest"),
-            F.max(F.when(can_be_smaller, F.struct("typicality", "node")))["node"].alias("block"),
-        )
-        met = lookup(entries, bounds.where("height > 1").dropna(), "column", "inner")
-        fitting = met.where("reach >= smallest and size <= largest")
-        return fitting.select("block", "node", "weight").distinct()
-
-    @staticmethod
-    def _sliced(rows: DataFrame) -> DataFrame:
-        """Cut each block into ``slices``. Its most typical row, which names it, is in ``slice`` 0."""
-        slices = F.ceil(F.sum("weight") / _ENTRIES_PER_SLICE).alias("slices")
-        counted = lookup(rows.drop("slices"), rows.groupBy("block").agg(slices), "block", "inner")
-        return counted.withColumn("slice", F.expr("if(node = block, 0, pmod(xxhash64(node), slices))"))
-
-    def multiply(
-        self,
-        left: DataFrame,
-        right: DataFrame,
-        wanted: tuple[int, Column],
-        reduce: Callable[[pa.Table, int], pa.Table],
-        schema: str,
-    ) -> DataFrame:
-        """Within each block, multiply all of ``left`` with the ``wanted`` range of right slices."""
-        first, last = F.lit(wanted[0]), F.least(wanted[1], F.col("slices")) - 1
-        reaches = right.select("block", last.alias("last")).distinct()
-        left = self._sliced(left)
-        lefts = lookup(left, reaches, "block", "inner").withColumns(
-            {"across": F.explode(F.sequence(first, "last")), "down": F.col("slice")}
-        )
-        heights = left.selectExpr("block", "slices as height").distinct()
-        rights = lookup(right.where(F.col("slice").between(first, last)), heights, "block", "inner")
-        rights = rights.selectExpr("*", "slice as across", "explode(sequence(0, height - 1)) as down")
-
-        tile, percent = ["block", "down", "across"], self.percent
-        sides = lefts.select(*tile, "node", "component", F.lit(True).alias("is_left")).union(
-            rights.select(*tile, "node", "component", F.lit(False))
-        )
-        places = sides.groupBy(*tile, "node", "component").agg(
-            F.bool_or("is_left").alias("is_left"), F.bool_or(~F.col("is_left")).alias("is_right")
-        )
-        filled = places.join(self.rows.drop("typicality"), "node")
-        return filled.groupBy(tile).applyInArrow(lambda rows: reduce(rows, percent), schema)
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = lookup(rows.drop("component"), components, "node")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+class _Matrix(NamedTuple):
+    """Each document's ``node``, the sets of the nodes that may have links, and their blocks."""
 
+    classes: DataFrame
+    sets: DataFrame
+    members: DataFrame
 
-def _components(matrix: _Matrix, work: Workspace) -> DataFrame:
-    """All rows meet the first slice of their block, and those that stay apart ever more slices.
 
-    A row in its block's largest component needs no further product: each row outside it goes on to
-    meet all slices. A group of near copies thus costs work in proportion to its size.
-    """
-    rows = apart = work.store(matrix.blocks.withColumn("component", F.col("node")))
-    components, first, end = rows.select("node", "component").limit(0), 0, 1
-    while not apart.isEmpty():
-        links = matrix.multiply(apart, rows, (first, F.lit(end)), _forest, "src long, dst long")
-        links = work.store(links)
-        if not links.isEmpty():
-            components = work.store(connected_components(links.union(components)))
-        rows = work.store(_with_component(rows.where(F.col("slices") > end), components))
-        if first == 0:
-            sizes = rows.groupBy("block", "component").count()
-            largest = F.max(F.struct("count", "component"))["component"].alias("node")
-            cores = work.store(sizes.groupBy("block").agg(largest))
-        homes = _with_component(cores, components).select("block", "component")
-        apart = work.store(lookup(rows, homes, ["block", "component"], "left_anti"))
-        first, end = end, end * _GROWTH
-    return components
+def _block_members(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` with its number of ``entries``, for every ``block`` that it belongs to."""
+    early = f"slice(columns, 1, int(size(columns) + 1 - ({percent} * size + 99) div 100))"
+    entries = sets.selectExpr("*", f"posexplode({early}) as (place, column)").selectExpr(
+        "column",
+        "node",
+        "size",
+        "typicality",
+        "size(columns) as entries",
+        # The largest set that the row can link with, if they meet in no earlier column.
+        f"bigint(size(columns) - place) * {100 + percent} div {percent} - size as reach",
+    )
+    # The smaller row of a link can reach its own size.
+    can_be_smaller = F.col("reach") >= F.col("size")
+    bounds = entries.groupBy("column").agg(
+        F.count("*").alias("height"),
+        F.max("reach").alias("largest"),
+        F.min(F.when(can_be_smaller, F.col("size"))).alias("smallest"),
+        F.max(F.when(can_be_smaller, F.struct("typicality", "node")))["node"].alias("block"),
+    )
+    met = lookup(entries, bounds.where("height > 1").dropna(), "column", "inner")
+    fitting = met.where("reach >= smallest and size <= largest")
+    return fitting.select("block", "node", "entries").distinct()
+
+
+def _matrix(docs: DataFrame, percent: int, shingle_words: int, work: Workspace) -> _Matrix:
+    if not 0 < percent <= 100:
+        raise ValueError("the similarity must be above 0 and at most 100 percent")
+    texts, row_block = texts_by_id(docs), partial(_RowBlock, length=shingle_words, percent=percent)
+    count = blocks.block_count(texts)
+    rows = work.store(blocks.with_corpus_values(texts, count, row_block, blocks.COUNT, _ROW_SCHEMA))
+
+    firsts = rows.dropna(subset="likeness").groupBy("likeness").agg(F.min("doc_id").alias("node"))
+    classes = lookup(rows.select("doc_id", "size", "likeness").dropna(), firsts, "likeness")
+    singles = rows.where("likeness is null").selectExpr("doc_id", "size", "doc_id as node")
+    classes = work.store(classes.select("doc_id", "size", "node").union(singles))
+
+    nodes = classes.where("doc_id = node").select("node")
+    sets = rows.where("size(columns) > 0").withColumnRenamed("doc_id", "node").drop("likeness")
+    sets = work.store(sets.join(nodes, "node", "left_semi"))
+    return _Matrix(classes, sets, work.store(_block_members(sets, percent)))
 
 
 def similar_pairs(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> JaccardJoin:
@@ -251,12 +128,12 @@ def similar_pairs(docs: DataFrame, percent: int = 80, shingle_words: int = 5) ->
     A group of copies is one class. A group of different near copies has all its pairs.
     """
     with Workspace() as work:
-        matrix = _Matrix(docs, percent, shingle_words, work)
-        rows = work.store(matrix.blocks.withColumn("component", F.col("node")))
-        schema = "class_id long, other_id long, overlap long, similarity double"
-        pairs = matrix.multiply(rows, rows, (0, F.col("slices")), _pairs, schema)
-        members = matrix.members.withColumnRenamed("node", "class_id")
-        return JaccardJoin(work.result(members), work.result(pairs.distinct()))
+        classes, sets, members = _matrix(docs, percent, shingle_words, work)
+        pairs = linked_pairs(members, sets, percent)
+        return JaccardJoin(
+            work.result(classes.toDF("doc_id", "n_shingles", "class_id")),
+            work.result(pairs.toDF("class_id", "other_id", "overlap", "similarity")),
+        )
 
 
 def link_components(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -271,6 +148,7 @@ def link_components(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     one document. Other columns are ignored, and an empty table gives no rows.
     """
     with Workspace() as work:
-        matrix = _Matrix(docs, percent, shingle_words, work)
-        labelled = _with_component(matrix.members, _components(matrix, work))
-        return work.result(labelled.selectExpr("doc_id", "n_shingles", "component as component_id"))
+        classes, sets, members = _matrix(docs, percent, shingle_words, work)
+        components = connected_components(spanning_links(members, sets, percent, work))
+        columns = "doc_id", "size as n_shingles", "coalesce(component, node) as component_id"
+        return work.result(lookup(classes, components, "node").selectExpr(*columns))

@@ -7,13 +7,12 @@ The signatures follow Li and Li, "C-MinHash: Improving Minwise Hashing with Circ
 2. Every node is verified against the hub of each of its buckets. That links a group of near
    copies of any size with a few comparisons per member.
 3. What a bucket still holds of different components is settled exactly. Only nodes that share
-   enough shingles with other components to reach the threshold take part. They meet in tiles of
-   bounded size, as one matrix product each, and a tile returns just the merges that it found.
+   enough shingles with other components to reach the threshold take part. One outside the
+   main component is compared with ever more of the others, until its first link joins it to them.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -21,14 +20,12 @@ from pyspark.sql import functions as F
 
 from perkmart.llm import batches
 from perkmart.llm.corpus import Workspace, texts_by_id
+from perkmart.llm.set_products import spanning_links
 from perkmart.operators.graph import connected_components
 from perkmart.operators.joins import lookup, matching
 
 _UNIVERSE_BITS = 21
 _SHINGLES_AT_ONCE = 256
-# One side of a tile holds about this many shingles, with an allowance for each node.
-_SHINGLES_PER_SLICE, _SHINGLES_PER_NODE = 100_000, 100
-_COLUMNS_AT_ONCE = 2048
 
 
 class CirculantMinHash:
@@ -141,61 +138,13 @@ def _reaches(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _contenders(viable: DataFrame) -> DataFrame:
-    """The nodes that can reach another component in some bucket, by that bucket's ``home``."""
+    """The nodes that can reach another component in some bucket, by that bucket's ``block``."""
     bounds = viable.groupBy("bucket").agg(
         F.min("size").alias("smallest"), (F.min("component") != F.max("component")).alias("open")
     )
     still_open = lookup(viable, bounds.where("open"), "bucket", "inner")
-    return still_open.where("reach >= smallest").select("home", "node", "size", "component").distinct()
-
-
-def _common_shingles(sides: tuple[pa.Table, pa.Table]) -> np.ndarray:
-    """The size of the intersection of every set on one side with every set on the other."""
-    shingles = [pc.list_flatten(side["shingles"]).to_numpy() for side in sides]
-    owners = [np.repeat(np.arange(len(side)), side["size"].to_numpy()) for side in sides]
-    shared, common = np.intersect1d(*shingles), np.zeros(tuple(map(len, sides)), np.int64)
-    columns = [pc.index_in(own, pa.array(shared)).fill_null(-1).to_numpy() for own in shingles]
-    for start in range(0, len(shared), _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, len(shared) - start)
-        ours, theirs = (np.zeros((len(side), width), np.float32) for side in sides)
-        for matrix, rows, places in zip((ours, theirs), owners, columns):
-            inside = (places >= start) & (places < start + width)
-            matrix[rows[inside], places[inside] - start] = 1
-        common += (ours @ theirs.T).astype(np.int64)
-    return common
-
-
-def _merges(ours: pa.Table, theirs: pa.Table, percent: int) -> pa.Table:
-    """For each component of a tile that its links merge with smaller ones, the smallest."""
-    sizes = ours["size"].to_numpy()[:, None] + theirs["size"].to_numpy()
-    linked = np.nonzero((100 + percent) * _common_shingles((ours, theirs)) >= percent * sizes)
-    ends = (side["component"].to_numpy()[at] for side, at in zip((ours, theirs), linked))
-    return batches.spanning_stars(*ends)
-
-
-def _remaining_links(contenders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components, from the whole sets of the contenders that have one ``home``.
-
-    That component stands on one side only, so its members, however many, never meet one another.
-    """
-    is_outsider, weight = F.col("component") != F.col("home"), F.col("size") + _SHINGLES_PER_NODE
-    slices = contenders.groupBy("home").agg(
-        F.ceil(F.sum(F.when(is_outsider, weight)) / _SHINGLES_PER_SLICE).alias("outer"),
-        F.ceil(F.sum(weight) / _SHINGLES_PER_SLICE).alias("inner"),
-    )
-    rows = lookup(contenders, slices.dropna(), "home", "inner").join(sets, "node")
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.select(
-            F.pmod(F.xxhash64("node"), own).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-            *(F.col(name).alias(name) for name in ("home", "component", "size", "shingles")),
-        ).groupBy("home", "outer", "inner")
-
-    tiles = tiled(rows.where(is_outsider), "outer", "inner").cogroup(tiled(rows, "inner", "outer"))
-    return tiles.applyInArrow(
-        lambda ours, theirs: _merges(ours, theirs, percent), "src long, dst long"
-    )
+    reaching = still_open.where("reach >= smallest")
+    return reaching.selectExpr("block", "node", "component", "size as entries").distinct()
 
 
 def _components(members: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -207,8 +156,9 @@ def _components(members: DataFrame, sets: DataFrame, percent: int, work: Workspa
 
     unsettled = work.store(_unsettled(spokes, components))
     viable = unsettled.join(_reaches(unsettled, sets, percent), "node")
-    viable = work.store(_labelled(viable, components, "hub", "home"))
-    more_links = work.store(_remaining_links(work.store(_contenders(viable)), sets, percent))
+    contenders = work.store(_contenders(work.store(_labelled(viable, components, "hub", "block"))))
+    columns = sets.selectExpr("node", "bigint(size(shingles)) as size", "shingles as columns")
+    more_links = spanning_links(contenders, columns, percent, work)
     if more_links.isEmpty():
         return components
     return connected_components(more_links.union(components))

@@ -5,8 +5,10 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from perkmart.llm import jaccard_join, jobs
-from perkmart.llm.jaccard_join import link_components, overlaps, similar_pairs
+from perkmart.llm import jobs, set_products
+from perkmart.llm.corpus import Workspace
+from perkmart.llm.jaccard_join import link_components, similar_pairs
+from perkmart.sources.scratch import small_frame
 from tests.llm.support import (
     all_components,
     all_links,
@@ -15,6 +17,7 @@ from tests.llm.support import (
     drifting_family,
     edited,
     prose,
+    shingles,
     with_clashing_columns,
     words,
 )
@@ -24,7 +27,7 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def tangled(monkeypatch) -> dict[int, str]:
     """Drifting copies, tails behind one passage and excerpts of one text, cut into many tiles."""
-    monkeypatch.setattr(jaccard_join, "_ENTRIES_PER_SLICE", 600)
+    monkeypatch.setattr(set_products, "_ENTRIES_PER_SLICE", 600)
     texts = drifting_family(1, 120)
     texts += [f"{prose(2, 60)} {prose(1000 + n % 70, n % 23)}" for n in range(100)]
     texts += [" ".join(words(3, 200)[n * 3 : n * 3 + 40 + n % 9]) for n in range(50)]
@@ -33,13 +36,15 @@ def tangled(monkeypatch) -> dict[int, str]:
 
 
 def test_the_product_counts_overlaps_through_sparse_and_dense_columns(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_PANEL_CELLS", 500)
+    monkeypatch.setattr(set_products, "_PANEL_CELLS", 500)
     random = Random(1)
     left, right = (
         [{int(random.paretovariate(0.4)) % 5000 for _ in range(n % 50)} for n in range(rows)]
         for rows in (70, 90)
     )
-    found = overlaps(*(pa.array(map(list, side), pa.list_(pa.int64())) for side in (left, right)))
+    found = set_products.overlaps(
+        *(pa.array(map(list, side), pa.list_(pa.int64())) for side in (left, right))
+    )
     assert found.tolist() == [[len(ours & theirs) for theirs in right] for ours in left]
 
 
@@ -62,16 +67,21 @@ def test_classes_and_their_pairs_hold_every_link_and_no_other(spark, tangled):
     assert sorted(links) == sorted(expected) and len(classes) < len(tangled)
 
 
-def test_a_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_ENTRIES_PER_SLICE", 6000)
-    shipped, forest = spark.sparkContext.accumulator(0), jaccard_join._forest
+@pytest.fixture
+def shipped(spark, monkeypatch):
+    """Counts the rows that are sent to tiles, which are made small."""
+    monkeypatch.setattr(set_products, "_ENTRIES_PER_SLICE", 6000)
+    rows, forest = spark.sparkContext.accumulator(0), set_products._forest
 
     def counted(tile: pa.Table, percent: int) -> pa.Table:
-        shipped.add(len(tile))
+        rows.add(len(tile))
         return forest(tile, percent)
 
-    monkeypatch.setattr(jaccard_join, "_forest", counted)
-    monkeypatch.setattr(counted, "__module__", jaccard_join.__name__)
+    monkeypatch.setattr(set_products, "_forest", counted)
+    return rows
+
+
+def test_a_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, shipped):
     random, original = Random(2), words(1, 150)
     copies = [edited(original, random.sample(range(150), n % 6), n) for n in range(1500)]
     found = link_components(documents(spark, enumerate(map(" ".join, copies))))
@@ -79,6 +89,23 @@ def test_a_group_of_near_copies_costs_work_in_proportion_to_its_size(spark, monk
     assert 0 < shipped.value < 2 * len(copies)
 
 
+def test_a_row_outside_the_core_is_done_at_its_first_link(spark, shipped):
+    """Every third copy lacks three words, which is just too many to link with the original."""
+    random, original, totals = Random(2), words(1, 120), []
+    for size in (2000, 8000):
+        copies = (sorted(random.sample(range(120), 119 - n % 3)) for n in range(size))
+        texts = (" ".join(original[place] for place in copy) for copy in copies)
+        rows = [(n, len(own), list(map(hash, own))) for n, own in enumerate(map(shingles, texts))]
+        sets = small_frame(spark, rows, "node long, size long, columns array<long>")
+        known = "if(node % 3 < 2, 0, node) as component"
+        with Workspace() as work:
+            members = sets.selectExpr("0L as block", "node", known, "size as entries")
+            links = set_products.spanning_links(members, sets, 80, work)
+            assert links.where("dst = 0").distinct().count() == size // 3
+        totals.append(shipped.value - sum(totals))
+    assert totals[1] < 5 * totals[0]
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_places(spark):
     long = words(3, 200_000)
     rows = [

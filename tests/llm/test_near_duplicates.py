@@ -2,9 +2,10 @@ from random import Random
 
 import numpy as np
 
-from perkmart.llm import jobs, near_duplicates
+from perkmart.llm import jobs, set_products
 from perkmart.llm.near_duplicates import CirculantMinHash, find_near_duplicates
 from tests.llm.support import (
+    all_components,
     assert_matches_sql,
     documents,
     edited,
@@ -27,8 +28,8 @@ def test_signatures_are_shifts_of_one_permutation_and_estimate_similarity():
 
 def test_links_that_pass_no_hub_are_found(spark, tmp_path, monkeypatch):
     """Families of copies that drift apart, and short texts around one common passage."""
-    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SLICE", 1500)
-    monkeypatch.setattr(near_duplicates, "_COLUMNS_AT_ONCE", 50)
+    monkeypatch.setattr(set_products, "_ENTRIES_PER_SLICE", 1500)
+    monkeypatch.setattr(set_products, "_PANEL_CELLS", 500)
     random, family = Random(5), [words(1, 100)]
     for seed in range(120):
         family.append(edited(random.choice(family), random.sample(range(100), seed % 4), seed))
@@ -39,6 +40,7 @@ def test_links_that_pass_no_hub_are_found(spark, tmp_path, monkeypatch):
     folder = write_documents(tmp_path, dict(enumerate(texts)))
     result = jobs.near_duplicate_groups(spark, folder)
     assert_matches_sql(result, jobs.NEAR_DUPLICATE_GROUPS_SQL, folder, "documents")
+    assert_same_rows(result.drop("kept"), all_components(dict(enumerate(texts)), 75))
     assert 10 < result.where("kept").count() < 200
 
 
