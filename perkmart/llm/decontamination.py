@@ -2,8 +2,9 @@
 
 Numbers, names and units are *slots*. In a text's template each is replaced by a placeholder for
 its kind. Windows of the template, and of the plain words, are hash-joined with the benchmark's.
-A template match counts only if the slots were filled in consistently, and if the whole occurrence
-has a few plain words, since slots alone would match any table of figures.
+A template match counts only if the slots were filled in consistently throughout its occurrence.
+Very short items, and those that are nearly all slots, would match any prose or table of figures, so
+they count only where they stand alone, as whole sentences or lines.
 
 A slot may change its length, as from "Tom" to "Mary Ann". A second template therefore has one
 placeholder for each run of like slots. The first is kept, since a run can swallow a neighbour.
@@ -17,15 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmart.llm import batches
 from perkmart.llm.corpus import Workspace, texts_by_id
 
 WINDOW_WORDS = 8
-MIN_ITEM_WORDS = 5
-MIN_PLAIN_WORDS = 3
 
 # English number words.
 NUMBER_WORDS = frozenset(
@@ -61,18 +60,23 @@ UNSPACED = (
     (0x20000, 0x3FFFF),  # Han
 )
 
+# In tenths of a word: a word, a character for a syllable or a notion, and a letter as in Thai.
+_WORD, _SYLLABLE, _LETTER = 10, 5, 2
+# The bytes that end a sentence or line, and the first bytes of wide punctuation.
+_ENDS_SENTENCE = np.isin(np.arange(256), [*b".!?:\n", 0xE3, 0xEF])
+
 _PLAIN, _NUMBER, _NAME, _UNIT = range(4)
 _JOINS, _STANDS_ALONE, _SEPARATES = range(3)
 _KIND_BITS = 3
 _PLACEHOLDERS = np.array(
     [xxhash.xxh3_64_intdigest(kind) for kind in (b"plain", b"number", b"name", b"unit")], np.uint64
 )
-_READINGS = _VERBATIM, _BY_WORDS, _BY_RUNS = range(3)
+_READINGS, _VERBATIM = range(3), 0
 # The filter has 2^20 words of 64 bits, whatever the size of the benchmark.
 _WORD_SHIFT, _BIT_SHIFT = 44, 38
 _WINDOW_SCHEMA = (
     "id long, words int, reading int, position int, length int, first_word int, last_word int, "
-    "slot_bits int, key long, slots array<long>"
+    "slot_bits int, opens boolean, closes boolean, key long, slots array<long>"
 )
 _Wanted = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -136,6 +140,26 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> batches.Words:
     return batches.Words(data, offsets, inside, cuts[:-1])
 
 
+def _weight(spelling: bytes) -> int:
+    word = spelling.decode(errors="replace")
+    if len(word) > 1 or _role(int.from_bytes(word.encode())) != _STANDS_ALONE:
+        return _WORD
+    return _LETTER if unicodedata.east_asian_width(word) == "N" else _SYLLABLE
+
+
+def _word_weights(chunk: pa.RecordBatch) -> list[pa.Array]:
+    words = _words(*batches.flat_bytes(chunk["text"]))
+    return [batches.list_array(words.values(_weight).astype(np.int32), words.bounds)]
+
+
+def _after_break(data: np.ndarray, words: batches.Words) -> np.ndarray:
+    """For each word, and the end of the last: whether a text, line or sentence begins there."""
+    marks, breaks = np.flatnonzero(_ENDS_SENTENCE[data]), np.zeros(len(words.starts) + 1, bool)
+    following = words.starts.searchsorted(marks, "right")
+    breaks[following[np.append(0, words.ends)[following] <= marks]] = breaks[words.bounds] = True
+    return breaks
+
+
 def _readings(data: np.ndarray, words: batches.Words, described: np.ndarray) -> list[_Tokens]:
     """The words as they are, their template, and the template with one slot for each run.
 
@@ -162,11 +186,14 @@ def _readings(data: np.ndarray, words: batches.Words, described: np.ndarray) ->
     ]
 
 
-def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wanted) -> DataFrame:
+def _windows(
+    texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wanted, min_length: int = 0
+) -> DataFrame:
     """The windows of ``id`` and ``text`` that ``wanted(keys, tokens of their text, length)`` picks.
 
     ``shapes`` lists readings with window lengths. A template's window needs a slot. Bit ``i`` of
-    ``slot_bits`` says whether its token ``i`` is one.
+    ``slot_bits`` says whether its token ``i`` is one. A window under ``min_length`` is kept only if
+    it ``opens`` and ``closes`` a sentence.
     """
     memo = batches.share(texts.sparkSession, batches.Memo(_describe))
 
@@ -174,6 +201,7 @@ def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wante
         data, offsets = batches.flat_bytes(chunk["text"])
         words = _words(data, offsets)
         readings = _readings(data, words, words.values(memo.value.__getitem__))
+        breaks = _after_break(data, words)
         for reading, length in shapes:
             tokens = readings[reading]
             bounds = tokens.edges.searchsorted(words.bounds)
@@ -185,7 +213,9 @@ def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wante
             fits = starts + length <= bounds[owners + 1]
             # Without any plain word in its windows, a text has no occurrence that counts.
             worded = np.isin(owners, owners[fits & (slots < length)])
+            opens, closes = breaks[tokens.edges[[starts, starts + length]]]
             kept = fits & worded & (slots >= (reading != _VERBATIM))
+            kept &= (length >= min_length) | opens & closes
             starts, owners, places = starts[kept], owners[kept], places[kept]
             numbers = {
                 "words": np.diff(words.bounds)[owners],
@@ -201,6 +231,8 @@ def _windows(texts: DataFrame, shapes: Sequence[tuple[int, int]], wanted: _Wante
                 {
                     "id": chunk["id"].take(owners),
                     **{name: column.astype(np.int32) for name, column in numbers.items()},
+                    "opens": opens[kept],
+                    "closes": closes[kept],
                     "key": keys[starts].view(np.int64),
                     "slots": batches.list_array(values, batches.offsets_of(slots[kept])),
                 }
@@ -217,7 +249,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     """All windows of the items. One that is shorter than a window is matched as a whole."""
     return _windows(
         items.select("id", "text"),
-        list(product(_READINGS, range(MIN_ITEM_WORDS, WINDOW_WORDS + 1))),
+        list(product(_READINGS, range(1, WINDOW_WORDS + 1))),
         lambda keys, tokens, length: np.minimum(tokens, WINDOW_WORDS) == length,
     )
 
@@ -253,33 +285,65 @@ def _united(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def _matches(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Per document and item, how many of the item's words were matched, and how many verbatim."""
+def _weighed(words: str) -> Column:
+    """How many words' worth these words of an item are."""
+    return F.aggregate(words, F.lit(0), lambda total, word: total + F.col("weights")[word]) / _WORD
+
+
+def _stretches(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The matching windows of a document and an item, united where they have the same shift."""
     keys = ["key", "reading"]
-    ours = doc_windows.selectExpr(*keys, "id as doc_id", "position as place", "slots as now")
-    hits = ours.join(item_windows.withColumnRenamed("slots", "was"), keys)
-    covered, is_verbatim = F.sequence("first_word", "last_word"), F.col("reading") == _VERBATIM
-    # Windows with the same shift belong to one occurrence, and must agree about its slots.
+    ours = doc_windows.selectExpr(
+        *keys,
+        "id as doc_id",
+        "position as place",
+        "first_word as word",
+        "slots as now",
+        "opens",
+        "closes",
+    )
+    hits = ours.join(item_windows.drop("opens", "closes").withColumnRenamed("slots", "was"), keys)
     shift = (F.col("place") - F.col("position")).alias("shift")
     tokens = F.sequence("position", F.col("position") + F.col("length") - 1)
     plain = F.filter(tokens, lambda _, index: F.getbit("slot_bits", index) == 0)
-    occurrences = hits.groupBy("doc_id", "id", "words", "reading", shift).agg(
-        _united(covered).alias("covered"),
+    ends = "bool_or(opens and first_word = 0) and bool_or(closes and last_word = words - 1)"
+    return hits.groupBy("doc_id", "id", "words", "reading", shift).agg(
+        F.min(F.col("word") - F.col("first_word")).alias("item_start"),
+        _united(F.sequence("first_word", "last_word")).alias("covered"),
         _united(F.arrays_zip("was", "now")).alias("bindings"),
         F.size(_united(plain)).alias("plain_words"),
+        F.expr(ends).alias("stands_alone"),
     )
-    return (
-        occurrences.where(_consistent(F.col("bindings")) & (F.col("plain_words") >= MIN_PLAIN_WORDS))
-        .groupBy("doc_id", "id", "words")
-        .agg(
-            F.size(_united(F.col("covered"))).alias("matched_words"),
-            F.size(_united(F.when(is_verbatim, F.col("covered")))).alias("verbatim_words"),
-        )
+
+
+def _consistent_occurrences(stretches: DataFrame) -> DataFrame:
+    """The stretches that put an item in about the same place, united if their slots agree.
+
+    A stretch is passed over where a longer one, of either template, explains the same words.
+    """
+    item = ["doc_id", "id", F.col("reading") == _VERBATIM]
+    by_place = Window.partitionBy(*item).orderBy("item_start")
+    is_apart = F.col("item_start") - F.lag("item_start").over(by_place) > F.col("words") / 2
+    placed = stretches.withColumn("is_apart", is_apart)
+    placed = placed.withColumn("occurrence", F.count_if("is_apart").over(by_place))
+
+    first, last = F.array_min("covered").cast("long"), F.array_max("covered")
+    wider = Window.partitionBy(*item, "occurrence").orderBy(first * F.col("words") - last)
+    reached = F.max(last).over(wider.rangeBetween(Window.unboundedPreceding, -1))
+    widest = placed.withColumn("reached", reached).where(last > F.coalesce("reached", F.lit(-1)))
+    occurrences = widest.groupBy("doc_id", "id", "reading", "occurrence").agg(
+        *(_united(F.col(name)).alias(name) for name in ("covered", "bindings"))
     )
+    return occurrences.where(_consistent(F.col("bindings")))
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_coverage: float = 0.6
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_words: int = 13,
+    min_coverage: float = 0.6,
+    short_item_words: int = 5,
+    min_plain_words: int = 3,
 ) -> DataFrame:
     """One row per document and leaked item of ``benchmark`` (``item_id``, ``text``).
 
@@ -287,10 +351,13 @@ def find_leaks(
     ``min_coverage`` of them. Case, punctuation and spacing never hide a copy, and a changed slot
     may have more or fewer words than before. The columns are ``doc_id``, ``item_id``,
     ``matched_words``, ``verbatim_words`` (matched without changing a slot) and ``coverage``, all
-    in the item's words. Null and empty texts match nothing, nor do items of under five words.
-    Repeated items count once; an item without an id is found and reported with a null id. An
-    occurrence with changed slots needs three words that are no slots, anywhere in it. In Chinese,
-    Japanese, Thai and other scripts without spaces, each character counts as a word.
+    in the item's words. In Chinese, Japanese, Thai and other scripts without spaces, each character
+    is a word, but towards the thresholds and the coverage it weighs a half or a fifth of one.
+
+    An item of under ``short_item_words``, and an occurrence with under ``min_plain_words`` that are
+    no slots, must be whole and stand between the ends of sentences or lines. An item of nothing but
+    slots is found only verbatim. Null and empty texts match nothing. Repeated items count once; an
+    item without an id is found and reported with a null id.
 
     Texts of any length are searched whole. Documents without an id are left out, and rows that
     share one are one document. Other columns are ignored, and an empty table has no leaks.
@@ -298,14 +365,36 @@ def find_leaks(
     texts = texts_by_id(docs).withColumnRenamed("doc_id", "id")
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
     items = items.withColumn("id", F.xxhash64("item_id", "text"))
+    items = batches.add_columns(items, "weights array<int>", _word_weights)
+    weight = F.aggregate("weights", F.lit(0), lambda total, own: total + own) / _WORD
     with Workspace() as work:
-        item_windows = work.store(_item_windows(items))
+        items = work.store(items.withColumn("weight", weight))
+        item_windows, items = work.store(_item_windows(items)), items.drop("text")
         shapes = list(map(tuple, item_windows.select("reading", "length").distinct().collect()))
-        doc_windows = _windows(texts, shapes, _key_filter(item_windows))
-        coverage = F.col("matched_words") / F.col("words")
-        matches = _matches(doc_windows, item_windows).withColumn("coverage", coverage)
-        leaks = matches.where((F.col("matched_words") >= min_words) | (coverage >= min_coverage))
-        named = leaks.join(items.select("id", "item_id"), "id")
+        min_length = min(short_item_words, WINDOW_WORDS)
+        doc_windows = _windows(texts, shapes, _key_filter(item_windows), min_length)
+
+        is_telling = (
+            (F.col("weight") >= short_item_words)
+            & (F.col("plain_words") >= min_plain_words)
+            & (_weighed("covered") >= F.least(F.lit(WINDOW_WORDS / 2), "weight"))
+        )
+        is_whole = F.col("stands_alone") & (F.size("covered") == F.col("words"))
+        stretches = _stretches(doc_windows, item_windows).join(items, "id")
+        stretches = stretches.where(is_telling | is_whole)
+        verbatim = F.when(F.col("reading") == _VERBATIM, F.col("covered"))
+        matches = _consistent_occurrences(stretches).groupBy("doc_id", "id").agg(
+            _united(F.col("covered")).alias("matched"),
+            F.size(_united(verbatim)).alias("verbatim_words"),
+        )
+        coverage = (_weighed("matched") / F.col("weight")).alias("coverage")
+        is_leak = (_weighed("matched") >= min_words) | (coverage >= min_coverage)
         return work.result(
-            named.select("doc_id", "item_id", "matched_words", "verbatim_words", "coverage")
+            matches.join(items, "id").where(is_leak).select(
+                "doc_id",
+                "item_id",
+                F.size("matched").alias("matched_words"),
+                "verbatim_words",
+                coverage,
+            )
         )

@@ -1,10 +1,11 @@
 import re
+from random import Random
 
 from perkmart.llm import jobs
 from perkmart.llm.corpus import read_table
 from perkmart.llm.decontamination import find_leaks
 from perkmart.sources.scratch import small_frame
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, rows_of
 
 # A made-up benchmark question.
@@ -45,8 +46,7 @@ def test_a_slot_may_change_its_number_of_words(spark):
     }
     docs = {n: f"{prose(n, 30)} {text} {prose(-n - 9, 30)}" for n, text in variants.items()}
     leaks = find_leaks(documents(spark, docs), benchmark(spark, [(70, QUESTION), (71, longer)]))
-    # In 2 the whole is inconsistent. Only the stretches of 8 and 10 words around "Carl" count.
-    expected = [(1, 70, 25, 1.0), (2, 70, 18, 0.72), (3, 71, 16, 1.0), (5, 70, 25, 1.0)]
+    expected = [(1, 70, 25, 1.0), (3, 71, 16, 1.0), (5, 70, 25, 1.0)]
     assert_same_rows(leaks.drop("verbatim_words"), expected)
 
 
@@ -83,6 +83,93 @@ def test_items_in_scripts_without_spaces_are_found(spark):
     assert_same_rows(leaks, [(1, 1, 21, 21, 1.0), (2, 1, 21, 9, 1.0), (3, 2, 17, 17, 1.0)])
 
 
+def test_slots_must_agree_across_an_inserted_phrase_but_not_across_two_copies(spark):
+    def interrupted(first: str, later: str) -> str:
+        start, end = TEMPLATE.split(" Then ")
+        fillings = "Zoe", "7", later, "km", "12"
+        return f"{start.format(first, *fillings)} Oh dear. Then {end.format(later, *fillings)}"
+
+    docs = {1: interrupted("Bob", "Bob"), 2: interrupted("Bob", "Carl")}
+    docs[3] = f"{interrupted('Bob', 'Bob')} {interrupted('Carl', 'Carl')}"
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(70, QUESTION)]))
+    assert_same_rows(leaks.select("doc_id", "coverage"), [(1, 1.0), (3, 1.0)])
+
+
+def test_a_stock_phrase_in_thai_is_no_leak(spark):
+    # A made-up question that opens with "which of the following".
+    stock = "ข้อใดต่อไปนี้"
+    item = f"{stock}เป็นสาเหตุสำคัญที่ทำให้ระดับน้ำทะเลสูงขึ้นในช่วงศตวรรษที่ผ่านมา"
+    docs = {1: f"{stock}คืออาหารที่คุณชอบมากที่สุด", 2: f"คำถาม{item}โปรดตอบ"}
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, [(1, item)]))
+    assert_same_rows(leaks.select("doc_id", "coverage"), [(2, 1.0)])
+
+
+def test_short_and_slot_heavy_items_are_found_where_they_stand_alone(spark):
+    # Made-up questions.
+    items = [
+        (1, "Who wrote Hamlet? Shakespeare"), (2, "Convert 12 km 300 m to miles"), (3, "Paris")
+    ]
+    docs = {
+        1: "Who wrote Hamlet? Shakespeare",
+        2: "a quiz for you.\nWho wrote Ulysses? Joyce. Try another one",
+        3: "the man who wrote Hamlet, Shakespeare, never saw Paris in his life",
+        4: "Exercise: Convert 7 feet 4 inches to cm. Show your work",
+        5: "we ran along Broadway 3 km 200 m to miles of beach",
+        6: "the answer:\nparis\nLondon",
+    }
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert_same_rows(
+        leaks, [(1, 1, 4, 4, 1.0), (2, 1, 4, 0, 1.0), (4, 2, 7, 0, 1.0), (6, 3, 1, 1, 1.0)]
+    )
+
+
+def matched_by_sliding(item: list[str], text: list[str]) -> int:
+    """The item's words that windows of eight match at some place where the slots agree."""
+
+    def kind(word: str) -> str:
+        return "number" if word.isdigit() else "name" if word.istitle() else word
+
+    matched = set()
+    for shift in range(-len(item), len(text)):
+        pairs = {
+            n: (word, text[n + shift]) for n, word in enumerate(item) if 0 <= n + shift < len(text)
+        }
+        for reading in (str, kind):
+            alike = {n for n, (was, now) in pairs.items() if reading(was) == reading(now)}
+            windows = (set(range(start, start + 8)) for start in alike)
+            covered = set().union(*filter(alike.issuperset, windows))
+            bindings = {pairs[n] for n in covered}
+            names = [now for was, now in bindings if was.istitle()]
+            if len(dict(bindings)) == len(bindings) and len(set(names)) == len(names):
+                matched |= covered
+    return len(matched)
+
+
+def test_leaks_equal_those_of_a_plain_template_matcher(spark):
+    random, names, numbers = Random(1), ["Tom", "Ann", "Bob", "Zoe", "Eve"], list("23579")
+    items, texts = {}, {}
+    for item_id in range(15):
+        items[item_id] = words(item_id, 12 + 2 * item_id)
+        slots = items[item_id][1::3]
+        items[item_id][1::3] = [random.choice(names[:2] + numbers[:2]) for _ in slots]
+    for doc_id in range(300):
+        renamed = dict(zip(names[:2] + numbers[:2], random.choices(names, k=2) + numbers[2:]))
+        copy = [renamed.get(word, word) for word in items[doc_id % 15]]
+        # No two slots become neighbours, since the plain matcher knows only slots of one word.
+        if doc_id % 4 > 1:
+            copy[random.randrange(1, len(copy), 3)] = random.choice([*names, *numbers])
+        if doc_id % 2:
+            copy[random.randrange(len(copy))] = "changed"
+        texts[doc_id] = [*words(100 + doc_id, 9), *copy[doc_id % 7 :], *words(900 + doc_id, 9)]
+    counts = ((d, i, matched_by_sliding(items[i], texts[d])) for d in texts for i in {d % 15, 0})
+    expected = [(d, i, n) for d, i, n in counts if n >= 13 or n / len(items[i]) >= 0.6]
+
+    docs, asked = ([(key, " ".join(own)) for key, own in side.items()] for side in (texts, items))
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, asked))
+    assert_same_rows(leaks.select("doc_id", "item_id", "matched_words"), expected)
+    assert 100 < len(expected) < 250
+
+
 def test_odd_rows_and_items(spark):
     short, long = "name the seventh planet from here", prose(1, 300_000)
     items = [(1, None), (2, ""), (3, "yes it is"), (4, short), (4, short), (None, QUESTION)]
@@ -90,7 +177,7 @@ def test_odd_rows_and_items(spark):
     rows += [(5, short.upper())] * 2 + [(6, "name the seventh"), (7, "planet from here")]
     docs = with_clashing_columns(documents(spark, rows))
     leaks = find_leaks(docs, with_clashing_columns(benchmark(spark, items)))
-    assert_same_rows(leaks.select("doc_id", "item_id"), [(4, None), (5, 4)])
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(3, 3), (4, None), (5, 4)])
     assert rows_of(find_leaks(docs, benchmark(spark, []))) == []
     assert rows_of(find_leaks(documents(spark, rows[:2]), benchmark(spark, items))) == []
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, items))) == []
@@ -106,6 +193,8 @@ def test_the_job_flags_exactly_the_documents_that_hold_an_item(spark, sample):
         doc_id: [item_id for item_id in sorted(items) if items[item_id] in text]
         for doc_id, text in plain("documents", "doc_id").items()
     }
-    result = jobs.benchmark_contamination(spark, sample).select("doc_id", "contaminated", "item_ids")
+    result = jobs.benchmark_contamination(spark, sample).select(
+        "doc_id", "contaminated", "item_ids"
+    )
     assert_same_rows(result, [(doc_id, bool(ids), ids) for doc_id, ids in held.items()])
     assert any(held.values())
