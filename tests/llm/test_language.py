@@ -5,7 +5,7 @@ import pytest
 from perkmart.llm import jobs, language
 from perkmart.llm.corpus import read_table
 from perkmart.sources.scratch import small_frame
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 ENGLISH = "the weather was fine and the children were playing in the garden"
@@ -26,6 +26,36 @@ def test_the_kernel_counts_the_ngrams_that_two_texts_have():
     assert language.kernel(bits, bits) == pytest.approx(np.array(expected), abs=0.02)
 
 
+def test_with_every_text_a_landmark_the_model_is_plain_kernel_ridge_regression(spark):
+    def written(lang: str, seed: int) -> str:
+        return prose(seed, 12).translate(str.maketrans("aeiou", lang[0] * 5))
+
+    langs = ["aa", "oo", "üü"] * 10
+    training, asked = (
+        [written(lang, base + n) for n, lang in enumerate(langs)] for base in (0, 50)
+    )
+    present = np.vstack([block for block, _ in language.presence(pa.array(training + asked))])
+    unit = present / np.sqrt(present.sum(axis=1))[:, None]
+    own, cross = np.split(unit @ unit[:30].T, 2)
+    responses = cross @ np.linalg.solve(own + 0.1 * np.eye(30), np.tile(np.eye(3), (10, 1)))
+
+    model = language.fit_languages(small_frame(spark, zip(range(30), training, langs), SCHEMA))
+    rows = sorted(
+        rows_of(language.predict_languages(documents(spark, enumerate(asked)), model, False))
+    )
+    assert [row[1] for row in rows] == [langs[best] for best in responses.argmax(axis=1)]
+    assert [row[2] for row in rows] == pytest.approx(responses.max(axis=1).clip(0, 1), abs=2e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = language.fit_languages(
+        small_frame(spark, [(1, ENGLISH, "zz"), (2, ENGLISH, "en")], SCHEMA)
+    )
+    assert language.predict_languages(
+        documents(spark, {1: ENGLISH}), model
+    ).first().lang_pred == "en"
+
+
 def test_held_out_documents_are_recognised(spark, sample):
     labels = read_table(spark, sample, "documents").select("doc_id", "lang")
     rows = jobs.document_languages(spark, sample).join(labels, "doc_id").collect()

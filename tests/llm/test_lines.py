@@ -1,3 +1,5 @@
+from random import Random
+
 from perkmart.llm import jobs
 from perkmart.llm.lines import drop_repeated_lines
 from tests.llm.support import assert_matches_sql, documents, with_clashing_columns, write_documents
@@ -32,6 +34,21 @@ def test_a_repeated_line_stays_in_its_first_document_only(spark):
     assert [row[3] for row in rows_of(cleaned(docs, min_documents=4))] == [0] * 4
 
 
+def test_the_result_equals_that_of_one_pass_in_order_of_ids(spark):
+    random, pieces = Random(1), [
+        "Line one", "LINE ONE", " two", "é", "É", " ", "\t", "\r", "\n", "\n"
+    ]
+    texts = {3 * n - 50: "".join(random.choices(pieces, k=n % 40)) for n in range(200)}
+    holders, expected = {}, []
+    for doc_id, text in texts.items():
+        keyed = [(line, line.encode().strip().lower().decode()) for line in text.split("\n")]
+        holders = {key: doc_id for _, key in keyed} | holders
+        kept = [line for line, key in keyed if len(key) < 10 or holders[key] == doc_id]
+        expected.append((doc_id, "\n".join(kept), len(keyed), len(keyed) - len(kept)))
+    assert_same_rows(cleaned(documents(spark, texts)), expected)
+    assert sum(row[3] for row in expected) > 20
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, FOOTER), (3, FOOTER), (3, FOOTER), (3, None), (4, "\n\n")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -22,6 +22,10 @@ def test_the_tree_finds_the_same_fits_as_a_linear_search(lengths):
     assert sorted(16 - sum(lengths[n] for n in own) for own in sequences) == sorted(rooms)
 
 
+def test_equal_lengths_keep_their_order_and_equal_rooms_go_to_the_latest_sequence():
+    assert packing.best_fit_decreasing([2, 5, 2, 5, 5], 8) == [[1], [3, 2], [4, 0]]
+
+
 def segments_by_document(table, length: int) -> dict:
     ids, positions = (packing.as_matrix(table[n], length) for n in ("input_ids", "position_ids"))
     segments = defaultdict(list)
@@ -36,7 +40,9 @@ def segments_by_document(table, length: int) -> dict:
 
 def test_every_document_can_be_put_together_again(spark, transducer, tmp_path):
     rows = [(n, prose(n, n)) for n in range(40)] + [(50, prose(1, 400_000)), (None, "no id")]
-    docs = with_clashing_columns(documents(spark, [*rows, (60, None), (61, "twice"), (61, "twice")]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (60, None), (61, "twice"), (61, "twice")])
+    )
     sequences = packing.pack_sequences(docs, transducer, length=64, pool_tokens=500)
     packing.write_sequences(sequences, str(tmp_path / "packed"))
     table = pq.read_table(tmp_path / "packed")

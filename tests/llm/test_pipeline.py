@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from perkmart.llm.corpus import read_table
+from perkmart.sources.scratch import small_frame
 from tests.llm.support import (
     DOCUMENTS,
     edited,
@@ -68,6 +69,15 @@ def test_a_later_stage_takes_odd_rows_that_no_stage_has_seen(spark, corpus, stag
     assert {7, 20, 21, 22} <= set(kept)
 
 
+def test_a_tie_between_languages_goes_to_the_first(spark, corpus):
+    docs = small_frame(
+        spark, [(1, ITEM, "zz"), (2, ITEM, "aa")], "doc_id long, text string, lang string"
+    )
+    assert {
+        row.lang for row in corpus_pipeline.identify_languages(spark, docs, corpus).collect()
+    } == {"aa"}
+
+
 def test_the_whole_run_ends_in_token_ids(spark, corpus):
     result = corpus_pipeline.run(spark, corpus).where("round_trip and n_tokens > 0")
     assert sorted(row.doc_id for row in result.collect()) == [*range(20), 26]

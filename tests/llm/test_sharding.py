@@ -29,7 +29,9 @@ def test_shards_are_equal_in_bytes_even_with_a_hot_source(session):
         for n in range(1500)
     ]
     total = sum(len(row[1].encode()) + 16 for row in rows)
-    shards = by_shard(assign_shards(small_frame(session, rows, SCHEMA), target_bytes=total // 7 + 1))
+    shards = by_shard(
+        assign_shards(small_frame(session, rows, SCHEMA), target_bytes=total // 7 + 1)
+    )
     assert sorted(shards) == list(range(7))
     assert all(abs(sum(row.size for row in own) - total / 7) <= 414 for own in shards.values())
 
@@ -41,6 +43,34 @@ def test_the_widest_dimension_is_split_next(spark):
     assert_same_rows(placed, [(doc_id, x // 4 * 2 + y // 4) for doc_id, _, x, y in grid])
 
 
+def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    random, shards = Random(2), 11
+    rows = [
+        (n, "x" * random.randrange(300), random.randrange(40), random.random() ** 3)
+        for n in range(400)
+    ]
+    leaf_bytes = sum(len(row[1]) + 16 for row in rows) / shards
+
+    def width(own: list[tuple], axis: int) -> float:
+        return max(row[axis] for row in own) - min(row[axis] for row in own)
+
+    def leaves(own: list[tuple], first: int, count: int, before: int) -> list[tuple]:
+        if count == 1:
+            return [(row[0], first) for row in own]
+        axis, half = max((2, 3), key=lambda n: width(own, n) / width(rows, n)), (count + 1) // 2
+        upper, lower, reached = sorted(own, key=lambda row: (row[axis], row[0])), [], before
+        while reached + (len(upper[0][1]) + 16) / 2 < (first + half) * leaf_bytes:
+            lower.append(upper.pop(0))
+            reached += len(lower[-1][1]) + 16
+        return leaves(lower, first, half, before) + leaves(
+            upper, first + half, count - half, reached
+        )
+
+    docs = small_frame(spark, rows, "doc_id long, text string, x int, y double")
+    placed = assign_shards(docs, ["x", "y"], shards).select("doc_id", "shard")
+    assert_same_rows(placed, leaves(rows, 0, shards, 0))
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     long = "x" * 2_000_000
     rows = [(1, None, None, None, None), (2, "", "en", "s", 0), (None, "lost", "en", "s", 4)]
