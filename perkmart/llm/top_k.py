@@ -3,35 +3,43 @@
 See Cao and Wang, "Efficient Top-K Query Calculation in Distributed Networks" (2004). Vectors are
 cut into slices. Each slice gives a query one list of partial scores, and a row's score is the sum
 of its entries. Queries meet rows in tiles of bounded size, so neither side has to be small.
+Only the first phase visits every tile. It leaves a bound on the rows that it did not report, and a
+query returns only to the tiles whose bound reaches its cutoff.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkmart.llm.corpus import Workspace, one_row_per_id
 
 _QUERIES_AT_ONCE = 128
-_LOWEST = -(1 << 62)
+# Scores beyond 64 bits are held at these limits, where they still rank behind or before all others.
+_LOWEST, _HIGHEST = 1 - (1 << 63), (1 << 63) - 1
 _Entries = tuple[np.ndarray, np.ndarray]
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """``vec_id`` and ``vector``: the ``embedding`` with each component x as floor(scale * x).
 
-    Left out are null vectors, those with a null or non-finite component, and those so long
-    (a norm of 2^30 after scaling) that a score might not fit 64 bits.
+    Left out are null vectors, and those with a null or non-finite component. A finite component
+    that does not fit 64 bits fails the job.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(squared_norm < 2.0**60)
-    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    return one_row_per_id(usable.select(F.col("vec_id").cast("long"), vector), "vec_id", "vector")
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.format_string("vector %s does not fit 64 bits", "vec_id"))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    vector = F.when(is_finite, F.transform("embedding", whole)).alias("vector")
+    usable = embeddings.where(is_finite).select(F.col("vec_id").cast("long"), vector)
+    return one_row_per_id(usable, "vec_id", "vector")
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -41,15 +49,16 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _score_lists(queries: np.ndarray, rows: np.ndarray, slices: int) -> Iterator[np.ndarray]:
-    """Partial scores per slice. Doubles multiply faster, and are exact while sums stay small."""
-    bound = np.abs(queries).sum(axis=1).max() * float(np.abs(rows).max(initial=0))
-    exact = np.float64 if bound < 2.0**53 else np.int64
-    for left, right in zip(np.array_split(queries, slices, 1), np.array_split(rows, slices, 1)):
-        yield (left.astype(exact) @ right.astype(exact).T).astype(np.int64)
+def _score_lists(queries: np.ndarray, rows: np.ndarray, slices: int) -> list[np.ndarray]:
+    """Partial scores per slice, multiplied in the fastest type in which they are exact."""
+    bound = np.abs(queries).sum(axis=1, dtype=float).max() * float(np.abs(rows).max(initial=0))
+    whole = np.int64 if bound < 2.0**61 / slices else object
+    exact = np.float64 if bound < 2.0**53 else whole
+    pairs = zip(np.array_split(queries, slices, 1), np.array_split(rows, slices, 1))
+    return [(left.astype(exact) @ right.astype(exact).T).astype(whole) for left, right in pairs]
 
 
-def _list_heads(lists: Iterator[np.ndarray], cutoffs: np.ndarray, k: int) -> _Entries:
+def _list_heads(lists: list[np.ndarray], cutoffs: np.ndarray, k: int) -> _Entries:
     """Phase 1: the best entries of each list, one more than ``k`` as one may be the query's own."""
     heads = [np.argpartition(-scores, min(k, scores.shape[1] - 1))[:, : k + 1] for scores in lists]
     rows = np.sort(np.hstack(heads))
@@ -57,47 +66,62 @@ def _list_heads(lists: Iterator[np.ndarray], cutoffs: np.ndarray, k: int) -> _En
     return query, rows[query, place]
 
 
-def _sufficient_entries(lists: Iterator[np.ndarray], cutoffs: np.ndarray, slices: int) -> _Entries:
+def _sufficient_entries(lists: list[np.ndarray], cutoffs: np.ndarray) -> _Entries:
     """Phase 2: a row that reaches the cutoff has an entry of at least an equal share of it."""
-    share = -(-cutoffs[:, None] // slices)
-    reported, upper_bound = False, 0
-    for scores in lists:
-        reported = reported | (scores >= share)
-        upper_bound = upper_bound + np.maximum(scores, share - 1)
-    return np.nonzero(reported & (upper_bound >= cutoffs[:, None]))
+    share = -(-cutoffs[:, None] // len(lists))
+    reported = np.any([scores >= share for scores in lists], axis=0)
+    return np.nonzero(reported | (cutoffs[:, None] == _LOWEST))
 
 
-def _resolve(queries: np.ndarray, rows: np.ndarray, entries: _Entries) -> np.ndarray:
-    """Phase 3: whole scores. All slices of a row lie in its tile, so nothing has to be fetched."""
-    parts = max(len(entries[0]) * rows.shape[1] >> 20, 1)
-    pieces = zip(*(np.array_split(side, parts) for side in entries))
-    return np.concatenate([np.einsum("ij,ij->i", queries[q], rows[r]) for q, r in pieces])
+def _held(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(_LOWEST, _HIGHEST).astype(np.int64)
 
 
 def _search_tile(
     queries: pa.Table, rows: pa.Table, choose: Callable[..., _Entries], k: int, slices: int
 ) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    """Per query, the best ``k`` of the chosen rows, and without an id a bound on all the others."""
+    found = [np.empty((4, 0), np.int64)]
     if len(queries) and len(rows):
         width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, rows))
         row_ids, row_matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"], width)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = queries.slice(start, _QUERIES_AT_ONCE)
-            matrix, cutoffs = _matrix(block["vector"], width), block["cutoff"].to_numpy()
-            query, row = entries = choose(_score_lists(matrix, row_matrix, slices), cutoffs)
-            scores = _resolve(matrix, row_matrix, entries)
-            hits = np.stack([block["query_id"].to_numpy()[query], row_ids[row], scores])
-            hits = hits[:, (hits[0] != hits[1]) & (scores >= cutoffs[query])]
+            ids, cutoffs = block["query_id"].to_numpy(), block["cutoff"].to_numpy()
+            lists = _score_lists(_matrix(block["vector"], width), row_matrix, slices)
+            query, row = entries = choose(lists, cutoffs)
+            # Phase 3: whole scores. All slices of a row lie in its tile, so nothing is fetched.
+            totals = sum(lists)
+            hits = np.stack([ids[query], row_ids[row], _held(totals[entries]), 0 * row])
+            hits = hits[:, (hits[0] != hits[1]) & (hits[2] >= cutoffs[query])]
             hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
             found.append(hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            totals[entries] = _LOWEST
+            found.append(np.stack([ids, ids, _held(totals.max(axis=1)), np.ones_like(ids)]))
+    query_ids, vec_ids, scores, is_bound = np.hstack(found)
+    blocks = rows["row_block"].take(0 * is_bound)
+    columns = [query_ids, pa.array(vec_ids, mask=is_bound > 0), scores, blocks]
+    return pa.table(columns, ["query_id", "vec_id", "score", "row_block"])
+
+
+def _scored(asked: DataFrame, rows: DataFrame, search_tile: Callable[..., pa.Table]) -> DataFrame:
+    """The results of the tiles in which queries and rows have one ``part`` and ``row_block``."""
+    left, right = (
+        side.select([F.col(name).alias(name) for name in side.columns]).groupBy("part", "row_block")
+        for side in (asked, rows)
+    )
+    return left.cogroup(right).applyInArrow(
+        lambda ours, theirs: search_tile(ours, theirs),
+        "query_id long, vec_id long, score long, row_block long",
+    )
+
+
+def _one_of(key: str, count: Column) -> Column:
+    return F.pmod(F.xxhash64(key), count)
 
 
-def _tiled(side: DataFrame, key: str, blocks: int, other_blocks: int) -> DataFrame:
-    """Put each row into one block, and send it to every block of the other side."""
-    own = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("own_block")
-    other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias("other_block")
-    return side.select("*", own, other)
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count.cast("long") - 1))
 
 
 def search(
@@ -116,31 +140,48 @@ def search(
     many copies of one vector it holds.
 
     Rows without an id take no part, and rows that share one are one row. Other columns are
-    ignored, and there are no results if either frame is empty.
+    ignored, and there are no results if either frame is empty. The job fails if a score that
+    belongs in the result does not fit 64 bits.
     """
-    with Workspace() as workspace:
-        vectors = workspace.store(vectors.select("vec_id", "vector"))
-        queries = workspace.store(queries.select(F.col("vec_id").alias("query_id"), "vector"))
-        query_blocks = queries.count() // tile_queries + 1
-        row_blocks = vectors.count() // tile_rows + 1
-
-        def best(asked: DataFrame, choose: Callable[..., _Entries]) -> DataFrame:
-            left = _tiled(asked, "query_id", query_blocks, row_blocks)
-            right = _tiled(vectors, "vec_id", row_blocks, query_blocks)
-            tiles = left.groupBy("own_block", "other_block").cogroup(
-                right.groupBy("other_block", "own_block")
-            )
-            hits = tiles.applyInArrow(
-                lambda ours, theirs: _search_tile(ours, theirs, choose, k, slices),
-                "query_id long, vec_id long, score long",
-            )
-            order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-            ranked = hits.withColumn("rank", F.row_number().over(order))
-            return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    tile = partial(_search_tile, k=k, slices=slices)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_first("vec_id"))
+    rank = F.count("vec_id").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    with Workspace() as work:
+        vectors = work.store(vectors.select("vec_id", "vector"))
+        queries = work.store(queries.select(F.col("vec_id").alias("query_id"), "vector"))
+        parts = F.lit(queries.count() // tile_queries + 1)
+        row_blocks = F.lit(vectors.count() // tile_rows + 1)
+        rows = vectors.withColumn("row_block", _one_of("vec_id", row_blocks))
+
+        everywhere = {"part": _one_of("query_id", parts), "row_block": _each_of(row_blocks)}
+        heads = _scored(
+            queries.withColumns(everywhere | {"cutoff": F.lit(_LOWEST)}),
+            rows.withColumn("part", _each_of(parts)),
+            partial(tile, choose=partial(_list_heads, k=k)),
+        )
+        heads = work.store(heads.withColumn("rank", rank).where(F.col("rank") <= k))
+        hits, open_tiles = heads.dropna(), heads.where("vec_id is null").select(
+            "query_id", "row_block"
+        )
 
         # Any k real scores make a safe cutoff: the k-th best of all rows is no lower.
-        heads = best(queries.withColumn("cutoff", F.lit(_LOWEST)), partial(_list_heads, k=k))
-        cutoffs = heads.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-        bounded = queries.join(workspace.store(cutoffs), "query_id", "left")
-        bounded = bounded.withColumn("cutoff", F.coalesce("cutoff", F.lit(_LOWEST)))
-        return workspace.result(best(bounded, partial(_sufficient_entries, slices=slices)))
+        cutoffs = hits.where(F.col("rank") == k).selectExpr("query_id", "score as cutoff")
+        bounded = queries.join(cutoffs, "query_id", "left").withColumn(
+            "cutoff", F.coalesce("cutoff", F.lit(_LOWEST))
+        )
+        crowds = open_tiles.groupBy("row_block").agg(
+            F.ceil(F.count("*") / tile_queries).alias("parts")
+        )
+        asked = open_tiles.join(bounded, "query_id").join(crowds, "row_block")
+        more = _scored(
+            asked.withColumn("part", _one_of("query_id", F.col("parts"))),
+            rows.join(crowds, "row_block").withColumn("part", _each_of(F.col("parts"))),
+            partial(tile, choose=_sufficient_entries),
+        )
+        ranked = more.dropna().union(hits.drop("rank")).distinct().withColumn(
+            "rank", rank.cast("int")
+        )
+        too_large = F.raise_error(F.format_string("a score of %s does not fit 64 bits", "query_id"))
+        score = F.when(F.abs("score") < _HIGHEST, F.col("score")).otherwise(too_large)
+        best = ranked.where(F.col("rank") <= k)
+        return work.result(best.select("query_id", "rank", "vec_id", score.alias("score")))

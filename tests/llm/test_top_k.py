@@ -2,8 +2,9 @@ import math
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
-from perkmart.llm import jobs
+from perkmart.llm import jobs, top_k
 from perkmart.llm.top_k import quantize, search
 from perkmart.sources.scratch import small_frame
 from tests.llm.support import assert_matches_sql, with_clashing_columns
@@ -28,13 +29,15 @@ def test_tiles_agree_with_brute_force_on_copies_and_negative_scores(spark, slice
     embeddings = {n: [random.gauss(0.3, 0.2) for _ in range(7)] for n in range(-20, 280)}
     embeddings |= dict.fromkeys(range(0, 280, 3), [0.5] * 7) | {10: [-1.0] * 7, 20: [0.0] * 7}
     vectors = quantize(small_frame(spark, embeddings.items(), SCHEMA))
-    found = search(vectors.where("vec_id % 10 = 0"), vectors, 5, slices, tile_queries=8, tile_rows=64)
+    found = search(
+        vectors.where("vec_id % 10 = 0"), vectors, 5, slices, tile_queries=8, tile_rows=64
+    )
     assert_same_rows(found, brute_force(embeddings, list(range(-20, 280, 10)), 5))
 
 
 def test_odd_vectors(spark):
     usable = {1: [1.0, 2.0], 2: [0.5], 3: [], 4: [3e6 + 0.02, -3e6], 5: [3e6 + 0.05, 1.0]}
-    unusable = {6: None, 7: [None, 1.0], 8: [math.nan], 9: [-math.inf], 10: [1e30], None: [1.0]}
+    unusable = {6: None, 7: [None, 1.0], 8: [math.nan], 9: [-math.inf], None: [1.0]}
     rows = [*usable.items(), *unusable.items(), (1, [1.0, 2.0]), (2, [0.25])]
     vectors = quantize(with_clashing_columns(small_frame(spark, rows, SCHEMA)))
     assert_same_rows(search(vectors, vectors), brute_force(usable, list(usable), 20))
@@ -42,6 +45,37 @@ def test_odd_vectors(spark):
     assert rows_of(search(vectors, nothing)) == rows_of(search(nothing, nothing)) == []
 
 
+def test_huge_vectors_take_part_and_only_a_real_overflow_fails(spark):
+    def nearest(embeddings: dict, k: int):
+        vectors = quantize(small_frame(spark, embeddings.items(), SCHEMA))
+        return search(vectors.where("vec_id < 2"), vectors, k)
+
+    # With the first query, the parts of 3 overflow but cancel out, and 4 overflows but comes last.
+    embeddings = {0: [1e9, 1e9], 1: [1.0, 1.0], 2: [2e5, 0.0], 3: [1e15, 7 - 1e15], 4: [-1e15, 0.0]}
+    assert_same_rows(nearest(embeddings, 3), brute_force(embeddings, [0, 1], 3))
+    assert rows_of(
+        nearest({1: [1.0, 1.0], 2: [2e7, 0.0], 3: [5.0]}, 1)
+    ) == [(1, 1, 2, 81_920_000_000)]
+    for failing in (embeddings, {1: [1.0], 2: [1e30]}):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            nearest(failing, 4)
+
+
+def test_the_second_phase_returns_to_few_tiles(spark, monkeypatch):
+    scored, visits, random = top_k._scored, [], Random(1)
+
+    def counted(asked, *others):
+        visits.append(asked.count())
+        return scored(asked, *others)
+
+    monkeypatch.setattr(top_k, "_scored", counted)
+    embeddings = {n: [random.gauss(0, 1) for _ in range(16)] for n in range(4000)}
+    vectors = quantize(small_frame(spark, embeddings.items(), SCHEMA))
+    found = search(vectors.where("vec_id < 30"), vectors, k=3, tile_rows=200)
+    assert_same_rows(found, brute_force(embeddings, list(range(30)), 3))
+    assert visits[0] == 30 * 21 and 0 < visits[1] < visits[0] / 10
+
+
 def test_the_job_matches_its_sql(spark, sample):
     result = jobs.nearest_vectors(spark, sample)
     assert_matches_sql(result, jobs.NEAREST_VECTORS_SQL, sample, "embeddings")
