@@ -9,9 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 _SWEEPS = 6
-_STEP = 2.0
-# In log odds for a label against none.
-_STRONG_FEATURE = 4.0
+_STEP = 1.0
 
 
 class Graph(NamedTuple):
@@ -74,24 +72,13 @@ class SkipChainCrf(NamedTuple):
         return np.where(known, places, len(self.keys))
 
     def labels(self, graph: Graph) -> np.ndarray:
-        """Each token's most likely label, where 0 means that it is no entity.
-
-        Many faint hints can add up over the mentions of a frequent word. So a label stands only
-        if edges between tokens with that label lead to one that has a strong feature for it.
-        """
-        weights, edges = self.weights[:, self.columns(graph.features)], [graph.chain, graph.skip]
-        labels = propagate(weights.sum(axis=1), edges, self.potentials)[0].argmax(axis=0)
-        margins = weights[labels, :, np.arange(len(labels))] - weights[0].T
-        grounded = margins.max(axis=1) >= _STRONG_FEATURE
-        pairs = np.hstack(edges)
-        pairs = pairs[:, (labels[pairs[0]] == labels[pairs[1]]) & (labels[pairs[0]] > 0)]
-        for _ in range(_SWEEPS):
-            grounded[pairs[:, grounded[pairs].any(axis=0)]] = True
-        return labels * grounded
+        """The label with each token's highest marginal, where 0 means that it is no entity."""
+        unary = self.weights[:, self.columns(graph.features)].sum(axis=1)
+        return propagate(unary, [graph.chain, graph.skip], self.potentials)[0].argmax(axis=0)
 
 
 def fit(
-    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 0.1
+    graph: Graph, labels: np.ndarray, label_count: int, steps: int = 80, penalty: float = 1.0
 ) -> SkipChainCrf:
     """Maximise the likelihood, as belief propagation estimates it, by AdaGrad with an L2 penalty.
 
@@ -103,7 +90,7 @@ def fit(
     model, squares = SkipChainCrf(keys, *map(np.zeros, shapes)), list(map(np.zeros, shapes))
     columns, truth = model.columns(graph.features), np.eye(label_count)[:, labels]
     observed = np.stack([truth[:, first] @ truth[:, second].T for first, second in edges])
-    for _ in range(steps):
+    for step in np.linspace(_STEP, 0, steps, endpoint=False):
         unary = model.weights[:, columns].sum(axis=1)
         marginals, expected = propagate(unary, edges, model.potentials)
         by_feature = sum(_totals(row, truth - marginals, len(keys) + 1) for row in columns)
@@ -111,5 +98,5 @@ def fit(
         for values, gain, square in zip(model[1:], (by_feature, observed - expected), squares):
             gradient = gain - penalty * values
             square += gradient**2
-            values += _STEP * gradient / np.sqrt(square + 1)
+            values += step * gradient / np.sqrt(square + 1)
     return model

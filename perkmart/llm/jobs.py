@@ -81,10 +81,16 @@ def _listed(spans: Column) -> Column:
     return F.array_join(spelled, ",")
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of what the patterns found, and all spans as text."""
+def personal_data(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document: counts and a digest of what the patterns found, and all spans as text.
+
+    The vocabulary of a SentencePiece model tells the tagger which words are ordinary.
+    """
     texts = _texts(spark, data_dir)
-    tagged = pii.find_personal_data(texts, pii.fit_default_tagger(texts), keep_text=False)
+    tagger = pii.fit_default_tagger(
+        texts, tokenization.read_model(spark, model_path).frequent_words()
+    )
+    tagged = pii.find_personal_data(texts, tagger, keep_text=False)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

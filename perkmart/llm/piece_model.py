@@ -23,6 +23,11 @@ class PieceModel(NamedTuple):
     end_id: int = 2
     rules: bytes = b""
 
+    def frequent_words(self) -> set[str]:
+        """The lower-case words that were frequent enough to get a piece of their own."""
+        opening = (piece.text[1:] for piece in self.pieces if piece.text.startswith("\u2581"))
+        return {word for word in opening if word.isalpha() and word.islower()}
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer."""

@@ -6,165 +6,84 @@ that is introduced once ("Dr. Okafor") is also found where nothing else points t
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perkmart.llm import batches, crf, pii_examples, pii_patterns
 from perkmart.llm.corpus import draw
+from perkmart.llm.pii_features import Text, Tokens, describe
 from perkmart.llm.pii_patterns import Span
 
 LABELS = ("other", "name", "secret", "account")
 KINDS = (*pii_patterns.KINDS, *LABELS[1:])
 
-_PLAIN, _TITLE, _CAPITALS, _NUMBER, _SHORT_CODE, _LONG_CODE = range(6)
-_SHAPE_BITS = 7
-_SPACE, _SENTENCE, _ASSIGNMENT, _OTHER_GAP = range(4)
 _SPANS_SCHEMA = "spans array<struct<kind: string, start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-_MAX_CARRIER_CHARACTERS = 3_000
-
-
-def _describe(spelling: bytes) -> int:
-    """A hash that similar words share, whatever their case and hyphens, and the word's shape."""
-    word = spelling.decode(errors="replace")
-    bare = word.replace("-", "").replace("_", "")
-    if bare.isalpha():
-        shape = _PLAIN if not word[0].isupper() else _CAPITALS if word[1:].isupper() else _TITLE
-    elif len(bare) < 6 or not bare.isascii():
-        shape = _PLAIN
-    else:
-        shape = _NUMBER if bare.isdigit() else _SHORT_CODE if len(bare) < 20 else _LONG_CODE
-    return xxhash.xxh3_64_intdigest(bare.casefold().encode()) & ~_SHAPE_BITS | shape
-
-
-def _follow_cues(kind: str, described: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """Which words stand right after the last words and the punctuation of an introduction."""
-    words, cued = np.pad(described | np.uint64(_SHAPE_BITS), (2, 0)), np.zeros(len(gaps), bool)
-    for phrase in pii_examples.INTRODUCTIONS[kind]:
-        lead = phrase.split("{}")[0]
-        gap = _ASSIGNMENT if re.search("[:=]", lead) else _SENTENCE if "." in lead else _SPACE
-        fits = gaps == gap
-        for back, word in enumerate(re.findall(r"\w+", lead)[:-3:-1], 1):
-            fits &= words[2 - back : -back] == np.uint64(_describe(word.encode()) | _SHAPE_BITS)
-        cued |= fits
-    return cued
-
-
-class _Tokens:
-    """The words of a chunk of texts that could be part of an entity, and their graph.
-
-    Lower-case words and short codes take part if a cue for a secret or an account precedes them,
-    or if they repeat another token of their text in any case. The rest only serve as context.
-    """
-
-    def __init__(self, texts: pa.Array, describe):
-        self.data, self.offsets = data, offsets = batches.flat_bytes(texts)
-        inside = batches.letters_and_digits(data)
-        inside |= ((data == ord("-")) | (data == ord("_"))) & batches.between(inside, offsets)
-        words = batches.Words(data, offsets, inside)
-        described, all_owners = words.values(describe), words.owners()
-        self.starts, is_plain = words.starts, described & np.uint64(_SHAPE_BITS) == _PLAIN
-        opens_text = np.diff(all_owners, prepend=-1) > 0
-        gaps = self._gaps(np.roll(words.ends, 1), opens_text)
-        is_account = _follow_cues("account", described, gaps) & batches.digits(data[words.starts])
-        cues = (_follow_cues("secret", described, gaps) + 2 * is_account) * (is_plain & ~opens_text)
-        mentions = batches.combine(all_owners, described | np.uint64(_SHAPE_BITS))
-        admitted = pa.array(mentions[~is_plain | (cues > 0)])
-        places = np.flatnonzero(pc.is_in(mentions, admitted).to_numpy(zero_copy_only=False))
-        self.starts, self.ends = words.starts[places], words.ends[places]
-        self.owners = all_owners[places]
-        first, last = words.bounds[self.owners], words.bounds[self.owners + 1] - 1
-
-        def word_at(step: int) -> np.ndarray:
-            within = np.clip(places + step, first, last)
-            return (described[within] | np.uint64(_SHAPE_BITS)) * (within == places + step)
-
-        shape = described[places] & np.uint64(_SHAPE_BITS)
-        word, before, earlier, after = map(word_at, (0, -1, -2, 1))
-        gap, cue = gaps[places], cues[places].astype(np.uint64)
-        _, firsts, groups = np.unique(
-            batches.combine(self.owners, word), return_index=True, return_inverse=True
-        )
-        is_first = firsts[groups] == np.arange(len(places))
-        repeats = np.flatnonzero(~is_first)
-        skip = np.stack([firsts[groups[repeats]], repeats])
-
-        # Two words that stand together again and again would talk each other into a label.
-        self.followed = np.flatnonzero((np.diff(places) == 1) & (gap[1:] == _SPACE))
-        pairs = groups[self.followed] * len(firsts) + groups[self.followed + 1]
-        once = self.followed[np.unique(pairs, return_index=True)[1]]
-        chain = np.stack([once, once + 1])
-
-        # What holds for a word as such counts at its first mention only, or it would add up.
-        templates = (
-            [shape, is_first],
-            [word * is_first],
-            [shape, gap * is_first, is_first],
-            [shape, before, gap],
-            [shape, earlier, before],
-            [after * is_first],
-            [(word == before) | (word == after)],
-            [cue],
-        )
-        numbers = np.arange(1, len(templates) + 1, dtype=np.uint64)[:, None] + 0 * shape
-        features = [batches.combine(n, *parts) for n, parts in zip(numbers, templates)]
-        self.graph = crf.Graph(np.stack(features), chain, skip)
-
-    def _gaps(self, previous_ends: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
-        """What stands between each token and the word before it."""
 
-        def holds(characters: bytes) -> np.ndarray:
-            marked = np.flatnonzero(np.isin(self.data, list(characters), kind="table"))
-            return np.searchsorted(marked, previous_ends) < np.searchsorted(marked, self.starts)
 
-        one_space = (self.starts - previous_ends == 1) & (self.data[self.starts - 1] == ord(" "))
-        cases = [opens_text | holds(b".!?\n"), holds(b":="), one_space]
-        return np.select(cases, [_SENTENCE, _ASSIGNMENT, _SPACE], _OTHER_GAP).astype(np.uint64)
+class Tagger(NamedTuple):
+    """A trained field, the contexts in which it looks at plain words, and its ordinary words."""
 
-    def characters(self, places: np.ndarray, owners: np.ndarray) -> list[int]:
-        """Places in the chunk's bytes as code points from the start of their texts."""
-        ends = batches.character_places(self.data, np.stack([self.offsets[owners], places]))
-        return (ends[1] - ends[0]).tolist()
+    keys: np.ndarray
+    weights: np.ndarray
+    potentials: np.ndarray
+    cues: np.ndarray
+    ordinary_words: frozenset[str]
 
-    def spans(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
-        """Runs of neighbours with one label, each with the number of its text."""
-        goes_on = np.zeros(len(labels) + 1, bool)
-        goes_on[self.followed + 1] = labels[self.followed] == labels[self.followed + 1]
-        heads, tails = (np.flatnonzero((labels > 0) & ~on) for on in (goes_on[:-1], goes_on[1:]))
-        owners, kinds = self.owners[heads], [LABELS[label] for label in labels[heads]]
-        starts = self.characters(self.starts[heads], owners)
-        return zip(owners.tolist(), zip(kinds, starts, self.characters(self.ends[tails], owners)))
+    def labels(self, graph: crf.Graph) -> np.ndarray:
+        return crf.SkipChainCrf(self.keys, self.weights, self.potentials).labels(graph)
 
 
-def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.SkipChainCrf:
-    """Train on texts with their spans of names, secrets and accounts. Other kinds are ignored."""
-    tokens = _Tokens(pa.array([text for text, _ in examples], pa.string()), _describe)
-    places = zip(tokens.owners.tolist(), tokens.characters(tokens.starts, tokens.owners))
+def fit_tagger(
+    examples: Sequence[tuple[str, Sequence[Span]]], ordinary_words: Iterable[str] = ()
+) -> Tagger:
+    """Train on texts with their spans of names, secrets and accounts. Other kinds are ignored.
 
-    def label(owner: int, place: int) -> int:
-        kinds = (kind for kind, start, end in examples[owner][1] if start <= place < end)
-        return next((LABELS.index(kind) for kind in kinds if kind in LABELS), 0)
-
-    return crf.fit(tokens.graph, np.array([label(*token) for token in places], int), len(LABELS))
-
-
-def fit_default_tagger(docs: DataFrame, sample_rows: int = 600) -> crf.SkipChainCrf:
-    """Train on made-up entities planted in at most ``sample_rows`` short documents of ``docs``.
-
-    The corpus teaches the tagger what its ordinary capitalised words look like. Documents with
-    digits are passed over, since their secrets and numbers would count as harmless.
+    ``ordinary_words`` are in lower case, and help to tell "Dear Customer" from "Dear Ngozi".
+    """
+    ordinary = frozenset(ordinary_words)
+    texts = pa.array([text for text, _ in examples], pa.string())
+    text = Text(texts, partial(describe, ordinary_words=ordinary))
+    starts, labels = text.characters(text.starts, text.owners), np.zeros(len(text.starts), int)
+    for (_, spans), first, last in zip(examples, text.bounds, text.bounds[1:]):
+        for kind, *ends in spans:
+            if kind in LABELS:
+                labels[slice(*first + starts[first:last].searchsorted(ends))] = LABELS.index(kind)
+    cues = text.telling_contexts(labels)
+    tokens = Tokens(text, cues)
+    return Tagger(*crf.fit(tokens.graph, labels[tokens.places], len(LABELS)), cues, ordinary)
+
+
+def fit_default_tagger(
+    docs: DataFrame,
+    ordinary_words: Iterable[str] = (),
+    sample_rows: int = 1000,
+    excerpt_characters: int = 1500,
+) -> Tagger:
+    """Train on made-up entities planted in excerpts of at most ``sample_rows`` of ``docs``.
+
+    Each excerpt comes from a random place, so texts of any length take part. They teach the tagger
+    what the corpus's harmless capitalised words look like, and a word that two of them have in
+    lower case is added to the ``ordinary_words``. Their lines with digits are left out, since real
+    secrets and numbers would count as harmless.
     """
-    rate = 4 * sample_rows / max(docs.count(), 1)
-    drawn = docs.select(draw("doc_id").alias("draw"), "text").where(F.col("draw") < rate)
-    short = drawn.where((F.length("text") <= _MAX_CARRIER_CHARACTERS) & ~F.col("text").rlike(r"\d"))
-    carriers = [row.text for row in short.orderBy("draw", "text").limit(sample_rows).collect()]
-    return fit_tagger(pii_examples.plant(carriers, sample_rows))
+    rate = 2 * sample_rows / max(docs.count(), 1)
+    start = draw("text") * F.greatest(F.length("text") - excerpt_characters, F.lit(0)) + 1
+    excerpt = F.substring("text", start.cast("int"), excerpt_characters).alias("text")
+    drawn = docs.where(draw("doc_id") < rate).select(draw("doc_id").alias("draw"), excerpt).dropna()
+    excerpts = [row.text for row in drawn.orderBy("draw", "text").limit(sample_rows).collect()]
+    carriers = [re.sub(r"(?m)^.*\d.*$", "", text) for text in excerpts]
+    holders = Counter(word for text in carriers for word in set(re.findall(r"\w+", text)))
+    frequent = (word for word, count in holders.items() if count > 1 and word.islower())
+    ordinary = sorted({*ordinary_words, *frequent})
+    return fit_tagger(pii_examples.plant(carriers, sample_rows, ordinary_words=ordinary), ordinary)
 
 
 def _in_order(spans: list[Span]) -> Iterator[Span]:
@@ -176,21 +95,20 @@ def _in_order(spans: list[Span]) -> Iterator[Span]:
         reached = max(reached, end)
 
 
-def _spans(texts: pa.Array, tagger: crf.SkipChainCrf, describe) -> list[list[Span]]:
-    tokens = _Tokens(texts, describe)
+def _spans(texts: pa.Array, tagger: Tagger, memo: batches.Memo) -> list[list[Span]]:
+    text = Text(texts, memo.__getitem__)
     found: list[list[Span]] = [[] for _ in range(len(texts))]
-    telling = np.flatnonzero(batches.digits(tokens.data) | (tokens.data == ord("@")))
-    for owner in np.flatnonzero(np.diff(np.searchsorted(telling, tokens.offsets))).tolist():
-        text = tokens.data[tokens.offsets[owner] : tokens.offsets[owner + 1]].tobytes()
-        found[owner].extend(pii_patterns.pattern_spans(text.decode(errors="replace")))
-    for owner, span in tokens.spans(tagger.labels(tokens.graph)):
-        found[owner].append(span)
+    telling = np.flatnonzero(batches.digits(text.data) | (text.data == ord("@")))
+    for owner in np.flatnonzero(np.diff(np.searchsorted(telling, text.offsets))).tolist():
+        spelled = text.data[text.offsets[owner] : text.offsets[owner + 1]].tobytes()
+        found[owner].extend(pii_patterns.pattern_spans(spelled.decode(errors="replace")))
+    tokens = Tokens(text, tagger.cues)
+    for owner, label, start, end in tokens.spans(tagger.labels(tokens.graph)):
+        found[owner].append((LABELS[label], start, end))
     return [list(_in_order(spans)) for spans in found]
 
 
-def find_personal_data(
-    docs: DataFrame, tagger: crf.SkipChainCrf, keep_text: bool = True
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger, keep_text: bool = True) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of all personal data in ``text``.
 
     Places count code points, and ends are exclusive. Spans are sorted by start, then in the order
@@ -200,11 +118,11 @@ def find_personal_data(
     Repeated rows get equal spans, and an empty table stays empty. Other columns pass through with
     their nulls, except that one named ``spans`` is replaced.
     """
-    shared = batches.share(docs.sparkSession, (tagger, batches.Memo(_describe)))
+    memo = batches.Memo(partial(describe, ordinary_words=tagger.ordinary_words))
+    shared = batches.share(docs.sparkSession, (tagger, memo))
 
     def tag(chunk: pa.RecordBatch) -> list[pa.Array]:
-        model, memo = shared.value
-        return [pa.array(_spans(chunk["text"], model, memo.__getitem__), _SPANS)]
+        return [pa.array(_spans(chunk["text"], *shared.value), _SPANS)]
 
     return batches.add_columns(docs, _SPANS_SCHEMA, tag, keep_source=keep_text)
 

@@ -1,7 +1,8 @@
 """Training texts for the tagger, where nobody has labelled any: made-up entities in real prose.
 
-Each entity is introduced once by a telling phrase and then mentioned without one. Decoys of the
-same forms are mentioned just as often, so that only the introduction can tell them apart.
+An entity gives itself away once, by a telling phrase or by its form, and is then mentioned without
+either. Decoys are mentioned just as often: the same words without a cue, ordinary words after one,
+and harmless codes. Many phrases are made of random words, so that the form alone has to decide.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,18 +11,20 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from perkmart.llm.pii_patterns import Span
 
-# Phrases that introduce an entity, in English, French, German and Spanish.
+# Titles, after which even an ordinary word is a name. All phrases are in English, French, German
+# or Spanish.
+TITLES = (
+    "Mr. {}|Mrs. {}|Ms. {}|Mr {}|Mrs {}|Dr. {}|Prof. {}|Monsieur {}|Madame {}|Herr {}|Frau {}|"
+    "Señor {}|Señora {}"
+).split("|")
+# Other phrases that introduce an entity.
 INTRODUCTIONS = {
     "name": (
-        "Mr. {}|Mrs. {}|Ms. {}|Mr {}|Mrs {}|Dr. {}|Prof. {}|Dear {},|my name is {}|Name: {}|"
-        "signed by {}|written by {}|please contact {}|Regards, {}|Sincerely, {}|the patient {}|"
-        "Monsieur {}|Madame {}|je m'appelle {}|Herr {}|Frau {}|mein Name ist {}|Señor {}|"
-        "Señora {}|me llamo {}"
+        "Dear {},|my name is {}|Name: {}|signed by {}|written by {}|please contact {}|Regards, {}|"
+        "Sincerely, {}|the patient {}|je m'appelle {}|mein Name ist {}|me llamo {}"
     ).split("|"),
     "secret": (
-        'token = "{}"|token: {}|api_key = "{}"|api_key={}|API key: {}|secret = "{}"|secret: {}|'
-        'password = "{}"|password: {}|the password is {}|Bearer {}|Passwort: {}|'
-        "mot de passe: {}|contraseña: {}"
+        "API key: {}|the password is {}|Bearer {}|Passwort: {}|mot de passe: {}|contraseña: {}"
     ).split("|"),
     "account": (
         "account number {}|account no. {}|customer number {}|passport number {}|passport {}|"
@@ -29,71 +32,144 @@ INTRODUCTIONS = {
         "numéro de compte {}|número de cuenta {}"
     ).split("|"),
 }
+# The last parts of the identifiers that hold a secret, and of some that hold none.
+PASSWORD_NAMES, KEY_NAMES = "password passwd pwd".split(), "token key secret".split()
+HARMLESS_NAMES = "id hash sha commit checksum version".split()
+ASSIGNMENTS = ('{} = "{{}}"', "{}: {{}}", "{}={{}}", "'{}': '{{}}'")
 # Phrases that say nothing about what they hold.
 MENTIONS = (
     "and {} was|with {} at|of {},|for {}.|is {} the|by {} in|see ({})|the {} on|from {} to|"
-    'so, {} and|said "{}"|order number {}|version: {}|id = "{}"'
+    'so, {} and|said "{}"|order number {}|part number {}|version: {}|id = "{}"'
 ).split("|")
-OPENINGS = "then. {} had|so.\n{} is|it. {} was|now. {}|again.\n{}|more. {}".split("|")
-
-
-def _made_up(kind: str, random: Random) -> list[str]:
-    """The words of one entity."""
-
-    def some(alphabet: str, least: int, most: int) -> str:
-        return "".join(random.choices(alphabet, k=random.randint(least, most)))
-
-    if kind == "name":
-        return [some(ascii_lowercase, 3, 9).title() for _ in range(random.choice((1, 2, 2)))]
-    if kind == "secret":
-        if random.random() < 0.3:
-            return [some(ascii_lowercase, 4, 12)]
-        alphabet = random.choice((digits + "abcdef", digits + ascii_letters))
-        return [some(alphabet, *random.choice(((6, 12), (20, 48)))) + some(digits, 1, 1)]
-    forms = (
-        some(digits, 4, 16),
-        "-".join(some(digits, 2, 4) for _ in range(3)),
-        some(ascii_uppercase, 1, 2) + some(digits, 7, 20),
-    )
-    return [random.choice(forms)]
-
-
-def _mention(random: Random) -> str:
-    return random.choice((random.choice(MENTIONS), "{}", random.choice(OPENINGS)))
-
-
-def _capitalised_noise(random: Random) -> str:
-    """A headline, a table row or a stutter: many capitalised words in a row that name nobody."""
-    words = [word for _ in range(random.randint(3, 6)) for word in _made_up("name", random)]
-    forms = (" ".join(words), " | ".join(words), " ".join(words[:1] * random.randint(3, 40)))
-    return random.choice(forms).upper() if random.random() < 0.2 else random.choice(forms)
-
-
-def _phrases(random: Random) -> Iterator[tuple[str, str, str | None]]:
-    """Phrase, filling and kind, or no kind for a decoy."""
-    yield "{}", _capitalised_noise(random), None
-    for kind, introductions in INTRODUCTIONS.items():
-        for is_entity in (True, False, False):
-            words = _made_up(kind, random)
-            phrase = random.choice(introductions) if is_entity else _mention(random)
-            yield phrase, " ".join(words), kind if is_entity else None
-            for _ in range(random.choice((0, 0, 0, 1, 1, 2, 3, 10))):
-                part = random.choice((" ".join(words), random.choice(words)))
-                part = part.upper() if random.random() < 0.1 else part
-                part = part.lower() if random.random() < 0.15 else part
-                yield _mention(random), part, kind if is_entity else None
-
 
-def plant(carriers: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+_HEXADECIMAL = digits + "abcdef"
+# A phrase, the words that fill it, and their kind or None for a decoy.
+_Planted = tuple[str, list[str], str | None]
+
+
+class _Maker:
+    def __init__(self, seed: int, ordinary_words: Sequence[str]):
+        self.random = Random(seed)
+        self.pick = self.random.choice
+        self.ordinary_words = ordinary_words
+
+    def either(self, *choices):
+        return self.pick(choices)
+
+    def some(self, alphabet: str, least: int, most: int) -> str:
+        return "".join(self.random.choices(alphabet, k=self.random.randint(least, most)))
+
+    def rare(self, count: int = 1) -> list[str]:
+        return [self.some(ascii_lowercase, 4, 9).title() for _ in range(count)]
+
+    def ordinary(self, count: int = 1) -> list[str]:
+        return [self.pick(self.ordinary_words).title() for _ in range(count)]
+
+    def code(self, alphabet: str, least: int, most: int) -> list[str]:
+        return [self.some(alphabet, least, most) + self.pick(digits)]
+
+    def assignment(self, name: str) -> str:
+        """``name`` as the last part of an identifier in any style, and a value given to it."""
+        parts = [*self.ordinary(self.either(0, 0, 1, 2)), name.title()]
+        snake, camel = "_".join(parts), parts[0].lower() + "".join(parts[1:])
+        return self.pick(ASSIGNMENTS).format(self.either(snake.lower(), snake.upper(), camel))
+
+    def any_phrase(self) -> str:
+        before, after = (word.lower() for word in self.ordinary(2))
+        forms = "{} {{}} {}", "{} {{}}, {}", "{}, {{}} {}", "{} {{}}.", "{}: {{}}\n", "{}: {{}} {}"
+        return self.pick(forms).format(before, after)
+
+    def mention(self) -> str:
+        opening = self.ordinary()[0].lower() + self.either(". {}", ".\n{}")
+        return self.either(self.pick(MENTIONS), self.any_phrase(), "{}", opening)
+
+    def names(self) -> Iterator[_Planted]:
+        introduction = self.pick(INTRODUCTIONS["name"])
+        titled = self.either(
+            self.rare(), self.rare(2), self.ordinary(), self.rare() + self.ordinary()
+        )
+        yield self.either(
+            (self.pick(TITLES), titled, "name"),
+            (introduction, self.rare(self.either(1, 2)), "name"),
+            (self.any_phrase(), self.rare(self.either(2, 2, 3)), "name"),
+        )
+        yield self.mention(), self.rare(), None
+        mixed = self.random.sample(self.ordinary(3) + self.rare(), self.either(2, 3, 4))
+        yield self.either(
+            (introduction, self.ordinary(self.either(1, 1, 2)), None), (self.mention(), mixed, None)
+        )
+
+    def secrets(self) -> Iterator[_Planted]:
+        def vague() -> list[str]:
+            long_hash, short = self.code(_HEXADECIMAL, 20, 48), self.code(
+                digits + ascii_letters, 6, 12
+            )
+            return self.either(
+                [self.rare()[0].lower()], long_hash, short, self.code(_HEXADECIMAL, 6, 12)
+            )
+
+        noise = self.code(digits + ascii_letters, 20, 48)
+        unknown, word = self.assignment(*self.ordinary()), [self.ordinary()[0].lower()]
+        password, key = (self.assignment(self.pick(own)) for own in (PASSWORD_NAMES, KEY_NAMES))
+        cue = self.either(self.pick(INTRODUCTIONS["secret"]), password, key)
+        yield self.either(
+            *[(cue, self.either(vague(), vague(), vague(), noise), "secret")] * 4,
+            (password, word, "secret"),
+            (self.either(unknown, self.any_phrase()), noise, "secret"),
+        )
+        yield self.either(*[(self.mention(), vague(), None)] * 3, (key, word, None))
+        yield self.either(unknown, self.assignment(self.pick(HARMLESS_NAMES))), vague(), None
+
+    def accounts(self) -> Iterator[_Planted]:
+        def vague() -> list[str]:
+            grouped = "-".join(self.some(digits, 2, 4) for _ in range(3))
+            lettered = self.some(ascii_uppercase, 1, 2) + self.some(digits, 7, 12)
+            return [self.either(self.some(digits, 4, 16), grouped, lettered)]
+
+        numbered = f"{self.ordinary()[0].lower()} {self.either('number', 'no.', 'number:')} {{}}"
+        bank = [self.some(ascii_uppercase, 2, 2) + self.some(digits, 18, 26)]
+        introduction = self.pick(INTRODUCTIONS["account"])
+        yield self.either(
+            *[(introduction, self.either(vague(), vague(), bank), "account")] * 3,
+            (numbered, [self.some(digits, 7, 12)], "account"),
+            (self.any_phrase(), bank, "account"),
+        )
+        yield from ((self.mention(), vague(), None) for _ in range(2))
+
+    def noise(self) -> str:
+        """A headline, a table row or a stutter: capitalised words in a row that name nobody."""
+        words = self.random.sample(self.rare(9) + self.ordinary(3), self.random.randint(5, 10))
+        stutter = " ".join(words[: self.either(1, 2)]) + self.either(" ", " ", ". ", ".\n")
+        times = self.random.randint(3, self.either(20, 120))
+        form = self.either(" ".join(words), " | ".join(words), (stutter * times).strip())
+        return form.upper() if self.random.random() < 0.2 else form
+
+    def phrases(self) -> Iterator[tuple[str, str, str | None]]:
+        yield "{}", self.noise(), None
+        idle_cue = self.pick(self.either(TITLES + INTRODUCTIONS["name"], INTRODUCTIONS["account"]))
+        if self.random.random() < 0.5:
+            yield idle_cue, self.either(*self.rare(), *self.ordinary(2)).lower(), None
+        for phrase, words, kind in (*self.names(), *self.secrets(), *self.accounts()):
+            yield phrase, " ".join(words), kind
+            for _ in range(self.either(0, 0, 0, 1, 1, 2, 3, 10)):
+                part = self.either(" ".join(words), self.pick(words))
+                part = part.upper() if self.random.random() < 0.1 else part
+                part = part.lower() if self.random.random() < 0.15 else part
+                yield self.mention(), part, kind
+
+
+def plant(
+    carriers: Sequence[str], count: int, seed: int = 0, ordinary_words: Sequence[str] = ()
+) -> list[tuple[str, list[Span]]]:
     """``count`` texts with their spans, made by scattering phrases over the ``carriers``."""
-    random, examples = Random(seed), []
+    maker, examples = _Maker(seed, ordinary_words or HARMLESS_NAMES), []
     for number in range(count):
         words = carriers[number % len(carriers)].split(" ") if carriers else []
         # A phrase goes before a lower-case word, so that it takes no sentence start for its own.
         gaps = [place for place, word in enumerate(words) if word[:1].islower()] + [len(words)]
-        phrases = list(_phrases(random))
-        random.shuffle(phrases)
-        places = sorted(random.choices(gaps, k=len(phrases)))
+        phrases = list(maker.phrases())
+        maker.random.shuffle(phrases)
+        places = sorted(maker.random.choices(gaps, k=len(phrases)))
         text, spans, copied = "", [], 0
         for place, (phrase, filling, kind) in zip(places, phrases):
             before, after = phrase.split("{}")

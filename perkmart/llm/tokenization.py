@@ -193,13 +193,18 @@ class Transducer:
         return pa.array(decoded, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-def load_transducer(spark: SparkSession, model_path: str | None = None) -> Transducer:
-    """Compile the model at any path that Spark can read; by default the one in TOKENIZER_DIR."""
+def read_model(spark: SparkSession, model_path: str | None = None) -> piece_model.PieceModel:
+    """The model at any path that Spark can read; by default the one in TOKENIZER_DIR."""
     if model_path is None:
         with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE), "rb") as file:
-            return Transducer(piece_model.parse_model(file.read()))
+            return piece_model.parse_model(file.read())
     content = spark.read.format("binaryFile").load(model_path).first().content
-    return Transducer(piece_model.parse_model(bytes(content)))
+    return piece_model.parse_model(bytes(content))
+
+
+def load_transducer(spark: SparkSession, model_path: str | None = None) -> Transducer:
+    """Compile the model that :func:`read_model` finds."""
+    return Transducer(read_model(spark, model_path))
 
 
 def encode(docs: DataFrame, transducer: Transducer, keep_text: bool = True) -> DataFrame:

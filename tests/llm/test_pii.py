@@ -3,13 +3,15 @@
 import hashlib
 import re
 from itertools import product
+from random import Random
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from perkmart.llm import crf, jobs, pii, pii_examples
+from perkmart.llm import crf, jobs, pii, pii_examples, tokenization
 from perkmart.llm.corpus import read_table
 from perkmart.llm.pii_patterns import KINDS, pattern_spans
 from tests.llm.support import documents, prose, with_clashing_columns
@@ -57,7 +59,8 @@ def test_belief_propagation_is_exact_on_a_tree_and_close_on_a_loop():
 
 @pytest.fixture(scope="module")
 def tagger(spark, sample):
-    return pii.fit_default_tagger(read_table(spark, sample, "documents"))
+    ordinary_words = tokenization.read_model(spark).frequent_words()
+    return pii.fit_default_tagger(read_table(spark, sample, "documents"), ordinary_words)
 
 
 def redact(docs, tagger):
@@ -89,7 +92,8 @@ def test_lower_case_words_are_found_after_a_cue_or_as_a_repeat(spark, tagger):
 
 
 def test_skip_edges_raise_the_recall_on_held_out_texts(spark, tagger):
-    examples = pii_examples.plant([prose(n, 150) for n in range(50)], 200, seed=99)
+    carriers = [prose(n, 150) for n in range(50)]
+    examples = pii_examples.plant(carriers, 200, 99, sorted(tagger.ordinary_words))
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
     truth = {(n, *span) for n, (_, spans) in enumerate(examples) for span in spans}
 
@@ -103,6 +107,60 @@ def test_skip_edges_raise_the_recall_on_held_out_texts(spark, tagger):
     assert len(chain_only & truth) < 0.7 * len(truth)
 
 
+def unseen_cases() -> list[tuple[str, str, str | None]]:
+    """Phrases that are no part of the training, each with a filling and its kind or None."""
+    random = Random(3)
+
+    def codes(alphabet: str, length: int, lead: str = "") -> list[str]:
+        return [lead + "".join(random.choices(alphabet, k=length)) for _ in range(4)]
+
+    people = """Lena Fischer|Amara Nwosu|Kenji Watanabe|Priya Raman|Mateo Alvarez|Ingrid Solberg|
+        Omar Haddad|Chloé Lefèvre|Piotr Adam Nowak|Grace Hill""".split("|")
+    groups = {
+        ("Author: {}|interviewed {} today|Attn: {}|we thank {}, who|a photo of {}.", "name"): [
+            name.strip() for name in people
+        ],
+        ("AWS_SECRET_ACCESS_KEY={}|dbPassword: '{}'|export GITHUB_TOKEN={}", "secret"): [
+            *codes("0123456789abcdef", 40),
+            *codes(ascii_letters + digits, 32),
+            "hunter2x",
+            "sunshine",
+        ],
+        ("credential: {}|sign in with {} today", "secret"): codes(ascii_letters + digits, 36),
+        ("member number {}|policy no. {}", "account"): codes(digits, 9),
+        ("wire it to {} today", "account"): codes(digits, 20, "DE"),
+        ("Dear {},|please contact {}|Subject: {}|ask our {} today", None): [
+            "Customer", "Support", "Human Resources", "Technical Services Team"
+        ],
+        ("fixed in commit {}|sha256: {}|etag = {}", None): codes("0123456789abcdef", 40),
+        ("it has {} inhabitants|total: {}", None): codes(digits, 8),
+        (
+            "the key to {} is|color: {}|the passport {} was|written by {}", None
+        ): ["success", "purple"],
+    }
+    return [
+        (phrase, filling, kind)
+        for (phrases, kind), fillings in groups.items()
+        for phrase, filling in product(phrases.split("|"), fillings)
+    ]
+
+
+def test_entities_are_found_after_phrases_that_the_training_never_had(spark, tagger):
+    texts, truth = {}, set()
+    for number, (phrase, filling, kind) in enumerate(unseen_cases()):
+        texts[number] = f"as we said before, {phrase.format(filling)} and that was all"
+        start = texts[number].index(filling)
+        truth |= {(number, kind, start, start + len(filling))} if kind else set()
+    rows = pii.find_personal_data(documents(spark, texts), tagger).collect()
+    found = {(row.doc_id, *span) for row in rows for span in row.spans if span.kind not in KINDS}
+    assert len(found & truth) >= 0.9 * len(found) and len(found & truth) >= 0.85 * len(truth)
+
+
+def test_long_texts_supply_the_training_prose(spark):
+    docs = documents(spark, dict.fromkeys(range(5), f"{prose(1, 40)} " * 500))
+    assert set(prose(1, 40).split()) <= pii.fit_default_tagger(docs, sample_rows=10).ordinary_words
+
+
 def test_odd_rows(spark, tagger):
     long = "a" * 300_000 + " " + "1" * 300_000 + " " + prose(1, 100_000)
     rows = [(1, None), (None, ""), (2, "a@b.c"), (2, "a@b.c"), (3, f"{long} 😀 +1 234 567 890")]
