@@ -15,8 +15,8 @@ Reach = tuple[int, int, int]
 
 # An anchor pays for a gap of this many words in each document.
 _ANCHOR_WORTH = 64
-# A first, quick extension turns back after so many edits that no matches make good. If that gives no
-# passage, an exact one follows.
+# A first, quick extension turns back after so many edits that no matches make good. If that gives
+# no passage, an exact one follows.
 _QUICK_PATIENCE = 4
 
 
@@ -107,7 +107,12 @@ class _Aligner:
         self.slack = 2 * min_words
 
     def _reaches(
-        self, sides: tuple, start: Anchor, end: Anchor, patience: float = inf, most_edits: float = inf
+        self,
+        sides: tuple,
+        start: Anchor,
+        end: Anchor,
+        patience: float = inf,
+        most_edits: float = inf,
     ) -> list[Reach]:
         """For each number of edits that leads to a further match, the furthest such match.
 
@@ -133,7 +138,9 @@ class _Aligner:
                 best_score = max(best_score, _score(furthest))
                 best_surplus = max(best_surplus, sum(furthest[:2]) / 2 - edits * self.penalty)
 
-            lag = max(best_score - patience + 2 * edits, best_surplus - slack + edits * self.penalty)
+            lag = max(
+                best_score - patience + 2 * edits, best_surplus - slack + edits * self.penalty
+            )
             behind, following = 2 * lag + first_x + first_y, {}
             for shift, x in front.items():
                 if 2 * x + shift > behind:
@@ -157,7 +164,9 @@ class _Aligner:
             np.arange(max(place - longest, 0), min(place + longest, size))
             for place, size in zip(anchor, self.sizes)
         )
-        ours, theirs = (side[own[0] : own[-1] + 1] for side, own in zip(self.forward, (rows, columns)))
+        ours, theirs = (
+            side[own[0] : own[-1] + 1] for side, own in zip(self.forward, (rows, columns))
+        )
         equal = np.nonzero(np.array(ours)[:, None] == np.array(theirs))
         rows, columns = rows[equal[0]], columns[equal[1]]
 
@@ -168,7 +177,8 @@ class _Aligner:
         possible = self._accepts(spans, spans, spans - matches)
         if not possible.any():
             return None
-        low, high = held[possible.any(axis=1).argmax()], held[held >= x][possible.any(axis=0)][-1] + 1
+        low = held[possible.any(axis=1).argmax()]
+        high = held[held >= x][possible.any(axis=0)][-1] + 1
         most_edits = matches[possible].max() / self.identity / self.penalty
         corners = (int(low), 0), (int(high), self.sizes[1])
         return self._best(anchor, *self._both_ways(anchor, *corners, most_edits=most_edits))
@@ -193,7 +203,9 @@ class _Aligner:
         x, y = anchor
         return Alignment(x - back[0], x + on[0], y - back[1], y + on[1], back[2] + on[2])
 
-    def _continued(self, last: Alignment, anchor: Anchor, back: Reach, on: Reach) -> Alignment | None:
+    def _continued(
+        self, last: Alignment, anchor: Anchor, back: Reach, on: Reach
+    ) -> Alignment | None:
         """``last`` carried on across a short gap, all of whose words count as edits."""
         x, y = anchor
         gap = max(x - back[0] - last.end, y - back[1] - last.source_end)

@@ -71,7 +71,9 @@ def character_index(data: np.ndarray) -> ExceptionIndex:
     return ExceptionIndex(*_wide_units(data >> 6 == 2))
 
 
-def _token_index(data: np.ndarray, offsets: np.ndarray, characters: ExceptionIndex) -> ExceptionIndex:
+def _token_index(
+    data: np.ndarray, offsets: np.ndarray, characters: ExceptionIndex
+) -> ExceptionIndex:
     """Tokens over code points. The only wide tokens are runs of ASCII letters."""
     letters = (data | np.uint8(32)) - np.uint8(97) < 26
     continues = np.zeros(len(data) + 1, bool)
@@ -97,7 +99,9 @@ def _forms(
     return np.select([plain, draws[:, 1] % 100 < spm_percent], ["plain", "spm"], "psm")
 
 
-def _arranged(texts: pa.Array, parts: pa.Array, forms: np.ndarray, sentinels: Sentinels) -> pa.Array:
+def _arranged(
+    texts: pa.Array, parts: pa.Array, forms: np.ndarray, sentinels: Sentinels
+) -> pa.Array:
     """Each text in its form. ``parts`` holds every text's prefix, middle and suffix in turn."""
     swapped, firsts = forms == "spm", 3 * np.arange(len(forms))
     prefix, suffix, middle = (marker.encode() for marker in astuple(sentinels))
@@ -169,4 +173,5 @@ def restored(sentinels: Sentinels = Sentinels()) -> Column:
     head, middle = (F.substring_index("text", sentinels.middle, side) for side in (1, -1))
     prefix = after(head, sentinels.prefix, until=sentinels.suffix)
     suffix = after(head, sentinels.suffix, until=sentinels.prefix)
-    return F.when(F.col("form") == "plain", F.col("text")).otherwise(F.concat(prefix, middle, suffix))
+    rejoined = F.concat(prefix, middle, suffix)
+    return F.when(F.col("form") == "plain", F.col("text")).otherwise(rejoined)

@@ -1,9 +1,9 @@
 """A counter of word-id sequences: hash containers under a shallow trie.
 
 See Askitis and Sinha, "HAT-trie: A Cache-conscious Trie-based Data Structure for Strings" (2007).
-A container serves a range of ids. When it is full it bursts: into two ranges, or, where one id holds
-most of it, into a trie node for that id. So only frequent prefixes get nodes, and every hash table
-stays small enough for the processor's cache. Keys are the rows of a matrix, added in batches.
+A container serves a range of ids. When it is full it bursts: into two ranges, or, where one id
+holds most of it, into a trie node for that id. So only frequent prefixes get nodes, and every hash
+table stays small enough for the processor's cache. Keys are the rows of a matrix, added in batches.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,7 @@ class Container:
 
 
 class HatTrie:
-    """A node for keys of ``width`` ids. Child ``i`` has those whose first id is ``lows[i]`` or more.
+    """A node for keys of ``width`` ids. Child ``i`` has the first ids from ``lows[i]`` on.
 
     A container keeps whole keys. A child node stands for a single id, and keeps what follows it.
     """

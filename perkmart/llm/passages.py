@@ -56,8 +56,8 @@ def find_repeated_passages(
     overlap, but none lies inside another; of sources found for the same words, the smallest id is
     reported. Repeats within one document do not count.
 
-    A passage is found if its seeds occur nowhere before its source. Behind earlier excerpts a verbatim
-    one is still found, and an edited one if it shares a class of a seed with its source.
+    A passage is found if its seeds occur nowhere before its source. Behind earlier excerpts a
+    verbatim one is still found, and an edited one if it shares a class of a seed with its source.
 
     Null, empty and short texts have no passages, and texts of any length are searched whole. Rows
     without an id are left out, rows that share one are one document, other columns are ignored, and
@@ -87,7 +87,9 @@ def _cut(chunk: pa.RecordBatch) -> list[pa.Array]:
     (starts, ends), remainders = batches.word_edges(offsets, batches.not_blank(data)), []
     for index, found in enumerate(passages.to_pylist()):
         first, base = starts.searchsorted(offsets[index]), offsets[index]
-        spans = ((starts[first + p["start"]] - base, ends[first + p["end"] - 1] - base) for p in found)
+        spans = (
+            (starts[first + p["start"]] - base, ends[first + p["end"] - 1] - base) for p in found
+        )
         remainder = _without(data[base : offsets[index + 1]].tobytes(), spans)
         remainders.append(remainder.decode(errors="replace"))
     return [pc.replace_with_mask(chunk["text"], touched, pa.array(remainders, texts.type))]

@@ -58,9 +58,13 @@ def test_counts_survive_spills_split_prefixes_and_early_merges(spark, monkeypatc
 
 def test_a_crowded_prefix_is_merged_by_many_partitions(spark, monkeypatch):
     monkeypatch.setattr(phrase_counts, "_CROWDED_COUNT", 200)
-    texts = spark.range(3000).selectExpr("binary('#') as label", "binary('order no ' || id) as text")
+    texts = spark.range(3000).selectExpr(
+        "binary('#') as label", "binary('order no ' || id) as text"
+    )
     runs = phrase_counts._runs(texts, 3, phrase_counts._crowded_prefixes(texts, 3), partitions=10)
-    loads = rows_of(runs.selectExpr("partition", "length(depths) as n").groupBy("partition").sum("n"))
+    loads = rows_of(
+        runs.selectExpr("partition", "length(depths) as n").groupBy("partition").sum("n")
+    )
     assert max(load for _, load in loads) < 0.15 * sum(load for _, load in loads)
 
 
@@ -74,8 +78,11 @@ def test_a_corpus_worked_by_hand(spark):
         ("de", None),
         ("de", ""),
     ]
-    found = find_collocations(with_clashing_columns(small_frame(spark, rows, TEXTS)), min_count=2, top=4)
-    # "los angeles" goes, since exactly half of it lies in a longer phrase. "new york city" is fifth.
+    found = find_collocations(
+        with_clashing_columns(small_frame(spark, rows, TEXTS)), min_count=2, top=4
+    )
+    # "los angeles" goes, since exactly half of it lies in a longer phrase. "new york city" is
+    # fifth.
     assert_same_rows(
         found,
         [

@@ -77,7 +77,8 @@ def test_odd_rows(spark):
 def test_other_sentinels_rates_and_seeds(spark):
     texts, sentinels = mixed_texts(50), Sentinels("<|pre|>", "<|suf|>", "<|mid|>")
     first, second = (
-        transform(documents(spark, texts), 100, 100, sentinels=sentinels, seed=seed) for seed in (2, 3)
+        transform(documents(spark, texts), 100, 100, sentinels=sentinels, seed=seed)
+        for seed in (2, 3)
     )
     assert all(row.text.startswith("<|suf|>") for row in first.where("n_units > 0").collect())
     assert dict(rows_of(first.select("doc_id", restored(sentinels)))) == texts
