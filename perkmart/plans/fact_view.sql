@@ -1,6 +1,8 @@
 -- The voucher fact as one statement, for the catalog, which keeps views as SQL text.
+-- A side that was just grouped is also joined by a digest of its key. That gives it a shuffle of its
+-- own, without which Spark would not split a crowded key of the other side.
 with receipts as (
-    select store_code, ref_no,
+    select xxhash64(store_code, ref_no) as digest, store_code, ref_no,
            if(abs(sum(promotion_code_discount)) <= {noise} * sum(abs(promotion_code_discount)),
               0, sum(promotion_code_discount)) as promo
     from {database}.stg_promocode_discount
@@ -13,7 +15,8 @@ baskets as (
     group by transaction_id
 ),
 profiles as (
-    select customer_id, max(struct(customer_history_id, consent_date)).consent_date as consent_date
+    select xxhash64(customer_id) as digest, customer_id,
+           max(struct(customer_history_id, consent_date)).consent_date as consent_date
     from {database}.stg_customer_history
     group by customer_id
 ),
@@ -22,7 +25,8 @@ sales as (
            r.promo, k.gross, k.cogs, b.brand, b.store_name, b.store_type,
            coalesce(voucher_discount, 0) + coalesce(promo, 0) as weight
     from {database}.stg_voucher_sales s
-    left join receipts r on r.store_code = s.store_code and r.ref_no = s.ref_no
+    left join receipts r on r.digest = xxhash64(s.store_code, s.ref_no)
+        and r.store_code = s.store_code and r.ref_no = s.ref_no
     left join baskets k on k.trimmed_id = btrim(s.transaction_id, '{blanks}')
     left join {database}.stg_store_branch b on b.store_code = s.store_code
 ),
@@ -50,18 +54,18 @@ linked as (
            coalesce(gross, 0) as gross, coalesce(cogs, 0) as cogs,
            coalesce(sales_after_discount, 0) as net, coalesce(weight, 0) as weight
     from {database}.stg_voucher_redemption r
-    left join profiles p on p.customer_id = r.customer_id
+    left join profiles p on p.digest = xxhash64(r.customer_id) and p.customer_id = r.customer_id
     left join {database}.stg_voucher_history h on h.voucher_id = r.voucher_id
     join codes_of_carts c on c.cart_id <=> r.cart_id
     join sales_of_codes s on s.voucher_code <=> c.voucher_code
 ),
 -- How many fact rows each sale of a code makes. Rows are counted before they are joined.
 reach as (
-    select voucher_code, sum(r.copies * coalesce(h.copies, 1) * c.copies) as copies
+    select xxhash64(voucher_code) as digest, voucher_code,
+           sum(r.copies * c.copies) as copies
     from (select cart_id, voucher_id, count(*) as copies
           from {database}.stg_voucher_redemption group by cart_id, voucher_id) r
-    left join (select voucher_id, count(*) as copies
-               from {database}.stg_voucher_history group by voucher_id) h using (voucher_id)
+    left join {database}.stg_voucher_history using (voucher_id)
     join (select cart_id, voucher_code, count(*) as copies
           from {database}.stg_voucher_codes group by cart_id, voucher_code) c using (cart_id)
     group by voucher_code
@@ -69,7 +73,8 @@ reach as (
 -- An aggregate and a join, because a window would put all unused vouchers into one task.
 transactions as (
     select xxhash64(transaction_id) as digest, transaction_id, sum(weight * copies) as total
-    from sales join reach using (voucher_code)
+    from sales s
+    join reach c on c.digest = xxhash64(s.voucher_code) and c.voucher_code = s.voucher_code
     group by transaction_id
     having abs(total) > {noise} * sum(abs(weight) * copies)
 ),

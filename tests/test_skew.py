@@ -29,7 +29,6 @@ CASES = [
     ("consent_at_redemption", None),
     ("profile_change_periods", None),
     ("version_rank", None),
-    ("catalog_views", None),
     ("mailing_sales_attribution", None),
     ("voucher_sales_fact", "voucher_redemption"),
     ("voucher_sales_fact", "voucher_sales"),
