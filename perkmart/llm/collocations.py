@@ -1,5 +1,7 @@
 """Collocations: phrases whose parts occur together far more often than apart."""
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from perkmart.llm.phrase_counts import count_phrases
 from perkmart.operators.joins import lookup
 
 _PHRASE = ["lang", "phrase"]
+_SLICES_PER_MERGE = 16
 # Whole numbers of 38 digits, since the products of counts pass 64 bits.
 _SCORE = "1000000 * cast(a as decimal(38)) * a div (cast(l as decimal(38)) * r)"
 
@@ -25,7 +28,7 @@ def _standing_alone(candidates: DataFrame, nested_percent: int) -> DataFrame:
 
 
 def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each candidate with the ``score`` of its weakest cut, whose parts occur ``l`` and ``r`` times."""
+    """Each candidate with the ``score`` of its weakest cut, and the counts ``l`` and ``r``."""
     cuts = candidates.selectExpr("*", "explode(sequence(1, n_words - 1)) as k")
     for name, words in (("l", "k"), ("r", "k - n_words")):
         cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
@@ -36,24 +39,24 @@ def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    """Each language's best. Slices of a language are ranked first, so no task sorts all of it."""
-    best = scored.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored))))
-    for group in (["lang", "slice"], ["lang"]):
-        order = Window.partitionBy(group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    """Each language's best. Slices of a language are ranked first, and merged a few at a time."""
+    best = scored
+    for level in range(max(ceil(log(shuffle_partitions(scored), _SLICES_PER_MERGE)), 1), -1, -1):
+        group = "lang", F.pmod(F.xxhash64("phrase"), F.lit(_SLICES_PER_MERGE**level))
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
         best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best
 
 
-def rank_collocations(
-    counts: DataFrame, top: int = 2000, nested_percent: int = 50
-) -> DataFrame:
-    """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score`` of the ``top`` phrases.
+def rank_collocations(counts: DataFrame, top: int = 2000, nested_percent: int = 50) -> DataFrame:
+    """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score`` of the ``top`` ones.
 
     ``counts`` is a stored result of :func:`count_phrases`, and its phrases of several words are the
     candidates. One that occurs ``a`` times, cut into parts that occur ``l`` and ``r`` times, scores
     a million times a² / (l r), rounded down. Its lowest-scoring cut counts, and of equal ones the
-    first. A candidate goes if a longer one around it has ``nested_percent`` of its occurrences. Ties
-    in the score go to the more frequent phrase, then by UTF-8 bytes. ``n`` is the language's words.
+    first. A candidate goes if a longer one around it has ``nested_percent`` of its occurrences.
+    Ties in the score go to the more frequent phrase, then by UTF-8 bytes. ``n`` is the language's
+    words.
     """
     candidates = counts.where("n_words > 1").withColumnRenamed("count", "a")
     best = _ranked(_scored(_standing_alone(candidates, nested_percent), counts), top)

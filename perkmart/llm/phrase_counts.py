@@ -2,8 +2,8 @@
 
 A task counts in a HAT-trie, with one key per word: the language and the longest phrase that starts
 there. Any phrase's count is then the total of its subtree. When the trie outgrows its memory, whole
-subtrees are spilled as sorted runs, each to the partition of its prefix, where the runs of all tasks
-are merged. Runs spell their words out, so no two words are ever mistaken for each other.
+subtrees are spilled as sorted runs, each to the partition of its prefix, where the runs of all
+tasks are merged. Runs spell their words out, so no two words are ever mistaken for each other.
 
 A subtree's prefix is a language and two words. Below a prefix that is too frequent for one
 partition, each further word makes a subtree of its own.
@@ -30,7 +30,7 @@ from perkmart.llm.hat_trie import HatTrie
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
-_TRIE_BYTES = 64 << 20
+_TRIE_BYTES = 40 << 20
 _VOCABULARY_ENTRY_BYTES = 120
 _TEXT_BYTES_PER_PARTITION = 4 << 20
 _MERGE_BYTES = 32 << 20
@@ -141,7 +141,9 @@ def _keys(chunk: pa.RecordBatch, ids: dict[bytes, int], max_words: int) -> np.nd
     breaks = np.sort(np.append(np.flatnonzero(_ENDS_PIECE[data]), offsets))
     pieces, own = breaks.searchsorted(words.starts, "right"), words.values(ids.__getitem__)
     keys = np.zeros((len(own), 1 + max_words), np.int32)
-    keys[:, 0] = np.repeat([ids[label] for label in chunk["label"].to_pylist()], np.diff(words.bounds))
+    keys[:, 0] = np.repeat(
+        [ids[label] for label in chunk["label"].to_pylist()], np.diff(words.bounds)
+    )
     for step in range(min(max_words, len(own))):
         end = len(own) - step
         keys[:end, 1 + step] = own[step:] * (pieces[step:] == pieces[:end])
@@ -179,7 +181,9 @@ def _frequent(run: Run, min_count: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"path": paths, "n_words": sizes, "count": totals[kept]})
 
 
-def _path_counts(texts: DataFrame, max_words: int, min_count: int, split_crowded: bool) -> DataFrame:
+def _path_counts(
+    texts: DataFrame, max_words: int, min_count: int, split_crowded: bool
+) -> DataFrame:
     """``path`` (a label and its words, joined by blanks), ``n_words`` and ``count``."""
     size = text_bytes(texts)
     partitions = max(ceil(size / _TEXT_BYTES_PER_PARTITION), shuffle_partitions(texts))
