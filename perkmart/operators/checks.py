@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.columns import named, present
 from perkmart.functions.money import sum_or_zero
+from perkmart.operators.joins import never_broadcast
 from perkmart.operators.ordering import COPIES, row_count
 
 
@@ -34,7 +35,7 @@ def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_column
     ours, theirs = F.col(column), F.col("_known")
     if "string" in kinds and (other := kinds - {"string", "void"}):
         ours, theirs = (side.try_cast(min(other)) for side in (ours, theirs))
-    return values.join(known.distinct(), ours == theirs, "left_anti")
+    return values.join(never_broadcast(known.distinct()), ours == theirs, "left_anti")
 
 
 def _values(table: DataFrame, column: str) -> DataFrame:

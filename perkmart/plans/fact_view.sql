@@ -1,6 +1,8 @@
 -- The voucher fact as one statement, for the catalog, which keeps views as SQL text.
 -- A side that was just grouped is also joined by a digest of its key. That gives it a shuffle of its
 -- own, without which Spark would not split a crowded key of the other side.
+-- The merge hints keep the growing tables out of the driver, through which every reading of the view
+-- would broadcast them anew. Only the catalogue and the branches are left to Spark's choice.
 with receipts as (
     select xxhash64(store_code, ref_no) as digest, store_code, ref_no,
            if(abs(sum(promotion_code_discount)) <= {noise} * sum(abs(promotion_code_discount)),
@@ -21,7 +23,8 @@ profiles as (
     group by customer_id
 ),
 sales as (
-    select s.voucher_code, s.* except (voucher_code, customer_id), s.customer_id as spender_id,
+    select /*+ merge(r, k) */
+           s.voucher_code, s.* except (voucher_code, customer_id), s.customer_id as spender_id,
            r.promo, k.gross, k.cogs, b.brand, b.store_name, b.store_type,
            coalesce(voucher_discount, 0) + coalesce(promo, 0) as weight
     from {database}.stg_voucher_sales s
@@ -36,20 +39,22 @@ codes_of_carts as (
     select cart_id, voucher_code, voucher_use_date
     from {database}.stg_voucher_codes where cart_id is not null
     union all
-    select cart_id, null, null
+    select /*+ merge(issued) */ cart_id, null, null
     from (select distinct cart_id from {database}.stg_voucher_redemption)
-    anti join (select distinct cart_id from {database}.stg_voucher_codes) using (cart_id)
+    anti join (select distinct cart_id from {database}.stg_voucher_codes) issued using (cart_id)
 ),
 sales_of_codes as (
     select * from sales where voucher_code is not null
     union all
-    select *
+    select /*+ merge(sold) */ *
     from (select voucher_code from {database}.stg_voucher_codes union select null)
-    anti join (select distinct voucher_code from {database}.stg_voucher_sales) using (voucher_code)
+    anti join (select distinct voucher_code from {database}.stg_voucher_sales) sold
+        using (voucher_code)
     left join (select * from sales where false) using (voucher_code)
 ),
 linked as (
-    select r.*, p.consent_date, h.voucher_name, h.promotion_name_en, c.voucher_code,
+    select /*+ merge(p, c, s) */
+           r.*, p.consent_date, h.voucher_name, h.promotion_name_en, c.voucher_code,
            c.voucher_use_date, s.* except (voucher_code, gross, cogs, weight),
            coalesce(gross, 0) as gross, coalesce(cogs, 0) as cogs,
            coalesce(sales_after_discount, 0) as net, coalesce(weight, 0) as weight
@@ -61,7 +66,7 @@ linked as (
 ),
 -- How many fact rows each sale of a code makes. Rows are counted before they are joined.
 reach as (
-    select xxhash64(voucher_code) as digest, voucher_code,
+    select /*+ merge(c) */ xxhash64(voucher_code) as digest, voucher_code,
            sum(r.copies * c.copies) as copies
     from (select cart_id, voucher_id, count(*) as copies
           from {database}.stg_voucher_redemption group by cart_id, voucher_id) r
@@ -72,14 +77,15 @@ reach as (
 ),
 -- An aggregate and a join, because a window would put all unused vouchers into one task.
 transactions as (
-    select xxhash64(transaction_id) as digest, transaction_id, sum(weight * copies) as total
+    select /*+ merge(c) */
+           xxhash64(transaction_id) as digest, transaction_id, sum(weight * copies) as total
     from sales s
     join reach c on c.digest = xxhash64(s.voucher_code) and c.voucher_code = s.voucher_code
     group by transaction_id
     having abs(total) > {noise} * sum(abs(weight) * copies)
 ),
 shares as (
-    select l.*, l.weight / t.total as share
+    select /*+ merge(t) */ l.*, l.weight / t.total as share
     from linked l
     left join transactions t
         on t.digest = xxhash64(l.transaction_id) and t.transaction_id <=> l.transaction_id

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from perkmart.functions.money import net_sum, total_discount
 from perkmart.functions.text import trim_key
-from perkmart.operators.joins import crowded_keys, fan_out, lookup, with_position
+from perkmart.operators.joins import crowded_keys, fan_out, lookup, never_broadcast, with_position
 from perkmart.operators.latest import latest_per_key
 from perkmart.operators.ordering import COPIES
 from perkmart.plans.staging import Staging
@@ -49,7 +49,8 @@ def with_profile(redemptions: DataFrame, profile_versions: DataFrame) -> DataFra
     """Add ``consent_date`` from the redeemer's newest profile, whenever the voucher was bought."""
     order = PROFILE_ORDER[:2]
     latest = latest_per_key(profile_versions.select("customer_id", *order), ["customer_id"], order)
-    return lookup(redemptions, latest.select("customer_id", "consent_date"), "customer_id")
+    consents = never_broadcast(latest.select("customer_id", "consent_date"))
+    return lookup(redemptions, consents, "customer_id")
 
 
 def with_code(redemptions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def with_promo(sales: DataFrame, promo_lines: DataFrame) -> DataFrame:
     """Add the receipt's whole promotion total to each of its vouchers, and their ``weight``."""
     totals = total_promos(promo_lines).select(*RECEIPT, "total_promo_discount")
     weight = total_discount("voucher_discount", "total_promo_discount")
-    return lookup(sales, totals, RECEIPT).withColumn("weight", weight)
+    return lookup(sales, never_broadcast(totals), RECEIPT).withColumn("weight", weight)
 
 
 def with_branch(sales: DataFrame, branches: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def with_basket(sales: DataFrame, basket_lines: DataFrame) -> DataFrame:
     totals = total_baskets(basket_lines).select(
         key, "bucket_sales_before_discount", "bucket_product_cogs"
     )
-    return lookup(sales.select("*", key), totals, "_basket").drop("_basket")
+    return lookup(sales.select("*", key), never_broadcast(totals), "_basket").drop("_basket")
 
 
 def with_sale(
@@ -136,7 +137,7 @@ def count_links(
     sales = _multiplied(lookup(sales, branches, "store_code"), "_n")
     key = trim_key("transaction_id").alias("_basket")
     spellings = staging.basket_lines.select("transaction_id").distinct().select(key)
-    baskets = _counted(spellings, ["_basket"], "_factor")
+    baskets = never_broadcast(_counted(spellings, ["_basket"], "_factor"))
     sales = _multiplied(lookup(sales.select("*", key), baskets, "_basket"), "_n")
 
     codes = _counted(staging.codes, ["cart_id", "voucher_code"], "_n")

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from perkmart.definitions import plain_sql
+from perkmart.operators.checks import orphan_values
 from perkmart.plans.catalog import Catalog
 from perkmart.plans.fact import FACT_VIEW, build_fact, voucher_sales_fact
 from perkmart.plans.quality import check_fact, counted_fact
@@ -203,3 +204,23 @@ def test_the_catalog_view_is_the_same_fact(spark, messy, tmp_path):
         catalog.replace(table, read_raw(spark, messy, table))
     view = spark.newSession().table("same_fact.voucher_sales_fact")
     assert_matches_sql(view, plain_sql("voucher_sales_fact"), messy)
+
+
+def test_only_the_catalogue_and_the_branches_pass_through_the_driver(session, cases, tmp_path):
+    catalog = Catalog(session, "shuffled_fact", str(tmp_path))
+    catalog.publish()
+    for table in RAW_SCHEMAS:
+        catalog.replace(table, read_raw(session, cases, table))
+    queries = [session.table("shuffled_fact.voucher_sales_fact")]
+
+    def store(rows):
+        queries.append(rows)
+        return materialize(rows)
+
+    staging = Staging.read(session, cases)
+    fact, sales = build_fact(staging, store), staging.sales
+    orphans = orphan_values(materialize(fact), "used_transaction_id", sales, "transaction_id")
+    for query in (*queries, fact, orphans):
+        query.collect()
+        joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_text(query))
+        assert set(re.findall(r"(\w+)#", " ".join(joins))) <= {"voucher_id", "store_code"}
