@@ -26,10 +26,18 @@ def with_group_total(
 
 
 def with_share(
-    rows: DataFrame, keys: Sequence[str], weight: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    spread_by: Sequence[str],
+    copies: str | None = None,
 ) -> DataFrame:
-    """Add ``share``: the row's weight over its group's, or null if the group weighs 0."""
-    totalled = with_group_total(rows, keys, weight, "_group_weight", spread_by)
+    """Add ``share``: the row's weight over its group's, or null if the group weighs 0.
+
+    If a row stands for several, column ``copies`` says how many, and the share is that of each.
+    """
+    counted = F.col(weight) * F.col(copies) if copies else weight
+    totalled = with_group_total(rows, keys, counted, "_group_weight", spread_by)
     return totalled.withColumn("share", safe_divide(weight, "_group_weight")).drop("_group_weight")
 
 
@@ -40,13 +48,14 @@ def allocate(
     amounts: Mapping[str, str],
     spread_by: Sequence[str],
     places: int | None = 2,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add ``share`` and, for each ``{output: amount}``, the row's share of that amount.
 
     A missing amount counts as 0. Each part is rounded alone, so the parts can miss the whole by
-    a cent; ``places=None`` leaves them unrounded.
+    a cent; ``places=None`` leaves them unrounded. For ``copies``, see :func:`with_share`.
     """
     parts = {name: F.col("share") * zero_if_null(amount) for name, amount in amounts.items()}
     if places is not None:
         parts = {name: round_money(part, places) for name, part in parts.items()}
-    return with_share(rows, keys, weight, spread_by).withColumns(parts)
+    return with_share(rows, keys, weight, spread_by, copies).withColumns(parts)

@@ -15,9 +15,9 @@ from perkmart.functions.dates import format_day, format_month, format_time
 from perkmart.functions.money import round_money, zero_if_null
 from perkmart.functions.text import trim_key
 from perkmart.operators.allocation import allocate
-from perkmart.operators.joins import POSITION
+from perkmart.operators.joins import POSITION, fits_broadcast
 from perkmart.operators.ordering import COPIES, number_rows, with_every_copy
-from perkmart.plans.links import count_links, link_vouchers, link_weighted_sales
+from perkmart.plans.links import count_links, link_vouchers, link_weighted_sales, with_names
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
 from perkmart.sources.scratch import materialize
 
@@ -50,11 +50,13 @@ def allocated_rows(
 ) -> DataFrame:
     """``columns`` of the linked rows, with ``amounts`` split within each untrimmed transaction id.
 
-    Splitting reads its input twice, so that is stored and the joins behind it run once.
+    Splitting reads its input twice, so that is stored and the joins behind it run once. With
+    ``copies`` among the ``columns``, a row weighs that many times in its transaction.
     """
     needed = dict.fromkeys([POSITION, "transaction_id", "weight", *columns, *amounts.values()])
     stored = store(rows.select(*needed))
-    return allocate(stored, ["transaction_id"], "weight", amounts, [POSITION], places)
+    copies = COPIES if COPIES in needed else None
+    return allocate(stored, ["transaction_id"], "weight", amounts, [POSITION], places, copies)
 
 
 def build_fact(
@@ -64,18 +66,30 @@ def build_fact(
 
     An unused voucher has 0 in the plain amounts and, as a rule, null in the allocated ones.
     """
-    return _allocated(staging, store).select(fact_columns())
+    return _fact_rows(staging, store, lambda rows: rows).select(fact_columns())
 
 
 def build_ordered_fact(staging: Staging) -> DataFrame:
     """The fact in report order. The sort stays parallel even if most rows are copies of one."""
-    rows = _allocated(staging, materialize).orderBy("payment_date", "cart_id", POSITION)
-    return rows.select(fact_columns())
+    order = ["payment_date", "cart_id", POSITION]
+    rows = _fact_rows(staging, materialize, lambda rows: rows.repartitionByRange(*order))
+    return rows.sortWithinPartitions(*order).select(fact_columns())
 
 
-def _allocated(staging: Staging, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    rows = link_vouchers(staging, profiled=True).drop("date_create", "ref_no")
-    return allocated_rows(rows, rows.columns, ALLOCATED, 2, store)
+def _fact_rows(
+    staging: Staging,
+    store: Callable[[DataFrame], DataFrame],
+    distribute: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The linked and allocated rows, in the partitions that ``distribute`` gives them.
+
+    The names of products and stores are the widest columns, so they join after the last shuffle.
+    If their tables are too large to broadcast they join first, while the rows are still narrow.
+    """
+    names_last = fits_broadcast(staging.catalog) and fits_broadcast(staging.branches)
+    rows = link_vouchers(staging, profiled=True, named=not names_last).drop("date_create", "ref_no")
+    rows = distribute(allocated_rows(rows, rows.columns, ALLOCATED, 2, store))
+    return with_names(rows, staging) if names_last else rows
 
 
 def fact_columns(*names: str) -> list[Column]:

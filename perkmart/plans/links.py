@@ -93,21 +93,39 @@ def with_sale(
     return fan_out(coded, details, "voucher_code", crowded_keys(sales, "voucher_code"))
 
 
-def link_vouchers(staging: Staging, profiled: bool = False) -> DataFrame:
+def with_names(rows: DataFrame, staging: Staging) -> DataFrame:
+    """Add the names of product and store without moving a row. Both tables must fit a broadcast."""
+    products, branches = F.broadcast(staging.catalog), F.broadcast(staging.branches)
+    return with_branch(with_catalog(rows, products), branches)
+
+
+def link_vouchers(staging: Staging, profiled: bool = False, named: bool = True) -> DataFrame:
     """The rows of the voucher fact, under their staging column names and with their ``weight``.
 
-    Profiles never add rows, so they are joined only if ``profiled``.
+    Profiles never add rows, so they are joined only if ``profiled``. Unless ``named``, the names
+    are left to :func:`with_names`, and ``copies`` says how many rows that will make of each.
     """
 
     def enrich(sales: DataFrame) -> DataFrame:
-        weighted = with_promo(sales, staging.promo_lines)
-        return with_branch(with_basket(weighted, staging.basket_lines), staging.branches)
+        totalled = with_basket(with_promo(sales, staging.promo_lines), staging.basket_lines)
+        return with_branch(totalled, staging.branches) if named else totalled
 
     redemptions = with_position(staging.redemptions)
     if profiled:
         redemptions = with_profile(redemptions, staging.profile_versions)
-    coded = with_code(with_catalog(redemptions, staging.catalog), staging.codes)
-    return with_sale(coded, staging.sales, enrich).fillna({"weight": 0.0})
+    if named:
+        redemptions = with_catalog(redemptions, staging.catalog)
+    coded = with_code(redemptions, staging.codes)
+    rows = with_sale(coded, staging.sales, enrich).fillna({"weight": 0.0})
+    return rows if named else _with_names_counted(rows, staging)
+
+
+def _with_names_counted(rows: DataFrame, staging: Staging) -> DataFrame:
+    rows = rows.withColumn(COPIES, F.lit(1))
+    for names, key in ((staging.catalog, "voucher_id"), (staging.branches, "store_code")):
+        counts = F.broadcast(_counted(names, [key], "_factor"))
+        rows = _multiplied(rows.join(counts, key, "left"), COPIES)
+    return rows
 
 
 def _counted(rows: DataFrame, columns: Sequence[str], name: str = COPIES) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from perkmart.definitions import plain_sql
 from perkmart.operators.checks import orphan_values
 from perkmart.plans.catalog import Catalog
-from perkmart.plans.fact import FACT_VIEW, build_fact, voucher_sales_fact
+from perkmart.plans.fact import FACT_VIEW, build_fact, build_ordered_fact, voucher_sales_fact
 from perkmart.plans.quality import check_fact, counted_fact
 from perkmart.plans.staging import TILL_DATE_FORMATS, Staging
 from perkmart.schemas import RAW_SCHEMAS
@@ -224,3 +224,16 @@ def test_only_the_catalogue_and_the_branches_pass_through_the_driver(session, ca
         query.collect()
         joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan_text(query))
         assert set(re.findall(r"(\w+)#", " ".join(joins))) <= {"voucher_id", "store_code"}
+
+
+@pytest.mark.parametrize(("limit", "names_last"), [("10m", True), ("100b", False)])
+def test_names_join_after_the_last_shuffle_if_they_fit(session, messy, limit, names_last):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    fact = build_ordered_fact(Staging.read(session, messy))
+    stored = next(path for path in fact.inputFiles() if "perkmart-rows" in path)
+    names = {"promotion_name_en", "store_name"}
+    assert names & set(session.read.parquet(stored).columns) == (set() if names_last else names)
+    days = [row.redeem_date or "" for row in fact.collect()]
+    assert days == sorted(days)
+    assert_matches_sql(fact, plain_sql("voucher_sales_fact"), messy)
