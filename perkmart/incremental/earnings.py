@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perkmart.functions.columns import present
 from perkmart.functions.money import net_sum, net_total, safe_divide, zero_if_null
 from perkmart.operators.allocation import with_group_total
-from perkmart.operators.joins import lookup
+from perkmart.operators.joins import lookup, never_broadcast
 from perkmart.plans.fact import usage_status
 from perkmart.plans.journeys import analysis_staging
 from perkmart.plans.links import RECEIPT, total_promos, with_promo
@@ -79,6 +79,11 @@ class TransactionShares:
             }
             self.table.add(rows.withColumns(shares), batch_id)
 
+    def touched(self, sales: DataFrame, batch_id: int) -> DataFrame:
+        """All rows of the transactions of ``sales``, which were the last batch to be merged."""
+        written = self.table.read_batch(batch_id)
+        return self.table.read(keys=sales.select("transaction_id")) if written is None else written
+
 
 class VoucherEarnings:
     """One stored row per cart and issued code, with its status and the net sales it earned.
@@ -117,28 +122,31 @@ class VoucherEarnings:
         staging = self._staging
         self._receipts.derive(staging.promo_lines, edition=batch_id)
         carts = staging.redemptions.groupBy("cart_id").agg(F.count("*").alias("payments"))
-        issued = lookup(staging.codes.where(present("voucher_code")), carts, "cart_id", "inner")
+        codes = staging.codes.where(present("voucher_code"))
+        issued = lookup(codes, never_broadcast(carts), "cart_id", "inner")
         pairs = issued.groupBy("cart_id", "voucher_code").agg(F.sum("payments").alias("copies"))
         with temporarily_stored(pairs) as pairs:
             reach = pairs.groupBy("voucher_code").agg(F.sum("copies").alias("reach"))
             weighted = with_promo(sales, self._receipts.table.read())
-            self._shares.merge(_reaching(weighted, reach), batch_id)
+            self._shares.merge(_reaching(weighted, never_broadcast(reach)), batch_id)
             unsold = {"voucher_status": usage_status(F.lit(None)), "net_sales": F.lit(0.0)}
-            vouchers = lookup(pairs, reach, "voucher_code").withColumns(unsold)
-            self._revise(vouchers, _changes_by_code(self._shares.table.read()), batch_id)
+            # Both were just grouped by code, so they meet without a shuffle and the pairs take one.
+            changes = never_broadcast(_changes_by_code(self._shares.table.read()))
+            by_code = never_broadcast(reach.join(changes, "voucher_code", "left"))
+            self._revise(pairs.withColumns(unsold), by_code, batch_id)
 
     def _update(self, sales: DataFrame, batch_id: int) -> None:
         sold = self.table.read(keys=sales.select("voucher_code"))
         reach = sold.select("voucher_code", "reach").distinct()
         with temporarily_stored(_reaching(self._receipts.weigh(sales), reach)) as batch:
             self._shares.merge(batch, batch_id)
-            touched = self._shares.table.read(keys=batch.select("transaction_id"))
+            touched = self._shares.touched(batch, batch_id)
             with temporarily_stored(_changes_by_code(touched)) as changes:
                 vouchers = self.table.read(keys=changes.select("voucher_code"))
                 self._revise(vouchers, changes, batch_id)
 
     def _revise(self, vouchers: DataFrame, changes: DataFrame, batch_id: int) -> None:
-        status = F.when(present("transaction_id"), usage_status("transaction_id"))
+        status = F.when(present("spent"), usage_status("spent"))
         revised = {
             "voucher_status": status.otherwise(F.col("voucher_status")),
             "net_sales": net_total("net_sales", F.col("change") * F.col("copies") / F.col("reach")),
@@ -154,9 +162,9 @@ def _reaching(weighted_sales: DataFrame, reach: DataFrame) -> DataFrame:
 
 
 def _changes_by_code(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("voucher_code").agg(
-        F.max("transaction_id").alias("transaction_id"), F.sum("change").alias("change")
-    )
+    """How each code's shares moved. ``spent`` is null unless one of them has a transaction id."""
+    spent = F.max(F.when(present("transaction_id"), True)).alias("spent")
+    return shares.groupBy("voucher_code").agg(spent, F.sum("change").alias("change"))
 
 
 def late_sales_merge(
@@ -171,4 +179,4 @@ def late_sales_merge(
     # This reads the first batch's files, which stay in place when the second is added to them.
     first = earnings.read().toDF("cart_id", "voucher_code", "first_status", "first_net_sales")
     earnings.merge(staging.sales.where(~on_time), batch_id=1)
-    return first.join(earnings.read(), ["cart_id", "voucher_code"])
+    return first.join(never_broadcast(earnings.read()), ["cart_id", "voucher_code"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perkmart.customers.erasure import closed_account_erasure
 from perkmart.definitions import plain_sql
-from perkmart.incremental.earnings import VoucherEarnings
+from perkmart.incremental.earnings import TransactionShares, VoucherEarnings
 from perkmart.incremental.months import MonthlyRedemptions
 from perkmart.incremental.profiles import CurrentProfiles
 from perkmart.incremental.snapshots import CartHistory
@@ -23,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     crash_on_publish,
+    plan_text,
     write_tables,
 )
 
@@ -95,6 +96,23 @@ def test_merged_earnings_equal_a_rebuild_despite_a_crash_and_a_replay(
     assert_matches_sql(earnings.read(), rebuilt, messy)
 
 
+@pytest.mark.parametrize(("max_parts", "searched"), [(16, False), (1, True)])
+def test_touched_shares_are_searched_for_only_in_merged_parts(
+    spark, tmp_path, monkeypatch, max_parts, searched
+):
+    monkeypatch.setattr(StoredTable, "MAX_PARTS", max_parts)
+    shares = TransactionShares(spark, str(tmp_path))
+    schema = "transaction_id string, voucher_code string, "
+    schema += "sales_after_discount double, weight double"
+    first = [("T1", "A", 100.0, 1.0), ("T2", "B", 50.0, 1.0), (None, "C", 8.0, 1.0)]
+    late = small_frame(spark, [("T1", "D", 100.0, 3.0), (None, "E", 8.0, 1.0)], schema)
+    shares.merge(small_frame(spark, first, schema), batch_id=0)
+    shares.merge(late, batch_id=1)
+    touched = shares.touched(late, batch_id=1).select("voucher_code", "change")
+    assert ("Join" in plan_text(touched)) == searched
+    assert_same_rows(touched, [("A", -75.0), ("D", 75.0), ("C", -4.0), ("E", 4.0)])
+
+
 def test_late_rows_rewrite_their_own_months_only(spark, tmp_path):
     def redemptions(*months):
         rows = [(month and datetime.date(2025, month, 1), 100) for month in months]

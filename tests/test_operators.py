@@ -251,3 +251,15 @@ def test_every_check_is_counted_even_when_another_fails(spark):
     )
     assert verdict.failures == {"filled": 2, "unique": 1, "known": 3, "fine": 0}
     assert not verdict.passed
+
+
+def test_a_lookup_shuffles_only_the_columns_of_its_sides(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = small_frame(session, [(10, "a"), (20, "b"), (30, None)], "x int, k string")
+    values = small_frame(session, [("a", 1), ("a", 2), (None, 3)], "k string, v int")
+    joined = lookup(rows, values.groupBy("k").agg(F.sum("v").alias("v")), "k")
+    steps = plan_text(joined).splitlines()
+    assert sum("Exchange hashpartitioning(xxhash64" in step for step in steps) == 2
+    assert not any("Project" in step and "xxhash64" in step for step in steps)
+    assert_same_rows(joined, [("a", 10, 3), ("b", 20, None), (None, 30, None)])
+    assert_same_rows(lookup(rows, values, "k", "semi", nulls_match=True), [("a", 10), (None, 30)])
