@@ -237,3 +237,16 @@ def test_names_join_after_the_last_shuffle_if_they_fit(session, messy, limit, na
     days = [row.redeem_date or "" for row in fact.collect()]
     assert days == sorted(days)
     assert_matches_sql(fact, plain_sql("voucher_sales_fact"), messy)
+
+
+def test_the_unsorted_fact_stores_and_shuffles_narrow_rows(session, cases, ordered_rows):
+    plans = []
+
+    def store(rows):
+        assert not {"voucher_name", "promotion_name_en", "brand", "store_name"} & set(rows.columns)
+        plans.append(plan_text(rows))
+        return materialize(rows)
+
+    fact = build_fact(Staging.read(session, cases), store)
+    assert not re.search(r"xxhash64\(.*\) AS ", "".join([*plans, plan_text(fact)]))
+    assert_same_rows(fact, map(tuple, ordered_rows))
