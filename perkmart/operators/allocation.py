@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from perkmart.functions.columns import ColumnOrName
+from perkmart.functions.columns import ColumnOrName, as_column, named
 from perkmart.functions.money import net_sum, round_money, safe_divide, zero_if_null
 from perkmart.operators.joins import salted_lookup
 
@@ -25,19 +25,49 @@ def with_group_total(
     return salted_lookup(grouped, totals, "_group", spread_by).drop("_group")
 
 
+def sorted_with_group_total(
+    rows: DataFrame, keys: Sequence[str], amount: ColumnOrName, name: str, order: Sequence[str]
+) -> DataFrame:
+    """:func:`with_group_total` in ascending ``order``, shuffling and sorting whole rows only once.
+
+    Totals are joined to a narrow copy of the rows, and then sorted in beside the rows that they
+    belong to. ``order`` should tell rows apart, since it is all that spreads a crowded group.
+    """
+    place = list(dict.fromkeys([*order, *keys]))
+    keyless = F.coalesce(*(F.when(named(key).isNotNull(), False) for key in keys), F.lit(True))
+    amounts = rows.select(*place, as_column(amount).alias("_amount"))
+
+    # No total has to travel to a row whose own amount it is, nor to the many rows without a key.
+    keyless_total = amounts.where(keyless).agg(net_sum("_amount")).first()[0]
+    totals = with_group_total(amounts.where(~keyless), keys, "_amount", "_total", order)
+    totals = totals.where(~F.col("_total").eqNullSafe(F.col("_amount"))).select(*place, "_total")
+
+    # With the other columns in one struct, a total does not take the room of a row in the sort.
+    others = F.struct(*(named(column) for column in rows.columns if column not in place))
+    both = rows.select(*place, others.alias("_row")).unionByName(totals, allowMissingColumns=True)
+    beside = F.max("_total").over(Window.partitionBy(*place))
+    met = both.repartitionByRange(*place).withColumn("_total", beside).where("_row is not null")
+    total = F.when(keyless, F.lit(keyless_total)).otherwise(F.coalesce("_total", amount))
+    unpacked = met.select(*place, "_row.*", "_total").sortWithinPartitions(*place)
+    return unpacked.select(*map(named, rows.columns), total.alias(name))
+
+
 def with_share(
     rows: DataFrame,
     keys: Sequence[str],
     weight: str,
     spread_by: Sequence[str],
     copies: str | None = None,
+    sort: bool = False,
 ) -> DataFrame:
     """Add ``share``: the row's weight over its group's, or null if the group weighs 0.
 
     If a row stands for several, column ``copies`` says how many, and the share is that of each.
+    With ``sort``, the rows come back in ascending order of ``spread_by``, nulls first.
     """
     counted = F.col(weight) * F.col(copies) if copies else weight
-    totalled = with_group_total(rows, keys, counted, "_group_weight", spread_by)
+    add_total = sorted_with_group_total if sort else with_group_total
+    totalled = add_total(rows, keys, counted, "_group_weight", spread_by)
     return totalled.withColumn("share", safe_divide(weight, "_group_weight")).drop("_group_weight")
 
 
@@ -49,13 +79,14 @@ def allocate(
     spread_by: Sequence[str],
     places: int | None = 2,
     copies: str | None = None,
+    sort: bool = False,
 ) -> DataFrame:
     """Add ``share`` and, for each ``{output: amount}``, the row's share of that amount.
 
     A missing amount counts as 0. Each part is rounded alone, so the parts can miss the whole by
-    a cent; ``places=None`` leaves them unrounded. For ``copies``, see :func:`with_share`.
+    a cent; ``places=None`` leaves them unrounded. :func:`with_share` has ``copies`` and ``sort``.
     """
     parts = {name: F.col("share") * zero_if_null(amount) for name, amount in amounts.items()}
     if places is not None:
         parts = {name: round_money(part, places) for name, part in parts.items()}
-    return with_share(rows, keys, weight, spread_by, copies).withColumns(parts)
+    return with_share(rows, keys, weight, spread_by, copies, sort).withColumns(parts)

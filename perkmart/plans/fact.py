@@ -47,16 +47,19 @@ def allocated_rows(
     amounts: Mapping[str, str],
     places: int | None = None,
     store: Callable[[DataFrame], DataFrame] = materialize,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """``columns`` of the linked rows, with ``amounts`` split within each untrimmed transaction id.
 
-    Splitting reads its input twice, so that is stored and the joins behind it run once. With
-    ``copies`` among the ``columns``, a row weighs that many times in its transaction.
+    Splitting reads its input repeatedly, so that is stored and the joins behind it run once. With
+    ``copies`` among the ``columns``, a row weighs that many times in its transaction. The result
+    is sorted by those of the ``columns`` that ``order`` names.
     """
     needed = dict.fromkeys([POSITION, "transaction_id", "weight", *columns, *amounts.values()])
     stored = store(rows.select(*needed))
     copies = COPIES if COPIES in needed else None
-    return allocate(stored, ["transaction_id"], "weight", amounts, [POSITION], places, copies)
+    spread_by, sort = [*order, POSITION], bool(order)
+    return allocate(stored, ["transaction_id"], "weight", amounts, spread_by, places, copies, sort)
 
 
 def build_fact(
@@ -66,29 +69,27 @@ def build_fact(
 
     An unused voucher has 0 in the plain amounts and, as a rule, null in the allocated ones.
     """
-    return _fact_rows(staging, store, lambda rows: rows).select(fact_columns())
+    return _fact_rows(staging, store).select(fact_columns())
 
 
 def build_ordered_fact(staging: Staging) -> DataFrame:
     """The fact in report order. The sort stays parallel even if most rows are copies of one."""
-    order = ["payment_date", "cart_id", POSITION]
-    rows = _fact_rows(staging, materialize, lambda rows: rows.repartitionByRange(*order))
-    return rows.sortWithinPartitions(*order).select(fact_columns())
+    order = ["payment_date", "cart_id"]
+    rows = _fact_rows(staging, materialize, order)
+    return rows.sortWithinPartitions(*order, POSITION).select(fact_columns())
 
 
 def _fact_rows(
-    staging: Staging,
-    store: Callable[[DataFrame], DataFrame],
-    distribute: Callable[[DataFrame], DataFrame],
+    staging: Staging, store: Callable[[DataFrame], DataFrame], order: Sequence[str] = ()
 ) -> DataFrame:
-    """The linked and allocated rows, in the partitions that ``distribute`` gives them.
+    """The linked and allocated rows, in ranges of ``order`` if there is one.
 
     The names of products and stores are the widest columns, so they join after the last shuffle.
     If their tables are too large to broadcast they join first, while the rows are still narrow.
     """
     names_last = fits_broadcast(staging.catalog) and fits_broadcast(staging.branches)
     rows = link_vouchers(staging, profiled=True, named=not names_last).drop("date_create", "ref_no")
-    rows = distribute(allocated_rows(rows, rows.columns, ALLOCATED, 2, store))
+    rows = allocated_rows(rows, rows.columns, ALLOCATED, 2, store, order)
     return with_names(rows, staging) if names_last else rows
 
 

@@ -250,3 +250,14 @@ def test_the_unsorted_fact_stores_and_shuffles_narrow_rows(session, cases, order
     fact = build_fact(Staging.read(session, cases), store)
     assert not re.search(r"xxhash64\(.*\) AS ", "".join([*plans, plan_text(fact)]))
     assert_same_rows(fact, map(tuple, ordered_rows))
+
+
+def test_the_sorted_fact_shuffles_and_sorts_its_stored_rows_once(session, cases):
+    plan = build_ordered_fact(Staging.read(session, cases))._jdf.queryExecution().executedPlan()
+    steps, carrying = [plan.executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += (step.children().apply(n) for n in range(step.children().size()))
+        if "customer_number" in step.schema().json():
+            carrying.append(step.nodeName())
+    assert [carrying.count(name) for name in ("Exchange", "Sort")] == [1, 1]

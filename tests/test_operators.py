@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from perkmart.operators import ordering
-from perkmart.operators.allocation import allocate, with_group_total
+from perkmart.operators.allocation import allocate, sorted_with_group_total, with_group_total
 from perkmart.operators.checks import null_rows, orphan_values, repeated_values, run_checks
 from perkmart.operators.cooccurrence import cooccurrences, item_sets
 from perkmart.operators.graph import connected_components, page_rank
@@ -95,6 +95,25 @@ def test_group_totals_pool_null_keys(fine):
     assert_same_rows(totalled, [(key, amount, totals[key]) for key, amount in rows])
 
 
+@pytest.mark.parametrize("crowded_rows", [20, 1000])
+def test_sorted_group_totals_reach_every_row_even_where_the_order_ties(fine, crowded_rows):
+    fine.conf.set(CROWDED_KEY_SETTING, str(crowded_rows))
+    keys = [(1, "a"), (1, "a"), (1, None), (None, "a"), (None, None)]
+    pairs = random_pairs(200, keys, [None, *range(50)])
+    rows = [(*key, amount, n % 7 or None) for n, (key, amount) in enumerate(pairs)]
+    rows += [(2, "alone", 5, 1), (3, "whole", 5, 1), (3, "whole", 0, 2), (4, "missing", None, 1)]
+    rows += [(5, "twice", 5, 1)] * 2 + [(6, "cancelled", 5, 1), (6, "cancelled", -5, 2)]
+    totals = {}
+    for k, j, amount, _ in rows:
+        if amount is not None:
+            totals[k, j] = totals.get((k, j), 0) + amount
+    frame = small_frame(fine, rows, "k int, j string, x int, day int")
+    totalled = sorted_with_group_total(frame, ["k", "j"], "x", "total", ["day"]).collect()
+    assert_same_rows(map(tuple, totalled), [(*row, totals.get(row[:2])) for row in rows])
+    days = [row.day or 0 for row in totalled]
+    assert days == sorted(days)
+
+
 def test_allocation_rounds_each_part_alone(spark):
     rows = [("even", 1.0, 100.0)] * 3 + [
         ("zero", 5.0, 9.0), ("zero", -5.0, 9.0), ("missing", 2.0, None)
