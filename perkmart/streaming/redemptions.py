stream_redemption_velocity_alerts: count carts per day, then per period

Symptom: The alerts shuffled 256 MB for about 0.01 GB of redemptions.
Evidence: Every cart and every day of a batch was repeated for its seven periods before the joins and the distinct count; those five shuffles carried 3.1 to 5.5 million rows each, from one million redemptions.
Fix: Count carts per customer and day first, repeat only the days that can reach the limit, and search for touched periods among the alerts alone. Carts just stored are read back without a search, and these joins broadcast nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 270 s, shuffle 2.84 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 940 -> 201 MB; at 6 GB of input CPU 2433 -> 721 s, shuffle 18.08 -> 3.22 GB, spill 1.37 -> 0.00 GB, read 2.28 -> 1.67 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 560 -> 240 s, shuffle 2.54 -> 0.48 GB, spill 0.03 -> 0.00 GB, read 0.36 -> 0.26 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -1,12 +1,12 @@
 """Live figures from the feed of redemptions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import present
 from perkmart.functions.money import sum_or_zero
-from perkmart.operators.joins import matching
-from perkmart.sources.scratch import output_or_scratch
+from perkmart.operators.joins import matching, never_broadcast
+from perkmart.sources.scratch import output_or_scratch, temporarily_stored
 from perkmart.sources.stored import StoredTable
 from perkmart.streaming.feeds import for_each_batch, keep_current, staged_feeds
 
@@ -25,6 +25,28 @@ def stream_daily_redemptions(
     return keep_current(counts, ["redeem_date", "voucher_id"], output_dir)
 
 
+def _busy_periods(rows: DataFrame, period_days: int, min_carts: int) -> DataFrame:
+    """Each customer's periods with at least ``min_carts`` distinct ``carts``.
+
+    Carts are counted per day before the days are repeated for their periods. So what one task gets
+    of a customer is bounded by the calendar, however many carts they have.
+    """
+    # A row counts only in those periods that start after the previous day of the same cart.
+    same_cart = Window.partitionBy("customer_id", "cart_id").orderBy("payment_date")
+    gap = F.datediff("payment_date", F.lag("payment_date").over(same_cart))
+    firsts = rows.withColumn("periods", F.least(gap, F.lit(period_days))).where("periods > 0")
+    days = firsts.groupBy("customer_id", "payment_date", "periods").count()
+
+    # A day with too few carts within reach on both sides together is in no busy period.
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("payment_date"))
+    nearby = F.sum("count").over(by_day.rangeBetween(1 - period_days, period_days - 1))
+    busy_days = days.withColumn("nearby", nearby).where(F.col("nearby") >= min_carts)
+    starts = F.sequence(F.date_sub("payment_date", F.col("periods") - 1), "payment_date")
+    in_periods = busy_days.withColumn("period_start", F.explode(starts))
+    counts = in_periods.groupBy("customer_id", "period_start").agg(F.sum("count").alias("carts"))
+    return counts.where(F.col("carts") >= min_carts)
+
+
 def stream_redemption_velocity_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -35,8 +57,8 @@ def stream_redemption_velocity_alerts(
     """Keep an alert for every customer and sliding period with at least ``min_carts`` carts.
 
     Counts only grow, so an alert is updated but never has to be taken back. The stream keeps no
-    state of its own: a stored table has one row per cart and day, and each batch counts anew only
-    the periods that it touches.
+    state of its own: a stored table has one row per cart and day. Each batch counts anew only its
+    own customers, and writes only the periods that it touches.
     """
     output_dir = output_or_scratch(spark, output_dir, "velocity-alerts")
     columns = ["customer_id", "cart_id", "payment_date"]
@@ -45,21 +67,20 @@ def stream_redemption_velocity_alerts(
     period = ["customer_id", "period_start"]
     schema = "customer_id bigint, period_start date, period_end date, carts bigint"
     alerts = StoredTable(spark, f"{output_dir}/table", schema, keys=period)
-    starts = F.sequence(F.date_sub("payment_date", period_days - 1), "payment_date")
-
-    def in_periods(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period_start", F.explode(starts))
+    end = F.date_add("period_start", period_days - 1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         customers = batch.select("customer_id")
-        carts.add(batch.subtract(carts.read(keys=customers)), batch_id)
-        known = carts.read(keys=customers)
-        busy = known.groupBy("customer_id").count().where(F.col("count") >= min_carts)
-        touched = in_periods(batch.drop("cart_id").distinct())
-        due = matching(in_periods(matching(known, busy, "customer_id")), touched, period)
-        counts = due.groupBy(*period).agg(F.count_distinct("cart_id").alias("carts"))
-        end = F.date_add("period_start", period_days - 1).alias("period_end")
-        alerts.add(counts.where(F.col("carts") >= min_carts).select("*", end), batch_id)
+        earlier = carts.read(keys=customers)
+        carts.add(batch.subtract(earlier), batch_id)
+        # The rows just added need no search, unless they were merged with older parts.
+        added = carts.read_batch(batch_id)
+        known = carts.read(keys=customers) if added is None else earlier.union(added)
+        with temporarily_stored(_busy_periods(known, period_days, min_carts)) as busy:
+            days = busy.withColumn("payment_date", F.explode(F.sequence("period_start", end)))
+            touched = matching(days, never_broadcast(batch), ["customer_id", "payment_date"])
+            due = matching(busy, never_broadcast(touched), period)
+            alerts.add(due.withColumn("period_end", end), batch_id)
 
     for_each_batch(feed, output_dir, merge)
     return alerts.read()

@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.messy import write_messy_tables
-from tests.support import start_test_session, write_tables
+from tests.support import plan_text, start_test_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,19 @@ def session(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_text(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
