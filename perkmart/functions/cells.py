csv_multiline_load: join lines into records in small pieces

Symptom: Loading CSV files with line breaks in their cells spilled 1,330 MB to disk for 576 MB of text (fifty times sf0.1, 8 cores, 3 GB heap, from Spark's event log).
Evidence: Windows sorted and buffered whole file blocks, up to 4.4 million lines in one task, and spilled 788 MB. Grouping by record then sorted every line on both sides of a shuffle and spilled the rest.
Fix: Gather lines into pieces of about 128 KB at most, on one task per 4 MB of text, and split each piece into records with the dialect's regular expression. Only records that cross a border are grouped again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 536 s, shuffle 1.57 -> 0.97 GB, spill 0.81 -> 0.00 GB, read 2.66 -> 2.45 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 2364 -> 2213 s, shuffle 8.74 -> 5.29 GB, spill 10.61 -> 0.00 GB, read 15.15 -> 13.38 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 631 -> 627 s, shuffle 1.57 -> 0.97 GB, spill 1.03 -> 0.00 GB, read 2.66 -> 2.44 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -27,8 +27,11 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _OPEN_CELL = r'"[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'{_OPEN_CELL}"|[^",][^,]*+|'
+_LEADING_CELLS = rf'(?:(?>{_OPEN_CELL}"|[^",\n][^,\n]*+|),)*+'
 # The whole text of a record that stops inside a quoted cell.
-UNFINISHED_RECORD = rf"(?:(?>{_CELL}),)*+{_OPEN_CELL}"
+UNFINISHED_RECORD = rf"{_LEADING_CELLS}{_OPEN_CELL}"
+# Any record up to the line feed that ends it. After bad quoting, that is the next line feed.
+_RECORD = rf"{_LEADING_CELLS}(?:{_OPEN_CELL})?+[^\n]*+"
 _WELL_QUOTED = rf"^(?>{_CELL})(?:,(?>{_CELL}))*+\z"
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -42,9 +45,19 @@ def split_cells(line: str) -> str:
     end"""
 
 
-def ends_in_quotes(line: str) -> str:
-    """Whether a line that begins a record stops in the middle of a quoted cell."""
-    return rf"({line}) rlike r'^{UNFINISHED_RECORD}\z'"
+def ends_in_quotes(text: str) -> str:
+    """Whether lines of text that begin with a record stop in the middle of a quoted cell."""
+    return rf"({text}) rlike r'^(?:{_RECORD}\n)*+{UNFINISHED_RECORD}\z'"
+
+
+def is_one_record(text: str) -> str:
+    """Whether lines of text that begin with a record hold no other one."""
+    return rf"({text}) rlike r'^{_RECORD}\z'"
+
+
+def split_records(text: str) -> str:
+    """The records in lines of text that begin with one. The last may be unfinished."""
+    return rf"regexp_extract_all('\n' || {text}, r'\n({_RECORD})')"
 
 
 def unquote(cell: str) -> str:

@@ -121,8 +121,8 @@ def open_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFil
     """Open a CSV file, or a folder of parts, each of which is read by its own header.
 
     Size, name, compression, line endings and blank lines before a header never change the result.
-    A quoted cell may hold line breaks only with ``multi_line``, which costs two shuffles; otherwise
-    such a line is broken.
+    A quoted cell may hold line breaks only with ``multi_line``, which shuffles the text twice;
+    otherwise such a line is broken.
     """
     source = TextFiles(spark, path)
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
@@ -140,9 +140,11 @@ def open_csv(spark: SparkSession, path: str, multi_line: bool = False) -> CsvFil
         by_file = zip((header.file for header in found), values)
         return lines.join(small_frame(spark, by_file, f"file string, {name} long"), "file")
 
-    lines = source.lines([header.file for header in found])
+    paths = [header.file for header in found]
+    lines = source.lines(paths)
     lines = with_value(lines, "header_end", [header.end for header in found])
     lines = lines.where("offset >= header_end").drop("header_end")
-    records = without_carriage_return(joined_records(lines) if multi_line else lines)
+    records = joined_records(lines, source.text_bytes(paths)) if multi_line else lines
+    records = without_carriage_return(records)
     records = with_value(records, "header", [numbers[header.line] for header in found])
     return CsvFile(headers, records.selectExpr("line", "int(header) as header"))

@@ -18,7 +18,10 @@ from perkmart.sources import files
 from perkmart.sources.scratch import materialize, temporarily_stored
 
 MAX_HEADER_BYTES = 1 << 22
-_BLOCK = ["file", "block"]
+# While lines are joined into records: the most that one row gathers, and the text for one task.
+PIECE_BYTES, PIECE_LINES = 1 << 17, 1 << 11
+TASK_BYTES = 1 << 22
+_PIECE = ["file", "block", "piece"]
 _BLANK = " \t\N{BYTE ORDER MARK}"
 
 
@@ -87,38 +90,75 @@ def _state(before: Column) -> Column:
     return F.coalesce("sets", before) != F.col("flips")
 
 
-def joined_records(lines: DataFrame) -> DataFrame:
+def _joined_lines(*order: str) -> Column:
+    """An aggregate: the lines of a group as one text, in this order."""
+    lines = F.sort_array(F.collect_list(F.struct(*order, "line")))["line"]
+    return F.array_join(lines, "\n")
+
+
+def _with_steps(pieces: DataFrame) -> DataFrame:
+    """Add what each ``text`` does to the state, and whether an open record ``fills`` all of it."""
+    continued = """'"' || text"""
+    opens, stays_open = (F.expr(cells.ends_in_quotes(text)) for text in ("text", continued))
+    step = {"sets": F.when(opens == stays_open, opens), "flips": opens & ~stays_open}
+    return pieces.withColumns({**step, "fills": F.expr(cells.is_one_record(continued))})
+
+
+def _borders(pieces: DataFrame) -> DataFrame:
+    """Whether each piece ``starts_open`` or is ``left_open``, and a number for each such record."""
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
+    states = _accumulated(pieces, in_file).withColumn("left_open", _state(F.lit(False)))
+    states = states.withColumn("starts_open", F.lag("left_open", default=False).over(in_file))
+    begins_record = ~(F.col("starts_open") & F.col("fills"))
+    last_record = F.count_if(begins_record).over(in_file)
+    return states.select(
+        *_PIECE,
+        "starts_open",
+        "left_open",
+        (last_record - begins_record.cast("long")).alias("first_record"),
+        last_record.alias("last_record"),
+        F.lead("piece").over(in_file).isNull().alias("ends_file"),
+    )
+
+
+def _record_parts(pieces: DataFrame) -> DataFrame:
+    """Each record of a piece as a ``line``. One that crosses a border is a ``cut_record``."""
+    # A piece that starts inside a cell is lent the opening quote while it is split.
+    records = F.expr(cells.split_records("""if(starts_open, '"', '') || text"""))
+    split = pieces.withColumn("records", records).withColumn("last", F.array_size("records") - 1)
+    parts = split.select("*", F.posexplode_outer("records").alias("index", "line"))
+    began_earlier = F.col("starts_open") & (F.col("index") == 0)
+    goes_on = F.col("left_open") & (F.col("index") == F.col("last"))
+    number = F.when(began_earlier, F.col("first_record")).when(goes_on, F.col("last_record"))
+    line = F.when(began_earlier, F.substr("line", F.lit(2))).otherwise(F.col("line"))
+    return parts.select(*_PIECE, number.alias("cut_record"), line.alias("line"))
+
+
+def joined_records(lines: DataFrame, text_bytes: int) -> DataFrame:
     """``file`` and ``line``, where the lines of a quoted cell have become one record.
 
-    A task cannot know whether its block starts inside a cell. So each block is worked out for both
-    cases, and the blocks' summaries, one row each, then tell which case holds. A file that ends
+    The lines are gathered into small pieces of text, on as many tasks as ``text_bytes`` calls for.
+    A task cannot know whether a piece starts inside a cell. So each piece is worked out for both
+    cases, and the pieces' summaries, one row each, then tell which case holds. A file that ends
     inside a cell is refused.
     """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("offset")
-    opens, stays_open = (F.expr(cells.ends_in_quotes(line)) for line in ("line", """'"' || line"""))
-    step = {"sets": F.when(opens == stays_open, opens), "flips": opens & ~stays_open}
-    stepped = _accumulated(lines.withColumns(step), in_block)
-    # The lines that end a record are counted for both cases as well.
-    ends = {
-        f"ends_if_{case}": F.count_if(~_state(F.lit(case))).over(in_block) for case in (False, True)
-    }
-    ends_so_far = F.expr("if(starts_open, ends_if_True, ends_if_False)")
-
-    with temporarily_stored(stepped.withColumns(ends)) as lines:
-        in_file = Window.partitionBy("file").orderBy("block")
-        blocks = lines.groupBy(*_BLOCK).agg(
-            *(F.max_by(n, "offset").alias(n) for n in [*step, *ends])
-        )
-        blocks = _accumulated(blocks, in_file).withColumn("left_open", _state(F.lit(False)))
-        blocks = blocks.withColumn("starts_open", F.lag("left_open", default=False).over(in_file))
-        before = F.sum(ends_so_far).over(in_file) - ends_so_far
-        blocks = materialize(blocks.withColumn("records_before", before))
-        endings = blocks.groupBy("file").agg(F.max_by("left_open", "block").alias("left_open"))
-        if unfinished := endings.where("left_open").first():
+
+    def by_piece(rows: DataFrame) -> DataFrame:
+        return rows.repartition(text_bytes // TASK_BYTES + 1, *_PIECE)
+
+    # Both terms rise along a block, which a task reads in order, also when it is repeated.
+    piece = F.expr(f"offset div {PIECE_BYTES} + monotonically_increasing_id() div {PIECE_LINES}")
+    gathered = by_piece(lines.withColumn("piece", piece)).groupBy(*_PIECE)
+    texts = gathered.agg(_joined_lines("offset").alias("text"))
+
+    with temporarily_stored(_with_steps(texts)) as pieces:
+        borders = materialize(_borders(pieces))
+        if unfinished := borders.where("ends_file and left_open").first():
             raise UnusableFile(f"{unfinished.file} ends inside a quoted cell")
+        # A task holds only the few borders of its own pieces, and the text is not sorted.
+        known = by_piece(pieces).join(by_piece(borders).hint("shuffle_hash"), _PIECE)
+        parts = materialize(_record_parts(known))
 
-        known = lines.join(blocks.select(*_BLOCK, "starts_open", "records_before"), _BLOCK)
-        number = F.col("records_before") + ends_so_far + _state(F.col("starts_open")).cast("long")
-        parts = F.array_sort(F.collect_list(F.struct("block", "offset", "line")))
-        records = known.groupBy("file", number).agg(F.array_join(parts["line"], "\n").alias("line"))
-        return materialize(records.select("file", "line"))
+    whole, cut = parts.where("cut_record is null"), parts.where("cut_record is not null")
+    rejoined = cut.groupBy("file", "cut_record").agg(_joined_lines("block", "piece").alias("line"))
+    return whole.select("file", "line").union(rejoined.select("file", "line"))

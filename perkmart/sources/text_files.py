@@ -51,6 +51,18 @@ class TextFiles:
             "_2 as line",
         )
 
+    def text_bytes(self, paths: Sequence[str]) -> int:
+        """How much text these files hold. Only compressed ones have to be read to tell."""
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        codecs = self._java(f"{_IO}.compress.CompressionCodecFactory")(settings)
+        as_path = self._java("org.apache.hadoop.fs.Path")
+        packed = {path for path in paths if codecs.getCodec(as_path(path))}
+        total = sum(self._sizes[path] for path in paths if path not in packed)
+        if packed:
+            unpacked = self.lines(sorted(packed)).selectExpr("sum(octet_length(line) + 1)")
+            total += unpacked.first()[0] or 0
+        return total
+
     def _java(self, name: str):
         return getattr(self.spark._jvm, name)
 

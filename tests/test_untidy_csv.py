@@ -2,6 +2,8 @@
 
 import bz2
 import gzip
+import random
+import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -90,6 +92,70 @@ def test_a_header_may_span_lines_but_has_to_end(spark, tmp_path, monkeypatch):
         open_csv(spark, str(path), multi_line=True)
 
 
+def plain_records(text: str) -> tuple[list[str], bool]:
+    """The records of ``text``, found letter by letter, and whether it ends inside a cell."""
+    # The state after a quote, after a comma, and after anything else.
+    moves = {
+        "start": ("quoted", "start", "plain"),
+        "plain": ("plain", "start", "plain"),
+        "quoted": ("closed", "quoted", "quoted"),
+        "closed": ("quoted", "start", "broken"),
+        "broken": ("broken", "broken", "broken"),
+    }
+    records, state = [""], "start"
+    for letter in text:
+        if letter == "\n" and state != "quoted":
+            records.append("")
+            state = "start"
+        else:
+            records[-1] += letter
+            state = moves[state]['",'.find(letter)]
+    return [record.removesuffix("\r") for record in records], state == "quoted"
+
+
+@pytest.mark.parametrize(("piece_bytes", "piece_lines"), [(1, 1), (23, 5), (10**6, 10**6)])
+def test_records_are_the_same_wherever_the_text_is_cut(
+    session, tmp_path, monkeypatch, piece_bytes, piece_lines
+):
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    monkeypatch.setattr(csv_records, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(csv_records, "PIECE_LINES", piece_lines)
+    monkeypatch.setattr(csv_records, "TASK_BYTES", 2000)
+    # Made-up, deliberately corrupted text: stray quotes, empty and repeated lines, long cells.
+    parts = ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\n\n", "\r\n", "x", "é😀", "y\n" * 15]
+    chance, expected = random.Random(6), []
+    for name in "abc":
+        text = "".join(chance.choices(parts, k=2000))
+        text += '"' * plain_records(text)[1]
+        (tmp_path / f"{name}.csv").write_bytes(f"a,b\n{text}\n".encode())
+        expected += plain_records(text)[0]
+    (tmp_path / "no records.csv").write_text("a,b\n")
+    file = open_csv(session, str(tmp_path), multi_line=True)
+    assert_same_rows(file.lines.select("line"), zip(expected))
+
+    (tmp_path / "cut.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 20)
+    with pytest.raises(UnusableFile, match="cut.csv ends inside a quoted cell"):
+        open_csv(session, str(tmp_path), multi_line=True)
+
+
+@pytest.mark.parametrize("text", ["", "a,b", "a,b\n"])
+def test_a_file_without_records_has_no_lines_to_join(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    assert open_csv(spark, str(tmp_path), multi_line=True).lines.count() == 0
+
+
+@pytest.mark.parametrize(("name", "pack"), [("a.csv", bytes), ("a.csv.gz", gzip.compress)])
+def test_more_text_is_joined_by_more_tasks_and_never_held_in_a_window(
+    spark, tmp_path, written_plans, name, pack
+):
+    record = b'1,"%b\n"\n' % (b"x" * 2000)
+    count = int(2.5 * csv_records.TASK_BYTES / len(record))
+    (tmp_path / name).write_bytes(pack(b"a,b\n" + record * count))
+    assert open_csv(spark, str(tmp_path), multi_line=True).lines.count() == count
+    assert not re.search(r"(Window|Sort) .*\boffset#|Broadcast", "".join(written_plans))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", written_plans[0]) == ["3"]
+
+
 @pytest.mark.parametrize("count", [0, 500])
 def test_a_single_file_has_the_bytes_that_one_task_would_write(spark, tmp_path, count):
     name = F.get(F.lit(NAMES), (F.col("id") % len(NAMES)).cast("int")).alias('the "name", padded ')
