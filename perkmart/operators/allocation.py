@@ -2,27 +2,65 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from perkmart.functions.columns import ColumnOrName, as_column, named
 from perkmart.functions.money import net_sum, round_money, safe_divide, zero_if_null
-from perkmart.operators.joins import salted_lookup
+from perkmart.operators.joins import KeyCounts, salted_lookup
+from perkmart.sources.scratch import materialize, scratch_folder
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Structs with null fields compare equal, which keeps the null group joinable.
+    return rows.withColumn("_group", F.struct(*keys))
 
 
 def with_group_total(
-    rows: DataFrame, keys: Sequence[str], amount: ColumnOrName, name: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    amount: ColumnOrName,
+    name: str,
+    spread_by: Sequence[str],
+    known: KeyCounts | None = None,
 ) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` over the rows with equal keys, nulls together.
 
     A window would move a whole group into one task. Here each task adds up its own rows first, and
     only a crowded group is salted, by ``spread_by``, to get its total back. ``rows`` is read
-    several times, so pass a stored table.
+    several times, so pass a stored table. If the groups are ``known`` with their totals, it is read
+    once, and a row whose group is not among them has its own amount as the total.
     """
-    # Structs with null fields compare equal, which keeps the null group joinable.
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    totals = grouped.groupBy("_group").agg(net_sum(amount).alias(name))
-    return salted_lookup(grouped, totals, "_group", spread_by).drop("_group")
+    grouped = _with_group(rows, keys)
+    if known is None:
+        totals = grouped.groupBy("_group").agg(net_sum(amount).alias(name))
+        return salted_lookup(grouped, totals, "_group", spread_by).drop("_group")
+    totals = known.table.select("_group", name)
+    totalled = salted_lookup(grouped, totals, "_group", spread_by, known).drop("_group")
+    return totalled.withColumn(name, F.coalesce(name, amount))
+
+
+def _stored_totals(
+    rows: DataFrame, keys: Sequence[str], amount: str, name: str, keyless: Column
+) -> tuple[KeyCounts, float | None]:
+    """From one pass over ``rows``: each group's size and total, and the ``keyless`` rows' total.
+
+    A group of one row is left out if that row's own amount is its total.
+    """
+    groups = rows.groupBy(*keys).agg(
+        net_sum(amount).alias(name), F.sum(amount).alias("_sum"), F.count("*").alias("_rows")
+    )
+    seen = Observation()
+    groups = groups.observe(
+        seen,
+        F.max(F.when(keyless, F.col(name))).alias("keyless_total"),
+        F.max(F.when(~keyless, F.col("_rows"))).alias("most_rows"),
+    )
+    is_own = (F.col("_rows") == 1) & F.col(name).eqNullSafe(F.col("_sum"))
+    needed = groups.where(~keyless & ~is_own).drop("_sum")
+    stored = materialize(needed, scratch_folder(rows.sparkSession, "totals"))
+    known = KeyCounts(_with_group(stored, keys), seen.get["most_rows"] or 0)
+    return known, seen.get["keyless_total"]
 
 
 def sorted_with_group_total(
@@ -38,8 +76,8 @@ def sorted_with_group_total(
     amounts = rows.select(*place, as_column(amount).alias("_amount"))
 
     # No total has to travel to a row whose own amount it is, nor to the many rows without a key.
-    keyless_total = amounts.where(keyless).agg(net_sum("_amount")).first()[0]
-    totals = with_group_total(amounts.where(~keyless), keys, "_amount", "_total", order)
+    known, keyless_total = _stored_totals(amounts, keys, "_amount", "_total", keyless)
+    totals = with_group_total(amounts.where(~keyless), keys, "_amount", "_total", order, known)
     totals = totals.where(~F.col("_total").eqNullSafe(F.col("_amount"))).select(*place, "_total")
 
     # With the other columns in one struct, a total does not take the room of a row in the sort.

@@ -25,7 +25,7 @@ from perkmart.operators.latest import latest_per_key
 from perkmart.operators.ordering import cumulative_counts, exact_percentile, number_rows
 from perkmart.operators.sequences import collapse_runs, with_nearest_days, with_streak
 from perkmart.sources.scratch import small_frame
-from tests.support import assert_same_rows, plan_text
+from tests.support import assert_same_rows, plan_text, rows_of
 
 
 @pytest.fixture
@@ -114,6 +114,43 @@ def test_sorted_group_totals_reach_every_row_even_where_the_order_ties(fine, cro
     assert days == sorted(days)
 
 
+@pytest.mark.parametrize("crowded_rows", [20, 1000])
+def test_sorted_group_totals_learn_all_about_the_groups_in_one_pass(session, crowded_rows):
+    session.conf.set(CROWDED_KEY_SETTING, str(crowded_rows))
+    rows_read = session.sparkContext.accumulator(0)
+
+    def read(n):
+        rows_read.add(1)
+        return n % 3 or None, 1, n
+
+    frame = session.createDataFrame(
+        session.sparkContext.range(90, numSlices=2).map(read), "k int, x int, day int"
+    )
+    totalled = sorted_with_group_total(frame, ["k"], "x", "total", ["day"]).collect()
+    assert [row.total for row in totalled] == [30] * 90
+    # The other passes place the totals, choose the ranges and sort the rows.
+    assert rows_read.value == 4 * 90
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(None, 2.0), (None, 2.0), (None, None)],
+        [(None, None), (1, None), (1, None), (2, None), (2, 3.0), (3, 0.0), (4, 0.1), (4, -0.1)]
+        + [(5, float("inf")), (6, float("nan")), (7, 1.5), (7, 1.5), (8, -4.0)],
+    ],
+)
+def test_sorted_group_totals_equal_the_unsorted_ones_on_odd_rows(session, rows):
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    frame = small_frame(session, numbered, "n int, k int, x double")
+    in_order, unsorted = (
+        rows_of(add_total(frame, ["k"], "x", "total", ["n"]).select("n", "total"))
+        for add_total in (sorted_with_group_total, with_group_total)
+    )
+    assert in_order == sorted(unsorted)
+
+
 def test_allocation_rounds_each_part_alone(spark):
     rows = [("even", 1.0, 100.0)] * 3 + [
         ("zero", 5.0, 9.0), ("zero", -5.0, 9.0), ("missing", 2.0, None)
